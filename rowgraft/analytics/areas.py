@@ -11,6 +11,9 @@ from rowgraft.operators.levels import at_levels, best_fit
 # A census header with one of these words names an average, which cannot be summed.
 AVERAGE_PATTERN = "Mean |Median "
 
+# Cells are summed this many to a row. One row per cell would make the shuffles ten times larger.
+CELLS_PER_ROW = 16
+
 
 def roll_up_census(
     census_rows: DataFrame, measures: DataFrame, lookup: DataFrame, levels: Sequence[str]
@@ -20,21 +23,35 @@ def roll_up_census(
     ``census_rows`` has ``oa``, ``file_name`` and ``cells``; ``measures`` has the ``label`` of each
     ``file_name`` and ``cell_no``. ``reporting_areas`` counts the values behind each ``amount``.
     """
-    counts = measures.where(~F.col("label").rlike(AVERAGE_PATTERN))
-    counts_by_file = counts.groupBy("file_name").agg(F.collect_set("cell_no").alias("cell_nos"))
+    start, offsets = F.col("start"), range(CELLS_PER_ROW)
+    starts = F.sequence(F.lit(0), F.greatest(F.size("cells") - 1, F.lit(0)), F.lit(CELLS_PER_ROW))
     placed = census_rows.join(best_fit(lookup, "oa", levels), "oa")
-    cells = lookup_join(placed, counts_by_file, "file_name", "inner").select(
-        *levels, "file_name", "cells", F.explode("cell_nos").alias("cell_no")
-    )
-    value = F.get("cells", F.col("cell_no") - 1)
-    finest = cells.groupBy(*levels, "file_name", "cell_no").agg(
-        F.sum(value).alias("amount"), F.count(value).alias("reporting_areas")
+    totals = {
+        f"{name}_{offset}": total(F.get("cells", start + offset))
+        for offset in offsets
+        for name, total in (("amount", F.sum), ("areas", F.count))
+    }
+    finest = (
+        placed.withColumn("start", F.explode(starts))
+        .groupBy(*levels, "file_name", "start")
+        .agg(*(total.alias(name) for name, total in totals.items()))
     )
-    return (
+    per_area = (
         at_levels(finest, levels)
-        .groupBy("level", "area", "file_name", "cell_no")
-        .agg(F.sum("amount").alias("amount"), F.sum("reporting_areas").alias("reporting_areas"))
+        .groupBy("level", "area", "file_name", "start")
+        .agg(*(F.sum(name).alias(name) for name in totals))
     )
+    cells = [
+        F.struct(
+            (start + offset + 1).alias("cell_no"),
+            F.col(f"amount_{offset}").alias("amount"),
+            F.col(f"areas_{offset}").alias("reporting_areas"),
+        )
+        for offset in offsets
+    ]
+    per_cell = per_area.select("level", "area", "file_name", F.inline(F.array(*cells)))
+    counts = measures.where(~F.col("label").rlike(AVERAGE_PATTERN)).select("file_name", "cell_no")
+    return lookup_join(per_cell, counts, counts.columns, "left_semi")
 
 
 def summarise_districts(neighbourhoods: DataFrame) -> DataFrame:

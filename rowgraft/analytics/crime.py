@@ -63,7 +63,8 @@ def top_areas(yearly: DataFrame, neighbourhoods: DataFrame, places: int) -> Data
     order = Window.partitionBy("lad", "year").orderBy(F.desc("incidents"), "lsoa")
     top = ranked.withColumn("place", F.row_number().over(order)).where(F.col("place") <= places)
     share = (F.col("incidents") / F.col("district_total")).alias("district_share")
-    return top.join(totals, ["lad", "year"]).select("lad", "year", "place", "lsoa", "incidents", share)
+    compared = top.join(totals, ["lad", "year"])
+    return compared.select("lad", "year", "place", "lsoa", "incidents", share)
 
 
 def latest_outcomes(raw_street: DataFrame, raw_outcomes: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def repeated_ids(raw: DataFrame, category: str) -> DataFrame:
 def searches_by_area(
     raw_searches: DataFrame, raw_street: DataFrame, radius_metres: float
 ) -> DataFrame:
-    """Searches per year and the lsoa of the nearest incident. Those out of reach get a null lsoa."""
+    """Searches per year and lsoa, which is that of the nearest incident in reach, or else null."""
     year = leading_year(F.col("date")).alias("year")
     per_position = raw_searches.groupBy("latitude", "longitude", year).agg(
         F.count("*").alias("searches"), F.count_if("outcome_to_search").alias("linked")

@@ -73,7 +73,7 @@ def impute(areas: DataFrame, features: Sequence[str], published: str) -> DataFra
 
 
 def _preparation(train: DataFrame, features: Sequence[str]) -> list[Transformer]:
-    """Stages that fill gaps with the training mean, which is 0 for a feature that is never given."""
+    """Stages that fill gaps with the training mean, or with 0 if a feature is never given."""
     means = train.agg(*(F.avg(column(name).cast("double")) for name in features)).first()
     filled = {
         f"_feature_{index}": f"coalesce(double({quoted(name)}), double('{mean or 0.0!r}'))"

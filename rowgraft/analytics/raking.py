@@ -8,9 +8,9 @@ records are counted once; every sweep is then a single aggregation over those co
 
 import math
 from collections import defaultdict
-from collections.abc import Hashable, Mapping
+from collections.abc import Hashable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rowgraft.errors import ConfigurationError
@@ -19,32 +19,52 @@ from rowgraft.operators.joins import lookup_join
 
 PerClass = Mapping[str, Mapping[Hashable, float]]
 
+# The most combinations that the fixed classifications may form.
+MAX_COMBINATIONS = 10_000
+
 
 def rake(
-    records: DataFrame, area: str, area_targets: DataFrame, class_targets: PerClass, sweeps: int
+    records: DataFrame,
+    area: str,
+    area_targets: DataFrame,
+    class_targets: Mapping[str, DataFrame],
+    sweeps: int,
 ) -> DataFrame:
     """Add a ``weight``, fitted in each sweep to ``area`` and then to each classification in turn.
 
-    ``area_targets`` has a ``target`` per area, and ``class_targets`` one per column and class.
-    Every record's area and classes need a target. Targets without records are skipped.
+    Each table of targets has the column that it is for, and a ``target``. Every record's area and
+    classes need a target. Targets without records are skipped.
     """
-    if sweeps < 1:
-        raise ConfigurationError("Raking takes at least one sweep")
-    classes = list(class_targets)
+    if sweeps < 1 or not class_targets:
+        raise ConfigurationError("Raking takes at least one sweep and one classification")
+    targets = _few_targets(class_targets)
+    classes = list(targets)
     counts = records.groupBy(area, *classes).agg(F.count("*").alias("records"))
     packed = counts.groupBy(area).agg(F.collect_list(F.struct(*classes, "records")).alias("cells"))
     areas = materialize(packed.join(area_targets, area))
     if areas.isEmpty():
         return records.withColumn("weight", F.lit(None).cast("double"))
 
-    factors = {name: dict.fromkeys(targets, 1.0) for name, targets in class_targets.items()}
+    factors = {name: dict.fromkeys(by_class, 1.0) for name, by_class in targets.items()}
     for _ in range(sweeps):
         cells = _fit_areas(areas, area, factors)
-        masses = cells.groupBy(classes).agg(F.sum(F.col("records") * F.col("area_factor")))
-        factors = _fit_classes(masses.collect(), class_targets, factors)
+        mass = F.sum(F.col("records") * F.col("area_factor")).alias("mass")
+        masses = cells.groupBy(classes).agg(mass).take(MAX_COMBINATIONS)
+        factors = _fit_classes(masses, targets, factors)
 
     weight = F.col("area_factor") * _class_factor(F.struct(*classes), factors)
-    return lookup_join(records, cells.select(area, *classes, weight.alias("weight")), [area, *classes])
+    weights = cells.select(area, *classes, weight.alias("weight"))
+    return lookup_join(records, weights, [area, *classes])
+
+
+def _few_targets(tables: Mapping[str, DataFrame]) -> PerClass:
+    targets = {
+        name: dict(table.select(name, "target").take(MAX_COMBINATIONS + 1))
+        for name, table in tables.items()
+    }
+    if math.prod(map(len, targets.values())) > MAX_COMBINATIONS:
+        raise ConfigurationError(f"{[*tables]} form over {MAX_COMBINATIONS} combinations")
+    return targets
 
 
 def _class_factor(cell: Column, factors: PerClass) -> Column:
@@ -56,20 +76,22 @@ def _class_factor(cell: Column, factors: PerClass) -> Column:
 
 def _fit_areas(areas: DataFrame, area: str, factors: PerClass) -> DataFrame:
     """Every cell, with the factor that brings its area to the target."""
-    mass = F.aggregate(
-        "cells", F.lit(0.0), lambda total, cell: total + cell["records"] * _class_factor(cell, factors)
-    )
+
+    def add_cell(total: Column, cell: Column) -> Column:
+        return total + cell["records"] * _class_factor(cell, factors)
+
+    mass = F.aggregate("cells", F.lit(0.0), add_cell)
     fitted = areas.withColumn("area_factor", F.col("target") / mass)
     return fitted.select(area, "area_factor", F.inline("cells"))
 
 
-def _fit_classes(masses: list, targets: PerClass, factors: PerClass) -> PerClass:
-    """Rescale each classification in turn. ``masses`` has the classes of a cell, then its mass."""
+def _fit_classes(masses: Sequence[Row], targets: PerClass, factors: PerClass) -> PerClass:
+    """Rescale each classification in turn, given the ``mass`` of each combination of classes."""
     fitted = {name: dict(by_class) for name, by_class in factors.items()}
     for name in targets:
         current = defaultdict(float)
         for cell in masses:
-            current[cell[name]] += cell[-1] * math.prod(fitted[key][cell[key]] for key in fitted)
+            current[cell[name]] += cell.mass * math.prod(fitted[key][cell[key]] for key in fitted)
         for value, total in current.items():
             fitted[name][value] *= targets[name][value] / total
     return fitted

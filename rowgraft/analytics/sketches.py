@@ -28,7 +28,8 @@ def people_per_area(records: DataFrame, person: str, levels: Sequence[str]) -> D
     Records are sketched once, at the finest grouping; coarser areas merge those sketches.
     """
     finest = records.groupBy(*map(column, levels)).agg(
-        F.count("*").alias("records"), F.hll_sketch_agg(column(person), REGISTER_BITS).alias("sketch")
+        F.count("*").alias("records"),
+        F.hll_sketch_agg(column(person), REGISTER_BITS).alias("sketch"),
     )
     totals = [
         F.coalesce(F.sum("records"), F.lit(0)).alias("records"),

@@ -1,20 +1,25 @@
 """The command line: ``python -m rowgraft``, or ``spark-submit rowgraft/__main__.py``."""
 
 import argparse
+import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
 from rowgraft.errors import RowgraftError
+from rowgraft.io.location import Location
 from rowgraft.io.store import Store
+from rowgraft.io.tables import require_writable, save_output
 from rowgraft.loaders.compile_all import LOAD_JOBS, NAMESPACES, compile_sources
 from rowgraft.plans.config import run_configured
+from rowgraft.queries import areas, cohort, crime, enrichment, keys, own_sources, reports, timed
 from rowgraft.session import build_session
 
+JOB_MODULES = (enrichment, own_sources, keys, timed, reports, crime, areas, cohort)
 TABLES_SHOWN = 1000
 
 
@@ -22,35 +27,69 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        options.command(build_session(), options)
+        options.command(options)
     except RowgraftError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _compile(spark: SparkSession, options: argparse.Namespace) -> None:
-    counts = compile_sources(spark, options.what, options.downloads, options.store)
-    counts.orderBy("namespace", "table_name").show(TABLES_SHOWN, truncate=False)
+def extract_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The ready-made jobs that take a session and the folder of an extract, by name."""
+    return {
+        name: function
+        for module in JOB_MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and "sf_dir" in inspect.signature(function).parameters
+    }
 
 
-def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    store = Store(spark, options.store)
+def _compile(options: argparse.Namespace) -> None:
+    _show_tables(compile_sources(build_session(), options.what, options.downloads, options.store))
+
+
+def _load(options: argparse.Namespace) -> None:
+    store = Store(build_session(), options.store)
     job, _ = LOAD_JOBS[options.job]
     job(store, options.input)
-    counts = store.row_counts(NAMESPACES)
-    counts.orderBy("namespace", "table_name").show(TABLES_SHOWN, truncate=False)
+    _show_tables(store.row_counts(NAMESPACES))
 
 
-def _enrich(spark: SparkSession, options: argparse.Namespace) -> None:
-    enriched = run_configured(spark, options.config)
+def _enrich(options: argparse.Namespace) -> None:
+    enriched = run_configured(build_session(), options.config)
     if "output" in options.config:
         print(f"{options.config['output']['path']} holds {enriched.count()} records")
     else:
         enriched.show()
 
 
+def _list_jobs(options: argparse.Namespace) -> None:
+    jobs = extract_jobs()
+    width = max(map(len, jobs))
+    for name, job in jobs.items():
+        print(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run_job(options: argparse.Namespace) -> None:
+    spark, job = build_session(), extract_jobs()[options.job]
+    extract = Location(spark, options.extract).require().path
+    if options.output is None:
+        job(spark, extract).show()
+        return
+    folder = Location(spark, options.output)
+    require_writable(folder, overwrite=False)
+    saves_tables = "output" in inspect.signature(job).parameters
+    result = job(spark, extract, output=folder) if saves_tables else job(spark, extract)
+    saved = save_output(result, folder.make_folder() / "result")
+    print(f"{folder / 'result'} holds {saved.count()} rows")
+
+
+def _show_tables(row_counts: DataFrame) -> None:
+    row_counts.orderBy("namespace", "table_name").show(TABLES_SHOWN, truncate=False)
+
+
 def _json_file(path: str) -> dict:
     try:
         return json.loads(Path(path).read_text(encoding="utf-8"))
@@ -77,4 +116,13 @@ def _parser() -> argparse.ArgumentParser:
     enrich = commands.add_parser("enrich", help="enrich a file, table or stream")
     enrich.add_argument("config", type=_json_file, help="a JSON file that describes the run")
     enrich.set_defaults(command=_enrich)
+
+    listing = commands.add_parser("jobs", help="list the ready-made jobs over a study extract")
+    listing.set_defaults(command=_list_jobs)
+
+    run = commands.add_parser("run", help="run a ready-made job over a study extract")
+    run.add_argument("job", choices=extract_jobs(), metavar="job", help="a name that 'jobs' lists")
+    run.add_argument("extract", help="the folder of Parquet tables")
+    run.add_argument("--output", help="a new folder for the result and any tables the job saves")
+    run.set_defaults(command=_run_job)
     return parser

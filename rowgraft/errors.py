@@ -26,10 +26,16 @@ class OutputError(RowgraftError):
 class MissingKeyError(RowgraftError):
     """A strict run met records without a value in a key column."""
 
-    def __init__(self, counts: Mapping[str, int]):
+    def __init__(
+        self, counts: Mapping[str, int], keys_by_source: Mapping[str, Sequence[str]] | None = None
+    ):
         self.counts = dict(counts)
-        listed = ", ".join(f"{name} ({rows})" for name, rows in self.counts.items())
-        super().__init__(f"Records lack a value in these key columns: {listed}")
+        findings = []
+        for key, rows in self.counts.items():
+            sources = [name for name, keys in (keys_by_source or {}).items() if key in keys]
+            needed_by = f", needed by {', '.join(sources)}" if sources else ""
+            findings.append(f"{key} ({rows}{needed_by})")
+        super().__init__(f"Records lack a value in these key columns: {'; '.join(findings)}")
 
 
 class DuplicateKeyError(RowgraftError):

@@ -4,7 +4,7 @@ Period sources compute them per day and merge the days of a period. Running summ
 them per batch and merge the batches. Neither has to look at a raw row twice.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -74,23 +74,47 @@ def mean(value: Column | str) -> Aggregate:
     return Aggregate([Part(F.sum(value), SUM), Part(F.count(value), SUM)], F.try_divide)
 
 
-def named_parts(aggregates: Mapping[str, Aggregate]) -> dict[str, Part]:
-    """Every part of the aggregates, under the column name that :func:`finished` expects."""
-    return {
-        _part_name(position, index): part
-        for position, aggregate in enumerate(aggregates.values())
-        for index, part in enumerate(aggregate.parts)
-    }
+def standard_deviation(value: Column | str) -> Aggregate:
+    """The sample standard deviation of the non-null values, null if there are fewer than two."""
+    number = (F.col(value) if isinstance(value, str) else value).cast("double")
 
+    def finish(values: Column, first_moment: Column, second_moment: Column) -> Column:
+        spread = second_moment - F.try_divide(first_moment * first_moment, values)
+        return F.when(values > 1, F.sqrt(F.greatest(spread, F.lit(0.0)) / (values - 1)))
 
-def finished(aggregates: Mapping[str, Aggregate]) -> list[Column]:
-    """The final values, computed from the merged columns of :func:`named_parts`."""
-    values = []
-    for position, (name, aggregate) in enumerate(aggregates.items()):
-        merged = (F.col(_part_name(position, index)) for index in range(len(aggregate.parts)))
-        values.append(aggregate.finish(*merged).alias(name))
-    return values
+    moments = (F.count(number), F.sum(number), F.sum(number * number))
+    return Aggregate([Part(moment, SUM) for moment in moments], finish)
 
 
-def _part_name(position: int, index: int) -> str:
-    return f"_part_{position}_{index}"
+class PartColumns:
+    """The columns in which the parts of some aggregates are kept until they are finished."""
+
+    def __init__(self, aggregates: Iterable[Aggregate]):
+        self._columns = {
+            aggregate: {
+                f"_part_{position}_{index}": part for index, part in enumerate(aggregate.parts)
+            }
+            for position, aggregate in enumerate(dict.fromkeys(aggregates))
+        }
+
+    @property
+    def names(self) -> list[str]:
+        """The names of all columns."""
+        return list(self.of(*self._columns))
+
+    def of(self, *aggregates: Aggregate) -> dict[str, Part]:
+        """The parts of some of the aggregates, by column name."""
+        return {name: part for one in aggregates for name, part in self._columns[one].items()}
+
+    def partials(self) -> list[Column]:
+        """Spark aggregates that compute the columns from raw rows."""
+        return [part.partial.alias(name) for name, part in self.of(*self._columns).items()]
+
+    def merged(self) -> list[Column]:
+        """Spark aggregates that merge several rows of the columns into one."""
+        return [part.merge.down(name).alias(name) for name, part in self.of(*self._columns).items()]
+
+    def finish(self, aggregate: Aggregate, merged: Mapping[str, Column] | None = None) -> Column:
+        """An aggregate's final value, from its columns or from what ``merged`` gives for them."""
+        lookup = F.col if merged is None else merged.get
+        return aggregate.finish(*map(lookup, self._columns[aggregate]))

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from rowgraft.errors import InputError
 from rowgraft.io.formats import PARQUET, FileFormat
-from rowgraft.io.location import Location, PathLike
+from rowgraft.io.location import Location, OwnFolder, PathLike
 from rowgraft.io.tables import is_finished, read_folders, write_once
 
 PART_NAME = re.compile(r"([0-9]{10})-(rows|snapshot|changes)")
@@ -102,7 +102,7 @@ class UpsertTable(_BatchTable):
         super().__init__(spark, path)
         self._merge = merge
         self._small_snapshot_bytes = small_snapshot_bytes
-        self._written_here: dict[int, Location] = {}
+        self._written_here: dict[int, OwnFolder] = {}
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Merge in a batch of changes, unless the table holds it already."""
@@ -113,9 +113,8 @@ class UpsertTable(_BatchTable):
         if live and kind == "snapshot":
             changes = changes.unionByName(read_folders(self._folders_of(live), self._schema))
         merged = self._merge(changes)
-        write_once(merged, self._folder(batch, kind))
+        self._written_here[batch] = write_once(merged, self._folder(batch, kind))
         self._schema = merged.schema
-        self._written_here[batch] = self._folder(batch, kind)
         if live:
             self._remove_own_parts_before(live[-1].number)
 

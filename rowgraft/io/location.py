@@ -6,6 +6,7 @@ import os
 import re
 import uuid
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +41,11 @@ class Location:
         """The enclosing folder."""
         return Location(self.spark, self._qualified.getParent().toString())
 
+    @property
+    def uri(self) -> str:
+        """The full path, which means the same from any working folder."""
+        return self._qualified.toString()
+
     @property
     def absolute_path(self) -> str:
         """The path from the top of its file system, without scheme or host."""
@@ -54,7 +60,7 @@ class Location:
         """Whether a file or folder is there."""
         return self._file_system.exists(self._hadoop_path)
 
-    def require(self) -> Location:
+    def require(self) -> Self:
         """This location, which must exist."""
         if not self.exists():
             raise InputError(f"The input {self} does not exist")
@@ -72,7 +78,7 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def make_folder(self) -> Location:
+    def make_folder(self) -> Self:
         """Create the folder and its parents where they are absent."""
         self._file_system.mkdirs(self._hadoop_path)
         return self
@@ -87,13 +93,6 @@ class Location:
         if self.exists():
             self.move_to(self.parent / f".{self.name}.set-aside-{uuid.uuid4().hex}")
 
-    def remove(self, *, at_exit: bool = False) -> None:
-        """Delete a folder, now or when the application ends. Only for folders this run made."""
-        if at_exit:
-            self._file_system.deleteOnExit(self._hadoop_path)
-        else:
-            self._file_system.delete(self._hadoop_path, True)
-
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -107,4 +106,21 @@ class Location:
         return self._file_system.makeQualified(self._hadoop_path)
 
 
+class OwnFolder(Location):
+    """A folder that was not there before this run wrote it. Nothing else can be deleted."""
+
+    def __init__(self, place: Location):
+        super().__init__(place.spark, place)
+        if self.exists():
+            raise OutputError(f"The folder {self} already exists")
+
+    def remove(self) -> None:
+        """Delete the folder now."""
+        self._file_system.delete(self._hadoop_path, True)
+
+    def remove_at_exit(self) -> None:
+        """Delete the folder when the application ends."""
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+
 PathLike = str | os.PathLike | Location

@@ -12,11 +12,11 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from rowgraft.errors import ConfigurationError
-from rowgraft.io.location import Location
+from rowgraft.io.location import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
+_made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -31,9 +31,9 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, folder)
 
 
-def new_folder(spark: SparkSession, purpose: str) -> Location:
+def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """Create an empty folder of its own for one job."""
-    return (shared_folder(spark) / f"rowgraft-{purpose}-{uuid.uuid4().hex}").make_folder()
+    return OwnFolder(shared_folder(spark) / f"rowgraft-{purpose}-{uuid.uuid4().hex}").make_folder()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(rows.sparkSession, "scratch")
     scope = _made_in_scope.get()
     if scope is None:
-        folder.remove(at_exit=True)
+        folder.remove_at_exit()
     else:
         scope.append(folder)
     rows.write.mode("append").parquet(folder.path)
@@ -65,7 +65,7 @@ def materialize_for_session(rows: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the tables materialized inside the block, so that a stream does not pile them up."""
-    made: list[Location] = []
+    made: list[OwnFolder] = []
     token = _made_in_scope.set(made)
     try:
         yield

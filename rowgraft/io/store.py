@@ -93,14 +93,14 @@ class Store:
         return grouped.agg(F.sum("row_count").alias("row_count"))
 
     def register(self) -> None:
-        """Make every finished table known to the session's catalog, for use in SQL sources."""
+        """Add the finished tables that the session's catalog lacks, for use in SQL sources."""
         for namespace in self.root.children():
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)}")
             for table in self.tables(namespace):
-                folder = self.root / namespace / table
-                self.spark.catalog.createTable(
-                    f"{quoted(namespace)}.{quoted(table)}", folder.path, "parquet"
-                )
+                name = f"{quoted(namespace)}.{quoted(table)}"
+                if not self.spark.catalog.tableExists(name):
+                    folder = self.root / namespace / table
+                    self.spark.catalog.createTable(name, folder.uri, "parquet")
 
     def _folder(self, name: str) -> Location:
         namespace, table = name.split(".", 1)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from rowgraft.errors import OutputError
 from rowgraft.io.formats import PARQUET, FileFormat
-from rowgraft.io.location import Location, PathLike
+from rowgraft.io.location import Location, OwnFolder, PathLike
 
 FINISHED_MARKER = "_SUCCESS"
 MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -21,13 +21,15 @@ def is_finished(folder: Location) -> bool:
     return (folder / FINISHED_MARKER).exists()
 
 
-def write_once(rows: DataFrame, folder: Location, file_format: FileFormat = PARQUET) -> None:
+def write_once(rows: DataFrame, folder: Location, file_format: FileFormat = PARQUET) -> OwnFolder:
     """Write a folder that is not finished yet, setting aside what a stopped attempt left in it."""
     if is_finished(folder):
         raise OutputError(f"The table {folder} already exists")
     folder.set_aside()
+    written = OwnFolder(folder)
     writer = rows.write.format(file_format.name).options(**file_format.write_options())
-    writer.option(MARKER_OPTION, True).save(folder.path)
+    writer.option(MARKER_OPTION, True).save(written.path)
+    return written
 
 
 def read_folders(

@@ -29,7 +29,7 @@ def load_census(store: Store, folder: PathLike) -> dict[str, DataFrame]:
 
     The headers of all files are checked before any table is written.
     """
-    found = find_csv_files(store.spark, folder, lambda path: path.endswith(".csv") and "/" not in path)
+    found = find_csv_files(store.spark, folder, _is_census_file)
     files = {file.relative_path.removesuffix(".csv"): file for file in found}
     for file in found:
         if absent := [name for name in (KEY_HEADER, KEY_COPY_HEADER) if name not in file.header]:
@@ -52,5 +52,9 @@ def load_census(store: Store, folder: PathLike) -> dict[str, DataFrame]:
     return {table: store.read(f"{CENSUS_NAMESPACE}.{table}") for table in files}
 
 
+def _is_census_file(relative_path: str) -> bool:
+    return relative_path.endswith(".csv") and "/" not in relative_path
+
+
 def _declared_type(header: str) -> str:
     return "string" if header == KEY_HEADER or header in _DROPPED_HEADERS else "double"

@@ -43,7 +43,8 @@ def compile_sources(
         folder = Location(spark, downloads).require()
         for namespace in NAMESPACES:
             store.create_namespace(namespace)
-        run_together(spark, [partial(job, store, folder / path) for job, path in LOAD_JOBS.values()])
+        loads = [partial(job, store, folder / path) for job, path in LOAD_JOBS.values()]
+        run_together(spark, loads)
     else:
         logger.warning("Nothing was created. Give the argument 'all' to load every source.")
     return store.row_counts(NAMESPACES)

@@ -68,7 +68,8 @@ def load_income(store: Store, folder: PathLike) -> DataFrame:
 
     def income() -> DataFrame:
         reads = [partial(figures, file) for file in INCOME_FILES.values()]
-        return compile_income(dict(zip(INCOME_FILES, run_together(store.spark, reads), strict=True)))
+        tables = run_together(store.spark, reads)
+        return compile_income(dict(zip(INCOME_FILES, tables, strict=True)))
 
     store.build({INCOME_TABLE: income})
     return store.read(INCOME_TABLE)

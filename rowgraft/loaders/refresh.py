@@ -24,11 +24,12 @@ class YearlyTotals:
         self._totals = UpsertTable(spark, Location(spark, path) / "totals", self._added_up)
 
     def merge(self, delivery: DataFrame) -> None:
-        """Take in the new files among raw rows of ``file_path``, ``lsoa``, ``month`` and ``count``."""
+        """Take in the new files among rows of ``file_path``, ``lsoa``, ``month`` and ``count``."""
         last = self._totals.last_batch()
         number = (last or 0) + 1
         year = leading_year(F.col("month")).alias("year")
-        counts = delivery.groupBy("file_path", "lsoa", year).agg(F.count("count").alias(self._measure))
+        identified = F.count("count").alias(self._measure)
+        counts = delivery.groupBy("file_path", "lsoa", year).agg(identified)
         if last is not None:
             counts = lookup_join(counts, self.files(), "file_path", "left_anti")
 

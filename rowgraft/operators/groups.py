@@ -35,7 +35,9 @@ def linked_groups(pairs: DataFrame, member: str, shared: str) -> DataFrame:
 def _links_to_smallest_sharer(known: DataFrame) -> DataFrame:
     """A star per shared value connects its members without listing every pair of them."""
     sharing = known.where("shared IS NOT NULL")
-    spans = sharing.groupBy("shared").agg(F.min("node").alias("smaller"), F.max("node").alias("top"))
+    spans = sharing.groupBy("shared").agg(
+        F.min("node").alias("smaller"), F.max("node").alias("top")
+    )
     centres = spans.where("smaller < top").drop("top")
     links = lookup_join(sharing, centres, "shared", "inner").where("smaller < node")
     return links.select("node", "smaller").distinct()
@@ -64,5 +66,7 @@ def _are_stars(links: DataFrame) -> bool:
     ends = links.select("node", F.lit(True).alias("points")).union(
         links.select("smaller", F.lit(False))
     )
-    per_node = ends.groupBy("node").agg(F.bool_or("points").alias("points"), F.count("*").alias("n"))
-    return per_node.where("points AND n > 1").isEmpty()
+    per_node = ends.groupBy("node").agg(
+        F.bool_or("points").alias("points"), F.count("*").alias("links")
+    )
+    return per_node.where("points AND links > 1").isEmpty()

@@ -57,15 +57,16 @@ def accepted_names(dictionary: DataFrame) -> dict[str, list[str]]:
             raise InputError(f"The headers of {table} give repeated short names: {repeated}")
         if too_long := [name for name in short_names if len(name) > MAX_NAME_LENGTH]:
             raise InputError(
-                f"The headers of {table} give names of over {MAX_NAME_LENGTH} characters: {too_long}"
+                f"The headers of {table} give names over {MAX_NAME_LENGTH} characters: {too_long}"
             )
     return dict(names)
 
 
 def header_report(headers: DataFrame, rules: Sequence[NamingRule], by: str) -> DataFrame:
     """Whether each rule, without its overrides, gives usable names to each group of headers."""
+    label = F.col("label")
     variants = [
-        F.struct(F.lit(rule.variant).alias("variant"), rule.abbreviate(F.col("label")).alias("name"))
+        F.struct(F.lit(rule.variant).alias("variant"), rule.abbreviate(label).alias("name"))
         for rule in rules
     ]
     counts = (

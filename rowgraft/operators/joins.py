@@ -1,11 +1,28 @@
 """Many-to-one joins that stay balanced when one key holds much of the dataset."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
 from rowgraft.functions.keys import has_key
 from rowgraft.functions.names import Names, all_quoted, as_names, column
-from rowgraft.operators.skew import fits_broadcast, salt_hot_keys
+from rowgraft.io.scratch import materialize
+from rowgraft.operators.sizes import are_few, fits_broadcast
+from rowgraft.operators.skew import salt_hot_keys
+
+
+class Lookup(NamedTuple):
+    """A table with one row for each value of its ``keys`` that is asked for."""
+
+    table: DataFrame
+    keys: tuple[str, ...]
+
+    @property
+    def added(self) -> set[str]:
+        """The columns that joining the table adds."""
+        return set(self.table.columns) - set(self.keys)
 
 
 def lookup_join(
@@ -30,11 +47,34 @@ def lookup_join(
     return left.join(right, on, how).selectExpr(*all_quoted([*dataset.columns, *added]))
 
 
+def join_chain(dataset: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """Left-join lookups of which later ones may be keyed on columns that earlier ones add.
+
+    Joined one by one, each large table would shuffle the dataset again. Those that hang on one
+    another are therefore joined among themselves first, and the dataset is shuffled once for all.
+    A dataset of few rows is written out after each large table instead. Its keys are then known
+    to be few, and pick the rows of the next table out of a plain scan.
+    """
+    is_short = are_few(dataset)
+    waiting = list(lookups)
+    while waiting:
+        first, *waiting = waiting
+        if fits_broadcast(first.table):
+            dataset = lookup_join(dataset, *first)
+        elif is_short:
+            dataset = materialize(lookup_join(dataset, *first))
+        else:
+            dependants, waiting = _split_dependants(first, waiting)
+            table = materialize(join_chain(first.table, dependants)) if dependants else first.table
+            dataset = lookup_join(dataset, table, first.keys)
+    return dataset
+
+
 def narrowed(table: DataFrame, requests: DataFrame, keys: Names) -> DataFrame:
     """Drop the unrequested rows of a large table, if that can be done before any shuffle."""
     keys = as_names(keys)
     wanted = requests.select(all_quoted(keys))
-    if fits_broadcast(wanted) and not fits_broadcast(table):
+    if are_few(wanted) and not fits_broadcast(table):
         return table.join(wanted, list(keys), "left_semi")
     return table
 
@@ -52,3 +92,16 @@ def distinct_keys(dataset: DataFrame, keys: Names, *, drop_empty: bool = False)
 def requested_rows(table: DataFrame, requests: DataFrame, keys: Names) -> DataFrame:
     """The rows of ``table`` whose key is requested, each once however often it is asked for."""
     return lookup_join(table, distinct_keys(requests, keys), keys, "left_semi")
+
+
+def _split_dependants(first: Lookup, later: Sequence[Lookup]) -> tuple[list[Lookup], list[Lookup]]:
+    """The large lookups that get all their keys from ``first`` or each other, and the rest."""
+    supplied = first.added
+    dependants, rest = [], []
+    for lookup in later:
+        if supplied.issuperset(lookup.keys) and not fits_broadcast(lookup.table):
+            dependants.append(lookup)
+            supplied |= lookup.added
+        else:
+            rest.append(lookup)
+    return dependants, rest

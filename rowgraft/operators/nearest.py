@@ -51,17 +51,18 @@ def attach_nearest(
     found = []
     while True:
         known = known.withColumn("cube", _cube(width))
-        crowded = known.groupBy("cube").count().where(F.col("count") > points_per_cube).drop("count")
+        per_cube = known.groupBy("cube").count()
+        crowded = per_cube.where(F.col("count") > points_per_cube).select("cube")
         if width < TOLERANCE_METRES or crowded.isEmpty():
-            found.append(_nearest_in_cube(seekers, known))
+            found.append(_candidates_in_cube(seekers, known))
             break
-        found.append(_nearest_in_cube(seekers, lookup_join(known, crowded, "cube", "left_anti")))
+        found.append(_candidates_in_cube(seekers, lookup_join(known, crowded, "cube", "left_anti")))
         known = materialize(lookup_join(known, crowded, "cube", "left_semi"))
         width /= CUTS_PER_EDGE
         seekers = materialize(_follow_into_parts(seekers, known, width))
 
-    in_reach = union_by_name(found).where(F.col("nearest.metres") <= radius_metres)
-    nearest = in_reach.groupBy(POSITION).agg(F.min("nearest")["code"].alias(code))
+    in_reach = union_by_name(found).where(F.col("candidate.metres") <= radius_metres)
+    nearest = in_reach.groupBy(POSITION).agg(F.min("candidate")["code"].alias(code))
     return lookup_join(dataset, nearest, POSITION)
 
 
@@ -82,42 +83,40 @@ def _touched_cubes(width: float) -> Column:
     return F.explode(F.array(*(_cube(width, shift) for shift in product((-0.5, 0.5), repeat=3))))
 
 
-def _nearest_in_cube(seekers: DataFrame, points: DataFrame) -> DataFrame:
-    """Compare each seeker with the points of its cube, which the caller has found to be few."""
-    packed = points.groupBy("cube").agg(F.collect_list(F.struct(*POSITION, "code")).alias("points"))
-
-    def candidate(point: Column) -> Column:
-        here = (F.col("latitude"), F.col("longitude"))
-        metres = great_circle_metres(*here, point["latitude"], point["longitude"])
-        return F.struct(metres.alias("metres"), point["code"].alias("code"))
-
-    nearest = F.array_min(F.transform("points", candidate))
-    return lookup_join(seekers, packed, "cube", "inner").select(*POSITION, nearest.alias("nearest"))
+def _candidates_in_cube(seekers: DataFrame, points: DataFrame) -> DataFrame:
+    """The points in reach of each seeker among those of its cube, which are known to be few."""
+    packed = points.select("cube", F.struct(*POSITION, *AXES, "code").alias("point"))
+    point = F.col("point")
+    to_point = _length([F.col(axis) - point[axis] for axis in AXES])
+    metres = great_circle_metres(*map(F.col, POSITION), point["latitude"], point["longitude"])
+    candidate = F.struct(metres.alias("metres"), point["code"].alias("code"))
+    near = lookup_join(seekers, packed, "cube", "inner").where(_is_in_reach(to_point))
+    return near.select(*POSITION, candidate.alias("candidate"))
 
 
 def _follow_into_parts(seekers: DataFrame, points: DataFrame, width: float) -> DataFrame:
-    """Move seekers from crowded cubes into the parts that may hold their nearest point.
-
-    Distances here are straight lines, which rank points as distances along the surface do.
-    """
+    """Move seekers from crowded cubes into the parts that may hold their nearest point."""
     parts = points.groupBy("cube", _cube(width).alias("part")).agg(
         F.struct(*(F.min(axis).alias(axis) for axis in AXES)).alias("low"),
         F.struct(*(F.max(axis).alias(axis) for axis in AXES)).alias("high"),
         F.min(F.struct(*AXES)).alias("sample"),
     )
     to_sample = _length([F.col(axis) - F.col("sample")[axis] for axis in AXES])
-    to_box = _length(
-        [
-            F.greatest(F.col("low")[axis] - F.col(axis), F.col(axis) - F.col("high")[axis], F.lit(0))
-            for axis in AXES
-        ]
-    )
-    may_win = to_box <= F.col("reach") + TOLERANCE_METRES
+    low, high = F.col("low"), F.col("high")
+    gaps = [
+        F.greatest(low[axis] - F.col(axis), F.col(axis) - high[axis], F.lit(0)) for axis in AXES
+    ]
+    may_win = _is_in_reach(_length(gaps))
     reach = F.least("reach", F.min(to_sample).over(Window.partitionBy(POSITION)))
     entered = lookup_join(seekers, parts, "cube", "inner").where(may_win)
     followed = entered.withColumn("reach", reach).where(may_win)
     return followed.select(*POSITION, *AXES, "reach", F.col("part").alias("cube"))
 
 
+def _is_in_reach(distance: Column) -> Column:
+    return distance <= F.col("reach") + TOLERANCE_METRES
+
+
 def _length(steps: list[Column]) -> Column:
+    """A straight line, which ranks points as the way along the surface does and is never longer."""
     return F.sqrt(sum(step * step for step in steps))

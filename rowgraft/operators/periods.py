@@ -10,99 +10,148 @@ that the periods of its entity use: mostly once or twice, and never more often t
 has bits.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from rowgraft.functions.aggregates import SUM, Aggregate, Part, finished, named_parts
+from rowgraft.functions.aggregates import Aggregate, Part, PartColumns, count
 from rowgraft.functions.keys import has_key
 from rowgraft.functions.names import all_quoted, column
 from rowgraft.operators.joins import lookup_join
 from rowgraft.operators.time_window import TimeWindow
 from rowgraft.operators.timeline import IS_RECORD, MOMENT, Timeline
 
-_EVENTS = "_events"
+_FIRST_DAY = "_first_day"
+_LAST_DAY = "_last_day"
 _LEVEL = "_level"
+_COPY = "_copy"
+
+
+class Period(NamedTuple):
+    """Aggregates over the events in a window."""
+
+    window: TimeWindow
+    aggregates: Mapping[str, Aggregate]
+
+
+class _DayParts(PartColumns):
+    """The parts that some periods need, and a count by which to tell that a window is empty."""
+
+    def __init__(self, periods: Iterable[Period]):
+        self._events = count()
+        wanted = [aggregate for period in periods for aggregate in period.aggregates.values()]
+        super().__init__([self._events, *wanted])
+
+    def needed_by(self, period: Period) -> dict[str, Part]:
+        return self.of(self._events, *period.aggregates.values())
+
+    def result(self, period: Period, merged: Mapping[str, Column] | None = None) -> Column:
+        values = [self.finish(one, merged).alias(name) for name, one in period.aggregates.items()]
+        return F.when(self.finish(self._events, merged) > 0, F.struct(*values))
 
 
 def daily_parts(
-    events: DataFrame, entity: Sequence[str], date: str, aggregates: Mapping[str, Aggregate]
+    events: DataFrame, entity: Sequence[str], date: str, periods: Iterable[Period]
 ) -> DataFrame:
-    """The parts of the aggregates per entity and day number. Timestamps count for their day."""
+    """The parts of all aggregates per entity and day number. Timestamps count for their day."""
     dated = events.withColumn(MOMENT, F.unix_date(column(date).cast("date")))
-    partials = [part.partial.alias(name) for name, part in _parts(aggregates).items()]
     usable = dated.where(has_key(dated, [*entity, MOMENT]))
-    return usable.groupBy(*all_quoted(entity), MOMENT).agg(*partials)
+    return usable.groupBy(*all_quoted(entity), MOMENT).agg(*_DayParts(periods).partials())
 
 
-def attach_period(
+def attach_periods(
     dataset: DataFrame,
     days: DataFrame,
     entity: Sequence[str],
-    window: TimeWindow,
-    aggregates: Mapping[str, Aggregate],
-    name: str,
+    periods: Mapping[str, Period],
     requests: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the struct column ``name`` from :func:`daily_parts`, null where no event qualifies."""
+    """Add a struct column for each period, null where no event qualifies. All share one shuffle.
+
+    ``days`` are the :func:`daily_parts` of the same periods.
+    """
     requests = dataset if requests is None else requests
-    parts = _parts(aggregates)
-    result = F.when(F.col(_EVENTS) > 0, F.struct(*finished(aggregates))).alias(name)
-    if window.mode == "any":
-        totals = [part.merge.down(alias).alias(alias) for alias, part in parts.items()]
-        per_entity = days.groupBy(all_quoted(entity)).agg(*totals)
-        table = per_entity.select(*all_quoted(entity), result)
+    parts = _DayParts(periods.values())
+    if all(period.window.mode == "any" for period in periods.values()):
+        per_entity = days.groupBy(all_quoted(entity)).agg(*parts.merged())
+        results = [parts.result(period).alias(name) for name, period in periods.items()]
+        table = per_entity.select(*all_quoted(entity), *results)
         return lookup_join(dataset, table, entity, requests=requests)
 
     timeline = Timeline(dataset, days, entity, requests)
-    first_day, last_day = _day_bounds(window)
     rows = timeline.rows
-    if window.mode == "between":
-        rows = _spread_over_levels(timeline, first_day, last_day)
-        last_day = F.when(last_day > first_day, last_day)
+    closed = [name for name, period in periods.items() if period.window.mode == "between"]
+    for name, period in periods.items():
+        if name not in closed:
+            rows = _with_result(rows, name, period, parts, _open_frames(timeline, period.window))
+    for name in closed:
+        rows = _with_closed_result(timeline, rows, name, periods[name], parts, name == closed[-1])
+    return timeline.records(rows, *map(column, periods))
 
-    def side(bound: Column, later: bool) -> dict[str, Column]:
-        block = F.call_function("shiftright", timeline.position(bound), F.col(_LEVEL))
-        within = [F.col(_LEVEL), block] if window.mode == "between" else []
-        frame = timeline.beside(bound, later=later, inclusive=True, within=within)
-        return {
-            alias: F.when(bound.isNotNull(), part.merge.down(alias).over(frame))
-            for alias, part in parts.items()
-        }
-
-    if last_day is None:
-        merged = side(first_day, later=True)
-    elif first_day is None:
-        merged = side(last_day, later=False)
-    else:
-        onwards, until = side(first_day, later=True), side(last_day, later=False)
-        merged = {key: part.merge.across(onwards[key], until[key]) for key, part in parts.items()}
-    return timeline.records(rows.withColumns(merged), result)
 
-
-def _parts(aggregates: Mapping[str, Aggregate]) -> dict[str, Part]:
-    return {_EVENTS: Part(F.count("*"), SUM), **named_parts(aggregates)}
+def _with_result(
+    rows: DataFrame, name: str, period: Period, parts: _DayParts, frames: Sequence[WindowSpec]
+) -> DataFrame:
+    """Aggregate the days in each frame, and merge the frames into the period's result."""
+    running, merged = {}, {}
+    for alias, part in parts.needed_by(period).items():
+        per_frame = {
+            f"{alias}_{side}": part.merge.down(alias).over(frame)
+            for side, frame in enumerate(frames)
+        }
+        running.update(per_frame)
+        merged[alias] = reduce(part.merge.across, map(F.col, per_frame))
+    return rows.withColumns(running).withColumn(name, parts.result(period, merged)).drop(*running)
 
 
-def _day_bounds(window: TimeWindow) -> tuple[Column | None, Column | None]:
-    """The day from which events qualify and the day up to which they do, both included."""
-    opens, closes = window.opens(), window.closes()
+def _open_frames(timeline: Timeline, window: TimeWindow) -> list[WindowSpec]:
+    """The frames of a window that runs on without end in one direction or both."""
+    if window.mode == "any":
+        return [timeline.whole()]
     if window.mode == "after":
-        return F.unix_date(opens) + 1, None
+        return [timeline.beside(F.unix_date(window.opens()), later=True, inclusive=False)]
+    closes = F.when(window.is_anchored(), F.unix_date(window.closes()))
+    earlier = timeline.beside(closes, later=False, inclusive=False)
     if window.mode == "before":
-        return None, F.unix_date(closes) - 1
-    opens, closes = F.unix_date(opens), F.unix_date(closes)
-    if window.mode == "between":
-        return F.when(opens <= closes, opens), F.when(opens <= closes, closes)
+        return [earlier]
     # The two sides of a reversed period overlap, and no day may count on both.
-    anchored = window.is_anchored()
-    return F.when(anchored, F.greatest(opens + 1, closes)), F.when(anchored, closes - 1)
+    opens = F.when(window.is_anchored(), F.greatest(F.unix_date(window.opens()), closes - 1))
+    return [earlier, timeline.beside(opens, later=True, inclusive=False)]
 
 
-def _spread_over_levels(timeline: Timeline, first_day: Column, last_day: Column) -> DataFrame:
-    """Give each record its level, and copy each day to the levels in use on its timeline."""
+def _with_closed_result(
+    timeline: Timeline,
+    rows: DataFrame,
+    name: str,
+    period: Period,
+    parts: _DayParts,
+    is_last: bool,
+) -> DataFrame:
+    """Copy the days to the levels in use, and merge the two halves of each record's period."""
+    opens, closes = F.unix_date(period.window.opens()), F.unix_date(period.window.closes())
+    bounded = rows.withColumns(
+        {_FIRST_DAY: F.when(opens <= closes, opens), _LAST_DAY: F.when(opens <= closes, closes)}
+    )
+    first_day, last_day = F.col(_FIRST_DAY), F.col(_LAST_DAY)
     level = F.length(F.bin(first_day.bitwiseXOR(last_day))) - 1
-    in_use = F.collect_set(level).over(timeline.whole())
-    rows = timeline.rows.withColumn(_LEVEL, F.when(F.col(IS_RECORD), F.array(level)).otherwise(in_use))
-    return rows.withColumn(_LEVEL, F.explode(_LEVEL))
+    whole = timeline.whole()
+    is_wanted = F.col(MOMENT).between(F.min(first_day).over(whole), F.max(last_day).over(whole))
+    levels = F.when(F.col(IS_RECORD), F.array(level))
+    levels = levels.when(is_wanted, F.collect_set(level).over(whole))
+    # Days that no record wants are dropped, unless a later period may still want them.
+    spread = F.posexplode if is_last else F.posexplode_outer
+    copies = bounded.withColumn(_LEVEL, levels).select(
+        *all_quoted(bounded.columns), spread(_LEVEL).alias(_COPY, _LEVEL)
+    )
+
+    def half(bound: Column, later: bool) -> WindowSpec:
+        block = F.call_function("shiftright", timeline.position(bound), F.col(_LEVEL))
+        return timeline.beside(bound, later=later, inclusive=True, within=[F.col(_LEVEL), block])
+
+    halves = [half(first_day, True), half(F.when(last_day > first_day, last_day), False)]
+    answered = _with_result(copies, name, period, parts, halves)
+    originals = answered.where(F.coalesce(_COPY, F.lit(0)) == 0)
+    return originals.drop(_FIRST_DAY, _LAST_DAY, _COPY, _LEVEL)

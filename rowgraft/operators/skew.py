@@ -1,13 +1,14 @@
 """Keeping one catch-all key from sending a large share of a dataset to a single task."""
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZType, TimestampType
 
 from rowgraft.functions.names import all_quoted, column
+from rowgraft.operators.sizes import are_few
 from rowgraft.session import shuffle_partitions
 
 SALT = "_salt"
@@ -18,6 +19,9 @@ SKETCH_CAPACITY = 3000
 # The sketches of all tasks are merged in two steps, the first spread over this many groups.
 SKETCH_MERGERS = 256
 
+# Types whose values come out the same when a task is repeated, as a sum of doubles may not.
+_EXACT_TYPES = (IntegralType, StringType, DateType, TimestampType, TimestampNTZType)
+
 
 class Salted(NamedTuple):
     """Both sides of a shuffle, and the columns to shuffle them by."""
@@ -27,15 +31,6 @@ class Salted(NamedTuple):
     keys: list[str]
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    The library gives no broadcast hints. It only asks what Spark is going to do.
-    """
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
 def frequent_values(rows: DataFrame, value: Column) -> DataFrame:
     """The commonest non-null values: ``value``, ``estimated_rows`` and the ``total_rows`` with one.
 
@@ -64,11 +59,12 @@ def salt_hot_keys(
 ) -> Salted:
     """Prepare a shuffle in which every dataset row must meet the ``table`` rows of its key.
 
-    The rows of a key that would overfill a task are dealt out over several salts, and its few
-    ``table`` rows are copied to each. ``requests`` has the dataset's keys and is cheaper to scan.
+    The rows of a key that would overfill a task, be it the null key, are dealt out over several
+    salts, and its few ``table`` rows are copied to each. ``requests`` has the dataset's keys and
+    is cheaper to scan.
     """
     wanted = requests.select(all_quoted(keys))
-    if fits_broadcast(wanted):
+    if are_few(wanted):
         return Salted(dataset, table, list(keys))
     common_types = wanted.union(table.select(all_quoted(keys))).schema
     fingerprint = F.xxhash64(*(column(key.name).cast(key.dataType) for key in common_types))
@@ -79,10 +75,8 @@ def salt_hot_keys(
     entries = ", ".join(f"{key}L, {salts}" for key, salts in salts_by_key.items())
     is_hot = fingerprint.isin(list(salts_by_key))
     salts = F.when(is_hot, F.element_at(F.expr(f"map({entries})"), fingerprint)).otherwise(1)
-    # The partition id separates identical rows, which a hash of the row would not. Unlike a random
-    # number it is also the same when a lost task is run again, so no row is dropped or doubled.
     return Salted(
-        dataset.withColumn(SALT, F.spark_partition_id() % salts),
+        dataset.withColumn(SALT, F.pmod(_scatter(dataset, keys), salts)),
         table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
         [*keys, SALT],
     )
@@ -93,4 +87,19 @@ def _salts_of_hot_keys(requests: DataFrame, fingerprint: Column) -> dict[int, in
     half_shares = 2 * shuffle_partitions(requests.sparkSession)
     salts = F.ceil(F.col("estimated_rows") * half_shares / F.col("total_rows")).alias("salts")
     hot = frequent_values(requests, fingerprint).select("value", salts).where("salts > 1")
-    return dict(hot.collect())
+    return dict(hot.take(TOP_VALUES))
+
+
+def _scatter(dataset: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that varies among the rows of a key.
+
+    It comes from the first other column, which is usually an id, and from the partition, which
+    separates even identical rows. Unlike a random number it is the same when a lost task is run
+    again, so no row is dropped or doubled.
+    """
+    others = [
+        column(field.name)
+        for field in dataset.schema
+        if field.name not in keys and isinstance(field.dataType, _EXACT_TYPES)
+    ]
+    return F.hash(F.spark_partition_id(), *others[:1])

@@ -42,7 +42,8 @@ class TimeWindow:
     def __post_init__(self):
         if self.mode not in ANCHORS_BY_MODE:
             raise ConfigurationError(f"Unknown mode {self.mode!r}; use one of {[*ANCHORS_BY_MODE]}")
-        given = tuple(role for role in ("ref_date", "begin_date", "end_date") if getattr(self, role))
+        roles = ("ref_date", "begin_date", "end_date")
+        given = tuple(role for role in roles if getattr(self, role))
         if given != ANCHORS_BY_MODE[self.mode]:
             raise ConfigurationError(
                 f"Mode {self.mode!r} takes exactly the anchors {[*ANCHORS_BY_MODE[self.mode]]}, "

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rowgraft.functions.names import all_quoted
+from rowgraft.functions.names import all_quoted, column
 from rowgraft.operators.joins import narrowed
 from rowgraft.operators.skew import salt_hot_keys
 
@@ -27,12 +27,18 @@ class Timeline:
     def __init__(
         self, records: DataFrame, events: DataFrame, entity: Sequence[str], requests: DataFrame
     ):
-        salted = salt_hot_keys(records, narrowed(events, requests, entity), entity, requests)
-        self.rows = salted.dataset.withColumn(IS_RECORD, F.lit(True)).unionByName(
-            salted.table.withColumn(IS_RECORD, F.lit(False)), allowMissingColumns=True
-        )
-        self._sequence = all_quoted(salted.keys)
         self._record_columns = all_quoted(records.columns)
+        events = narrowed(events, requests, entity)
+        records, events, keys = salt_hot_keys(records, events, entity, requests)
+        # Stacking widens a key to the common type, which must not change the record's own column.
+        differing = [key for key in keys if dict(records.dtypes)[key] != dict(events.dtypes)[key]]
+        copies = {key: f"_common_{key}" for key in differing}
+        records = records.withColumns({copy: column(key) for key, copy in copies.items()})
+        events = events.withColumnsRenamed(copies)
+        self.rows = records.withColumn(IS_RECORD, F.lit(True)).unionByName(
+            events.withColumn(IS_RECORD, F.lit(False)), allowMissingColumns=True
+        )
+        self._sequence = all_quoted(copies.get(key, key) for key in keys)
 
     @staticmethod
     def position(bound: Column) -> Column:
@@ -46,12 +52,15 @@ class Timeline:
     def beside(
         self, bound: Column, *, later: bool, inclusive: bool, within: Sequence[Column] = ()
     ) -> WindowSpec:
-        """The frame of the events on one side of a record's ``bound``, and equal in ``within``."""
+        """The frame of the events on one side of a record's ``bound``, and equal in ``within``.
+
+        A record whose bound is null comes first, and so has no event in its frame.
+        """
         position, is_record = self.position(bound), F.col(IS_RECORD)
         return (
             Window.partitionBy(*self._sequence, *within)
             .orderBy(
-                position.desc() if later else position.asc(),
+                position.desc_nulls_first() if later else position.asc_nulls_first(),
                 is_record.asc() if inclusive else is_record.desc(),
             )
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)

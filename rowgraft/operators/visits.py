@@ -102,11 +102,16 @@ def attach_visits(
     entity: Sequence[str],
     picks: Mapping[str, Pick],
     requests: DataFrame | None = None,
+    *,
+    whole_days: bool = False,
 ) -> DataFrame:
-    """Add a struct column for each pick, null where no visit qualifies. All share one shuffle."""
+    """Add a struct column for each pick, null where no visit qualifies. All share one shuffle.
+
+    With ``whole_days``, an anchor that is a timestamp counts as its date.
+    """
     requests = dataset if requests is None else requests
     anchors = [(dataset, anchor) for pick in picks.values() for anchor in pick.window.anchors]
-    kind = _kind((visits, MOMENT), *anchors)
+    kind = "date" if whole_days else _kind((visits, MOMENT), *anchors)
     bounded = {name: pick for name, pick in picks.items() if pick.bound(kind) is not None}
     if not bounded:
         return _attach_extremes(dataset, visits, entity, picks, kind, requests)

@@ -44,6 +44,7 @@ AGGREGATES = {
         agg.minimum,
         agg.maximum,
         agg.mean,
+        agg.standard_deviation,
     )
 }
 

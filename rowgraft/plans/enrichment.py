@@ -13,29 +13,40 @@ from rowgraft.functions.keys import missing_columns
 from rowgraft.functions.names import Names, all_quoted, as_names, quoted, repeated_names
 from rowgraft.io.scratch import materialize
 from rowgraft.operators import checks
-from rowgraft.operators.skew import fits_broadcast
-from rowgraft.plans.routes import Hop, derivable_keys, find_hops
-from rowgraft.sources.base import Source, SourceGroup, expand
+from rowgraft.operators.joins import lookup_join
+from rowgraft.operators.sizes import fits_broadcast, tasks_for_growth
+from rowgraft.plans.routes import Hop, derivable_keys, find_hops, follow
+from rowgraft.session import run_together
+from rowgraft.sources.base import Source, SourceGroup, by_family, expand, keys_of
 from rowgraft.sources.crosswalk import Crosswalk
+from rowgraft.sources.keyed import TableFamily, TableSource
 
 logger = logging.getLogger(__name__)
 
 MISSING_KEY_POLICIES = ("fail", "report", "ignore")
 MISSING_KEYS = "missing_keys"
 
+# Up to this many columns, copying a source onto every row of a crosswalk costs less than another
+# shuffle of the dataset.
+NARROW_COLUMNS = 16
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
 def derive_keys(dataset: DataFrame, keys: Names, crosswalks: Sequence[Crosswalk]) -> DataFrame:
     """Add the ``keys`` that a dataset lacks, and those passed on the way to them."""
-    return _follow(dataset, find_hops(dataset.columns, as_names(keys), crosswalks))
+    hops = find_hops(dataset.columns, as_names(keys), crosswalks)
+    return follow(dataset, hops).select(all_quoted([*dataset.columns, *_targets(hops)]))
 
 
-def flag_missing_keys(dataset: DataFrame, keys: Names, crosswalks: Sequence[Crosswalk]) -> DataFrame:
+def flag_missing_keys(
+    dataset: DataFrame, keys: Names, crosswalks: Sequence[Crosswalk]
+) -> DataFrame:
     """Derive the ``keys``, and list in ``missing_keys`` the key columns that a record lacks."""
-    hops = find_hops(dataset.columns, as_names(keys), crosswalks)
-    keyed = _follow(dataset, hops)
-    return keyed.withColumn(MISSING_KEYS, missing_columns(keyed, _key_columns(hops, as_names(keys))))
+    keys = as_names(keys)
+    checked = _key_columns(find_hops(dataset.columns, keys, crosswalks), keys)
+    keyed = derive_keys(dataset, keys, crosswalks)
+    return keyed.withColumn(MISSING_KEYS, missing_columns(keyed, checked))
 
 
 def first_records(dataset: DataFrame, rows: int, order_by: Names) -> DataFrame:
@@ -74,18 +85,20 @@ class Enrichment:
     @property
     def keys(self) -> list[str]:
         """The columns that the sources need."""
-        return _keys_of(self.sources)
+        return keys_of(self.sources)
 
     def apply(self, dataset: DataFrame) -> DataFrame:
         """Check the keys now, and return the enriched dataset as a lazy DataFrame."""
+        if dataset.isStreaming:
+            raise ConfigurationError("A stream is enriched batch by batch; use enrich_stream")
         slots = {f"_source_{index}": source for index, source in enumerate(self.sources)}
         waiting = dict(slots)
         enriched, leading, added = dataset, list(dataset.columns), {}
         # A source whose key is a column of another source has to wait for that one.
         while waiting:
             ready = self._within_reach(enriched, waiting) or waiting
-            hops = find_hops(enriched.columns, _keys_of(ready.values()), self.crosswalks)
-            leading += [key for hop in hops for key in hop.targets]
+            hops = find_hops(enriched.columns, keys_of(ready.values()), self.crosswalks)
+            leading += _targets(hops)
             enriched = self._attach(enriched, hops, ready)
             values = {slot: self._values(ready[slot], enriched, slot) for slot in ready}
             enriched = _with_values(enriched, values.values())
@@ -106,12 +119,7 @@ class Enrichment:
     def missing_key_report(self, dataset: DataFrame) -> DataFrame:
         """The missing values in every key column of every crosswalk and source of the run."""
         hops = find_hops(dataset.columns, self.keys, self.crosswalks)
-        keys_by_source = defaultdict(list)
-        for hop in hops:
-            keys_by_source[hop.crosswalk.name].append(hop.origin)
-        for source in self.sources:
-            keys_by_source[source.name].extend(source.keys)
-        return checks.missing_key_report(_follow(dataset, hops), keys_by_source)
+        return checks.missing_key_report(follow(dataset, hops), _keys_by_user(hops, self.sources))
 
     def split(self, dataset: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The records that a strict run accepts, and the others with their ``missing_keys``."""
@@ -126,45 +134,76 @@ class Enrichment:
     def _attach(
         self, dataset: DataFrame, hops: Sequence[Hop], sources: Mapping[str, Source]
     ) -> DataFrame:
-        keys = _key_columns(hops, _keys_of(sources.values()))
-        enriched = _follow(dataset, hops)
-        requests = enriched.select(all_quoted(keys))
-        # The checks scan the keys again, which should not repeat a join that takes a shuffle.
-        if not all(fits_broadcast(hop.crosswalk.translation(*hop[1:])) for hop in hops):
-            requests = materialize(requests)
-        self._check_missing(requests, keys)
-
-        families = defaultdict(dict)
-        for slot, source in sources.items():
-            families[source.family][slot] = source
-        # Narrow sources go first, so that wide rows pass through as few shuffles as possible.
-        for family in sorted(families.values(), key=lambda f: sum(s.width for s in f.values())):
-            enriched = next(iter(family.values())).attach(enriched, requests, family)
+        """Check all keys and add each source's answer, keeping rows narrow while they move."""
+        tables = {slot: one for slot, one in sources.items() if isinstance(one, TableSource)}
+        others = {slot: one for slot, one in sources.items() if slot not in tables}
+        families = [TableFamily(members) for members in by_family(tables)]
+        scans = [*(hop.lookup for hop in hops), *(family.find_repeats for family in families)]
+        run_together(dataset.sparkSession, scans)
+
+        early, late = _join_order(families)
+        keyed = follow(dataset, hops, then=[family.side_by_side for family in early])
+
+        def requests(keys: Sequence[str]) -> DataFrame:
+            return dataset if set(keys) <= set(dataset.columns) else keyed
+
+        keys = _key_columns(hops, keys_of(sources.values()))
+        self._check_missing(requests(keys), keys, _keys_by_user(hops, sources.values()))
+        for family in families:
+            family.check(requests(family.keys))
+
+        enriched = keyed
+        for members in by_family(others):
+            kind = type(next(iter(members.values())))
+            enriched = kind.attach(enriched, requests(keys_of(members.values())), members)
+        if tasks := tasks_for_growth(dataset, sum(family.width for family in late)):
+            enriched = enriched.repartition(tasks)
+        for family in late:
+            enriched = lookup_join(enriched, *family.side_by_side, requests=requests(family.keys))
         return enriched
 
-    def _check_missing(self, requests: DataFrame, keys: Sequence[str]) -> None:
+    def _check_missing(
+        self, requests: DataFrame, keys: Sequence[str], users: Mapping[str, Sequence[str]]
+    ) -> None:
         if self.on_missing != "ignore" and (counts := checks.missing_key_counts(requests, keys)):
+            refusal = MissingKeyError(counts, users)
             if self.on_missing == "fail":
-                raise MissingKeyError(counts)
-            logger.warning("%s. They are kept, with nulls.", MissingKeyError(counts))
+                raise refusal
+            logger.warning("%s. They are kept, with nulls.", refusal)
 
     def _values(self, source: Source, enriched: DataFrame, slot: str) -> dict[str, str]:
         prefix = source.name + self.separator if source.prefix else ""
         return {prefix + name: sql for name, sql in source.values(enriched.schema[slot]).items()}
 
 
-def _keys_of(sources: Iterable[Source]) -> list[str]:
-    return list(dict.fromkeys(key for source in sources for key in source.keys))
+def _join_order(families: Sequence[TableFamily]) -> tuple[list[TableFamily], list[TableFamily]]:
+    """The tables to join along with the crosswalks, and those to join after everything else.
+
+    Large, narrow tables share the crosswalks' shuffle. Large, wide ones have the last shuffles,
+    and small ones, which need none, come at the very end.
+    """
+    small = [family for family in families if fits_broadcast(family.side_by_side.table)]
+    large = sorted((one for one in families if one not in small), key=lambda one: one.width)
+    narrow = [family for family in large if family.width <= NARROW_COLUMNS]
+    return narrow, [*large[len(narrow) :], *small]
+
+
+def _targets(hops: Sequence[Hop]) -> list[str]:
+    return [key for hop in hops for key in hop.targets]
 
 
 def _key_columns(hops: Sequence[Hop], keys: Sequence[str]) -> list[str]:
     return list(dict.fromkeys([*(hop.origin for hop in hops), *keys]))
 
 
-def _follow(dataset: DataFrame, hops: Sequence[Hop]) -> DataFrame:
-    for crosswalk, origin, targets in hops:
-        dataset = crosswalk.translate(dataset, origin, targets)
-    return dataset
+def _keys_by_user(hops: Sequence[Hop], sources: Iterable[Source]) -> dict[str, list[str]]:
+    """The key columns under the name of each crosswalk and source that needs them."""
+    keys = defaultdict(list)
+    for hop in hops:
+        keys[hop.crosswalk.name].append(hop.origin)
+    for source in sources:
+        keys[source.name].extend(source.keys)
+    return keys
 
 
 def _with_values(dataset: DataFrame, per_source: Iterable[Mapping[str, str]]) -> DataFrame:

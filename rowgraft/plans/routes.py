@@ -1,9 +1,12 @@
-"""Which crosswalk joins give a dataset the keys it lacks. Only column names are looked at."""
+"""The crosswalk joins that give a dataset the keys it lacks. They are chosen by column names."""
 
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from rowgraft.errors import UnreachableKeyError
+from rowgraft.operators.joins import Lookup, join_chain
 from rowgraft.sources.crosswalk import Crosswalk
 
 
@@ -14,6 +17,10 @@ class Hop(NamedTuple):
     origin: str
     targets: tuple[str, ...]
 
+    def lookup(self) -> Lookup:
+        """The table to join."""
+        return self.crosswalk.lookup(self.origin, self.targets)
+
 
 def derivable_keys(
     columns: Iterable[str], crosswalks: Sequence[Crosswalk]
@@ -55,3 +62,11 @@ def find_hops(
         if key in needed:
             targets.setdefault(step, []).append(key)
     return [Hop(*step, tuple(keys_added)) for step, keys_added in targets.items()]
+
+
+def follow(dataset: DataFrame, hops: Sequence[Hop], then: Sequence[Lookup] = ()) -> DataFrame:
+    """Add the targets of all hops and ``then`` some more lookups, as one chain of joins."""
+    keyed = join_chain(dataset, [*(hop.lookup() for hop in hops), *then])
+    for crosswalk, origin, targets in hops:
+        crosswalk.check(dataset if origin in dataset.columns else keyed, origin, targets)
+    return keyed

@@ -21,7 +21,7 @@ def census_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sum census counts to lsoa, msoa and district, for datasets that carry only a coarser code."""
     data = Extract(spark, sf_dir)
     hierarchy = data.hierarchy()
-    measures = data.census_headers().where("cell_no > 0")
+    measures = data.census_measures()
     return roll_up_census(data.census_rows(), measures, hierarchy.table, hierarchy.targets_of("oa"))
 
 

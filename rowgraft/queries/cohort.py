@@ -63,13 +63,13 @@ def cohort_raking_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     residents = [F.col(f"pop_{band}") for band in AGE_BANDS]
     inhabited = " AND ".join(f"pop_{band} > 0" for band in AGE_BANDS)
     areas = neighbourhoods(data).dropna(subset="imd_decile").where(inhabited)
-    per_decile = areas.groupBy("imd_decile").agg(*map(F.sum, residents)).toDF("decile", *AGE_BANDS)
-    deciles = per_decile.collect()
+    everyone = F.sum(sum(residents)).alias("target")
+    per_band = areas.agg(*map(F.sum, residents)).toDF(*AGE_BANDS)
+    district_targets = areas.groupBy("lad").agg(everyone)
     class_targets = {
-        "imd_decile": {row.decile: sum(row[band] for band in AGE_BANDS) for row in deciles},
-        "age_band": {band: sum(row[band] for row in deciles) for band in AGE_BANDS},
+        "imd_decile": areas.groupBy("imd_decile").agg(everyone),
+        "age_band": per_band.unpivot([], list(AGE_BANDS), "age_band", "target"),
     }
-    district_targets = areas.groupBy("lad").agg(F.sum(sum(residents)).alias("target"))
 
     placed = enriched_cohort(data, TableSource("areas", "lsoa", areas, ["lad", "imd_decile"]))
     band = F.when(_age() < 16, "0_15").when(_age() < 60, "16_59").when(_age() >= 60, "60_plus")
@@ -90,9 +90,10 @@ def approx_measure_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Extract(spark, sf_dir)
     identified = data.table("cohort").dropna(subset="identifier")
     homes = identified.groupBy("identifier").agg(F.min_by("pc", "record_id").alias("pc"))
-    placed = by_area(data, data.deprivation().select("imd_decile"), on_missing="ignore").apply(homes)
-    deciles = placed.select("identifier", "imd_decile")
-    readings = lookup_join(data.table("measurements").dropna(subset="systolic"), deciles, "identifier")
+    placing = by_area(data, data.deprivation().select("imd_decile"), on_missing="ignore")
+    deciles = placing.apply(homes).select("identifier", "imd_decile")
+    valued = data.table("measurements").dropna(subset="systolic")
+    readings = lookup_join(valued, deciles, "identifier")
     return quantiles_by(readings, "imd_decile", "systolic", QUANTILES)
 
 

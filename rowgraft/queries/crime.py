@@ -41,7 +41,7 @@ def crime_counts_long(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def crime_rates_by_level(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give yearly street crime per 1,000 residents for neighbourhoods, districts and the country."""
+    """Give yearly street crime per 1,000 residents by neighbourhood, by district and overall."""
     data = Extract(spark, sf_dir)
     yearly = materialize(crime.yearly_incidents(data.police_rows(STREET)))
     return crime.rates_by_level(yearly, neighbourhoods(data))

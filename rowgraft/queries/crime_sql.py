@@ -70,7 +70,8 @@ TOP_AREAS = f"""
 LATEST_OUTCOMES = f"""
     WITH crimes AS (
         SELECT crime_id,
-               min(crime_month) FILTER (regexp_full_match(crime_month, {VALID_MONTH})) AS first_month
+               min(crime_month) FILTER (regexp_full_match(crime_month, {VALID_MONTH}))
+                   AS first_month
         FROM street_crimes WHERE crime_id IS NOT NULL GROUP BY crime_id),
     dated AS (
         SELECT *, max(outcome_month) OVER (PARTITION BY crime_id) AS latest_month

@@ -36,7 +36,8 @@ def derive_keys_multihop(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Extract(spark, sf_dir)
     crosswalks = [data.hierarchy(), *data.registers(on_conflict="set_aside")]
     enrichment = Enrichment(total_income(data).unprefixed(), crosswalks, on_missing="report")
-    return enrichment.apply(data.table("measurements").select("identifier", "measured_on", "systolic"))
+    readings = data.table("measurements").select("identifier", "measured_on", "systolic")
+    return enrichment.apply(readings)
 
 
 def map_hierarchy(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ def map_peer_identifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
     links, _ = data.registers(on_conflict="set_aside")
     records = data.table("cohort").select("record_id", "identifier")
     there = links.translate(records, "identifier", "registry_no")
-    back = links.translate(there.withColumnRenamed("identifier", "own"), "registry_no", "identifier")
+    registered = there.withColumnRenamed("identifier", "own_identifier")
+    back = links.translate(registered, "registry_no", "identifier")
     return back.toDF("record_id", "identifier", "registry_no", "back_identifier")
 
 

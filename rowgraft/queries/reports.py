@@ -1,5 +1,7 @@
 """Find out what would go wrong, or go missing, before paying for a run or a load."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,10 @@ from rowgraft.loaders.deprivation import DEPRIVATION_RULE
 from rowgraft.operators import checks, headers
 from rowgraft.operators.combine import stack_labelled
 from rowgraft.plans.enrichment import Enrichment, derive_keys
-from rowgraft.queries.common import BEFORE_INDEX_DATE, OWN_PERIOD, output_folder
+from rowgraft.queries.common import OWN_PERIOD, baseline, output_folder, total_income
 from rowgraft.sources.extract import Extract
 from rowgraft.sources.keyed import TableSource
+from rowgraft.sources.timed import VisitSource
 
 # Midway between the share from which a key must be listed (1%) and that below which it must not.
 CATCH_ALL_SHARE = 0.0075
@@ -23,27 +26,26 @@ CATCH_ALL_SHARE = 0.0075
 def missing_key_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the records that lack each key of a typical run, derived keys and anchors included."""
     data = Extract(spark, sf_dir)
-    keys_by_source = {
-        "crosswalk": ["pc"],
-        "census": ["oa"],
-        "deprivation": ["lsoa"],
-        "income": ["msoa"],
-        "baseline": ["identifier", *BEFORE_INDEX_DATE.anchors],
-        "period": ["identifier", *OWN_PERIOD.anchors],
-    }
-    needed = [key for keys in keys_by_source.values() for key in keys]
-    keyed = derive_keys(data.table("cohort"), needed, [data.hierarchy()])
-    return checks.missing_key_report(keyed, keys_by_source)
+    sources = [
+        data.residents().named("census"),
+        data.deprivation().named("deprivation"),
+        total_income(data).named("income"),
+        baseline(data),
+        VisitSource("period", data.readings("systolic"), OWN_PERIOD),
+    ]
+    run = Enrichment(sources, [replace(data.hierarchy(), name="crosswalk")])
+    return run.missing_key_report(data.table("cohort"))
 
 
 def duplicate_key_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Name the keys by which person links, or readings on the index date, would multiply records."""
+    """Name the keys whose person links, or readings on the index date, would multiply records."""
     data = Extract(spark, sf_dir)
     cohort = data.table("cohort").withColumnRenamed("ref_date", "key_date")
     readings = data.table("measurements").withColumnRenamed("measured_on", "key_date")
+    links = data.table("person_links")
     reports = {
         "measurements": checks.duplicate_key_report(readings, cohort, ("identifier", "key_date")),
-        "person_links": checks.duplicate_key_report(data.table("person_links"), cohort, "identifier"),
+        "person_links": checks.duplicate_key_report(links, cohort, "identifier"),
     }
     return stack_labelled(reports, "source")
 
@@ -76,7 +78,7 @@ def source_coverage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Extract(spark, sf_dir)
     census = data.census_rows()
     every_file = census.agg(F.count_distinct("file_name")).scalar()
-    files_per_area = census.groupBy("oa").agg(F.count_distinct("file_name").alias("files"))
+    files_per_area = census.groupBy("oa").agg(F.count("*").alias("files"))
     served = {
         "with_income": data.table("income_estimates").selectExpr("msoa_code AS msoa"),
         "with_deprivation": data.table("deprivation").selectExpr("lsoa_code AS lsoa"),
@@ -87,16 +89,19 @@ def source_coverage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     per_code = data.table("cohort").groupBy("pc").agg(F.count("*").alias("records"))
     hierarchy = data.hierarchy()
     placed = derive_keys(per_code, hierarchy.levels, [hierarchy])
-    covered = [F.sum(F.when(F.col(name), F.col("records")).otherwise(0)).alias(name) for name in served]
     flagged = Enrichment(sources, on_missing="ignore").apply(placed)
-    return flagged.groupBy("lad").agg(F.sum("records").alias("records"), *covered)
+    records = F.col("records")
+    covered = [F.sum(F.when(F.col(name), records).otherwise(0)).alias(name) for name in served]
+    return flagged.groupBy("lad").agg(F.sum(records).alias("records"), *covered)
 
 
 def approx_frequent_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Spot catch-all postal codes and area codes: all on 1% of the rows, and none below 0.5%."""
     data = Extract(spark, sf_dir)
     keys = {"cohort": "pc", "street_crimes": "lsoa_code"}
-    found = {name: catch_all_keys(data.table(name), key, CATCH_ALL_SHARE) for name, key in keys.items()}
+    found = {
+        name: catch_all_keys(data.table(name), key, CATCH_ALL_SHARE) for name, key in keys.items()
+    }
     return stack_labelled(found, "dataset")
 
 
@@ -122,11 +127,12 @@ def header_check_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def data_dictionary(spark: SparkSession, sf_dir: str, output: PathLike | None = None) -> DataFrame:
-    """Save the dictionary from published headers to the columns of census and deprivation tables."""
+    """Save the dictionary from published census and deprivation headers to their column names."""
     data = Extract(spark, sf_dir)
     census = headers.data_dictionary(data.census_headers(), CENSUS_RULE)
     deprivation = headers.data_dictionary(data.deprivation_headers(), DEPRIVATION_RULE)
-    entries = census.unionByName(deprivation).select("table_name", "column_no", "label", "short_name")
+    named = census.unionByName(deprivation)
+    entries = named.select("table_name", "column_no", "label", "short_name")
     return save_output(entries, output_folder(spark, output, "dictionary") / "data_dictionary")
 
 

@@ -4,6 +4,7 @@ from itertools import combinations, permutations
 
 from rowgraft.loaders.area_lookup import AREA_LEVELS
 from rowgraft.queries.common_sql import HIERARCHY, PLACED_COHORT, WEIGHT, short_name
+from rowgraft.sources.extract import PEER_IDENTIFIERS
 
 _KEPT_HEADERS = """(
     SELECT * FROM file_headers
@@ -12,7 +13,7 @@ _KEPT_HEADERS = """(
 
 _CROSSWALKS = [
     ("area_lookup", HIERARCHY, [*combinations(AREA_LEVELS, 2)]),
-    ("person_links", "person_links", [*permutations(["identifier", "registry_no", "address_id"], 2)]),
+    ("person_links", "person_links", [*permutations(PEER_IDENTIFIERS, 2)]),
     ("addresses", "addresses", [("address_id", "pc")]),
 ]
 
@@ -58,8 +59,7 @@ LOOKUP_SIZES = " UNION ALL ".join(
 
 CROSSWALK_CONFLICTS = " UNION ALL ".join(
     f"""SELECT '{name}' AS crosswalk, '{origin}' AS from_level, '{target}' AS to_level,
-               {origin}::TEXT AS from_code, count(DISTINCT {target}) AS targets,
-               min({target}::TEXT) AS first_target, max({target}::TEXT) AS last_target
+               {origin}::TEXT AS from_code, count(DISTINCT {target}) AS targets
         FROM {table} WHERE {origin} IS NOT NULL GROUP BY {origin} HAVING targets > 1"""
     for name, table, steps in _CROSSWALKS
     for origin, target in steps

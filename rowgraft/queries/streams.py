@@ -24,9 +24,7 @@ from rowgraft.streaming.summaries import LatestVisits, RunningSummary
 
 def area_variables(data: Extract, records: DataFrame, output: PathLike) -> StreamJob:
     """Append each record with its area's income, deprivation score and number of residents."""
-    (population,) = data.census(["usual_resident_population"])
-    everyone, *_ = population.columns
-    enrichment = by_area(data, *headline_sources(data), population.select(residents=everyone))
+    enrichment = by_area(data, *headline_sources(data), data.residents())
     return enrich_stream(records, enrichment, AppendTable(data.spark, output))
 
 

@@ -21,9 +21,10 @@ from rowgraft.sources.base import Source
 from rowgraft.sources.extract import Extract
 from rowgraft.sources.timed import Events, PeriodSource, VisitSource
 
+ANY_TIME = TimeWindow("any")
 AFTER_INDEX_DATE = replace(BEFORE_INDEX_DATE, mode="after")
 OUTSIDE_OWN_PERIOD = replace(OWN_PERIOD, mode="outside")
-EVERY_MODE = (TimeWindow("any"), BEFORE_INDEX_DATE, AFTER_INDEX_DATE, OWN_PERIOD, OUTSIDE_OWN_PERIOD)
+EVERY_MODE = (ANY_TIME, BEFORE_INDEX_DATE, AFTER_INDEX_DATE, OWN_PERIOD, OUTSIDE_OWN_PERIOD)
 
 DELAY_DAYS = 30
 LANDMARK_DELAYS = (-365, -30.7, 0, 30.7, 365)
@@ -33,7 +34,7 @@ EXPOSURE_MONTHS = 12
 
 def timed_any(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Attach the person's latest visit, whatever its date."""
-    return _systolic_visit(spark, sf_dir, TimeWindow("any"))
+    return _systolic_visit(spark, sf_dir, ANY_TIME)
 
 
 def timed_before(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def timed_known_at_anchor(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def timed_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Attach both pressures and the weight, held as text, from the last visit up to the index date."""
+    """Attach both pressures and the weight, held as text, of the last visit by the index date."""
     data = Extract(spark, sf_dir)
     readings = data.readings("systolic", "diastolic", "weight_kg")
     return _attached(data, VisitSource("visit", readings, replace(BEFORE_INDEX_DATE, delay=1)))
@@ -165,7 +166,8 @@ def _attached(data: Extract, source: Source) -> DataFrame:
 
 def _row_per_source(data: Extract, label: str, sources: Mapping[str | int, Source]) -> DataFrame:
     """Attach sources with like columns in one run, and turn each source's columns into a row."""
-    wide = Enrichment(sources.values(), on_missing="ignore", separator="/").apply(data.table("cohort"))
+    enrichment = Enrichment(sources.values(), on_missing="ignore", separator="/")
+    wide = enrichment.apply(data.table("cohort"))
     rows = []
     for value, source in sources.items():
         prefix = f"{source.name}/"

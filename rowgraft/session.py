@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,8 +37,9 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
 
     Results keep the order of ``jobs``. After a failure, jobs that have not started are cancelled.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheriting(job)) for job in jobs]
         try:
             return [future.result() for future in futures]
         finally:

@@ -1,6 +1,7 @@
 """What every source has in common."""
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Self
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructField
 from rowgraft.functions.names import all_quoted, column, quoted
 from rowgraft.operators.joins import distinct_keys
 
+ANSWER = "_answer"
+
 
 @dataclass(eq=False)
 class Source(ABC):
@@ -23,11 +26,6 @@ class Source(ABC):
     name: str
     prefix: bool = field(default=True, kw_only=True)
 
-    @property
-    def width(self) -> int:
-        """About how many columns the source adds. Wide sources are attached last."""
-        return 1
-
     @property
     def family(self) -> Hashable:
         """Sources of one family are attached together, with one pass over the dataset."""
@@ -51,15 +49,19 @@ class Source(ABC):
     def lookup(self, requests: DataFrame) -> DataFrame:
         """The keys and columns for each different requested key that the source can answer."""
         wanted = distinct_keys(requests, self.keys)
-        answered = self.attach(wanted, wanted, {"_answer": self})
-        return self._unpacked(answered.where(column("_answer").isNotNull()), "_answer")
+        answered = self.attach(wanted, wanted, {ANSWER: self})
+        return self._unpacked(answered.where(column(ANSWER).isNotNull()))
 
     def unprefixed(self) -> Self:
         """The same source, adding its columns under their own names."""
         return replace(self, prefix=False)
 
-    def _unpacked(self, answered: DataFrame, answer: str) -> DataFrame:
-        values = self.values(answered.schema[answer])
+    def named(self, name: str) -> Self:
+        """The same source under another name."""
+        return replace(self, name=name)
+
+    def _unpacked(self, answered: DataFrame) -> DataFrame:
+        values = self.values(answered.schema[ANSWER])
         named = [f"{value} AS {quoted(name)}" for name, value in values.items()]
         return answered.selectExpr(*all_quoted(self.keys), *named)
 
@@ -71,6 +73,21 @@ def expand(group: SourceGroup) -> Iterator[Source]:
     """The sources in a group, in order. A group is any nesting of lists or generators."""
     if isinstance(group, Source):
         yield group
-    else:
+    elif isinstance(group, Iterable) and not isinstance(group, str):
         for member in group:
             yield from expand(member)
+    else:
+        raise TypeError(f"{group!r} is neither a source nor a group of sources")
+
+
+def keys_of(sources: Iterable[Source]) -> list[str]:
+    """The columns that any of the sources needs, each once."""
+    return list(dict.fromkeys(key for source in sources for key in source.keys))
+
+
+def by_family(sources: Mapping[str, Source]) -> list[dict[str, Source]]:
+    """Divide named sources into those that can be attached together."""
+    families = defaultdict(dict)
+    for slot, source in sources.items():
+        families[source.family][slot] = source
+    return list(families.values())

@@ -12,7 +12,7 @@ from rowgraft.functions.keys import has_key
 from rowgraft.functions.names import Names, all_quoted, as_names, column, require_columns
 from rowgraft.io.scratch import materialize_for_session
 from rowgraft.operators.checks import example_keys, repeated_keys
-from rowgraft.operators.joins import lookup_join, requested_rows
+from rowgraft.operators.joins import Lookup, lookup_join, requested_rows
 
 logger = logging.getLogger(__name__)
 
@@ -66,7 +66,7 @@ class Crosswalk:
         return self._rows(origin, as_names(targets)).distinct()
 
     def all_mappings(self) -> DataFrame:
-        """Every legal step, as distinct ``from_level``, ``to_level``, ``from_code``, ``to_code``."""
+        """Every legal step, once: ``from_level``, ``to_level``, ``from_code`` and ``to_code``."""
         steps = [
             F.struct(
                 F.lit(origin).alias("from_level"),
@@ -80,26 +80,26 @@ class Crosswalk:
         return self.table.select(F.inline(F.array(*steps))).dropna(subset="from_code").distinct()
 
     def conflicts(self) -> DataFrame:
-        """The codes with several targets: how many, and the smallest and largest of them."""
+        """The codes that lead to several different codes, and to how many ``targets``."""
         per_code = self.all_mappings().groupBy("from_level", "to_level", "from_code")
-        return per_code.agg(
-            F.count("to_code").alias("targets"),
-            F.min("to_code").alias("first_target"),
-            F.max("to_code").alias("last_target"),
-        ).where("targets > 1")
-
-    def translation(self, origin: str, targets: Names) -> DataFrame:
-        """One row per ``origin`` key, with null for every target that is absent or ambiguous."""
-        return self._translation(origin, as_names(targets)).table
+        return per_code.agg(F.count("to_code").alias("targets")).where("targets > 1")
 
     def translate(self, dataset: DataFrame, origin: str, targets: Names) -> DataFrame:
         """Add the ``targets`` of each record's ``origin`` key, without adding or losing a row."""
-        translation = self._translation(origin, as_names(targets))
-        if translation.conflicts is not None and self.on_conflict == "fail":
-            requested = requested_rows(translation.conflicts, dataset, origin)
-            if examples := example_keys(requested, [origin]):
-                raise DuplicateKeyError(self.name, [origin], examples)
-        return lookup_join(dataset, translation.table, origin)
+        self.check(dataset, origin, targets)
+        return lookup_join(dataset, *self.lookup(origin, targets))
+
+    def lookup(self, origin: str, targets: Names) -> Lookup:
+        """One row per ``origin`` key, with null for every target that is absent or ambiguous."""
+        return Lookup(self._translation(origin, as_names(targets)).table, (origin,))
+
+    def check(self, requests: DataFrame, origin: str, targets: Names) -> None:
+        """Fail if a requested key has several targets, unless such keys are set aside."""
+        conflicts = self._translation(origin, as_names(targets)).conflicts
+        if conflicts is None or self.on_conflict == "set_aside":
+            return
+        if examples := example_keys(requested_rows(conflicts, requests, origin), [origin]):
+            raise DuplicateKeyError(self.name, [origin], examples)
 
     def _rows(self, origin: str, targets: Sequence[str]) -> DataFrame:
         illegal = [target for target in targets if target not in self.targets_of(origin)]
@@ -136,6 +136,9 @@ class Crosswalk:
         if examples:
             logger.warning(
                 "In the crosswalk %r some %s keys have several targets among %s, such as %s",
-                *(self.name, origin, [*targets], examples),
+                self.name,
+                origin,
+                list(targets),
+                examples,
             )
         return _Translation(resolved.drop(_IN_CONFLICT), conflicts if examples else None)

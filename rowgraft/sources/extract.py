@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgraft.errors import InputError
+from rowgraft.functions.names import Names
 from rowgraft.io.location import Location, PathLike
 from rowgraft.io.scratch import materialize_for_session
 from rowgraft.loaders.area_lookup import conform_area_lookup
@@ -30,6 +31,9 @@ DOMAINS = (
 ).split()
 POPULATIONS = ("pop_total", "pop_0_15", "pop_16_59", "pop_60_plus", "pop_working_age")
 
+POPULATION_FILE = "usual_resident_population.csv"
+PEER_IDENTIFIERS = ("identifier", "registry_no", "address_id")
+
 _DESCRIPTIVE_COLUMNS = ("lsoa_name", "lad_code", "lad_name")
 _PLACE = (
     "reported_by string, falls_within string, longitude double, latitude double, "
@@ -135,17 +139,20 @@ class Extract(AreaSources):
         name, columns = _POLICE_TABLES[family.marker]
         return self.table(name).selectExpr(*columns.split(", "), "file_path")
 
-    def readings(self, *variables: str, entity: Sequence[str] = ("identifier",), **options) -> Events:
+    def readings(self, *variables: str, entity: Names = "identifier", **options) -> Events:
         """The measurements, as events of each person."""
         return Events(self.table("measurements"), entity, "measured_on", variables, **options)
 
     def registers(self, on_conflict: str = "fail") -> list[Crosswalk]:
         """The crosswalks among a person's identifiers, and from an address to its postal code."""
-        peers = ("identifier", "registry_no", "address_id")
-        links, addresses = self.table("person_links"), self.table("addresses")
+
+        def register(name: str, levels: Sequence[str], ordered: bool) -> Crosswalk:
+            rows = self.table(name)
+            return Crosswalk(name, rows, levels, ordered=ordered, on_conflict=on_conflict)
+
         return [
-            Crosswalk("person_links", links, peers, ordered=False, on_conflict=on_conflict),
-            Crosswalk("addresses", addresses, ("address_id", "pc"), on_conflict=on_conflict),
+            register("person_links", PEER_IDENTIFIERS, ordered=False),
+            register("addresses", ("address_id", "pc"), ordered=True),
         ]
 
     def census_headers(self) -> DataFrame:
@@ -153,6 +160,10 @@ class Extract(AreaSources):
         kept = self._headers().where(F.col("held_in").isin("geography_code", "cells"))
         return kept.withColumn("table_name", census_table_name(F.col("file_name")))
 
+    def census_measures(self) -> DataFrame:
+        """The headers of the census measures, each with its ``cell_no``, counted from 1."""
+        return self.census_headers().where("cell_no > 0")
+
     def deprivation_headers(self) -> DataFrame:
         """The headers that the deprivation table keeps."""
         in_file = self._headers().where(F.col("file_name") == "deprivation.csv")
@@ -163,9 +174,15 @@ class Extract(AreaSources):
         """``oa``, ``file_name`` and the ``cells`` of measures for the rows of all census files."""
         return self.table("census_rows").selectExpr("geography_code AS oa", "file_name", "cells")
 
+    def residents(self) -> TableSource:
+        """The ``residents`` of each ``oa``: the first cell of the census file on population."""
+        in_file = F.col("file_name") == POPULATION_FILE
+        columns = {"residents": ("cells", 0)}
+        return TableSource("Population", "oa", self.census_rows(), columns, where=in_file)
+
     def census(self, tables: Sequence[str] | None = None) -> list[TableSource]:
-        measures = self.census_headers().where("cell_no > 0").withColumn("column_no", F.col("cell_no"))
-        names = accepted_names(data_dictionary(measures, CENSUS_RULE))
+        in_cell_order = self.census_measures().withColumn("column_no", F.col("cell_no"))
+        names = accepted_names(data_dictionary(in_cell_order, CENSUS_RULE))
         if absent := [table for table in tables or () if table not in names]:
             raise InputError(f"The extract {self.folder} lacks the census tables {absent}")
         rows = self.census_rows()

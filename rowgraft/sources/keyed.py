@@ -1,11 +1,13 @@
 """Sources that answer by key: tables, and user code that produces a table."""
 
+import operator
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, replace
+from functools import cached_property, reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -16,8 +18,8 @@ from rowgraft.io.scratch import materialize
 from rowgraft.io.tables import literal_table
 from rowgraft.operators.checks import require_lookup_size, require_unique_keys
 from rowgraft.operators.combine import union_by_name
-from rowgraft.operators.joins import distinct_keys, lookup_join, requested_rows
-from rowgraft.sources.base import Source
+from rowgraft.operators.joins import Lookup, distinct_keys, lookup_join, requested_rows
+from rowgraft.sources.base import ANSWER, Source
 
 # Where a table holds a value: in a column, or in an array column at an index counted from 0.
 Cell = str | tuple[str, int]
@@ -32,8 +34,8 @@ class TableSource(Source):
     the same DataFrame are read in one scan.
 
     A requested key with several rows stops the run. ``check_size`` first makes it stop if the
-    source returns more rows than were requested. ``unique`` vouches that no key repeats, which
-    spares both checks; it is also set once a check has found that to be so.
+    source returns more rows than were requested. ``unique`` says whether no key repeats at all.
+    Unless the caller vouches for that, it is found out on first use and kept for later batches.
     """
 
     keys: Names
@@ -42,7 +44,7 @@ class TableSource(Source):
     _: KW_ONLY
     where: Column | None = None
     check_size: bool = False
-    unique: bool = False
+    unique: bool | None = None
 
     def __post_init__(self):
         self.keys = as_names(self.keys)
@@ -51,10 +53,6 @@ class TableSource(Source):
             self.columns = {name: name for name in names if name not in self.keys}
         require_columns(self.table, [*self.keys, *self._held_in], f"The source {self.name!r}")
 
-    @property
-    def width(self) -> int:
-        return len(self.columns)
-
     @property
     def family(self) -> Hashable:
         return TableSource, self.keys
@@ -68,8 +66,7 @@ class TableSource(Source):
 
     def rows(self) -> DataFrame:
         """The whole source as a plain table of its keys and columns."""
-        table = self.table if self.where is None else self.table.where(self.where)
-        return self._unpacked(table.withColumn("_answer", self._answer()), "_answer")
+        return self._unpacked(self.table.where(self.owns_row()).withColumn(ANSWER, self.answer()))
 
     def lookup(self, requests: DataFrame | Iterable) -> DataFrame:
         """The rows for some keys: a DataFrame, or a list of values or of tuples of values."""
@@ -79,6 +76,14 @@ class TableSource(Source):
             requests = literal_table(self.table.sparkSession, keys, schema)
         return requested_rows(self.rows(), requests, self.keys)
 
+    def owns_row(self) -> Column:
+        """True on the rows of the table that belong to the source."""
+        return F.lit(True) if self.where is None else self.where
+
+    def answer(self) -> Column:
+        """The columns of the table that hold the source's values, as one struct."""
+        return F.expr(f"struct({', '.join(all_quoted(self._held_in))})")
+
     def values(self, answer: StructField) -> dict[str, str]:
         def value(cell: Cell) -> str:
             if isinstance(cell, str):
@@ -91,63 +96,77 @@ class TableSource(Source):
     def attach(
         cls, dataset: DataFrame, requests: DataFrame, sources: Mapping[str, Self]
     ) -> DataFrame:
-        """Put the sources side by side first, so that the dataset is joined once for all."""
-        cls._check(sources, requests)
-        first, *others = sources.values()
-        if others:
-            answers = [F.any_value(slot, True).alias(slot) for slot in sources]
-            table = cls._by_key(sources, cls._answer).agg(*answers)
-        else:
-            table = cls._stacked(sources, cls._answer)
-        return lookup_join(dataset, table, first.keys, requests=requests)
+        family = TableFamily(sources)
+        family.check(requests)
+        return lookup_join(dataset, *family.side_by_side, requests=requests)
 
-    @classmethod
-    def _check(cls, sources: Mapping[str, Self], requests: DataFrame) -> None:
-        """Look for repeated keys in the sources alone, and scan the requests only if there are."""
-        unproven = {slot: source for slot, source in sources.items() if not source.unique}
-        if not unproven:
+    @property
+    def _held_in(self) -> list[str]:
+        cells = self.columns.values()
+        return list(dict.fromkeys(cell if isinstance(cell, str) else cell[0] for cell in cells))
+
+
+class TableFamily:
+    """Table sources with the same keys, which are checked together and joined as one table."""
+
+    def __init__(self, sources: Mapping[str, TableSource]):
+        self._sources = sources
+        self.keys = next(iter(sources.values())).keys
+        self.width = sum(len(source.columns) for source in sources.values())
+
+    def find_repeats(self) -> None:
+        """Find out which of the sources are ``unique``, from the sources alone."""
+        unknown = [slot for slot, source in self._sources.items() if source.unique is None]
+        if not unknown:
             return
-        counts = [F.count(slot).alias(slot) for slot in unproven]
-        per_key = cls._by_key(unproven, lambda source: F.lit(True)).agg(*counts)
-        most_rows = per_key.agg(*map(F.max, unproven)).first()
-        for source, rows in zip(unproven.values(), most_rows, strict=True):
-            source.unique = rows is None or rows <= 1
+        marked = self._stacked(unknown, lambda source: F.lit(True))
+        counts = marked.groupBy(all_quoted(self.keys)).agg(
+            *(F.count(slot).alias(slot) for slot in unknown)
+        )
+        for slot, most_rows in zip(unknown, counts.agg(*map(F.max, unknown)).first(), strict=True):
+            self._sources[slot].unique = (most_rows or 0) <= 1
+
+    def check(self, requests: DataFrame) -> None:
+        """Fail if a repeated key is requested. The requests are scanned only if any key repeats."""
+        self.find_repeats()
+        for source in self._sources.values():
             if not source.unique:
                 if source.check_size:
-                    require_lookup_size(source.name, source.rows(), requests, source.keys)
-                require_unique_keys(source.name, source.rows(), requests, source.keys)
-
-    @classmethod
-    def _by_key(cls, sources: Mapping[str, Self], value: Callable[[Self], Column]) -> GroupedData:
-        keys = next(iter(sources.values())).keys
-        return cls._stacked(sources, value).groupBy(all_quoted(keys))
-
-    @staticmethod
-    def _stacked(sources: Mapping[str, Self], value: Callable[[Self], Column]) -> DataFrame:
-        """The keyed rows of all sources, with a column per source that is null on the others'."""
+                    require_lookup_size(source.name, source.rows(), requests, self.keys)
+                require_unique_keys(source.name, source.rows(), requests, self.keys)
+
+    @cached_property
+    def side_by_side(self) -> Lookup:
+        """One row per key, with a struct column for each source."""
+        stacked = self._stacked(self._sources, TableSource.answer)
+        if len(self._sources) == 1:
+            return Lookup(stacked, self.keys)
+        answers = [self._sole_answer(slot).alias(slot) for slot in self._sources]
+        return Lookup(stacked.groupBy(all_quoted(self.keys)).agg(*answers), self.keys)
+
+    def _sole_answer(self, slot: str) -> Column:
+        if self._sources[slot].unique:
+            # The list has at most one element. any_value would copy it again for every later row.
+            return F.get(F.collect_list(slot), 0)
+        return F.any_value(slot, True)
+
+    def _stacked(self, slots: Iterable[str], value: Callable[[TableSource], Column]) -> DataFrame:
+        """The keyed rows of some sources, with a column per source that is null on the others'."""
         by_table = defaultdict(dict)
-        for slot, source in sources.items():
-            by_table[id(source.table)][slot] = source
+        for slot in slots:
+            by_table[id(self._sources[slot].table)][slot] = self._sources[slot]
         parts = []
         for members in by_table.values():
-            first = next(iter(members.values()))
-            cuts = [F.lit(True) if one.where is None else one.where for one in members.values()]
-            slots = [
-                F.when(cut, value(source)).alias(slot)
-                for (slot, source), cut in zip(members.items(), cuts, strict=True)
+            table = next(iter(members.values())).table
+            is_owned = reduce(operator.or_, (source.owns_row() for source in members.values()))
+            values = [
+                F.when(source.owns_row(), value(source)).alias(slot)
+                for slot, source in members.items()
             ]
-            rows = first.table.where(has_key(first.table, first.keys) & _any_of(cuts))
-            parts.append(rows.select(*all_quoted(first.keys), *slots))
+            owned = table.where(has_key(table, self.keys) & is_owned)
+            parts.append(owned.select(*all_quoted(self.keys), *values))
         return union_by_name(parts)
 
-    @property
-    def _held_in(self) -> list[str]:
-        cells = self.columns.values()
-        return list(dict.fromkeys(cell if isinstance(cell, str) else cell[0] for cell in cells))
-
-    def _answer(self) -> Column:
-        return F.expr(f"struct({', '.join(all_quoted(self._held_in))})")
-
 
 @dataclass(eq=False)
 class FunctionSource(Source):
@@ -174,8 +193,3 @@ class FunctionSource(Source):
     def _answered(self, requests: DataFrame) -> TableSource:
         rows = materialize(self.function(distinct_keys(requests, self.keys)))
         return TableSource(self.name, self.keys, rows, check_size=self.check_size)
-
-
-def _any_of(conditions: Sequence[Column]) -> Column:
-    first, *others = conditions
-    return first | _any_of(others) if others else first

@@ -1,7 +1,7 @@
 """Sources that answer from dated events, relative to dates in each record's own row."""
 
 from collections.abc import Hashable, Mapping, Sequence
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, field
 from functools import cached_property
 from typing import Self
 
@@ -11,7 +11,7 @@ from rowgraft.errors import ConfigurationError
 from rowgraft.functions.aggregates import Aggregate
 from rowgraft.functions.names import Names, as_names, require_columns
 from rowgraft.io.scratch import materialize_for_session
-from rowgraft.operators.periods import attach_period, daily_parts
+from rowgraft.operators.periods import Period, attach_periods, daily_parts
 from rowgraft.operators.time_window import TimeWindow
 from rowgraft.operators.visits import Pick, attach_visits, visits_as_known, visits_of
 from rowgraft.sources.base import Source
@@ -33,6 +33,7 @@ class Events:
     _: KW_ONLY
     received: str | None = None
     reuse: bool = False
+    _days: dict[tuple, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def __post_init__(self):
         self.entity = as_names(self.entity)
@@ -45,11 +46,18 @@ class Events:
         """One row per entity and date."""
         shape = (self.table, self.entity, self.date, self.variables)
         if self.received:
-            return self.kept(visits_as_known(*shape, self.received))
-        return self.kept(visits_of(*shape))
-
-    def kept(self, reduced: DataFrame) -> DataFrame:
-        """A reduction of the events, written out if it is going to be reused."""
+            return self._kept(visits_as_known(*shape, self.received))
+        return self._kept(visits_of(*shape))
+
+    def days(self, periods: Sequence[Period]) -> DataFrame:
+        """One row per entity and day, with what the aggregates of the periods need."""
+        aggregates = tuple(one for period in periods for one in period.aggregates.values())
+        if aggregates not in self._days:
+            days = daily_parts(self.table, self.entity, self.date, periods)
+            self._days[aggregates] = self._kept(days)
+        return self._days[aggregates]
+
+    def _kept(self, reduced: DataFrame) -> DataFrame:
         return materialize_for_session(reduced) if self.reuse else reduced
 
 
@@ -63,6 +71,10 @@ class _TimedSource(Source):
         """The entity and the anchors. A null anchor is a missing key like any other."""
         return tuple(dict.fromkeys([*self.events.entity, *self.window.anchors]))
 
+    @property
+    def family(self) -> Hashable:
+        return type(self), self.events
+
 
 @dataclass(eq=False)
 class VisitSource(_TimedSource):
@@ -79,21 +91,15 @@ class VisitSource(_TimedSource):
         if self.events.received and (self.window.mode != "before" or self.first):
             raise ConfigurationError("Arrival times apply only to the last visit before a date")
 
-    @property
-    def width(self) -> int:
-        return 2 + len(self.events.variables)
-
-    @property
-    def family(self) -> Hashable:
-        return self.events
-
     @classmethod
     def attach(
         cls, dataset: DataFrame, requests: DataFrame, sources: Mapping[str, Self]
     ) -> DataFrame:
         events = next(iter(sources.values())).events
         picks = {slot: Pick(source.window, source.first) for slot, source in sources.items()}
-        return attach_visits(dataset, events.visits, events.entity, picks, requests)
+        return attach_visits(
+            dataset, events.visits, events.entity, picks, requests, whole_days=bool(events.received)
+        )
 
 
 @dataclass(eq=False)
@@ -109,20 +115,11 @@ class PeriodSource(_TimedSource):
         if self.events.received:
             raise ConfigurationError("Arrival times apply only to the last visit before a date")
 
-    @property
-    def width(self) -> int:
-        return len(self.aggregates)
-
     @classmethod
     def attach(
         cls, dataset: DataFrame, requests: DataFrame, sources: Mapping[str, Self]
     ) -> DataFrame:
-        for slot, source in sources.items():
-            question = (source.events.entity, source.window, source.aggregates)
-            dataset = attach_period(dataset, source._days, *question, slot, requests)
-        return dataset
-
-    @cached_property
-    def _days(self) -> DataFrame:
-        events = self.events
-        return events.kept(daily_parts(events.table, events.entity, events.date, self.aggregates))
+        events = next(iter(sources.values())).events
+        periods = {slot: Period(one.window, one.aggregates) for slot, one in sources.items()}
+        days = events.days(list(periods.values()))
+        return attach_periods(dataset, days, events.entity, periods, requests)

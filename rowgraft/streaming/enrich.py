@@ -18,7 +18,8 @@ def enrich_stream(stream: DataFrame, enrichment: Enrichment, output: AppendTable
     """Append each batch, enriched and checked just as a whole table would be."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        output.append(enrichment.apply(batch), number)
+        if not output.holds(number):
+            output.append(enrichment.apply(batch), number)
 
     return StreamJob(stream, handle, output.location, output.read)
 
@@ -55,11 +56,14 @@ class KeyGate:
         return StreamJob(stream, self._handle, self._location, self.counts.read)
 
     def _handle(self, batch: DataFrame, number: int) -> None:
-        flagged = flag_missing_keys(batch, self._target, [self._crosswalk])
+        flagged = flag_missing_keys(batch, self._target, [self._crosswalk]).persist()
         is_placed = F.size(MISSING_KEYS) == 0
         writes = [
             lambda: self.passed.append(flagged.where(is_placed).drop(MISSING_KEYS), number),
             lambda: self.quarantine.append(flagged.where(~is_placed), number),
             lambda: self.counts.add(flagged, number),
         ]
-        run_together(self._spark, writes)
+        try:
+            run_together(self._spark, writes)
+        finally:
+            flagged.unpersist()

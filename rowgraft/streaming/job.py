@@ -69,13 +69,9 @@ class StreamJob:
             raise self._refusal from failure
 
     def _process(self, batch: DataFrame, number: int) -> None:
-        # The checks and each output read the batch again.
-        batch.persist()
         try:
             with scratch_scope():
                 self.handle(batch, number)
         except RowgraftError as refusal:
             self._refusal = refusal
             raise
-        finally:
-            batch.unpersist()

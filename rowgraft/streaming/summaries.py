@@ -5,12 +5,12 @@ and the result does not depend on how the rows were divided into batches.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgraft.functions.aggregates import Aggregate, count, finished, mean, named_parts
+from rowgraft.functions.aggregates import Aggregate, PartColumns, count, mean
 from rowgraft.functions.keys import has_key
 from rowgraft.functions.names import Names, all_quoted, as_names, column
 from rowgraft.io.batches import UpsertTable
@@ -27,9 +27,7 @@ class _Summary(ABC):
     ):
         self.keys = as_names(keys)
         self._aggregates = aggregates
-        parts = named_parts(aggregates)
-        self._partials = [part.partial.alias(name) for name, part in parts.items()]
-        self._merged_parts = [part.merge.down(name).alias(name) for name, part in parts.items()]
+        self._parts = PartColumns(aggregates.values())
         self._table = UpsertTable(spark, path, self._merge)
 
     def add(self, rows: DataFrame, batch: int) -> None:
@@ -46,8 +44,8 @@ class _Summary(ABC):
 
     def read(self) -> DataFrame:
         """The current summary, with one row per key."""
-        saved = self._table.read()
-        return saved.select("*", *finished(self._aggregates)).drop(*named_parts(self._aggregates))
+        values = [self._parts.finish(one).alias(name) for name, one in self._aggregates.items()]
+        return self._table.read().select("*", *values).drop(*self._parts.names)
 
     def source(self, name: str) -> TableSource:
         """The current summary as a source to enrich from."""
@@ -66,10 +64,10 @@ class RunningSummary(_Summary):
     """``aggregates`` over all rows so far, for each value of the ``keys``. Null is a value."""
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(all_quoted(self.keys)).agg(*self._partials)
+        return rows.groupBy(all_quoted(self.keys)).agg(*self._parts.partials())
 
     def _merge(self, saved: DataFrame) -> DataFrame:
-        return saved.groupBy(all_quoted(self.keys)).agg(*self._merged_parts)
+        return saved.groupBy(all_quoted(self.keys)).agg(*self._parts.merged())
 
 
 class LatestVisits(_Summary):
@@ -79,20 +77,20 @@ class LatestVisits(_Summary):
     """
 
     def __init__(
-        self, spark: SparkSession, path: PathLike, entity: Names, date: str, variables: Sequence[str]
+        self, spark: SparkSession, path: PathLike, entity: Names, date: str, variables: Names
     ):
-        means = {f"avg_{name}": mean(column(name)) for name in variables}
+        means = {f"avg_{name}": mean(column(name)) for name in as_names(variables)}
         super().__init__(spark, path, entity, {VISIT_ROWS: count(), **means})
         self._date = date
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         dated = rows.where(has_key(rows, [*self.keys, self._date]))
         by_date = dated.groupBy(*all_quoted(self.keys), column(self._date).alias(VISIT_DATE))
-        return by_date.agg(*self._partials)
+        return by_date.agg(*self._parts.partials())
 
     def _merge(self, saved: DataFrame) -> DataFrame:
         keys = all_quoted(self.keys)
         # An entity has at most two rows per date by now, so one shuffle serves both groupings.
         by_date = saved.repartition(*keys).groupBy(*keys, VISIT_DATE)
-        visits = by_date.agg(F.struct(VISIT_DATE, *self._merged_parts).alias("visit"))
+        visits = by_date.agg(F.struct(VISIT_DATE, *self._parts.merged()).alias("visit"))
         return visits.groupBy(keys).agg(F.max("visit").alias("visit")).select(*keys, "visit.*")

@@ -1,6 +1,8 @@
-"""Comparing Spark results with plain SQL run by DuckDB over the same tables."""
+"""Comparing Spark results with expected rows or with plain SQL, and looking at their plans."""
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -10,6 +12,8 @@ from pyspark.sql import DataFrame
 
 from rowgraft.sources.extract import SCHEMAS
 
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each table of an extract."""
@@ -50,3 +54,17 @@ def bag(rows: DataFrame | list) -> Counter:
     return Counter(
         tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in listed
     )
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text. Once it has run, this is the plan that Spark ended with."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def assert_scalable_plan(result: DataFrame, *, may_broadcast: bool = True) -> None:
+    """No operator pairs all rows or runs Python row by row, and no broadcast is forced."""
+    plan = plan_of(result)
+    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+    assert may_broadcast or "BroadcastExchange" not in plan

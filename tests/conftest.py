@@ -1,13 +1,15 @@
 """The session and the sample extracts that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from rowgraft.io.tables import literal_table
 from rowgraft.session import build_session
+from tests.untidy import write_untidy_extract
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -19,6 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -44,6 +48,31 @@ def small_extract(samples: Path) -> str:
     return str(samples / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_extract(samples: Path) -> str:
+    return str(samples / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def untidy_extract(tiny_extract: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("untidy")
+    write_untidy_extract(Path(tiny_extract), folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def table(spark: SparkSession) -> Callable[..., DataFrame]:
+    """Builds a DataFrame from a schema and some rows."""
+    return lambda schema, *rows: literal_table(spark, rows, schema)
+
+
+@pytest.fixture(params=["small tables", "large tables"])
+def any_size(request: pytest.FixtureRequest) -> None:
+    """Run a test twice, the second time as if no table could be broadcast."""
+    if request.param == "large tables":
+        request.getfixturevalue("no_broadcast")
+
+
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Make every table count as large, so that small inputs take the plans meant for a cluster."""
