@@ -1,14 +1,21 @@
 """Enrich large datasets with external variables on Spark, without adding or losing a row."""
 
 from rowgraft.errors import RowgraftError
+from rowgraft.io.batches import AppendTable
 from rowgraft.io.csv_files import read_csv
+from rowgraft.io.databases import Database, DatabaseTable
 from rowgraft.io.formats import Csv
 from rowgraft.io.store import Store
 from rowgraft.loaders.compile_all import compile_sources
 from rowgraft.operators.time_window import TimeWindow
 from rowgraft.plans.config import run_configured
 from rowgraft.plans.enrichment import Enrichment, derive_keys
-from rowgraft.plans.runs import enrich_new_records, enrich_or_quarantine, enrich_to_files
+from rowgraft.plans.runs import (
+    enrich_new_records,
+    enrich_or_quarantine,
+    enrich_to_files,
+    per_pandas_batch,
+)
 from rowgraft.sources.areas import StoredAreas
 from rowgraft.sources.crosswalk import Crosswalk
 from rowgraft.sources.external import csv_source, database_crosswalk, database_source, sql_source
@@ -16,10 +23,14 @@ from rowgraft.sources.extract import Extract
 from rowgraft.sources.keyed import FunctionSource, TableSource
 from rowgraft.sources.timed import Events, PeriodSource, VisitSource
 from rowgraft.streaming.enrich import enrich_stream
+from rowgraft.streaming.job import read_file_stream
 
 __all__ = [
+    "AppendTable",
     "Crosswalk",
     "Csv",
+    "Database",
+    "DatabaseTable",
     "Enrichment",
     "Events",
     "Extract",
@@ -40,7 +51,9 @@ __all__ = [
     "enrich_or_quarantine",
     "enrich_stream",
     "enrich_to_files",
+    "per_pandas_batch",
     "read_csv",
+    "read_file_stream",
     "run_configured",
     "sql_source",
 ]

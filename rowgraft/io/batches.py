@@ -5,6 +5,7 @@ written again. A job that is stopped at any moment can therefore simply repeat i
 Each table must have one writer at a time.
 """
 
+import json
 import re
 from collections.abc import Callable
 from typing import NamedTuple
@@ -18,6 +19,8 @@ from rowgraft.io.location import Location, OwnFolder, PathLike
 from rowgraft.io.tables import is_finished, read_folders, write_once
 
 PART_NAME = re.compile(r"([0-9]{10})-(rows|snapshot|changes)")
+# CSV files do not say what their types are. Spark's readers pass over a file with such a name.
+SCHEMA_FILE = "_schema.json"
 
 # A snapshot below this size is rewritten with every batch.
 SMALL_SNAPSHOT_BYTES = 256 * 1024 * 1024
@@ -35,7 +38,6 @@ class _Part(NamedTuple):
 class _BatchTable:
     def __init__(self, spark: SparkSession, path: PathLike):
         self.location = Location(spark, path)
-        self._schema: StructType | None = None
 
     def last_batch(self) -> int | None:
         """The number of the newest finished batch, if there is one."""
@@ -69,18 +71,21 @@ class AppendTable(_BatchTable):
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add a batch, unless the table holds it already."""
-        self._schema = rows.schema
-        if not self.holds(batch):
-            write_once(rows, self._folder(batch, "rows"), self.file_format)
+        if self.holds(batch):
+            return
+        if self.last_batch() is None:
+            (self.location / SCHEMA_FILE).write_text(rows.schema.json())
+        write_once(rows, self._folder(batch, "rows"), self.file_format)
 
     def withdraw(self, batch: int) -> None:
         """Set aside a batch whose other outputs were never committed, so it can be written anew."""
         self._folder(batch, "rows").set_aside()
 
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The rows of all finished batches. CSV written by another run needs its ``schema``."""
-        parts = [part for part in self._newest_first() if is_finished(part.folder)]
-        return read_folders(self._folders_of(parts), schema or self._schema, self.file_format)
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        folders = self._folders_of([one for one in self._newest_first() if is_finished(one.folder)])
+        schema = StructType.fromJson(json.loads((self.location / SCHEMA_FILE).read_text()))
+        return read_folders(folders, schema, self.file_format)
 
 
 class UpsertTable(_BatchTable):
@@ -102,6 +107,7 @@ class UpsertTable(_BatchTable):
         super().__init__(spark, path)
         self._merge = merge
         self._small_snapshot_bytes = small_snapshot_bytes
+        self._schema: StructType | None = None
         self._written_here: dict[int, OwnFolder] = {}
 
     def upsert(self, changes: DataFrame, batch: int) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from contextlib import closing
 from functools import cached_property
 from typing import Self
 
@@ -78,6 +79,16 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def read_text(self) -> str:
+        """The content of a small file of metadata."""
+        with closing(self._file_system.open(self._hadoop_path)) as file:
+            return file.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Write a small file of metadata."""
+        with closing(self._file_system.create(self._hadoop_path)) as file:
+            file.write(text.encode())
+
     def make_folder(self) -> Self:
         """Create the folder and its parents where they are absent."""
         self._file_system.mkdirs(self._hadoop_path)

@@ -44,8 +44,7 @@ class YearlyTotals:
 
     def files(self) -> DataFrame:
         """Each ``file_path`` taken in, with the ``merge_no`` that did so."""
-        entries = self._ledger.read("file_path string, merge_no int")
-        return entries.where(F.col("merge_no") <= (self._totals.last_batch() or 0))
+        return self._ledger.read().where(F.col("merge_no") <= (self._totals.last_batch() or 0))
 
     def read(self) -> DataFrame:
         """The current totals."""

@@ -1,7 +1,7 @@
 """Enrichment runs that save their result: in one go, strictly, or a part at a time."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 
 import pandas as pd
@@ -78,4 +78,14 @@ def per_pandas_batch(
     function: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str
 ) -> Transform:
     """Use pandas code as a transform or as a source function. It runs on the executors."""
-    return lambda rows: rows.mapInPandas(lambda batches: map(function, batches), schema)
+
+    def transform(rows: DataFrame) -> DataFrame:
+        names = rows.columns
+
+        def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            return (function(batch.set_axis(names, axis="columns")) for batch in batches)
+
+        # Spark cannot hand pandas a column with a dot in its name, so the names travel apart.
+        return rows.toDF(*(f"_{index}" for index in range(len(names)))).mapInPandas(apply, schema)
+
+    return transform

@@ -30,6 +30,8 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 FIRST_TEST_DAY = "2018-01-01"
 # Readings outside this range are entry errors, such as 0 and 999.
 PLAUSIBLE_SYSTOLIC = (60, 260)
+# The columns that travel with the features of the readmission model but are not learned from.
+RISK_BOOKKEEPING = ("record_id", "split", "readmitted")
 
 
 def cohort_by_deprivation_decile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -101,7 +103,15 @@ def readmission_risk_model(
     spark: SparkSession, sf_dir: str, output: PathLike | None = None
 ) -> DataFrame:
     """Learn readmission from the labelled records before 2018, save the model, and score all."""
-    data = Extract(spark, sf_dir)
+    records = materialize(risk_features(Extract(spark, sf_dir)))
+    features = records.drop(*RISK_BOOKKEEPING).columns
+    model = fit_risk_model(records.where("split = 'train'"), features, "readmitted")
+    model.save((output_folder(spark, output, "risk") / "readmission_model").path)
+    return score_risk(model, records).select("record_id", "split", "risk")
+
+
+def risk_features(data: Extract) -> DataFrame:
+    """The records of an extract as the readmission model sees them, to learn from or to score."""
     systolic = F.when(F.col("avg_systolic").between(*PLAUSIBLE_SYSTOLIC), F.col("avg_systolic"))
     features = {
         "is_female": F.col("sex") == "F",
@@ -118,11 +128,7 @@ def readmission_risk_model(
         .otherwise("test")
     )
     enriched = enriched_cohort(data, *headline_sources(data), baseline(data))
-    described = enriched.withColumns({**features, "split": split})
-    records = materialize(described.select("record_id", "split", "readmitted", *features))
-    model = fit_risk_model(records.where("split = 'train'"), list(features), "readmitted")
-    model.save((output_folder(spark, output, "risk") / "readmission_model").path)
-    return score_risk(model, records).select("record_id", "split", "risk")
+    return enriched.withColumns({**features, "split": split}).select(*RISK_BOOKKEEPING, *features)
 
 
 def _age() -> Column:

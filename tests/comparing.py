@@ -2,13 +2,14 @@
 
 import io
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rowgraft.sources.extract import SCHEMAS
 
@@ -25,6 +26,12 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(folder: str | Path, sql: str) -> list[tuple]:
+    """The rows of a query over an extract."""
+    with connect(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> None:
     """Same columns in the same order, same types, and the same rows up to floating-point error."""
     with connect(folder) as connection:
@@ -56,6 +63,19 @@ def bag(rows: DataFrame | list) -> Counter:
     )
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings for the length of the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text. Once it has run, this is the plan that Spark ended with."""
     with redirect_stdout(io.StringIO()) as printed:
