@@ -3,8 +3,8 @@
 Given many files, Spark's reader binds columns by position, which silently swaps the values of a
 file whose columns come in another order. It also has to be told beforehand whether values hold
 line breaks, and cannot split a file that may. One distributed pass over the raw lines therefore
-learns both facts for every file. Files that agree are read together, and all files without
-quoted line breaks are split over tasks however large they are.
+learns both facts for every file. Files that agree are read together, and large files are split
+over tasks: by Spark, or by :mod:`rowgraft.io.csv_records` if they do have quoted line breaks.
 """
 
 import csv
@@ -13,32 +13,33 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowgraft.errors import InputError
 from rowgraft.functions.names import quoted, repeated_names, require_columns
+from rowgraft.io.csv_records import data_records, has_odd_quotes, numbered_lines
 from rowgraft.io.formats import CSV, Csv
 from rowgraft.io.location import Location, PathLike, literal_path
 from rowgraft.operators.combine import union_by_name
-
-# One physical line with its ending.
-LINE_PATTERN = r"[^\r\n]*+(?>\r\n|\r|\n|\z)"
-# One record: anything up to a line ending that is not inside quotes.
-RECORD_PATTERN = r'(?:[^"\r\n]++|"[^"]*+"|")++'
+from rowgraft.operators.sizes import largest_split_bytes
 
 ColumnTypes = Callable[[str], str | None]
 
 
 @dataclass(frozen=True)
 class CsvFile:
-    """A file, its path below the folder it was found in, and its layout."""
+    """A file, its path below the folder it was found in, and its layout.
+
+    It ``needs_cutting`` if it has quoted line breaks and is too large to leave to one task.
+    """
 
     uri: str
     relative_path: str
     header: tuple[str, ...]
     has_line_breaks: bool
+    needs_cutting: bool
 
 
 def find_csv_files(
@@ -58,17 +59,18 @@ def find_csv_files(
     if len(uris) < len(below):
         lines = spark.read.text(_reader_paths(uris))
 
-    layouts = _first_lines(lines)
+    layouts, split_bytes = _first_lines(lines), largest_split_bytes(spark)
     files = []
     for uri in uris:
         if _decoded_path(uri) not in layouts:
             raise InputError(f"The file {unquote(uri)} has no header line")
-        first_line, has_line_breaks = layouts[_decoded_path(uri)]
+        first_line, has_line_breaks, size = layouts[_decoded_path(uri)]
         if _holds_whole_header(first_line, dialect):
-            header = _split_header(first_line, dialect)
+            header = _split_header(first_line.decode(dialect.encoding), dialect)
+            needs_cutting = has_line_breaks and size > split_bytes
+            files.append(CsvFile(uri, below[uri], header, has_line_breaks, needs_cutting))
         else:
-            header, has_line_breaks = _parsed_header(spark, uri, dialect), True
-        files.append(CsvFile(uri, below[uri], header, has_line_breaks))
+            files.append(CsvFile(uri, below[uri], _parsed_header(spark, uri, dialect), True, False))
     return files
 
 
@@ -83,13 +85,13 @@ def stack_csv_files(
     ``type_of`` declares the SQL type under a header; where it gives none, the column is text.
     Columns with a blank header are left out.
     """
-    alike = defaultdict(list)
-    for file in files:
-        alike[file.header, file.has_line_breaks].append(file.uri)
     tables = []
-    for (header, has_line_breaks), uris in alike.items():
-        options = {**dialect.read_options(), "multiLine": has_line_breaks}
-        rows = spark.read.options(**options).csv(_reader_paths(uris), _schema(header, type_of))
+    for alike in _grouped_by_layout(files):
+        header, schema = alike[0].header, _schema(alike[0].header, type_of)
+        if (records := _cut_into_records(spark, alike, dialect)) is not None:
+            rows = _parsed(records, schema, {**dialect.field_options(), "mode": "FAILFAST"})
+        else:
+            rows = _reader(spark, alike[0], dialect).csv(_paths_of(alike), schema)
         tables.append(rows.drop(*_blank_columns(header)))
     return union_by_name(tables)
 
@@ -122,12 +124,15 @@ def read_csv(
 def count_records(spark: SparkSession, files: Sequence[CsvFile], dialect: Csv = CSV) -> DataFrame:
     """Each file's ``uri`` and ``data_rows``. A record with a quoted line break counts once."""
     counted = []
-    for has_line_breaks in {file.has_line_breaks for file in files}:
-        uris = [file.uri for file in files if file.has_line_breaks == has_line_breaks]
-        options = {**dialect.read_options(), "multiLine": has_line_breaks, "mode": "PERMISSIVE"}
-        rows = spark.read.options(**options).csv(_reader_paths(uris), "first string", header=False)
-        counted.append(rows.select(F.input_file_name().alias("uri")))
-    return union_by_name(counted).groupBy("uri").agg((F.count("*") - 1).alias("data_rows"))
+    for alike in _grouped_by_layout(files):
+        if (records := _cut_into_records(spark, alike, dialect)) is not None:
+            counted.append(records.groupBy("uri").agg(F.count("*").alias("data_rows")))
+        else:
+            reader = _reader(spark, alike[0], dialect).options(header=False, mode="PERMISSIVE")
+            rows = reader.csv(_paths_of(alike), "first string")
+            per_file = rows.groupBy(F.input_file_name().alias("uri"))
+            counted.append(per_file.agg((F.count("*") - 1).alias("data_rows")))
+    return union_by_name(counted)
 
 
 def read_titled_csv(
@@ -138,44 +143,65 @@ def read_titled_csv(
     Every column is text, and columns with a blank header are left out.
     """
     file = Location(spark, path).require()
-    # The ids of a single file's lines count up from 0 through its first split.
-    lines = spark.read.text(file.literal).withColumn("number", F.monotonically_increasing_id())
-    in_body = F.col("number") > title_lines
+    number, text = F.col("number"), F.col("text")
+    lines = numbered_lines(spark, [file.literal], dialect, ending=None)
     header_line, has_line_breaks = lines.agg(
-        F.max(F.when(F.col("number") == title_lines, F.col("value").cast("binary"))),
-        F.bool_or(in_body & _leaves_quote_open(F.col("value"))),
+        F.max(F.when(number == title_lines, text)),
+        F.bool_or((number > title_lines) & has_odd_quotes(text)),
     ).first()
     if not header_line:
         raise InputError(f"The file {file} has no header after its {title_lines} title lines")
 
-    text = F.decode(F.col("value").cast("binary"), dialect.charset)
+    records = None
     if has_line_breaks:
-        body = F.regexp_replace(text, rf"\A(?:{LINE_PATTERN}){{{title_lines + 1}}}", "")
-        record = F.explode(F.regexp_extract_all(body, F.lit(RECORD_PATTERN), 0))
-        records = spark.read.text(file.literal, wholetext=True).select(record.alias("record"))
-    else:
-        records = lines.where(in_body & (F.col("value") != "")).select(text.alias("record"))
-
+        untitled = numbered_lines(spark, [file.literal], dialect).where(number >= title_lines)
+        records = data_records(untitled, dialect)
+    if records is None:
+        records = lines.where((number > title_lines) & (text != ""))
     header = _split_header(header_line, dialect)
-    fields = F.from_csv("record", _schema(header, lambda name: None), dialect.field_options())
-    return records.select(fields.alias("fields")).select("fields.*").drop(*_blank_columns(header))
+    rows = _parsed(records, _schema(header, lambda name: None), dialect.field_options())
+    return rows.drop(*_blank_columns(header))
+
+
+def _grouped_by_layout(files: Sequence[CsvFile]) -> list[list[CsvFile]]:
+    groups = defaultdict(list)
+    for file in files:
+        groups[file.header, file.has_line_breaks, file.needs_cutting].append(file)
+    return list(groups.values())
+
 
+def _reader(spark: SparkSession, file: CsvFile, dialect: Csv) -> DataFrameReader:
+    return spark.read.options(**dialect.read_options()).option("multiLine", file.has_line_breaks)
 
-def _first_lines(lines: DataFrame) -> dict[str, tuple[bytes, bool]]:
-    """For each file, its first line and whether any of its lines ends inside quotes."""
+
+def _cut_into_records(
+    spark: SparkSession, alike: Sequence[CsvFile], dialect: Csv
+) -> DataFrame | None:
+    """The records of files that need cutting and allow it. Others are left to Spark's reader."""
+    if not alike[0].needs_cutting:
+        return None
+    return data_records(numbered_lines(spark, _paths_of(alike), dialect), dialect)
+
+
+def _parsed(records: DataFrame, schema: str, options: dict) -> DataFrame:
+    # As the input of a generator, a record is parsed once rather than once for every column.
+    return records.select(F.inline(F.array(F.from_csv("text", schema, options))))
+
+
+def _first_lines(lines: DataFrame) -> dict[str, tuple[bytes, bool, int]]:
+    """For each file, its first line, whether any of its lines ends inside quotes, and its size."""
     position = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
-    numbered = lines.select("_metadata.file_path", "value", position.alias("position"))
+    numbered = lines.select(
+        "_metadata.file_path", "_metadata.file_size", "value", position.alias("position")
+    )
     # A set of at most two flags, rather than their maximum, spares Spark from sorting the lines.
-    per_file = numbered.groupBy("file_path").agg(
-        F.min_by("value", "position").cast("binary"),
-        F.collect_set(_leaves_quote_open(F.col("value"))),
+    per_file = numbered.groupBy("file_path", "file_size").agg(
+        F.min_by("value", "position").cast("binary"), F.collect_set(has_odd_quotes(F.col("value")))
     )
-    return {_decoded_path(uri): (line, any(flags)) for uri, line, flags in per_file.collect()}
-
-
-def _leaves_quote_open(line: Column) -> Column:
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'), F.lit("")))
-    return quotes % 2 == 1
+    return {
+        _decoded_path(uri): (line, any(flags), size)
+        for uri, size, line, flags in per_file.collect()
+    }
 
 
 def _holds_whole_header(line: bytes, dialect: Csv) -> bool:
@@ -184,8 +210,8 @@ def _holds_whole_header(line: bytes, dialect: Csv) -> bool:
     return bool(line) and line.count(b'"') % 2 == 0 and not is_wide
 
 
-def _split_header(line: bytes, dialect: Csv) -> tuple[str, ...]:
-    return tuple(next(csv.reader([line.decode(dialect.encoding)], delimiter=dialect.separator)))
+def _split_header(line: str, dialect: Csv) -> tuple[str, ...]:
+    return tuple(next(csv.reader([line], delimiter=dialect.separator)))
 
 
 def _parsed_header(spark: SparkSession, uri: str, dialect: Csv) -> tuple[str, ...]:
@@ -210,5 +236,9 @@ def _decoded_path(uri: str) -> str:
     return unquote(urlsplit(uri).path)
 
 
+def _paths_of(files: Sequence[CsvFile]) -> list[str]:
+    return _reader_paths([file.uri for file in files])
+
+
 def _reader_paths(uris: Sequence[str]) -> list[str]:
     return [literal_path(unquote(uri)) for uri in uris]

@@ -4,6 +4,8 @@ import codecs
 from dataclasses import dataclass
 from typing import ClassVar
 
+from rowgraft.errors import ConfigurationError
+
 # Python's canonical codec names that Spark knows under another name.
 SPARK_CHARSETS = {
     "ascii": "us-ascii",
@@ -41,6 +43,10 @@ class Csv:
     separator: str = ","
     encoding: str = "utf-8"
 
+    def __post_init__(self):
+        if len(self.separator) != 1:
+            raise ConfigurationError(f"The separator {self.separator!r} is not one character")
+
     @property
     def charset(self) -> str:
         """The encoding under the name that Spark accepts."""

@@ -6,7 +6,7 @@ The library gives no broadcast hints. Whatever is broadcast has been found by Sp
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Estimates come from compressed files, and a column with a catch-all key compresses very well.
 # Rows count as few only if they stay this many times below the broadcast threshold.
@@ -37,6 +37,11 @@ def tasks_for_growth(dataset: DataFrame, added_columns: int) -> int | None:
     return tasks if tasks > 2 * max(splits, 1) else None
 
 
+def largest_split_bytes(spark: SparkSession) -> int:
+    """The most bytes of a file that Spark gives to one task, where it can cut the file."""
+    return spark._jconf.filesMaxPartitionBytes()
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

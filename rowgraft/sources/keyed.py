@@ -2,7 +2,7 @@
 
 import operator
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, replace
 from functools import cached_property, reduce
 from typing import Self
@@ -112,6 +112,7 @@ class TableFamily:
     def __init__(self, sources: Mapping[str, TableSource]):
         self._sources = sources
         self.keys = next(iter(sources.values())).keys
+        self._key_names = all_quoted(self.keys)
         self.width = sum(len(source.columns) for source in sources.values())
 
     def find_repeats(self) -> None:
@@ -119,10 +120,12 @@ class TableFamily:
         unknown = [slot for slot, source in self._sources.items() if source.unique is None]
         if not unknown:
             return
-        marked = self._stacked(unknown, lambda source: F.lit(True))
-        counts = marked.groupBy(all_quoted(self.keys)).agg(
-            *(F.count(slot).alias(slot) for slot in unknown)
-        )
+        marked = [
+            rows.select(*self._key_names, *(F.when(owns, 1).alias(slot) for slot, owns in cuts))
+            for rows, cuts in self._scans(unknown)
+        ]
+        per_key = union_by_name(marked).groupBy(self._key_names)
+        counts = per_key.agg(*(F.count(slot).alias(slot) for slot in unknown))
         for slot, most_rows in zip(unknown, counts.agg(*map(F.max, unknown)).first(), strict=True):
             self._sources[slot].unique = (most_rows or 0) <= 1
 
@@ -138,34 +141,38 @@ class TableFamily:
     @cached_property
     def side_by_side(self) -> Lookup:
         """One row per key, with a struct column for each source."""
-        stacked = self._stacked(self._sources, TableSource.answer)
-        if len(self._sources) == 1:
-            return Lookup(stacked, self.keys)
-        answers = [self._sole_answer(slot).alias(slot) for slot in self._sources]
-        return Lookup(stacked.groupBy(all_quoted(self.keys)).agg(*answers), self.keys)
-
-    def _sole_answer(self, slot: str) -> Column:
-        if self._sources[slot].unique:
-            # The list has at most one element. any_value would copy it again for every later row.
-            return F.get(F.collect_list(slot), 0)
-        return F.any_value(slot, True)
-
-    def _stacked(self, slots: Iterable[str], value: Callable[[TableSource], Column]) -> DataFrame:
-        """The keyed rows of some sources, with a column per source that is null on the others'."""
-        by_table = defaultdict(dict)
-        for slot in slots:
-            by_table[id(self._sources[slot].table)][slot] = self._sources[slot]
         parts = []
+        for rows, cuts in self._scans(self._sources):
+            answers = {slot: F.when(owns, self._sources[slot].answer()) for slot, owns in cuts}
+            parts.append(self._gathered(rows, answers))
+        if len(parts) == 1:
+            return Lookup(parts[0], self.keys)
+        answers = {slot: F.col(slot) for slot in self._sources}
+        return Lookup(self._gathered(union_by_name(parts), answers), self.keys)
+
+    def _gathered(self, rows: DataFrame, answers: Mapping[str, Column]) -> DataFrame:
+        """Bring the answers that different rows give for one key into one row."""
+        if len(answers) == 1:
+            return rows.withColumns(answers).select(*self._key_names, *answers)
+
+        def sole(slot: str) -> Column:
+            if self._sources[slot].unique:
+                # At most one element, which any_value would copy again for each later row.
+                return F.get(F.collect_list(answers[slot]), 0)
+            return F.any_value(answers[slot], True)
+
+        return rows.groupBy(self._key_names).agg(*(sole(slot).alias(slot) for slot in answers))
+
+    def _scans(self, slots: Iterable[str]) -> Iterator[tuple[DataFrame, list[tuple[str, Column]]]]:
+        """For each table behind some sources: its wanted rows, and which of them each one owns."""
+        by_table = defaultdict(list)
+        for slot in slots:
+            by_table[id(self._sources[slot].table)].append(slot)
         for members in by_table.values():
-            table = next(iter(members.values())).table
-            is_owned = reduce(operator.or_, (source.owns_row() for source in members.values()))
-            values = [
-                F.when(source.owns_row(), value(source)).alias(slot)
-                for slot, source in members.items()
-            ]
-            owned = table.where(has_key(table, self.keys) & is_owned)
-            parts.append(owned.select(*all_quoted(self.keys), *values))
-        return union_by_name(parts)
+            table = self._sources[members[0]].table
+            cuts = [(slot, self._sources[slot].owns_row()) for slot in members]
+            is_owned = reduce(operator.or_, (owns for _, owns in cuts))
+            yield table.where(has_key(table, self.keys) & is_owned), cuts
 
 
 @dataclass(eq=False)

@@ -1,5 +1,6 @@
 """Reading untidy CSV files. The damaged and awkward contents here are made up for the tests."""
 
+import csv
 from datetime import date, datetime
 
 import pytest
@@ -8,7 +9,7 @@ from rowgraft import Csv, read_csv
 from rowgraft.errors import InputError
 from rowgraft.io.csv_files import count_records, find_csv_files, read_titled_csv
 from rowgraft.io.tables import save_output
-from tests.comparing import bag, session_settings
+from tests.comparing import bag, plan_of, session_settings
 from tests.files import write_files
 from tests.untidy import AWKWARD_TEXTS
 
@@ -83,6 +84,33 @@ def test_a_large_file_is_split_over_tasks(spark, tmp_path):
         assert bag(rows) == bag([(n,) for n in range(400)])
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_large_files_with_line_breaks_are_cut_into_the_same_records(spark, tmp_path, ending):
+    texts = [*AWKWARD_TEXTS, "longer than a split\n" * 60, '1,"looks like a record"\n2,""']
+    for name in "ab":
+        with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, delimiter="|", lineterminator=ending, quoting=csv.QUOTE_ALL)
+            writer.writerows([("n", "x", "y"), *zip(range(99), texts * 3, texts[::-1] * 3)])
+    schema, dialect = "n int, x string, y string", Csv("|")
+    read_whole = bag(read_csv(spark, tmp_path, schema, dialect))
+    assert read_whole.total() == 6 * len(texts)
+    with session_settings(spark, SMALL_SPLITS):
+        cut = read_csv(spark, tmp_path, schema, dialect)
+        assert "FileScan csv" not in plan_of(cut)
+        assert bag(cut) == read_whole
+        counts = count_records(spark, find_csv_files(spark, tmp_path, dialect=dialect), dialect)
+        assert bag(counts.select("data_rows")) == bag([(3 * len(texts),)] * 2)
+
+
+@pytest.mark.parametrize(
+    ("record", "ending"), [('{},5" pipe', "\n"), ('{},5"', "\n"), ('{},"two\rlines"', "\r")]
+)
+def test_a_large_file_that_cannot_be_cut_safely_loses_no_record(spark, tmp_path, record, ending):
+    write_files(tmp_path, {"f.csv": ending.join(["n,text", *map(record.format, range(100))])})
+    with session_settings(spark, SMALL_SPLITS):
+        assert bag(read_csv(spark, tmp_path, "n int")) == bag([(n,) for n in range(100)])
+
+
 def test_a_record_with_a_line_break_counts_once(spark, tmp_path):
     files = {"a.csv": 'x,y\n1,"a\n\nb"\n,\n', "b.csv": "x,y\n1,2\n\n1,2\n3,4", "c.csv": "x,y\n"}
     counts = count_records(spark, find_csv_files(spark, write_files(tmp_path, files)))
