@@ -7,6 +7,7 @@ from rowgraft.io.databases import Database, DatabaseTable
 from rowgraft.io.formats import Csv
 from rowgraft.io.store import Store
 from rowgraft.loaders.compile_all import compile_sources
+from rowgraft.operators.conform import infer_types
 from rowgraft.operators.time_window import TimeWindow
 from rowgraft.plans.config import run_configured
 from rowgraft.plans.enrichment import Enrichment, derive_keys
@@ -51,6 +52,7 @@ __all__ = [
     "enrich_or_quarantine",
     "enrich_stream",
     "enrich_to_files",
+    "infer_types",
     "per_pandas_batch",
     "read_csv",
     "read_file_stream",

@@ -44,11 +44,6 @@ class _BatchTable:
         finished = (part.number for part in self._newest_first() if is_finished(part.folder))
         return next(finished, None)
 
-    def holds(self, batch: int) -> bool:
-        """Whether the batch has been taken in. Batches arrive in ascending order."""
-        last = self.last_batch()
-        return last is not None and batch <= last
-
     def _folder(self, batch: int, kind: str) -> Location:
         return self.location / f"{batch:010d}-{kind}"
 
@@ -68,14 +63,21 @@ class AppendTable(_BatchTable):
     def __init__(self, spark: SparkSession, path: PathLike, file_format: FileFormat = PARQUET):
         super().__init__(spark, path)
         self.file_format = file_format
+        self._has_schema_file = False
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Add a batch, unless the table holds it already."""
-        if self.holds(batch):
-            return
-        if self.last_batch() is None:
+    def holds(self, batch: int) -> bool:
+        """Whether the batch has been taken in."""
+        return is_finished(self._folder(batch, "rows"))
+
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Add a batch, unless the table holds it already, and return it as read back."""
+        if not self._has_schema_file and self.last_batch() is None:
             (self.location / SCHEMA_FILE).write_text(rows.schema.json())
-        write_once(rows, self._folder(batch, "rows"), self.file_format)
+        self._has_schema_file = True
+        folder = self._folder(batch, "rows")
+        if not is_finished(folder):
+            write_once(rows, folder, self.file_format)
+        return read_folders([folder], rows.schema, self.file_format)
 
     def withdraw(self, batch: int) -> None:
         """Set aside a batch whose other outputs were never committed, so it can be written anew."""
@@ -111,10 +113,10 @@ class UpsertTable(_BatchTable):
         self._written_here: dict[int, OwnFolder] = {}
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
-        """Merge in a batch of changes, unless the table holds it already."""
-        if self.holds(batch):
-            return
+        """Merge in a batch of changes, unless it or a later one has been merged already."""
         live = self._live_parts()
+        if live and batch <= live[0].number:
+            return
         kind = "snapshot" if self._is_snapshot_due(live) else "changes"
         if live and kind == "snapshot":
             changes = changes.unionByName(read_folders(self._folders_of(live), self._schema))

@@ -2,10 +2,20 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rowgraft.errors import InputError
-from rowgraft.functions.names import require_columns
+from rowgraft.functions.names import Names, as_names, column, require_columns
+
+# The types that text can turn out to hold, in order of preference, and the text that each takes.
+# Numbers with a leading zero, or too many digits to stay exact, are codes and remain text.
+TYPE_PATTERNS = {
+    "bigint": r"\A-?(0|[1-9][0-9]*)\z",
+    "double": r"\A-?(0|[1-9][0-9]{0,14})(\.[0-9]+)?([eE][+-]?[0-9]+)?\z",
+    "boolean": r"\A(?i:true|false)\z",
+    "date": r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+}
 
 
 def conform(
@@ -31,3 +41,24 @@ def name_by_position(table: DataFrame, owner: str, names: Sequence[str]) -> Data
     if len(table.columns) != len(names):
         raise InputError(f"{owner} should have {len(names)} columns left, not {table.columns}")
     return table.toDF(*names)
+
+
+def infer_types(table: DataFrame, keep: Names = ()) -> DataFrame:
+    """Give each text column, except those to ``keep``, the type that fits all of its values.
+
+    This takes one more scan than a declared schema does.
+    """
+
+    def fits(name: str, kind: str) -> Column:
+        text = column(name)
+        is_valid = text.rlike(TYPE_PATTERNS[kind]) & text.try_cast(kind).isNotNull()
+        return F.bool_and(F.when(text.isNotNull(), is_valid))
+
+    names = [name for name, kind in table.dtypes if kind == "string" and name not in as_names(keep)]
+    if not names:
+        return table
+    choices = [[F.when(fits(name, kind), kind) for kind in TYPE_PATTERNS] for name in names]
+    kinds = table.agg(*(F.coalesce(*choice) for choice in choices)).first()
+    return table.withColumns(
+        {name: column(name).cast(kind) for name, kind in zip(names, kinds, strict=True) if kind}
+    )

@@ -17,6 +17,7 @@ from rowgraft.io.formats import Csv, FileFormat, Parquet
 from rowgraft.io.location import Location
 from rowgraft.io.store import Store
 from rowgraft.io.tables import read_folders
+from rowgraft.operators.conform import infer_types
 from rowgraft.operators.time_window import TimeWindow
 from rowgraft.plans.enrichment import Enrichment, first_records
 from rowgraft.plans.runs import enrich_to_files
@@ -179,6 +180,7 @@ def _read(
     path: str | None = None,
     table: str | None = None,
     schema: str | None = None,
+    infer: bool = False,
     **file_settings,
 ) -> DataFrame:
     if (path is None) == (table is None):
@@ -187,7 +189,8 @@ def _read(
         return spark.table(table)
     file_format = _file_format(file_settings)
     if isinstance(file_format, Csv):
-        return read_csv(spark, path, schema, file_format)
+        rows = read_csv(spark, path, schema, file_format)
+        return infer_types(rows) if infer else rows
     return read_folders([Location(spark, path).require()], schema)
 
 

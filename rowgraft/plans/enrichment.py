@@ -3,7 +3,7 @@
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rowgraft.errors import ConfigurationError, MissingKeyError
 from rowgraft.functions.keys import missing_columns
 from rowgraft.functions.names import Names, all_quoted, as_names, quoted, repeated_names
+from rowgraft.io.formats import PARQUET, FileFormat
 from rowgraft.io.scratch import materialize
 from rowgraft.operators import checks
 from rowgraft.operators.joins import lookup_join
@@ -88,30 +89,26 @@ class Enrichment:
         return keys_of(self.sources)
 
     def apply(self, dataset: DataFrame) -> DataFrame:
-        """Check the keys now, and return the enriched dataset as a lazy DataFrame."""
-        if dataset.isStreaming:
-            raise ConfigurationError("A stream is enriched batch by batch; use enrich_stream")
-        slots = {f"_source_{index}": source for index, source in enumerate(self.sources)}
-        waiting = dict(slots)
-        enriched, leading, added = dataset, list(dataset.columns), {}
-        # A source whose key is a column of another source has to wait for that one.
-        while waiting:
-            ready = self._within_reach(enriched, waiting) or waiting
-            hops = find_hops(enriched.columns, keys_of(ready.values()), self.crosswalks)
-            leading += _targets(hops)
-            enriched = self._attach(enriched, hops, ready)
-            values = {slot: self._values(ready[slot], enriched, slot) for slot in ready}
-            enriched = _with_values(enriched, values.values())
-            added.update(values)
-            waiting = {slot: source for slot, source in waiting.items() if slot not in ready}
+        """Check the keys now, and return the enriched dataset as a lazy DataFrame.
 
-        chosen = all_quoted([*leading, *(name for slot in slots for name in added[slot])])
-        if self.match_count:
-            matches = "".join(f" + int({slot} IS NOT NULL)" for slot in slots)
-            chosen.append(f"0L{matches} AS {quoted(self.match_count)}")
-        enriched = enriched.selectExpr(*chosen)
+        The checks scan the dataset's keys, so write out a dataset that is costly to compute.
+        """
+        enriched, _ = self._enriched(dataset)
         return self.transform(enriched) if self.transform else enriched
 
+    def save(self, dataset: DataFrame, write: Transform, file_format: FileFormat) -> DataFrame:
+        """Enrich, and hand the rows to ``write``, which saves them and returns them as read back.
+
+        Missing keys that are only reported are counted in the saved rows if these show them
+        faithfully. That spares a second pass through the crosswalks.
+        """
+        if self.on_missing != "report" or self.transform or file_format != PARQUET:
+            return write(self.apply(dataset))
+        enriched, hops = replace(self, on_missing="ignore")._enriched(dataset)
+        saved = write(enriched)
+        self._check_missing(saved, hops, self.sources)
+        return saved
+
     def preview(self, dataset: DataFrame, rows: int, order_by: Names) -> DataFrame:
         """Enrich only the first records. The limit comes before the checks and the transform."""
         return self.apply(first_records(dataset, rows, order_by))
@@ -124,9 +121,38 @@ class Enrichment:
     def split(self, dataset: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The records that a strict run accepts, and the others with their ``missing_keys``."""
         flagged = flag_missing_keys(dataset, self.keys, self.crosswalks)
+        hops = find_hops(dataset.columns, self.keys, self.crosswalks)
+        # Both halves need the derived keys, which should not cost the same shuffle twice.
+        if not all(fits_broadcast(hop.lookup().table) for hop in hops):
+            flagged = materialize(flagged)
         is_complete = F.size(MISSING_KEYS) == 0
         return flagged.where(is_complete).drop(MISSING_KEYS), flagged.where(~is_complete)
 
+    def _enriched(self, dataset: DataFrame) -> tuple[DataFrame, list[Hop]]:
+        """The dataset with the columns of all sources, and the hops that led to their keys."""
+        if dataset.isStreaming:
+            raise ConfigurationError("A stream is enriched batch by batch; use enrich_stream")
+        slots = {f"_source_{index}": source for index, source in enumerate(self.sources)}
+        waiting = dict(slots)
+        enriched, route, added = dataset, [], {}
+        # A source whose key is a column of another source has to wait for that one.
+        while waiting:
+            ready = self._within_reach(enriched, waiting) or waiting
+            hops = find_hops(enriched.columns, keys_of(ready.values()), self.crosswalks)
+            enriched = self._attach(enriched, hops, ready)
+            values = {slot: self._values(ready[slot], enriched, slot) for slot in ready}
+            enriched = _with_values(enriched, values.values())
+            route += hops
+            added.update(values)
+            waiting = {slot: source for slot, source in waiting.items() if slot not in ready}
+
+        from_sources = [name for slot in slots for name in added[slot]]
+        chosen = all_quoted([*dataset.columns, *_targets(route), *from_sources])
+        if self.match_count:
+            matches = "".join(f" + int({slot} IS NOT NULL)" for slot in slots)
+            chosen.append(f"0L{matches} AS {quoted(self.match_count)}")
+        return enriched.selectExpr(*chosen), route
+
     def _within_reach(self, dataset: DataFrame, sources: Mapping[str, Source]) -> dict[str, Source]:
         reach = {*dataset.columns, *derivable_keys(dataset.columns, self.crosswalks)}
         return {slot: source for slot, source in sources.items() if reach.issuperset(source.keys)}
@@ -147,8 +173,7 @@ class Enrichment:
         def requests(keys: Sequence[str]) -> DataFrame:
             return dataset if set(keys) <= set(dataset.columns) else keyed
 
-        keys = _key_columns(hops, keys_of(sources.values()))
-        self._check_missing(requests(keys), keys, _keys_by_user(hops, sources.values()))
+        self._check_missing(keyed if hops else dataset, hops, list(sources.values()))
         for family in families:
             family.check(requests(family.keys))
 
@@ -163,10 +188,12 @@ class Enrichment:
         return enriched
 
     def _check_missing(
-        self, requests: DataFrame, keys: Sequence[str], users: Mapping[str, Sequence[str]]
+        self, keyed: DataFrame, hops: Sequence[Hop], sources: Sequence[Source]
     ) -> None:
-        if self.on_missing != "ignore" and (counts := checks.missing_key_counts(requests, keys)):
-            refusal = MissingKeyError(counts, users)
+        if self.on_missing == "ignore" or not sources:
+            return
+        if counts := checks.missing_key_counts(keyed, _key_columns(hops, keys_of(sources))):
+            refusal = MissingKeyError(counts, _keys_by_user(hops, sources))
             if self.on_missing == "fail":
                 raise refusal
             logger.warning("%s. They are kept, with nulls.", refusal)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Iterator
 from dataclasses import replace
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -34,8 +35,9 @@ def enrich_to_files(
 ) -> DataFrame:
     """Enrich, save, and return the result as read back. A bad output path fails before any work."""
     require_writable(Location(dataset.sparkSession, output), overwrite)
+    write = partial(save_output, path=output, file_format=file_format, overwrite=overwrite)
     with scratch_scope():
-        return save_output(enrichment.apply(dataset), output, file_format, overwrite=overwrite)
+        return enrichment.save(dataset, write, file_format)
 
 
 def enrich_or_quarantine(
@@ -47,9 +49,10 @@ def enrich_or_quarantine(
         return enrich_to_files(strict, dataset, output)
     except MissingKeyError as refusal:
         logger.warning("%s. They go to %s.", refusal, quarantine)
-    complete, incomplete = strict.split(dataset)
-    save_output(incomplete, quarantine)
-    return enrich_to_files(strict, complete, output)
+    with scratch_scope():
+        complete, incomplete = strict.split(dataset)
+        save_output(incomplete, quarantine)
+        return enrich_to_files(strict, complete, output)
 
 
 def enrich_new_records(
@@ -63,14 +66,18 @@ def enrich_new_records(
     saved = AppendTable(dataset.sparkSession, output)
     keys = as_names(record_key)
     last_run = saved.last_batch()
+    run = (last_run or 0) + 1
+
+    def append(enriched: DataFrame) -> DataFrame:
+        return saved.append(enriched.withColumn(RUN_NUMBER, F.lit(run)), run)
+
     with scratch_scope():
         if last_run is not None:
             absent = dataset.join(saved.read().select(all_quoted(keys)), list(keys), "left_anti")
             dataset = materialize(absent.select(all_quoted(dataset.columns)))
         if last_run is None or not dataset.isEmpty():
             require_complete_keys(dataset, keys)
-            run = (last_run or 0) + 1
-            saved.append(enrichment.apply(dataset).withColumn(RUN_NUMBER, F.lit(run)), run)
+            enrichment.save(dataset, append, saved.file_format)
     return saved.read()
 
 

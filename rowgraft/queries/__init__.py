@@ -1,7 +1,7 @@
 """Ready-to-run jobs over a study extract (see :mod:`rowgraft.sources.extract`).
 
-Each takes a session and the extract's folder and returns a DataFrame. A job that saves tables
-puts them in ``output`` if it is given, and otherwise in a new folder under
-``spark.checkpoint.dir``. Beside each module, ``<module>_sql`` states the same results in plain
-DuckDB SQL, with which the tests compare them.
+Most take a session and the extract's folder and return a DataFrame. A job that saves tables puts
+them in ``output`` if it is given, and otherwise in a new folder under ``spark.checkpoint.dir``.
+Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL, with which the
+tests compare them. The jobs in ``deliveries`` and ``streams`` also take what has arrived.
 """

@@ -52,7 +52,8 @@ def cohort_by_deprivation_decile(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cohort_income_quintiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Band the records into fifths by area income, 1 being the poorest. Ties share a fifth."""
     data = Extract(spark, sf_dir)
-    incomes = enriched_cohort(data, total_income(data)).select("record_id", "msoa", "total_income")
+    enriched = enriched_cohort(data, total_income(data))
+    incomes = materialize(enriched.select("record_id", "msoa", "total_income"))
     return quantile_bands(incomes, "total_income", 5, below="poorer_records", band="quintile")
 
 
@@ -76,7 +77,7 @@ def cohort_raking_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     placed = enriched_cohort(data, TableSource("areas", "lsoa", areas, ["lad", "imd_decile"]))
     band = F.when(_age() < 16, "0_15").when(_age() < 60, "16_59").when(_age() >= 60, "60_plus")
     records = placed.select("record_id", "lad", "imd_decile", band.alias("age_band")).dropna()
-    return rake(records, "lad", district_targets, class_targets, RAKING_SWEEPS)
+    return rake(materialize(records), "lad", district_targets, class_targets, RAKING_SWEEPS)
 
 
 def approx_people_per_area(spark: SparkSession, sf_dir: str) -> DataFrame:

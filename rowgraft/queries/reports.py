@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowgraft.analytics.sketches import catch_all_keys
 from rowgraft.functions.numbers import number_status, parse_number
 from rowgraft.io.location import PathLike
+from rowgraft.io.scratch import materialize
 from rowgraft.io.tables import save_output
 from rowgraft.loaders.census import CENSUS_RULE
 from rowgraft.loaders.deprivation import DEPRIVATION_RULE
@@ -89,8 +90,9 @@ def source_coverage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     per_code = data.table("cohort").groupBy("pc").agg(F.count("*").alias("records"))
     hierarchy = data.hierarchy()
     placed = derive_keys(per_code, hierarchy.levels, [hierarchy])
-    flagged = Enrichment(sources, on_missing="ignore").apply(placed)
     records = F.col("records")
+    per_area = placed.groupBy(*hierarchy.targets_of("pc")).agg(F.sum(records).alias("records"))
+    flagged = Enrichment(sources, on_missing="ignore").apply(materialize(per_area))
     covered = [F.sum(F.when(F.col(name), records).otherwise(0)).alias(name) for name in served]
     return flagged.groupBy("lad").agg(F.sum(records).alias("records"), *covered)
 

@@ -1,5 +1,7 @@
 """Enriching records as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ def enrich_stream(stream: DataFrame, enrichment: Enrichment, output: AppendTable
 
     def handle(batch: DataFrame, number: int) -> None:
         if not output.holds(number):
-            output.append(enrichment.apply(batch), number)
+            enrichment.save(batch, partial(output.append, batch=number), output.file_format)
 
     return StreamJob(stream, handle, output.location, output.read)
 

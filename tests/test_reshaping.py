@@ -8,7 +8,7 @@ from rowgraft.loaders.census import CENSUS_RULE
 from rowgraft.loaders.deprivation import DEPRIVATION_RULE
 from rowgraft.operators import headers
 from rowgraft.operators.combine import outer_merge, stack_labelled
-from rowgraft.operators.conform import conform, name_by_position
+from rowgraft.operators.conform import conform, infer_types, name_by_position
 from rowgraft.operators.levels import best_fit
 from rowgraft.operators.pivot import dated_incidents, long_form, occurring, yearly_pivot
 from tests.comparing import bag
@@ -84,6 +84,23 @@ def test_conforming_passes_over_optional_columns_only(table):
         name_by_position(rows, "f", ["x", "y"])
 
 
+def test_inferred_types_fit_every_value_and_leave_codes_alone(table):
+    columns = {
+        "key": ("1", "2", "string"),
+        "whole.number": ("-12", None, "bigint"),
+        "fraction": ("3", "2.5e3", "double"),
+        "flag": ("TRUE", "false", "boolean"),
+        "day": ("2020-02-29", None, "date"),
+        "no_day": ("2020-02-29", "2021-02-29", "string"),
+        "code": ("7", "007", "string"),
+        "long_code": ("7", "9" * 20, "string"),
+        "empty": (None, None, "string"),
+    }
+    first, second, kinds = zip(*columns.values(), strict=True)
+    text = table(", ".join(f"`{name}` string" for name in columns), first, second)
+    assert infer_types(text, keep="key").dtypes == list(zip(columns, kinds, strict=True))
+
+
 def test_stacking_matches_columns_by_name(table):
     parts = {"old": table("a int, b int", (1, 2), (1, 2)), "new": table("c int, a int", (3, 4))}
     assert bag(stack_labelled(parts, "part")) == bag(
