@@ -3,11 +3,11 @@
 Events are first aggregated per day. The days before a bound, or after it, are then a running
 aggregate along the entity's timeline, and ``outside`` merges one of each.
 
-A closed period is cut in two at the day inside it whose number is divisible by the highest power
-of two, its *level*. The left part ends a block of ``2 ** level`` days and the right part begins
-the next, so each is a running aggregate within one block. A day is copied once for every level
-that the periods of its entity use: mostly once or twice, and never more often than a day number
-has bits.
+A closed period is cut in two by the border between two blocks of ``2 ** level`` days, its *level*
+being chosen so that it touches exactly two. The left part ends one block and the right part begins
+the next, so each is a running aggregate within its block. A day is copied once for every level
+that the periods of its entity use: at most two for periods of like length, and never more than a
+day number has bits.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -136,7 +136,7 @@ def _with_closed_result(
         {_FIRST_DAY: F.when(opens <= closes, opens), _LAST_DAY: F.when(opens <= closes, closes)}
     )
     first_day, last_day = F.col(_FIRST_DAY), F.col(_LAST_DAY)
-    level = F.length(F.bin(first_day.bitwiseXOR(last_day))) - 1
+    level = F.least(_bits(first_day.bitwiseXOR(last_day)) - 1, _bits(last_day - first_day))
     whole = timeline.whole()
     is_wanted = F.col(MOMENT).between(F.min(first_day).over(whole), F.max(last_day).over(whole))
     levels = F.when(F.col(IS_RECORD), F.array(level))
@@ -155,3 +155,7 @@ def _with_closed_result(
     answered = _with_result(copies, name, period, parts, halves)
     originals = answered.where(F.coalesce(_COPY, F.lit(0)) == 0)
     return originals.drop(_FIRST_DAY, _LAST_DAY, _COPY, _LEVEL)
+
+
+def _bits(number: Column) -> Column:
+    return F.length(F.bin(number))

@@ -94,8 +94,11 @@ def yearly_pivot(incidents: DataFrame, key: str) -> DataFrame:
     return _with_titles(wide, key, titles)
 
 
-def long_form(wide: DataFrame, keys: Names, name: str, value: str) -> DataFrame:
-    """One row per cell of a wide table, null cells included: the keys, its title and its value."""
+def long_form(wide: DataFrame, keys: Names, name: str, value: str, kind: str) -> DataFrame:
+    """One row per cell of a wide table, null cells included.
+
+    A row has the keys, the cell's title as ``name``, and its ``value`` of SQL type ``kind``.
+    """
     keys = as_names(keys)
     cells = [field for field in wide.schema if field.name not in keys]
     titles = ", ".join(_text(field.metadata.get(TITLE, field.name)) for field in cells)
@@ -104,7 +107,7 @@ def long_form(wide: DataFrame, keys: Names, name: str, value: str) -> DataFrame:
     return placed.selectExpr(
         *all_quoted(keys),
         f"CAST(array({titles})[_slot] AS STRING) AS {quoted(name)}",
-        f"_value AS {quoted(value)}",
+        f"CAST(_value AS {kind}) AS {quoted(value)}",
     )
 
 

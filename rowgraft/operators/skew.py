@@ -1,5 +1,6 @@
 """Keeping one catch-all key from sending a large share of a dataset to a single task."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -12,10 +13,12 @@ from rowgraft.operators.sizes import are_few
 from rowgraft.session import shuffle_partitions
 
 SALT = "_salt"
+_FINGERPRINT = "_fingerprint"
 
-# A key that is not among the top values holds under 0.1% of the rows, and is shuffled whole.
-TOP_VALUES = 1000
-SKETCH_CAPACITY = 3000
+# How many of the commonest keys are looked at: more, the more tasks there are to keep in balance.
+# Even at the upper end, each task's sketch stays under a megabyte.
+FEWEST_TOP_VALUES = 1000
+MOST_TOP_VALUES = 16_000
 # The sketches of all tasks are merged in two steps, the first spread over this many groups.
 SKETCH_MERGERS = 256
 
@@ -31,25 +34,26 @@ class Salted(NamedTuple):
     keys: list[str]
 
 
-def frequent_values(rows: DataFrame, value: Column) -> DataFrame:
-    """The commonest non-null values: ``value``, ``estimated_rows`` and the ``total_rows`` with one.
+def frequent_values(rows: DataFrame, value: Column, top: int = FEWEST_TOP_VALUES) -> DataFrame:
+    """The ``top`` non-null values: ``value``, ``estimated_rows`` and the ``total_rows`` with one.
 
     It takes one scan, and only sketches of fixed size are shuffled. An estimate is off by less
-    than 0.1% of the total, and every value above twice that share is listed.
+    than one part in ``top`` of the total, and every value above twice that share is listed.
     """
+    capacity = 3 * top
     values = rows.select(value.alias("value"), F.spark_partition_id().alias("task"))
     sketches = (
         values.where("value IS NOT NULL")
         .groupBy(F.col("task") % SKETCH_MERGERS)
         .agg(
-            F.expr(f"approx_top_k_accumulate(value, {SKETCH_CAPACITY})").alias("sketch"),
+            F.expr(f"approx_top_k_accumulate(value, {capacity})").alias("sketch"),
             F.count("*").alias("total_rows"),
         )
     )
-    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {SKETCH_CAPACITY}), {TOP_VALUES})"
+    estimates = f"approx_top_k_estimate(approx_top_k_combine(sketch, {capacity}), {top})"
     # Grouping by a constant gives no row for an empty input, on which a plain aggregate fails.
     merged = sketches.groupBy(F.lit(True)).agg(
-        F.expr(top).alias("top"), F.sum("total_rows").alias("total_rows")
+        F.expr(estimates).alias("top"), F.sum("total_rows").alias("total_rows")
     )
     return merged.select(F.inline("top").alias("value", "estimated_rows"), "total_rows")
 
@@ -68,26 +72,34 @@ def salt_hot_keys(
         return Salted(dataset, table, list(keys))
     common_types = wanted.union(table.select(all_quoted(keys))).schema
     fingerprint = F.xxhash64(*(column(key.name).cast(key.dataType) for key in common_types))
-    salts_by_key = _salts_of_hot_keys(wanted, fingerprint)
-    if not salts_by_key:
+    hot_keys = _hot_keys_by_salts(wanted, fingerprint)
+    if not hot_keys:
         return Salted(dataset, table, list(keys))
 
-    entries = ", ".join(f"{key}L, {salts}" for key, salts in salts_by_key.items())
-    is_hot = fingerprint.isin(list(salts_by_key))
-    salts = F.when(is_hot, F.element_at(F.expr(f"map({entries})"), fingerprint)).otherwise(1)
+    cases = " ".join(
+        f"WHEN {_FINGERPRINT} IN ({', '.join(f'{key}L' for key in fingerprints)}) THEN {count}"
+        for count, fingerprints in hot_keys.items()
+    )
+    salts = F.expr(f"CASE {cases} ELSE 1 END")
+    one_salt = F.pmod(_scatter(dataset, keys), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return Salted(
-        dataset.withColumn(SALT, F.pmod(_scatter(dataset, keys), salts)),
-        table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
+        dataset.withColumn(_FINGERPRINT, fingerprint).withColumn(SALT, one_salt).drop(_FINGERPRINT),
+        table.withColumn(_FINGERPRINT, fingerprint).withColumn(SALT, every_salt).drop(_FINGERPRINT),
         [*keys, SALT],
     )
 
 
-def _salts_of_hot_keys(requests: DataFrame, fingerprint: Column) -> dict[int, int]:
-    """How many salts bring each hot key down to half of a task's fair share."""
+def _hot_keys_by_salts(requests: DataFrame, fingerprint: Column) -> dict[int, list[int]]:
+    """The hot keys, by the power of two that brings each down to half of a task's fair share."""
     half_shares = 2 * shuffle_partitions(requests.sparkSession)
-    salts = F.ceil(F.col("estimated_rows") * half_shares / F.col("total_rows")).alias("salts")
-    hot = frequent_values(requests, fingerprint).select("value", salts).where("salts > 1")
-    return dict(hot.take(TOP_VALUES))
+    top = min(max(2 * half_shares, FEWEST_TOP_VALUES), MOST_TOP_VALUES)
+    load = F.ceil(F.col("estimated_rows") * half_shares / F.col("total_rows")).alias("load")
+    hot = frequent_values(requests, fingerprint, top).select("value", load).where("load > 1")
+    by_salts = defaultdict(list)
+    for key, shares_taken in hot.take(top):
+        by_salts[2 ** (shares_taken - 1).bit_length()].append(key)
+    return by_salts
 
 
 def _scatter(dataset: DataFrame, keys: Sequence[str]) -> Column:

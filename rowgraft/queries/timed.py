@@ -4,7 +4,7 @@ Rows that tie on the chosen date are counted and averaged. Where no reading qual
 record lacks its identifier or an anchor, all added columns are null, the counts too.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,23 +87,23 @@ def timed_first_presence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each record five rows: its earliest qualifying visit under each time mode."""
     data = Extract(spark, sf_dir)
     readings = data.readings("systolic")
-    sources = {one.mode: VisitSource(one.mode, readings, one, first=True) for one in EVERY_MODE}
-    return _row_per_source(data, "mode", sources).drop("ref_date")
+    sources = [VisitSource(window.mode, readings, window, first=True) for window in EVERY_MODE]
+    return _row_per_mode(data, sources)
 
 
 def timed_delay_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each record a row per landmark around its index date, with the last visit before it."""
     data = Extract(spark, sf_dir)
-    readings = data.readings("systolic")
-    sources = {
-        int(delay): VisitSource(f"day {delay}", readings, replace(BEFORE_INDEX_DATE, delay=delay))
+    landmarks = [
+        F.struct(
+            F.lit(int(delay)).alias("delay_days"),
+            shift_days(F.col("ref_date"), delay).alias("cutoff"),
+        )
         for delay in LANDMARK_DELAYS
-    }
-    series = _row_per_source(data, "delay_days", sources)
-    cutoff = F.date_add("ref_date", "delay_days").alias("cutoff")
-    return series.select(
-        "record_id", "delay_days", cutoff, "condition_date", "amt_measures", "avg_systolic"
-    )
+    ]
+    series = data.table("cohort").select("record_id", "identifier", F.inline(F.array(*landmarks)))
+    source = VisitSource("visit", data.readings("systolic"), TimeWindow("before", "cutoff"))
+    return Enrichment(source.unprefixed(), on_missing="ignore").apply(series).drop("identifier")
 
 
 def timed_custom_aggregate(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -125,8 +125,8 @@ def timed_aggregate_by_mode(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Extract(spark, sf_dir)
     readings = data.readings()
     aggregates = {"readings": agg.count(), "avg_systolic": agg.mean("systolic")}
-    sources = {one.mode: PeriodSource(one.mode, readings, one, aggregates) for one in EVERY_MODE}
-    return _row_per_source(data, "mode", sources).drop("ref_date")
+    sources = [PeriodSource(window.mode, readings, window, aggregates) for window in EVERY_MODE]
+    return _row_per_mode(data, sources)
 
 
 def timed_area_crime_exposure(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -164,14 +164,13 @@ def _attached(data: Extract, source: Source) -> DataFrame:
     return Enrichment(source.unprefixed(), on_missing="ignore").apply(records).drop(*source.keys)
 
 
-def _row_per_source(data: Extract, label: str, sources: Mapping[str | int, Source]) -> DataFrame:
-    """Attach sources with like columns in one run, and turn each source's columns into a row."""
-    enrichment = Enrichment(sources.values(), on_missing="ignore", separator="/")
-    wide = enrichment.apply(data.table("cohort"))
+def _row_per_mode(data: Extract, sources: Sequence[Source]) -> DataFrame:
+    """Attach sources named after their modes in one run, and give each its own row."""
+    wide = Enrichment(sources, on_missing="ignore").apply(data.table("cohort"))
     rows = []
-    for value, source in sources.items():
-        prefix = f"{source.name}/"
+    for source in sources:
+        prefix = f"{source.name}."
         own = [name for name in wide.columns if name.startswith(prefix)]
         fields = [column(name).alias(name.removeprefix(prefix)) for name in own]
-        rows.append(F.struct(F.lit(value).alias(label), *fields))
-    return wide.select("record_id", "ref_date", F.inline(F.array(*rows)))
+        rows.append(F.struct(F.lit(source.name).alias("mode"), *fields))
+    return wide.select("record_id", F.inline(F.array(*rows)))

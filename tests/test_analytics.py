@@ -2,6 +2,7 @@
 
 import math
 import random
+import shutil
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -246,6 +247,36 @@ def test_the_risk_model_holds_up_on_later_records(spark, large_extract, tmp_path
     assert bag(again.select("record_id", "risk")) == bag(scores.select("record_id", "risk"))
 
 
+def test_later_outcomes_do_not_influence_any_risk(spark, untidy_extract, tmp_path):
+    data = Extract(spark, untidy_extract)
+    shutil.copytree(untidy_extract, tmp_path / "flipped", ignore=shutil.ignore_patterns("cohort.*"))
+    flipped = F.expr(f"if(ref_date < DATE '{cohort.FIRST_TEST_DAY}', readmitted, NOT readmitted)")
+    other = Extract(spark, tmp_path / "flipped")
+    data.table("cohort").withColumn("readmitted", flipped).write.parquet(other.path("cohort").path)
+
+    first, second = (
+        cohort.readmission_risk_model(spark, one.folder.path).orderBy("record_id").toPandas()
+        for one in (data, other)
+    )
+    assert len(first) == data.table("cohort").count() and first.risk.between(0, 1).all()
+    assert set(first.split) == {"train", "test", "unlabelled"}
+    assert first.risk.tolist() == pytest.approx(second.risk.tolist())
+
+
+def test_area_models_cover_every_area_of_an_untidy_extract(spark, untidy_extract):
+    scored_areas = """
+        SELECT DISTINCT msoa11cd FROM area_lookup JOIN deprivation ON lsoa_code = lsoa11cd
+        WHERE msoa11cd IS NOT NULL"""
+    filled = areas.impute_area_income(spark, untidy_extract).dropna(subset="total_income")
+    assert bag(filled.select("msoa")) == bag(fetch(untidy_extract, scored_areas))
+
+    counted_areas = f"""
+        SELECT geography_code FROM census_rows
+        WHERE file_name IN {areas.CLUSTER_FILES} AND cells[1] > 0 GROUP BY 1 HAVING count(*) = 3"""
+    clusters = areas.area_clusters(spark, untidy_extract).where("cluster BETWEEN 0 AND 7")
+    assert bag(clusters.select("oa")) == bag(fetch(untidy_extract, counted_areas))
+
+
 @pytest.mark.parametrize("rows", [[], [(1.0, True), (None, True)]], ids=["none", "all alike"])
 def test_a_risk_is_given_even_if_training_records_show_no_contrast(table, rows):
     model = models.fit_risk_model(table("x double, ill boolean", *rows), ["x"], "ill")

@@ -59,7 +59,7 @@ def test_labels_that_spark_cannot_tell_apart_keep_their_own_columns(pivot):
     kinds = ["shop lifting", "shoplifting", "shoplifting", "total"]
     wide = pivot(*(("a", "2018-01", "L1", kind) for kind in kinds))
     assert len({name.lower() for name in wide.columns}) == 5
-    assert bag(long_form(wide, "lsoa", "title", "n").drop("lsoa")) == bag(
+    assert bag(long_form(wide, "lsoa", "title", "n", "bigint").drop("lsoa")) == bag(
         [("ShopLifting-2018", 1), ("Shoplifting-2018", 2), ("Total-2018", 1), ("Total-2018", 4)]
     )
 
@@ -71,7 +71,9 @@ def test_too_many_values_to_become_columns_are_refused(spark):
 
 def test_the_long_form_keeps_null_cells_and_odd_names(table):
     wide = table("k int, `it's.a\\b` int, c int", (1, None, 3))
-    assert bag(long_form(wide, "k", "name", "v")) == bag([(1, "it's.a\\b", None), (1, "c", 3)])
+    cells = long_form(wide, "k", "name", "v", "int")
+    assert bag(cells) == bag([(1, "it's.a\\b", None), (1, "c", 3)])
+    assert long_form(wide.select("k"), "k", "name", "v", "int").dtypes == cells.dtypes
 
 
 def test_conforming_passes_over_optional_columns_only(table):

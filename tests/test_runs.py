@@ -1,5 +1,7 @@
 """Runs that save their result, and sources kept in files, SQL and databases."""
 
+from dataclasses import replace
+
 import pytest
 
 from rowgraft import (
@@ -26,6 +28,7 @@ from rowgraft.errors import (
     OutputError,
 )
 from rowgraft.io.databases import embedded_database
+from rowgraft.io.formats import PARQUET
 from rowgraft.io.tables import FINISHED_MARKER
 from rowgraft.queries import enrichment as jobs
 from rowgraft.sources.external import MAX_KEYS_SENT
@@ -51,6 +54,14 @@ def test_a_refused_run_writes_nothing(enrichment, records, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("file_format", [PARQUET, Csv()], ids=repr)
+def test_a_saved_run_reports_its_missing_keys(enrichment, records, tmp_path, caplog, file_format):
+    lenient = replace(enrichment, on_missing="report")
+    saved = enrich_to_files(lenient, records("P1", "", None), tmp_path / "out", file_format)
+    assert saved.count() == 3
+    assert caplog.text.count("pc (1, needed by areas); lsoa (2, needed by S)") == 1
+
+
 def test_a_bad_output_path_is_noticed_before_the_keys_are(enrichment, records, tmp_path):
     with pytest.raises(OutputError):
         enrich_to_files(enrichment, records("ZZ"), tmp_path / "absent" / "out")
@@ -62,6 +73,7 @@ def test_csv_output_has_a_header_and_the_chosen_separator(enrichment, records, t
     assert written.read_text() == "id;pc;lsoa;S.v\n0;P1;L1;5\n"
 
 
+@pytest.mark.usefixtures("any_size")
 def test_quarantined_and_enriched_records_make_up_the_dataset(spark, enrichment, records, tmp_path):
     dataset = records("P1", "ZZ", None)
     saved = enrich_or_quarantine(enrichment, dataset, tmp_path / "out", tmp_path / "held")

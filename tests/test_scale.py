@@ -20,10 +20,11 @@ from rowgraft import (
 )
 from rowgraft.functions import aggregates as agg
 from rowgraft.io.scratch import materialize
-from rowgraft.operators.joins import lookup_join
-from rowgraft.operators.sizes import tasks_for_growth
+from rowgraft.operators.joins import Lookup, join_chain, lookup_join
+from rowgraft.operators.sizes import are_few, tasks_for_growth
+from rowgraft.operators.skew import salt_hot_keys
 from rowgraft.queries import timed
-from tests.comparing import plan_of, session_settings
+from tests.comparing import bag, plan_of, session_settings
 
 ROWS = 60_000
 TASKS = 16
@@ -70,6 +71,21 @@ class TestWithoutBroadcast:
         assert busiest_task_share(joined) < 2.5 / TASKS
         assert joined.where("k >= 0 AND NOT square <=> k * k").isEmpty()
 
+    def test_a_repeated_task_gives_every_row_the_same_salt(self, spark):
+        def salts(rows: DataFrame) -> Counter:
+            return bag(salt_hot_keys(rows, rows.select("k").distinct(), ["k"], rows).dataset)
+
+        dataset = skewed(spark)
+        assert salts(dataset) == salts(dataset.sortWithinPartitions(F.desc("id")))
+
+    def test_more_tasks_make_smaller_keys_count_as_hot(self, spark):
+        dataset = spark.range(400_000).selectExpr("id", "if(id % 2000 = 0, 0, id) AS k")
+        one_key = spark.range(1).toDF("k")
+        assert salt_hot_keys(dataset, one_key, ["k"], dataset).table.count() == 1
+        many_tasks = {"spark.sql.shuffle.partitions": "4000", "spark.sql.adaptive.enabled": "true"}
+        with session_settings(spark, many_tasks):
+            assert salt_hot_keys(dataset, one_key, ["k"], dataset).table.count() >= 4
+
     def test_a_hot_entity_is_spread_over_the_tasks_of_a_lookup_in_time(self, spark):
         events = Events(skewed(spark), "k", "day")
         for source in (
@@ -104,6 +120,16 @@ def test_few_records_pick_their_rows_without_shuffling_a_large_table(spark):
     assert sorted(joined.collect()) == [(key, key + 1) for key in range(5)]
 
 
+def test_few_records_pass_through_a_chain_of_large_tables(spark):
+    def step(origin: str, target: str) -> Lookup:
+        rows = spark.range(3_000_000).selectExpr(f"id AS {origin}", f"id + 1 AS {target}")
+        return Lookup(rows, (origin,))
+
+    joined = join_chain(materialize(spark.range(2).toDF("k")), [step("k", "a"), step("a", "b")])
+    assert are_few(joined)
+    assert bag(joined) == bag([(0, 1, 2), (1, 2, 3)])
+
+
 def test_all_census_tables_take_one_scan_and_one_join(spark, tiny_extract):
     data = Extract(spark, tiny_extract)
     areas = data.hierarchy().table.select("oa")
