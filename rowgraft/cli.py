@@ -15,11 +15,15 @@ from rowgraft.io.location import Location
 from rowgraft.io.store import Store
 from rowgraft.io.tables import require_writable, save_output
 from rowgraft.loaders.compile_all import LOAD_JOBS, NAMESPACES, compile_sources
+from rowgraft.loaders.police import OUTCOMES, STREET
+from rowgraft.loaders.refresh import YearlyTotals
 from rowgraft.plans.config import run_configured
 from rowgraft.queries import areas, cohort, crime, enrichment, keys, own_sources, reports, timed
 from rowgraft.session import build_session
 
 JOB_MODULES = (enrichment, own_sources, keys, timed, reports, crime, areas, cohort)
+# The measures that can be refreshed, and the police files that each counts.
+REFRESHED = {"outcomes": OUTCOMES, "incidents": STREET}
 TABLES_SHOWN = 1000
 
 
@@ -57,6 +61,11 @@ def _load(options: argparse.Namespace) -> None:
     _show_tables(store.row_counts(NAMESPACES))
 
 
+def _refresh(options: argparse.Namespace) -> None:
+    totals = YearlyTotals(build_session(), options.totals, options.measure)
+    print(f"Took in {totals.merge_folder(options.input, REFRESHED[options.measure])} new files")
+
+
 def _enrich(options: argparse.Namespace) -> None:
     enriched = run_configured(build_session(), options.config)
     if "output" in options.config:
@@ -66,10 +75,9 @@ def _enrich(options: argparse.Namespace) -> None:
 
 
 def _list_jobs(options: argparse.Namespace) -> None:
-    jobs = extract_jobs()
-    width = max(map(len, jobs))
-    for name, job in jobs.items():
-        print(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in extract_jobs().items()}
+    width = max(map(len, purposes))
+    sys.stdout.write("".join(f"{name:{width}}  {purpose}\n" for name, purpose in purposes.items()))
 
 
 def _run_job(options: argparse.Namespace) -> None:
@@ -113,6 +121,12 @@ def _parser() -> argparse.ArgumentParser:
     single.add_argument("--store", required=True, help="the folder to keep the tables in")
     single.set_defaults(command=_load)
 
+    refresh = commands.add_parser("refresh", help="add new police files to saved yearly totals")
+    refresh.add_argument("measure", choices=REFRESHED)
+    refresh.add_argument("input", help="the folder of all police files, old and new")
+    refresh.add_argument("--totals", required=True, help="the folder to keep the totals in")
+    refresh.set_defaults(command=_refresh)
+
     enrich = commands.add_parser("enrich", help="enrich a file, table or stream")
     enrich.add_argument("config", type=_json_file, help="a JSON file that describes the run")
     enrich.set_defaults(command=_enrich)

@@ -9,7 +9,7 @@ over tasks: by Spark, or by :mod:`rowgraft.io.csv_records` if they do have quote
 
 import csv
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
 
@@ -26,6 +26,9 @@ from rowgraft.operators.combine import union_by_name
 from rowgraft.operators.sizes import largest_split_bytes
 
 ColumnTypes = Callable[[str], str | None]
+PathFilter = Callable[[str], bool]
+
+_URI = "_uri"
 
 
 @dataclass(frozen=True)
@@ -42,36 +45,51 @@ class CsvFile:
     needs_cutting: bool
 
 
+class FileListing:
+    """The files at any depth below a folder, or a single file. None of them has been opened."""
+
+    def __init__(self, spark: SparkSession, path: PathLike):
+        self.root = Location(spark, path).require()
+        self._lines = spark.read.text(self.root.literal, recursiveFileLookup=True)
+        top = self.root.absolute_path
+        self.uri_by_path = {
+            _decoded_path(uri).removeprefix(top).lstrip("/"): uri
+            for uri in sorted(self._lines.inputFiles())
+        }
+
+    def csv_files(self, wanted: PathFilter, dialect: Csv = CSV) -> list[CsvFile]:
+        """Learn the layout of the files whose path below the folder is ``wanted``."""
+        spark = self.root.spark
+        chosen = {path: uri for path, uri in self.uri_by_path.items() if wanted(path)}
+        if not chosen:
+            raise InputError(f"There are no files to read in {self.root}")
+        takes_all = len(chosen) == len(self.uri_by_path)
+        lines = self._lines if takes_all else spark.read.text(_reader_paths(chosen.values()))
+        layouts, split_bytes = _first_lines(lines), largest_split_bytes(spark)
+
+        files = []
+        for path, uri in chosen.items():
+            if _decoded_path(uri) not in layouts:
+                raise InputError(f"The file {unquote(uri)} has no header line")
+            first_line, has_line_breaks, size = layouts[_decoded_path(uri)]
+            if _holds_whole_header(first_line, dialect):
+                header = _split_header(first_line.decode(dialect.encoding), dialect)
+                needs_cutting = has_line_breaks and size > split_bytes
+                files.append(CsvFile(uri, path, header, has_line_breaks, needs_cutting))
+            else:
+                header = _parsed_header(spark, uri, dialect)
+                files.append(CsvFile(uri, path, header, has_line_breaks=True, needs_cutting=False))
+        return files
+
+
 def find_csv_files(
     spark: SparkSession,
     path: PathLike,
-    wanted: Callable[[str], bool] = lambda relative_path: True,
+    wanted: PathFilter = lambda relative_path: True,
     dialect: Csv = CSV,
 ) -> list[CsvFile]:
     """Learn the layout of one file, or of the ``wanted`` files at any depth below a folder."""
-    root = Location(spark, path).require()
-    lines = spark.read.text(root.literal, recursiveFileLookup=True)
-    top = root.absolute_path
-    below = {uri: _decoded_path(uri).removeprefix(top).lstrip("/") for uri in lines.inputFiles()}
-    uris = sorted(uri for uri, relative_path in below.items() if wanted(relative_path))
-    if not uris:
-        raise InputError(f"There are no files to read in {root}")
-    if len(uris) < len(below):
-        lines = spark.read.text(_reader_paths(uris))
-
-    layouts, split_bytes = _first_lines(lines), largest_split_bytes(spark)
-    files = []
-    for uri in uris:
-        if _decoded_path(uri) not in layouts:
-            raise InputError(f"The file {unquote(uri)} has no header line")
-        first_line, has_line_breaks, size = layouts[_decoded_path(uri)]
-        if _holds_whole_header(first_line, dialect):
-            header = _split_header(first_line.decode(dialect.encoding), dialect)
-            needs_cutting = has_line_breaks and size > split_bytes
-            files.append(CsvFile(uri, below[uri], header, has_line_breaks, needs_cutting))
-        else:
-            files.append(CsvFile(uri, below[uri], _parsed_header(spark, uri, dialect), True, False))
-    return files
+    return FileListing(spark, path).csv_files(wanted, dialect)
 
 
 def stack_csv_files(
@@ -79,11 +97,13 @@ def stack_csv_files(
     files: Sequence[CsvFile],
     type_of: ColumnTypes = lambda header: None,
     dialect: Csv = CSV,
+    *,
+    uri_column: str | None = None,
 ) -> DataFrame:
     """Stack files by header name, with null in the columns that a file lacks.
 
     ``type_of`` declares the SQL type under a header; where it gives none, the column is text.
-    Columns with a blank header are left out.
+    Columns with a blank header are left out. ``uri_column`` adds the ``uri`` of each row's file.
     """
     tables = []
     for alike in _grouped_by_layout(files):
@@ -92,8 +112,10 @@ def stack_csv_files(
             rows = _parsed(records, schema, {**dialect.field_options(), "mode": "FAILFAST"})
         else:
             rows = _reader(spark, alike[0], dialect).csv(_paths_of(alike), schema)
+            rows = rows.withColumn(_URI, F.input_file_name()) if uri_column else rows
         tables.append(rows.drop(*_blank_columns(header)))
-    return union_by_name(tables)
+    stacked = union_by_name(tables)
+    return stacked.withColumnRenamed(_URI, uri_column) if uri_column else stacked.drop(_URI)
 
 
 def read_csv(
@@ -160,7 +182,7 @@ def read_titled_csv(
         records = lines.where((number > title_lines) & (text != ""))
     header = _split_header(header_line, dialect)
     rows = _parsed(records, _schema(header, lambda name: None), dialect.field_options())
-    return rows.drop(*_blank_columns(header))
+    return rows.drop(_URI, *_blank_columns(header))
 
 
 def _grouped_by_layout(files: Sequence[CsvFile]) -> list[list[CsvFile]]:
@@ -185,7 +207,8 @@ def _cut_into_records(
 
 def _parsed(records: DataFrame, schema: str, options: dict) -> DataFrame:
     # As the input of a generator, a record is parsed once rather than once for every column.
-    return records.select(F.inline(F.array(F.from_csv("text", schema, options))))
+    fields = F.inline(F.array(F.from_csv("text", schema, options)))
+    return records.select(fields, F.col("uri").alias(_URI))
 
 
 def _first_lines(lines: DataFrame) -> dict[str, tuple[bytes, bool, int]]:
@@ -240,5 +263,5 @@ def _paths_of(files: Sequence[CsvFile]) -> list[str]:
     return _reader_paths([file.uri for file in files])
 
 
-def _reader_paths(uris: Sequence[str]) -> list[str]:
+def _reader_paths(uris: Iterable[str]) -> list[str]:
     return [literal_path(unquote(uri)) for uri in uris]

@@ -1,11 +1,11 @@
 """Monthly police files: street crime, outcomes, and stop and search."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowgraft.io.csv_files import count_records, find_csv_files, stack_csv_files
+from rowgraft.io.csv_files import CsvFile, count_records, find_csv_files, stack_csv_files
 from rowgraft.io.location import PathLike
 from rowgraft.io.store import Store
 from rowgraft.io.tables import literal_table
@@ -113,14 +113,24 @@ def compile_yearly(raw: DataFrame, family: PoliceFamily) -> DataFrame:
     return yearly_pivot(incidents, "lsoa")
 
 
+def read_police_files(
+    spark: SparkSession,
+    files: Sequence[CsvFile],
+    family: PoliceFamily,
+    uri_column: str | None = None,
+) -> DataFrame:
+    """The rows of some files of a family, in the columns of its raw table."""
+    stacked = stack_csv_files(spark, files, DECLARED_TYPES.get, uri_column=uri_column)
+    owner = f"Every {family.marker} file"
+    return conform(stacked, owner, rename=family.kept_headers, drop=family.dropped_headers)
+
+
 def load_police_files(store: Store, root: PathLike, family: PoliceFamily) -> DataFrame:
     """Save every row of a family's files, and its yearly counts. Returns the last table saved."""
 
     def raw() -> DataFrame:
         files = find_csv_files(store.spark, root, family.owns)
-        stacked = stack_csv_files(store.spark, files, DECLARED_TYPES.get)
-        owner = f"Every {family.marker} file"
-        return conform(stacked, owner, rename=family.kept_headers, drop=family.dropped_headers)
+        return read_police_files(store.spark, files, family)
 
     recipes = {family.raw_table: raw}
     if family.yearly_table:

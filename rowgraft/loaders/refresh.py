@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from rowgraft.functions.dates import leading_year
 from rowgraft.io.batches import AppendTable, UpsertTable
+from rowgraft.io.csv_files import FileListing
 from rowgraft.io.location import Location, PathLike
 from rowgraft.io.scratch import materialize, scratch_scope
+from rowgraft.io.tables import literal_table
+from rowgraft.loaders.police import PoliceFamily, read_police_files
 from rowgraft.operators.joins import lookup_join
 
 
@@ -19,6 +22,7 @@ class YearlyTotals:
     """
 
     def __init__(self, spark: SparkSession, path: PathLike, measure: str):
+        self._spark = spark
         self._measure = measure
         self._ledger = AppendTable(spark, Location(spark, path) / "files")
         self._totals = UpsertTable(spark, Location(spark, path) / "totals", self._added_up)
@@ -42,6 +46,20 @@ class YearlyTotals:
             self._ledger.append(entry, number)
             self._totals.upsert(new.dropna(subset=["lsoa", "year"]).drop("file_path"), number)
 
+    def merge_folder(self, root: PathLike, family: PoliceFamily) -> int:
+        """Take in and count a family's new files below a folder, without opening the old ones."""
+        listing = FileListing(self._spark, root)
+        owned = [(path, uri) for path, uri in listing.uri_by_path.items() if family.owns(path)]
+        paths = literal_table(self._spark, owned, "file_path string, uri string")
+        is_first = self._totals.last_batch() is None
+        unseen = paths if is_first else paths.join(self.files(), "file_path", "left_anti")
+        new = {row.file_path for row in unseen.collect()}
+        if new or is_first:
+            files = listing.csv_files(lambda path: path in new)
+            rows = read_police_files(self._spark, files, family, uri_column="uri")
+            self.merge(lookup_join(rows, paths, "uri"))
+        return len(new)
+
     def files(self) -> DataFrame:
         """Each ``file_path`` taken in, with the ``merge_no`` that did so."""
         return self._ledger.read().where(F.col("merge_no") <= (self._totals.last_batch() or 0))

@@ -14,7 +14,7 @@ from rowgraft.operators.skew import salt_hot_keys
 
 
 class Lookup(NamedTuple):
-    """A table with one row for each value of its ``keys`` that is asked for."""
+    """A table with at most one row for each value of its ``keys``."""
 
     table: DataFrame
     keys: tuple[str, ...]

@@ -37,13 +37,13 @@ def enrich_all_sources(
     enrichment = Enrichment(sources, [data.hierarchy()], on_missing="report")
     target = output_folder(spark, output, "all-sources") / "enriched"
     wide = enrich_to_files(enrichment, data.table("cohort"), target)
-    return wide.selectExpr(
-        *("record_id", "oa", "lsoa", "msoa"),
+    themes = [
         packed(wide.columns, "Income.", "double", "income_cells"),
         packed(wide.columns, "CrimesOutcome.Total-", "bigint", "outcome_totals"),
         packed(wide.columns, "CrimesStreet.Total-", "bigint", "street_totals"),
         packed(wide.columns, CENSUS_PREFIX, "double", "census_cells"),
-    )
+    ]
+    return wide.selectExpr("record_id", "oa", "lsoa", "msoa", *themes)
 
 
 def enrich_income(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -69,7 +69,8 @@ def enrich_crime(spark: SparkSession, sf_dir: str, output: PathLike | None = Non
     target = output_folder(spark, output, "crime") / "enriched"
     wide = enrich_to_files(enrichment, data.table("cohort"), target)
     return wide.selectExpr(
-        *("record_id", "lsoa"),
+        "record_id",
+        "lsoa",
         packed(wide.columns, "CrimesOutcome.", "bigint", "outcome_cells"),
         packed(wide.columns, "CrimesStreet.", "bigint", "street_cells"),
     )

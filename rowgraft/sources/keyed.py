@@ -82,7 +82,7 @@ class TableSource(Source):
 
     def answer(self) -> Column:
         """The columns of the table that hold the source's values, as one struct."""
-        return F.expr(f"struct({', '.join(all_quoted(self._held_in))})")
+        return F.expr(f"struct({', '.join(all_quoted(self._held_in or self.keys))})")
 
     def values(self, answer: StructField) -> dict[str, str]:
         def value(cell: Cell) -> str:
@@ -151,8 +151,11 @@ class TableFamily:
         return Lookup(self._gathered(union_by_name(parts), answers), self.keys)
 
     def _gathered(self, rows: DataFrame, answers: Mapping[str, Column]) -> DataFrame:
-        """Bring the answers that different rows give for one key into one row."""
-        if len(answers) == 1:
+        """Bring the answers that different rows give for one key into one row.
+
+        Which row stands for a repeated key does not matter, as no record may ask for that key.
+        """
+        if len(answers) == 1 and all(self._sources[slot].unique for slot in answers):
             return rows.withColumns(answers).select(*self._key_names, *answers)
 
         def sole(slot: str) -> Column:

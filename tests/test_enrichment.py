@@ -87,6 +87,11 @@ class TestKeys:
         assert enriched.columns == ["person", "Income.v", "msoa"]
         assert bag(enriched) == bag([(1, 100, "M1"), (2, None, None)])
 
+    def test_a_source_without_columns_still_counts_as_a_match(self, table, areas, codes):
+        listed = TableSource("Listed", "oa", table("oa string", ("O1",)))
+        enriched = Enrichment(listed, [areas], match_count="listed").apply(codes("P1", "P3"))
+        assert bag(enriched) == bag([("P1", "O1", 1), ("P3", "O2", 0)])
+
     def test_an_empty_dataset_gets_every_column(self, areas, income, codes):
         enriched = Enrichment(income, [areas]).apply(codes())
         assert (enriched.columns, enriched.count()) == (["pc", "msoa", "Income.v"], 0)

@@ -148,6 +148,11 @@ class TestCommandLine:
         (written,) = (tmp_path / "out").glob("*.csv")
         assert written.read_text() == "pc,lsoa,imd\nQ10AA,L1,12.5\n"
 
+    def test_totals_are_refreshed(self, tmp_path, capsys):
+        crime = write_files(tmp_path, DOWNLOADS) / "crime"
+        assert main(["refresh", "outcomes", str(crime), "--totals", str(tmp_path / "totals")]) == 0
+        assert "1 new files" in capsys.readouterr().out
+
     def test_every_job_is_listed_with_its_purpose(self, capsys):
         assert main(["jobs"]) == 0
         listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -7,7 +7,7 @@ from rowgraft.errors import ConfigurationError, InputError, OutputError
 from rowgraft.io.batches import UpsertTable
 from rowgraft.io.tables import FINISHED_MARKER
 from rowgraft.loaders.compile_all import LOAD_JOBS, NAMESPACES
-from rowgraft.loaders.police import route_files
+from rowgraft.loaders.police import STREET, route_files
 from rowgraft.loaders.refresh import YearlyTotals
 from tests.comparing import bag
 from tests.files import (
@@ -187,6 +187,17 @@ class TestYearlyTotals:
         assert bag(totals.read()) == bag([("L1", "2018", 3), ("L1", "2019", 1), ("L2", "2018", 0)])
         assert bag(totals.files()) == bag([("one", 2), ("two", 3), ("undated", 3)])
 
+    def test_old_files_in_the_folder_are_not_opened_again(self, spark, tmp_path):
+        crime = write_files(tmp_path, DOWNLOADS) / "crime"
+        totals = YearlyTotals(spark, tmp_path / "totals", "incidents")
+        assert totals.merge_folder(crime, STREET) == 2
+
+        old = "crime/2018-01/2018-01-town-street.csv"
+        write_files(tmp_path, {"crime/new street.csv": DOWNLOADS[old], old: ""})
+        assert [totals.merge_folder(crime, STREET) for _ in range(2)] == [1, 0]
+        assert bag(totals.read()) == bag([("L1", "2018", 3), ("L2", "2019", 1)])
+        assert ("new street.csv", 2) in bag(totals.files())
+
     def test_a_stopped_merge_counts_for_nothing(self, spark, delivery, tmp_path, monkeypatch):
         def stop(*arguments):
             raise KeyboardInterrupt

@@ -24,6 +24,7 @@ from rowgraft.operators.joins import Lookup, join_chain, lookup_join
 from rowgraft.operators.sizes import are_few, tasks_for_growth
 from rowgraft.operators.skew import salt_hot_keys
 from rowgraft.queries import timed
+from rowgraft.sources.keyed import TableFamily
 from tests.comparing import bag, plan_of, session_settings
 
 ROWS = 60_000
@@ -130,6 +131,12 @@ def test_few_records_pass_through_a_chain_of_large_tables(spark):
     assert bag(joined) == bag([(0, 1, 2), (1, 2, 3)])
 
 
+def test_a_repeated_key_that_nobody_asks_for_enters_no_join_twice(spark):
+    family = TableFamily({"answer": TableSource("S", "k", skewed(spark))})
+    family.check(spark.range(0).toDF("k"))
+    assert family.side_by_side.table.where("k = 0").count() == 1
+
+
 def test_all_census_tables_take_one_scan_and_one_join(spark, tiny_extract):
     data = Extract(spark, tiny_extract)
     areas = data.hierarchy().table.select("oa")
