@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading digits before a dash, as in 2017-03.
-YEAR_PATTERN = r"\A([0-9]+)-"
+YEAR_PATTERN = r"\A[0-9]+-"
 # Exactly YYYY-MM.
 MONTH_PATTERN = r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"
 # Exactly YYYY-MM-DDThh:mm:ss, then a signed offset of at most 18 hours.
@@ -16,7 +16,7 @@ OFFSET_TIME_PATTERN = (
 
 def leading_year(text: Column) -> Column:
     """The digits before the first dash, as text. The rest need not be a real date."""
-    return F.nullif(F.regexp_extract(text, YEAR_PATTERN, 1), F.lit(""))
+    return F.when(text.rlike(YEAR_PATTERN), F.substring_index(text, "-", 1))
 
 
 def month_start(text: Column) -> Column:

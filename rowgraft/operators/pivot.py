@@ -14,6 +14,7 @@ from rowgraft.errors import InputError
 from rowgraft.functions.dates import leading_year
 from rowgraft.functions.labels import camel_label, period_label
 from rowgraft.functions.names import Names, all_quoted, as_names, column, quoted
+from rowgraft.io.scratch import materialize
 from rowgraft.io.tables import literal_table
 from rowgraft.operators.joins import lookup_join
 
@@ -49,10 +50,11 @@ def count_by_label(incidents: DataFrame) -> DataFrame:
 
     Categories that share a label add up. The null category gives a null label.
     """
-    as_written = incidents.groupBy("area", "year", "category").agg(
-        F.count("id").alias("incidents"), F.count_if(F.isnull("id")).alias("without_id")
-    )
-    labelled = as_written.withColumn("label", camel_label(F.col("category")))
+    counts = _counts_as_written(incidents)
+    # Making a label costs far more than looking it up, so it is made once per category.
+    categories = counts.select("category").distinct()
+    labels = materialize(categories.withColumn("label", camel_label(F.col("category"))))
+    labelled = lookup_join(counts, labels, "category").repartition("area", "year")
     return labelled.groupBy("area", "year", "label").agg(
         F.sum("incidents").alias("incidents"), F.sum("without_id").alias("without_id")
     )
@@ -63,12 +65,13 @@ def yearly_pivot(incidents: DataFrame, key: str) -> DataFrame:
 
     Empty cells are 0. Incidents without a category count in the totals only.
     """
+    counts = _counts_as_written(incidents)
     cell_title = period_label(camel_label(F.col("category")), F.col("year"))
-    kinds = occurring(incidents.select("category", "year"), cell_title)
+    kinds = occurring(counts.select("category", "year"), cell_title)
     cells = sorted({title for _, _, title in kinds if title is not None})
     years = sorted({year for _, year, _ in kinds})
     if not years:
-        return incidents.select(F.col("area").alias(key))
+        return counts.select(F.col("area").alias(key))
 
     cell_slots = {title: [slot] for slot, title in enumerate(cells)}
     total_slots = {year: [len(cells) + slot] for slot, year in enumerate(years)}
@@ -80,7 +83,6 @@ def yearly_pivot(incidents: DataFrame, key: str) -> DataFrame:
         ],
         "kind struct<category: string, year: string>, slots array<int>",
     )
-    counts = incidents.groupBy("area", "category", "year").agg(F.count("id").alias("incidents"))
     # Inside a struct, a null category is equal to a null category.
     slotted = lookup_join(counts.withColumn("kind", F.struct("category", "year")), slots, "kind")
     titles = [*cells, *(f"{TOTAL_LABEL}-{year}" for year in years)]
@@ -123,6 +125,14 @@ def occurring(values: DataFrame, *derived: Column) -> list[tuple]:
     return [tuple(row) for row in found]
 
 
+def _counts_as_written(incidents: DataFrame) -> DataFrame:
+    """The only scan of the incidents. All later steps read these much fewer rows."""
+    counts = incidents.groupBy("area", "year", "category").agg(
+        F.count("id").alias("incidents"), F.count_if(F.isnull("id")).alias("without_id")
+    )
+    return materialize(counts)
+
+
 def _with_titles(wide: DataFrame, key: str, titles: Sequence[str]) -> DataFrame:
     """Name the slots. Of titles that differ in case only, the later get a number in their name."""
     uses, names = Counter(), []

@@ -3,9 +3,11 @@
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import KW_ONLY, dataclass, replace
+from dataclasses import KW_ONLY, dataclass, field, replace
+from functools import partial
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgraft.errors import ConfigurationError, MissingKeyError
@@ -77,6 +79,7 @@ class Enrichment:
     separator: str = "."
     match_count: str | None = None
     transform: Transform | None = None
+    _families: dict[tuple, TableFamily] = field(default_factory=dict, init=False, repr=False)
 
     def __post_init__(self):
         self.sources = list(expand(self.sources))
@@ -93,7 +96,7 @@ class Enrichment:
 
         The checks scan the dataset's keys, so write out a dataset that is costly to compute.
         """
-        enriched, _ = self._enriched(dataset)
+        enriched, _ = self._enriched(dataset, check_missing=True)
         return self.transform(enriched) if self.transform else enriched
 
     def save(self, dataset: DataFrame, write: Transform, file_format: FileFormat) -> DataFrame:
@@ -104,11 +107,15 @@ class Enrichment:
         """
         if self.on_missing != "report" or self.transform or file_format != PARQUET:
             return write(self.apply(dataset))
-        enriched, hops = replace(self, on_missing="ignore")._enriched(dataset)
+        enriched, hops = self._enriched(dataset, check_missing=False)
         saved = write(enriched)
         self._check_missing(saved, hops, self.sources)
         return saved
 
+    def for_batches(self) -> Self:
+        """The same run for many datasets. Each source is computed once, and then stands still."""
+        return replace(self, sources=[source.for_batches() for source in self.sources])
+
     def preview(self, dataset: DataFrame, rows: int, order_by: Names) -> DataFrame:
         """Enrich only the first records. The limit comes before the checks and the transform."""
         return self.apply(first_records(dataset, rows, order_by))
@@ -128,7 +135,7 @@ class Enrichment:
         is_complete = F.size(MISSING_KEYS) == 0
         return flagged.where(is_complete).drop(MISSING_KEYS), flagged.where(~is_complete)
 
-    def _enriched(self, dataset: DataFrame) -> tuple[DataFrame, list[Hop]]:
+    def _enriched(self, dataset: DataFrame, check_missing: bool) -> tuple[DataFrame, list[Hop]]:
         """The dataset with the columns of all sources, and the hops that led to their keys."""
         if dataset.isStreaming:
             raise ConfigurationError("A stream is enriched batch by batch; use enrich_stream")
@@ -139,7 +146,7 @@ class Enrichment:
         while waiting:
             ready = self._within_reach(enriched, waiting) or waiting
             hops = find_hops(enriched.columns, keys_of(ready.values()), self.crosswalks)
-            enriched = self._attach(enriched, hops, ready)
+            enriched = self._attach(enriched, hops, ready, check_missing)
             values = {slot: self._values(ready[slot], enriched, slot) for slot in ready}
             enriched = _with_values(enriched, values.values())
             route += hops
@@ -158,22 +165,24 @@ class Enrichment:
         return {slot: source for slot, source in sources.items() if reach.issuperset(source.keys)}
 
     def _attach(
-        self, dataset: DataFrame, hops: Sequence[Hop], sources: Mapping[str, Source]
+        self,
+        dataset: DataFrame,
+        hops: Sequence[Hop],
+        sources: Mapping[str, Source],
+        check_missing: bool,
     ) -> DataFrame:
         """Check all keys and add each source's answer, keeping rows narrow while they move."""
         tables = {slot: one for slot, one in sources.items() if isinstance(one, TableSource)}
         others = {slot: one for slot, one in sources.items() if slot not in tables}
-        families = [TableFamily(members) for members in by_family(tables)]
-        scans = [*(hop.lookup for hop in hops), *(family.find_repeats for family in families)]
-        run_together(dataset.sparkSession, scans)
-
+        families = self._scanned_families(dataset.sparkSession, tables, hops)
         early, late = _join_order(families)
         keyed = follow(dataset, hops, then=[family.side_by_side for family in early])
 
         def requests(keys: Sequence[str]) -> DataFrame:
             return dataset if set(keys) <= set(dataset.columns) else keyed
 
-        self._check_missing(keyed if hops else dataset, hops, list(sources.values()))
+        if check_missing:
+            self._check_missing(keyed if hops else dataset, hops, list(sources.values()))
         for family in families:
             family.check(requests(family.keys))
 
@@ -187,6 +196,19 @@ class Enrichment:
             enriched = lookup_join(enriched, *family.side_by_side, requests=requests(family.keys))
         return enriched
 
+    def _scanned_families(
+        self, spark: SparkSession, tables: Mapping[str, TableSource], hops: Sequence[Hop]
+    ) -> list[TableFamily]:
+        """The tables in families. On first use, they and the crosswalks are scanned all at once."""
+
+        def family(members: Mapping[str, TableSource]) -> TableFamily:
+            if tuple(members) not in self._families:
+                self._families[tuple(members)] = TableFamily(members)
+            return self._families[tuple(members)]
+
+        scans = [partial(family, members) for members in by_family(tables)]
+        return run_together(spark, [*scans, *(hop.lookup for hop in hops)])[: len(scans)]
+
     def _check_missing(
         self, keyed: DataFrame, hops: Sequence[Hop], sources: Sequence[Source]
     ) -> None:

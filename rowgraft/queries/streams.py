@@ -40,7 +40,7 @@ def deprived_records_csv(data: Extract, records: DataFrame, output: PathLike) ->
 
 def last_visit_in_period(data: Extract, records: DataFrame, output: PathLike) -> StreamJob:
     """Append each record with the diastolic pressure at the last visit in its own period."""
-    source = VisitSource("visit", data.readings("diastolic", reuse=True), OWN_PERIOD)
+    source = VisitSource("visit", data.readings("diastolic"), OWN_PERIOD)
     return enrich_stream(records, by_area(data, source), AppendTable(data.spark, output))
 
 

@@ -60,6 +60,10 @@ class Source(ABC):
         """The same source under another name."""
         return replace(self, name=name)
 
+    def for_batches(self) -> Self:
+        """The same source, but keeping whatever it computes for one dataset for the next."""
+        return self
+
     def _unpacked(self, answered: DataFrame) -> DataFrame:
         values = self.values(answered.schema[ANSWER])
         named = [f"{value} AS {quoted(name)}" for name, value in values.items()]

@@ -4,7 +4,7 @@ import operator
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, replace
-from functools import cached_property, reduce
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField
 from rowgraft.errors import InputError
 from rowgraft.functions.keys import has_key
 from rowgraft.functions.names import Names, all_quoted, as_names, quoted, require_columns
-from rowgraft.io.scratch import materialize
+from rowgraft.io.scratch import materialize, materialize_for_session
 from rowgraft.io.tables import literal_table
 from rowgraft.operators.checks import require_lookup_size, require_unique_keys
 from rowgraft.operators.combine import union_by_name
@@ -36,6 +36,7 @@ class TableSource(Source):
     A requested key with several rows stops the run. ``check_size`` first makes it stop if the
     source returns more rows than were requested. ``unique`` says whether no key repeats at all.
     Unless the caller vouches for that, it is found out on first use and kept for later batches.
+    With ``reuse``, so is a copy of the source's own rows and columns.
     """
 
     keys: Names
@@ -45,6 +46,7 @@ class TableSource(Source):
     where: Column | None = None
     check_size: bool = False
     unique: bool | None = None
+    reuse: bool = False
 
     def __post_init__(self):
         self.keys = as_names(self.keys)
@@ -76,6 +78,9 @@ class TableSource(Source):
             requests = literal_table(self.table.sparkSession, keys, schema)
         return requested_rows(self.rows(), requests, self.keys)
 
+    def for_batches(self) -> Self:
+        return replace(self, reuse=True)
+
     def owns_row(self) -> Column:
         """True on the rows of the table that belong to the source."""
         return F.lit(True) if self.where is None else self.where
@@ -107,16 +112,29 @@ class TableSource(Source):
 
 
 class TableFamily:
-    """Table sources with the same keys, which are checked together and joined as one table."""
+    """Table sources with the same keys, which are checked together and joined as one table.
+
+    Making a family scans those of its sources for repeated keys that have not been scanned before.
+    ``side_by_side`` then has one row per key, with a struct column for each source.
+    """
 
     def __init__(self, sources: Mapping[str, TableSource]):
         self._sources = sources
         self.keys = next(iter(sources.values())).keys
         self._key_names = all_quoted(self.keys)
         self.width = sum(len(source.columns) for source in sources.values())
+        self._find_repeats()
+        self.side_by_side = Lookup(self._one_table(), self.keys)
 
-    def find_repeats(self) -> None:
-        """Find out which of the sources are ``unique``, from the sources alone."""
+    def check(self, requests: DataFrame) -> None:
+        """Fail if a repeated key is requested. The requests are scanned only if any key repeats."""
+        for source in self._sources.values():
+            if not source.unique:
+                if source.check_size:
+                    require_lookup_size(source.name, source.rows(), requests, self.keys)
+                require_unique_keys(source.name, source.rows(), requests, self.keys)
+
+    def _find_repeats(self) -> None:
         unknown = [slot for slot, source in self._sources.items() if source.unique is None]
         if not unknown:
             return
@@ -129,26 +147,16 @@ class TableFamily:
         for slot, most_rows in zip(unknown, counts.agg(*map(F.max, unknown)).first(), strict=True):
             self._sources[slot].unique = (most_rows or 0) <= 1
 
-    def check(self, requests: DataFrame) -> None:
-        """Fail if a repeated key is requested. The requests are scanned only if any key repeats."""
-        self.find_repeats()
-        for source in self._sources.values():
-            if not source.unique:
-                if source.check_size:
-                    require_lookup_size(source.name, source.rows(), requests, self.keys)
-                require_unique_keys(source.name, source.rows(), requests, self.keys)
-
-    @cached_property
-    def side_by_side(self) -> Lookup:
-        """One row per key, with a struct column for each source."""
+    def _one_table(self) -> DataFrame:
         parts = []
         for rows, cuts in self._scans(self._sources):
             answers = {slot: F.when(owns, self._sources[slot].answer()) for slot, owns in cuts}
             parts.append(self._gathered(rows, answers))
-        if len(parts) == 1:
-            return Lookup(parts[0], self.keys)
-        answers = {slot: F.col(slot) for slot in self._sources}
-        return Lookup(self._gathered(union_by_name(parts), answers), self.keys)
+        table = union_by_name(parts)
+        if len(parts) > 1:
+            table = self._gathered(table, {slot: F.col(slot) for slot in self._sources})
+        is_reused = any(source.reuse for source in self._sources.values())
+        return materialize_for_session(table) if is_reused else table
 
     def _gathered(self, rows: DataFrame, answers: Mapping[str, Column]) -> DataFrame:
         """Bring the answers that different rows give for one key into one row.

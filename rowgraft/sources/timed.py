@@ -1,7 +1,7 @@
 """Sources that answer from dated events, relative to dates in each record's own row."""
 
 from collections.abc import Hashable, Mapping, Sequence
-from dataclasses import KW_ONLY, dataclass, field
+from dataclasses import KW_ONLY, dataclass, field, replace
 from functools import cached_property
 from typing import Self
 
@@ -49,6 +49,11 @@ class Events:
             return self._kept(visits_as_known(*shape, self.received))
         return self._kept(visits_of(*shape))
 
+    @cached_property
+    def reusable(self) -> Self:
+        """The same events with ``reuse`` on, as one object for all sources that share them."""
+        return self if self.reuse else replace(self, reuse=True)
+
     def days(self, periods: Sequence[Period]) -> DataFrame:
         """One row per entity and day, with what the aggregates of the periods need."""
         aggregates = tuple(one for period in periods for one in period.aggregates.values())
@@ -75,6 +80,9 @@ class _TimedSource(Source):
     def family(self) -> Hashable:
         return type(self), self.events
 
+    def for_batches(self) -> Self:
+        return replace(self, events=self.events.reusable)
+
 
 @dataclass(eq=False)
 class VisitSource(_TimedSource):

@@ -17,7 +17,11 @@ from rowgraft.streaming.summaries import RunningSummary
 
 
 def enrich_stream(stream: DataFrame, enrichment: Enrichment, output: AppendTable) -> StreamJob:
-    """Append each batch, enriched and checked just as a whole table would be."""
+    """Append each batch, enriched and checked just as a whole table would be.
+
+    The sources are computed for the first batch and kept until the job is made anew.
+    """
+    enrichment = enrichment.for_batches()
 
     def handle(batch: DataFrame, number: int) -> None:
         if not output.holds(number):

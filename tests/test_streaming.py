@@ -23,7 +23,7 @@ from rowgraft.errors import DuplicateKeyError, OutputError
 from rowgraft.functions.aggregates import count, maximum, mean
 from rowgraft.io.formats import PARQUET
 from rowgraft.io.scratch import SHARED_FOLDER_SETTING
-from rowgraft.io.tables import literal_table
+from rowgraft.io.tables import literal_table, save_output
 from rowgraft.streaming.enrich import KeyGate
 from rowgraft.streaming.job import StreamJob
 from rowgraft.streaming.summaries import LatestVisits, RunningSummary
@@ -121,11 +121,12 @@ def test_a_csv_file_with_other_columns_stops_the_stream(spark, enrichment, tmp_p
     assert bag(job.read()) == bag([("a", "P1", "L1", 5)])
 
 
-def test_batches_reuse_the_events_and_leave_no_scratch_tables(spark, table, tmp_path):
+def test_sources_are_read_once_and_batches_leave_no_scratch_tables(spark, table, tmp_path):
     day = date(2020, 1, 1)
-    events = Events(table("id int, day date", (1, day)), "id", "day", reuse=True)
+    dated = save_output(table("id int, day date", (1, day)), tmp_path / "dated")
     sources = [
-        VisitSource("visit", events, TimeWindow("before", ref_date="until")),
+        TableSource("plain", "id", dated),
+        VisitSource("visit", Events(dated, "id", "day"), TimeWindow("before", ref_date="until")),
         FunctionSource("own", "id", lambda keys: keys.selectExpr("id", "-id AS negated")),
     ]
     inbox = Inbox(spark, tmp_path, "id int, until date")
@@ -133,9 +134,10 @@ def test_batches_reuse_the_events_and_leave_no_scratch_tables(spark, table, tmp_
     inbox.deliver(job, (1, day))
     shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
     after_first_batch = set(shared.iterdir())
+    (tmp_path / "dated").rename(tmp_path / "out of reach")
     inbox.deliver(job, (1, date(2020, 1, 2)))
     assert set(shared.iterdir()) == after_first_batch
-    assert bag(job.read().drop("id", "until")) == bag([(None, None, -1), (day, 1, -1)])
+    assert bag(job.read().drop("id", "until")) == bag([(day, None, None, -1), (day, day, 1, -1)])
 
 
 def test_the_gate_sorts_and_counts_every_record_once(spark, areas, tmp_path):
