@@ -15,6 +15,9 @@ from rowgraft.io.scratch import materialize_for_session
 
 SPLIT = ["uri", "split"]
 
+# Spark's parser for single records takes this character for the end of one.
+RECORD_END = "\uffff"
+
 
 def has_odd_quotes(line: Column) -> Column:
     """True for a line that opens a quoted value without closing it, or the other way about."""
@@ -41,11 +44,12 @@ def numbered_lines(
 def data_records(lines: DataFrame, dialect: Csv) -> DataFrame | None:
     """The ``uri`` and ``text`` of the records that follow the first of each file's lines.
 
-    Returns ``None`` if there is a stray quote, since counting quotes would then join wrong lines.
+    Returns ``None`` if that would not be safe: after a stray quote, say, wrong lines would join.
     """
-    turns = has_odd_quotes(F.col("text")).cast("int")
-    lines = materialize_for_session(lines.withColumn("turns", turns))
-    if not _can_be_counted(lines, dialect):
+    text = F.col("text")
+    marks = {"turns": has_odd_quotes(text).cast("int"), "is_unsafe": text.contains(RECORD_END)}
+    lines = materialize_for_session(lines.withColumns(marks))
+    if not _can_be_cut(lines, dialect):
         return None
 
     is_header = (F.col("split") == 0) & (F.row_number().over(_so_far_in_split()) == 1)
@@ -59,7 +63,6 @@ def data_records(lines: DataFrame, dialect: Csv) -> DataFrame | None:
     )
     records = body.where(is_whole).select("uri", "text").union(rejoined.select("uri", "text"))
     # Like Spark's own reader, give plain line breaks for a file that ends its lines in two bytes.
-    text = F.col("text")
     unix_text = F.when(text.endswith("\r"), F.regexp_replace(text, r"\r(\n|\z)", "$1"))
     return records.withColumn("text", unix_text.otherwise(text)).where(F.trim("text") != "")
 
@@ -77,13 +80,13 @@ def _with_turns_so_far(lines: DataFrame) -> DataFrame:
     return started.withColumn("turns_so_far", so_far)
 
 
-def _can_be_counted(lines: DataFrame, dialect: Csv) -> bool:
+def _can_be_cut(lines: DataFrame, dialect: Csv) -> bool:
     """Whether all files have line feeds, and every quote left open begins a value and is closed."""
     separator = rf"\x{{{ord(dialect.separator):x}}}"
     opened = r'"(?:[^"]++|"")*+'
     opens_a_value = rf'\A(?:(?:{opened}"|[^"{separator}]*+){separator})*+{opened}\z'
     openers = _with_turns_so_far(lines.where("turns = 1")).where("turns_so_far % 2 = 1")
     stray = openers.where(~F.col("text").rlike(opens_a_value))
-    per_file = lines.groupBy("uri").agg(F.sum("turns").alias("turns"), F.count("*").alias("lines"))
-    unclosed = per_file.where("turns % 2 = 1 OR lines = 1")
-    return stray.select("uri").union(unclosed.select("uri")).isEmpty()
+    is_unsafe = F.bool_or("is_unsafe") | (F.sum("turns") % 2 == 1) | (F.count("*") == 1)
+    unsafe = lines.groupBy("uri").agg(is_unsafe.alias("is_unsafe")).where("is_unsafe")
+    return stray.select("uri").union(unsafe.select("uri")).isEmpty()

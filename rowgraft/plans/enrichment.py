@@ -175,8 +175,8 @@ class Enrichment:
         tables = {slot: one for slot, one in sources.items() if isinstance(one, TableSource)}
         others = {slot: one for slot, one in sources.items() if slot not in tables}
         families = self._scanned_families(dataset.sparkSession, tables, hops)
-        early, late = _join_order(families)
-        keyed = follow(dataset, hops, then=[family.side_by_side for family in early])
+        narrow, wide, small = _by_size(families)
+        keyed = follow(dataset, hops, then=[family.side_by_side for family in narrow])
 
         def requests(keys: Sequence[str]) -> DataFrame:
             return dataset if set(keys) <= set(dataset.columns) else keyed
@@ -190,9 +190,9 @@ class Enrichment:
         for members in by_family(others):
             kind = type(next(iter(members.values())))
             enriched = kind.attach(enriched, requests(keys_of(members.values())), members)
-        if tasks := tasks_for_growth(dataset, sum(family.width for family in late)):
+        if not wide and (tasks := tasks_for_growth(dataset, sum(one.width for one in small))):
             enriched = enriched.repartition(tasks)
-        for family in late:
+        for family in [*wide, *small]:
             enriched = lookup_join(enriched, *family.side_by_side, requests=requests(family.keys))
         return enriched
 
@@ -225,16 +225,16 @@ class Enrichment:
         return {prefix + name: sql for name, sql in source.values(enriched.schema[slot]).items()}
 
 
-def _join_order(families: Sequence[TableFamily]) -> tuple[list[TableFamily], list[TableFamily]]:
-    """The tables to join along with the crosswalks, and those to join after everything else.
+def _by_size(families: Sequence[TableFamily]) -> tuple[list[TableFamily], ...]:
+    """The large narrow tables, the large wide ones and the small ones, in the order of joining.
 
-    Large, narrow tables share the crosswalks' shuffle. Large, wide ones have the last shuffles,
-    and small ones, which need none, come at the very end.
+    The first share the crosswalks' shuffle, the second have the last shuffles, and the third, which
+    need none, come at the very end.
     """
     small = [family for family in families if fits_broadcast(family.side_by_side.table)]
     large = sorted((one for one in families if one not in small), key=lambda one: one.width)
     narrow = [family for family in large if family.width <= NARROW_COLUMNS]
-    return narrow, [*large[len(narrow) :], *small]
+    return narrow, large[len(narrow) :], small
 
 
 def _targets(hops: Sequence[Hop]) -> list[str]:

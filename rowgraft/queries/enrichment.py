@@ -15,7 +15,7 @@ from rowgraft.plans.enrichment import Enrichment
 from rowgraft.plans.runs import enrich_or_quarantine, enrich_to_files
 from rowgraft.queries.common import baseline, by_area, headline_sources, output_folder, packed
 from rowgraft.session import run_together
-from rowgraft.sources.areas import CENSUS_PREFIX
+from rowgraft.sources.areas import CENSUS_PREFIX, AreaSources
 from rowgraft.sources.extract import Extract
 from rowgraft.sources.timed import VisitSource
 
@@ -33,10 +33,15 @@ def enrich_all_sources(
     The wide result is saved. It is returned with the columns of each theme packed into an array.
     """
     data = Extract(spark, sf_dir)
-    sources = run_together(spark, [data.income, data.crime, data.census])
-    enrichment = Enrichment(sources, [data.hierarchy()], on_missing="report")
     target = output_folder(spark, output, "all-sources") / "enriched"
-    wide = enrich_to_files(enrichment, data.table("cohort"), target)
+    return all_area_variables(data, data.table("cohort"), target)
+
+
+def all_area_variables(areas: AreaSources, records: DataFrame, output: PathLike) -> DataFrame:
+    """The work of :func:`enrich_all_sources`, for the sources of an extract or of a store."""
+    sources = run_together(areas.spark, [areas.income, areas.crime, areas.census])
+    enrichment = Enrichment(sources, [areas.hierarchy()], on_missing="report")
+    wide = enrich_to_files(enrichment, records, output)
     themes = [
         packed(wide.columns, "Income.", "double", "income_cells"),
         packed(wide.columns, "CrimesOutcome.Total-", "bigint", "outcome_totals"),

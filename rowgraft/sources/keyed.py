@@ -154,7 +154,9 @@ class TableFamily:
             parts.append(self._gathered(rows, answers))
         table = union_by_name(parts)
         if len(parts) > 1:
-            table = self._gathered(table, {slot: F.col(slot) for slot in self._sources})
+            # No key comes twice in a part, so there is nothing to combine before the shuffle.
+            by_key = table.repartition(*self._key_names)
+            table = self._gathered(by_key, {slot: F.col(slot) for slot in self._sources})
         is_reused = any(source.reuse for source in self._sources.values())
         return materialize_for_session(table) if is_reused else table
 

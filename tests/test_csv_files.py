@@ -33,7 +33,7 @@ def test_files_are_stacked_by_their_own_headers(spark, tmp_path):
     files = {
         "plain.csv": "a,b,c\n007,2,3\n007,2,3\n",
         "deep/er [2]/re versed%20.csv": 'c,b,a\r\n"x, y",5,4\r\n',
-        "marked.csv": "﻿b,a,,\n8,7,,\n",
+        "marked.csv": "\ufeffb,a,,\n8,7,,\n",
         "blank first line.csv": '\na,c\n9,"two\nlines"\n',
         "only a header.csv": "c,a",
     }
@@ -103,7 +103,8 @@ def test_large_files_with_line_breaks_are_cut_into_the_same_records(spark, tmp_p
 
 
 @pytest.mark.parametrize(
-    ("record", "ending"), [('{},5" pipe', "\n"), ('{},5"', "\n"), ('{},"two\rlines"', "\r")]
+    ("record", "ending"),
+    [('{},5" pipe', "\n"), ('{},5"', "\n"), ('{},"a\rb"', "\r"), ('{},"\uffff\n"', "\n")],
 )
 def test_a_large_file_that_cannot_be_cut_safely_loses_no_record(spark, tmp_path, record, ending):
     write_files(tmp_path, {"f.csv": ending.join(["n,text", *map(record.format, range(100))])})

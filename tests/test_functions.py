@@ -102,7 +102,7 @@ def test_only_plain_decimals_are_numbers(check):
 
 def test_postal_codes(check):
     check(postal.compact_code, {"q1  0AA": "q10AA"})
-    check(postal.cleaned_code, {" q1\t0 aa\n": "Q10AA"})
+    check(postal.cleaned_code, {" q1\t0\u00a0aa\n": "Q10AA"})
     check(
         lambda code: F.array(*postal.postal_geography(code).values()),
         {

@@ -25,7 +25,7 @@ AWKWARD_TEXTS = [
     "both\r\nendings\r\n",
     "\n\nblank lines\n\n",
     "#not a comment",
-    "\ttab no-break",
+    "\ttab\u00a0no-break",
     "Привет 世界 🙂",
     "null",
     " ",
