@@ -18,7 +18,11 @@ CLUSTERS = 8
 
 
 def census_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Sum census counts to lsoa, msoa and district, for datasets that carry only a coarser code."""
+    """Sum census counts to lsoa, msoa and district, for datasets that carry only a coarser code.
+
+    Means and medians cannot be summed and are left out. An output area that straddles a border
+    counts once, on the side with most of its postal codes.
+    """
     data = Extract(spark, sf_dir)
     hierarchy = data.hierarchy()
     measures = data.census_measures()
@@ -26,12 +30,20 @@ def census_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def district_deprivation_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Summarise deprivation per district, weighting each neighbourhood by its residents."""
+    """Summarise deprivation per district, weighting each neighbourhood by its residents.
+
+    This serves datasets that name only a district. As a mean hides pockets of poverty, it also
+    gives the share of neighbourhoods in the worst decile, and the worst of them.
+    """
     return summarise_districts(neighbourhoods(Extract(spark, sf_dir)))
 
 
 def area_clusters(spark: SparkSession, sf_dir: str, output: PathLike | None = None) -> DataFrame:
-    """Save a classification of output areas by tenure, household and qualification shares."""
+    """Save a classification of output areas by tenure, household and qualification shares.
+
+    One of eight k-means groups can stand in a model for dozens of correlated census columns. The
+    group numbers have no order.
+    """
     shares = census_shares(Extract(spark, sf_dir).census_rows(), CLUSTER_FILES)
     target = output_folder(spark, output, "clusters") / "area_clusters"
     return save_output(cluster_areas(shares, CLUSTERS), target)
@@ -40,7 +52,11 @@ def area_clusters(spark: SparkSession, sf_dir: str, output: PathLike | None = No
 def impute_area_income(
     spark: SparkSession, sf_dir: str, output: PathLike | None = None
 ) -> DataFrame:
-    """Save an income source whose gaps are filled from the deprivation of the area's lsoas."""
+    """Save an income source whose gaps are filled from the deprivation of the area's lsoas.
+
+    This keeps the records of unpublished areas in an analysis. Published figures are never changed,
+    and ``imputed`` marks the estimates.
+    """
     data = Extract(spark, sf_dir)
     scores = [f"{domain}_score" for domain in DOMAINS]
     members = data.hierarchy().mapping("lsoa", "msoa").dropna()

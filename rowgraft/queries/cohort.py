@@ -35,7 +35,11 @@ RISK_BOOKKEEPING = ("record_id", "split", "readmitted")
 
 
 def cohort_by_deprivation_decile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give the size, age, area income, outcome rate and baseline pressure of each decile."""
+    """Give the size, age, area income, outcome rate and baseline pressure of each decile.
+
+    This is the descriptive table that opens a study report. Means are over records and skip nulls,
+    and records without a decile form a row of their own.
+    """
     data = Extract(spark, sf_dir)
     decile = data.deprivation().select("imd_decile")
     enriched = enriched_cohort(data, decile, total_income(data), baseline(data))
@@ -50,7 +54,11 @@ def cohort_by_deprivation_decile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cohort_income_quintiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Band the records into fifths by area income, 1 being the poorest. Ties share a fifth."""
+    """Band the records into fifths by area income, 1 being the poorest. Ties share a fifth.
+
+    The fifths are those of this cohort, not of the country, which gives groups of like size to
+    compare. Records without an income get no band.
+    """
     data = Extract(spark, sf_dir)
     enriched = enriched_cohort(data, total_income(data))
     incomes = materialize(enriched.select("record_id", "msoa", "total_income"))
@@ -81,7 +89,11 @@ def cohort_raking_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_people_per_area(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimate the different people in each msoa, in each district and overall."""
+    """Estimate the different people in each msoa, in each district and overall.
+
+    Records overstate an area's sample when people return. ``records`` is exact; ``people`` has a
+    standard error of under 1%.
+    """
     data = Extract(spark, sf_dir)
     levels = ("msoa", "lad")
     placed = derive_keys(data.table("cohort"), levels, [data.hierarchy()])
@@ -89,7 +101,11 @@ def approx_people_per_area(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_measure_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimate the spread of systolic readings by the decile of each person's first record."""
+    """Estimate the spread of systolic readings by the decile of each person's first record.
+
+    Unlike a mean, these quantiles are hardly moved by entry errors such as 0 and 999. Readings of
+    people without a decile form a row of their own.
+    """
     data = Extract(spark, sf_dir)
     identified = data.table("cohort").dropna(subset="identifier")
     homes = identified.groupBy("identifier").agg(F.min_by("pc", "record_id").alias("pc"))
@@ -103,7 +119,11 @@ def approx_measure_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 def readmission_risk_model(
     spark: SparkSession, sf_dir: str, output: PathLike | None = None
 ) -> DataFrame:
-    """Learn readmission from the labelled records before 2018, save the model, and score all."""
+    """Learn readmission from the labelled records before 2018, save the model, and score all.
+
+    It shows how much area variables and a baseline reading can predict. Later records are marked
+    ``test`` in ``split`` and never learned from, so they give an honest measure of the model.
+    """
     records = materialize(risk_features(Extract(spark, sf_dir)))
     features = records.drop(*RISK_BOOKKEEPING).columns
     model = fit_risk_model(records.where("split = 'train'"), features, "readmitted")

@@ -17,7 +17,11 @@ SEARCH_RADIUS_METRES = 500
 
 
 def typed_incidents(spark: SparkSession, sf_dir: str, output: PathLike | None = None) -> DataFrame:
-    """Save street crimes and outcomes with real dates, one table each, and return both stacked."""
+    """Save street crimes and outcomes with real dates, one table each, and return both stacked.
+
+    Dated incidents can serve as events for lookups in time. A malformed month becomes null and is
+    marked in ``bad_month``; no row is dropped.
+    """
     data = Extract(spark, sf_dir)
     folder = output_folder(spark, output, "typed-incidents")
     saved = {
@@ -30,38 +34,61 @@ def typed_incidents(spark: SparkSession, sf_dir: str, output: PathLike | None =
 def typed_stop_searches(
     spark: SparkSession, sf_dir: str, output: PathLike | None = None
 ) -> DataFrame:
-    """Save the searches with their local day and their UTC time, read from text with an offset."""
+    """Save the searches with their local day and their UTC time, read from text with an offset.
+
+    The day suits daily counts, and the UTC time orders searches across clock changes. Both are null
+    for an impossible date.
+    """
     typed = type_stop_searches(Extract(spark, sf_dir).police_rows(STOP_AND_SEARCH))
     return save_output(typed, output_folder(spark, output, "typed-searches") / "stop_searches")
 
 
 def crime_counts_long(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count street crime per lsoa, year and tidy type label, showing the reports without an id."""
+    """Count street crime per lsoa, year and tidy type label, showing the reports without an id.
+
+    This suits charts and filters better than the wide source does. ``without_id`` shows how much
+    that source leaves out, since some types never have an id.
+    """
     return crime.labelled_counts(Extract(spark, sf_dir).police_rows(STREET))
 
 
 def crime_rates_by_level(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give yearly street crime per 1,000 residents by neighbourhood, by district and overall."""
+    """Give yearly street crime per 1,000 residents by neighbourhood, by district and overall.
+
+    Rates make areas of different size comparable. Only neighbourhoods with known residents take
+    part, so that each year adds up to the same total at every level.
+    """
     data = Extract(spark, sf_dir)
     yearly = materialize(crime.yearly_incidents(data.police_rows(STREET)))
     return crime.rates_by_level(yearly, neighbourhoods(data))
 
 
 def top_crime_areas(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Find each district's five neighbourhoods with the most street crime in each year."""
+    """Find each district's five neighbourhoods with the most street crime in each year.
+
+    ``district_share`` shows how concentrated a district's crime is. Ties go to the smaller code.
+    """
     data = Extract(spark, sf_dir)
     yearly = crime.yearly_incidents(data.police_rows(STREET))
     return crime.top_areas(yearly, neighbourhoods(data), TOP_PLACES)
 
 
 def crime_latest_outcome(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give every identified crime its latest outcome and the months that took."""
+    """Give every identified crime its latest outcome and the months that took.
+
+    The status in the street files is only that at the time of filing. One row per crime id, with
+    ``outcome_rows`` of 0 where nothing has followed.
+    """
     data = Extract(spark, sf_dir)
     return crime.latest_outcomes(data.police_rows(STREET), data.police_rows(OUTCOMES))
 
 
 def repeated_crime_id_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List the ids that come more than once in a family, and so count more than once."""
+    """List the ids that come more than once in a family, and so count more than once.
+
+    The numbers of different months, areas and kinds tell a row that was delivered twice from an id
+    that was used again.
+    """
     data = Extract(spark, sf_dir)
     reports = {
         family.marker: crime.repeated_ids(data.police_rows(family), family.category)
@@ -73,7 +100,11 @@ def repeated_crime_id_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stop_search_area_source(
     spark: SparkSession, sf_dir: str, output: PathLike | None = None
 ) -> DataFrame:
-    """Save yearly search counts per lsoa, taking the lsoa of the nearest incident within 500 m."""
+    """Save yearly search counts per lsoa, taking the lsoa of the nearest incident within 500 m.
+
+    The search files have coordinates but no area code, so they could not be a source otherwise.
+    Searches that cannot be placed are counted under a null lsoa.
+    """
     data = Extract(spark, sf_dir)
     searches, incidents = data.police_rows(STOP_AND_SEARCH), data.police_rows(STREET)
     counts = crime.searches_by_area(searches, incidents, SEARCH_RADIUS_METRES)

@@ -52,7 +52,11 @@ def all_area_variables(areas: AreaSources, records: DataFrame, output: PathLike)
 
 
 def enrich_income(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Attach the 16 income measures of each record's msoa."""
+    """Attach the 16 income measures of each record's msoa.
+
+    These are four kinds of household income, each with its confidence limits, and stand in for the
+    personal income that studies rarely have. One row per record.
+    """
     data = Extract(spark, sf_dir)
     income = data.income()
     enriched = by_area(data, income).apply(data.table("cohort"))
@@ -60,7 +64,11 @@ def enrich_income(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def enrich_deprivation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Attach all 53 deprivation measures of each record's lsoa."""
+    """Attach all 53 deprivation measures of each record's lsoa.
+
+    For studies that need the single domains, such as health or education, and not just the overall
+    score. One row per record; a withheld measure is null on its own.
+    """
     data = Extract(spark, sf_dir)
     deprivation = data.deprivation("everything")
     enriched = by_area(data, deprivation).apply(data.table("cohort"))
@@ -68,7 +76,11 @@ def enrich_deprivation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def enrich_crime(spark: SparkSession, sf_dir: str, output: PathLike | None = None) -> DataFrame:
-    """Attach yearly outcome and street crime counts. Saved wide, returned as two arrays."""
+    """Attach yearly outcome and street crime counts. Saved wide, returned as two arrays.
+
+    Each array has the counts by category and year, then the yearly totals. A 0 means that the area
+    had no such case; nulls mean that the police files do not know the area at all.
+    """
     data = Extract(spark, sf_dir)
     enrichment = Enrichment(data.crime(), [data.hierarchy()], on_missing="report")
     target = output_folder(spark, output, "crime") / "enriched"
@@ -82,7 +94,11 @@ def enrich_crime(spark: SparkSession, sf_dir: str, output: PathLike | None = Non
 
 
 def enrich_census(spark: SparkSession, sf_dir: str, output: PathLike | None = None) -> DataFrame:
-    """Attach all census tables to the address register. Saved wide, returned as one array."""
+    """Attach all census tables to the address register. Saved wide, returned as one array.
+
+    Enriching the register once serves every study that links to it. ``tables_matched`` tells an
+    area that some files lack from one whose figures were withheld.
+    """
     data = Extract(spark, sf_dir)
     enrichment = Enrichment(
         data.census(), [data.hierarchy()], on_missing="report", match_count="tables_matched"
@@ -94,7 +110,11 @@ def enrich_census(spark: SparkSession, sf_dir: str, output: PathLike | None = No
 
 
 def enrich_strict(spark: SparkSession, sf_dir: str, output: PathLike | None = None) -> DataFrame:
-    """Enrich only the records that can be placed in an area, and quarantine the others."""
+    """Enrich only the records that can be placed in an area, and quarantine the others.
+
+    For analyses that must not mistake a mistyped postal code for an area without data. A placed
+    record stays even if a source lacks its area. Saves ``enriched`` and ``quarantine``.
+    """
     data = Extract(spark, sf_dir)
     folder = output_folder(spark, output, "strict")
     enrichment = by_area(data, *headline_sources(data), on_missing="fail")
@@ -105,7 +125,11 @@ def enrich_strict(spark: SparkSession, sf_dir: str, output: PathLike | None = No
 
 
 def enrich_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Try a filtered enrichment on the first records only. The filter may leave fewer of them."""
+    """Try a filtered enrichment on the first records only. The filter may leave fewer of them.
+
+    This shows wrong keys, names or filters before the whole cohort is paid for. The first records
+    are those with the smallest ``record_id``.
+    """
     data = Extract(spark, sf_dir)
     enrichment = by_area(
         data, *headline_sources(data), transform=lambda rows: rows.dropna(subset="total_income")
@@ -117,7 +141,11 @@ def enrich_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
 def enrich_study_extract(
     spark: SparkSession, sf_dir: str, output: PathLike | None = None
 ) -> DataFrame:
-    """Build and save an analysis table: area variables, plus baseline and follow-up readings."""
+    """Build and save an analysis table: area variables, plus baseline and follow-up readings.
+
+    The baseline is the last visit before the index date, and the follow-up the first that comes
+    over 30 days after it. The saved table keeps all cohort columns.
+    """
     data = Extract(spark, sf_dir)
     cohort = data.table("cohort")
     before = baseline(data)
@@ -133,13 +161,21 @@ def enrich_study_extract(
 
 
 def enrich_post_transform(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List the domains in which each record's area is among the most deprived."""
+    """List the domains in which each record's area is among the most deprived.
+
+    It shows a ``transform`` that changes the shape of the result: a record gives one row for each
+    watched domain in the worst three deciles, and so may give none.
+    """
     data = Extract(spark, sf_dir)
     return by_area(data, data.deprivation(), transform=_worst_domains).apply(data.table("cohort"))
 
 
 def enrich_repaired_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Enrich after removing white space and lower case from postal codes, marking the repairs."""
+    """Enrich after removing white space and lower case from postal codes, marking the repairs.
+
+    Many codes that match nothing as typed are real ones with a space or in lower case. Comparing
+    the ``repaired`` records with the others shows whether leaving them out would bias a study.
+    """
     data = Extract(spark, sf_dir)
     typed = data.table("cohort").withColumnRenamed("pc", "typed_pc")
     cleaned = typed.withColumn("pc", cleaned_code(F.col("typed_pc")))

@@ -13,7 +13,11 @@ from rowgraft.sources.extract import Extract, census_table_name
 
 
 def derive_area_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Add all four area codes to each record, straight from the row of its postal code."""
+    """Add all four area codes to each record, straight from the row of its postal code.
+
+    With these a dataset can be grouped by area, or shared without its postal codes. Going straight
+    to each level keeps an output area that straddles two districts from being ambiguous.
+    """
     data = Extract(spark, sf_dir)
     hierarchy = data.hierarchy()
     keyed = derive_keys(data.table("cohort"), hierarchy.levels, [hierarchy])
@@ -21,7 +25,11 @@ def derive_area_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def derive_keys_from_area(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Enrich incidents that carry only an lsoa. A coarser code that is ambiguous gives null."""
+    """Enrich incidents that carry only an lsoa. A coarser code that is ambiguous gives null.
+
+    Deprivation is joined on the lsoa itself, and income through the msoa that contains it. Every
+    incident row stays, repeated ones too.
+    """
     data = Extract(spark, sf_dir)
     crosswalks = [data.hierarchy(on_conflict="set_aside")]
     incidents = data.table("street_crimes").withColumnRenamed("lsoa_code", "lsoa")
@@ -32,7 +40,11 @@ def derive_keys_from_area(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def derive_keys_multihop(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Reach area income from a reading's identifier, by way of address, postal code and msoa."""
+    """Reach area income from a reading's identifier, by way of address, postal code and msoa.
+
+    The route is found from the crosswalks alone. A person with several addresses is set aside, and
+    where the route breaks off the keys reached so far stay. One row per reading.
+    """
     data = Extract(spark, sf_dir)
     crosswalks = [data.hierarchy(), *data.registers(on_conflict="set_aside")]
     enrichment = Enrichment(total_income(data).unprefixed(), crosswalks, on_missing="report")
@@ -41,12 +53,20 @@ def derive_keys_multihop(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def map_hierarchy(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List every pair of a finer and a coarser code that share a row of the hierarchy."""
+    """List every pair of a finer and a coarser code that share a row of the hierarchy.
+
+    This long table lets other tools translate between any two levels. A code that lies in two
+    coarser areas has a row for each, and one that lies in none has a null ``to_code``.
+    """
     return Extract(spark, sf_dir).hierarchy().all_mappings()
 
 
 def map_peer_identifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Translate to the registry number and back; the way back is open for one-to-one links only."""
+    """Translate to the registry number and back; the way back is open for one-to-one links only.
+
+    Before linking to the register, this shows which records can be linked safely: those whose
+    ``back_identifier`` is filled. One row per record.
+    """
     data = Extract(spark, sf_dir)
     links, _ = data.registers(on_conflict="set_aside")
     records = data.table("cohort").select("record_id", "identifier")
@@ -57,7 +77,11 @@ def map_peer_identifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def lookup_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fetch only the census rows of the output areas that the cohort lives in."""
+    """Fetch only the census rows of the output areas that the cohort lives in.
+
+    This is the part of the census that a study needs to keep or pass on. Each row comes once,
+    however many records ask for it.
+    """
     data = Extract(spark, sf_dir)
     requests = data.hierarchy().translate(distinct_keys(data.table("cohort"), "pc"), "pc", "oa")
     rows = requested_rows(data.census_rows(), requests, "oa")
@@ -65,14 +89,21 @@ def lookup_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def distinct_lookup_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List the different postal codes, exactly as typed, that are neither null nor empty."""
+    """List the different postal codes, exactly as typed, that are neither null nor empty.
+
+    This is all that an outside provider needs to be sent in order to answer for the cohort.
+    """
     return distinct_keys(Extract(spark, sf_dir).table("cohort"), "pc", drop_empty=True)
 
 
 def identifier_groups(
     spark: SparkSession, sf_dir: str, output: PathLike | None = None
 ) -> DataFrame:
-    """Save a crosswalk that gives one key to all identifiers linked by shared registry numbers."""
+    """Save a crosswalk that gives one key to all identifiers linked by shared registry numbers.
+
+    A person who was registered several times would otherwise count as several people. Links are
+    followed through chains of any length, and the smallest identifier names the group.
+    """
     links = Extract(spark, sf_dir).table("person_links")
     groups = linked_groups(links, "identifier", "registry_no")
     crosswalk = groups.withColumnRenamed("group", "group_identifier")

@@ -25,7 +25,10 @@ CATCH_ALL_SHARE = 0.0075
 
 
 def missing_key_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count the records that lack each key of a typical run, derived keys and anchors included."""
+    """Count the records that lack each key of a typical run, derived keys and anchors included.
+
+    These are the records that would stop a strict run. One row per source and key column.
+    """
     data = Extract(spark, sf_dir)
     sources = [
         data.residents().named("census"),
@@ -39,7 +42,11 @@ def missing_key_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def duplicate_key_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Name the keys whose person links, or readings on the index date, would multiply records."""
+    """Name the keys whose person links, or readings on the index date, would multiply records.
+
+    Either table would be refused as a keyed source because of these. Repeated keys that no record
+    asks for are left out.
+    """
     data = Extract(spark, sf_dir)
     cohort = data.table("cohort").withColumnRenamed("ref_date", "key_date")
     readings = data.table("measurements").withColumnRenamed("measured_on", "key_date")
@@ -52,7 +59,10 @@ def duplicate_key_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def lookup_size_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Compare the rows that the cohort requests from three tables with the rows they return."""
+    """Compare the rows that the cohort requests from three tables with the rows they return.
+
+    More rows back than were asked for is the quickest sign that a table is not keyed as supposed.
+    """
     data = Extract(spark, sf_dir)
     cohort = data.table("cohort")
     keyed_tables = {
@@ -68,14 +78,21 @@ def lookup_size_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def crosswalk_conflict_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List every key of every crosswalk that has several targets, and so would be set aside."""
+    """List every key of every crosswalk that has several targets, and so would be set aside.
+
+    Unlike the few examples in a run's log, this is the whole list to send to a register's keeper.
+    """
     data = Extract(spark, sf_dir)
     crosswalks = [data.hierarchy(), *data.registers()]
     return stack_labelled({one.name: one.conflicts() for one in crosswalks}, "crosswalk")
 
 
 def source_coverage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count, per district, the records whose area occurs in each source."""
+    """Count, per district, the records whose area occurs in each source.
+
+    Open data often covers only part of the country, and gaps that follow district borders would
+    bias an analysis. Records that cannot be placed are counted under a null district.
+    """
     data = Extract(spark, sf_dir)
     census = data.census_rows()
     every_file = census.agg(F.count_distinct("file_name")).scalar()
@@ -98,7 +115,11 @@ def source_coverage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_frequent_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Spot catch-all postal codes and area codes: all on 1% of the rows, and none below 0.5%."""
+    """Spot catch-all postal codes and area codes: all on 1% of the rows, and none below 0.5%.
+
+    A default code, such as a hospital's own, gives many people the variables of an area that they
+    do not live in. The counts are estimates from one scan.
+    """
     data = Extract(spark, sf_dir)
     keys = {"cohort": "pc", "street_crimes": "lsoa_code"}
     found = {
@@ -108,7 +129,11 @@ def approx_frequent_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def typed_measurements(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Convert the weights entered as text, and show the text that would not convert."""
+    """Convert the weights entered as text, and show the text that would not convert.
+
+    Averages pass over such text in silence. Here every reading keeps its row, with a ``status`` of
+    ``ok``, ``missing`` or ``rejected``.
+    """
     entered = F.col("weight_kg")
     status = number_status(entered)
     return Extract(spark, sf_dir).table("measurements").select(
@@ -122,14 +147,21 @@ def typed_measurements(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def header_check_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Tell whether each file's headers give usable short names under each naming rule."""
+    """Tell whether each file's headers give usable short names under each naming rule.
+
+    A load stops at names that repeat or are too long. This finds all such files at once, from their
+    headers alone.
+    """
     data = Extract(spark, sf_dir)
     kept = data.census_headers().unionByName(data.deprivation_headers())
     return headers.header_report(kept, [DEPRIVATION_RULE, CENSUS_RULE], by="file_name")
 
 
 def data_dictionary(spark: SparkSession, sf_dir: str, output: PathLike | None = None) -> DataFrame:
-    """Save the dictionary from published census and deprivation headers to their column names."""
+    """Save the dictionary from published census and deprivation headers to their column names.
+
+    The columns are named by initials, which mean nothing to an analyst without this table.
+    """
     data = Extract(spark, sf_dir)
     census = headers.data_dictionary(data.census_headers(), CENSUS_RULE)
     deprivation = headers.data_dictionary(data.deprivation_headers(), DEPRIVATION_RULE)

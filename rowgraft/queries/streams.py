@@ -23,13 +23,20 @@ from rowgraft.streaming.summaries import LatestVisits, RunningSummary
 
 
 def area_variables(data: Extract, records: DataFrame, output: PathLike) -> StreamJob:
-    """Append each record with its area's income, deprivation score and number of residents."""
+    """Append each record with its area's income, deprivation score and number of residents.
+
+    Records are thus ready for analysis while recruitment goes on. Those that cannot be placed stay,
+    with nulls.
+    """
     enrichment = by_area(data, *headline_sources(data), data.residents())
     return enrich_stream(records, enrichment, AppendTable(data.spark, output))
 
 
 def deprived_records_csv(data: Extract, records: DataFrame, output: PathLike) -> StreamJob:
-    """Append the records from the most deprived deciles to a folder of headed CSV files."""
+    """Append the records from the most deprived deciles to a folder of headed CSV files.
+
+    This feeds tools that read only CSV, without the whole result ever being held at once.
+    """
     enrichment = by_area(
         data,
         data.deprivation().select(imd="imd_score", imd_decile="imd_decile"),
@@ -39,18 +46,27 @@ def deprived_records_csv(data: Extract, records: DataFrame, output: PathLike) ->
 
 
 def last_visit_in_period(data: Extract, records: DataFrame, output: PathLike) -> StreamJob:
-    """Append each record with the diastolic pressure at the last visit in its own period."""
+    """Append each record with the diastolic pressure at the last visit in its own period.
+
+    The readings are reduced to visits once, and each batch is looked up in those.
+    """
     source = VisitSource("visit", data.readings("diastolic"), OWN_PERIOD)
     return enrich_stream(records, by_area(data, source), AppendTable(data.spark, output))
 
 
 def key_quarantine(data: Extract, records: DataFrame, output: PathLike) -> StreamJob:
-    """Divert the records that cannot be placed in an lsoa. The result is the counts per site."""
+    """Divert the records that cannot be placed in an lsoa. The result is the counts per site.
+
+    The counts show early which site is sending bad postal codes, while it can still correct them.
+    """
     return KeyGate(output, data.hierarchy(), "pc", "lsoa", count_by="site_code").job(records)
 
 
 def yearly_crime_counts(raw_street: DataFrame, output: PathLike) -> StreamJob:
-    """Keep the identified incidents per lsoa, crime type as written, and year up to date."""
+    """Keep the identified incidents per lsoa, crime type as written, and year up to date.
+
+    Forces file some incidents months late. These are added to their own year whenever they come.
+    """
     keys = ["lsoa", "crime_type", "year"]
     dated = raw_street.withColumn("year", leading_year(F.col("month"))).dropna(subset=keys)
     summary = RunningSummary(raw_street.sparkSession, output, keys, {"incidents": count("count")})
@@ -58,14 +74,20 @@ def yearly_crime_counts(raw_street: DataFrame, output: PathLike) -> StreamJob:
 
 
 def latest_measures(readings: DataFrame, output: PathLike) -> StreamJob:
-    """Keep one row per person with both pressures at their latest visit."""
+    """Keep one row per person with both pressures at their latest visit.
+
+    The result is a keyed source of current values that needs no scan of the whole history.
+    """
     pressures = ["systolic", "diastolic"]
     latest = LatestVisits(readings.sparkSession, output, "identifier", "measured_on", pressures)
     return latest.job(readings.select("identifier", "measured_on", *pressures))
 
 
 def district_monthly_measures(data: Extract, readings: DataFrame, output: PathLike) -> StreamJob:
-    """Keep monthly systolic pressure per district of residence. Unplaced people get a null one."""
+    """Keep monthly systolic pressure per district of residence. Unplaced people get a null one.
+
+    The feed carries only identifiers, so each batch is placed by way of address and postal code.
+    """
     crosswalks = [data.hierarchy(), *data.registers(on_conflict="set_aside")]
     month_start = F.trunc("measured_on", "month").alias("month_start")
     dated = readings.select("identifier", month_start, "systolic").dropna(subset="month_start")

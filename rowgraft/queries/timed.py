@@ -33,50 +33,79 @@ EXPOSURE_MONTHS = 12
 
 
 def timed_any(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Attach the person's latest visit, whatever its date."""
+    """Attach the person's latest visit, whatever its date.
+
+    This is the person's current state, so all their records get the same one.
+    """
     return _systolic_visit(spark, sf_dir, ANY_TIME)
 
 
 def timed_before(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Attach the baseline: the last visit strictly before the index date."""
+    """Attach the baseline: the last visit strictly before the index date.
+
+    A visit on the index date itself is left out, as it may already reflect the event under study.
+    """
     return _systolic_visit(spark, sf_dir, BEFORE_INDEX_DATE)
 
 
 def timed_after(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Attach the last visit, not the next, that is over 30 days after the index date."""
+    """Attach the last visit, not the next, that is over 30 days after the index date.
+
+    This is the long-term outcome. The delay keeps out readings from the acute phase.
+    """
     return _systolic_visit(spark, sf_dir, replace(AFTER_INDEX_DATE, delay=DELAY_DAYS))
 
 
 def timed_between(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Attach the last visit in the record's period, with both ends moved 30 days later."""
+    """Attach the last visit in the record's period, with both ends moved 30 days later.
+
+    The shift allows for an effect that takes time to show. Both ends count, and a period that ends
+    before it begins holds no visit.
+    """
     return _systolic_visit(spark, sf_dir, replace(OWN_PERIOD, delay=DELAY_DAYS))
 
 
 def timed_outside(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Attach the last visit outside the record's period. The delay has no effect in this mode."""
+    """Attach the last visit outside the record's period. The delay has no effect in this mode.
+
+    This gives a reading to compare with from when the person was not under observation.
+    """
     return _systolic_visit(spark, sf_dir, replace(OUTSIDE_OWN_PERIOD, delay=DELAY_DAYS))
 
 
 def timed_composite_entity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Attach the next visit after the index date at the record's own site."""
+    """Attach the next visit after the index date at the record's own site.
+
+    Sites may measure differently, so readings taken elsewhere are passed over.
+    """
     entity = ("identifier", "site_code")
     return _systolic_visit(spark, sf_dir, AFTER_INDEX_DATE, first=True, entity=entity)
 
 
 def timed_known_at_anchor(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Attach the baseline as it was known on the index date, without rows that arrived later."""
+    """Attach the baseline as it was known on the index date, without rows that arrived later.
+
+    A model that is to predict on that date must not learn from rows that were entered afterwards.
+    """
     return _systolic_visit(spark, sf_dir, BEFORE_INDEX_DATE, received="received_at")
 
 
 def timed_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Attach both pressures and the weight, held as text, of the last visit by the index date."""
+    """Attach both pressures and the weight, held as text, of the last visit by the index date.
+
+    One date is chosen for all three, so that they belong together. A variable with no usable value
+    that day is null, and is not taken from an earlier visit.
+    """
     data = Extract(spark, sf_dir)
     readings = data.readings("systolic", "diastolic", "weight_kg")
     return _attached(data, VisitSource("visit", readings, replace(BEFORE_INDEX_DATE, delay=1)))
 
 
 def timed_last_arrival(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Attach the readings that were the last to arrive before the index date, to the second."""
+    """Attach the readings that were the last to arrive before the index date, to the second.
+
+    This is the newest entry that staff would have seen, which need not be the newest measurement.
+    """
     data = Extract(spark, sf_dir)
     arrivals = Events(data.table("measurements"), "identifier", "received_at", ["systolic"])
     attached = _attached(data, VisitSource("arrival", arrivals, BEFORE_INDEX_DATE))
@@ -84,7 +113,11 @@ def timed_last_arrival(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def timed_first_presence(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give each record five rows: its earliest qualifying visit under each time mode."""
+    """Give each record five rows: its earliest qualifying visit under each time mode.
+
+    These mark onsets, such as the first visit ever, the first in the period, and the next after the
+    index date.
+    """
     data = Extract(spark, sf_dir)
     readings = data.readings("systolic")
     sources = [VisitSource(window.mode, readings, window, first=True) for window in EVERY_MODE]
@@ -92,7 +125,11 @@ def timed_first_presence(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def timed_delay_series(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give each record a row per landmark around its index date, with the last visit before it."""
+    """Give each record a row per landmark around its index date, with the last visit before it.
+
+    This lines up people with irregular visits on a common time axis, from a year before to a year
+    after. ``cutoff`` is the landmark's date.
+    """
     data = Extract(spark, sf_dir)
     landmarks = [
         F.struct(
@@ -107,7 +144,11 @@ def timed_delay_series(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def timed_custom_aggregate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Attach counts, extremes and the mean of all systolic readings in the record's period."""
+    """Attach counts, extremes and the mean of all systolic readings in the record's period.
+
+    These describe the whole period rather than one visit. Every row weighs the same, and a reading
+    counts for each record whose period holds it.
+    """
     data = Extract(spark, sf_dir)
     aggregates = {
         "readings": agg.count(),
@@ -121,7 +162,11 @@ def timed_custom_aggregate(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def timed_aggregate_by_mode(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give each record five rows: the number and mean of its readings under each time mode."""
+    """Give each record five rows: the number and mean of its readings under each time mode.
+
+    Side by side, they compare a person's level before and after the index date, and inside and
+    outside the period.
+    """
     data = Extract(spark, sf_dir)
     readings = data.readings()
     aggregates = {"readings": agg.count(), "avg_systolic": agg.mean("systolic")}
@@ -130,7 +175,11 @@ def timed_aggregate_by_mode(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def timed_area_crime_exposure(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count the crime in the record's lsoa in the twelve calendar months before its index month."""
+    """Count the crime in the record's lsoa in the twelve calendar months before its index month.
+
+    Unlike a calendar year's count, this holds nothing from after the index date. ``reports`` are
+    all rows with a valid month, and ``incidents`` those of them that have an id.
+    """
     data = Extract(spark, sf_dir)
     reports = data.police_rows(STREET).withColumn("day", month_start(F.col("month")))
     index_month = F.trunc("ref_date", "month")

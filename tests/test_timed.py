@@ -167,6 +167,16 @@ def test_period_aggregates_equal_a_brute_force_search(table, modes):
             assert answer(record, source) == pytest.approx(expected), source.name
 
 
+def test_callers_can_define_their_own_aggregates(table):
+    rows = [(1, january(day), code) for day, code in [(2, "z"), (9, "b"), (20, "c"), (29, "a")]]
+    visits = Events(table("id int, day date, code string", *rows), "id", "day")
+    latest = agg.Part(F.max(F.struct("day", "code")), agg.MAX)
+    last_code = agg.Aggregate([latest], finish=lambda visit: visit["code"])
+    source = PeriodSource("s", visits, window("between"), {"last_code": last_code}, prefix=False)
+    records = table("id int, begin_date date, end_date date", (1, january(1), january(28)))
+    assert Enrichment(source).apply(records).first().last_code == "c"
+
+
 @pytest.mark.parametrize("kind", ["date", "timestamp_ntz"])
 def test_rows_that_arrive_later_do_not_change_the_baseline(table, kind):
     arrivals = [(1, 1, 10), (5, 5, 20), (5, 8, 40), (2, 9, 99), (7, 12, 70)]
