@@ -90,6 +90,12 @@ def salt_hot_keys(
     )
 
 
+def spread(rows: DataFrame, tasks: int) -> DataFrame:
+    """Deal rows out over some tasks by their values, so that a repeated task deals the same way."""
+    exact = _exact_columns(rows)
+    return rows.repartition(tasks, *map(column, exact)) if exact else rows
+
+
 def _hot_keys_by_salts(requests: DataFrame, fingerprint: Column) -> dict[int, list[int]]:
     """The hot keys, by the power of two that brings each down to half of a task's fair share."""
     half_shares = 2 * shuffle_partitions(requests.sparkSession)
@@ -109,9 +115,9 @@ def _scatter(dataset: DataFrame, keys: Sequence[str]) -> Column:
     separates even identical rows. Unlike a random number it is the same when a lost task is run
     again, so no row is dropped or doubled.
     """
-    others = [
-        column(field.name)
-        for field in dataset.schema
-        if field.name not in keys and isinstance(field.dataType, _EXACT_TYPES)
-    ]
+    others = [column(name) for name in _exact_columns(dataset) if name not in keys]
     return F.hash(F.spark_partition_id(), *others[:1])
+
+
+def _exact_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]

@@ -18,6 +18,7 @@ from rowgraft.io.scratch import materialize
 from rowgraft.operators import checks
 from rowgraft.operators.joins import lookup_join
 from rowgraft.operators.sizes import fits_broadcast, tasks_for_growth
+from rowgraft.operators.skew import spread
 from rowgraft.plans.routes import Hop, derivable_keys, find_hops, follow
 from rowgraft.session import run_together
 from rowgraft.sources.base import Source, SourceGroup, by_family, expand, keys_of
@@ -191,7 +192,7 @@ class Enrichment:
             kind = type(next(iter(members.values())))
             enriched = kind.attach(enriched, requests(keys_of(members.values())), members)
         if not wide and (tasks := tasks_for_growth(dataset, sum(one.width for one in small))):
-            enriched = enriched.repartition(tasks)
+            enriched = spread(enriched, tasks)
         for family in [*wide, *small]:
             enriched = lookup_join(enriched, *family.side_by_side, requests=requests(family.keys))
         return enriched

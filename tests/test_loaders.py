@@ -6,6 +6,7 @@ from rowgraft import Enrichment, Store, StoredAreas, compile_sources
 from rowgraft.errors import ConfigurationError, InputError, OutputError
 from rowgraft.io.batches import UpsertTable
 from rowgraft.io.tables import FINISHED_MARKER
+from rowgraft.loaders.area_lookup import LOOKUP_TABLE
 from rowgraft.loaders.compile_all import LOAD_JOBS, NAMESPACES
 from rowgraft.loaders.police import STREET, route_files
 from rowgraft.loaders.refresh import YearlyTotals
@@ -20,7 +21,7 @@ from tests.files import (
 )
 
 ROW_COUNTS = [
-    ("public", "postcode_lookup11", 2),
+    (*LOOKUP_TABLE.split("."), 2),
     ("public", "indexmultipledeprivation", 1),
     ("census2011", "homes", 1),
     ("census2011", "pets", 2),
