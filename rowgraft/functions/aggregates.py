@@ -4,13 +4,15 @@ Period sources compute them per day and merge the days of a period. Running summ
 them per batch and merge the batches. Neither has to look at a raw row twice.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rowgraft.functions.names import column
+
 
 class Merge(NamedTuple):
     """How partial results combine, ``down`` the rows of a column or ``across`` two columns."""
@@ -87,15 +89,18 @@ def standard_deviation(value: Column | str) -> Aggregate:
 
 
 class PartColumns:
-    """The columns in which the parts of some aggregates are kept until they are finished."""
+    """The columns in which the parts of some aggregates are kept until they are finished.
+
+    A sole part has its aggregate's name. Several are named ``<name>_part_1`` and so on.
+    """
 
-    def __init__(self, aggregates: Iterable[Aggregate]):
-        self._columns = {
-            aggregate: {
-                f"_part_{position}_{index}": part for index, part in enumerate(aggregate.parts)
+    def __init__(self, aggregates: Mapping[str, Aggregate]):
+        self._columns: dict[Aggregate, dict[str, Part]] = {}
+        for name, aggregate in aggregates.items():
+            self._columns[aggregate] = {
+                name if len(aggregate.parts) == 1 else f"{name}_part_{number}": part
+                for number, part in enumerate(aggregate.parts, start=1)
             }
-            for position, aggregate in enumerate(dict.fromkeys(aggregates))
-        }
 
     @property
     def names(self) -> list[str]:
@@ -112,9 +117,10 @@ class PartColumns:
 
     def merged(self) -> list[Column]:
         """Spark aggregates that merge several rows of the columns into one."""
-        return [part.merge.down(name).alias(name) for name, part in self.of(*self._columns).items()]
+        parts = self.of(*self._columns)
+        return [part.merge.down(column(name)).alias(name) for name, part in parts.items()]
 
     def finish(self, aggregate: Aggregate, merged: Mapping[str, Column] | None = None) -> Column:
         """An aggregate's final value, from its columns or from what ``merged`` gives for them."""
-        lookup = F.col if merged is None else merged.get
+        lookup = column if merged is None else merged.get
         return aggregate.finish(*map(lookup, self._columns[aggregate]))

@@ -43,7 +43,8 @@ class _DayParts(PartColumns):
     def __init__(self, periods: Iterable[Period]):
         self._events = count()
         wanted = [aggregate for period in periods for aggregate in period.aggregates.values()]
-        super().__init__([self._events, *wanted])
+        numbered = enumerate([self._events, *wanted])
+        super().__init__({f"_aggregate_{number}": aggregate for number, aggregate in numbered})
 
     def needed_by(self, period: Period) -> dict[str, Part]:
         return self.of(self._events, *period.aggregates.values())
@@ -99,7 +100,7 @@ def _with_result(
     running, merged = {}, {}
     for alias, part in parts.needed_by(period).items():
         per_frame = {
-            f"{alias}_{side}": part.merge.down(alias).over(frame)
+            f"{alias}_side_{side}": part.merge.down(alias).over(frame)
             for side, frame in enumerate(frames)
         }
         running.update(per_frame)

@@ -27,7 +27,7 @@ class _Summary(ABC):
     ):
         self.keys = as_names(keys)
         self._aggregates = aggregates
-        self._parts = PartColumns(aggregates.values())
+        self._parts = PartColumns(aggregates)
         self._table = UpsertTable(spark, path, self._merge)
 
     def add(self, rows: DataFrame, batch: int) -> None:
@@ -45,7 +45,8 @@ class _Summary(ABC):
     def read(self) -> DataFrame:
         """The current summary, with one row per key."""
         values = [self._parts.finish(one).alias(name) for name, one in self._aggregates.items()]
-        return self._table.read().select("*", *values).drop(*self._parts.names)
+        saved = self._table.read()
+        return saved.select(*all_quoted(saved.drop(*self._parts.names).columns), *values)
 
     def source(self, name: str) -> TableSource:
         """The current summary as a source to enrich from."""

@@ -163,6 +163,14 @@ def test_a_running_summary_weighs_rows_and_not_batches(spark, tmp_path):
     assert bag(summary.read()) == bag([("a", 4, 4, 9), (None, 2, None, None)])
 
 
+def test_a_summary_is_saved_by_name_so_its_aggregates_can_be_reordered(spark, table, tmp_path):
+    rows = table("k string, v int", ("a", 10))
+    RunningSummary(spark, tmp_path, "k", {"rows": count(), "v.most": maximum("v")}).add(rows, 0)
+    reordered = RunningSummary(spark, tmp_path, "k", {"v.most": maximum("v"), "rows": count()})
+    reordered.add(rows, 1)
+    assert reordered.read().first().asDict() == {"k": "a", "v.most": 10, "rows": 2}
+
+
 def test_late_rows_join_the_latest_visit_only(spark, table, tmp_path):
     old, new = date(2020, 1, 1), date(2020, 2, 1)
     inbox = Inbox(spark, tmp_path, "id int, day date, v double")
