@@ -1,29 +1,45 @@
 """Many-to-one joins that stay balanced when one key holds much of the dataset."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
 from rowgraft.functions.keys import has_key
 from rowgraft.functions.names import Names, all_quoted, as_names, column
-from rowgraft.io.scratch import materialize
+from rowgraft.io.scratch import materialize, materialize_for_session
 from rowgraft.operators.sizes import are_few, fits_broadcast
 from rowgraft.operators.skew import salt_hot_keys
 
 
-class Lookup(NamedTuple):
+@dataclass(eq=False)
+class Lookup:
     """A table with at most one row for each value of its ``keys``."""
 
     table: DataFrame
     keys: tuple[str, ...]
+    _extended: dict[tuple, Self] = field(default_factory=dict, init=False, repr=False)
 
     @property
     def added(self) -> set[str]:
         """The columns that joining the table adds."""
         return set(self.table.columns) - set(self.keys)
 
+    def attach(self, dataset: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+        """Left-join the table; see :func:`lookup_join`."""
+        return lookup_join(dataset, self.table, self.keys, requests=requests)
+
+    def extended_by(self, dependants: Sequence[Self]) -> Self:
+        """This lookup joined with others that hang on it. It is kept for later datasets."""
+        if not dependants:
+            return self
+        if tuple(dependants) not in self._extended:
+            joined = materialize_for_session(join_chain(self.table, dependants))
+            self._extended[tuple(dependants)] = Lookup(joined, self.keys)
+        return self._extended[tuple(dependants)]
+
 
 def lookup_join(
     dataset: DataFrame,
@@ -60,13 +76,12 @@ def join_chain(dataset: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     while waiting:
         first, *waiting = waiting
         if fits_broadcast(first.table):
-            dataset = lookup_join(dataset, *first)
+            dataset = first.attach(dataset)
         elif is_short:
-            dataset = materialize(lookup_join(dataset, *first))
+            dataset = materialize(first.attach(dataset))
         else:
             dependants, waiting = _split_dependants(first, waiting)
-            table = materialize(join_chain(first.table, dependants)) if dependants else first.table
-            dataset = lookup_join(dataset, table, first.keys)
+            dataset = first.extended_by(dependants).attach(dataset)
     return dataset
 
 

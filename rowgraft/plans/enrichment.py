@@ -16,7 +16,6 @@ from rowgraft.functions.names import Names, all_quoted, as_names, quoted, repeat
 from rowgraft.io.formats import PARQUET, FileFormat
 from rowgraft.io.scratch import materialize
 from rowgraft.operators import checks
-from rowgraft.operators.joins import lookup_join
 from rowgraft.operators.sizes import fits_broadcast, tasks_for_growth
 from rowgraft.operators.skew import spread
 from rowgraft.plans.routes import Hop, derivable_keys, find_hops, follow
@@ -194,7 +193,7 @@ class Enrichment:
         if not wide and (tasks := tasks_for_growth(dataset, sum(one.width for one in small))):
             enriched = spread(enriched, tasks)
         for family in [*wide, *small]:
-            enriched = lookup_join(enriched, *family.side_by_side, requests=requests(family.keys))
+            enriched = family.side_by_side.attach(enriched, requests(family.keys))
         return enriched
 
     def _scanned_families(

@@ -12,7 +12,7 @@ from rowgraft.functions.keys import has_key
 from rowgraft.functions.names import Names, all_quoted, as_names, column, require_columns
 from rowgraft.io.scratch import materialize_for_session
 from rowgraft.operators.checks import example_keys, repeated_keys
-from rowgraft.operators.joins import Lookup, lookup_join, requested_rows
+from rowgraft.operators.joins import Lookup, requested_rows
 
 logger = logging.getLogger(__name__)
 
@@ -25,7 +25,7 @@ _IN_CONFLICT = "_in_conflict"
 class _Translation:
     """One row per key, and the keys that have several targets, if there are any."""
 
-    table: DataFrame
+    lookup: Lookup
     conflicts: DataFrame | None = None
 
 
@@ -87,11 +87,11 @@ class Crosswalk:
     def translate(self, dataset: DataFrame, origin: str, targets: Names) -> DataFrame:
         """Add the ``targets`` of each record's ``origin`` key, without adding or losing a row."""
         self.check(dataset, origin, targets)
-        return lookup_join(dataset, *self.lookup(origin, targets))
+        return self.lookup(origin, targets).attach(dataset)
 
     def lookup(self, origin: str, targets: Names) -> Lookup:
         """One row per ``origin`` key, with null for every target that is absent or ambiguous."""
-        return Lookup(self._translation(origin, as_names(targets)).table, (origin,))
+        return self._translation(origin, as_names(targets)).lookup
 
     def check(self, requests: DataFrame, origin: str, targets: Names) -> None:
         """Fail if a requested key has several targets, unless such keys are set aside."""
@@ -117,7 +117,7 @@ class Crosswalk:
             rows = self._rows(origin, targets)
             is_finest = self.ordered and origin == self.levels[0]
             if is_finest and repeated_keys(rows, origin).isEmpty():
-                self._translations[origin, targets] = _Translation(rows)
+                self._translations[origin, targets] = _Translation(Lookup(rows, (origin,)))
             else:
                 self._translations[origin, targets] = self._resolve(rows, origin, targets)
         return self._translations[origin, targets]
@@ -141,4 +141,5 @@ class Crosswalk:
                 list(targets),
                 examples,
             )
-        return _Translation(resolved.drop(_IN_CONFLICT), conflicts if examples else None)
+        lookup = Lookup(resolved.drop(_IN_CONFLICT), (origin,))
+        return _Translation(lookup, conflicts if examples else None)

@@ -18,7 +18,7 @@ from rowgraft.io.scratch import materialize, materialize_for_session
 from rowgraft.io.tables import literal_table
 from rowgraft.operators.checks import require_lookup_size, require_unique_keys
 from rowgraft.operators.combine import union_by_name
-from rowgraft.operators.joins import Lookup, distinct_keys, lookup_join, requested_rows
+from rowgraft.operators.joins import Lookup, distinct_keys, requested_rows
 from rowgraft.sources.base import ANSWER, Source
 
 # Where a table holds a value: in a column, or in an array column at an index counted from 0.
@@ -103,7 +103,7 @@ class TableSource(Source):
     ) -> DataFrame:
         family = TableFamily(sources)
         family.check(requests)
-        return lookup_join(dataset, *family.side_by_side, requests=requests)
+        return family.side_by_side.attach(dataset, requests)
 
     @property
     def _held_in(self) -> list[str]:

@@ -103,9 +103,11 @@ class TestWithoutBroadcast:
 
         crosswalks = [Crosswalk(pair, step(*pair), list(pair)) for pair in ("ka", "ab", "bc")]
         sources = [TableSource(key, key, step(key, "v")) for key in "bc"]
-        enriched = Enrichment(sources, crosswalks, separator="_").apply(skewed(spark))
+        enrichment, dataset = Enrichment(sources, crosswalks, separator="_"), skewed(spark)
+        enriched = enrichment.apply(dataset)
         assert plan_of(enriched).count("Join") == 1
         assert enriched.where("b_v = k DIV 8 AND c_v = k DIV 16").count() == ROWS
+        assert set(enrichment.apply(dataset).inputFiles()) == set(enriched.inputFiles())
 
     def test_many_windows_over_the_same_events_share_their_shuffles(self, spark, tiny_extract):
         assert shuffles(timed.timed_before(spark, tiny_extract)) == 2
