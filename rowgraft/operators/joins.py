@@ -11,7 +11,7 @@ from rowgraft.functions.keys import has_key
 from rowgraft.functions.names import Names, all_quoted, as_names, column
 from rowgraft.io.scratch import materialize, materialize_for_session
 from rowgraft.operators.sizes import are_few, fits_broadcast
-from rowgraft.operators.skew import salt_hot_keys
+from rowgraft.operators.skew import over_all_tasks, salt_hot_keys
 
 
 @dataclass(eq=False)
@@ -47,18 +47,23 @@ def lookup_join(
     keys: Names,
     how: str = "left",
     requests: DataFrame | None = None,
+    *,
+    widens: bool = False,
 ) -> DataFrame:
     """Join a table that has one row per key, or a bounded few. Dataset columns come first.
 
     A table within the broadcast threshold is joined without moving the dataset. A larger one is
     cut down to the requested keys if these are few, and otherwise the hot keys are salted.
-    ``requests`` may stand in for the dataset where only its keys are needed.
+    ``requests`` may stand in for the dataset where only its keys are needed. ``widens`` says that
+    the table makes each row many times larger.
     """
     keys = as_names(keys)
     requests = dataset if requests is None else requests
     left, right, on = dataset, table, list(keys)
     if not fits_broadcast(table):
         left, right, on = salt_hot_keys(dataset, narrowed(table, requests, keys), keys, requests)
+        if widens:
+            left = over_all_tasks(left, on)
     added = [name for name in table.columns if name not in keys and how in ("left", "inner")]
     return left.join(right, on, how).selectExpr(*all_quoted([*dataset.columns, *added]))
 

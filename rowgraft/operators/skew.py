@@ -96,6 +96,14 @@ def spread(rows: DataFrame, tasks: int) -> DataFrame:
     return rows.repartition(tasks, *map(column, exact)) if exact else rows
 
 
+def over_all_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by the keys ahead of a step that costs far more than the bytes of its rows suggest.
+
+    Left to itself, Spark would merge the partitions by size into a few very long tasks.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *map(column, keys))
+
+
 def _hot_keys_by_salts(requests: DataFrame, fingerprint: Column) -> dict[int, list[int]]:
     """The hot keys, by the power of two that brings each down to half of a task's fair share."""
     half_shares = 2 * shuffle_partitions(requests.sparkSession)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from rowgraft.functions.names import all_quoted, column
 from rowgraft.operators.joins import narrowed
-from rowgraft.operators.skew import salt_hot_keys
+from rowgraft.operators.sizes import are_few
+from rowgraft.operators.skew import over_all_tasks, salt_hot_keys
 
 # The column by which an event is sorted into its sequence.
 MOMENT = "_moment"
@@ -38,7 +39,10 @@ class Timeline:
         self.rows = records.withColumn(IS_RECORD, F.lit(True)).unionByName(
             events.withColumn(IS_RECORD, F.lit(False)), allowMissingColumns=True
         )
-        self._sequence = all_quoted(copies.get(key, key) for key in keys)
+        sequence = [copies.get(key, key) for key in keys]
+        if not are_few(requests.select(all_quoted(entity))):
+            self.rows = over_all_tasks(self.rows, sequence)
+        self._sequence = all_quoted(sequence)
 
     @staticmethod
     def position(bound: Column) -> Column:

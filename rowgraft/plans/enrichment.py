@@ -16,6 +16,7 @@ from rowgraft.functions.names import Names, all_quoted, as_names, quoted, repeat
 from rowgraft.io.formats import PARQUET, FileFormat
 from rowgraft.io.scratch import materialize
 from rowgraft.operators import checks
+from rowgraft.operators.joins import lookup_join
 from rowgraft.operators.sizes import fits_broadcast, tasks_for_growth
 from rowgraft.operators.skew import spread
 from rowgraft.plans.routes import Hop, derivable_keys, find_hops, follow
@@ -190,10 +191,18 @@ class Enrichment:
         for members in by_family(others):
             kind = type(next(iter(members.values())))
             enriched = kind.attach(enriched, requests(keys_of(members.values())), members)
+        for family in wide:
+            enriched = lookup_join(
+                enriched,
+                family.side_by_side.table,
+                family.keys,
+                requests=requests(family.keys),
+                widens=not fits_broadcast(dataset),
+            )
         if not wide and (tasks := tasks_for_growth(dataset, sum(one.width for one in small))):
             enriched = spread(enriched, tasks)
-        for family in [*wide, *small]:
-            enriched = family.side_by_side.attach(enriched, requests(family.keys))
+        for family in small:
+            enriched = family.side_by_side.attach(enriched)
         return enriched
 
     def _scanned_families(
