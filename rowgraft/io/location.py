@@ -81,13 +81,21 @@ class Location:
 
     def read_text(self) -> str:
         """The content of a small file of metadata."""
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
+        """The content of a small binary file."""
         with closing(self._file_system.open(self._hadoop_path)) as file:
-            return file.readAllBytes().decode()
+            return bytes(file.readAllBytes())
 
     def write_text(self, text: str) -> None:
         """Write a small file of metadata."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small binary file."""
         with closing(self._file_system.create(self._hadoop_path)) as file:
-            file.write(text.encode())
+            file.write(content)
 
     def make_folder(self) -> Self:
         """Create the folder and its parents where they are absent."""

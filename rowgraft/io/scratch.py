@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,12 +24,9 @@ def shared_folder(spark: SparkSession) -> Location:
     """The cluster's shared folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise ConfigurationError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rowgraft-"))
-        folder = context.getCheckpointDir()
-    return Location(spark, folder)
+    if folder is None and context.master.partition("[")[0] != "local":
+        raise ConfigurationError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors share")
+    return Location(spark, folder or _folder_of_local_sessions())
 
 
 def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
@@ -36,6 +34,17 @@ def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return OwnFolder(shared_folder(spark) / f"rowgraft-{purpose}-{uuid.uuid4().hex}").make_folder()
 
 
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """Create a folder that goes with the enclosing :func:`scratch_scope`, or the application."""
+    folder = new_folder(spark, "scratch")
+    scope = _made_in_scope.get()
+    if scope is None:
+        folder.remove_at_exit()
+    else:
+        scope.append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, and read them from a written table from then on.
 
@@ -43,14 +52,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     whether to broadcast them. The table is removed at the end of the enclosing
     :func:`scratch_scope`, or else when the application ends.
     """
-    folder = new_folder(rows.sparkSession, "scratch")
-    scope = _made_in_scope.get()
-    if scope is None:
-        folder.remove_at_exit()
-    else:
-        scope.append(folder)
-    rows.write.mode("append").parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.literal)
+    return _written(rows, scratch_folder(rows.sparkSession))
 
 
 def materialize_for_session(rows: DataFrame) -> DataFrame:
@@ -73,3 +75,29 @@ def scratch_scope() -> Iterator[None]:
         _made_in_scope.reset(token)
         for folder in made:
             folder.remove()
+
+
+class Passes:
+    """The tables of an iteration, each made from the one before. Only the newest is kept."""
+
+    def __init__(self) -> None:
+        self._newest: OwnFolder | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Write the next table, and then remove the last."""
+        folder = scratch_folder(rows.sparkSession)
+        table = _written(rows, folder)
+        if self._newest is not None:
+            self._newest.remove()
+        self._newest = folder
+        return table
+
+
+def _written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.literal)
+
+
+@cache
+def _folder_of_local_sessions() -> str:
+    return tempfile.mkdtemp(prefix="rowgraft-")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowgraft.functions.names import column
-from rowgraft.io.scratch import materialize
+from rowgraft.io.scratch import Passes
 from rowgraft.operators.joins import lookup_join
 
 
@@ -18,9 +18,7 @@ def linked_groups(pairs: DataFrame, member: str, shared: str) -> DataFrame:
     """One row per non-null ``member``: the smallest member of its ``group``, and ``group_size``."""
     known = pairs.select(column(member).alias("node"), column(shared).alias("shared"))
     known = known.where("node IS NOT NULL")
-    links = materialize(_links_to_smallest_sharer(known))
-    while not _are_stars(links):
-        links = materialize(_gather_smaller(materialize(_gather_larger(links))))
+    links = smallest_reachable(_links_to_smallest_sharer(known))
 
     own = known.select("node", F.col("node").alias("smaller"))
     members = own.union(links).groupBy("node").agg(F.min("smaller").alias("group"))
@@ -32,6 +30,18 @@ def linked_groups(pairs: DataFrame, member: str, shared: str) -> DataFrame:
     )
 
 
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """Turn links from a ``node`` to a ``smaller`` one into one link per node, to its group's least.
+
+    The smallest node of each group has no row.
+    """
+    passes = Passes()
+    links = passes.materialize(links)
+    while not _are_stars(links):
+        links = passes.materialize(_gather_smaller(passes.materialize(_gather_larger(links))))
+    return links
+
+
 def _links_to_smallest_sharer(known: DataFrame) -> DataFrame:
     """A star per shared value connects its members without listing every pair of them."""
     sharing = known.where("shared IS NOT NULL")
