@@ -7,7 +7,7 @@ learned from and scored on ordinary cores.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import prod
+from math import e, log2, prod
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -17,6 +17,8 @@ from rowgraft.llm.arrays import bounds_of, owners
 
 # Exponents are kept within this range, which saves looking for the largest one in each row.
 _EXPONENT_LIMIT = 30.0
+# Powers of two are cheaper than those of e, and the factor can be folded into small matrices.
+_TO_BASE_TWO = log2(e)
 # Decay rates of Adam's two running averages (Kingma and Ba, 2015).
 _MOMENTUM, _SQUARED_MOMENTUM = 0.9, 0.99
 
@@ -34,8 +36,8 @@ class Architecture:
     classes: int = 64
     width: int = 16
     hidden: int = 16
-    context: int = 32
-    overlap: int = 8
+    context: int = 24
+    overlap: int = 6
 
     def __post_init__(self) -> None:
         if not 0 <= self.overlap < self.context or self.classes < 3:
@@ -86,6 +88,7 @@ class Windows(NamedTuple):
 
 class _Activations(NamedTuple):
     vectors: np.ndarray
+    transposed: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     attended: np.ndarray
@@ -119,7 +122,7 @@ class Network:
     def lifts(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """How many times likelier than its share each target class is, given the inputs so far."""
         state = self._forward(inputs)
-        chosen = state.factors[np.arange(targets.size), targets.ravel()]
+        chosen = state.factors.take(self._cells(targets.ravel()))
         return (chosen / state.totals).reshape(targets.shape)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
@@ -129,21 +132,23 @@ class Network:
         gradient = np.empty_like(self.parameters)
         found = self._named(gradient)
 
-        portion = (scored.ravel() / scored.sum()).astype(flat.dtype)
-        at_logits = state.factors
-        at_logits *= self._shares
-        at_logits *= (portion / state.totals)[:, None]
-        at_logits[np.arange(targets.size), targets.ravel()] -= portion
-        found["output"][:] = state.hidden.T @ at_logits
+        # The gradient at the logits is errors * shares * scale. The last two factors are applied
+        # after the products, where the matrices are narrower.
+        errors, wanted = state.factors, targets.ravel()
+        errors.ravel()[self._cells(wanted)] -= state.totals / self._shares[wanted]
+        scale = (scored.ravel() / state.totals / int(scored.sum()))[:, None]
+        scaled = state.hidden * scale
+        found["output"][:] = (errors.T @ scaled).T * self._shares
 
-        at_hidden = (at_logits @ weights["output"].T) * (1 - state.hidden**2)
+        at_hidden = errors @ (weights["output"] * self._shares).T.copy()
+        at_hidden *= scale - scaled * state.hidden
         found["value"][:] = state.attended.T @ at_hidden
         found["residual"][:] = flat.T @ at_hidden
 
-        at_attended = at_hidden @ weights["value"].T
+        at_attended = at_hidden @ weights["value"].T.copy()
         expected = np.einsum("ij,ij->i", at_attended, state.attended)
         at_attended = at_attended.reshape(state.vectors.shape)
-        at_scores = at_attended @ state.vectors.mT
+        at_scores = at_attended @ state.transposed
         at_scores -= expected.reshape(*targets.shape, 1)
         at_scores *= state.attention
         found["distance"][:] = np.bincount(self._distances.ravel(), at_scores.sum(axis=0).ravel())
@@ -154,7 +159,7 @@ class Network:
         found["key"][:] = at_pairing.T @ weights["query"]
 
         at_vectors = (state.attention.mT @ at_attended + at_scores.mT @ state.queries).ravel()
-        at_vectors += (at_hidden @ weights["residual"].T).ravel()
+        at_vectors += (at_hidden @ weights["residual"].T.copy()).ravel()
         at_vectors += (at_queries @ (weights["key"] @ weights["query"].T)).ravel()
         table = found["embedding"]
         cells = np.arange(table.size).reshape(table.shape).take(inputs, axis=0).ravel()
@@ -173,17 +178,23 @@ class Network:
         flat = vectors.reshape(inputs.size, -1)
         # With one head the key projection can be applied to the queries, and values projected last.
         queries = (flat @ (weights["query"] @ weights["key"].T)).reshape(vectors.shape)
-        attention = queries @ vectors.mT
-        np.exp(attention.clip(-_EXPONENT_LIMIT, _EXPONENT_LIMIT, out=attention), out=attention)
+        transposed = vectors.mT.copy()
+        attention = (queries * _TO_BASE_TWO) @ transposed
+        np.exp2(attention.clip(-_EXPONENT_LIMIT, _EXPONENT_LIMIT, out=attention), out=attention)
         attention *= np.exp(weights["distance"])[self._distances] * self._is_visible
         rows = attention.reshape(inputs.size, -1)
         rows *= (1 / (rows @ np.ones(rows.shape[1], rows.dtype)))[:, None]
         attended = (attention @ vectors).reshape(flat.shape)
         hidden = np.tanh(attended @ weights["value"] + flat @ weights["residual"])
-        factors = hidden @ weights["output"]
-        np.exp(factors, out=factors)
-        totals = factors @ self._shares
-        return _Activations(vectors, queries, attention, attended, hidden, factors, totals)
+        factors = hidden @ (weights["output"] * _TO_BASE_TWO)
+        totals = np.exp2(factors, out=factors) @ self._shares
+        return _Activations(
+            vectors, transposed, queries, attention, attended, hidden, factors, totals
+        )
+
+    def _cells(self, classes: np.ndarray) -> np.ndarray:
+        """Where one class per row lies in the flattened factors."""
+        return np.arange(len(classes)) * self.architecture.classes + classes
 
     def _named(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         views, start = {}, 0

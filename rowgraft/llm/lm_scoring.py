@@ -77,35 +77,38 @@ class LanguageModel:
 
     def score_texts(self, packed: pa.Array) -> Columns:
         """The log10 probability of some texts, and their numbers of subwords with the end."""
-        before, targets, bounds = self._examples(packed)
+        targets, bounds = self._with_ends(packed)
+        inputs, classes = self._examples(targets)
         windows = Windows.over(bounds, self.architecture.context, self.architecture.overlap)
         network, totals = self.network(), []
         for places, is_scored in windows.batches(np.arange(len(windows.text)), WINDOWS_PER_STEP):
-            wanted = targets[places]
-            lifts = network.lifts(self.embeddings[before[places]], self.classes[wanted])
-            totals.append((np.log10(lifts * self.shares[wanted]) * is_scored).sum(axis=1))
-        return [np.bincount(windows.text, np.concatenate(totals)), np.diff(bounds)]
+            lifts = network.lifts(inputs[places], classes[places])
+            totals.append((np.log10(lifts) * is_scored).sum(axis=1, dtype=np.float64))
+        without_context = np.add.reduceat(np.log10(self.shares).take(targets), bounds[:-1])
+        return [without_context + np.bincount(windows.text, np.concatenate(totals)), np.diff(bounds)]
 
     def learn(self, batches: Batches, rate: float) -> Iterator[Columns]:
         """Train a copy on one partition, and yield the tokens seen and the parameters reached."""
         network, seen = self.network(), 0
         optimizer = Optimizer(network, rate)
         for part in slices(batches, "subwords"):
-            before, targets, bounds = self._examples(part["subwords"])
+            targets, bounds = self._with_ends(part["subwords"])
+            inputs, classes = self._examples(targets)
             windows = Windows.over(bounds, self.architecture.context, 0)
             order = np.random.default_rng(seen).permutation(len(windows.text))
             for places, is_scored in windows.batches(order, WINDOWS_PER_STEP):
-                inputs, wanted = self.embeddings[before[places]], self.classes[targets[places]]
-                optimizer.step(network.gradient(inputs, wanted, is_scored))
+                optimizer.step(network.gradient(inputs[places], classes[places], is_scored))
             seen += len(targets)
         if seen:
             yield [[seen], [network.parameters]]
 
-    def _examples(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every subword and end with the id before it; an end also stands before each text."""
+    def _with_ends(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, bounds = self.vocabulary.unpack(packed)
-        targets = np.insert(ids, bounds[1:], self.vocabulary.end_id)
-        return np.roll(targets, 1), targets, bounds + np.arange(len(bounds))
+        return np.insert(ids, bounds[1:], self.vocabulary.end_id), bounds + np.arange(len(bounds))
+
+    def _examples(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The input before each target, and its class. An end thus stands before every text."""
+        return self.embeddings.take(np.roll(targets, 1)), self.classes.take(targets)
 
 
 def train_model(

@@ -53,7 +53,7 @@ class Vocabulary:
         A word is the bytes of its ids. Encoding loses nothing, so equal ids mean equal words.
         """
         ids, bounds = self.unpack(packed)
-        word_bounds = np.append(np.flatnonzero(self.starts_word[ids]), len(ids))
+        word_bounds = np.append(np.flatnonzero(self.starts_word.take(ids)), len(ids))
         return to_binary(ids, word_bounds), np.searchsorted(word_bounds, bounds)
 
 
@@ -87,7 +87,7 @@ class WordEncoder(FragmentEncoder):
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of the words of each text."""
         data, bounds = from_binary(pc.binary_join_element_wise(" ", texts.cast(pa.string()), ""))
-        return super().encode(to_binary(_FOLDED[data], bounds))
+        return super().encode(to_binary(_FOLDED.take(data), bounds))
 
     def cuts(self, data: np.ndarray) -> np.ndarray:
         """Before every space."""
