@@ -154,13 +154,13 @@ class Network:
         found["distance"][:] = np.bincount(self._distances.ravel(), at_scores.sum(axis=0).ravel())
 
         at_queries = (at_scores @ state.vectors).reshape(flat.shape)
-        at_pairing = flat.T @ at_queries
+        at_pairing = flat.T @ at_queries / self.architecture.width
         found["query"][:] = at_pairing @ weights["key"]
         found["key"][:] = at_pairing.T @ weights["query"]
 
         at_vectors = (state.attention.mT @ at_attended + at_scores.mT @ state.queries).ravel()
         at_vectors += (at_hidden @ weights["residual"].T.copy()).ravel()
-        at_vectors += (at_queries @ (weights["key"] @ weights["query"].T)).ravel()
+        at_vectors += (at_queries @ self._pairing().T.copy()).ravel()
         table = found["embedding"]
         cells = np.arange(table.size).reshape(table.shape).take(inputs, axis=0).ravel()
         table[:] = np.bincount(cells, at_vectors, table.size).reshape(table.shape)
@@ -176,8 +176,7 @@ class Network:
         weights = self._weights
         vectors = weights["embedding"].take(inputs, axis=0)
         flat = vectors.reshape(inputs.size, -1)
-        # With one head the key projection can be applied to the queries, and values projected last.
-        queries = (flat @ (weights["query"] @ weights["key"].T)).reshape(vectors.shape)
+        queries = (flat @ self._pairing()).reshape(vectors.shape)
         transposed = vectors.mT.copy()
         attention = (queries * _TO_BASE_TWO) @ transposed
         np.exp2(attention.clip(-_EXPONENT_LIMIT, _EXPONENT_LIMIT, out=attention), out=attention)
@@ -192,6 +191,10 @@ class Network:
             vectors, transposed, queries, attention, attended, hidden, factors, totals
         )
 
+    def _pairing(self) -> np.ndarray:
+        """The query and key projections in one, scaled so that attention cannot harden too soon."""
+        return self._weights["query"] @ self._weights["key"].T / self.architecture.width
+
     def _cells(self, classes: np.ndarray) -> np.ndarray:
         """Where one class per row lies in the flattened factors."""
         return np.arange(len(classes)) * self.architecture.classes + classes
