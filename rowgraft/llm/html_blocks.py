@@ -49,6 +49,8 @@ _FURNITURE_WORD = re.compile(
 # Classes such as "has-sidebar" or "tag-social" describe a state or a topic, not the element.
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _CLASS_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# The standard parser raises on thousands of digits. Eight are already beyond Unicode.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]+)")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -94,7 +96,7 @@ class _OpenTag:
 def parse_page(html: str) -> Page:
     """Cut a page into blocks, with references decoded and each run of white space as one space."""
     parser = _BlockParser()
-    parser.feed(html)
+    parser.feed(_OVERLONG_REFERENCE.sub(lambda found: f"&#{found[1][:8]}", html))
     parser.close()
     return parser.page
 
