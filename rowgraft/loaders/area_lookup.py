@@ -9,7 +9,7 @@ from rowgraft.io.csv_files import find_csv_files, stack_csv_files
 from rowgraft.io.location import PathLike
 from rowgraft.io.store import Store
 
-LOOKUP_TABLE = "public.postcode_lookup11"
+LOOKUP_TABLE = "public.area_lookup11"
 
 # The levels of the hierarchy, fine to coarse: postal code, output area, lower and middle super
 # output area, and local authority district.
