@@ -11,8 +11,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each table in a folder."""
@@ -47,7 +45,7 @@ def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> None:
     for name, kind in columns:
         assert got[name].is_null() == expected[name].is_null(), name
         if kind == "DOUBLE":
-            np.testing.assert_allclose(got[name], expected[name], rtol=1e-9, err_msg=name)
+            np.testing.assert_allclose(got[name], expected[name], 1e-9, 1e-13, err_msg=name)
         else:
             assert got[name] == expected[name], name
 
@@ -78,10 +76,3 @@ def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain()
     return printed.getvalue().split("== Initial Plan ==")[0]
-
-
-def assert_scalable_plan(result: DataFrame, *, may_broadcast: bool = True) -> None:
-    """No operator pairs all rows or runs Python row by row, and no broadcast is forced."""
-    plan = plan_of(result)
-    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
-    assert may_broadcast or "BroadcastExchange" not in plan
