@@ -2,15 +2,19 @@
 
 Given many files, Spark's reader binds columns by position, which silently swaps the values of a
 file whose columns come in another order. It also has to be told beforehand whether values hold
-line breaks, and cannot split a file that may. One distributed pass over the raw lines therefore
-learns both facts for every file. Files that agree are read together, and large files are split
-over tasks: by Spark, or by :mod:`rowgraft.io.csv_records` if they do have quoted line breaks.
+line breaks, and cannot split a file that may. Unless the dialect says so, one distributed pass over
+the raw lines therefore learns both facts for every file; otherwise only first lines are read. Files
+that agree are read together, and large files are split over tasks: by Spark, or by
+:mod:`rowgraft.io.csv_records` if they do have quoted line breaks. Size never changes the rows.
 """
 
+import codecs
 import csv
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -19,14 +23,19 @@ from pyspark.sql.types import StructType
 
 from rowgraft.errors import InputError
 from rowgraft.functions.names import quoted, repeated_names, require_columns
-from rowgraft.io.csv_records import data_records, has_odd_quotes, numbered_lines
+from rowgraft.io.csv_records import data_records, has_odd_quotes, is_whole_record, numbered_lines
 from rowgraft.io.formats import CSV, Csv
 from rowgraft.io.location import Location, PathLike, literal_path
 from rowgraft.operators.combine import union_by_name
 from rowgraft.operators.sizes import largest_split_bytes
+from rowgraft.session import run_together
+
+logger = logging.getLogger(__name__)
 
 ColumnTypes = Callable[[str], str | None]
 PathFilter = Callable[[str], bool]
+# By path: a file's first line, whether it has quoted line breaks, and its size.
+_Layouts = dict[str, tuple[bytes, bool, int]]
 
 _URI = "_uri"
 
@@ -63,11 +72,14 @@ class FileListing:
         chosen = {path: uri for path, uri in self.uri_by_path.items() if wanted(path)}
         if not chosen:
             raise InputError(f"There are no files to read in {self.root}")
-        takes_all = len(chosen) == len(self.uri_by_path)
-        lines = self._lines if takes_all else spark.read.text(_reader_paths(chosen.values()))
-        layouts, split_bytes = _first_lines(lines), largest_split_bytes(spark)
+        if dialect.multiline is not None:
+            layouts = _declared_layouts(spark, list(chosen.values()), dialect.multiline)
+        elif len(chosen) == len(self.uri_by_path):
+            layouts = _scanned_layouts(self._lines)
+        else:
+            layouts = _scanned_layouts(spark.read.text(_reader_paths(chosen.values())))
 
-        files = []
+        files, split_bytes = [], largest_split_bytes(spark)
         for path, uri in chosen.items():
             if _decoded_path(uri) not in layouts:
                 raise InputError(f"The file {unquote(uri)} has no header line")
@@ -108,12 +120,13 @@ def stack_csv_files(
     tables = []
     for alike in _grouped_by_layout(files):
         header, schema = alike[0].header, _schema(alike[0].header, type_of)
-        if (records := _cut_into_records(spark, alike, dialect)) is not None:
-            rows = _parsed(records, schema, {**dialect.field_options(), "mode": "FAILFAST"})
-        else:
-            rows = _reader(spark, alike[0], dialect).csv(_paths_of(alike), schema)
+        records, uncut = _cut_into_records(spark, alike, dialect)
+        if records is not None:
+            tables.append(_parsed(records, schema, dialect).drop(*_blank_columns(header)))
+        if uncut:
+            rows = _reader(spark, uncut[0], dialect).csv(_paths_of(uncut), schema)
             rows = rows.withColumn(_URI, F.input_file_name()) if uri_column else rows
-        tables.append(rows.drop(*_blank_columns(header)))
+            tables.append(rows.drop(*_blank_columns(header)))
     stacked = union_by_name(tables)
     return stacked.withColumnRenamed(_URI, uri_column) if uri_column else stacked.drop(_URI)
 
@@ -147,11 +160,12 @@ def count_records(spark: SparkSession, files: Sequence[CsvFile], dialect: Csv =
     """Each file's ``uri`` and ``data_rows``. A record with a quoted line break counts once."""
     counted = []
     for alike in _grouped_by_layout(files):
-        if (records := _cut_into_records(spark, alike, dialect)) is not None:
+        records, uncut = _cut_into_records(spark, alike, dialect)
+        if records is not None:
             counted.append(records.groupBy("uri").agg(F.count("*").alias("data_rows")))
-        else:
-            reader = _reader(spark, alike[0], dialect).options(header=False, mode="PERMISSIVE")
-            rows = reader.csv(_paths_of(alike), "first string")
+        if uncut:
+            reader = _reader(spark, uncut[0], dialect).options(header=False, mode="PERMISSIVE")
+            rows = reader.csv(_paths_of(uncut), "first string")
             per_file = rows.groupBy(F.input_file_name().alias("uri"))
             counted.append(per_file.agg((F.count("*") - 1).alias("data_rows")))
     return union_by_name(counted)
@@ -162,26 +176,28 @@ def read_titled_csv(
 ) -> DataFrame:
     """Read one file whose header follows some lines of free text, blank ones included.
 
-    Every column is text, and columns with a blank header are left out.
+    Every column is text, and columns with a blank header are left out. A record with too many or
+    too few values is an error, and so are quotes that leave it open where a record ends.
     """
     file = Location(spark, path).require()
     number, text = F.col("number"), F.col("text")
     lines = numbered_lines(spark, [file.literal], dialect, ending=None)
     header_line, has_line_breaks = lines.agg(
         F.max(F.when(number == title_lines, text)),
-        F.bool_or((number > title_lines) & has_odd_quotes(text)),
+        F.bool_or((number > title_lines) & ~is_whole_record(text, dialect)),
     ).first()
     if not header_line:
         raise InputError(f"The file {file} has no header after its {title_lines} title lines")
 
-    records = None
+    records = lines.where((number > title_lines) & (text != ""))
     if has_line_breaks:
         untitled = numbered_lines(spark, [file.literal], dialect).where(number >= title_lines)
-        records = data_records(untitled, dialect)
-    if records is None:
-        records = lines.where((number > title_lines) & (text != ""))
+        records, is_unsafe = data_records(untitled, dialect)
+        # Counted by line feeds alone, the lines of a file that ends them otherwise are others.
+        if is_unsafe or [row.text.rstrip("\r") for row in untitled.take(1)] != [header_line]:
+            raise InputError(f"The quotes or line endings in {file} leave its records unclear")
     header = _split_header(header_line, dialect)
-    rows = _parsed(records, _schema(header, lambda name: None), dialect.field_options())
+    rows = _parsed(records, _schema(header, lambda name: None), dialect)
     return rows.drop(_URI, *_blank_columns(header))
 
 
@@ -198,21 +214,35 @@ def _reader(spark: SparkSession, file: CsvFile, dialect: Csv) -> DataFrameReader
 
 def _cut_into_records(
     spark: SparkSession, alike: Sequence[CsvFile], dialect: Csv
-) -> DataFrame | None:
-    """The records of files that need cutting and allow it. Others are left to Spark's reader."""
+) -> tuple[DataFrame | None, Sequence[CsvFile]]:
+    """The records of the files that need cutting and allow it, and the files left to Spark."""
     if not alike[0].needs_cutting:
-        return None
-    return data_records(numbered_lines(spark, _paths_of(alike), dialect), dialect)
+        return None, alike
+    records, unsafe_uris = data_records(numbered_lines(spark, _paths_of(alike), dialect), dialect)
+    unsafe = set(map(_decoded_path, unsafe_uris))
+    uncut = [file for file in alike if _decoded_path(file.uri) in unsafe]
+    for file in uncut:
+        logger.warning("%s is too irregular to split, and is read by one task", unquote(file.uri))
+    return records, uncut
 
 
-def _parsed(records: DataFrame, schema: str, options: dict) -> DataFrame:
+def _parsed(records: DataFrame, schema: str, dialect: Csv) -> DataFrame:
+    options = {**dialect.field_options(), "mode": "FAILFAST"}
     # As the input of a generator, a record is parsed once rather than once for every column.
     fields = F.inline(F.array(F.from_csv("text", schema, options)))
     return records.select(fields, F.col("uri").alias(_URI))
 
 
-def _first_lines(lines: DataFrame) -> dict[str, tuple[bytes, bool, int]]:
-    """For each file, its first line, whether any of its lines ends inside quotes, and its size."""
+def _declared_layouts(spark: SparkSession, uris: Sequence[str], multiline: bool) -> _Layouts:
+    def layout(file: Location) -> tuple[bytes, bool, int] | None:
+        line = file.first_line()
+        return None if line is None else (line.removeprefix(codecs.BOM_UTF8), multiline, file.size())
+
+    found = run_together(spark, [partial(layout, Location(spark, unquote(uri))) for uri in uris])
+    return {_decoded_path(uri): own for uri, own in zip(uris, found, strict=True) if own}
+
+
+def _scanned_layouts(lines: DataFrame) -> _Layouts:
     position = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
     numbered = lines.select(
         "_metadata.file_path", "_metadata.file_size", "value", position.alias("position")

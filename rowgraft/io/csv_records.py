@@ -2,10 +2,12 @@
 
 A line ends inside a quoted value if an odd number of quotes come before that end. Each split
 counts its own, and a running total over the splits of a file tells each where it starts. Only the
-lines of one record are ever gathered.
+lines of one record are ever gathered. The records are just those that Spark's reader finds in one
+task; a file for which that cannot be shown is not cut.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,6 +21,20 @@ SPLIT = ["uri", "split"]
 RECORD_END = "\uffff"
 
 
+class Cut(NamedTuple):
+    """The ``uri`` and ``text`` of the records of some files, and the files that were left out."""
+
+    records: DataFrame
+    unsafe_uris: set[str]
+
+
+def is_whole_record(line: Column, dialect: Csv) -> Column:
+    """True if every value that opens with a quote closes with one. Others may hold stray quotes."""
+    separator = rf"\x{{{ord(dialect.separator):x}}}"
+    value = rf'(?:"(?:[^"]++|"")*+"\r?|(?!")[^{separator}]*+)'
+    return line.rlike(rf"\A(?:{value}{separator})*+{value}\z")
+
+
 def has_odd_quotes(line: Column) -> Column:
     """True for a line that opens a quoted value without closing it, or the other way about."""
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'), F.lit("")))
@@ -41,19 +57,24 @@ def numbered_lines(
     )
 
 
-def data_records(lines: DataFrame, dialect: Csv) -> DataFrame | None:
-    """The ``uri`` and ``text`` of the records that follow the first of each file's lines.
+def data_records(lines: DataFrame, dialect: Csv) -> Cut:
+    """The records that follow the first of each file's lines.
 
-    Returns ``None`` if that would not be safe: after a stray quote, say, wrong lines would join.
+    A file is left out if wrong lines could be joined in it, after a stray quote for instance.
     """
     text = F.col("text")
-    marks = {"turns": has_odd_quotes(text).cast("int"), "is_unsafe": text.contains(RECORD_END)}
-    lines = materialize_for_session(lines.withColumns(marks))
-    if not _can_be_cut(lines, dialect):
-        return None
+    lines = materialize_for_session(lines.withColumns(_marks(text, dialect)))
+    unsafe = _unsafe_files(lines)
 
     is_header = (F.col("split") == 0) & (F.row_number().over(_so_far_in_split()) == 1)
-    body = _with_turns_so_far(lines).withColumn("is_header", is_header).where("NOT is_header")
+    # Spark's reader takes a file's line ending from its header, and gives a line feed for each.
+    has_return = F.col("header_has_return") & F.col("has_return")
+    body = (
+        _with_turns_so_far(lines, ~F.col("uri").isin(list(unsafe)))
+        .withColumn("is_header", is_header)
+        .where("NOT is_header")
+        .withColumn("text", F.when(has_return, F.left(text, F.length(text) - 1)).otherwise(text))
+    )
     is_whole = (F.col("turns") == 0) & (F.col("turns_so_far") % 2 == 0)
     in_order = F.sort_array(F.collect_list(F.struct("split", "number", "text")))["text"]
     rejoined = (
@@ -61,32 +82,70 @@ def data_records(lines: DataFrame, dialect: Csv) -> DataFrame | None:
         .groupBy("uri", F.ceil(F.col("turns_so_far") / 2))
         .agg(F.array_join(in_order, "\n").alias("text"))
     )
-    records = body.where(is_whole).select("uri", "text").union(rejoined.select("uri", "text"))
-    # Like Spark's own reader, give plain line breaks for a file that ends its lines in two bytes.
-    unix_text = F.when(text.endswith("\r"), F.regexp_replace(text, r"\r(\n|\z)", "$1"))
-    return records.withColumn("text", unix_text.otherwise(text)).where(F.trim("text") != "")
+    single = body.where(is_whole & (text != ""))
+    return Cut(single.select("uri", "text").union(rejoined.select("uri", "text")), unsafe)
+
+
+def _marks(text: Column, dialect: Csv) -> dict[str, Column]:
+    """What is known of a line by itself, such as where it would be well-formed to begin."""
+    turns, quote = has_odd_quotes(text), F.lit('"')
+    # This ends a quoted value, but after a stray quote it opens one.
+    closer = dialect.separator + '"'
+    from_outside = F.concat_ws("", text, F.when(turns, closer))
+    from_inside = F.concat_ws("", quote, text, F.when(~turns, closer))
+    return {
+        "turns": turns.cast("int"),
+        "fits_outside": ~text.contains(quote) | is_whole_record(from_outside, dialect),
+        "fits_inside": ~text.contains(quote) | is_whole_record(from_inside, dialect),
+        "has_return": text.endswith("\r"),
+        "has_inner_return": F.instr(text, "\r").between(1, F.length(text) - 1),
+        "has_record_end": text.contains(RECORD_END),
+    }
 
 
 def _so_far_in_split() -> WindowSpec:
     return Window.partitionBy(SPLIT).orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
 
 
-def _with_turns_so_far(lines: DataFrame) -> DataFrame:
-    """Add how often the file has gone into or out of a value of several lines, up to each line."""
-    per_split = lines.groupBy(SPLIT).agg(F.sum("turns").alias("turns"))
-    earlier = F.sum("turns").over(Window.partitionBy("uri").orderBy("split")) - F.col("turns")
-    started = lines.join(per_split.select(*SPLIT, earlier.alias("earlier")), SPLIT)
+def _with_turns_so_far(lines: DataFrame, wanted: Column) -> DataFrame:
+    """Add how often the file has gone into or out of a value of several lines, up to each line.
+
+    Only the ``wanted`` lines are kept. They must include all of a file's lines that turn, or none.
+    """
+    per_split = lines.groupBy(SPLIT).agg(
+        F.sum("turns").alias("turns"), F.min_by("has_return", "number").alias("has_return")
+    )
+    in_file = Window.partitionBy("uri").orderBy("split")
+    starts = per_split.select(
+        *SPLIT,
+        (F.sum("turns").over(in_file) - F.col("turns")).alias("earlier"),
+        F.first("has_return").over(in_file).alias("header_has_return"),
+    )
+    started = lines.join(starts, SPLIT).where(wanted)
     so_far = F.col("earlier") + F.sum("turns").over(_so_far_in_split())
     return started.withColumn("turns_so_far", so_far)
 
 
-def _can_be_cut(lines: DataFrame, dialect: Csv) -> bool:
-    """Whether all files have line feeds, and every quote left open begins a value and is closed."""
-    separator = rf"\x{{{ord(dialect.separator):x}}}"
-    opened = r'"(?:[^"]++|"")*+'
-    opens_a_value = rf'\A(?:(?:{opened}"|[^"{separator}]*+){separator})*+{opened}\z'
-    openers = _with_turns_so_far(lines.where("turns = 1")).where("turns_so_far % 2 = 1")
-    stray = openers.where(~F.col("text").rlike(opens_a_value))
-    is_unsafe = F.bool_or("is_unsafe") | (F.sum("turns") % 2 == 1) | (F.count("*") == 1)
-    unsafe = lines.groupBy("uri").agg(is_unsafe.alias("is_unsafe")).where("is_unsafe")
-    return stray.select("uri").union(unsafe.select("uri")).isEmpty()
+def _unsafe_files(lines: DataFrame) -> set[str]:
+    """Files with an unclosed value, a stray quote, or line endings that Spark would not cut at."""
+    lacks_return = F.col("header_has_return") & ~F.col("has_return")
+    is_telling = F.expr("turns = 1 OR NOT (fits_outside AND fits_inside)") | lacks_return
+    fits = F.expr("if((turns_so_far - turns) % 2 = 1, fits_inside, fits_outside)")
+    doubts = (
+        _with_turns_so_far(lines, is_telling)
+        .groupBy("uri")
+        .agg(
+            F.bool_or(~fits).alias("has_misfit"),
+            F.count_if(lacks_return & (F.col("turns_so_far") % 2 == 0)).alias("bare_ends"),
+        )
+    )
+    is_unsafe = (
+        F.bool_or("has_record_end")
+        | (F.sum("turns") % 2 == 1)
+        | F.min_by("has_inner_return", F.when(F.col("split") == 0, F.col("number")))
+    )
+    ends_bare = F.max_by(~F.col("has_return"), F.struct("split", "number")).cast("int")
+    files = lines.groupBy("uri").agg(is_unsafe.alias("is_unsafe"), ends_bare.alias("ends_bare"))
+    judged = files.join(doubts, "uri", "left")
+    unsafe = judged.where("is_unsafe OR has_misfit OR bare_ends > ends_bare")
+    return {uri for (uri,) in unsafe.select("uri").collect()}

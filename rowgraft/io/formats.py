@@ -36,12 +36,16 @@ class Csv:
 
     Quotes are doubled, backslashes are plain characters, outer spaces and line breaks in values
     survive, and empty text is null. A row that does not fit the schema is an error.
+
+    ``multiline`` says whether values may hold line breaks. If it is left open, files are scanned
+    for them first. With ``False`` they are read once, and split over tasks wherever they are read.
     """
 
     name: ClassVar[str] = "csv"
 
     separator: str = ","
     encoding: str = "utf-8"
+    multiline: bool | None = None
 
     def __post_init__(self):
         if len(self.separator) != 1:
@@ -59,7 +63,8 @@ class Csv:
 
     def read_options(self) -> dict:
         """Options for a batch or stream reader."""
-        return {**self._file_options(), "multiLine": True, "mode": "FAILFAST"}
+        spans_lines = self.multiline is not False
+        return {**self._file_options(), "multiLine": spans_lines, "mode": "FAILFAST"}
 
     def write_options(self) -> dict:
         """Options for a writer."""

@@ -88,6 +88,15 @@ class Location:
         with closing(self._file_system.open(self._hadoop_path)) as file:
             return bytes(file.readAllBytes())
 
+    def first_line(self) -> bytes | None:
+        """The first line of a file, which may be compressed, or ``None`` if it is empty."""
+        hadoop = self.spark._jvm.org.apache.hadoop
+        codecs = hadoop.io.compress.CompressionCodecFactory(self.spark._jsc.hadoopConfiguration())
+        codec, line = codecs.getCodec(self._hadoop_path), hadoop.io.Text()
+        with closing(self._file_system.open(self._hadoop_path)) as file:
+            reader = hadoop.util.LineReader(codec.createInputStream(file) if codec else file)
+            return bytes(line.copyBytes()) if reader.readLine(line) else None
+
     def write_text(self, text: str) -> None:
         """Write a small file of metadata."""
         self.write_bytes(text.encode())

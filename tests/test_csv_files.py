@@ -1,6 +1,8 @@
 """Reading untidy CSV files. The damaged and awkward contents here are made up for the tests."""
 
 import csv
+import gzip
+import random
 from datetime import date, datetime
 
 import pytest
@@ -11,6 +13,7 @@ from rowgraft.io.csv_files import count_records, find_csv_files, read_titled_csv
 from rowgraft.io.tables import save_output
 from tests.comparing import bag, plan_of, session_settings
 from tests.files import write_files
+from tests.recording import recording
 from tests.untidy import AWKWARD_TEXTS
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}
@@ -108,8 +111,41 @@ def test_large_files_with_line_breaks_are_cut_into_the_same_records(spark, tmp_p
 )
 def test_a_large_file_that_cannot_be_cut_safely_loses_no_record(spark, tmp_path, record, ending):
     write_files(tmp_path, {"f.csv": ending.join(["n,text", *map(record.format, range(100))])})
+    read_whole = bag(read_csv(spark, tmp_path))
     with session_settings(spark, SMALL_SPLITS):
-        assert bag(read_csv(spark, tmp_path, "n int")) == bag([(n,) for n in range(100)])
+        assert bag(read_csv(spark, tmp_path)) == read_whole
+    assert sorted(int(n) for n, _ in read_whole.elements()) == list(range(100))
+
+
+@pytest.mark.parametrize("columns", [1, 3])
+def test_the_size_of_a_file_never_changes_its_rows(spark, tmp_path, columns, caplog):
+    chance = random.Random(columns)
+    values = ["", "   ", "\t", " x ", "x\ry", '""', '"a\r\nb"', '"a\nb"', '"\r\n\r\n"', '"q""\n,"']
+
+    def file(first_ending: str, endings: list[str], *more: str) -> str:
+        records = [",".join(chance.choices([*values, *more], k=columns)) for _ in range(300)]
+        lines = (record + chance.choice(endings) * chance.choice([1, 1, 2]) for record in records)
+        return ",".join("abc"[:columns]) + first_ending + "".join(lines)
+
+    files = {
+        "unix.csv": file("\n", ["\n"], '5" by 3"'),
+        "windows.csv": file("\r\n", ["\r\n"]).rstrip("\r\n"),
+        "mixed.csv": file("\r\n", ["\r\n"], "bare\nfeed"),
+        "unix header.csv": file("\n", ["\r\n"]).replace("\r\n\r\n", "\r\n"),
+        "stray.csv": file("\n", ["\n"], '5" pipe'),
+    }
+    read_whole = bag(read_csv(spark, write_files(tmp_path, files)))
+    with session_settings(spark, SMALL_SPLITS):
+        assert bag(read_csv(spark, tmp_path)) == read_whole
+    assert [name for name in files if f"/{name}" in caplog.text] == ["mixed.csv", "stray.csv"]
+
+
+def test_files_declared_single_line_are_read_once(spark, tmp_path):
+    files = {"a.csv": "\ufeffx,y\r\n1,2\r\n", "b.csv.gz": gzip.compress(b'y,x\n"4,",3\n')}
+    with recording(spark) as ran:
+        rows = read_csv(spark, write_files(tmp_path, files), dialect=Csv(multiline=False))
+    assert ran.plans == {}
+    assert (rows.columns, bag(rows)) == (["x", "y"], bag([("1", "2"), ("3", "4,")]))
 
 
 def test_a_record_with_a_line_break_counts_once(spark, tmp_path):
@@ -134,3 +170,17 @@ def test_a_file_that_ends_with_its_titles_is_refused(spark, tmp_path):
     write_files(tmp_path, {"f.csv": "title\nsubtitle\n"})
     with pytest.raises(InputError, match="no header"):
         read_titled_csv(spark, tmp_path / "f.csv", 2)
+
+
+def test_a_titled_file_is_read_rightly_or_not_at_all(spark, tmp_path):
+    files = {
+        "stray.csv": 'title\ncode,name,n\nA,5" pipe,1\n',
+        "unclear.csv": 'title\ncode,name,n\nA,"two\nlines",1\nB,5" pipe,2\n',
+        "shifted.csv": "title\ncode,name,n\nA,Bristol, City of,1\n",
+    }
+    write_files(tmp_path, files)
+    assert bag(read_titled_csv(spark, tmp_path / "stray.csv", 1)) == bag([("A", '5" pipe', "1")])
+    with pytest.raises(InputError, match="unclear"):
+        read_titled_csv(spark, tmp_path / "unclear.csv", 1)
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_titled_csv(spark, tmp_path / "shifted.csv", 1).select("n").collect()
