@@ -22,11 +22,8 @@ PART_NAME = re.compile(r"([0-9]{10})-(rows|snapshot|changes)")
 # CSV files do not say what their types are. Spark's readers pass over a file with such a name.
 SCHEMA_FILE = "_schema.json"
 
-# A snapshot below this size is rewritten with every batch.
-SMALL_SNAPSHOT_BYTES = 256 * 1024 * 1024
-# A larger one is rewritten once the changes beside it reach this share of it, or this number.
-MAX_CHANGES_SHARE = 0.25
-MAX_CHANGE_FOLDERS = 64
+# After so many batches of changes, the next is merged with them into a new snapshot.
+CHANGES_PER_SNAPSHOT = 31
 
 
 class _Part(NamedTuple):
@@ -94,9 +91,8 @@ class UpsertTable(_BatchTable):
     """One row per key, brought up to date by batches of changes.
 
     ``merge`` reduces any stack of saved rows and changes to one row per key, in the same columns.
-    A batch normally yields a new snapshot, which is a plain Parquet table. While batches are
-    small beside a large snapshot they are kept next to it and merged on reading, so the cost of
-    an update follows the size of the batch rather than of the table.
+    At every size the table is a snapshot and the batches of changes since, which :meth:`read`
+    merges. The cost of an update so follows the size of the batch rather than of the table.
     """
 
     def __init__(
@@ -104,11 +100,11 @@ class UpsertTable(_BatchTable):
         spark: SparkSession,
         path: PathLike,
         merge: Callable[[DataFrame], DataFrame],
-        small_snapshot_bytes: int = SMALL_SNAPSHOT_BYTES,
+        changes_per_snapshot: int = CHANGES_PER_SNAPSHOT,
     ):
         super().__init__(spark, path)
         self._merge = merge
-        self._small_snapshot_bytes = small_snapshot_bytes
+        self._changes_per_snapshot = changes_per_snapshot
         self._schema: StructType | None = None
         self._written_here: dict[int, OwnFolder] = {}
 
@@ -117,7 +113,7 @@ class UpsertTable(_BatchTable):
         live = self._live_parts()
         if live and batch <= live[0].number:
             return
-        kind = "snapshot" if self._is_snapshot_due(live) else "changes"
+        kind = "changes" if 0 < len(live) <= self._changes_per_snapshot else "snapshot"
         if live and kind == "snapshot":
             changes = changes.unionByName(read_folders(self._folders_of(live), self._schema))
         merged = self._merge(changes)
@@ -142,12 +138,6 @@ class UpsertTable(_BatchTable):
                     break
         return live
 
-    def _is_snapshot_due(self, live: list[_Part]) -> bool:
-        if not live or len(live) > MAX_CHANGE_FOLDERS:
-            return True
-        *changes, snapshot = (part.folder.size() for part in live)
-        return snapshot < self._small_snapshot_bytes or sum(changes) >= MAX_CHANGES_SHARE * snapshot
-
     def _remove_own_parts_before(self, batch: int) -> None:
         """Drop what this run wrote and has superseded. The previous state stays for its readers."""
         for number in [number for number in self._written_here if number < batch]:

@@ -85,24 +85,25 @@ def test_a_batch_is_appended_once(spark, tmp_path):
 def test_an_upsert_removes_only_what_its_own_run_has_superseded(spark, table, tmp_path):
     change = table("k int, n bigint", (1, 1))
     UpsertTable(spark, tmp_path, added_up).upsert(change, 0)
-    restarted = UpsertTable(spark, tmp_path, added_up)
+    restarted = UpsertTable(spark, tmp_path, added_up, changes_per_snapshot=0)
     for batch in (0, 1, 2, 2, 3):
         restarted.upsert(change, batch)
     assert bag(restarted.read()) == bag([(1, 4)])
     assert visible(tmp_path) == [f"000000000{batch}-snapshot" for batch in (0, 2, 3)]
 
 
-def test_small_changes_do_not_rewrite_a_large_snapshot(spark, tmp_path):
+@pytest.mark.parametrize("size", [3, 20_000])
+def test_changes_do_not_rewrite_a_snapshot_of_any_size(spark, tmp_path, size):
     def ones(keys: int) -> DataFrame:
         return spark.range(keys).selectExpr("id AS k", "1L AS n")
 
-    saved = UpsertTable(spark, tmp_path, added_up, small_snapshot_bytes=0)
-    for batch, keys in enumerate([20_000, 2, 1]):
+    saved = UpsertTable(spark, tmp_path, added_up, changes_per_snapshot=3)
+    for batch, keys in enumerate([size, 2, 1]):
         saved.upsert(ones(keys), batch)
     assert [name.split("-")[1] for name in visible(tmp_path)] == ["snapshot", "changes", "changes"]
     assert bag(saved.read().where("k < 3")) == bag([(0, 3), (1, 2), (2, 1)])
 
-    saved.upsert(ones(20_000), 3)
+    saved.upsert(ones(size), 3)
     saved.upsert(ones(1), 4)
     assert visible(tmp_path)[-1] == "0000000004-snapshot"
     assert bag(saved.read().where("k < 3")) == bag([(0, 5), (1, 3), (2, 2)])
@@ -125,3 +126,11 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ConfigurationError, match="all executors share"):
         scratch.shared_folder(spark)
+
+
+def test_only_the_newest_pass_of_an_iteration_is_kept(spark):
+    shared = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
+    before, passes, rows = set(visible(shared)), scratch.Passes(), spark.range(1)
+    for _ in range(3):
+        rows = passes.materialize(rows.selectExpr("id + 1 AS id"))
+    assert (len(set(visible(shared)) - before), bag(rows)) == (1, bag([(3,)]))
