@@ -12,7 +12,7 @@ from rowgraft.functions.labels import period_label
 from rowgraft.operators.joins import lookup_join
 from rowgraft.operators.levels import at_levels
 from rowgraft.operators.nearest import attach_nearest
-from rowgraft.operators.pivot import count_by_label, count_by_year, dated_incidents, occurring
+from rowgraft.operators.pivot import count_by_label, count_by_year, dated_incidents
 
 
 def yearly_incidents(raw: DataFrame) -> DataFrame:
@@ -43,9 +43,9 @@ def rates_by_level(yearly: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
 
     Years without crime are included. Neighbourhoods without residents are left out altogether.
     """
-    years = [year for (year,) in occurring(yearly.select("year"))]
+    years = yearly.agg(F.collect_set("year")).scalar()
     inhabited = neighbourhoods.where("residents > 0")
-    every_year = inhabited.withColumn("year", F.explode(F.lit(years).cast("array<string>")))
+    every_year = inhabited.withColumn("year", F.explode(years))
     counted = every_year.join(yearly, ["lsoa", "year"], "left").fillna({"incidents": 0})
     totals = (
         at_levels(counted, ["lsoa", "lad"], overall=True)

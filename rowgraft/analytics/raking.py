@@ -49,7 +49,8 @@ def rake(
     for _ in range(sweeps):
         cells = _fit_areas(areas, area, factors)
         mass = F.sum(F.col("records") * F.col("area_factor")).alias("mass")
-        masses = cells.groupBy(classes).agg(mass).take(MAX_COMBINATIONS)
+        masses = cells.groupBy(classes).agg(mass).take(MAX_COMBINATIONS + 1)
+        _require_few(len(masses), classes)
         factors = _fit_classes(masses, targets, factors)
 
     weight = F.col("area_factor") * _class_factor(F.struct(*classes), factors)
@@ -62,11 +63,15 @@ def _few_targets(tables: Mapping[str, DataFrame]) -> PerClass:
         name: dict(table.select(name, "target").take(MAX_COMBINATIONS + 1))
         for name, table in tables.items()
     }
-    if math.prod(map(len, targets.values())) > MAX_COMBINATIONS:
-        raise ConfigurationError(f"{[*tables]} form over {MAX_COMBINATIONS} combinations")
+    _require_few(math.prod(map(len, targets.values())), [*tables])
     return targets
 
 
+def _require_few(combinations: int, classes: Sequence[str]) -> None:
+    if combinations > MAX_COMBINATIONS:
+        raise ConfigurationError(f"{classes} form over {MAX_COMBINATIONS} combinations")
+
+
 def _class_factor(cell: Column, factors: PerClass) -> Column:
     return math.prod(
         F.map_from_arrays(F.lit(list(by_class)), F.lit(list(by_class.values())))[cell[name]]

@@ -15,13 +15,14 @@ from rowgraft.functions.dates import leading_year
 from rowgraft.functions.labels import camel_label, period_label
 from rowgraft.functions.names import Names, all_quoted, as_names, column, quoted
 from rowgraft.io.scratch import materialize
-from rowgraft.io.tables import literal_table
 from rowgraft.operators.joins import lookup_join
 
 TOTAL_LABEL = "Total"
 
 # The field of a column's metadata that holds its title where that cannot be its name.
 TITLE = "title"
+# The field that marks a column of totals, and holds its year. A category may be called Total too.
+TOTAL_OF = "total_of"
 
 
 def dated_incidents(
@@ -67,33 +68,51 @@ def yearly_pivot(incidents: DataFrame, key: str) -> DataFrame:
     """
     counts = _counts_as_written(incidents)
     cell_title = period_label(camel_label(F.col("category")), F.col("year"))
-    kinds = occurring(counts.select("category", "year"), cell_title)
-    cells = sorted({title for _, _, title in kinds if title is not None})
-    years = sorted({year for _, year, _ in kinds})
+    kinds = counts.select("category", "year").distinct().withColumn("title", cell_title)
+    found = occurring(kinds.select("title", "year"))
+    cells = sorted({title for title, _ in found if title is not None})
+    years = sorted({year for _, year in found})
     if not years:
         return counts.select(F.col("area").alias(key))
 
-    cell_slots = {title: [slot] for slot, title in enumerate(cells)}
-    total_slots = {year: [len(cells) + slot] for slot, year in enumerate(years)}
-    slots = literal_table(
-        incidents.sparkSession,
-        [
-            ({"category": category, "year": year}, cell_slots.get(title, []) + total_slots[year])
-            for category, year, title in kinds
-        ],
-        "kind struct<category: string, year: string>, slots array<int>",
-    )
+    own_slots = F.array(_index(cells, "title"), len(cells) + _index(years, "year"))
     # Inside a struct, a null category is equal to a null category.
-    slotted = lookup_join(counts.withColumn("kind", F.struct("category", "year")), slots, "kind")
-    titles = [*cells, *(f"{TOTAL_LABEL}-{year}" for year in years)]
+    kind = F.struct("category", "year").alias("kind")
+    slots = kinds.select(kind, F.array_compact(own_slots).alias("slots"))
+    slotted = lookup_join(counts.select("*", kind), slots, "kind")
     wide = (
         slotted.select("area", F.explode("slots").alias("slot"), "incidents")
         .repartition("area")
         .groupBy("area")
-        .pivot("slot", list(range(len(titles))))
+        .pivot("slot", list(range(len(cells) + len(years))))
         .sum("incidents")
     )
-    return _with_titles(wide, key, titles)
+    return _with_titles(wide, key, cells, years)
+
+
+def total_columns(wide: DataFrame) -> dict[str, str]:
+    """For the name of each column of totals, its year. Enriching and saving keep these marks."""
+    return {own.name: own.metadata[TOTAL_OF] for own in wide.schema if TOTAL_OF in own.metadata}
+
+
+def changed_totals(before: DataFrame, after: DataFrame, key: str, *carried: str) -> DataFrame:
+    """Per ``key`` and ``year`` whose total differs: ``old_total`` and ``new_total``.
+
+    A year that one side lacks is null there. The ``carried`` columns are taken from ``after``.
+    """
+    years = sorted({*total_columns(before).values(), *total_columns(after).values()})
+
+    def by_year(wide: DataFrame, alias: str) -> str:
+        names = {year: quoted(name) for name, year in total_columns(wide).items()}
+        listed = ", ".join(names.get(year, "NULL") for year in years)
+        return f"CAST(array({listed}) AS array<bigint>) AS {alias}"
+
+    old = before.selectExpr(quoted(key), by_year(before, "old_total"))
+    new = after.selectExpr(*all_quoted([key, *carried]), by_year(after, "new_total"))
+    cells = F.arrays_zip(F.lit(years).cast("array<string>").alias("year"), "old_total", "new_total")
+    listed = new.join(old, key).select(*all_quoted([key, *carried]), F.inline(cells))
+    changed = listed.where("NOT old_total <=> new_total")
+    return changed.select(all_quoted([key, "year", *carried, "old_total", "new_total"]))
 
 
 def long_form(wide: DataFrame, keys: Names, name: str, value: str, kind: str) -> DataFrame:
@@ -113,13 +132,13 @@ def long_form(wide: DataFrame, keys: Names, name: str, value: str, kind: str) ->
     )
 
 
-def occurring(values: DataFrame, *derived: Column) -> list[tuple]:
-    """The distinct rows that are to become columns, each followed by values ``derived`` from it.
+def occurring(values: DataFrame) -> list[tuple]:
+    """The distinct rows that are to become columns.
 
     As in Spark's own pivot, more of them than ``spark.sql.pivotMaxValues`` are an error.
     """
     most = int(values.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = values.distinct().select("*", *derived).take(most + 1)
+    found = values.distinct().take(most + 1)
     if len(found) > most:
         raise InputError(f"{values.columns} has over {most} values; see spark.sql.pivotMaxValues")
     return [tuple(row) for row in found]
@@ -133,18 +152,24 @@ def _counts_as_written(incidents: DataFrame) -> DataFrame:
     return materialize(counts)
 
 
-def _with_titles(wide: DataFrame, key: str, titles: Sequence[str]) -> DataFrame:
-    """Name the slots. Of titles that differ in case only, the later get a number in their name."""
-    uses, names = Counter(), []
-    for title in titles:
+def _with_titles(wide: DataFrame, key: str, cells: Sequence[str], years: Sequence[str]) -> DataFrame:
+    """Name the slots. A cell whose title is taken, in any case, gets a number in its name."""
+    totals = [(f"{TOTAL_LABEL}-{year}", {TOTAL_OF: year}) for year in years]
+    uses, named = Counter(name.lower() for name, _ in totals), []
+    for title in cells:
         uses[title.lower()] += 1
-        names.append(title if uses[title.lower()] == 1 else f"{title}#{uses[title.lower()]}")
-    filled = [f"coalesce(`{slot}`, 0) AS {quoted(name)}" for slot, name in enumerate(names)]
-    named = wide.selectExpr(f"area AS {quoted(key)}", *filled)
-    for name, title in zip(names, titles, strict=True):
-        if name != title:
-            named = named.withMetadata(name, {TITLE: title})
-    return named
+        number = uses[title.lower()]
+        named.append((title, {}) if number == 1 else (f"{title}#{number}", {TITLE: title}))
+    filled = (
+        F.expr(f"coalesce(`{slot}`, 0)").alias(name, metadata=marks)
+        for slot, (name, marks) in enumerate([*named, *totals])
+    )
+    return wide.select(F.col("area").alias(key), *filled)
+
+
+def _index(values: Sequence[str], name: str) -> Column:
+    listed = F.expr(f"CAST(array({', '.join(map(_text, values))}) AS array<string>)")
+    return (F.array_position(listed, F.col(name)) - 1).cast("int")
 
 
 def _text(value: str) -> str:

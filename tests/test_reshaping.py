@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rowgraft.analytics.crime import rates_by_level
 from rowgraft.errors import InputError
 from rowgraft.loaders.census import CENSUS_RULE
 from rowgraft.loaders.deprivation import DEPRIVATION_RULE
@@ -10,8 +11,14 @@ from rowgraft.operators import headers
 from rowgraft.operators.combine import outer_merge, stack_labelled
 from rowgraft.operators.conform import conform, infer_types, name_by_position
 from rowgraft.operators.levels import best_fit
-from rowgraft.operators.pivot import dated_incidents, long_form, occurring, yearly_pivot
-from tests.comparing import bag
+from rowgraft.operators.pivot import (
+    dated_incidents,
+    long_form,
+    occurring,
+    total_columns,
+    yearly_pivot,
+)
+from tests.comparing import bag, session_settings
 
 
 @pytest.fixture
@@ -69,6 +76,21 @@ def test_too_many_values_to_become_columns_are_refused(spark):
         occurring(spark.range(20_000))
 
 
+def test_the_limit_counts_columns_and_neither_spellings_nor_rows(spark, table, pivot):
+    spellings = [("id", "2017-01", "A", "theft" + " " * spaces) for spaces in range(9)]
+    years = spark.range(9).selectExpr("'A' AS lsoa", "string(id) AS year", "id AS incidents")
+    with session_settings(spark, {"spark.sql.pivotMaxValues": "3"}):
+        assert bag(pivot(*spellings)) == bag([("A", 9, 9)])
+        areas = table("lsoa string, lad string, residents bigint", ("A", "D", 10))
+        assert rates_by_level(years, areas).count() == 27
+
+
+def test_totals_keep_their_names_beside_a_category_called_total(pivot):
+    wide = pivot(("a", "2017-01", "A", "Total"), ("b", "2017-01", "A", "Theft"))
+    assert wide.first().asDict() == {"lsoa": "A", "Theft-2017": 1, "Total-2017#2": 1, "Total-2017": 2}
+    assert total_columns(wide) == {"Total-2017": "2017"}
+
+
 def test_the_long_form_keeps_null_cells_and_odd_names(table):
     wide = table("k int, `it's.a\\b` int, c int", (1, None, 3))
     cells = long_form(wide, "k", "name", "v", "int")

@@ -32,6 +32,7 @@ AWKWARD_TEXTS = [
 ]
 _MONTHS = ["2017-13", "2017-3", " 2017-03", "2017-03 ", "2017-03\n", "17-03", "-2017", "٢٠١٧-03"]
 _KINDS = ["Mean value", "a LOT with little", "It's 2nd-hand", "Ünusual_kind", "?!", "Measures"]
+_KINDS += ["Total"]
 _DAYS = [date(1, 1, 2), date(1582, 10, 10), date(1969, 12, 31), date(1970, 1, 1), date(9998, 1, 1)]
 _SEARCH_DATES = [
     "2017-02-30T10:00:00+00:00",
