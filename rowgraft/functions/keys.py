@@ -6,8 +6,19 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    LongType,
+    NumericType,
+    TimestampNTZType,
+    TimestampType,
+)
 
+from rowgraft.errors import ConfigurationError
 from rowgraft.functions.names import column
 
 
@@ -28,3 +39,27 @@ def missing_columns(table: DataFrame, keys: Sequence[str]) -> Column:
     """The names of the key columns that a row has no value in."""
     flagged = (F.when(is_missing(table, name), F.lit(name)) for name in keys)
     return F.array_compact(F.array(*flagged).cast("array<string>"))
+
+
+def require_matching_types(table: DataFrame, dataset: DataFrame, keys: Sequence[str]) -> None:
+    """Refuse keys that Spark could compare only by a cast that may fail or make them equal.
+
+    The texts ``1`` and ``01`` are different keys, but both would match the number 1.
+    """
+    for key in keys:
+        held, asked = table.schema[key].dataType, dataset.schema[key].dataType
+        if not _compares_safely(held, asked):
+            raise ConfigurationError(
+                f"The key {key!r} is {asked.simpleString()} in the records but "
+                f"{held.simpleString()} where it is looked up; give both the same type"
+            )
+
+
+def _compares_safely(held: DataType, asked: DataType) -> bool:
+    if isinstance(held, NumericType) and isinstance(asked, NumericType):
+        is_exact = isinstance(held, (LongType, DecimalType))
+        return not (is_exact and isinstance(asked, (DoubleType, FloatType)))
+    moments = (DateType, TimestampType, TimestampNTZType)
+    if isinstance(held, moments) and isinstance(asked, moments):
+        return True
+    return len({held.simpleString(), asked.simpleString()} - {"void"}) <= 1

@@ -5,7 +5,7 @@ Everything kept here is on shared storage, so it outlives the loss of any execut
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowgraft.errors import ConfigurationError
 from rowgraft.io.location import Location, OwnFolder
+from rowgraft.session import shuffle_partitions
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -64,6 +65,22 @@ def materialize_for_session(rows: DataFrame) -> DataFrame:
         _made_in_scope.reset(token)
 
 
+def materialize_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`materialize_for_session`, in sorted buckets that joins on the keys never move."""
+    spark, buckets = rows.sparkSession, shuffle_partitions(rows.sparkSession)
+    folder, name = new_folder(spark, "buckets"), f"rowgraft_{uuid.uuid4().hex}"
+    folder.remove_at_exit()
+    # A catalog takes only plain column names. It is needed just until the table has been opened.
+    plain = rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))
+    by = [plain.columns[rows.columns.index(key)] for key in keys]
+    writer = plain.repartition(buckets, *by).write.bucketBy(buckets, by).sortBy(by)
+    writer.saveAsTable(name, format="parquet", path=folder.uri)
+    try:
+        return spark.table(name).toDF(*rows.columns)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the tables materialized inside the block, so that a stream does not pile them up."""

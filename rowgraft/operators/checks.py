@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowgraft.errors import DuplicateKeyError, LookupSizeError, MissingKeyError
-from rowgraft.functions.keys import has_key, is_missing
+from rowgraft.functions.keys import has_key, is_missing, require_matching_types
 from rowgraft.functions.names import Names, all_quoted, as_names
+from rowgraft.operators.skew import records_in_row
 
 # How many offending keys a message names. The reports list all of them.
 KEYS_IN_MESSAGE = 20
@@ -31,7 +32,8 @@ def missing_key_report(dataset: DataFrame, keys_by_source: Mapping[str, Names])
 def missing_key_counts(dataset: DataFrame, keys: Names) -> dict[str, int]:
     """The number of records without a value, for each key column that has any."""
     keys = as_names(keys)
-    counts = dataset.agg(*(F.count_if(is_missing(dataset, name)) for name in keys)).first()
+    lacking = (F.when(is_missing(dataset, name), records_in_row(dataset)) for name in keys)
+    counts = dataset.agg(*map(F.sum, lacking)).first() if keys else ()
     return {name: rows for name, rows in zip(keys, counts, strict=True) if rows}
 
 
@@ -52,6 +54,7 @@ def duplicate_key_report(table: DataFrame, requests: DataFrame, keys: Names) ->
     Repeated keys that no record asks for are harmless and left out.
     """
     keys = as_names(keys)
+    require_matching_types(table, requests, keys)
     return repeated_keys(table, keys).join(_rows_per_key(requests, keys, "dataset_rows"), [*keys])
 
 
@@ -65,6 +68,7 @@ def require_unique_keys(source: str, table: DataFrame, requests: DataFrame, keys
 def lookup_size_report(table: DataFrame, requests: DataFrame, keys: Names) -> DataFrame:
     """One row: ``requested_rows``, the ``returned_rows`` they match, and if those are too many."""
     keys = as_names(keys)
+    require_matching_types(table, requests, keys)
     asked = _rows_per_key(requests, keys, "requested_rows")
     answered = asked.join(_rows_per_key(table, keys, "returned_rows"), [*keys], "left")
     totals = answered.agg(

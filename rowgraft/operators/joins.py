@@ -2,24 +2,30 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
-from rowgraft.functions.keys import has_key
+from rowgraft.functions.keys import has_key, require_matching_types
 from rowgraft.functions.names import Names, all_quoted, as_names, column
-from rowgraft.io.scratch import materialize, materialize_for_session
+from rowgraft.io.scratch import materialize, materialize_by_key, materialize_for_session
 from rowgraft.operators.sizes import are_few, fits_broadcast
 from rowgraft.operators.skew import over_all_tasks, salt_hot_keys
 
 
 @dataclass(eq=False)
 class Lookup:
-    """A table with at most one row for each value of its ``keys``."""
+    """A table with at most one row for each value of its ``keys``.
+
+    With ``reuse``, a large table is written in buckets once. For each dataset, only the rows that
+    it asks for are then shuffled.
+    """
 
     table: DataFrame
     keys: tuple[str, ...]
+    reuse: bool = False
     _extended: dict[tuple, Self] = field(default_factory=dict, init=False, repr=False)
 
     @property
@@ -27,9 +33,14 @@ class Lookup:
         """The columns that joining the table adds."""
         return set(self.table.columns) - set(self.keys)
 
-    def attach(self, dataset: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+    def attach(
+        self, dataset: DataFrame, requests: DataFrame | None = None, *, widens: bool = False
+    ) -> DataFrame:
         """Left-join the table; see :func:`lookup_join`."""
-        return lookup_join(dataset, self.table, self.keys, requests=requests)
+        table, requests = self.table, dataset if requests is None else requests
+        if self.reuse and not fits_broadcast(table):
+            table = requested_buckets(self._buckets, requests, self.keys)
+        return lookup_join(dataset, table, self.keys, requests=requests, widens=widens)
 
     def extended_by(self, dependants: Sequence[Self]) -> Self:
         """This lookup joined with others that hang on it. It is kept for later datasets."""
@@ -37,9 +48,13 @@ class Lookup:
             return self
         if tuple(dependants) not in self._extended:
             joined = materialize_for_session(join_chain(self.table, dependants))
-            self._extended[tuple(dependants)] = Lookup(joined, self.keys)
+            self._extended[tuple(dependants)] = Lookup(joined, self.keys, self.reuse)
         return self._extended[tuple(dependants)]
 
+    @cached_property
+    def _buckets(self) -> DataFrame:
+        return materialize_by_key(self.table, self.keys)
+
 
 def lookup_join(
     dataset: DataFrame,
@@ -59,6 +74,7 @@ def lookup_join(
     """
     keys = as_names(keys)
     requests = dataset if requests is None else requests
+    require_matching_types(table, requests, keys)
     left, right, on = dataset, table, list(keys)
     if not fits_broadcast(table):
         left, right, on = salt_hot_keys(dataset, narrowed(table, requests, keys), keys, requests)
@@ -68,13 +84,16 @@ def lookup_join(
     return left.join(right, on, how).selectExpr(*all_quoted([*dataset.columns, *added]))
 
 
-def join_chain(dataset: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+def join_chain(
+    dataset: DataFrame, lookups: Sequence[Lookup], requests: DataFrame | None = None
+) -> DataFrame:
     """Left-join lookups of which later ones may be keyed on columns that earlier ones add.
 
     Joined one by one, each large table would shuffle the dataset again. Those that hang on one
     another are therefore joined among themselves first, and the dataset is shuffled once for all.
     A dataset of few rows is written out after each large table instead. Its keys are then known
-    to be few, and pick the rows of the next table out of a plain scan.
+    to be few, and pick the rows of the next table out of a plain scan. ``requests``, if given, have
+    the keys of all lookups.
     """
     is_short = are_few(dataset)
     waiting = list(lookups)
@@ -86,7 +105,7 @@ def join_chain(dataset: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
             dataset = materialize(first.attach(dataset))
         else:
             dependants, waiting = _split_dependants(first, waiting)
-            dataset = first.extended_by(dependants).attach(dataset)
+            dataset = first.extended_by(dependants).attach(dataset, requests)
     return dataset
 
 
@@ -99,6 +118,13 @@ def narrowed(table: DataFrame, requests: DataFrame, keys: Names) -> DataFrame:
     return table
 
 
+def requested_buckets(buckets: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The requested rows of a table that is in buckets by its keys. Only the keys travel."""
+    require_matching_types(buckets, requests, keys)
+    typed = (column(key).try_cast(buckets.schema[key].dataType).alias(key) for key in keys)
+    return buckets.join(requests.select(*typed).distinct(), list(keys), "left_semi")
+
+
 def distinct_keys(dataset: DataFrame, keys: Names, *, drop_empty: bool = False) -> DataFrame:
     """The different complete keys of a dataset, optionally without those that have empty text."""
     keys = as_names(keys)

@@ -13,6 +13,8 @@ from rowgraft.operators.sizes import are_few
 from rowgraft.session import shuffle_partitions
 
 SALT = "_salt"
+# In requests that have been counted: the number of records that a row stands for.
+RECORDS = "_records"
 _FINGERPRINT = "_fingerprint"
 
 # How many of the commonest keys are looked at: more, the more tasks there are to keep in balance.
@@ -58,6 +60,16 @@ def frequent_values(rows: DataFrame, value: Column, top: int = FEWEST_TOP_VALUES
     return merged.select(F.inline("top").alias("value", "estimated_rows"), "total_rows")
 
 
+def counted_requests(dataset: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per combination of keys, which can stand in for the dataset in checks and salting."""
+    return dataset.groupBy(all_quoted(keys)).agg(F.count("*").alias(RECORDS))
+
+
+def records_in_row(requests: DataFrame) -> Column:
+    """How many records each row of some requests stands for."""
+    return F.col(RECORDS) if RECORDS in requests.columns else F.lit(1)
+
+
 def salt_hot_keys(
     dataset: DataFrame, table: DataFrame, keys: Sequence[str], requests: DataFrame
 ) -> Salted:
@@ -68,11 +80,11 @@ def salt_hot_keys(
     is cheaper to scan.
     """
     wanted = requests.select(all_quoted(keys))
-    if are_few(wanted):
+    if are_few(dataset if RECORDS in requests.columns else wanted):
         return Salted(dataset, table, list(keys))
     common_types = wanted.union(table.select(all_quoted(keys))).schema
     fingerprint = F.xxhash64(*(column(key.name).cast(key.dataType) for key in common_types))
-    hot_keys = _hot_keys_by_salts(wanted, fingerprint)
+    hot_keys = _hot_keys_by_salts(requests, fingerprint)
     if not hot_keys:
         return Salted(dataset, table, list(keys))
 
@@ -109,7 +121,13 @@ def _hot_keys_by_salts(requests: DataFrame, fingerprint: Column) -> dict[int, li
     half_shares = 2 * shuffle_partitions(requests.sparkSession)
     top = min(max(2 * half_shares, FEWEST_TOP_VALUES), MOST_TOP_VALUES)
     load = F.ceil(F.col("estimated_rows") * half_shares / F.col("total_rows")).alias("load")
-    hot = frequent_values(requests, fingerprint, top).select("value", load).where("load > 1")
+    if RECORDS in requests.columns:
+        per_key = requests.groupBy(fingerprint.alias("value"))
+        counts = per_key.agg(F.sum(RECORDS).alias("estimated_rows"))
+        counts = counts.withColumn("total_rows", requests.agg(F.sum(RECORDS)).scalar())
+    else:
+        counts = frequent_values(requests, fingerprint, top)
+    hot = counts.select("value", load).where("load > 1").orderBy(F.desc("load"))
     by_salts = defaultdict(list)
     for key, shares_taken in hot.take(top):
         by_salts[2 ** (shares_taken - 1).bit_length()].append(key)

@@ -16,9 +16,9 @@ from rowgraft.functions.names import Names, all_quoted, as_names, quoted, repeat
 from rowgraft.io.formats import PARQUET, FileFormat
 from rowgraft.io.scratch import materialize
 from rowgraft.operators import checks
-from rowgraft.operators.joins import lookup_join
-from rowgraft.operators.sizes import fits_broadcast, tasks_for_growth
-from rowgraft.operators.skew import spread
+from rowgraft.operators.joins import Lookup, join_chain
+from rowgraft.operators.sizes import are_few, fits_broadcast, tasks_for_growth
+from rowgraft.operators.skew import counted_requests, spread
 from rowgraft.plans.routes import Hop, derivable_keys, find_hops, follow
 from rowgraft.session import run_together
 from rowgraft.sources.base import Source, SourceGroup, by_family, expand, keys_of
@@ -115,7 +115,11 @@ class Enrichment:
 
     def for_batches(self) -> Self:
         """The same run for many datasets. Each source is computed once, and then stands still."""
-        return replace(self, sources=[source.for_batches() for source in self.sources])
+        return replace(
+            self,
+            sources=[source.for_batches() for source in self.sources],
+            crosswalks=[crosswalk.for_batches() for crosswalk in self.crosswalks],
+        )
 
     def preview(self, dataset: DataFrame, rows: int, order_by: Names) -> DataFrame:
         """Enrich only the first records. The limit comes before the checks and the transform."""
@@ -177,13 +181,21 @@ class Enrichment:
         others = {slot: one for slot, one in sources.items() if slot not in tables}
         families = self._scanned_families(dataset.sparkSession, tables, hops)
         narrow, wide, small = _by_size(families)
-        keyed = follow(dataset, hops, then=[family.side_by_side for family in narrow])
+        early = [family.side_by_side for family in narrow]
+        counted = _counted_keys(dataset, hops, early, families)
+        if counted is None:
+            keyed = follow(dataset, hops, then=early)
+        else:
+            keyed = join_chain(dataset, [*(hop.lookup() for hop in hops), *early], counted)
 
         def requests(keys: Sequence[str]) -> DataFrame:
-            return dataset if set(keys) <= set(dataset.columns) else keyed
+            """The table with these keys that is the cheapest to scan."""
+            held_in = (rows for rows in (counted, dataset, keyed) if rows is not None)
+            return next(rows for rows in held_in if set(keys) <= set(rows.columns))
 
         if check_missing:
-            self._check_missing(keyed if hops else dataset, hops, list(sources.values()))
+            uncounted = keyed if hops and counted is None else dataset
+            self._check_missing(uncounted, hops, [*sources.values()], counted)
         for family in families:
             family.check(requests(family.keys))
 
@@ -192,13 +204,8 @@ class Enrichment:
             kind = type(next(iter(members.values())))
             enriched = kind.attach(enriched, requests(keys_of(members.values())), members)
         for family in wide:
-            enriched = lookup_join(
-                enriched,
-                family.side_by_side.table,
-                family.keys,
-                requests=requests(family.keys),
-                widens=not fits_broadcast(dataset),
-            )
+            widens = not fits_broadcast(dataset)
+            enriched = family.side_by_side.attach(enriched, requests(family.keys), widens=widens)
         if not wide and (tasks := tasks_for_growth(dataset, sum(one.width for one in small))):
             enriched = spread(enriched, tasks)
         for family in small:
@@ -219,11 +226,20 @@ class Enrichment:
         return run_together(spark, [*scans, *(hop.lookup for hop in hops)])[: len(scans)]
 
     def _check_missing(
-        self, keyed: DataFrame, hops: Sequence[Hop], sources: Sequence[Source]
+        self,
+        keyed: DataFrame,
+        hops: Sequence[Hop],
+        sources: Sequence[Source],
+        counted: DataFrame | None = None,
     ) -> None:
         if self.on_missing == "ignore" or not sources:
             return
-        if counts := checks.missing_key_counts(keyed, _key_columns(hops, keys_of(sources))):
+        keys, counts = _key_columns(hops, keys_of(sources)), {}
+        if counted is not None:
+            known = [key for key in keys if key in counted.columns]
+            counts = checks.missing_key_counts(counted, known)
+            keys = [key for key in keys if key not in known]
+        if counts := counts | checks.missing_key_counts(keyed, keys):
             refusal = MissingKeyError(counts, _keys_by_user(hops, sources))
             if self.on_missing == "fail":
                 raise refusal
@@ -246,6 +262,28 @@ def _by_size(families: Sequence[TableFamily]) -> tuple[list[TableFamily], ...]:
     return narrow, large[len(narrow) :], small
 
 
+def _counted_keys(
+    dataset: DataFrame,
+    hops: Sequence[Hop],
+    early: Sequence[Lookup],
+    families: Sequence[TableFamily],
+) -> DataFrame | None:
+    """The records per own and derived key, where a large table will shuffle the dataset.
+
+    One scan then serves every check and the search for hot keys, and the records themselves pass
+    through the crosswalks only once.
+    """
+    lookups = [*(hop.lookup() for hop in hops), *(family.side_by_side for family in families)]
+    if all(fits_broadcast(lookup.table) for lookup in lookups) or are_few(dataset):
+        return None
+    own = list(dict.fromkeys(key for one in lookups for key in one.keys if key in dataset.columns))
+    counted = materialize(counted_requests(dataset, own))
+    if not hops:
+        return counted
+    keyed = follow(counted, hops, then=early)
+    return materialize(keyed.select(all_quoted([*counted.columns, *_targets(hops)])))
+
+
 def _targets(hops: Sequence[Hop]) -> list[str]:
     return [key for hop in hops for key in hop.targets]
 

@@ -88,7 +88,8 @@ def district_monthly_measures(data: Extract, readings: DataFrame, output: PathLi
 
     The feed carries only identifiers, so each batch is placed by way of address and postal code.
     """
-    crosswalks = [data.hierarchy(), *data.registers(on_conflict="set_aside")]
+    route = [data.hierarchy(), *data.registers(on_conflict="set_aside")]
+    crosswalks = [crosswalk.for_batches() for crosswalk in route]
     month_start = F.trunc("measured_on", "month").alias("month_start")
     dated = readings.select("identifier", month_start, "systolic").dropna(subset="month_start")
     aggregates = {"readings": count(), "avg_systolic": mean("systolic")}

@@ -54,11 +54,11 @@ class AreaSources(ABC):
 
     def crime_outcomes(self) -> TableSource:
         """Yearly counts of each outcome, by ``lsoa``."""
-        return TableSource("CrimesOutcome", "lsoa", self._yearly_counts(OUTCOMES))
+        return TableSource("CrimesOutcome", "lsoa", self._yearly_counts(OUTCOMES), unique=True)
 
     def crime_street(self) -> TableSource:
         """Yearly counts of each type of street crime, by ``lsoa``."""
-        return TableSource("CrimesStreet", "lsoa", self._yearly_counts(STREET))
+        return TableSource("CrimesStreet", "lsoa", self._yearly_counts(STREET), unique=True)
 
     def crime(self) -> list[TableSource]:
         """The group of both crime sources, outcomes first."""

@@ -2,7 +2,8 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import KW_ONLY, dataclass, field
+from dataclasses import KW_ONLY, dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from rowgraft.errors import ConfigurationError, DuplicateKeyError
 from rowgraft.functions.keys import has_key
 from rowgraft.functions.names import Names, all_quoted, as_names, column, require_columns
-from rowgraft.io.scratch import materialize_for_session
+from rowgraft.io.scratch import materialize_for_session, new_folder
+from rowgraft.io.tables import save_output
 from rowgraft.operators.checks import example_keys, repeated_keys
 from rowgraft.operators.joins import Lookup, requested_rows
 
@@ -18,7 +20,8 @@ logger = logging.getLogger(__name__)
 
 CONFLICT_POLICIES = ("fail", "set_aside")
 
-_IN_CONFLICT = "_in_conflict"
+# In the saved list of conflicts: the levels at which a key has several targets.
+AMBIGUOUS_LEVELS = "ambiguous_levels"
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,9 @@ class Crosswalk:
     If it is ``ordered``, the levels run from fine to coarse and only lead that way. Otherwise they
     are peers and lead in any direction. Repeated rows and null targets do no harm. A key with
     several different targets stops a run that requests it, unless ``on_conflict`` is
-    ``set_aside``: then it is reported and gives null at the levels where it is ambiguous.
+    ``set_aside``: then it gives null at the levels where it is ambiguous. Either way, all such keys
+    are saved in the shared folder, and their number and place are logged. With ``reuse``, the
+    crosswalk is laid out for many batches.
     """
 
     name: str
@@ -45,6 +50,7 @@ class Crosswalk:
     _: KW_ONLY
     ordered: bool = True
     on_conflict: str = "fail"
+    reuse: bool = False
     _translations: dict[tuple, _Translation] = field(default_factory=dict, init=False, repr=False)
 
     def __post_init__(self):
@@ -61,6 +67,10 @@ class Crosswalk:
             return self.levels[self.levels.index(origin) + 1 :]
         return tuple(level for level in self.levels if level != origin)
 
+    def for_batches(self) -> Self:
+        """The same crosswalk with ``reuse`` on."""
+        return replace(self, reuse=True)
+
     def mapping(self, origin: str, targets: Names) -> DataFrame:
         """The distinct combinations of a non-null ``origin`` with the ``targets``."""
         return self._rows(origin, as_names(targets)).distinct()
@@ -117,7 +127,8 @@ class Crosswalk:
             rows = self._rows(origin, targets)
             is_finest = self.ordered and origin == self.levels[0]
             if is_finest and repeated_keys(rows, origin).isEmpty():
-                self._translations[origin, targets] = _Translation(Lookup(rows, (origin,)))
+                lookup = Lookup(rows, (origin,), self.reuse)
+                self._translations[origin, targets] = _Translation(lookup)
             else:
                 self._translations[origin, targets] = self._resolve(rows, origin, targets)
         return self._translations[origin, targets]
@@ -125,21 +136,27 @@ class Crosswalk:
     def _resolve(self, rows: DataFrame, origin: str, targets: Sequence[str]) -> _Translation:
         lowest = {target: F.min(column(target)) for target in targets}
         agreed = {target: lowest[target] == F.max(column(target)) for target in targets}
+        ambiguous = F.array_compact(F.array(*(F.when(~agreed[own], own) for own in targets)))
         resolved = materialize_for_session(
             rows.groupBy(column(origin)).agg(
                 *(F.when(agreed[target], lowest[target]).alias(target) for target in targets),
-                F.array_contains(F.array(*agreed.values()), False).alias(_IN_CONFLICT),
+                ambiguous.alias(AMBIGUOUS_LEVELS),
             )
         )
-        conflicts = resolved.where(F.col(_IN_CONFLICT)).select(column(origin))
+        lookup = Lookup(resolved.drop(AMBIGUOUS_LEVELS), (origin,), self.reuse)
+        conflicts = resolved.select(column(origin), AMBIGUOUS_LEVELS)
+        return _Translation(lookup, self._reported(conflicts.where(F.size(AMBIGUOUS_LEVELS) > 0)))
+
+    def _reported(self, conflicts: DataFrame) -> DataFrame | None:
+        """Save and announce the keys with several targets, if there are any."""
+        origin = conflicts.columns[0]
         examples = [key for (key,) in example_keys(conflicts, [origin])]
-        if examples:
-            logger.warning(
-                "In the crosswalk %r some %s keys have several targets among %s, such as %s",
-                self.name,
-                origin,
-                list(targets),
-                examples,
-            )
-        lookup = Lookup(resolved.drop(_IN_CONFLICT), (origin,))
-        return _Translation(lookup, conflicts if examples else None)
+        if not examples:
+            return None
+        place = new_folder(conflicts.sparkSession, "conflicts") / "keys"
+        saved = save_output(conflicts, place)
+        logger.warning(
+            "In the crosswalk %r, %d %s keys have several targets, such as %s. All are listed in %s",
+            *(self.name, saved.count(), origin, examples, place),
+        )
+        return saved

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from rowgraft.errors import InputError
-from rowgraft.functions.keys import has_key
+from rowgraft.functions.keys import has_key, require_matching_types
 from rowgraft.functions.names import Names, all_quoted, as_names, quoted, require_columns
 from rowgraft.io.scratch import materialize, materialize_for_session
 from rowgraft.io.tables import literal_table
-from rowgraft.operators.checks import require_lookup_size, require_unique_keys
+from rowgraft.operators.checks import repeated_keys, require_lookup_size, require_unique_keys
 from rowgraft.operators.combine import union_by_name
 from rowgraft.operators.joins import Lookup, distinct_keys, requested_rows
 from rowgraft.sources.base import ANSWER, Source
@@ -57,7 +57,7 @@ class TableSource(Source):
 
     @property
     def family(self) -> Hashable:
-        return TableSource, self.keys
+        return TableSource, self.keys, tuple(self.table.schema[key].dataType for key in self.keys)
 
     def select(self, *names: str, **renamed: str) -> Self:
         """The source cut down to some of its columns; ``new="old"`` also renames one."""
@@ -123,13 +123,21 @@ class TableFamily:
         self.keys = next(iter(sources.values())).keys
         self._key_names = all_quoted(self.keys)
         self.width = sum(len(source.columns) for source in sources.values())
+        self._is_reused = any(source.reuse for source in sources.values())
         self._find_repeats()
-        self.side_by_side = Lookup(self._one_table(), self.keys)
+        self._repeats = {
+            slot: materialize_for_session(repeated_keys(source.rows(), self.keys))
+            for slot, source in sources.items()
+            if not source.unique
+        }
+        self.side_by_side = Lookup(self._one_table(), self.keys, self._is_reused)
 
     def check(self, requests: DataFrame) -> None:
         """Fail if a repeated key is requested. The requests are scanned only if any key repeats."""
-        for source in self._sources.values():
-            if not source.unique:
+        require_matching_types(self.side_by_side.table, requests, self.keys)
+        for slot, repeats in self._repeats.items():
+            source = self._sources[slot]
+            if not requested_rows(repeats, requests, self.keys).isEmpty():
                 if source.check_size:
                     require_lookup_size(source.name, source.rows(), requests, self.keys)
                 require_unique_keys(source.name, source.rows(), requests, self.keys)
@@ -157,8 +165,7 @@ class TableFamily:
             # No key comes twice in a part, so there is nothing to combine before the shuffle.
             by_key = table.repartition(*self._key_names)
             table = self._gathered(by_key, {slot: F.col(slot) for slot in self._sources})
-        is_reused = any(source.reuse for source in self._sources.values())
-        return materialize_for_session(table) if is_reused else table
+        return materialize_for_session(table) if self._is_reused else table
 
     def _gathered(self, rows: DataFrame, answers: Mapping[str, Column]) -> DataFrame:
         """Bring the answers that different rows give for one key into one row.

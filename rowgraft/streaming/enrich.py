@@ -43,7 +43,7 @@ class KeyGate:
         self, path: PathLike, crosswalk: Crosswalk, origin: str, target: str, count_by: Names
     ):
         self._spark = crosswalk.table.sparkSession
-        self._crosswalk = crosswalk
+        self._crosswalk = crosswalk.for_batches()
         self._target = target
         self._location = Location(self._spark, path)
         first_missing = F.get(MISSING_KEYS, 0)

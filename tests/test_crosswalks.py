@@ -69,6 +69,15 @@ def test_each_level_of_a_repeated_finest_key_is_judged_alone(table):
     assert bag(keyed) == bag([("P1", None, "D1")])
 
 
+def test_a_run_saves_all_the_keys_that_it_sets_aside(spark, caplog):
+    rows = spark.range(101).selectExpr("id DIV 2 AS person", "id AS home")
+    homes = Crosswalk("homes", rows, ("person", "home"), on_conflict="set_aside")
+    derive_keys(rows.select("person"), "home", [homes])
+    (message,) = caplog.messages
+    assert "50 person keys" in message
+    assert bag(spark.read.parquet(message.split()[-1])) == bag([(n, ["home"]) for n in range(50)])
+
+
 def test_the_conflict_report_counts_targets(lookup):
     assert bag(Crosswalk("areas", lookup, LEVELS).conflicts()) == bag([("oa", "lad", "O2", 2)])
 

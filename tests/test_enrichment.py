@@ -1,5 +1,7 @@
 """Attaching keyed sources: rows are kept, columns are named and ordered, and keys are checked."""
 
+from functools import partial
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -92,6 +94,28 @@ class TestKeys:
         enriched = Enrichment(listed, [areas], match_count="listed").apply(codes("P1", "P3"))
         assert bag(enriched) == bag([("P1", "O1", 1), ("P3", "O2", 0)])
 
+    @pytest.mark.parametrize("keys", [("1", "01", "2"), ("1", "unknown")])
+    def test_keys_that_only_a_cast_could_match_are_refused(self, table, keys):
+        texts = table("k string, v int", *((key, 7) for key in keys))
+        numbers = table("k bigint, v int", (1, 7), (2, 7))
+        for held, asked in [(texts, numbers), (numbers, texts)]:
+            source, crosswalk = TableSource("S", "k", held), Crosswalk("x", held, ("k", "v"))
+            for use in (
+                Enrichment(source).apply,
+                source.lookup,
+                Enrichment(TableSource("V", "v", numbers.limit(1)), [crosswalk]).apply,
+                partial(crosswalk.translate, origin="k", targets="v"),
+            ):
+                with pytest.raises(ConfigurationError, match="'k'.*same type"):
+                    use(asked.select("k"))
+
+    def test_whole_numbers_of_any_width_match(self, table):
+        sources = [
+            TableSource(kind, "k", table(f"k {kind}, v int", (1, 7))) for kind in ("short", "long")
+        ]
+        enriched = Enrichment(sources).apply(table("k int", (1,), (65_537,)))
+        assert bag(enriched) == bag([(1, 7, 7), (65_537, None, None)])
+
     def test_an_empty_dataset_gets_every_column(self, areas, income, codes):
         enriched = Enrichment(income, [areas]).apply(codes())
         assert (enriched.columns, enriched.count()) == (["pc", "msoa", "Income.v"], 0)
