@@ -8,17 +8,36 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+from rowgraft.errors import ConfigurationError
 from rowgraft.functions.names import column
 
+# Quantile sketches are exact up to this many values, and beyond it err by about 0.15% in rank.
+QUANTILE_SKETCH_SIZE = 2048
+# Distinct counts are all but exact up to a thousand or so, and beyond it err by about 0.8%.
+DISTINCT_SKETCH_BITS = 14
+
+# Puts an aggregate over a window frame, or leaves it as it is.
+Framing = Callable[[Column], Column]
+
 
 class Merge(NamedTuple):
-    """How partial results combine, ``down`` the rows of a column or ``across`` two columns."""
+    """How partial results combine, ``down`` the rows of a column or ``across`` two columns.
+
+    If ``down`` is made of several Spark aggregates, ``framed`` is the same with each one framed.
+    """
 
-    down: Callable[[Column | str], Column]
+    down: Callable[[Column], Column]
     across: Callable[[Column, Column], Column]
+    framed: Callable[[Column, Framing], Column] | None = None
+
+    def over(self, partials: Column, frame: WindowSpec) -> Column:
+        """Combine the partial results in a window frame."""
+        if self.framed is None:
+            return self.down(partials).over(frame)
+        return self.framed(partials, lambda aggregate: aggregate.over(frame))
 
 
 SUM = Merge(F.sum, lambda left, right: F.coalesce(left + right, left, right))
@@ -27,10 +46,14 @@ MAX = Merge(F.max, F.greatest)
 
 
 class Part(NamedTuple):
-    """Any Spark aggregate over one piece of the rows, and the way to merge the pieces."""
+    """Any Spark aggregate over one piece of the rows, and the way to merge the pieces.
+
+    Where a day comes in several pieces, ``of_one_day`` is applied to what they merge to.
+    """
 
     partial: Column
     merge: Merge
+    of_one_day: Callable[[Column], Column] = lambda merged: merged
 
 
 @dataclass(frozen=True, eq=False)
@@ -52,8 +75,8 @@ def count_if(condition: Column | str) -> Aggregate:
 
 
 def active_days() -> Aggregate:
-    """The number of different days with an event. It has a meaning in period sources only."""
-    return Aggregate([Part(F.max(F.lit(1)), SUM)])
+    """The number of different days with an event, for period sources. Zoned times go by UTC."""
+    return Aggregate([Part(F.max(F.lit(1)), SUM, lambda pieces: F.least(pieces, F.lit(1)))])
 
 
 def total(value: Column | str) -> Aggregate:
@@ -78,14 +101,58 @@ def mean(value: Column | str) -> Aggregate:
 
 def standard_deviation(value: Column | str) -> Aggregate:
     """The sample standard deviation of the non-null values, null if there are fewer than two."""
-    number = (F.col(value) if isinstance(value, str) else value).cast("double")
+    number = _as_column(value).cast("double")
+    partial = _moments(F.count(number), F.avg(number), F.var_pop(number) * F.count(number))
+    return Aggregate(
+        [Part(partial, Merge(_moments_down, _moments_across, _moments_down))],
+        lambda moments: F.when(moments.size > 1, F.sqrt(moments.squares / (moments.size - 1))),
+    )
+
+
+def quantiles(value: Column | str, *shares: Column | float) -> Aggregate:
+    """An array of the values at some shares of the non-null ones, from one sketch; else null."""
+    size = QUANTILE_SKETCH_SIZE
+    merge = Merge(lambda sketches: F.kll_merge_agg_double(sketches, size), F.kll_sketch_merge_double)
+
+    def finish(sketch: Column) -> Column:
+        ranks = F.array(*map(F.lit, shares)).cast("array<double>")
+        found = F.kll_sketch_get_quantile_double(sketch, ranks)
+        return F.when(F.kll_sketch_get_n_double(sketch) > 0, found)
+
+    sketch = F.kll_sketch_agg_double(_as_column(value).cast("double"), size)
+    return Aggregate([Part(sketch, merge)], finish)
+
+
+def distinct_count(value: Column | str) -> Aggregate:
+    """The number of different non-null values, from a sketch."""
+    hashed = F.when(_as_column(value).isNotNull(), F.xxhash64(value))
+
+    # The union of no sketches is a coarser one, which would pass its error on.
+    def filled(sketch: Column) -> Column:
+        return F.when(F.hll_sketch_estimate(sketch) > 0, sketch)
 
-    def finish(values: Column, first_moment: Column, second_moment: Column) -> Column:
-        spread = second_moment - F.try_divide(first_moment * first_moment, values)
-        return F.when(values > 1, F.sqrt(F.greatest(spread, F.lit(0.0)) / (values - 1)))
+    def across(left: Column, right: Column) -> Column:
+        return F.coalesce(F.hll_union(filled(left), filled(right)), filled(left), right)
 
-    moments = (F.count(number), F.sum(number), F.sum(number * number))
-    return Aggregate([Part(moment, SUM) for moment in moments], finish)
+    merge = Merge(lambda sketches: F.hll_union_agg(filled(sketches)), across)
+    sketch = F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)
+    return Aggregate([Part(sketch, merge)], F.hll_sketch_estimate)
+
+
+def weighted_squares(value: Column, weight: Column, framed: Framing = lambda own: own) -> Column:
+    """The weighted sum of squared distances from the weighted mean, as a Spark aggregate.
+
+    It is made of covariances, which Spark updates stably. A sum of plain squares would cancel.
+    """
+    centre = F.try_divide(framed(F.sum(weight * value)), framed(F.sum(weight)))
+    spread = framed(F.covar_pop(weight * value, value)) - centre * framed(F.covar_pop(weight, value))
+    return F.greatest(framed(F.count(value)) * spread, F.lit(0.0))
+
+
+def require_mergeable(aggregates: Mapping[str, object]) -> None:
+    """Refuse, by name, whatever is not an :class:`Aggregate`, such as a plain Spark aggregate."""
+    if others := {name: own for name, own in aggregates.items() if not isinstance(own, Aggregate)}:
+        raise ConfigurationError(f"These cannot be merged from pieces: {others}; see {__name__}")
 
 
 class PartColumns:
@@ -95,6 +162,7 @@ class PartColumns:
     """
 
     def __init__(self, aggregates: Mapping[str, Aggregate]):
+        require_mergeable(aggregates)
         self._columns: dict[Aggregate, dict[str, Part]] = {}
         for name, aggregate in aggregates.items():
             self._columns[aggregate] = {
@@ -103,9 +171,9 @@ class PartColumns:
             }
 
     @property
-    def names(self) -> list[str]:
-        """The names of all columns."""
-        return list(self.of(*self._columns))
+    def all(self) -> dict[str, Part]:
+        """The parts of all aggregates, by column name."""
+        return self.of(*self._columns)
 
     def of(self, *aggregates: Aggregate) -> dict[str, Part]:
         """The parts of some of the aggregates, by column name."""
@@ -113,14 +181,36 @@ class PartColumns:
 
     def partials(self) -> list[Column]:
         """Spark aggregates that compute the columns from raw rows."""
-        return [part.partial.alias(name) for name, part in self.of(*self._columns).items()]
+        return [part.partial.alias(name) for name, part in self.all.items()]
 
     def merged(self) -> list[Column]:
         """Spark aggregates that merge several rows of the columns into one."""
-        parts = self.of(*self._columns)
-        return [part.merge.down(column(name)).alias(name) for name, part in parts.items()]
+        return [part.merge.down(column(name)).alias(name) for name, part in self.all.items()]
 
     def finish(self, aggregate: Aggregate, merged: Mapping[str, Column] | None = None) -> Column:
         """An aggregate's final value, from its columns or from what ``merged`` gives for them."""
         lookup = column if merged is None else merged.get
         return aggregate.finish(*map(lookup, self._columns[aggregate]))
+
+
+def _as_column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def _moments(size: Column, centre: Column, squares: Column) -> Column:
+    """The number of some values, their mean, and their summed squared distances from it."""
+    squares = F.coalesce(squares, F.lit(0.0))
+    return F.struct(size.alias("size"), centre.alias("centre"), squares.alias("squares"))
+
+
+def _moments_down(pieces: Column, framed: Framing = lambda own: own) -> Column:
+    size, total = framed(F.sum(pieces.size)), framed(F.sum(pieces.size * pieces.centre))
+    squares = framed(F.sum(pieces.squares)) + weighted_squares(pieces.centre, pieces.size, framed)
+    return _moments(size, F.try_divide(total, size), squares)
+
+
+def _moments_across(left: Column, right: Column) -> Column:
+    size, gap = left.size + right.size, right.centre - left.centre
+    shift = gap * F.try_divide(right.size, size)
+    both = _moments(size, left.centre + shift, left.squares + right.squares + gap * shift * left.size)
+    return F.when(left.centre.isNull(), right).when(right.centre.isNull(), left).otherwise(both)

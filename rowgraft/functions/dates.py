@@ -55,6 +55,19 @@ def shift_days(moment: Column, days: float, kind: str = "date") -> Column:
     return F.timestamp_add("DAY", F.lit(int(days)), moment.cast(kind))
 
 
+def microseconds(moment: Column, kind: str) -> Column:
+    """A timestamp of SQL type ``kind`` as the microseconds since 1970 began."""
+    if kind == "timestamp":
+        return F.unix_micros(moment.cast(kind))
+    start = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return ((moment.cast(kind) - start).cast("decimal(20, 6)") * 1_000_000).cast("long")
+
+
+def floor_divide(count: Column, step: int) -> Column:
+    """The number of the step that a count lies in, also before 0."""
+    return F.call_function("div", count - F.pmod(count, F.lit(step)), F.lit(step))
+
+
 def age_in_year_of(day: Column, birth_year: Column) -> Column:
     """The age that a person reaches in the year of ``day``."""
     return F.year(day) - birth_year

@@ -1,7 +1,10 @@
 """Numbers entered as text."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from rowgraft.functions.names import column
 
 # An optional sign, digits, and optionally a point with more digits.
 NUMBER_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
@@ -16,6 +19,13 @@ def parse_number(text: Column) -> Column:
     return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed).cast("double")
 
 
+def measure(table: DataFrame, name: str) -> Column:
+    """A column as doubles to average. Text counts only where it is a plain number."""
+    if isinstance(table.schema[name].dataType, StringType):
+        return parse_number(column(name))
+    return column(name).cast("double")
+
+
 def number_status(text: Column) -> Column:
     """``missing`` for null or blank text, ``ok`` if it converts, and ``rejected`` otherwise."""
     trimmed = F.trim(text)

@@ -8,14 +8,17 @@ being chosen so that it touches exactly two. The left part ends one block and th
 the next, so each is a running aggregate within its block. A day is copied once for every level
 that the periods of its entity use: at most two for periods of like length, and never more than a
 day number has bits.
+
+This module goes by dates. :mod:`rowgraft.operators.instants` builds on it for times of day.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from rowgraft.functions.aggregates import Aggregate, Part, PartColumns, count
 from rowgraft.functions.keys import has_key
@@ -37,7 +40,15 @@ class Period(NamedTuple):
     aggregates: Mapping[str, Aggregate]
 
 
-class _DayParts(PartColumns):
+class Summary(NamedTuple):
+    """A column to make by merging some ``parts`` and passing them, by name, to ``finish``."""
+
+    name: str
+    parts: Mapping[str, Part]
+    finish: Callable[[Mapping[str, Column]], Column]
+
+
+class PeriodParts(PartColumns):
     """The parts that some periods need, and a count by which to tell that a window is empty."""
 
     def __init__(self, periods: Iterable[Period]):
@@ -46,21 +57,31 @@ class _DayParts(PartColumns):
         numbered = enumerate([self._events, *wanted])
         super().__init__({f"_aggregate_{number}": aggregate for number, aggregate in numbered})
 
-    def needed_by(self, period: Period) -> dict[str, Part]:
-        return self.of(self._events, *period.aggregates.values())
+    def summary(self, name: str, period: Period) -> Summary:
+        """The column of a period's result."""
+        needed = self.of(self._events, *period.aggregates.values())
+        return Summary(name, needed, partial(self.result, period))
+
+    def has_events(self, merged: Mapping[str, Column] | None = None) -> Column:
+        """Whether the parts stand for any event."""
+        return self.finish(self._events, merged) > 0
 
     def result(self, period: Period, merged: Mapping[str, Column] | None = None) -> Column:
+        """A period's finished aggregates as a struct, which is null without events."""
         values = [self.finish(one, merged).alias(name) for name, one in period.aggregates.items()]
-        return F.when(self.finish(self._events, merged) > 0, F.struct(*values))
+        return F.when(self.has_events(merged), F.struct(*values))
 
 
 def daily_parts(
     events: DataFrame, entity: Sequence[str], date: str, periods: Iterable[Period]
 ) -> DataFrame:
-    """The parts of all aggregates per entity and day number. Timestamps count for their day."""
-    dated = events.withColumn(MOMENT, F.unix_date(column(date).cast("date")))
+    """The parts of all aggregates per entity and day number. Zoned times go by UTC."""
+    moment = column(date)
+    if isinstance(events.schema[date].dataType, TimestampType):
+        moment = F.to_utc_timestamp(moment, F.current_timezone())
+    dated = events.withColumn(MOMENT, F.unix_date(moment.cast("date")))
     usable = dated.where(has_key(dated, [*entity, MOMENT]))
-    return usable.groupBy(*all_quoted(entity), MOMENT).agg(*_DayParts(periods).partials())
+    return usable.groupBy(*all_quoted(entity), MOMENT).agg(*PeriodParts(periods).partials())
 
 
 def attach_periods(
@@ -75,7 +96,7 @@ def attach_periods(
     ``days`` are the :func:`daily_parts` of the same periods.
     """
     requests = dataset if requests is None else requests
-    parts = _DayParts(periods.values())
+    parts = PeriodParts(periods.values())
     if all(period.window.mode == "any" for period in periods.values()):
         per_entity = days.groupBy(all_quoted(entity)).agg(*parts.merged())
         results = [parts.result(period).alias(name) for name, period in periods.items()]
@@ -87,52 +108,28 @@ def attach_periods(
     closed = [name for name, period in periods.items() if period.window.mode == "between"]
     for name, period in periods.items():
         if name not in closed:
-            rows = _with_result(rows, name, period, parts, _open_frames(timeline, period.window))
+            frames = _open_frames(timeline, period.window)
+            rows = _with_summary(rows, parts.summary(name, period), frames)
     for name in closed:
-        rows = _with_closed_result(timeline, rows, name, periods[name], parts, name == closed[-1])
+        window, summary = periods[name].window, parts.summary(name, periods[name])
+        bounds = F.unix_date(window.opens()), F.unix_date(window.closes())
+        rows = with_closed_range(timeline, rows, *bounds, summary, is_last=name == closed[-1])
     return timeline.records(rows, *map(column, periods))
 
 
-def _with_result(
-    rows: DataFrame, name: str, period: Period, parts: _DayParts, frames: Sequence[WindowSpec]
-) -> DataFrame:
-    """Aggregate the days in each frame, and merge the frames into the period's result."""
-    running, merged = {}, {}
-    for alias, part in parts.needed_by(period).items():
-        per_frame = {
-            f"{alias}_side_{side}": part.merge.down(alias).over(frame)
-            for side, frame in enumerate(frames)
-        }
-        running.update(per_frame)
-        merged[alias] = reduce(part.merge.across, map(F.col, per_frame))
-    return rows.withColumns(running).withColumn(name, parts.result(period, merged)).drop(*running)
-
-
-def _open_frames(timeline: Timeline, window: TimeWindow) -> list[WindowSpec]:
-    """The frames of a window that runs on without end in one direction or both."""
-    if window.mode == "any":
-        return [timeline.whole()]
-    if window.mode == "after":
-        return [timeline.beside(F.unix_date(window.opens()), later=True, inclusive=False)]
-    closes = F.when(window.is_anchored(), F.unix_date(window.closes()))
-    earlier = timeline.beside(closes, later=False, inclusive=False)
-    if window.mode == "before":
-        return [earlier]
-    # The two sides of a reversed period overlap, and no day may count on both.
-    opens = F.when(window.is_anchored(), F.greatest(F.unix_date(window.opens()), closes - 1))
-    return [earlier, timeline.beside(opens, later=True, inclusive=False)]
-
-
-def _with_closed_result(
+def with_closed_range(
     timeline: Timeline,
     rows: DataFrame,
-    name: str,
-    period: Period,
-    parts: _DayParts,
-    is_last: bool,
+    opens: Column,
+    closes: Column,
+    summary: Summary,
+    *,
+    is_last: bool = True,
 ) -> DataFrame:
-    """Copy the days to the levels in use, and merge the two halves of each record's period."""
-    opens, closes = F.unix_date(period.window.opens()), F.unix_date(period.window.closes())
+    """Summarise the events at whole-numbered moments from ``opens`` to ``closes``, both included.
+
+    Events are copied to the levels in use, and the two halves of each record's range are merged.
+    """
     bounded = rows.withColumns(
         {_FIRST_DAY: F.when(opens <= closes, opens), _LAST_DAY: F.when(opens <= closes, closes)}
     )
@@ -153,10 +150,38 @@ def _with_closed_result(
         return timeline.beside(bound, later=later, inclusive=True, within=[F.col(_LEVEL), block])
 
     halves = [half(first_day, True), half(F.when(last_day > first_day, last_day), False)]
-    answered = _with_result(copies, name, period, parts, halves)
+    answered = _with_summary(copies, summary, halves)
     originals = answered.where(F.coalesce(_COPY, F.lit(0)) == 0)
     return originals.drop(_FIRST_DAY, _LAST_DAY, _COPY, _LEVEL)
 
 
+def _with_summary(rows: DataFrame, summary: Summary, frames: Sequence[WindowSpec]) -> DataFrame:
+    """Aggregate the events in each frame, and merge the frames into the summary."""
+    running, merged = {}, {}
+    for alias, part in summary.parts.items():
+        per_frame = {
+            f"{alias}_side_{side}": part.merge.over(column(alias), frame)
+            for side, frame in enumerate(frames)
+        }
+        running.update(per_frame)
+        merged[alias] = reduce(part.merge.across, map(F.col, per_frame))
+    return rows.withColumns(running).withColumn(summary.name, summary.finish(merged)).drop(*running)
+
+
+def _open_frames(timeline: Timeline, window: TimeWindow) -> list[WindowSpec]:
+    """The frames of a window that runs on without end in one direction or both."""
+    if window.mode == "any":
+        return [timeline.whole()]
+    if window.mode == "after":
+        return [timeline.beside(F.unix_date(window.opens()), later=True, inclusive=False)]
+    closes = F.when(window.is_anchored(), F.unix_date(window.closes()))
+    earlier = timeline.beside(closes, later=False, inclusive=False)
+    if window.mode == "before":
+        return [earlier]
+    # The two sides of a reversed period overlap, and no day may count on both.
+    opens = F.when(window.is_anchored(), F.greatest(F.unix_date(window.opens()), closes - 1))
+    return [earlier, timeline.beside(opens, later=True, inclusive=False)]
+
+
 def _bits(number: Column) -> Column:
     return F.length(F.bin(number))

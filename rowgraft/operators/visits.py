@@ -10,11 +10,11 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
+from rowgraft.functions.dates import floor_divide, microseconds
 from rowgraft.functions.keys import has_key
 from rowgraft.functions.names import all_quoted, column
-from rowgraft.functions.numbers import parse_number
+from rowgraft.functions.numbers import measure
 from rowgraft.operators.joins import lookup_join
 from rowgraft.operators.time_window import TimeWindow
 from rowgraft.operators.timeline import MOMENT, Timeline
@@ -23,7 +23,9 @@ VISIT = "_visit"
 VISIT_DATE = "condition_date"
 VISIT_ROWS = "amt_measures"
 
-_DAY = "_day"
+_SPAN = "_span"
+# Timestamps are searched within their second, then within their day: so many microseconds.
+_SPANS = (1_000_000, 86_400_000_000)
 _TIMESTAMP_KINDS = ("timestamp", "timestamp_ntz")
 
 
@@ -56,9 +58,9 @@ def visits_of(
     events: DataFrame, entity: Sequence[str], date: str, variables: Sequence[str]
 ) -> DataFrame:
     """Reduce events to visits. Variables held as text count where they are plain numbers."""
-    means = [F.avg(_numeric(events, name)).alias(f"avg_{name}") for name in variables]
+    means = [F.avg(measure(events, name)).alias(f"avg_{name}") for name in variables]
     visit = F.struct(F.col(MOMENT).alias(VISIT_DATE), F.count("*").alias(VISIT_ROWS), *means)
-    dated = events.withColumn(MOMENT, column(date).cast(_kind((events, date))))
+    dated = events.withColumn(MOMENT, column(date).cast(time_kind((events, date))))
     usable = dated.where(has_key(dated, [*entity, MOMENT]))
     return usable.groupBy(*all_quoted(entity), MOMENT).agg(visit.alias(VISIT))
 
@@ -74,7 +76,7 @@ def visits_as_known(
     keys = all_quoted(entity)
     day = column(date).cast("date")
     known_on = F.greatest(day, column(received).cast("date"))
-    values = [_numeric(events, name) for name in variables]
+    values = [measure(events, name) for name in variables]
     arrivals = (
         events.where(has_key(events, [*entity, date, received]))
         .groupBy(*keys, day.alias(VISIT_DATE), known_on.alias(MOMENT))
@@ -111,17 +113,18 @@ def attach_visits(
     """
     requests = dataset if requests is None else requests
     anchors = [(dataset, anchor) for pick in picks.values() for anchor in pick.window.anchors]
-    kind = "date" if whole_days else _kind((visits, MOMENT), *anchors)
+    kind = "date" if whole_days else time_kind((visits, MOMENT), *anchors)
     bounded = {name: pick for name, pick in picks.items() if pick.bound(kind) is not None}
     if not bounded:
         return _attach_extremes(dataset, visits, entity, picks, kind, requests)
 
     visits = visits.withColumn(MOMENT, F.col(MOMENT).cast(kind))
-    same_day = {name: f"{name}_same_day" for name in bounded if kind in _TIMESTAMP_KINDS}
-    for name, alias in same_day.items():
-        dataset = _attach_same_day(dataset, visits, entity, bounded[name], alias, kind, requests)
-    if same_day:
-        visits = _first_and_last_of_days(visits, entity, kind)
+    close_by = {name: [] for name in picks}
+    for span in _SPANS if kind in _TIMESTAMP_KINDS else ():
+        for name, pick in bounded.items():
+            close_by[name].append(alias := f"{name}_within_{span}")
+            dataset = _attach_within_span(dataset, visits, entity, pick, alias, kind, span, requests)
+        visits = _first_and_last_of_spans(visits, entity, kind, span)
 
     timeline = Timeline(dataset, visits, entity, requests)
     carried, chosen = {}, []
@@ -134,9 +137,16 @@ def attach_visits(
         if name not in bounded or pick.window.mode == "outside":
             frames[f"{name}_extreme"] = timeline.whole()
         carried.update({alias: pick.extreme().over(frame) for alias, frame in frames.items()})
-        candidates = [*frames, same_day[name]] if name in same_day else frames
-        chosen.append(pick.best([column(alias) for alias in candidates], kind).alias(name))
-    return timeline.records(timeline.rows.withColumns(carried), *chosen).drop(*same_day.values())
+        candidates = [column(alias) for alias in (*frames, *close_by[name])]
+        chosen.append(pick.best(candidates, kind).alias(name))
+    records = timeline.records(timeline.rows.withColumns(carried), *chosen)
+    return records.drop(*(alias for aliases in close_by.values() for alias in aliases))
+
+
+def time_kind(*columns: tuple[DataFrame, str]) -> str:
+    """The SQL type in which to compare columns: ``date``, unless any of them is a timestamp."""
+    kinds = {table.schema[name].dataType.simpleString() for table, name in columns}
+    return next((kind for kind in _TIMESTAMP_KINDS if kind in kinds), "date")
 
 
 def _attach_extremes(
@@ -154,44 +164,36 @@ def _attach_extremes(
     return joined.withColumns({name: picks[name].best([column(name)], kind) for name in picks})
 
 
-def _attach_same_day(
+def _attach_within_span(
     dataset: DataFrame,
     visits: DataFrame,
     entity: Sequence[str],
     pick: Pick,
     alias: str,
     kind: str,
+    span: int,
     requests: DataFrame,
 ) -> DataFrame:
-    """The calendar does not bound an entity's timestamps, so they are searched day by day."""
+    """Search the span of each record's bound. The clock limits what one span can hold."""
     bound = pick.bound(kind)
+    own_span = floor_divide(microseconds(bound, kind), span)
     timeline = Timeline(
-        dataset.withColumn(_DAY, bound.cast("date")),
-        visits.withColumn(_DAY, F.col(MOMENT).cast("date")),
-        [*entity, _DAY],
-        requests.withColumn(_DAY, bound.cast("date")),
+        dataset.withColumn(_SPAN, own_span),
+        visits.withColumn(_SPAN, floor_divide(microseconds(F.col(MOMENT), kind), span)),
+        [*entity, _SPAN],
+        requests.withColumn(_SPAN, own_span),
     )
     frame = timeline.beside(bound, later=pick.first, inclusive=pick.window.includes_bounds)
     carried = timeline.rows.withColumn(alias, pick.extreme().over(frame))
-    return timeline.records(carried, column(alias)).drop(_DAY)
+    return timeline.records(carried, column(alias)).drop(_SPAN)
 
 
-def _first_and_last_of_days(visits: DataFrame, entity: Sequence[str], kind: str) -> DataFrame:
-    """The only visits of a day that can be nearest to a bound on another day."""
+def _first_and_last_of_spans(
+    visits: DataFrame, entity: Sequence[str], kind: str, span: int
+) -> DataFrame:
+    """The only visits of a span that can be nearest to a bound in another."""
     keys = all_quoted(entity)
-    ends = F.array_distinct(F.array(F.min(VISIT), F.max(VISIT)))
-    days = visits.groupBy(*keys, F.col(MOMENT).cast("date")).agg(ends.alias(VISIT))
-    kept = days.select(*keys, F.explode(VISIT).alias(VISIT))
+    ends = F.array_distinct(F.array(F.min(VISIT), F.max(VISIT))).alias(VISIT)
+    spans = visits.groupBy(*keys, floor_divide(microseconds(F.col(MOMENT), kind), span)).agg(ends)
+    kept = spans.select(*keys, F.explode(VISIT).alias(VISIT))
     return kept.withColumn(MOMENT, F.col(VISIT)[VISIT_DATE].cast(kind))
-
-
-def _kind(*columns: tuple[DataFrame, str]) -> str:
-    """The SQL type in which to compare columns: ``date``, unless any of them is a timestamp."""
-    kinds = {table.schema[name].dataType.simpleString() for table, name in columns}
-    return next((kind for kind in _TIMESTAMP_KINDS if kind in kinds), "date")
-
-
-def _numeric(events: DataFrame, name: str) -> Column:
-    if isinstance(events.schema[name].dataType, StringType):
-        return parse_number(column(name))
-    return column(name).cast("double")

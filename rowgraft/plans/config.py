@@ -15,6 +15,7 @@ from rowgraft.io.csv_files import read_csv
 from rowgraft.io.databases import Database, DatabaseTable
 from rowgraft.io.formats import Csv, FileFormat, Parquet
 from rowgraft.io.location import Location
+from rowgraft.io.scratch import materialize_for_session
 from rowgraft.io.store import Store
 from rowgraft.io.tables import read_folders
 from rowgraft.operators.conform import infer_types
@@ -46,6 +47,8 @@ AGGREGATES = {
         agg.maximum,
         agg.mean,
         agg.standard_deviation,
+        agg.quantiles,
+        agg.distinct_count,
     )
 }
 
@@ -85,7 +88,7 @@ def _run(
     )
     if stream is not None:
         return _call(_run_stream, output, enrichment, _call(_read_stream, stream, spark))
-    records = _call(_read, dataset, spark)
+    records = _rows(spark, dataset)
     if preview is not None:
         records = _call(first_records, preview, records)
     return _call(_save, output, enrichment, records) if output else enrichment.apply(records)
@@ -134,7 +137,7 @@ class _Parts:
         return Extract(self._spark, self._extract)
 
     def _rows(self, rows: Settings) -> DataFrame:
-        return _call(_read, rows, self._spark)
+        return _rows(self._spark, rows)
 
     def _event_table(self, rows: Settings, **settings) -> Events:
         return _call(Events, settings, self._rows(rows))
@@ -149,7 +152,8 @@ class _Parts:
         return sql_source(self._spark, name, keys, query, **named)
 
     def _database_source(self, name: str, keys: Names, rows: Settings, **settings) -> Source:
-        return _call(database_source, settings, name, keys, _call(_database_table, rows))
+        table = _call(_database_table, rows)
+        return _call(database_source, settings, self._spark, name, keys, table)
 
     def _visit_source(self, name: str, events: str, first: bool = False, **window) -> Source:
         table = _choose(self._events, events, "event table")
@@ -175,6 +179,17 @@ class _Parts:
         return _call(database_crosswalk, settings, self._spark, name, _call(_database_table, rows))
 
 
+def _rows(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Rows from a database, which are copied once, from a Spark SQL query, or as they are stored."""
+    if "url" in settings:
+        return materialize_for_session(_call(_database_table, settings).read(spark))
+    return _call(_query if "query" in settings else _read, settings, spark)
+
+
+def _query(spark: SparkSession, query: str, tables: Mapping[str, Settings] | None = None) -> DataFrame:
+    return spark.sql(query, **{name: _rows(spark, rows) for name, rows in (tables or {}).items()})
+
+
 def _read(
     spark: SparkSession,
     path: str | None = None,
@@ -201,9 +216,15 @@ def _read_stream(
 
 
 def _database_table(
-    url: str, table: str, options: Mapping[str, str] | None = None, **settings
+    url: str,
+    table: str | None = None,
+    query: str | None = None,
+    options: Mapping[str, str] | None = None,
+    **settings,
 ) -> DatabaseTable:
-    return _call(DatabaseTable, settings, Database(url, options or {}), table)
+    if (table is None) == (query is None):
+        raise ConfigurationError("A database gives the rows of either a table or a query")
+    return _call(DatabaseTable, settings, Database(url, options or {}), table or f"({query}) found")
 
 
 def _save(

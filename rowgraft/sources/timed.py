@@ -1,19 +1,24 @@
 """Sources that answer from dated events, relative to dates in each record's own row."""
 
-from collections.abc import Hashable, Mapping, Sequence
+from abc import abstractmethod
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame
 
 from rowgraft.errors import ConfigurationError
-from rowgraft.functions.aggregates import Aggregate
-from rowgraft.functions.names import Names, as_names, require_columns
-from rowgraft.io.scratch import materialize_for_session
+from rowgraft.functions.aggregates import Aggregate, require_mergeable
+from rowgraft.functions.keys import require_matching_types
+from rowgraft.functions.names import Names, as_names, column, require_columns
+from rowgraft.io.scratch import materialize_by_key, materialize_for_session
+from rowgraft.operators.instants import attach_exact_periods, scaled_parts
+from rowgraft.operators.joins import requested_buckets
 from rowgraft.operators.periods import Period, attach_periods, daily_parts
+from rowgraft.operators.sizes import fits_broadcast
 from rowgraft.operators.time_window import TimeWindow
-from rowgraft.operators.visits import Pick, attach_visits, visits_as_known, visits_of
+from rowgraft.operators.visits import Pick, attach_visits, time_kind, visits_as_known, visits_of
 from rowgraft.sources.base import Source
 
 
@@ -23,7 +28,7 @@ class Events:
 
     Rows without entity or date are ignored. If ``received`` names the time of arrival, a record
     sees only the rows that had arrived before its own day began. With ``reuse``, the events are
-    reduced to days once and kept, which pays off when many batches are enriched from them.
+    reduced once and kept in buckets by entity, and a batch shuffles only those of its own entities.
     """
 
     table: DataFrame
@@ -33,7 +38,7 @@ class Events:
     _: KW_ONLY
     received: str | None = None
     reuse: bool = False
-    _days: dict[tuple, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _kept: dict[tuple, tuple[DataFrame, bool]] = field(default_factory=dict, init=False, repr=False)
 
     def __post_init__(self):
         self.entity = as_names(self.entity)
@@ -41,29 +46,37 @@ class Events:
         needed = filter(None, [*self.entity, self.date, *self.variables, self.received])
         require_columns(self.table, needed, "The event table")
 
-    @cached_property
-    def visits(self) -> DataFrame:
-        """One row per entity and date."""
-        shape = (self.table, self.entity, self.date, self.variables)
-        if self.received:
-            return self._kept(visits_as_known(*shape, self.received))
-        return self._kept(visits_of(*shape))
-
     @cached_property
     def reusable(self) -> Self:
         """The same events with ``reuse`` on, as one object for all sources that share them."""
         return self if self.reuse else replace(self, reuse=True)
 
-    def days(self, periods: Sequence[Period]) -> DataFrame:
-        """One row per entity and day, with what the aggregates of the periods need."""
-        aggregates = tuple(one for period in periods for one in period.aggregates.values())
-        if aggregates not in self._days:
-            days = daily_parts(self.table, self.entity, self.date, periods)
-            self._days[aggregates] = self._kept(days)
-        return self._days[aggregates]
-
-    def _kept(self, reduced: DataFrame) -> DataFrame:
-        return materialize_for_session(reduced) if self.reuse else reduced
+    def visits(self, requests: DataFrame) -> DataFrame:
+        """One row per entity and date, at least for the requested entities."""
+        reduce = partial(visits_as_known, received=self.received) if self.received else visits_of
+        make = partial(reduce, self.table, self.entity, self.date, self.variables)
+        return self._reduced((), make, requests)
+
+    def parts(self, periods: Sequence[Period], kind: str, requests: DataFrame) -> DataFrame:
+        """What the aggregates of the periods need, when compared in the SQL type ``kind``."""
+        aggregates = (one for period in periods for one in period.aggregates.values())
+        if kind == "date":
+            make = partial(daily_parts, self.table, self.entity, self.date, periods)
+        else:
+            moment = column(self.date).cast(time_kind((self.table, self.date)))
+            make = partial(scaled_parts, self.table, self.entity, moment, kind, periods)
+        return self._reduced((kind, *aggregates), make, requests)
+
+    def _reduced(self, name: tuple, make: Callable[[], DataFrame], requests: DataFrame) -> DataFrame:
+        if not self.reuse:
+            return make()
+        if name not in self._kept:
+            if fits_broadcast(rows := make()):
+                self._kept[name] = materialize_for_session(rows), False
+            else:
+                self._kept[name] = materialize_by_key(rows, self.entity), True
+        kept, is_in_buckets = self._kept[name]
+        return requested_buckets(kept, requests, self.entity) if is_in_buckets else kept
 
 
 @dataclass(eq=False)
@@ -83,6 +96,29 @@ class _TimedSource(Source):
     def for_batches(self) -> Self:
         return replace(self, events=self.events.reusable)
 
+    @classmethod
+    def attach(
+        cls, dataset: DataFrame, requests: DataFrame, sources: Mapping[str, Self]
+    ) -> DataFrame:
+        """Records may hold the entity as text. Text that is not of its type matches nothing."""
+        events = next(iter(sources.values())).events
+        kinds, own_kinds = dict(events.table.dtypes), dict(dataset.dtypes)
+        texts = [key for key in events.entity if own_kinds[key] == "string" != kinds[key]]
+        if not texts:
+            require_matching_types(events.table, dataset, events.entity)
+            return cls._attach(dataset, requests, events, sources)
+        parsed = {key: column(key).try_cast(kinds[key]) for key in texts}
+        originals = {f"_text_of_{key}": column(key) for key in texts}
+        typed = dataset.withColumns(originals | parsed), requests.withColumns(parsed)
+        restored = dict(zip(texts, map(column, originals), strict=True))
+        return cls.attach(*typed, sources).withColumns(restored).drop(*originals)
+
+    @classmethod
+    @abstractmethod
+    def _attach(
+        cls, dataset: DataFrame, requests: DataFrame, events: Events, sources: Mapping[str, Self]
+    ) -> DataFrame: ...
+
 
 @dataclass(eq=False)
 class VisitSource(_TimedSource):
@@ -100,34 +136,37 @@ class VisitSource(_TimedSource):
             raise ConfigurationError("Arrival times apply only to the last visit before a date")
 
     @classmethod
-    def attach(
-        cls, dataset: DataFrame, requests: DataFrame, sources: Mapping[str, Self]
+    def _attach(
+        cls, dataset: DataFrame, requests: DataFrame, events: Events, sources: Mapping[str, Self]
     ) -> DataFrame:
-        events = next(iter(sources.values())).events
         picks = {slot: Pick(source.window, source.first) for slot, source in sources.items()}
-        return attach_visits(
-            dataset, events.visits, events.entity, picks, requests, whole_days=bool(events.received)
-        )
+        visits, whole_days = events.visits(requests), bool(events.received)
+        return attach_visits(dataset, visits, events.entity, picks, requests, whole_days=whole_days)
 
 
 @dataclass(eq=False)
 class PeriodSource(_TimedSource):
-    """The caller's own ``aggregates`` over all events in each record's window, by whole days.
+    """The caller's own ``aggregates`` over all events in each record's window.
 
-    All columns are null, the counts too, if no event qualifies.
+    Times of day count if the events or an anchor have them. All columns are null, the counts too,
+    if no event qualifies.
     """
 
     aggregates: Mapping[str, Aggregate]
 
     def __post_init__(self):
+        require_mergeable(self.aggregates)
         if self.events.received:
             raise ConfigurationError("Arrival times apply only to the last visit before a date")
 
     @classmethod
-    def attach(
-        cls, dataset: DataFrame, requests: DataFrame, sources: Mapping[str, Self]
+    def _attach(
+        cls, dataset: DataFrame, requests: DataFrame, events: Events, sources: Mapping[str, Self]
     ) -> DataFrame:
-        events = next(iter(sources.values())).events
         periods = {slot: Period(one.window, one.aggregates) for slot, one in sources.items()}
-        days = events.days(list(periods.values()))
-        return attach_periods(dataset, days, events.entity, periods, requests)
+        anchors = [(dataset, name) for one in sources.values() for name in one.window.anchors]
+        kind = time_kind((events.table, events.date), *anchors) if anchors else "date"
+        parts = events.parts(list(periods.values()), kind, requests)
+        if kind == "date":
+            return attach_periods(dataset, parts, events.entity, periods, requests)
+        return attach_exact_periods(dataset, parts, events.entity, periods, kind, requests)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rowgraft.functions.aggregates import Aggregate, PartColumns, count, mean
 from rowgraft.functions.keys import has_key
 from rowgraft.functions.names import Names, all_quoted, as_names, column
+from rowgraft.functions.numbers import measure
 from rowgraft.io.batches import UpsertTable
 from rowgraft.io.location import PathLike
 from rowgraft.operators.visits import VISIT_DATE, VISIT_ROWS
@@ -46,7 +47,7 @@ class _Summary(ABC):
         """The current summary, with one row per key."""
         values = [self._parts.finish(one).alias(name) for name, one in self._aggregates.items()]
         saved = self._table.read()
-        return saved.select(*all_quoted(saved.drop(*self._parts.names).columns), *values)
+        return saved.select(*all_quoted(saved.drop(*self._parts.all).columns), *values)
 
     def source(self, name: str) -> TableSource:
         """The current summary as a source to enrich from."""
@@ -75,6 +76,7 @@ class LatestVisits(_Summary):
     """Each entity's latest visit: ``condition_date``, ``amt_measures`` and ``avg_<variable>``.
 
     A late row for the latest date joins its count and averages; one for an older date is ignored.
+    Variables held as text count where they are plain numbers.
     """
 
     def __init__(
@@ -83,9 +85,11 @@ class LatestVisits(_Summary):
         means = {f"avg_{name}": mean(column(name)) for name in as_names(variables)}
         super().__init__(spark, path, entity, {VISIT_ROWS: count(), **means})
         self._date = date
+        self._variables = as_names(variables)
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         dated = rows.where(has_key(rows, [*self.keys, self._date]))
+        dated = dated.withColumns({name: measure(rows, name) for name in self._variables})
         by_date = dated.groupBy(*all_quoted(self.keys), column(self._date).alias(VISIT_DATE))
         return by_date.agg(*self._parts.partials())
 

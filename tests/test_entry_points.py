@@ -165,3 +165,19 @@ class TestCommandLine:
         saved = {path.name for path in (tmp_path / "out").iterdir()}
         assert saved == {"enriched", "quarantine", "result"}
         assert main(command) == 1
+
+
+def test_events_may_come_from_a_query_to_a_database(spark, table, csv):
+    rows = table("id int, day date, v int", *((1, date(2020, 1, v), v) for v in (1, 2, 3, 4, 20)))
+    aggregates = {"middle": ["quantiles", "v", "0.5"], "kinds": ["distinct_count", "v"]}
+    before = {"events": "some", "mode": "before", "ref_date": "seen", "aggregates": aggregates}
+    with embedded_database(spark) as database:
+        database.publish(rows, "readings", "id")
+        query = {"url": database.url, "query": 'SELECT * FROM readings WHERE "v" > 1'}
+        config = {
+            "dataset": csv("records", RECORDS_SCHEMA, separator=";"),
+            "events": {"some": {"rows": query, "entity": "id", "date": "day"}},
+            "sources": [{"kind": "period", "name": "P", **before}],
+        }
+        enriched = run_configured(spark, config).drop("seen")
+    assert bag(enriched) == bag([(1, [3], 3), (2, None, None), (3, None, None)])

@@ -23,9 +23,11 @@ from rowgraft.io.scratch import materialize
 from rowgraft.operators.joins import Lookup, join_chain, lookup_join
 from rowgraft.operators.sizes import are_few, tasks_for_growth
 from rowgraft.operators.skew import salt_hot_keys
+from rowgraft.queries import enrichment as area_jobs
 from rowgraft.queries import timed
 from rowgraft.sources.keyed import TableFamily
 from tests.comparing import bag, plan_of, session_settings
+from tests.recording import recording
 
 ROWS = 60_000
 TASKS = 16
@@ -109,6 +111,47 @@ class TestWithoutBroadcast:
         assert enriched.where("b_v = k DIV 8 AND c_v = k DIV 16").count() == ROWS
         assert set(enrichment.apply(dataset).inputFiles()) == set(enriched.inputFiles())
 
+    def test_a_batch_shuffles_no_more_when_its_sources_grow_tenfold(self, spark):
+        batch = materialize(skewed(spark).where("id < 300"))
+
+        def shuffled_per_batch(size: int) -> int:
+            rows = spark.range(size).selectExpr("id AS k", "id AS a", "DATE '1970-01-09' AS day")
+            repeating = rows.union(rows.where("k = 4000"))
+            sources = [
+                TableSource("by_own_key", "k", repeating),
+                TableSource("by_area", "a", rows),
+                VisitSource("visit", Events(rows, "k", "day"), PERIOD),
+                PeriodSource("period", Events(rows, "a", "day"), PERIOD, {"events": agg.count()}),
+            ]
+            enrichment = Enrichment(sources, [Crosswalk("areas", rows, ("k", "a"))]).for_batches()
+            first = bag(enrichment.apply(batch))
+            with recording(spark) as ran:
+                assert bag(enrichment.apply(batch)) == first
+            return ran.shuffled_rows
+
+        assert shuffled_per_batch(5000) == shuffled_per_batch(50_000) < 10_000
+
+    @pytest.mark.parametrize("job", [area_jobs.enrich_deprivation, area_jobs.enrich_all_sources])
+    def test_a_run_with_all_its_checks_scans_the_dataset_twice(self, spark, tiny_extract, job):
+        whole_paths = {"spark.sql.maxMetadataStringLength": "1000"}
+        with session_settings(spark, whole_paths), recording(spark) as ran:
+            job(spark, tiny_extract).toArrow()
+        assert ran.scans_of("cohort.parquet") == 2
+
+    def test_the_busy_day_of_one_entity_is_split(self, spark):
+        moments = "TIMESTAMP_NTZ '2020-01-01 08:00' + make_dt_interval(0, 0, 0, id / 100) AS at"
+        readings = Events(spark.range(ROWS).selectExpr("1 AS k", moments), "k", "at")
+        records = spark.sql("SELECT 1 AS k, TIMESTAMP_NTZ '2020-01-01 08:05:00.5' AS until")
+        before = TimeWindow("before", ref_date="until")
+        sources = [
+            VisitSource("last", readings, before),
+            PeriodSource("all", readings, before, {"events": agg.count()}),
+        ]
+        with recording(spark) as ran:
+            ((*_, last, _, events),) = Enrichment(sources).apply(records).collect()
+        assert (last.microsecond, events) == (490_000, 30_050)
+        assert ran.most_rows_in_a_task < 2.5 * ROWS / TASKS
+
     def test_many_windows_over_the_same_events_share_their_shuffles(self, spark, tiny_extract):
         assert shuffles(timed.timed_before(spark, tiny_extract)) == 2
         assert shuffles(timed.timed_first_presence(spark, tiny_extract)) == 2

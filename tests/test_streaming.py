@@ -181,3 +181,10 @@ def test_late_rows_join_the_latest_visit_only(spark, table, tmp_path):
     assert bag(latest.read()) == bag([(1, new, 3, 20), (2, new, 1, None)])
     enriched = Enrichment(latest.source("latest")).apply(table("id int", (1,)))
     assert bag(enriched) == bag([(1, new, 3, 20)])
+
+
+def test_latest_visits_take_measures_held_as_text(spark, table, tmp_path):
+    day = date(2020, 1, 1)
+    latest = LatestVisits(spark, tmp_path, "id", "day", ["v"])
+    latest.add(table("id int, day date, v string", (1, day, "81 kg"), (1, day, " 80 ")), 0)
+    assert bag(latest.read()) == bag([(1, day, 2, 80)])

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from bisect import bisect_left, bisect_right
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -11,7 +12,8 @@ from rowgraft import Enrichment, Events, PeriodSource, TimeWindow, VisitSource
 from rowgraft.errors import ConfigurationError, MissingKeyError
 from rowgraft.functions import aggregates as agg
 from rowgraft.operators.time_window import ANCHORS_BY_MODE
-from tests.comparing import bag
+from rowgraft.queries.timed import QUARTILES, timed_period_quantiles
+from tests.comparing import bag, fetch, session_settings
 
 
 def window(mode: str, delay: float = 0) -> TimeWindow:
@@ -60,7 +62,8 @@ def random_case(table, kind: str):
             return None
         if kind == "date":
             return date(1970, 1, 1) + timedelta(days=chance.randint(-70, 70))
-        return datetime(1970, 1, 1) + timedelta(hours=6 * chance.randint(-16, 16))
+        nudge = chance.choice([0, 0, 0, -1, 1, 999_999, 1_000_000, 2_500_000])
+        return datetime(1970, 1, 1) + timedelta(hours=6 * chance.randint(-9, 9), microseconds=nudge)
 
     def person():
         return chance.choice([0, 0, 0, 0, None, *range(1, 9)])
@@ -135,8 +138,9 @@ def test_visits_equal_a_brute_force_search(table, kind, first):
 
 @pytest.mark.usefixtures("any_size")
 @pytest.mark.parametrize("modes", [["any"], ["between"], list(ANCHORS_BY_MODE)], ids=" ".join)
-def test_period_aggregates_equal_a_brute_force_search(table, modes):
-    events, readings, records = random_case(table, "date")
+@pytest.mark.parametrize("kind", ["date", "timestamp_ntz"])
+def test_period_aggregates_equal_a_brute_force_search(table, modes, kind):
+    events, readings, records = random_case(table, kind)
     aggregates = {
         "rows": agg.count(),
         "days": agg.active_days(),
@@ -146,6 +150,8 @@ def test_period_aggregates_equal_a_brute_force_search(table, modes):
         "most": agg.maximum("v"),
         "mean": agg.mean("v"),
         "spread": agg.standard_deviation("v"),
+        "kinds": agg.distinct_count("v"),
+        "median": agg.quantiles("v", 0.5),
     }
     sources = [
         PeriodSource(f"{mode}{delay}", readings, window(mode, delay), aggregates)
@@ -158,13 +164,75 @@ def test_period_aggregates_equal_a_brute_force_search(table, modes):
         for source in sources:
             found = qualifying(events, record, source.window)
             known = [value for _, value in found if value is not None]
-            counts = [len(found), len({day for day, _ in found}), sum(value > 5 for value in known)]
+            days = {moment.toordinal() for moment, _ in found}
+            counts = [len(found), len(days), sum(value > 5 for value in known)]
             expected = [
                 *(counts if found else [None] * 3),
                 *(of(known) if known else None for of in (sum, min, max, statistics.mean)),
                 statistics.stdev(known) if len(known) > 1 else None,
+                len(set(known)) if found else None,
             ]
-            assert answer(record, source) == pytest.approx(expected), source.name
+            *figures, median = answer(record, source)
+            assert figures == pytest.approx(expected), source.name
+            assert median == ([statistics.median_low(known)] if known else None)
+
+
+@pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz"])
+def test_times_of_day_count_when_the_clocks_change(spark, kind):
+    def at(time: str) -> str:
+        return f"CAST('2020-03-29 {time}' AS {kind})"
+
+    with session_settings(spark, {"spark.sql.session.timeZone": "Europe/London"}):
+        times = ", ".join(map(at, ["00:30", "02:10", "02:30", "12:00"]))
+        readings = Events(spark.sql(f"SELECT 1 AS id, explode(array({times})) AS at"), "id", "at")
+        records = spark.sql(f"SELECT 1 AS id, {at('02:30')} AS ref_date")
+        source = PeriodSource("s", readings, window("before"), {"rows": agg.count()}, prefix=False)
+        assert Enrichment(source).apply(records).first().rows == 2
+
+
+def test_the_spread_of_large_close_values_does_not_cancel(table):
+    rows = [(1, january(day), 1e9 + day) for day in (3, 4, 5)]
+    readings = Events(table("id int, day date, v double", *rows), "id", "day")
+    records = table("id int, begin_date date, end_date date", (1, january(1), january(5)))
+    spread = {"spread": agg.standard_deviation("v")}
+    sources = [PeriodSource(mode, readings, window(mode), spread) for mode in ("any", "between")]
+    assert Enrichment(sources).apply(records).first()[-2:] == pytest.approx((1, 1))
+
+
+def test_an_aggregate_that_cannot_be_merged_is_refused_by_name(table):
+    readings = Events(table("id int, day date, v int"), "id", "day")
+    with pytest.raises(ConfigurationError, match="middle.*median"):
+        PeriodSource("s", readings, window("any"), {"middle": F.median("v")})
+
+
+def test_sketches_keep_their_bounds_over_very_many_events(spark):
+    days = "date_from_unix_date(int(id % 50)) AS day"
+    readings = Events(spark.range(200_000).selectExpr("1 AS k", days, "id AS v"), "k", "day")
+    records = spark.sql("SELECT 1 AS k, DATE '1970-01-01' begin_date, DATE '1970-01-25' end_date")
+    aggregates = {"middle": agg.quantiles("v", 0.5), "kinds": agg.distinct_count("v")}
+    source = PeriodSource("s", readings, window("between"), aggregates, prefix=False)
+    found = Enrichment(source).apply(records).first()
+    assert found.middle[0] == pytest.approx(100_000, abs=2000)
+    assert found.kinds == pytest.approx(100_000, rel=0.05)
+
+
+def test_the_quantile_job_keeps_its_bounds_on_every_record(spark, small_extract):
+    exact = """
+        SELECT record_id, coalesce(list(systolic ORDER BY systolic) FILTER (systolic NOTNULL), []),
+               count(DISTINCT systolic), count(DISTINCT m.site_code)
+        FROM cohort JOIN measurements m USING (identifier)
+        WHERE measured_on BETWEEN begin_date AND end_date GROUP BY record_id"""
+    expected = {record: rest for record, *rest in fetch(small_extract, exact)}
+    rows = timed_period_quantiles(spark, small_extract).collect()
+    assert [(len(rows),)] == fetch(small_extract, "SELECT count(*) FROM cohort")
+    for record, readings, *found in rows:
+        values, *counts = expected.get(record, [[], None, None])
+        assert readings == (len(values) if record in expected else None)
+        assert found[3:] == (pytest.approx(counts, rel=0.05) if record in expected else counts)
+        for share, estimate in zip(QUARTILES.values(), found[:3], strict=True):
+            assert (estimate is None) == (not values)
+            assert bisect_left(values, estimate) <= (share + 0.01) * len(values)
+            assert bisect_right(values, estimate) >= (share - 0.01) * len(values)
 
 
 def test_callers_can_define_their_own_aggregates(table):
@@ -194,9 +262,14 @@ def test_rows_that_arrive_later_do_not_change_the_baseline(table, kind):
 @pytest.mark.usefixtures("any_size")
 def test_records_keep_their_own_key_when_events_hold_it_in_another_type(table):
     readings = Events(table("id bigint, day date", (7, january(1))), "id", "day")
-    records = table("id string, ref_date string", ("007", "2020-01-05"))
+    records = table("id string, ref_date string", ("007", "2020-01-05"), ("unknown", "2020-01-05"))
     enriched = Enrichment(VisitSource("s", readings, window("before"))).apply(records)
-    assert bag(enriched) == bag([("007", "2020-01-05", january(1), 1)])
+    assert bag(enriched) == bag(
+        [("007", "2020-01-05", january(1), 1), ("unknown", "2020-01-05", None, None)]
+    )
+    as_text = VisitSource("s", Events(records, "id", "ref_date"), window("any"))
+    with pytest.raises(ConfigurationError, match="same type"):
+        Enrichment(as_text).apply(readings.table)
 
 
 def test_a_source_can_be_asked_for_some_keys_directly(table):
