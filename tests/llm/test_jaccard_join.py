@@ -106,3 +106,7 @@ def test_corpora_without_anything_to_compare(documents, texts):
 def test_a_threshold_that_would_link_everything_is_refused(documents):
     with pytest.raises(ConfigurationError):
         jaccard_components(documents([]), threshold=0)
+
+
+def test_the_job_matches_sql(spark, small_extract):
+    assert_matches_sql(near_copy_groups(spark, small_extract), small_extract, NEAR_COPY_GROUPS)
