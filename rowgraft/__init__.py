@@ -16,6 +16,7 @@ from rowgraft.plans.runs import (
     enrich_or_quarantine,
     enrich_to_files,
     per_pandas_batch,
+    refresh_source,
 )
 from rowgraft.sources.areas import StoredAreas
 from rowgraft.sources.crosswalk import Crosswalk
@@ -56,6 +57,7 @@ __all__ = [
     "per_pandas_batch",
     "read_csv",
     "read_file_stream",
+    "refresh_source",
     "run_configured",
     "sql_source",
 ]

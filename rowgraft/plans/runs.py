@@ -19,6 +19,7 @@ from rowgraft.io.scratch import materialize, scratch_scope
 from rowgraft.io.tables import require_writable, save_output
 from rowgraft.operators.checks import require_complete_keys
 from rowgraft.plans.enrichment import Enrichment, Transform
+from rowgraft.sources.base import Source
 
 logger = logging.getLogger(__name__)
 
@@ -81,6 +82,31 @@ def enrich_new_records(
     return saved.read()
 
 
+def refresh_source(
+    saved: DataFrame,
+    source: Source,
+    output: PathLike,
+    *,
+    separator: str = ".",
+    on_missing: str = "report",
+    overwrite: bool = False,
+) -> DataFrame:
+    """Save an enriched dataset anew, with a source's columns replaced by those of a new edition.
+
+    The result equals a fresh run, but no key is derived again and no other source is joined.
+    """
+    prefix, names = source.name + separator, saved.columns
+    stale = [name for name in names if name.startswith(prefix)]
+    kept = [name for name in names if not name.startswith(prefix)]
+    place = names.index(stale[0]) if stale else len(kept)
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        return rows.select(all_quoted([*kept[:place], *rows.columns[len(kept) :], *kept[place:]]))
+
+    enrichment = Enrichment(source, on_missing=on_missing, separator=separator, transform=in_order)
+    return enrich_to_files(enrichment, saved.select(all_quoted(kept)), output, overwrite=overwrite)
+
+
 def per_pandas_batch(
     function: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str
 ) -> Transform:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rowgraft.analytics.models import fit_risk_model, score_risk
 from rowgraft.analytics.raking import rake
+from rowgraft.analytics.screening import screen_variables
 from rowgraft.analytics.sketches import people_per_area, quantiles_by
 from rowgraft.functions.dates import age_in_year_of
 from rowgraft.io.location import PathLike
@@ -88,6 +89,18 @@ def cohort_raking_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rake(materialize(records), "lad", district_targets, class_targets, RAKING_SWEEPS)
 
 
+def screen_area_variables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Profile every income, deprivation and census variable, and relate it to readmission.
+
+    This shows which of the hundreds of variables are filled, vary and bear on the outcome, before
+    any of them is attached. Every record weighs the same.
+    """
+    data, levels = Extract(spark, sf_dir), ("oa", "lsoa", "msoa")
+    records = derive_keys(data.table("cohort"), levels, [data.hierarchy()])
+    variables = data.area_variables().drop("slot")
+    return screen_variables(records, levels, "readmitted", data.area_values(), variables)
+
+
 def approx_people_per_area(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate the different people in each msoa, in each district and overall.
 

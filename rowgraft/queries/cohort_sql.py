@@ -45,3 +45,28 @@ RAKING_WEIGHTS = f"""
         FROM aged JOIN areas USING (lsoa)),
     {_RESCALINGS}
     SELECT record_id, lad, imd_decile, age_band, weight FROM step_{len(_MARGINS)}"""
+
+VARIABLE_PROFILES = f"""
+    WITH placed AS {PLACED_COHORT},
+    scores AS (
+        SELECT lsoa_code, COLUMNS('_(score|rank|decile)$|^pop_')::DOUBLE FROM deprivation),
+    named AS (
+        SELECT readmitted, file_name, held_in, value FROM placed
+        JOIN (UNPIVOT income_estimates ON income, upper_ci, lower_ci, ci
+              INTO NAME held_in VALUE value) ON msoa_code = msoa
+        UNION ALL SELECT readmitted, 'deprivation.csv', held_in, value FROM placed
+        JOIN (UNPIVOT scores ON COLUMNS(* EXCLUDE (lsoa_code)) INTO NAME held_in VALUE value)
+          ON lsoa_code = lsoa),
+    attached AS (
+        SELECT readmitted::INTEGER AS outcome, file_name, column_no, value
+        FROM named JOIN file_headers USING (file_name, held_in)
+        UNION ALL SELECT readmitted::INTEGER, file_name, column_no, cells[cell_no]
+        FROM placed JOIN census_rows ON geography_code = oa JOIN file_headers USING (file_name)
+        WHERE cell_no > 0)
+    SELECT file_name, column_no, count(value) AS filled,
+           (SELECT count(*) FROM cohort) - count(value) AS missing, avg(value) AS mean_value,
+           min(value) AS min_value, max(value) AS max_value, stddev_samp(value) AS sd_value,
+           count(value + outcome) AS pairs, nullif(corr(value, outcome), 'NaN') AS correlation
+    FROM file_headers LEFT JOIN attached USING (file_name, column_no)
+    WHERE cell_no > 0 OR regexp_matches(held_in, '_(score|rank|decile)$|^pop_|^income$|(^|_)ci$')
+    GROUP BY file_name, column_no"""

@@ -5,11 +5,15 @@ from pyspark.sql import DataFrame
 from rowgraft.io.csv_files import read_csv
 from rowgraft.io.formats import Csv
 from rowgraft.io.location import PathLike
+from rowgraft.io.scratch import materialize
+from rowgraft.loaders.police import STREET, compile_yearly
+from rowgraft.operators.pivot import changed_totals
 from rowgraft.plans.enrichment import Enrichment
-from rowgraft.plans.runs import enrich_new_records, enrich_to_files
+from rowgraft.plans.runs import enrich_new_records, enrich_to_files, refresh_source
 from rowgraft.queries.common import by_area, headline_sources
 from rowgraft.sources.external import csv_source
 from rowgraft.sources.extract import SCHEMAS, Extract
+from rowgraft.sources.keyed import TableSource
 
 PLACE_COLUMNS = ("usertype", "lsoa11nm", "ladnm", "ladnmw")
 
@@ -33,3 +37,23 @@ def extend_saved_cohort(data: Extract, delivery: DataFrame, output: PathLike) ->
     """Add the delivered records that a saved result lacks, each with its income and score."""
     enrichment = by_area(data, *headline_sources(data))
     return enrich_new_records(enrichment, delivery, "record_id", output)
+
+
+def save_with_street_crime(data: Extract, raw_street: DataFrame, output: PathLike) -> DataFrame:
+    """Save the cohort with the yearly counts of one edition of the street crime files."""
+    enrichment = Enrichment(_street_edition(raw_street), [data.hierarchy()], on_missing="report")
+    return enrich_to_files(enrichment, data.table("cohort"), output)
+
+
+def refresh_street_crime(saved: DataFrame, raw_street: DataFrame, output: PathLike) -> DataFrame:
+    """Save such a cohort with a newer edition, and list the yearly totals that this changes.
+
+    Incidents that are filed late revise earlier years, so analyses of those may need another run.
+    """
+    refreshed = refresh_source(saved, _street_edition(raw_street), output)
+    return changed_totals(saved, refreshed, "record_id", "lsoa")
+
+
+def _street_edition(raw_street: DataFrame) -> TableSource:
+    counts = materialize(compile_yearly(raw_street, STREET))
+    return TableSource("CrimesStreet", "lsoa", counts, unique=True)

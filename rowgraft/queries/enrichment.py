@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from rowgraft.functions.dates import age_in_year_of
 from rowgraft.functions.postal import cleaned_code
 from rowgraft.io.location import PathLike
+from rowgraft.io.store import Store
+from rowgraft.operators.pivot import total_columns
 from rowgraft.operators.time_window import TimeWindow
 from rowgraft.plans.enrichment import Enrichment
 from rowgraft.plans.runs import enrich_or_quarantine, enrich_to_files
 from rowgraft.queries.common import baseline, by_area, headline_sources, output_folder, packed
 from rowgraft.session import run_together
-from rowgraft.sources.areas import CENSUS_PREFIX, AreaSources
+from rowgraft.sources.areas import CENSUS_PREFIX, AreaSources, StoredAreas
 from rowgraft.sources.extract import Extract
 from rowgraft.sources.timed import VisitSource
 
@@ -37,17 +39,31 @@ def enrich_all_sources(
     return all_area_variables(data, data.table("cohort"), target)
 
 
-def all_area_variables(areas: AreaSources, records: DataFrame, output: PathLike) -> DataFrame:
+def stored_area_variables(store: Store, records: DataFrame, output: PathLike) -> DataFrame:
+    """Give records the variables of all 29 sources in a compiled store, deprivation included.
+
+    The files are loaded once, and any number of datasets are then enriched from the saved tables,
+    which stay as they are. The result is saved and returned as by :func:`enrich_all_sources`.
+    """
+    return all_area_variables(StoredAreas(store), records, output, with_deprivation=True)
+
+
+def all_area_variables(
+    areas: AreaSources, records: DataFrame, output: PathLike, *, with_deprivation: bool = False
+) -> DataFrame:
     """The work of :func:`enrich_all_sources`, for the sources of an extract or of a store."""
-    sources = run_together(areas.spark, [areas.income, areas.crime, areas.census])
+    groups = [areas.income, areas.crime, areas.census]
+    sources = run_together(areas.spark, [*groups, areas.deprivation] if with_deprivation else groups)
     enrichment = Enrichment(sources, [areas.hierarchy()], on_missing="report")
     wide = enrich_to_files(enrichment, records, output)
     themes = [
         packed(wide.columns, "Income.", "double", "income_cells"),
-        packed(wide.columns, "CrimesOutcome.Total-", "bigint", "outcome_totals"),
-        packed(wide.columns, "CrimesStreet.Total-", "bigint", "street_totals"),
+        packed(total_columns(wide), "CrimesOutcome.", "bigint", "outcome_totals"),
+        packed(total_columns(wide), "CrimesStreet.", "bigint", "street_totals"),
         packed(wide.columns, CENSUS_PREFIX, "double", "census_cells"),
     ]
+    if with_deprivation:
+        themes.append(packed(wide.columns, f"{sources[-1].name}.", "double", "deprivation_cells"))
     return wide.selectExpr("record_id", "oa", "lsoa", "msoa", *themes)
 
 

@@ -4,7 +4,7 @@ Rows that tie on the chosen date are counted and averaged. Where no reading qual
 record lacks its identifier or an anchor, all added columns are null, the counts too.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +15,11 @@ from rowgraft.functions.dates import month_start, month_text, shift_days
 from rowgraft.functions.names import column
 from rowgraft.loaders.police import STREET
 from rowgraft.operators.time_window import TimeWindow
+from rowgraft.plans.config import run_configured
 from rowgraft.plans.enrichment import Enrichment
 from rowgraft.queries.common import BEFORE_INDEX_DATE, OWN_PERIOD, by_area
 from rowgraft.sources.base import Source
-from rowgraft.sources.extract import Extract
+from rowgraft.sources.extract import SCHEMAS, Extract
 from rowgraft.sources.timed import Events, PeriodSource, VisitSource
 
 ANY_TIME = TimeWindow("any")
@@ -30,6 +31,13 @@ DELAY_DAYS = 30
 LANDMARK_DELAYS = (-365, -30.7, 0, 30.7, 365)
 HIGH_SYSTOLIC = 140
 EXPOSURE_MONTHS = 12
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+COUNTED_COLUMNS = {"distinct_systolic": "systolic", "distinct_sites": "site_code"}
+
+RAISED_PRESSURES = """
+    SELECT identifier, measured_on, systolic, systolic - diastolic AS pulse_pressure
+    FROM {measurements}
+    WHERE systolic >= 140 OR diastolic >= 90"""
 
 
 def timed_any(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -121,7 +129,7 @@ def timed_first_presence(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Extract(spark, sf_dir)
     readings = data.readings("systolic")
     sources = [VisitSource(window.mode, readings, window, first=True) for window in EVERY_MODE]
-    return _row_per_mode(data, sources)
+    return _row_per_mode(data.table("cohort"), sources)
 
 
 def timed_delay_series(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -171,7 +179,74 @@ def timed_aggregate_by_mode(spark: SparkSession, sf_dir: str) -> DataFrame:
     readings = data.readings()
     aggregates = {"readings": agg.count(), "avg_systolic": agg.mean("systolic")}
     sources = [PeriodSource(window.mode, readings, window, aggregates) for window in EVERY_MODE]
-    return _row_per_mode(data, sources)
+    return _row_per_mode(data.table("cohort"), sources)
+
+
+def timed_period_quantiles(
+    spark: SparkSession,
+    sf_dir: str,
+    shares: Mapping[str, float] = QUARTILES,
+    counted: Mapping[str, str] = COUNTED_COLUMNS,
+) -> DataFrame:
+    """Attach quantiles of systolic pressure, and distinct counts, over the record's period.
+
+    Unlike the mean, the median is not moved by a stray 0 or 999. The figures come from sketches:
+    quantiles are within 1% in rank and counts within 5%, and both are exact for ordinary people.
+    """
+    data = Extract(spark, sf_dir)
+    aggregates = {
+        "readings": agg.count("systolic"),
+        "quantiles": agg.quantiles("systolic", *shares.values()),
+        **{name: agg.distinct_count(column(value)) for name, value in counted.items()},
+    }
+    attached = _attached(data, PeriodSource("period", data.readings(), OWN_PERIOD, aggregates))
+    named = (F.col("quantiles")[place].alias(name) for place, name in enumerate(shares))
+    return attached.select("record_id", "readings", *named, *counted)
+
+
+def readings_by_arrival(data: Extract, records: DataFrame) -> DataFrame:
+    """Give records whose anchors are timestamps a row per anchored mode, with what arrived in it.
+
+    The time of day decides: a reading from the morning lies before a noon anchor of the same day.
+    Anchors are moved 30 days later, except in the mode ``outside``.
+    """
+    arrivals = Events(data.table("measurements"), "identifier", "received_at")
+    aggregates = {
+        "readings": agg.count(),
+        "first_at": agg.minimum("received_at"),
+        "last_at": agg.maximum("received_at"),
+        "avg_systolic": agg.mean("systolic"),
+    }
+    windows = [replace(window, delay=DELAY_DAYS) for window in EVERY_MODE if window.anchors]
+    sources = [PeriodSource(window.mode, arrivals, window, aggregates) for window in windows]
+    return _row_per_mode(records, sources)
+
+
+def timed_from_sql_source(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find each record's first raised blood pressure after the index date, by a configured run.
+
+    The events are defined by a SQL query in the settings, so a new end point needs no code.
+    """
+
+    def rows(table: str) -> dict:
+        return {"path": str(Extract(spark, sf_dir).path(table)), "schema": SCHEMAS[table]}
+
+    events = {
+        "rows": {"query": RAISED_PRESSURES, "tables": {"measurements": rows("measurements")}},
+        "entity": "identifier",
+        "date": "measured_on",
+        "variables": ["systolic", "pulse_pressure"],
+    }
+    onset = {"mode": "after", "ref_date": "ref_date", "first": True}
+    config = {
+        "dataset": rows("cohort"),
+        "events": {"raised": events},
+        "sources": [{"kind": "visit", "name": "raised", "events": "raised", **onset}],
+        "on_missing": "report",
+        "separator": "_",
+    }
+    enriched = run_configured(spark, config)
+    return enriched.select("record_id", enriched.colRegex("`raised_.*`"))
 
 
 def timed_area_crime_exposure(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -213,9 +288,9 @@ def _attached(data: Extract, source: Source) -> DataFrame:
     return Enrichment(source.unprefixed(), on_missing="ignore").apply(records).drop(*source.keys)
 
 
-def _row_per_mode(data: Extract, sources: Sequence[Source]) -> DataFrame:
+def _row_per_mode(records: DataFrame, sources: Sequence[Source]) -> DataFrame:
     """Attach sources named after their modes in one run, and give each its own row."""
-    wide = Enrichment(sources, on_missing="ignore").apply(data.table("cohort"))
+    wide = Enrichment(sources, on_missing="ignore").apply(records)
     rows = []
     for source in sources:
         prefix = f"{source.name}."

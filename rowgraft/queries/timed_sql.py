@@ -84,3 +84,15 @@ CRIME_BEFORE_INDEX_MONTH = f"""
         GROUP BY record_id)
     SELECT record_id, lsoa, reports, incidents, last_month
     FROM placed LEFT JOIN exposure USING (record_id)"""
+
+FIRST_RAISED_PRESSURE = """
+    WITH onset AS (
+        SELECT record_id, measured_on, systolic, diastolic FROM cohort r
+        JOIN measurements m ON m.identifier = r.identifier AND m.measured_on > r.ref_date
+        WHERE systolic >= 140 OR diastolic >= 90
+        QUALIFY measured_on = min(measured_on) OVER (PARTITION BY record_id))
+    SELECT record_id, measured_on AS raised_condition_date,
+           nullif(count(measured_on), 0) AS raised_amt_measures,
+           avg(systolic) AS raised_avg_systolic,
+           avg(systolic - diastolic) AS raised_avg_pulse_pressure
+    FROM cohort LEFT JOIN onset USING (record_id) GROUP BY ALL"""

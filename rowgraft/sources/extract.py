@@ -19,6 +19,7 @@ from rowgraft.loaders.deprivation import DEPRIVATION_NAME
 from rowgraft.loaders.income import INCOME_FILES, compile_income
 from rowgraft.loaders.police import OUTCOMES, STOP_AND_SEARCH, STREET, PoliceFamily, compile_yearly
 from rowgraft.operators.headers import accepted_names, data_dictionary
+from rowgraft.operators.pivot import long_form
 from rowgraft.sources.areas import CENSUS_PREFIX, AreaSources
 from rowgraft.sources.crosswalk import Crosswalk
 from rowgraft.sources.keyed import TableSource
@@ -35,6 +36,8 @@ POPULATION_FILE = "usual_resident_population.csv"
 PEER_IDENTIFIERS = ("identifier", "registry_no", "address_id")
 
 _DESCRIPTIVE_COLUMNS = ("lsoa_name", "lad_code", "lad_name")
+_INCOME_FIGURES = ("income", "upper_ci", "lower_ci", "ci")
+_DEPRIVATION_FILE = "deprivation.csv"
 _PLACE = (
     "reported_by string, falls_within string, longitude double, latitude double, "
     "location_text string, lsoa_code string, lsoa_name string"
@@ -166,7 +169,7 @@ class Extract(AreaSources):
 
     def deprivation_headers(self) -> DataFrame:
         """The headers that the deprivation table keeps."""
-        in_file = self._headers().where(F.col("file_name") == "deprivation.csv")
+        in_file = self._headers().where(F.col("file_name") == _DEPRIVATION_FILE)
         kept = in_file.where(~F.col("held_in").isin(*_DESCRIPTIVE_COLUMNS))
         return kept.withColumn("table_name", F.lit(DEPRIVATION_NAME))
 
@@ -174,6 +177,30 @@ class Extract(AreaSources):
         """``oa``, ``file_name`` and the ``cells`` of measures for the rows of all census files."""
         return self.table("census_rows").selectExpr("geography_code AS oa", "file_name", "cells")
 
+    def area_variables(self) -> DataFrame:
+        """The ``file_name``, ``column_no`` and ``slot`` of each income, deprivation or census measure."""
+        headers, is_cell = self.table("file_headers"), F.col("cell_no") > 0
+        measures = [*_INCOME_FIGURES, *self._deprivation().drop("lsoa").columns]
+        slot = F.when(is_cell, F.col("cell_no").cast("string")).otherwise(F.col("held_in"))
+        chosen = headers.where(is_cell | F.col("held_in").isin(measures))
+        return chosen.select("file_name", "column_no", slot.alias("slot"))
+
+    def area_values(self) -> DataFrame:
+        """Each ``value`` of the :meth:`area_variables`, with its ``level`` and ``area``."""
+
+        def cells(wide: DataFrame, level: str) -> DataFrame:
+            listed = long_form(wide, ["area", "file_name"], "slot", "value", "double")
+            return listed.withColumn("level", F.lit(level))
+
+        estimates = self.table("income_estimates")
+        income = estimates.selectExpr("msoa_code AS area", "file_name", *_INCOME_FIGURES)
+        deprivation = self._deprivation().withColumn("file_name", F.lit(_DEPRIVATION_FILE))
+        census = self.census_rows().select("oa", "file_name", F.posexplode("cells"))
+        census = census.selectExpr("oa", "file_name", "string(pos + 1)", "col", "'oa' AS level")
+        values = cells(income, "msoa").union(census)
+        values = values.union(cells(deprivation.withColumnRenamed("lsoa", "area"), "lsoa"))
+        return values.join(self.area_variables(), ["file_name", "slot"]).drop("slot")
+
     def residents(self) -> TableSource:
         """The ``residents`` of each ``oa``: the first cell of the census file on population."""
         in_file = F.col("file_name") == POPULATION_FILE
@@ -208,7 +235,7 @@ class Extract(AreaSources):
 
         def figures(measure: str) -> DataFrame:
             in_file = estimates.where(F.col("file_name") == INCOME_FILES[measure].name)
-            return in_file.select("msoa_code", "income", "upper_ci", "lower_ci", "ci")
+            return in_file.select("msoa_code", *_INCOME_FIGURES)
 
         compiled = compile_income({measure: figures(measure) for measure in measures})
         return materialize_for_session(compiled) if len(measures) > 1 else compiled

@@ -20,7 +20,8 @@ from rowgraft.queries import (
     timed,
     timed_sql,
 )
-from tests.comparing import assert_matches_sql, assert_scalable_plan
+from tests.comparing import assert_matches_sql
+from tests.recording import recording
 
 SQL_BY_JOB = {
     enrichment.enrich_all_sources: enrichment_sql.ALL_AREA_VARIABLES,
@@ -58,6 +59,7 @@ SQL_BY_JOB = {
     timed.timed_aggregate_by_mode: timed_sql.READINGS_BY_MODE,
     timed.timed_known_at_anchor: timed_sql.BASELINE_AS_KNOWN,
     timed.timed_last_arrival: timed_sql.LAST_ARRIVAL,
+    timed.timed_from_sql_source: timed_sql.FIRST_RAISED_PRESSURE,
     timed.timed_area_crime_exposure: timed_sql.CRIME_BEFORE_INDEX_MONTH,
     reports.missing_key_report: reports_sql.MISSING_KEYS,
     reports.duplicate_key_report: reports_sql.REQUESTED_DUPLICATES,
@@ -78,12 +80,16 @@ SQL_BY_JOB = {
     cohort.cohort_by_deprivation_decile: cohort_sql.PROFILE_BY_DECILE,
     cohort.cohort_income_quintiles: cohort_sql.INCOME_QUINTILES,
     cohort.cohort_raking_weights: cohort_sql.RAKING_WEIGHTS,
+    cohort.screen_area_variables: cohort_sql.VARIABLE_PROFILES,
     areas.census_rollup: areas_sql.CENSUS_COUNTS_BY_LEVEL,
     areas.district_deprivation_summary: areas_sql.DEPRIVATION_BY_DISTRICT,
 }
 
 # The jobs that take another path through the library when no table is small enough to broadcast.
 JOBS_WITH_LARGE_JOINS = [
+    enrichment.enrich_all_sources,
+    enrichment.enrich_census,
+    enrichment.enrich_deprivation,
     enrichment.enrich_income,
     enrichment.enrich_crime,
     enrichment.enrich_study_extract,
@@ -105,9 +111,9 @@ JOBS_WITH_LARGE_JOINS = [
 
 @pytest.mark.parametrize("job", SQL_BY_JOB)
 def test_job_matches_sql_on_the_sample_extract(spark, small_extract, job):
-    result = job(spark, small_extract)
-    assert_matches_sql(result, small_extract, SQL_BY_JOB[job])
-    assert_scalable_plan(result)
+    with recording(spark) as ran:
+        assert_matches_sql(job(spark, small_extract), small_extract, SQL_BY_JOB[job])
+    ran.assert_scalable()
 
 
 @pytest.mark.parametrize("job", SQL_BY_JOB)
@@ -118,6 +124,6 @@ def test_job_matches_sql_on_an_untidy_extract(spark, untidy_extract, job):
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("job", JOBS_WITH_LARGE_JOINS)
 def test_job_matches_sql_when_every_table_is_large(spark, untidy_extract, job):
-    result = job(spark, untidy_extract)
-    assert_matches_sql(result, untidy_extract, SQL_BY_JOB[job])
-    assert_scalable_plan(result, may_broadcast=False)
+    with recording(spark) as ran:
+        assert_matches_sql(job(spark, untidy_extract), untidy_extract, SQL_BY_JOB[job])
+    ran.assert_scalable(may_broadcast=False)

@@ -17,6 +17,7 @@ from rowgraft import (
     enrich_new_records,
     enrich_or_quarantine,
     enrich_to_files,
+    refresh_source,
     sql_source,
 )
 from rowgraft.errors import (
@@ -31,7 +32,6 @@ from rowgraft.io.databases import embedded_database
 from rowgraft.io.formats import PARQUET
 from rowgraft.io.tables import FINISHED_MARKER
 from rowgraft.queries import enrichment as jobs
-from rowgraft.sources.external import MAX_KEYS_SENT
 from rowgraft.sources.extract import Extract
 from tests.comparing import bag
 from tests.files import write_files, written_at
@@ -125,12 +125,12 @@ def test_a_sql_source_is_checked_for_size_and_then_for_duplicates(spark, records
         Enrichment(source).apply(records("P1", "P2"))
 
 
-@pytest.mark.parametrize("unknown", [0, MAX_KEYS_SENT], ids=["keys sent", "read whole"])
+@pytest.mark.parametrize("unknown", [0, 1000], ids=["few keys", "many keys"])
 def test_database_keys_match_exactly(spark, table, records, unknown):
     rows = table("pc string, v int", ("P1", 1), ("O'B", 2), ("P2 ", 3), (None, 4))
     dataset = records("P1", "P1 ", "p1", "O'B", "P2", "' OR '1'='1", *map(str, range(unknown)))
     with embedded_database(spark) as database:
-        source = database_source("S", "pc", database.publish(rows, "scores", "pc"))
+        source = database_source(spark, "S", "pc", database.publish(rows, "scores", "pc"))
         enriched = Enrichment(source).apply(dataset)
         assert Enrichment(source, on_missing="ignore").apply(records(None)).count() == 1
         with pytest.raises(OutputError, match="already exists"):
@@ -143,8 +143,18 @@ def test_sources_and_crosswalks_need_a_connection(spark):
     for make in (
         lambda: Database(""),
         lambda: DatabaseTable(None, "scores"),
-        lambda: database_source("S", "pc", None),
+        lambda: database_source(spark, "S", "pc", None),
         lambda: database_crosswalk(spark, "areas", None, ["pc", "lsoa"]),
     ):
         with pytest.raises(ConfigurationError, match="connection"):
             make()
+
+
+def test_a_refreshed_result_equals_a_fresh_run(table, records, tmp_path):
+    old = TableSource("S", "pc", table("pc string, a int, gone int", ("P1", 1, 1)))
+    new = TableSource("S", "pc", table("pc string, a int, b int, c int", ("P2", 2, 3, 4)))
+    other = old.named("Other")
+    saved = enrich_to_files(Enrichment([old, other]), records("P1", "P2"), tmp_path / "out")
+    refreshed = refresh_source(saved, new, tmp_path / "out", overwrite=True)
+    fresh = Enrichment([new, other]).apply(records("P1", "P2"))
+    assert (refreshed.columns, bag(refreshed)) == (fresh.columns, bag(fresh))
