@@ -46,8 +46,8 @@ def format_conversations(
     turn that takes it past ``part_chars``.
 
     A null role or text is empty, and null keys make one conversation. Turns with a null number come
-    last, in a null section. Equal numbers go by role and text, and repeated rows are repeated turns.
-    Other columns are ignored.
+    last, in a null section. Equal numbers go by role and text, and repeated rows are repeated
+    turns. Other columns are ignored.
     """
     template, learned = _broadcast_template(turns, tokenizer), frozenset(learned_roles)
     section = F.floor(column(order) / section_turns).cast("long").alias("section")

@@ -11,7 +11,9 @@ _BLOCK_TAGS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup html legend li main menu nav ol "
     "p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 _TEXTLESS_TAGS = frozenset(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg "
     "template textarea title video".split()
@@ -180,7 +182,8 @@ class _BlockParser(HTMLParser):
         if text:
             element = self._open[-1].element
             distance = self._last_depth + element.depth - 2 * self._least_depth
-            self.page.blocks.append(Block(text, min(self._link_chars, len(text)), element, distance))
+            link_chars = min(self._link_chars, len(text))
+            self.page.blocks.append(Block(text, link_chars, element, distance))
             self._last_depth = self._least_depth = element.depth
         self._texts, self._link_chars = [], 0
 

@@ -39,8 +39,9 @@ def learn_block_weights(
 ) -> tuple[float, ...]:
     """Fit the classifier to pages that mark their article, for the sake of those that do not.
 
-    It learns from at most ``max_pages`` pages, chosen by hash, and ``BLOCKS_PER_PAGE`` blocks spread
-    over each. Only their features are collected. Without such pages the prior weights are returned.
+    It learns from at most ``max_pages`` pages, chosen by hash, and ``BLOCKS_PER_PAGE`` blocks
+    spread over each. Only their features are collected. Without such pages the prior weights are
+    returned.
     """
     draw = F.xxhash64("html")
     chosen = pages.select(whole_text(html).alias("html")).withColumn("draw", draw)

@@ -59,7 +59,8 @@ def jaccard_components(
     texts = documents.select(column(key).alias("id"), whole_text(text).alias("text"))
     may_link = (F.size("elements") > 0) & F.col("id").isNotNull()
     profile = F.when(may_link, fingerprint("size", "elements"))
-    sets = materialize(ordered_sets(texts, width, least, batch_bytes).withColumn("profile", profile))
+    sets = ordered_sets(texts, width, least, batch_bytes)
+    sets = materialize(sets.withColumn("profile", profile))
     nodes = materialize(_in_blocks(nodes_of(sets, "size", "elements", "weights"), block_sets))
 
     tallies = map_groups(
@@ -121,8 +122,8 @@ def _in_blocks(nodes: DataFrame, block_sets: int) -> DataFrame:
 def _routes(nodes: DataFrame, least: Fraction) -> DataFrame:
     """The tiles that each ``block`` goes to, and whether it ``is_held`` there or ``probes``.
 
-    Of two blocks the lighter one travels. A block is held once for each part number among those that
-    probe it, so the parts of a large group meet pair by pair in tiles of their own.
+    Of two blocks the lighter one travels. A block is held once for each part number among those
+    that probe it, so the parts of a large group meet pair by pair in tiles of their own.
     """
 
     def count_prefix(so_far: Column, weight: Column) -> Column:

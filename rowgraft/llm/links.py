@@ -73,9 +73,8 @@ def with_components(rows: DataFrame, own_links: DataFrame, tallies: DataFrame) -
             F.min(F.least("node.id", "smaller.id")).alias("component_id"),
         )
     )
-    return lookup_join(rows, linked, "profile").withColumns(
-        {"n_links": F.coalesce("n_links", F.lit(0)), "component_id": F.coalesce("component_id", "id")}
-    )
+    joined = lookup_join(rows, linked, "profile").fillna(0, ["n_links"])
+    return joined.withColumn("component_id", F.coalesce("component_id", "id"))
 
 
 def _smallest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

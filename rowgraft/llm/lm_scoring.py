@@ -84,8 +84,8 @@ class LanguageModel:
         for places, is_scored in windows.batches(np.arange(len(windows.text)), WINDOWS_PER_STEP):
             lifts = network.lifts(inputs[places], classes[places])
             totals.append((np.log10(lifts) * is_scored).sum(axis=1, dtype=np.float64))
-        without_context = np.add.reduceat(np.log10(self.shares).take(targets), bounds[:-1])
-        return [without_context + np.bincount(windows.text, np.concatenate(totals)), np.diff(bounds)]
+        by_shares = np.add.reduceat(np.log10(self.shares).take(targets), bounds[:-1])
+        return [by_shares + np.bincount(windows.text, np.concatenate(totals)), np.diff(bounds)]
 
     def learn(self, batches: Batches, rate: float) -> Iterator[Columns]:
         """Train a copy on one partition, and yield the tokens seen and the parameters reached."""

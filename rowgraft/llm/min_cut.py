@@ -7,8 +7,9 @@ def cheapest_labels(gains: Sequence[int], edges: Iterable[tuple[int, int, int]])
     """The labels with the most gain of true nodes, less the weights of edges between unequal ones.
 
     A positive gain is the capacity from the source to a node, and a negative one that from the node
-    to the sink (Greig et al., 1989). Flow is sent along shortest paths until none is left. The nodes
-    that the source can then still reach are true; of equally cheap labellings that is the smallest.
+    to the sink (Greig et al., 1989). Flow is sent along shortest paths until none is left. The
+    nodes that the source can then still reach are true; of equally cheap labellings that is the
+    smallest.
     """
     surplus = list(gains)
     capacity: list[dict[int, int]] = [{} for _ in gains]
@@ -28,7 +29,8 @@ def cheapest_labels(gains: Sequence[int], edges: Iterable[tuple[int, int, int]])
             while node != start:
                 path.append((came_from[node], node))
                 node = came_from[node]
-            flow = min(surplus[start], -surplus[end], *(capacity[one][other] for one, other in path))
+            narrowest = min(capacity[one][other] for one, other in path)
+            flow = min(surplus[start], narrowest, -surplus[end])
             surplus[start] -= flow
             surplus[end] += flow
             for one, other in path:

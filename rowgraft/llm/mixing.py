@@ -1,8 +1,8 @@
 """Mixing sources to target weights, as shuffled shards.
 
 The documents of a source are laid end to end in a random order, as often as they may be repeated,
-and the line is cut off at the source's target. What remains is divided into blocks of equal size,
-a :class:`~rowgraft.llm.splitting_tree.SplittingTree` deals the blocks into shards, and each shard is
+and the line is cut off at the source's target. What remains is divided into blocks of equal size, a
+:class:`~rowgraft.llm.splitting_tree.SplittingTree` deals the blocks into shards, and each shard is
 shuffled by itself. Every choice comes from hashes and seeds, so reruns agree however the input is
 partitioned. No task sees a whole source: its line is summed up in many stretches.
 """
@@ -34,7 +34,7 @@ ADDED_COLUMNS = ("epoch", "shard", "position")
 
 @dataclass(frozen=True)
 class Mixture:
-    """``rows`` has a row for each use of a document, with its ``epoch``, ``shard`` and ``position``.
+    """``rows`` has each use of a document, with its ``epoch``, ``shard`` and ``position``.
 
     ``sources`` has each ``source`` with its ``source_size`` and ``target``.
     """
@@ -58,10 +58,10 @@ def mix_sources(
 ) -> Mixture:
     """Draw ``total`` times the summed ``size`` of the documents, by the weights of their sources.
 
-    ``weights`` may be a function of the sources, which it gets by code point with null last. A source
-    without a weight is left out. None gives more than ``max_epochs`` times its size, and what it
-    falls short is shared among the others. Documents stay whole, so a source misses its target by
-    at most half of one. Its documents are used equally often, give or take once.
+    ``weights`` may be a function of the sources, which it gets by code point with null last. A
+    source without a weight is left out. None gives more than ``max_epochs`` times its size, and
+    what it falls short is shared among the others. Documents stay whole, so a source misses its
+    target by at most half of one. Its documents are used equally often, give or take once.
 
     Null is a source like any other. A document whose size is null or not positive is left out. Each
     row is drawn on its own, whatever its key; but only rows that differ in key or size are sure to

@@ -47,7 +47,8 @@ class PieceModel(FragmentEncoder):
         super().__init__()
         settings = dict(_fields(content))
         trainer, normalizer, denormalizer = (
-            dict(_fields(settings.get(part, b""))) for part in (_TRAINER, _NORMALIZER, _DENORMALIZER)
+            dict(_fields(settings.get(part, b"")))
+            for part in (_TRAINER, _NORMALIZER, _DENORMALIZER)
         )
         pieces = [dict(_fields(value)) for field, value in _fields(content) if field == _PIECES]
         self._kinds = [piece.get(_KIND, _NORMAL) for piece in pieces]

@@ -33,8 +33,8 @@ class PrefixTree:
 
     def __init__(self, sets: pa.RecordBatch):
         elements, bounds = from_lists(sets["elements"])
-        self._alphabet, examples, ranks = np.unique(elements, return_index=True, return_inverse=True)
-        self._weights = from_lists(sets["weights"])[0][examples]
+        self._alphabet, firsts, ranks = np.unique(elements, return_index=True, return_inverse=True)
+        self._weights = from_lists(sets["weights"])[0][firsts]
         self._sizes = sets["size"].to_numpy()
         self._roots = self._build([ranks[start:end] for start, end in pairwise(bounds)])
 

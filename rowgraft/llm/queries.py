@@ -1,8 +1,8 @@
 """Ready-made jobs over a corpus folder.
 
 The folder holds the Parquet tables ``documents``, ``labels``, ``pages``, ``embeddings`` and
-``conversations``. Each job applies one operator to a whole table, and reports on every row in a form
-that is small and easy to compare between runs.
+``conversations``. Each job applies one operator to a whole table, and reports on every row in a
+form that is small and easy to compare between runs.
 """
 
 from itertools import cycle

@@ -23,7 +23,8 @@ NEAR_COPY_GROUPS = r"""
         FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
         GROUP BY ALL),
     links AS MATERIALIZED (
-        SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+        SELECT one, other FROM shared
+        JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
         WHERE 100 * common >= 75 * (a.n_shingles + b.n_shingles - common)),
     reachable(doc_id, reached) AS (
         SELECT doc_id, doc_id FROM documents

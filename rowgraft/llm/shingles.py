@@ -5,10 +5,10 @@ has are only counted. N-grams that occur in exactly the same documents, as those
 do, become one *element* whose weight is their number. Elements sort rarest first.
 
 Documents are read once, in batches. A batch posts each of its distinct n-grams once, with the
-*holder* that stands for the documents in the batch that have it, so even an n-gram in every document
-makes one posting per batch. Postings meet in shards, which reply to the batches. A batch's roster of
-documents travels along with both. All rows are packed arrays, of a size that the corpus does not
-change. N-grams are compared by 64-bit hashes.
+*holder* that stands for the documents in the batch that have it, so even an n-gram in every
+document makes one posting per batch. Postings meet in shards, which reply to the batches. A batch's
+roster of documents travels along with both. All rows are packed arrays, of a size that the corpus
+does not change. N-grams are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -54,7 +54,8 @@ def ordered_sets(
 
     def post(batches: Batches) -> Iterator[Columns]:
         for number, part in enumerate(slices(batches, "text", batch_bytes)):
-            yield from _postings(part, TaskContext.get().partitionId() << 32 | number, width, shards)
+            batch = TaskContext.get().partitionId() << 32 | number
+            yield from _postings(part, batch, width, shards)
 
     # In a fixed order, a task that is run again makes the same batches.
     postings = map_batches(
@@ -171,7 +172,8 @@ def _assemble(group: Batches, least_shared: Fraction) -> Iterator[Columns]:
 
     memberships, member_bounds = from_lists(roster.field("holders"))
     per_holder = np.bincount(holders, minlength=memberships.max() + 1)
-    held, bounds = from_lists(to_lists(np.argsort(holders), bounds_of(per_holder)).take(memberships))
+    by_holder = to_lists(np.argsort(holders), bounds_of(per_holder))
+    held, bounds = from_lists(by_holder.take(memberships))
     bounds = bounds[member_bounds]
 
     sizes, document = roster.field("size").to_numpy(), owners(bounds)

@@ -1,8 +1,8 @@
 """Dealing exact numbers of blocks from several sources into equal shards, as a shuffle would.
 
 The root of a binary tree holds every source's quota. Each node passes a multivariate hypergeometric
-draw of its blocks to the left half of its shards, and the rest to the right. A leaf so receives, per
-source, a range of draws that no other leaf has, and a permutation turns draws into blocks. Each
+draw of its blocks to the left half of its shards, and the rest to the right. A leaf so receives,
+per source, a range of draws that no other leaf has, and a permutation turns draws into blocks. Each
 node has its own seed, so any task can work out any part of the tree, and nobody holds all of it.
 """
 
@@ -56,5 +56,6 @@ class SplittingTree:
             goes_left = draws[asked] < left[sources[asked]]
             others = asked[~goes_left]
             draws[others] -= left[sources[others]]
-            waiting += [(low, middle, left, asked[goes_left]), (middle, high, quotas - left, others)]
+            waiting.append((low, middle, left, asked[goes_left]))
+            waiting.append((middle, high, quotas - left, others))
         return shards

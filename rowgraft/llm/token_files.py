@@ -21,7 +21,13 @@ from rowgraft.errors import ConfigurationError, InputError
 from rowgraft.functions.names import column
 from rowgraft.io.location import Location, PathLike
 from rowgraft.io.scratch import materialize
-from rowgraft.io.tables import is_finished, literal_table, read_folders, require_writable, write_once
+from rowgraft.io.tables import (
+    is_finished,
+    literal_table,
+    read_folders,
+    require_writable,
+    write_once,
+)
 from rowgraft.llm.arrays import bounds_of, from_lists, to_binary, to_lists
 from rowgraft.llm.byte_level import DEFAULT_TOKENIZER, LibraryEncoder
 from rowgraft.llm.fragments import read_vocabulary
@@ -127,8 +133,8 @@ def write_token_files(
     total per task is collected.
 
     A null or empty text is the end id alone. A text of any length stays whole, in one shard. Every
-    row is written: null keys first, and equal keys in the order of their texts' hashes. No rows give
-    a folder without shards. Other columns are ignored.
+    row is written: null keys first, and equal keys in the order of their texts' hashes. No rows
+    give a folder without shards. Other columns are ignored.
     """
     if end_id < 0 or shard_tokens < 1:
         raise ConfigurationError("The end id cannot be negative, nor a shard empty")
@@ -160,7 +166,9 @@ def write_token_files(
     return TokenFiles(spark, folder)
 
 
-def _shards(batches: Batches, encoder: LibraryEncoder, end_id: int, size: int) -> Iterator[TokenShard]:
+def _shards(
+    batches: Batches, encoder: LibraryEncoder, end_id: int, size: int
+) -> Iterator[TokenShard]:
     waiting, tokens = [], 0
     for part in slices(batches, "text", size):
         ids, bounds = from_lists(encoder.encode(part["text"]))
@@ -183,7 +191,8 @@ def _with_global_starts(shards: DataFrame) -> DataFrame:
     """Move each task's positions past the tokens of the tasks before it."""
     totals = dict(sorted(shards.groupBy("task").agg(F.sum("n_tokens")).collect()))
     starts = list(zip(totals, accumulate(totals.values(), initial=0), strict=False))
-    placed = shards.join(literal_table(shards.sparkSession, starts, "task int, before long"), "task")
+    tasks = literal_table(shards.sparkSession, starts, "task int, before long")
+    placed = shards.join(tasks, "task")
     return placed.selectExpr("file", "before + start AS start", "n_tokens", "first_key")
 
 

@@ -53,9 +53,8 @@ def word_scores(corpus: Corpus, most_common: int = MOST_COMMON_WORDS) -> DataFra
             yield [part["row"].take(owners(bounds)[is_rare]), found.filter(is_rare)]
 
     texts = corpus.rows.select("row", "subwords")
-    by_common = add_columns(
-        texts, F.col("subwords"), score_common, "n_tokens long, known long, logs double", ["subwords"]
-    )
+    schema = "n_tokens long, known long, logs double"
+    by_common = add_columns(texts, F.col("subwords"), score_common, schema, drop=["subwords"])
     by_rare = (
         map_batches(texts, list_rare, "row long, word binary")
         .join(counts.where(~is_common), "word")

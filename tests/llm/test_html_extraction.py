@@ -96,7 +96,7 @@ def test_neighbours_keep_a_link_that_would_be_dropped_among_links():
         ("<p> un<b>bro</b>ken\n\tline<br>next<p><b>open<p>last", "unbroken line next open last"),
         ("<p>a<script>x='</p><p>no'</script>b<!-- <p>no --><style>p{}</style>c", "abc"),
         ("<p>a</p><p hidden>no</p><div style='display: none'><p>no</div><button>no</button>", "a"),
-        ("<ul><li>one<li>two</ul><table><tr><td>1<td>2</table><pre> x\n y</pre>", "one two 1 2 x y"),
+        ("<ul><li>a<li>b</ul><table><tr><td>1<td>2</table><pre> x\n y</pre>", "a b 1 2 x y"),
         ("<b><p>one</b>two</p></div></span><![odd]>three<img alt='a > b'>", "onetwo three"),
     ],
 )
@@ -107,7 +107,8 @@ def test_untidy_markup(inside, text):
 def test_no_markup_makes_the_extraction_fail():
     chance = random.Random(2)
     tags = "p h1 li td tr article main nav header a b div form noscript svg title script".split()
-    parts = [form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{} class=ad>", "<{}/>")]
+    forms = ["<{}>", "</{}>", "<{} class=ad>", "<{}/>"]
+    parts = [form.format(tag) for tag in tags for form in forms]
     parts += ["word. "] * 30 + ["<", "&#", "<!", "<![", "<!--", "</>", "<?", "&#99999999999;", "\0"]
     for _ in range(2000):
         content_blocks("".join(chance.choices(parts, k=25)))

@@ -107,7 +107,8 @@ def test_repeated_rows_null_keys_a_huge_document_and_no_rows(cluttered):
 
 
 def test_the_job_reports_the_standard_mixture(spark, small_extract):
-    rows, report = sample_rows(small_extract, "documents"), by_key(mixture_report(spark, small_extract))
+    rows = sample_rows(small_extract, "documents")
+    report = by_key(mixture_report(spark, small_extract))
     members = defaultdict(list)
     for row in rows:
         assert report[row["doc_id"]]["size"] == len(words_of(row["text"]))

@@ -82,9 +82,8 @@ def test_files_hold_all_rows_in_order_and_can_be_searched(spark, documents, tmp_
     assert bag(files.documents()) == bag(expected)
     assert bag(files.tokens(250, 2500)) == bag(list(enumerate(flat))[250:2500])
     assert bag(files.counts([0, 262, 77])) == bag([(own, flat.count(own)) for own in (0, 262, 77)])
-    assert bag(files.occurrences(0)) == bag(
-        [(at + step, key, step) for key, at, size, ids in expected for step in range(size) if not ids[step]]
-    )
+    places = ((at + step, key, step) for key, at, size, _ in expected for step in range(size))
+    assert bag(files.occurrences(0)) == bag([place for place in places if flat[place[0]] == 0])
 
 
 def test_no_rows_and_folders_that_are_taken_or_unfinished(spark, documents, tmp_path):
