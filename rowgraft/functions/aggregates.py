@@ -6,6 +6,7 @@ them per batch and merge the batches. Neither has to look at a raw row twice.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, WindowSpec
@@ -102,9 +103,9 @@ def mean(value: Column | str) -> Aggregate:
 def standard_deviation(value: Column | str) -> Aggregate:
     """The sample standard deviation of the non-null values, null if there are fewer than two."""
     number = _as_column(value).cast("double")
-    partial = _moments(F.count(number), F.avg(number), F.var_pop(number) * F.count(number))
+    of_piece = _moments(F.count(number), F.avg(number), F.var_pop(number) * F.count(number))
     return Aggregate(
-        [Part(partial, Merge(_moments_down, _moments_across, _moments_down))],
+        [Part(of_piece, Merge(_moments_down, _moments_across, _moments_down))],
         lambda moments: F.when(moments.size > 1, F.sqrt(moments.squares / (moments.size - 1))),
     )
 
@@ -112,7 +113,7 @@ def standard_deviation(value: Column | str) -> Aggregate:
 def quantiles(value: Column | str, *shares: Column | float) -> Aggregate:
     """An array of the values at some shares of the non-null ones, from one sketch; else null."""
     size = QUANTILE_SKETCH_SIZE
-    merge = Merge(lambda sketches: F.kll_merge_agg_double(sketches, size), F.kll_sketch_merge_double)
+    merge = Merge(partial(F.kll_merge_agg_double, k=size), F.kll_sketch_merge_double)
 
     def finish(sketch: Column) -> Column:
         ranks = F.array(*map(F.lit, shares)).cast("array<double>")
@@ -145,7 +146,8 @@ def weighted_squares(value: Column, weight: Column, framed: Framing = lambda own
     It is made of covariances, which Spark updates stably. A sum of plain squares would cancel.
     """
     centre = F.try_divide(framed(F.sum(weight * value)), framed(F.sum(weight)))
-    spread = framed(F.covar_pop(weight * value, value)) - centre * framed(F.covar_pop(weight, value))
+    spread = framed(F.covar_pop(weight * value, value))
+    spread -= centre * framed(F.covar_pop(weight, value))
     return F.greatest(framed(F.count(value)) * spread, F.lit(0.0))
 
 
@@ -212,5 +214,6 @@ def _moments_down(pieces: Column, framed: Framing = lambda own: own) -> Column:
 def _moments_across(left: Column, right: Column) -> Column:
     size, gap = left.size + right.size, right.centre - left.centre
     shift = gap * F.try_divide(right.size, size)
-    both = _moments(size, left.centre + shift, left.squares + right.squares + gap * shift * left.size)
+    squares = left.squares + right.squares + gap * shift * left.size
+    both = _moments(size, left.centre + shift, squares)
     return F.when(left.centre.isNull(), right).when(right.centre.isNull(), left).otherwise(both)

@@ -235,8 +235,9 @@ def _parsed(records: DataFrame, schema: str, dialect: Csv) -> DataFrame:
 
 def _declared_layouts(spark: SparkSession, uris: Sequence[str], multiline: bool) -> _Layouts:
     def layout(file: Location) -> tuple[bytes, bool, int] | None:
-        line = file.first_line()
-        return None if line is None else (line.removeprefix(codecs.BOM_UTF8), multiline, file.size())
+        if (line := file.first_line()) is None:
+            return None
+        return line.removeprefix(codecs.BOM_UTF8), multiline, file.size()
 
     found = run_together(spark, [partial(layout, Location(spark, unquote(uri))) for uri in uris])
     return {_decoded_path(uri): own for uri, own in zip(uris, found, strict=True) if own}

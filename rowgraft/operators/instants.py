@@ -1,9 +1,10 @@
 """Aggregate the events in each record's time window to the microsecond, still without pairing them.
 
-Events are aggregated at three scales: by instant, by second and by day. A window is cut into at most
-five pieces for each of its sides: whole days in the middle, whole seconds within the days of its two
-bounds, and instants within their two seconds. Each piece is a closed range in a short sequence, which
-the clock bounds however busy an entity is, and the pieces are merged again per window.
+Events are aggregated at three scales: by instant, by second and by day. A window is cut into at
+most five pieces for each of its sides: whole days in the middle, whole seconds within the days of
+its two bounds, and instants within their two seconds. Each piece is a closed range in a short
+sequence, which the clock bounds however busy an entity is, and the pieces are merged again per
+window.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -56,8 +57,8 @@ def attach_exact_periods(
 ) -> DataFrame:
     """Add a struct column for each period, null where no event qualifies.
 
-    ``steps`` are the :func:`scaled_parts` of the same periods. Records with equal entity and anchors
-    are worked out once.
+    ``steps`` are the :func:`scaled_parts` of the same periods. Records with equal entity and
+    anchors are worked out once.
     """
     parts, keys = PeriodParts(periods.values()), [*all_quoted(entity), _ANCHORS]
     anchors = dict.fromkeys(name for period in periods.values() for name in period.window.anchors)
@@ -68,7 +69,8 @@ def attach_exact_periods(
         for name, period in periods.items()
         for first, last in _sides(period.window, kind)
     )
-    asked = requests.where(has_key(requests, entity)).select(*keys, F.array(*windows).alias(_PERIOD))
+    asked = requests.select(*keys, F.array(*windows).alias(_PERIOD))
+    asked = asked.where(has_key(asked, entity))
     sides = materialize(asked.distinct()).select(*keys, F.inline(_PERIOD))
     pieces = _pieces(sides, [*keys, _PERIOD])
 

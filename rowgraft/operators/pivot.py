@@ -152,7 +152,7 @@ def _counts_as_written(incidents: DataFrame) -> DataFrame:
     return materialize(counts)
 
 
-def _with_titles(wide: DataFrame, key: str, cells: Sequence[str], years: Sequence[str]) -> DataFrame:
+def _with_titles(wide: DataFrame, key: str, cells: list[str], years: list[str]) -> DataFrame:
     """Name the slots. A cell whose title is taken, in any case, gets a number in its name."""
     totals = [(f"{TOTAL_LABEL}-{year}", {TOTAL_OF: year}) for year in years]
     uses, named = Counter(name.lower() for name, _ in totals), []

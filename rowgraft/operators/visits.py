@@ -123,7 +123,9 @@ def attach_visits(
     for span in _SPANS if kind in _TIMESTAMP_KINDS else ():
         for name, pick in bounded.items():
             close_by[name].append(alias := f"{name}_within_{span}")
-            dataset = _attach_within_span(dataset, visits, entity, pick, alias, kind, span, requests)
+            dataset = _attach_within_span(
+                dataset, visits, entity, pick, alias, kind, span, requests
+            )
         visits = _first_and_last_of_spans(visits, entity, kind, span)
 
     timeline = Timeline(dataset, visits, entity, requests)

@@ -180,13 +180,15 @@ class _Parts:
 
 
 def _rows(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Rows from a database, which are copied once, from a Spark SQL query, or as they are stored."""
+    """Rows copied once from a database, given by a Spark SQL query, or as they are stored."""
     if "url" in settings:
         return materialize_for_session(_call(_database_table, settings).read(spark))
     return _call(_query if "query" in settings else _read, settings, spark)
 
 
-def _query(spark: SparkSession, query: str, tables: Mapping[str, Settings] | None = None) -> DataFrame:
+def _query(
+    spark: SparkSession, query: str, tables: Mapping[str, Settings] | None = None
+) -> DataFrame:
     return spark.sql(query, **{name: _rows(spark, rows) for name, rows in (tables or {}).items()})
 
 

@@ -53,7 +53,9 @@ def all_area_variables(
 ) -> DataFrame:
     """The work of :func:`enrich_all_sources`, for the sources of an extract or of a store."""
     groups = [areas.income, areas.crime, areas.census]
-    sources = run_together(areas.spark, [*groups, areas.deprivation] if with_deprivation else groups)
+    if with_deprivation:
+        groups.append(areas.deprivation)
+    sources = run_together(areas.spark, groups)
     enrichment = Enrichment(sources, [areas.hierarchy()], on_missing="report")
     wide = enrich_to_files(enrichment, records, output)
     themes = [

@@ -156,7 +156,7 @@ class Crosswalk:
         place = new_folder(conflicts.sparkSession, "conflicts") / "keys"
         saved = save_output(conflicts, place)
         logger.warning(
-            "In the crosswalk %r, %d %s keys have several targets, such as %s. All are listed in %s",
+            "In the crosswalk %r, %d %s keys have several targets, such as %s. All are in %s",
             *(self.name, saved.count(), origin, examples, place),
         )
         return saved

@@ -178,7 +178,7 @@ class Extract(AreaSources):
         return self.table("census_rows").selectExpr("geography_code AS oa", "file_name", "cells")
 
     def area_variables(self) -> DataFrame:
-        """The ``file_name``, ``column_no`` and ``slot`` of each income, deprivation or census measure."""
+        """The ``file_name``, ``column_no`` and ``slot`` of each measure but those of crime."""
         headers, is_cell = self.table("file_headers"), F.col("cell_no") > 0
         measures = [*_INCOME_FIGURES, *self._deprivation().drop("lsoa").columns]
         slot = F.when(is_cell, F.col("cell_no").cast("string")).otherwise(F.col("held_in"))

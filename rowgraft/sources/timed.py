@@ -67,7 +67,9 @@ class Events:
             make = partial(scaled_parts, self.table, self.entity, moment, kind, periods)
         return self._reduced((kind, *aggregates), make, requests)
 
-    def _reduced(self, name: tuple, make: Callable[[], DataFrame], requests: DataFrame) -> DataFrame:
+    def _reduced(
+        self, name: tuple, make: Callable[[], DataFrame], requests: DataFrame
+    ) -> DataFrame:
         if not self.reuse:
             return make()
         if name not in self._kept:

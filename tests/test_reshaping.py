@@ -87,7 +87,8 @@ def test_the_limit_counts_columns_and_neither_spellings_nor_rows(spark, table, p
 
 def test_totals_keep_their_names_beside_a_category_called_total(pivot):
     wide = pivot(("a", "2017-01", "A", "Total"), ("b", "2017-01", "A", "Theft"))
-    assert wide.first().asDict() == {"lsoa": "A", "Theft-2017": 1, "Total-2017#2": 1, "Total-2017": 2}
+    assert wide.columns == ["lsoa", "Theft-2017", "Total-2017#2", "Total-2017"]
+    assert bag(wide) == bag([("A", 1, 1, 2)])
     assert total_columns(wide) == {"Total-2017": "2017"}
 
 
