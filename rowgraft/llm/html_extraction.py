@@ -39,14 +39,16 @@ def learn_block_weights(
 ) -> tuple[float, ...]:
     """Fit the classifier to pages that mark their article, for the sake of those that do not.
 
-    It learns from at most ``max_pages`` pages, chosen by hash, and ``BLOCKS_PER_PAGE`` blocks
-    spread over each. Only their features are collected. Without such pages the prior weights are
-    returned.
+    It learns from at most ``max_pages`` different pages, chosen by hash, and ``BLOCKS_PER_PAGE``
+    blocks spread over each. Only their features are collected. Without such pages the prior weights
+    are returned.
     """
     draw = F.xxhash64("html")
     chosen = pages.select(whole_text(html).alias("html")).withColumn("draw", draw)
     chosen = chosen.where(F.pmod("draw", F.lit(max(pages.count() // max_pages, 1))) == 0)
-    examples = map_batches(chosen, _examples, "draw long, blocks array<double>")
+    examples = map_batches(
+        chosen.dropDuplicates(["draw"]), _examples, "draw long, blocks array<double>"
+    )
     found = examples.orderBy("draw").limit(max_pages).toArrow()["blocks"].combine_chunks()
     table = from_lists(found)[0].reshape(-1, len(FEATURES) + 1)
     return _fit(table[:, :-1], table[:, -1]) if len(table) else PRIOR_WEIGHTS
