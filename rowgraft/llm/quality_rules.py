@@ -4,9 +4,10 @@ Applying rules is a projection of built-in expressions: no shuffle, and no Pytho
 """
 
 import logging
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowgraft.functions.names import column
@@ -20,6 +21,21 @@ logger = logging.getLogger(__name__)
 MAX_EXAMPLES = 20_000
 
 
+class Limits(NamedTuple):
+    """What every text must meet before any learned rule is asked."""
+
+    min_words: int = 20
+    max_repeated_percent: int = 30
+
+    def are_failed(self) -> Column:
+        """True for a counted text that is too short, or has too many words in repeated passages."""
+        words, repeated = F.col("n_words"), F.col("n_repeat_words")
+        return (words < self.min_words) | (100 * repeated > self.max_repeated_percent * words)
+
+
+STANDARD_LIMITS = Limits()
+
+
 def learn_quality_rules(
     documents: DataFrame,
     labels: DataFrame,
@@ -27,12 +43,14 @@ def learn_quality_rules(
     key: str = "doc_id",
     text: str = "text",
     label: str = "quality",
+    limits: Limits = STANDARD_LIMITS,
     max_examples: int = MAX_EXAMPLES,
 ) -> DecisionList:
     """Learn rules that pick out the documents whose ``label`` is 0.
 
     At most ``max_examples`` labels are used, chosen by the hash of their keys. Only these are
-    broadcast, and only their documents' statistics are collected.
+    broadcast, and only their documents' statistics are collected. The ``limits`` come first in the
+    list, so the documents that fail them are already covered and teach nothing.
 
     Labels that are null, or whose key is null or unknown, are ignored. Repeated rows are repeated
     examples. Without examples of both kinds there are no rules, and nothing is rejected by them.
@@ -41,6 +59,7 @@ def learn_quality_rules(
     chosen = bounded_sample(marks.dropna(), ["id"], max_examples)
     texts = documents.select(column(key).alias("id"), column(text).alias("text"))
     labelled = with_counts(texts.join(F.broadcast(chosen), "id"), whole_text("text"))
+    labelled = labelled.where(~limits.are_failed())
     measures = statistics(whole_text("text"))
     values = F.array(F.col("is_bad").cast("double"), *measures.values()).alias("values")
     examples = labelled.select(F.xxhash64("id").alias("draw"), values).orderBy("draw", "values")
@@ -57,22 +76,19 @@ def apply_quality_rules(
     rules: DecisionList,
     *,
     text: str = "text",
-    min_words: int = 20,
-    max_repeated_percent: int = 30,
+    limits: Limits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Add each text's counts, ``base_failed``, the first ``rule`` that rejects it, and ``kept``.
 
-    Whatever the rules say, a text fails if it has fewer than ``min_words`` words, or more than
-    ``max_repeated_percent`` of them in repeated passages.
+    A text is kept if it meets the ``limits`` and no rule covers it.
 
     A null text has no words, and so fails. A text of any length is measured whole. Every row gives
     one row, repeated or not. Other columns are kept, unless they bear the name of a new one.
     """
     content = whole_text(text)
-    too_repetitive = 100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")
     return (
         with_counts(documents.drop("base_failed", "rule", "kept"), content)
-        .withColumn("base_failed", (F.col("n_words") < min_words) | too_repetitive)
+        .withColumn("base_failed", limits.are_failed())
         .withColumn("rule", rules.first_match(statistics(content)))
         .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
     )

@@ -17,8 +17,8 @@ ODD_TEXTS = [
     "one",
     "  Two  WORDS\n",
     "two words",
-    "É é ß İ K no break   \n x\u0085 \x1c \x00",
-    "Привет 世界 🙂🙂 \U0010ffff é �",
+    "É é ß İ \u212a no\u00a0break \u2003 \n x\u0085 \x1c \x00",
+    "Привет 世界 🙂🙂 \U0010ffff e\u0301 \ufffd",
     "▁marked▁▁ <s></s><unk><0x41> a  <|endoftext|>b it's I'LL 3.14",
     "x" * 5000 + " " * 70 + "=" * 300,
 ]

@@ -112,7 +112,7 @@ def test_no_markup_makes_the_extraction_fail():
     parts += ["word. "] * 30 + ["<", "&#", "<!", "<![", "<!--", "</>", "<?", "&#99999999999;", "\0"]
     for _ in range(2000):
         content_blocks("".join(chance.choices(parts, k=25)))
-    assert content_blocks("<p>a &#" + "1" * 5000 + "; b") == ["a � b"]
+    assert content_blocks("<p>a &#" + "1" * 5000 + "; b") == ["a \ufffd b"]
 
 
 def test_odd_rows(cluttered):

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 
 from rowgraft.llm.decision_lists import Condition, DecisionList, Rule, learn_decision_list
-from rowgraft.llm.quality_rules import apply_quality_rules, learn_quality_rules
+from rowgraft.llm.quality_rules import Limits, apply_quality_rules, learn_quality_rules
 from rowgraft.llm.queries import quality_verdicts
 from tests.comparing import bag, plan_of
 from tests.llm.corpora import ODD_TEXTS, by_key, prose, sample_rows, words_of
@@ -79,7 +79,8 @@ def test_the_first_rule_that_covers_a_text_is_named(documents):
             Rule((Condition("letter_share", False, 0.1),)),
         )
     )
-    judged = apply_quality_rules(documents(enumerate(["1 2 3", "1 2", "a"])), rules, min_words=1)
+    rows = documents(enumerate(["1 2 3", "1 2", "a"]))
+    judged = apply_quality_rules(rows, rules, limits=Limits(min_words=1))
     assert bag(judged.select("rule", "kept")) == bag(
         [("n_words > 2 AND digit_share > 0.5", False), ("letter_share <= 0.1", False), (None, True)]
     )
@@ -98,4 +99,4 @@ def test_the_job_agrees_with_the_labels_of_the_sample(spark, small_extract):
         assert tuple(verdicts[row["doc_id"]][name] for name in COUNTS) == counted(row["text"])
     labelled = [(verdicts[row["doc_id"]], row) for row in sample_rows(small_extract, "labels")]
     agrees = [own["kept"] == row["quality"] for own, row in labelled if not own["base_failed"]]
-    assert np.mean(agrees) > 0.95
+    assert np.mean(agrees) > 0.99

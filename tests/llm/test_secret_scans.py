@@ -32,7 +32,7 @@ def lexed(text: str) -> list[tuple[str, str]]:
 
 def test_patterns_match_as_plain_expressions_do():
     chance = random.Random(1)
-    parts = "token|Api_Key|toKen|PASSWD|=|:| |\"|'|\n|🙂|AKIA|XY12ZW34|0123456789abcdef|(|+"
+    parts = "token|Api_Key|to\u212aen|PASSWD|=|:| |\"|'|\n|🙂|AKIA|XY12ZW34|0123456789abcdef|(|+"
     for _ in range(3000):
         text = "".join(chance.choices(parts.split("|"), k=12))
         found = find_secrets(text)
@@ -120,7 +120,7 @@ def test_redaction_masks_values_and_keeps_every_row(documents):
 
 def test_bytes_that_are_not_text_do_not_stop_a_scan(spark):
     broken = spark.sql("SELECT concat(string(X'FF'), ' token=made-up-1') AS text")
-    assert redact_secrets(broken).select("redacted").first()[0] == "� token=[SECRET]"
+    assert redact_secrets(broken).select("redacted").first()[0] == "\ufffd token=[SECRET]"
 
 
 def test_the_job_reports_the_spans_of_the_sample(spark, small_extract):

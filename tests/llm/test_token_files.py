@@ -56,7 +56,7 @@ def test_a_shard_is_compressed_and_damage_is_noticed():
 def test_fragments_give_the_ids_of_whole_texts_even_as_memory_runs_out(name, monkeypatch):
     monkeypatch.setattr("rowgraft.llm.fragments.MEMORY_BYTES", 20_000)
     chance = random.Random(2)
-    parts = [*" \n\n\t\r\x1c\x85\xa0 　᠎.,'|<”é世5s", "the", "'ll", "<|endoftext|>"]
+    parts = [*" \n\n\t\r\x1c\x85\xa0\u2003\u3000\u180e.,'|<”é世5s", "the", "'ll", "<|endoftext|>"]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 14))) for _ in range(4000)]
     encoder = LibraryEncoder(vocabulary_file(name).read_bytes())
     batches = (encoder.encode(pa.array(texts[at : at + 500])) for at in range(0, 4000, 500))
