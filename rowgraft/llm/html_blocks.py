@@ -61,6 +61,7 @@ class Element:
     """A block-level element. It holds the blocks from ``first`` up to ``end``."""
 
     tag: str
+    classes: str
     parent: "Element | None"
     depth: int
     mark: str | None
@@ -106,7 +107,7 @@ def parse_page(html: str) -> Page:
 class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        root = Element("", None, 0, None, 0)
+        root = Element("", "", None, 0, None, 0)
         self.page = Page([], [root])
         self._open = [_OpenTag("", root, True, False, False)]
         self._places: dict[str, list[int]] = defaultdict(list, {"": [0]})
@@ -128,7 +129,8 @@ class _BlockParser(HTMLParser):
         element = outer.element
         if is_block:
             self._end_block()
-            element = Element(tag, element, element.depth + 1, mark, len(self.page.blocks))
+            classes, first = attributes.get("class", ""), len(self.page.blocks)
+            element = Element(tag, classes, element, element.depth + 1, mark, first)
             self.page.elements.append(element)
         is_link = outer.is_link or (tag == "a" and "href" in attributes)
         self._places[tag].append(len(self._open))

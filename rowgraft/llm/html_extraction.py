@@ -21,7 +21,7 @@ from rowgraft.llm.tasks import Batches, Columns, add_columns, map_batches
 from rowgraft.llm.texts import whole_text
 
 # The weights of the features before any page has been seen. Training is drawn towards them.
-PRIOR_WEIGHTS = (-4.0, 1.5, -7.0, 0.5, 0.5, 3.5, 4.5)
+PRIOR_WEIGHTS = (-4.0, 1.5, -7.0, 0.5, 0.5, 3.5, 4.5, -6.0)
 # All examples together count as this many against the prior, since pages of one site are alike.
 EXAMPLE_WEIGHT = 50
 MAX_PAGES = 2000

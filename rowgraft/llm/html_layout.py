@@ -1,5 +1,6 @@
 """What the markup and the shape of a page say about each of its blocks."""
 
+from collections import Counter
 from dataclasses import dataclass
 from itertools import accumulate
 from math import log1p
@@ -17,7 +18,10 @@ from rowgraft.llm.html_blocks import (
     Page,
 )
 
-FEATURES = ("bias", "length", "link_share", "ends_sentence", "prose_tag", "headline", "in_densest")
+# The body is the marked article, or else the densest part of a page. Where nothing is marked, a
+# block is stray if its tag neither structures text nor carries most of the body's.
+FEATURES = tuple("bias length link_share ends_sentence prose_tag headline in_body stray".split())
+_TEXT_TAGS = PROSE_TAGS | {"caption", "dd", "dt", "figcaption", "li", "td", "th"}
 # Text counts this much for an element's grandparent, relative to its parent, and so on upwards.
 _FADING = 0.6
 _HEADLINE_BONUS = 3
@@ -46,7 +50,12 @@ def read_layout(page: Page) -> Layout:
     titles = (place for place, block in enumerate(page.blocks) if block.element.tag == "h1")
     headline = next((place for place in titles if prose[place]), -1)
     article = _marked_article(page, prose, headline)
-    densest = article or _densest(page, prose, headline)
+    in_body, carried = np.zeros(len(page.blocks), bool), Counter()
+    for part in [article] if article else _with_twins(page, _densest(page, prose, headline)):
+        in_body[part.first : part.end] = True
+    for place in np.flatnonzero(in_body):
+        carried[page.blocks[place].element.tag] += prose[place]
+    usual_tags = _TEXT_TAGS | {tag for tag, _ in carried.most_common(1)}
     features = [
         (
             1.0,
@@ -55,13 +64,13 @@ def read_layout(page: Page) -> Layout:
             block.text.endswith(_SENTENCE_ENDS),
             block.element.tag in PROSE_TAGS,
             place == headline,
-            densest.first <= place < densest.end,
+            in_body[place],
+            not article and block.element.tag not in usual_tags,
         )
         for place, block in enumerate(page.blocks)
     ]
     table = np.array(features, float).reshape(-1, len(FEATURES))
-    in_article = table[:, FEATURES.index("in_densest")] > 0 if article else None
-    return Layout(table, np.array(is_furniture, bool), in_article)
+    return Layout(table, np.array(is_furniture, bool), in_body if article else None)
 
 
 def _furniture(page: Page) -> list[bool]:
@@ -125,3 +134,11 @@ def _densest(page: Page, prose: list[int], headline: int) -> Element:
             around = around.parent
         held[around] *= _HEADLINE_BONUS
     return max(reversed(page.elements), key=held.__getitem__)
+
+
+def _with_twins(page: Page, part: Element) -> list[Element]:
+    """A story may go on in siblings of the same class, or in further sections."""
+    if not part.classes and part.tag != "section":
+        return [part]
+    kind = part.parent, part.tag, part.classes
+    return [own for own in page.elements if (own.parent, own.tag, own.classes) == kind]

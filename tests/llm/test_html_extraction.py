@@ -36,6 +36,11 @@ LAYOUTS = {
         "<h1>{title}</h1><div>{first}{rest}</div></div><div><ul>{links}</ul></div></div>"
         "<div><div><b>ann</b><p>{other}</p></div><div><b>bo</b><p>{other}</p></div></div>"
     ),
+    "flat": "<div>{other}</div><ul>{links}</ul><h1>{title}</h1>{first}{rest}<div>{other}</div>",
+    "interrupted": (
+        "<div class='a'><h1>{title}</h1>{first}</div><div class='b'><p>{other}</p></div>"
+        "<div class='a'>{rest}</div><div class='c'><p>{other}</p></div>"
+    ),
     "table": (
         "<form><table><tr><td><ul>{links}</ul><td><h1>{title}</h1>{first}{rest}"
         "<tr><td colspan=2>&copy; Somebody</table></form>"
