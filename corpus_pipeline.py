@@ -1,6 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, redact, mix and encode.
 
-Each stage takes the session, the documents that the stage before kept, and the corpus folder.
+Each stage takes the session, the documents that the stage before kept, and the corpus folder. All
+stages work on whole texts of any length, drop columns other than ``DOCUMENT_COLUMNS``, carry nulls
+in the others along, and give no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,19 +19,28 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, too short or repetitive, or that a learned rule rejects."""
+    """Drop texts that are null, too short or repetitive, or that a learned rule rejects.
+
+    Repeated rows are judged alike, and all stay or all go.
+    """
     docs = docs.select(*DOCUMENT_COLUMNS)
     rules = learn_quality_rules(docs, corpus_table(spark, sf_dir, "labels"))
     return apply_quality_rules(docs, rules).where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact copies, near copies or repeated rows, keep the smallest id."""
+    """Of each group of exact copies, near copies or repeated rows, keep the smallest id.
+
+    Null and blank texts are not copies of each other. Rows without an id all stay.
+    """
     return drop_near_copies(docs.select(*DOCUMENT_COLUMNS))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials and correct ``n_chars``. Documents without any stay just as they are."""
+    """Mask credentials and correct ``n_chars``. Every row stays.
+
+    Texts without any, null and empty ones included, are left just as they are.
+    """
     masked = {
         "text": F.coalesce("redacted", "text"),
         "n_chars": F.coalesce(F.length("redacted"), "n_chars"),
@@ -38,13 +49,19 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the standard mixture uses it, in shuffled order."""
+    """Give each document as often as the standard mixture uses it, in shuffled order.
+
+    Texts without words are left out, null is a source, and repeated rows are drawn one by one.
+    """
     mixture = standard_mixture(docs.select(*DOCUMENT_COLUMNS), word_count(whole_text("text")))
     return mixture.rows.sortWithinPartitions("shard", "position").select(*DOCUMENT_COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, with digests of the ids and of what they decode to."""
+    """Replace each text by its token ids, with digests of the ids and of what they decode to.
+
+    Every row gives one row. A null or empty text has no ids.
+    """
     return with_piece_digests(docs.select(*DOCUMENT_COLUMNS))
 
 
@@ -58,10 +75,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each result to the shared folder.
-
-    Columns other than ``DOCUMENT_COLUMNS`` are dropped, and no documents give no rows.
-    """
+    """Apply all stages to the folder's documents, writing each result to the shared folder."""
     docs, passes = corpus_table(spark, sf_dir, "documents"), Passes()
     for _, stage in STAGES:
         docs = passes.materialize(stage(spark, docs, sf_dir))
