@@ -5,11 +5,12 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, run
 from rowgraft.io.scratch import materialize
 from rowgraft.llm.queries import corpus_table
-from tests.llm.corpora import digest, sample_rows, words_of
+from tests.llm.corpora import digest, prose, sample_rows, words_of
 
 
 def write_corpus(folder, sample: str, rows: list[dict]) -> str:
@@ -58,6 +59,25 @@ def test_every_stage_takes_effect(spark, small_extract, tmp_path):
     )
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_rules", [None, -3, -3, -4]),
+        ("jaccard_join", [None, -1, -2, -3, -4]),
+        ("secret_scans", [None, -1, -2, -3, -3, -4]),
+        ("source_mixing", [None, -3, -3, -4]),
+        ("sentence_pieces", [None, -1, -2, -3, -3, -4]),
+    ],
+)
+def test_each_stage_takes_odd_rows(spark, cluttered, tiny_extract, name, kept):
+    text, long = (prose(random.Random(length), length) for length in (40, 50_000))
+    texts = [(None, text), (-1, None), (-2, ""), (-3, text), (-3, text), (-4, long)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = cluttered(schema, [(*row, None, None, None) for row in texts])
+    found = Counter(dict(STAGES)[name](spark, docs, tiny_extract).toArrow()["doc_id"].to_pylist())
+    assert Counter(kept) <= found <= Counter(kept * (2 if name == "source_mixing" else 1))
+
+
 def test_no_documents_give_no_rows(spark, tiny_extract, tmp_path):
     result = run(spark, write_corpus(tmp_path, tiny_extract, []))
     assert "token_ids" in result.columns and result.collect() == []
