@@ -27,6 +27,7 @@ from rowgraft.llm.prefix_tree import PrefixTree
 from rowgraft.llm.shingles import BATCH_BYTES, ordered_sets
 from rowgraft.llm.tasks import Batches, Columns, map_groups, runs
 from rowgraft.llm.texts import whole_text
+from rowgraft.operators.joins import lookup_join
 
 BLOCK_SETS = 2048
 # A long set counts as one more for every so many elements.
@@ -115,7 +116,7 @@ def _in_blocks(nodes: DataFrame, block_sets: int) -> DataFrame:
     homed = nodes.withColumn("home", F.array_min(F.zip_with("elements", "weights", ticket)).element)
     load = F.sum(1 + F.floor(F.size("elements") / _ELEMENTS_PER_SET)).alias("load")
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("load") / block_sets)).alias("part")
-    loaded = homed.join(homed.groupBy("home").agg(load), "home")
+    loaded = lookup_join(homed, homed.groupBy("home").agg(load), "home")
     return loaded.withColumn("block", F.struct("load", "home", part)).drop("load", "home")
 
 
