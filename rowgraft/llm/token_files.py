@@ -39,6 +39,8 @@ from rowgraft.session import shuffle_partitions
 
 SHARD_TOKENS = 1 << 21
 MANIFEST = "manifest"
+# Hadoop's names for file systems that Arrow calls otherwise.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 class TokenFiles:
@@ -197,4 +199,5 @@ def _with_global_starts(shards: DataFrame) -> DataFrame:
 
 
 def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(uri, safe=":/@"))
+    scheme, _, rest = uri.partition(":")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe=':/@')}")

@@ -25,7 +25,7 @@ def word_scores(corpus: Corpus, most_common: int = MOST_COMMON_WORDS) -> DataFra
     seen ``c`` times adds ``log10((c + 1) / (N + V + 1))`` to the score, and is known if ``c > 0``.
 
     Short words that make up at least one part in ``most_common`` of all words are broadcast; there
-    cannot be more than that many. The rest, among which none is hot, are looked up by a join.
+    cannot be more than that many. The rest are looked up by a join that Spark can split.
     """
     vocabulary = corpus.vocabulary
     counts = materialize(_count_words(corpus))
