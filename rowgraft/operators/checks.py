@@ -93,4 +93,4 @@ def example_keys(offenders: DataFrame, keys: Sequence[str]) -> list[tuple]:
 
 def _rows_per_key(table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     keyed = table.where(has_key(table, keys))
-    return keyed.groupBy(all_quoted(keys)).agg(F.count("*").alias(name))
+    return keyed.groupBy(all_quoted(keys)).agg(F.sum(records_in_row(table)).alias(name))

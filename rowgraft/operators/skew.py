@@ -14,7 +14,7 @@ from rowgraft.session import shuffle_partitions
 
 SALT = "_salt"
 # In requests that have been counted: the number of records that a row stands for.
-RECORDS = "_records"
+RECORDS = "_counted_records"
 _FINGERPRINT = "_fingerprint"
 
 # How many of the commonest keys are looked at: more, the more tasks there are to keep in balance.

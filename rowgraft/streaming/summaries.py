@@ -95,7 +95,7 @@ class LatestVisits(_Summary):
 
     def _merge(self, saved: DataFrame) -> DataFrame:
         keys = all_quoted(self.keys)
-        # An entity has at most two rows per date by now, so one shuffle serves both groupings.
+        # An entity has only a few rows per date by now, so one shuffle serves both groupings.
         by_date = saved.repartition(*keys).groupBy(*keys, VISIT_DATE)
         visits = by_date.agg(F.struct(VISIT_DATE, *self._parts.merged()).alias("visit"))
         return visits.groupBy(keys).agg(F.max("visit").alias("visit")).select(*keys, "visit.*")
