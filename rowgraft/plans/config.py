@@ -226,7 +226,8 @@ def _database_table(
 ) -> DatabaseTable:
     if (table is None) == (query is None):
         raise ConfigurationError("A database gives the rows of either a table or a query")
-    return _call(DatabaseTable, settings, Database(url, options or {}), table or f"({query}) found")
+    name = table or f"({query}) queried_rows"
+    return _call(DatabaseTable, settings, Database(url, options or {}), name)
 
 
 def _save(
