@@ -2,12 +2,13 @@
 
 One attention head and one hidden layer predict the *class* of the next subword, as a factor on the
 class's share of the corpus. The network is this small so that every token of a corpus can be both
-learned from and scored on ordinary cores.
+learned from and scored on ordinary cores. For the same reason, sums along short rows and their
+repetition along these are written as products with ones, at which numpy is several times faster.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import e, log2, prod
+from math import e, gcd, log2, prod
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -19,6 +20,8 @@ from rowgraft.llm.arrays import bounds_of, owners
 _EXPONENT_LIMIT = 30.0
 # Powers of two are cheaper than those of e, and the factor can be folded into small matrices.
 _TO_BASE_TWO = log2(e)
+# Thin matrices are multiplied about twice as fast in stacks of this many rows as in one piece.
+_STACK_ROWS = 384
 # Decay rates of Adam's two running averages (Kingma and Ba, 2015).
 _MOMENTUM, _SQUARED_MOMENTUM = 0.9, 0.99
 
@@ -87,10 +90,13 @@ class Windows(NamedTuple):
 
 
 class _Activations(NamedTuple):
+    """``attention`` is not yet divided by its ``masses``, nor ``factors`` by their ``totals``."""
+
     vectors: np.ndarray
     transposed: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
+    masses: np.ndarray
     attended: np.ndarray
     hidden: np.ndarray
     factors: np.ndarray
@@ -108,6 +114,9 @@ class Network:
         steps = np.arange(architecture.context)
         self._distances = np.abs(steps[:, None] - steps)
         self._is_visible = steps[:, None] >= steps
+        self._ones = np.ones((architecture.context, architecture.width), parameters.dtype)
+        table = self._weights["embedding"]
+        self._embedding_cells = np.arange(table.size).reshape(table.shape)
 
     @classmethod
     def untrained(cls, architecture: Architecture, shares: np.ndarray, seed: int) -> Self:
@@ -128,42 +137,44 @@ class Network:
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-likelihood of the scored targets."""
         weights, state = self._weights, self._forward(inputs)
-        flat = state.vectors.reshape(targets.size, -1)
-        gradient = np.empty_like(self.parameters)
+        gradient = np.zeros_like(self.parameters)
         found = self._named(gradient)
 
         # The gradient at the logits is errors * shares * scale. The last two factors are applied
         # after the products, where the matrices are narrower.
         errors, wanted = state.factors, targets.ravel()
-        errors.ravel()[self._cells(wanted)] -= state.totals / self._shares[wanted]
-        scale = (scored.ravel() / state.totals / int(scored.sum()))[:, None]
+        np.add.at(errors.ravel(), self._cells(wanted), -state.totals / self._shares.take(wanted))
+        scale = scored.ravel() / state.totals / int(np.count_nonzero(scored))
+        scale = scale.repeat(self.architecture.hidden).reshape(state.hidden.shape)
         scaled = state.hidden * scale
-        found["output"][:] = (errors.T @ scaled).T * self._shares
-
-        at_hidden = errors @ (weights["output"] * self._shares).T.copy()
-        at_hidden *= scale - scaled * state.hidden
-        found["value"][:] = state.attended.T @ at_hidden
-        found["residual"][:] = flat.T @ at_hidden
-
-        at_attended = at_hidden @ weights["value"].T.copy()
-        expected = np.einsum("ij,ij->i", at_attended, state.attended)
-        at_attended = at_attended.reshape(state.vectors.shape)
-        at_scores = at_attended @ state.transposed
-        at_scores -= expected.reshape(*targets.shape, 1)
+        found["output"][:] = _summed_outer(scaled, errors) * self._shares
+
+        at_hidden = _times(errors, (weights["output"] * self._shares).T)
+        scaled *= state.hidden
+        scale -= scaled
+        at_hidden *= scale
+        found["value"][:] = _summed_outer(state.attended, at_hidden)
+        found["residual"][:] = _summed_outer(state.vectors, at_hidden)
+
+        at_sums = _times(at_hidden, weights["value"].T)
+        at_sums /= state.masses
+        at_scores = at_sums @ state.transposed
+        at_scores -= _times(at_sums * state.attended, self._ones.T)
         at_scores *= state.attention
         found["distance"][:] = np.bincount(self._distances.ravel(), at_scores.sum(axis=0).ravel())
 
-        at_queries = (at_scores @ state.vectors).reshape(flat.shape)
-        at_pairing = flat.T @ at_queries / self.architecture.width
+        at_queries = at_scores @ state.vectors
+        at_pairing = _summed_outer(state.vectors, at_queries) / self.architecture.width
         found["query"][:] = at_pairing @ weights["key"]
         found["key"][:] = at_pairing.T @ weights["query"]
 
-        at_vectors = (state.attention.mT @ at_attended + at_scores.mT @ state.queries).ravel()
-        at_vectors += (at_hidden @ weights["residual"].T.copy()).ravel()
-        at_vectors += (at_queries @ self._pairing().T.copy()).ravel()
-        table = found["embedding"]
-        cells = np.arange(table.size).reshape(table.shape).take(inputs, axis=0).ravel()
-        table[:] = np.bincount(cells, at_vectors, table.size).reshape(table.shape)
+        at_vectors = at_scores.mT @ state.queries
+        at_vectors *= 1 / _TO_BASE_TWO
+        at_vectors += state.attention.mT @ at_sums
+        at_vectors += _times(at_hidden, weights["residual"].T)
+        at_vectors += _times(at_queries, self._pairing().T)
+        cells = self._embedding_cells.take(inputs, axis=0)
+        np.add.at(found["embedding"].ravel(), cells.ravel(), at_vectors.ravel())
         return gradient
 
     def keep_in_range(self) -> None:
@@ -175,20 +186,19 @@ class Network:
     def _forward(self, inputs: np.ndarray) -> _Activations:
         weights = self._weights
         vectors = weights["embedding"].take(inputs, axis=0)
-        flat = vectors.reshape(inputs.size, -1)
-        queries = (flat @ self._pairing()).reshape(vectors.shape)
-        transposed = vectors.mT.copy()
-        attention = (queries * _TO_BASE_TWO) @ transposed
+        queries, transposed = _times(vectors, self._pairing() * _TO_BASE_TWO), vectors.mT.copy()
+        attention = queries @ transposed
         np.exp2(attention.clip(-_EXPONENT_LIMIT, _EXPONENT_LIMIT, out=attention), out=attention)
-        attention *= np.exp(weights["distance"])[self._distances] * self._is_visible
-        rows = attention.reshape(inputs.size, -1)
-        rows *= (1 / (rows @ np.ones(rows.shape[1], rows.dtype)))[:, None]
-        attended = (attention @ vectors).reshape(flat.shape)
-        hidden = np.tanh(attended @ weights["value"] + flat @ weights["residual"])
-        factors = hidden @ (weights["output"] * _TO_BASE_TWO)
-        totals = np.exp2(factors, out=factors) @ self._shares
+        attention *= np.exp(weights["distance"]).take(self._distances) * self._is_visible
+        attended, masses = attention @ vectors, _times(attention, self._ones)
+        attended /= masses
+
+        hidden = _times(attended, weights["value"])
+        hidden += _times(vectors, weights["residual"])
+        factors = _times(np.tanh(hidden, out=hidden), weights["output"] * _TO_BASE_TWO)
+        totals = np.exp2(factors, out=factors).reshape(inputs.size, -1) @ self._shares
         return _Activations(
-            vectors, transposed, queries, attention, attended, hidden, factors, totals
+            vectors, transposed, queries, attention, masses, attended, hidden, factors, totals
         )
 
     def _pairing(self) -> np.ndarray:
@@ -197,7 +207,7 @@ class Network:
 
     def _cells(self, classes: np.ndarray) -> np.ndarray:
         """Where one class per row lies in the flattened factors."""
-        return np.arange(len(classes)) * self.architecture.classes + classes
+        return np.arange(0, len(classes) * len(self._shares), len(self._shares)) + classes
 
     def _named(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         views, start = {}, 0
@@ -226,3 +236,18 @@ class Optimizer:
         change = self._mean / (np.sqrt(self._square) + 1e-8)
         self._network.parameters -= self._rate * correction * change
         self._network.keep_in_range()
+
+
+def _stacked(rows: np.ndarray) -> np.ndarray:
+    width = rows.shape[-1]
+    return rows.reshape(-1, gcd(rows.size // width, _STACK_ROWS), width)
+
+
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Each row times a matrix."""
+    return (_stacked(rows) @ np.ascontiguousarray(matrix)).reshape(*rows.shape[:-1], -1)
+
+
+def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sum of the outer products of matching rows."""
+    return (_stacked(left).mT @ _stacked(right)).sum(axis=0)

@@ -82,7 +82,7 @@ class LanguageModel:
         windows = Windows.over(bounds, self.architecture.context, self.architecture.overlap)
         network, totals = self.network(), []
         for places, is_scored in windows.batches(np.arange(len(windows.text)), WINDOWS_PER_STEP):
-            lifts = network.lifts(inputs[places], classes[places])
+            lifts = network.lifts(inputs.take(places), classes.take(places))
             totals.append((np.log10(lifts) * is_scored).sum(axis=1, dtype=np.float64))
         by_shares = np.add.reduceat(np.log10(self.shares).take(targets), bounds[:-1])
         return [by_shares + np.bincount(windows.text, np.concatenate(totals)), np.diff(bounds)]
@@ -97,7 +97,8 @@ class LanguageModel:
             windows = Windows.over(bounds, self.architecture.context, 0)
             order = np.random.default_rng(seen).permutation(len(windows.text))
             for places, is_scored in windows.batches(order, WINDOWS_PER_STEP):
-                optimizer.step(network.gradient(inputs[places], classes[places], is_scored))
+                gradient = network.gradient(inputs.take(places), classes.take(places), is_scored)
+                optimizer.step(gradient)
             seen += len(targets)
         if seen:
             yield [[seen], [network.parameters]]
