@@ -16,11 +16,11 @@ _ASSIGNING_SIGNS = {"=", ":", ":=", "=>"}
 # Read backwards from a sign: a name, perhaps as a quoted key or a subscript, or with a type.
 _TARGET = regex.compile(
     rf"""(?P<name>{_NAME})
-        (?: [ \t]*:[ \t]*&?(?:str|[sS]tring|bytes|Final(?:\[\w+\])?|Optional\[\w+\])
-          | [ \t]+string
+        (?: [ \t]*+:[ \t]*+&?(?:str|[sS]tring|bytes|Final(?:\[\w+\])?|Optional\[\w+\])
+          | [ \t]++string
           | \[\d*\]
           | \\?["']?\]?
-        )[ \t]*[?+]?""",
+        )[ \t]*+[?+]?""",
     regex.VERBOSE | regex.REVERSE,
 )
 # Forms without a sign, in which the value follows the match.

@@ -100,6 +100,7 @@ def test_long_chains_and_hostile_texts_take_linear_time():
     assert lexed(f'v0 = "{FAKE}"\n{chain}secret = v5000') == [("constant", FAKE)]
     for unit in ("a=", 'a="', "a:`", "<a>", "://a:", "a", '("a', 'a="{'):
         assert lexed(unit * 20_000) == []
+    assert lexed(" " * 200_000 + "=" + "1" * 200_000 + "=") == []
 
 
 def test_redaction_masks_values_and_keeps_every_row(documents):
