@@ -62,7 +62,8 @@ class Forest:
     def _descend(
         self, tree: int, points: np.ndarray, depths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        rows = np.arange(len(points))
+        # A group that needs no split is compared in full, and so once is enough.
+        rows = np.flatnonzero((depths > 0) | (tree == 0))
         nodes, spills = np.ones_like(rows), np.zeros_like(rows)
         for level in range(depths.max()):
             chosen = _direction(tree, nodes)
