@@ -129,8 +129,11 @@ class Network:
         return network
 
     def lifts(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """How many times likelier than its share each target class is, given the inputs so far."""
-        state = self._forward(inputs)
+        """How many times likelier than its share each target class is, given the inputs so far.
+
+        The targets may be those of only the last places in each window.
+        """
+        state = self._forward(inputs, inputs.shape[1] - targets.shape[1])
         chosen = state.factors.take(self._cells(targets.ravel()))
         return (chosen / state.totals).reshape(targets.shape)
 
@@ -183,20 +186,23 @@ class Network:
         np.clip(weights["distance"], -_EXPONENT_LIMIT, _EXPONENT_LIMIT, out=weights["distance"])
         weights["output"] /= np.maximum(np.abs(weights["output"]).sum(axis=0) / _EXPONENT_LIMIT, 1)
 
-    def _forward(self, inputs: np.ndarray) -> _Activations:
+    def _forward(self, inputs: np.ndarray, skipped: int = 0) -> _Activations:
+        """The first ``skipped`` places of each window are attended to, but predict nothing."""
         weights = self._weights
         vectors = weights["embedding"].take(inputs, axis=0)
-        queries, transposed = _times(vectors, self._pairing() * _TO_BASE_TWO), vectors.mT.copy()
+        asking, transposed = np.ascontiguousarray(vectors[:, skipped:]), vectors.mT.copy()
+        queries = _times(asking, self._pairing() * _TO_BASE_TWO)
         attention = queries @ transposed
         np.exp2(attention.clip(-_EXPONENT_LIMIT, _EXPONENT_LIMIT, out=attention), out=attention)
-        attention *= np.exp(weights["distance"]).take(self._distances) * self._is_visible
+        by_distance = np.exp(weights["distance"]).take(self._distances) * self._is_visible
+        attention *= by_distance[skipped:]
         attended, masses = attention @ vectors, _times(attention, self._ones)
         attended /= masses
 
         hidden = _times(attended, weights["value"])
-        hidden += _times(vectors, weights["residual"])
+        hidden += _times(asking, weights["residual"])
         factors = _times(np.tanh(hidden, out=hidden), weights["output"] * _TO_BASE_TWO)
-        totals = np.exp2(factors, out=factors).reshape(inputs.size, -1) @ self._shares
+        totals = np.exp2(factors, out=factors).reshape(-1, len(self._shares)) @ self._shares
         return _Activations(
             vectors, transposed, queries, attention, masses, attended, hidden, factors, totals
         )

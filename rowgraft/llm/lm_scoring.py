@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from rowgraft.io.location import PathLike
 from rowgraft.llm.attention import Architecture, Network, Optimizer, Windows
-from rowgraft.llm.subwords import Corpus, Vocabulary, encode_corpus
-from rowgraft.llm.tasks import Batches, Columns, add_columns, map_batches, slices
+from rowgraft.llm.subwords import Corpus, Measure, Vocabulary, encode_corpus
+from rowgraft.llm.tasks import Batches, Columns, map_batches, slices
 from rowgraft.llm.word_model import word_scores
 
 # Each stage's parts of the texts, and its learning rate. Copies average well only after they have
@@ -48,7 +48,8 @@ class LanguageModel:
         starts_word = np.append(vocabulary.starts_word, False)[ranked]
         first, later = ranked[starts_word], ranked[~starts_word & (ranked != vocabulary.end_id)]
         half = architecture.classes // 2
-        classes = np.zeros(len(shares), np.int32)
+        kind = np.min_scalar_type(architecture.embedded + architecture.classes)
+        classes = np.zeros(len(shares), kind)
         classes[first] = 1 + _equal_bins(shares[first], half)
         classes[later] = 1 + half + _equal_bins(shares[later], architecture.classes - half - 1)
 
@@ -66,26 +67,28 @@ class LanguageModel:
 
     def score(self, corpus: Corpus) -> DataFrame:
         """The rows of a corpus with ``score``, their log10 probability, and ``n_subwords``."""
+        return corpus.measured(self.measure(corpus))
+
+    def measure(self, corpus: Corpus) -> Measure:
+        """The work of :meth:`score`, to be done in one pass with other measures."""
         model = corpus.rows.sparkSession.sparkContext.broadcast(self)
-        return add_columns(
-            corpus.rows,
-            F.col("subwords"),
-            lambda packed: model.value.score_texts(packed),
-            "score double, n_subwords long",
-            drop=["subwords"],
-        )
+        return Measure(lambda ids: model.value.score_texts(ids), "score double, n_subwords long")
 
     def score_texts(self, packed: pa.Array) -> Columns:
         """The log10 probability of some texts, and their numbers of subwords with the end."""
         targets, bounds = self._with_ends(packed)
         inputs, classes = self._examples(targets)
-        windows = Windows.over(bounds, self.architecture.context, self.architecture.overlap)
-        network, totals = self.network(), []
-        for places, is_scored in windows.batches(np.arange(len(windows.text)), WINDOWS_PER_STEP):
-            lifts = network.lifts(inputs.take(places), classes.take(places))
-            totals.append((np.log10(lifts) * is_scored).sum(axis=1, dtype=np.float64))
+        overlap = self.architecture.overlap
+        windows = Windows.over(bounds, self.architecture.context, overlap)
+        network, totals = self.network(), np.zeros(len(windows.text))
+        for skipped in {0, overlap}:
+            chosen, sums = np.flatnonzero(windows.first == windows.start + skipped), [[]]
+            for places, is_scored in windows.batches(chosen, WINDOWS_PER_STEP):
+                lifts = network.lifts(inputs.take(places), classes.take(places[:, skipped:]))
+                sums.append(np.einsum("ij,ij->i", np.log10(lifts), is_scored[:, skipped:]))
+            totals[chosen] = np.concatenate(sums)
         by_shares = np.add.reduceat(np.log10(self.shares).take(targets), bounds[:-1])
-        return [by_shares + np.bincount(windows.text, np.concatenate(totals)), np.diff(bounds)]
+        return [by_shares + np.bincount(windows.text, totals), np.diff(bounds)]
 
     def learn(self, batches: Batches, rate: float) -> Iterator[Columns]:
         """Train a copy on one partition, and yield the tokens seen and the parameters reached."""
@@ -149,7 +152,7 @@ def score_documents(
     nothing to learn from, all subwords are equally likely. Other columns are ignored.
     """
     corpus = encode_corpus(documents, held_out, ranks, key=key, text=text)
-    scores = train_model(corpus, architecture).score(corpus).join(word_scores(corpus), "row")
+    scores = word_scores(corpus, train_model(corpus, architecture).measure(corpus))
     return scores.select(
         F.col("id").alias(key),
         *("held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"),

@@ -1,8 +1,11 @@
 """A corpus as subword ids, encoded once and kept for the passes that count, train and score."""
 
 import base64
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 from rowgraft.functions.names import column
 from rowgraft.io.location import PathLike
 from rowgraft.io.scratch import materialize
-from rowgraft.llm.arrays import from_binary, from_lists, id_lists, to_binary
+from rowgraft.llm.arrays import bounds_of, from_binary, from_lists, to_binary, to_lists
 from rowgraft.llm.fragments import FragmentEncoder, read_vocabulary
 from rowgraft.llm.tasks import Columns, add_columns
 from rowgraft.llm.texts import whole_text
@@ -57,6 +60,13 @@ class Vocabulary:
         return to_binary(ids, word_bounds), np.searchsorted(word_bounds, bounds)
 
 
+class Measure(NamedTuple):
+    """A function of the packed ids of some texts, and the columns that it gives."""
+
+    compute: Callable[[pa.Array], Columns]
+    schema: str
+
+
 @dataclass(frozen=True)
 class Corpus:
     """A written table with a unique ``row``, ``id``, ``held_out`` and the packed ``subwords``."""
@@ -69,6 +79,15 @@ class Corpus:
         """The texts to learn from."""
         return self.rows.where("NOT held_out")
 
+    def measured(self, *measures: Measure) -> DataFrame:
+        """The rows with some measures in place of their ids, from a single pass."""
+
+        def compute(packed: pa.Array) -> Columns:
+            return [values for measure in measures for values in measure.compute(packed)]
+
+        schema = ", ".join(measure.schema for measure in measures)
+        return add_columns(self.rows, F.col("subwords"), compute, schema, drop=["subwords"])
+
 
 class WordEncoder(FragmentEncoder):
     """Byte-level merges of each word after one space, with A to Z in lower case."""
@@ -78,6 +97,7 @@ class WordEncoder(FragmentEncoder):
         lines = map(bytes.split, ranks_file.strip().splitlines())
         self._ranks = {base64.b64decode(piece): int(rank) for piece, rank in lines}
 
+    @cached_property
     def vocabulary(self) -> Vocabulary:
         """What later passes need to know about the ids."""
         starts_word = np.zeros(max(self._ranks.values()) + 1, bool)
@@ -94,9 +114,11 @@ class WordEncoder(FragmentEncoder):
         return data[1:] == _SPACE
 
     def encode_fragments(self, fragments: list[str]) -> pa.ListArray:
-        """A space with no word after it has no id."""
-        encode = self._encoding.encode_ordinary
-        return id_lists([[] if fragment == " " else encode(fragment) for fragment in fragments])
+        """All words are encoded in one call. A space with no word after it has no id."""
+        is_word = [fragment != " " for fragment in fragments]
+        ids = np.array(self._encoding.encode_ordinary("".join(compress(fragments, is_word))), "i4")
+        word_bounds = np.append(np.flatnonzero(self.vocabulary.starts_word.take(ids)), len(ids))
+        return to_lists(ids, word_bounds[bounds_of(is_word)])
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
@@ -116,7 +138,7 @@ def encode_corpus(
     """Encode all documents with a file of byte-level merge ranks. A null ``held_out`` is false."""
     spark = documents.sparkSession
     encoder = WordEncoder(read_vocabulary(spark, ranks, DEFAULT_RANKS))
-    vocabulary, shared = encoder.vocabulary(), spark.sparkContext.broadcast(encoder)
+    vocabulary, shared = encoder.vocabulary, spark.sparkContext.broadcast(encoder)
 
     def encode(texts: pa.Array) -> Columns:
         return [vocabulary.pack(shared.value.encode(texts))]

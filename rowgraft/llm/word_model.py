@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowgraft.io.scratch import materialize
-from rowgraft.llm.arrays import owners, sums
-from rowgraft.llm.subwords import Corpus
-from rowgraft.llm.tasks import Batches, Columns, add_columns, map_batches, slices
+from rowgraft.llm.arrays import bounds_of, owners, sums, to_lists
+from rowgraft.llm.subwords import Corpus, Measure
+from rowgraft.llm.tasks import Batches, Columns, map_batches, slices
 
 MOST_COMMON_WORDS = 1 << 21
 _LONGEST_COMMON_BYTES = 16
 
 
-def word_scores(corpus: Corpus, most_common: int = MOST_COMMON_WORDS) -> DataFrame:
-    """Per ``row``: ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
+def word_scores(corpus: Corpus, *more: Measure, most_common: int = MOST_COMMON_WORDS) -> DataFrame:
+    """The rows with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and any ``more``.
 
     Tokens are the words of a text and one end. With ``N`` training tokens of ``V`` kinds, a token
     seen ``c`` times adds ``log10((c + 1) / (N + V + 1))`` to the score, and is known if ``c > 0``.
@@ -36,40 +36,33 @@ def word_scores(corpus: Corpus, most_common: int = MOST_COMMON_WORDS) -> DataFra
     )
     common = corpus.rows.sparkSession.sparkContext.broadcast(counts.where(is_common).toArrow())
 
-    def common_counts(found: pa.Array) -> np.ndarray:
-        places = pc.index_in(found, value_set=common.value["word"].cast(found.type))
-        return common.value["count"].take(places).fill_null(0).to_numpy()
-
     def score_common(packed: pa.Array) -> Columns:
         found, bounds = vocabulary.words(packed)
-        seen = common_counts(found)
-        logs = np.bincount(owners(bounds), np.log10(seen + 1), len(packed))
-        return [np.diff(bounds) + 1, sums(seen > 0, bounds) + (ends > 0), logs + log10(ends + 1)]
-
-    def list_rare(batches: Batches) -> Iterator[Columns]:
-        for part in slices(batches, "subwords"):
-            found, bounds = vocabulary.words(part["subwords"])
-            is_rare = common_counts(found) == 0
-            yield [part["row"].take(owners(bounds)[is_rare]), found.filter(is_rare)]
-
-    texts = corpus.rows.select("row", "subwords")
-    schema = "n_tokens long, known long, logs double"
-    by_common = add_columns(texts, F.col("subwords"), score_common, schema, drop=["subwords"])
+        known = common.value["word"].cast(found.type)
+        places = pc.index_in(found, value_set=known).fill_null(len(known)).to_numpy()
+        word_logs = np.append(np.log10(common.value["count"].to_numpy() + 1), 0)
+        logs = np.bincount(owners(bounds), word_logs.take(places), len(packed)) + log10(ends + 1)
+        is_rare = places == len(known)
+        lengths, rare = np.diff(bounds), sums(is_rare, bounds)
+        rare_words = to_lists(found.filter(is_rare), bounds_of(rare))
+        return [lengths + 1, lengths - rare + (ends > 0), logs, rare_words]
+
+    schema = "n_tokens long, known long, logs double, rare_words array<binary>"
+    measured = materialize(corpus.measured(Measure(score_common, schema), *more))
     by_rare = (
-        map_batches(texts, list_rare, "row long, word binary")
+        measured.select("row", F.explode("rare_words").alias("word"))
         .join(counts.where(~is_common), "word")
         .groupBy("row")
         .agg(F.count("*").alias("rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
     )
     denominator = log10(words + ends + kinds + (ends > 0) + 1)
-    both = by_common.join(by_rare, "row", "left").fillna(0, ["rare", "rare_logs"])
-    return both.select(
-        "row",
-        "n_tokens",
-        (F.col("known") + F.col("rare")).alias("n_known"),
-        F.lit(words + ends).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.col("rare_logs") - F.col("n_tokens") * denominator).alias("base_score"),
-    )
+    results = {
+        "n_known": F.col("known") + F.col("rare"),
+        "train_tokens": F.lit(words + ends).cast("long"),
+        "base_score": F.col("logs") + F.col("rare_logs") - F.col("n_tokens") * denominator,
+    }
+    both = measured.drop("rare_words").join(by_rare, "row", "left").fillna(0, ["rare", "rare_logs"])
+    return both.withColumns(results).drop("known", "logs", "rare", "rare_logs")
 
 
 def _count_words(corpus: Corpus) -> DataFrame:

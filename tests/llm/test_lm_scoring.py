@@ -122,7 +122,7 @@ def test_odd_rows_are_all_scored(documents):
 def test_words_that_are_joined_count_like_those_that_are_broadcast(documents):
     texts = [prose(random.Random(seed), 80) for seed in range(30)]
     corpus = encode_corpus(documents(enumerate(texts)), F.col("doc_id") >= 25)
-    scores = corpus.rows.join(word_scores(corpus, most_common=50), "row").orderBy("id")
+    scores = word_scores(corpus, most_common=50).orderBy("id")
     got = scores.select(*BASE_COLUMNS).collect()
     np.testing.assert_allclose(got, add_one_scores(texts[:25], texts), rtol=1e-10)
 
