@@ -3,18 +3,24 @@
 import json
 import string
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from rowgraft.llm.arrays import bounds_of, to_lists
+from rowgraft.llm.arrays import bounds_of, from_binary, id_lists, to_lists
 from rowgraft.llm.fragments import FragmentEncoder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # In UTF-8, white space beyond ASCII has one of these as its last byte but one.
 _BEFORE_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
+# A byte-level vocabulary writes visible bytes as in Latin-1, and the others from U+0100 on.
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_HIDDEN_BYTES = dict(enumerate(sorted({*range(256)} - {*_VISIBLE_BYTES}), 0x100))
+# The library is fastest on texts of about this many words.
+_FRAGMENTS_PER_TEXT = 128
 
 
 class LibraryEncoder(FragmentEncoder):
@@ -27,7 +33,9 @@ class LibraryEncoder(FragmentEncoder):
     def __init__(self, content: bytes):
         super().__init__()
         self._content = content
-        self._separates = _separating_bytes(json.loads(content))
+        settings = json.loads(content)
+        self._is_plain = is_plain_byte_level(settings)
+        self._separates = _separating_bytes(settings)
 
     def cuts(self, data: np.ndarray) -> np.ndarray:
         """Between the pairs of bytes that are sure to end a token."""
@@ -37,10 +45,42 @@ class LibraryEncoder(FragmentEncoder):
         return cuts
 
     def encode_fragments(self, fragments: list[str]) -> pa.ListArray:
-        """All fragments go to the library in one call, as the words of one text."""
-        encoded = self._tokenizer.encode(fragments, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(fragments))
-        return to_lists(np.array(encoded.ids, np.int32), bounds_of(lengths))
+        """Fragments that cannot merge are encoded as one text, and told apart by their offsets."""
+        if not self._is_plain:
+            return id_lists([self._ids(fragment) for fragment in fragments])
+        data, bounds = from_binary(pa.array(fragments, pa.large_string()))
+        is_edge = np.ones(len(bounds), bool)
+        is_edge[1:-1] = ~self.cuts(data)[bounds[1:-1] - 1]
+        is_edge[::_FRAGMENTS_PER_TEXT] = True
+        edges = np.flatnonzero(is_edge).tolist()
+        encoded = [self._ids("".join(fragments[start:end])) for start, end in pairwise(edges)]
+        ids = id_lists(encoded).values.to_numpy()
+        return to_lists(ids, np.searchsorted(self.offsets(ids), bounds))
+
+    def offsets(self, ids: np.ndarray) -> np.ndarray:
+        """The byte at which each token of a plain byte-level tokenizer starts, and the last ends."""
+        return bounds_of(self._lengths.take(ids))
+
+    def decode(self, ids: np.ndarray) -> str:
+        """What the tokens of a plain byte-level tokenizer spell. Broken characters give U+FFFD."""
+        return b"".join(self._spellings.take(ids).tolist()).decode(errors="replace")
+
+    def _ids(self, text: str) -> list[int]:
+        # A batch of one stays on the task's own core, and skips the library's tracking of offsets.
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    @cached_property
+    def _spellings(self) -> np.ndarray:
+        added = self._tokenizer.get_added_tokens_decoder()
+        spelled = {id_: token.content.encode() for id_, token in added.items()}
+        for token, id_ in self._tokenizer.get_vocab().items():
+            if id_ not in added:
+                spelled[id_] = token.translate(_HIDDEN_BYTES).encode("latin-1", "replace")
+        return np.array([spelled.get(id_, b"") for id_ in range(max(spelled) + 1)], object)
+
+    @cached_property
+    def _lengths(self) -> np.ndarray:
+        return np.fromiter(map(len, self._spellings), np.int32)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -51,10 +91,13 @@ class LibraryEncoder(FragmentEncoder):
 
 
 def is_plain_byte_level(settings: dict) -> bool:
-    """Whether a tokenizer takes text as it is, and splits it by the standard byte-level pattern."""
-    splitter = settings.get("pre_tokenizer") or {}
+    """Whether a tokenizer splits by the standard pattern, and its tokens spell out every byte."""
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
     return (
         not settings.get("normalizer")
+        and "merges" in model
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(chr(letter) in model["vocab"] for letter in (*_VISIBLE_BYTES, *_HIDDEN_BYTES))
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
