@@ -1,10 +1,11 @@
 """Turning tables of chat turns into token ids with loss masks, and checking the result."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from hashlib import sha256
-from itertools import chain
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from rowgraft.io.location import PathLike
 from rowgraft.llm.byte_level import DEFAULT_TOKENIZER
 from rowgraft.llm.chat_template import ChatTemplate, Turn
 from rowgraft.llm.fragments import read_vocabulary
-from rowgraft.llm.tasks import Batches, Columns, map_groups
+from rowgraft.llm.tasks import SLICE_BYTES, Batches, Columns, map_batches, map_groups, slices
 from rowgraft.llm.texts import whole_text
 
 SECTION_TURNS = 4096
@@ -23,6 +24,14 @@ PART_CHARS = 1 << 19
 _TURN_CHARS = 32
 
 
+class _Part(NamedTuple):
+    """The turns of one row, the columns that say where it belongs, and its size."""
+
+    turns: list[Turn]
+    place: tuple
+    chars: int
+
+
 def format_conversations(
     turns: DataFrame,
     tokenizer: PathLike | None = None,
@@ -51,24 +60,27 @@ def format_conversations(
     """
     template, learned = _broadcast_template(turns, tokenizer), frozenset(learned_roles)
     section = F.floor(column(order) / section_turns).cast("long").alias("section")
-    rows = turns.select(
-        F.struct(column(key).alias("key"), section).alias("unit"),
-        column(order).alias("turn"),
-        whole_text(role).alias("role"),
-        whole_text(text).alias("text"),
+    ordered = (
+        turns.select(
+            *(column(key).alias("key"), section, column(order).alias("turn")),
+            *(whole_text(role).alias("role"), whole_text(text).alias("text")),
+        )
+        .repartition("key", "section")
+        .sortWithinPartitions("key", "section", F.asc_nulls_last("turn"), "role", "text")
+        .drop("turn")
     )
 
     def render(batches: Batches) -> Iterator[Columns]:
-        first = next(batches)
-        for number, part in enumerate(_parts(chain([first], batches), part_chars)):
-            rendered, ids, mask = template.value.format(part, learned, learn_end)
-            yield [*first["unit"][:1].flatten(), [number], [len(part)], [rendered], [ids], [mask]]
+        for parts in _gathered(_parts(batches, part_chars)):
+            conversations, places, _ = zip(*parts, strict=True)
+            formatted = template.value.format_all(conversations, learned, learn_end)
+            yield [*zip(*places, strict=True), list(map(len, conversations)), *formatted]
 
     schema = (
         f"{_key_field(turns, key)}, section long, part int, n_turns long, text string, "
         "token_ids array<int>, loss_mask array<boolean>"
     )
-    return map_groups(rows, "unit", render, schema, [F.asc_nulls_last("turn"), "role", "text"])
+    return map_batches(ordered, render, schema)
 
 
 def audit_conversations(
@@ -108,17 +120,34 @@ def audit_conversations(
     return map_groups(parts, "key", audit, schema, [F.asc_nulls_last("section"), "part"])
 
 
-def _parts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[Turn]]:
-    part, chars = [], 0
-    for batch in batches:
-        for turn in map(Turn, batch["role"].to_pylist(), batch["text"].to_pylist()):
-            part.append(turn)
-            chars += len(turn.role) + len(turn.text) + _TURN_CHARS
-            if chars >= size:
-                yield part
-                part, chars = [], 0
-    if part:
-        yield part
+def _parts(batches: Batches, size: int) -> Iterator[_Part]:
+    for unit, rows in groupby(_rows(batches, "text"), itemgetter(slice(-2))):
+        turns, number, chars = [], 0, 0
+        for *_, role, text in rows:
+            if turns and chars >= size:
+                yield _Part(turns, (*unit, number), chars)
+                turns, number, chars = [], number + 1, 0
+            turns.append(Turn(role, text))
+            chars += len(role) + len(text) + _TURN_CHARS
+        yield _Part(turns, (*unit, number), chars)
+
+
+def _gathered(parts: Iterable[_Part]) -> Iterator[list[_Part]]:
+    """As many parts at a time as are worth encoding together."""
+    waiting, chars = [], 0
+    for part in parts:
+        waiting.append(part)
+        chars += part.chars
+        if chars >= SLICE_BYTES:
+            yield waiting
+            waiting, chars = [], 0
+    if waiting:
+        yield waiting
+
+
+def _rows(batches: Batches, longest: str) -> Iterator[tuple]:
+    for part in slices(batches, longest):
+        yield from zip(*(values.to_pylist() for values in part.columns), strict=True)
 
 
 def _key_field(rows: DataFrame, key: str) -> str:

@@ -8,16 +8,16 @@ already stands it gains one more backslash. No marker can so be forged, and noth
 import json
 import re
 from collections.abc import Collection, Sequence
-from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from rowgraft.errors import ConfigurationError
-from rowgraft.llm.arrays import run_bounds
-from rowgraft.llm.byte_level import is_plain_byte_level
+from rowgraft.llm.arrays import from_lists, run_bounds, to_lists
+from rowgraft.llm.byte_level import LibraryEncoder, is_plain_byte_level
 
 START, SEPARATOR, END = MARKERS = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 _OPENING = re.compile(r"<(?=\\*\|)")
@@ -60,31 +60,42 @@ class ChatTemplate:
                 "Chats need a byte-level tokenizer that leaves text as it is, "
                 "and whose special tokens have the form <|name|>"
             )
-        # A post-processor would trim the offsets of tokens that hold spaces.
-        self._settings = json.dumps(
-            settings | dict.fromkeys(("post_processor", "padding", "truncation"))
-        )
+        tokenizer = Tokenizer.from_buffer(tokenizer_file)
+        tokenizer.add_special_tokens(list(MARKERS))
+        self._marker_ids = [tokenizer.token_to_id(marker) for marker in MARKERS]
+        self._encoder = LibraryEncoder(tokenizer.to_str().encode())
 
     def format(self, turns: Sequence[Turn], learned: Collection[str], learn_end: bool) -> Formatted:
-        """Render and encode turns once, and mask the tokens within those of ``learned`` roles."""
-        pieces, spans, length = [], [], 0
-        for role, text in turns:
-            head, body = f"{START}{escape(role)}{SEPARATOR}", escape(text)
-            start = length + len(head)
-            length = start + len(body) + len(END)
-            pieces += [head, body, END]
-            if role in learned:
-                spans.append((start, length if learn_end else start + len(body)))
-        rendered = "".join(pieces)
-        encoded = self._tokenizer.encode(rendered, add_special_tokens=False)
-
-        token_starts, token_ends = np.array(encoded.offsets, np.int64).reshape(-1, 2).T
-        span_starts, span_ends = np.array(spans, np.int64).reshape(-1, 2).T
-        mask = np.zeros(len(token_starts), bool)
-        firsts = np.searchsorted(token_ends, span_starts, side="right")
-        for first, end in zip(firsts, np.searchsorted(token_starts, span_ends), strict=True):
-            mask[first:end] = True
-        return Formatted(rendered, np.array(encoded.ids, np.int32), mask)
+        """:meth:`format_all` for one conversation."""
+        texts, ids, masks = self.format_all([turns], learned, learn_end)
+        return Formatted(texts[0].as_py(), from_lists(ids)[0], from_lists(masks)[0])
+
+    def format_all(
+        self, conversations: Sequence[Sequence[Turn]], learned: Collection[str], learn_end: bool
+    ) -> tuple[pa.Array, pa.ListArray, pa.ListArray]:
+        """Render and encode conversations once, and mask the tokens in turns of ``learned`` roles.
+
+        Spans and offsets count the bytes of all conversations, laid end to end.
+        """
+        rendered, span_edges, length, closing = [], [], 0, END.encode()
+        for turns in conversations:
+            pieces = []
+            for role, text in turns:
+                head, body = f"{START}{escape(role)}{SEPARATOR}".encode(), escape(text).encode()
+                start = length + len(head)
+                length = start + len(body) + len(closing)
+                pieces += [head, body, closing]
+                if role in learned:
+                    span_edges += [start, length if learn_end else start + len(body)]
+            rendered.append(b"".join(pieces))
+        texts = pa.array(rendered, pa.string())
+        encoded = self._encoder.encode(texts)
+
+        # Every span begins and ends at a marker, and so at the edge of a token.
+        ids, bounds = from_lists(encoded)
+        edges = np.searchsorted(self._encoder.offsets(ids), [0, *span_edges, length])
+        mask = np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))
+        return texts, encoded, to_lists(mask, bounds)
 
     def turns(self, token_ids: np.ndarray) -> list[Turn]:
         """Read the turns back from their ids."""
@@ -100,14 +111,4 @@ class ChatTemplate:
         return "".join(self._text(token_ids[start:end]) for start, end in masked)
 
     def _text(self, token_ids: np.ndarray) -> str:
-        return unescape(self._tokenizer.decode(token_ids.tolist(), skip_special_tokens=False))
-
-    @cached_property
-    def _marker_ids(self) -> list[int]:
-        return [self._tokenizer.token_to_id(marker) for marker in MARKERS]
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._settings)
-        tokenizer.add_special_tokens(list(MARKERS))
-        return tokenizer
+        return unescape(self._encoder.decode(token_ids))
