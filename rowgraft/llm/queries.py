@@ -89,9 +89,14 @@ def standard_mixture(documents: DataFrame, size: Column) -> Mixture:
 
 
 def mixture_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Show how many words the standard mixture takes from each document, and for which shards."""
+    """Show how many words the standard mixture takes from each document, and for which shards.
+
+    Every row gives one row, even if it is repeated or has no id.
+    """
     size = word_count(whole_text("text")).alias("size")
-    sizes = materialize(corpus_table(spark, sf_dir, "documents").select("doc_id", "source", size))
+    serial = F.monotonically_increasing_id().alias("serial")
+    documents = corpus_table(spark, sf_dir, "documents")
+    sizes = materialize(documents.select(serial, "doc_id", "source", size))
     mixture = standard_mixture(sizes, F.col("size"))
     uses = (
         sizes.unionByName(mixture.rows, allowMissingColumns=True)

@@ -106,6 +106,15 @@ def test_repeated_rows_null_keys_a_huge_document_and_no_rows(cluttered):
         assert bag([row[:3] for row in twice]) == bag(given * 2)
 
 
+def test_the_job_reports_repeated_rows_and_rows_without_an_id_one_by_one(spark, table, tmp_path):
+    rows = [*[(1, "a", "one two three")] * 3, *[(None, "a", "one two three")] * 3, (2, None, None)]
+    documents = table("doc_id long, source string, text string", *rows)
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    report = mixture_report(spark, str(tmp_path)).collect()
+    assert Counter(row.doc_id for row in report) == Counter(key for key, *_ in rows)
+    assert sorted(row.taken for row in report) == [0, 3, 3, 3, 6, 6, 6]
+
+
 def test_the_job_reports_the_standard_mixture(spark, small_extract):
     rows = sample_rows(small_extract, "documents")
     report = by_key(mixture_report(spark, small_extract))
