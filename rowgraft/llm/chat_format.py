@@ -6,22 +6,27 @@ from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowgraft.functions.names import column, quoted
 from rowgraft.io.location import PathLike
+from rowgraft.io.scratch import materialize
 from rowgraft.llm.byte_level import DEFAULT_TOKENIZER
 from rowgraft.llm.chat_template import ChatTemplate, Turn
 from rowgraft.llm.fragments import read_vocabulary
 from rowgraft.llm.tasks import SLICE_BYTES, Batches, Columns, map_batches, map_groups, slices
 from rowgraft.llm.texts import whole_text
+from rowgraft.operators.joins import lookup_join
 
 SECTION_TURNS = 4096
 PART_CHARS = 1 << 19
 # What a turn counts towards a part besides its role and text, so that empty turns fill one too.
 _TURN_CHARS = 32
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_tokens")
+_DIGESTS = ("turns_sha256", "loss_sha256")
 
 
 class _Part(NamedTuple):
@@ -50,7 +55,7 @@ def format_conversations(
     The mask covers the texts of ``learned_roles``, and with ``learn_end`` the marker after each.
 
     A conversation far beyond any model's context comes in several rows, which give the very same
-    ids when joined in the order of ``section`` and ``part``; for any other both are 0. A section
+    ids when joined in the order of ``section`` and ``part``; any other row ``is_whole``. A section
     is a range of ``section_turns`` turn numbers and goes to a task of its own. A part ends with the
     turn that takes it past ``part_chars``.
 
@@ -60,14 +65,21 @@ def format_conversations(
     """
     template, learned = _broadcast_template(turns, tokenizer), frozenset(learned_roles)
     section = F.floor(column(order) / section_turns).cast("long").alias("section")
+    rows = turns.select(
+        # Inside a struct, null joins with null.
+        F.struct(column(key).alias("key")).alias("conversation"),
+        *(section, column(order).alias("turn")),
+        *(whole_text(role).alias("role"), whole_text(text).alias("text")),
+    )
+    sections = F.count_distinct(F.struct("section")).alias("sections")
+    spread_out = materialize(rows.groupBy("conversation").agg(sections).where("sections > 1"))
     ordered = (
-        turns.select(
-            *(column(key).alias("key"), section, column(order).alias("turn")),
-            *(whole_text(role).alias("role"), whole_text(text).alias("text")),
-        )
+        lookup_join(rows, spread_out, "conversation")
+        .fillna(1, ["sections"])
+        .withColumn("key", F.col("conversation.key"))
         .repartition("key", "section")
         .sortWithinPartitions("key", "section", F.asc_nulls_last("turn"), "role", "text")
-        .drop("turn")
+        .select("key", "section", "sections", "role", "text")
     )
 
     def render(batches: Batches) -> Iterator[Columns]:
@@ -77,8 +89,8 @@ def format_conversations(
             yield [*zip(*places, strict=True), list(map(len, conversations)), *formatted]
 
     schema = (
-        f"{_key_field(turns, key)}, section long, part int, n_turns long, text string, "
-        "token_ids array<int>, loss_mask array<boolean>"
+        f"{_key_field(turns, key)}, section long, part int, is_whole boolean, n_turns long, "
+        "text string, token_ids array<int>, loss_mask array<boolean>"
     )
     return map_batches(ordered, render, schema)
 
@@ -89,47 +101,70 @@ def audit_conversations(
     """Decode formatted conversations, and digest them for comparison with what went in.
 
     ``turns_sha256`` is over each role and text, with a line feed after both. ``loss_chars`` and
-    ``loss_sha256`` are of the text under the mask. The parts of a conversation are streamed.
+    ``loss_sha256`` are of the text under the mask. A whole conversation is digested where it is.
+    Only the parts of the others are shuffled, and streamed in order through their digests.
     """
     template = _broadcast_template(formatted, tokenizer)
 
-    def audit(batches: Batches) -> Iterator[Columns]:
-        said, learned = sha256(), sha256()
-        n_turns = loss_chars = chars = n_tokens = 0
-        for batch in batches:
-            for ids, mask, length in zip(*batch.columns[-3:], strict=True):
-                ids = ids.values.to_numpy()
-                turns = template.value.turns(ids)
-                loss = template.value.loss_text(ids, mask.values.to_numpy(zero_copy_only=False))
-                said.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
-                learned.update(loss.encode())
-                n_turns, loss_chars = n_turns + len(turns), loss_chars + len(loss)
-                chars, n_tokens = chars + length.as_py(), n_tokens + len(ids)
-        found = n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), chars, n_tokens
-        yield [batch["key"][:1], *([value] for value in found)]
-
-    parts = formatted.select(
+    def read(batches: Batches) -> Iterator[Columns]:
+        for part in slices(batches, "token_ids"):
+            encoded = zip(part["token_ids"], part["loss_mask"], strict=True)
+            found = (_read_back(template.value, ids, mask) for ids, mask in encoded)
+            yield [*part.columns[:-2], *zip(*found, strict=True)]
+
+    given = formatted.select(
         column(key).alias("key"),
-        *("section", "part", "token_ids", "loss_mask"),
-        F.length("text").alias("chars"),
+        *("section", "part", "is_whole", F.length("text"), F.size("token_ids")),
+        *("token_ids", "loss_mask"),
     )
     schema = (
-        f"{_key_field(formatted, key)}, n_turns long, turns_sha256 string, loss_chars long, "
-        "loss_sha256 string, formatted_chars long, n_tokens long"
+        f"{_key_field(given, 'key')}, section long, part int, is_whole boolean, "
+        "formatted_chars long, n_tokens long, "
+        "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string"
     )
-    return map_groups(parts, "key", audit, schema, [F.asc_nulls_last("section"), "part"])
+    # The columns of digests hold the texts themselves until all of a conversation is together.
+    early = {name: F.expr(f"if(is_whole, sha2({name}, 256), {name})") for name in _DIGESTS}
+    decoded = materialize(map_batches(given, read, schema).withColumns(early))
+    whole = decoded.where("is_whole").select("key", *_COUNTS, *_DIGESTS)
+    order = F.asc_nulls_last("section"), "part"
+    joined = map_groups(decoded.where("NOT is_whole"), "key", _join_parts, whole.schema, order)
+    return whole.union(joined).select(
+        F.col("key").alias(key),
+        *("n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_tokens"),
+    )
+
+
+def _read_back(
+    template: ChatTemplate, token_ids: pa.ListScalar, loss_mask: pa.ListScalar
+) -> tuple[int, str, int, str]:
+    """The number of turns and what they say, and the length and the text under the mask."""
+    ids = token_ids.values.to_numpy()
+    turns = template.turns(ids)
+    loss = template.loss_text(ids, loss_mask.values.to_numpy(zero_copy_only=False))
+    return len(turns), "".join(f"{role}\n{text}\n" for role, text in turns), len(loss), loss
+
+
+def _join_parts(batches: Batches) -> Iterator[Columns]:
+    counts, digests = dict.fromkeys(_COUNTS, 0), {name: sha256() for name in _DIGESTS}
+    for part in slices(batches, "turns_sha256"):
+        for name in counts:
+            counts[name] += sum(part[name].to_pylist())
+        for name, digest in digests.items():
+            digest.update("".join(part[name].to_pylist()).encode())
+    found = *counts.values(), *(digest.hexdigest() for digest in digests.values())
+    yield [part["key"][:1], *([value] for value in found)]
 
 
 def _parts(batches: Batches, size: int) -> Iterator[_Part]:
-    for unit, rows in groupby(_rows(batches, "text"), itemgetter(slice(-2))):
+    for (*unit, sections), rows in groupby(_rows(batches, "text"), itemgetter(slice(-2))):
         turns, number, chars = [], 0, 0
         for *_, role, text in rows:
             if turns and chars >= size:
-                yield _Part(turns, (*unit, number), chars)
+                yield _Part(turns, (*unit, number, False), chars)
                 turns, number, chars = [], number + 1, 0
             turns.append(Turn(role, text))
             chars += len(role) + len(text) + _TURN_CHARS
-        yield _Part(turns, (*unit, number), chars)
+        yield _Part(turns, (*unit, number, sections == 1 and number == 0), chars)
 
 
 def _gathered(parts: Iterable[_Part]) -> Iterator[list[_Part]]:

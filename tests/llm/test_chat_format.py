@@ -3,11 +3,12 @@
 import random
 
 import pytest
+from tokenizers import Tokenizer
 
 from rowgraft.errors import ConfigurationError
 from rowgraft.llm.byte_level import DEFAULT_TOKENIZER
 from rowgraft.llm.chat_format import audit_conversations, format_conversations
-from rowgraft.llm.chat_template import MARKERS, ChatTemplate, Turn
+from rowgraft.llm.chat_template import END, MARKERS, SEPARATOR, ChatTemplate, Turn
 from rowgraft.llm.queries import conversation_report
 from tests.comparing import bag
 from tests.llm.corpora import ODD_TEXTS, digest, prose, vocabulary_file
@@ -52,6 +53,21 @@ def test_no_text_or_role_can_forge_a_turn_or_blur_the_mask(template):
         assert template.loss_text(ids, mask) == learned
 
 
+def test_a_batch_has_the_ids_and_offsets_that_the_library_gives_each_conversation(template):
+    tokenizer = Tokenizer.from_file(str(vocabulary_file(DEFAULT_TOKENIZER)))
+    tokenizer.add_special_tokens(list(MARKERS))
+    chance = random.Random(4)
+    parts = [*MARKERS, *" \n\t\xa0\u3000.,'|<>é世🙂5s", " the", "'ll"]
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 12))) for _ in range(1000)]
+    chats = [[Turn("user", chance.choice(texts)), Turn("assistant", text)] for text in texts]
+    columns = template.format_all(chats, {"assistant"}, learn_end=False)
+    for text, ids, mask in zip(*(values.to_pylist() for values in columns), strict=True):
+        encoded = tokenizer.encode(text, add_special_tokens=False)
+        start, end = text.rindex(SEPARATOR) + len(SEPARATOR), text.rindex(END)
+        assert ids == encoded.ids
+        assert mask == [start <= first < end for first, _ in encoded.offsets]
+
+
 def test_odd_rows_are_put_in_a_fixed_order_and_read_back(cluttered):
     odd = [("assistant", text) for text in [*ODD_TEXTS, prose(random.Random(2), 30_000)]]
     tied = [(0, None, "x"), (0, "assistant", "a"), (0, "assistant", "a"), (0, "user", None)]
@@ -78,6 +94,17 @@ def test_the_parts_of_a_huge_conversation_join_to_the_whole(cluttered):
     )
 
 
+@pytest.mark.usefixtures("any_size")
+def test_only_a_conversation_in_one_row_is_whole(cluttered):
+    numbered = {1: [0, 1], 2: [0, 10], 3: [0, None], 4: [None], 5: range(9), None: [-1, 0]}
+    said = "assistant", "ok"
+    rows = [(key, number, *said) for key, numbers in numbered.items() for number in numbers]
+    formatted = format_conversations(cluttered(SCHEMA, rows), section_turns=10, part_chars=200)
+    assert bag(formatted.where("is_whole").select("conv_id")) == bag([(1,), (4,)])
+    report = audit_conversations(formatted).drop("formatted_chars", "n_tokens")
+    assert bag(report) == bag([audited(key, [said] * len(own)) for key, own in numbered.items()])
+
+
 def test_a_tokenizer_that_changes_text_is_refused():
     with pytest.raises(ConfigurationError):
         ChatTemplate(vocabulary_file("word_bpe_49k.json").read_bytes())
