@@ -20,6 +20,7 @@ _TEXTLESS_TAGS = frozenset(
 )
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = HEADING_TAGS | {"p", "pre", "blockquote"}
+SENTENCE_ENDS = tuple(".!?\u2026\u3002\u201d\"")
 # The open elements that a start tag ends, besides a paragraph or heading.
 _ENDED_BY = {
     "li": {"li"},
@@ -42,9 +43,9 @@ _MARKS = {
     "main": MAIN,
 }
 _FURNITURE_WORD = re.compile(
-    r"ads?|adv|ad(?:box|slot|unit|vert\w*)|banner|breadcrumbs?|comment(?:s|list)?|consent|cookies?"
-    r"|copyright|crumbs?|disclaimer|discussion|foot|footer|gdpr|legal|login|masthead|menu|modal"
-    r"|nav(?:bar|igation)?|newsletter|notices?|overlay|pager|pagination|popup|promo(?:tion)?"
+    r"ads?|adv|ad(?:box|sby\w+|slot|unit|vert\w*)|banner|breadcrumbs?|comment(?:s|list)?|consent"
+    r"|cookies?|copyright|crumbs?|disclaimer|discussion|foot|footer|gdpr|legal|login|masthead|menu"
+    r"|modal|nav(?:bar|igation)?|newsletter|notices?|overlay|pager|pagination|popup|promo(?:tion)?"
     r"|recommended|related|repl(?:y|ies)|responses?|shar(?:e|ing)|side|sidebar|signup|social"
     r"|sponsor(?:ed|s)?|subscribe|toolbar|topbar|widgets?"
 )
@@ -67,6 +68,7 @@ class Element:
     mark: str | None
     first: int
     end: int = 0
+    anchor: str = ""
 
 
 @dataclass(slots=True)
@@ -113,6 +115,7 @@ class _BlockParser(HTMLParser):
         self._places: dict[str, list[int]] = defaultdict(list, {"": [0]})
         self._texts: list[str] = []
         self._link_chars = self._last_depth = self._least_depth = 0
+        self._is_in_sentence = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID_TAGS:
@@ -124,13 +127,15 @@ class _BlockParser(HTMLParser):
             self._end_implied(tag)
         outer, mark = self._open[-1], _mark(tag, attributes)
         is_hidden = outer.is_hidden or _is_hidden(tag, attributes)
-        stands_apart = mark is not None and outer.element.tag not in PROSE_TAGS
-        is_block = tag in _BLOCK_TAGS or stands_apart
+        is_in_prose = self._is_in_sentence or outer.element.tag in PROSE_TAGS
+        is_block = tag in _BLOCK_TAGS or (mark is not None and not is_in_prose)
         element = outer.element
         if is_block:
             self._end_block()
             classes, first = attributes.get("class", ""), len(self.page.blocks)
             element = Element(tag, classes, element, element.depth + 1, mark, first)
+            if mark == FURNITURE and _mark(tag, attributes | {"id": ""}) is None:
+                element.anchor = attributes["id"]
             self.page.elements.append(element)
         is_link = outer.is_link or (tag == "a" and "href" in attributes)
         self._places[tag].append(len(self._open))
@@ -150,7 +155,9 @@ class _BlockParser(HTMLParser):
         inner = self._open[-1]
         if not inner.is_hidden:
             self._texts.append(data)
-            self._link_chars += len(data.strip()) if inner.is_link else 0
+            if visible := data.strip():
+                self._link_chars += len(visible) if inner.is_link else 0
+                self._is_in_sentence = not visible.endswith(SENTENCE_ENDS)
 
     def parse_html_declaration(self, i: int) -> int:
         """Skip ``<![...>`` as browsers do; the standard parser raises on some of these."""
@@ -176,9 +183,20 @@ class _BlockParser(HTMLParser):
             if inner.is_block:
                 self._end_block()
                 inner.element.end = len(self.page.blocks)
+                if self._is_named_after_heading(inner.element):
+                    inner.element.mark = None
                 self._least_depth = min(self._least_depth, inner.element.depth - 1)
             self._places[self._open.pop().name].pop()
 
+    def _is_named_after_heading(self, element: Element) -> bool:
+        """An id such as "side-effects" that only repeats a heading is no sign of furniture."""
+        words = _words(element.anchor)
+        if len(words) < 2 or element.first == element.end:
+            return False
+        opening = self.page.blocks[element.first]
+        is_own = element in (opening.element, opening.element.parent)
+        return is_own and opening.element.tag in HEADING_TAGS and _words(opening.text) == words
+
     def _end_block(self) -> None:
         text = " ".join("".join(self._texts).split())
         if text:
@@ -187,14 +205,14 @@ class _BlockParser(HTMLParser):
             link_chars = min(self._link_chars, len(text))
             self.page.blocks.append(Block(text, link_chars, element, distance))
             self._last_depth = self._least_depth = element.depth
-        self._texts, self._link_chars = [], 0
+        self._texts, self._link_chars, self._is_in_sentence = [], 0, False
 
 
 def _mark(tag: str, attributes: dict[str, str]) -> str | None:
     if not attributes or tag in ("html", "body"):
         return _MARKS.get(tag)
     names = _STATE_CLASS.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    words = [word.lower() for word in _CLASS_WORD.findall(names)]
+    words = _words(names)
     if tag != "main" and any(map(_FURNITURE_WORD.fullmatch, words)):
         return FURNITURE
     stated = (attributes.get("role", ""), attributes.get("itemprop", ""), tag)
@@ -202,6 +220,10 @@ def _mark(tag: str, attributes: dict[str, str]) -> str | None:
     return next(filter(None, marks), HEADER if "header" in words else None)
 
 
+def _words(names: str) -> list[str]:
+    return [word.lower() for word in _CLASS_WORD.findall(names)]
+
+
 def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
     return (
         tag in _TEXTLESS_TAGS

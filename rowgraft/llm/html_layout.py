@@ -1,5 +1,6 @@
 """What the markup and the shape of a page say about each of its blocks."""
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 from itertools import accumulate
@@ -14,6 +15,7 @@ from rowgraft.llm.html_blocks import (
     HEADING_TAGS,
     MAIN,
     PROSE_TAGS,
+    SENTENCE_ENDS,
     Element,
     Page,
 )
@@ -25,7 +27,15 @@ _TEXT_TAGS = PROSE_TAGS | {"caption", "dd", "dt", "figcaption", "li", "td", "th"
 # Text counts this much for an element's grandparent, relative to its parent, and so on upwards.
 _FADING = 0.6
 _HEADLINE_BONUS = 3
-_SENTENCE_ENDS = tuple(".!?\u2026\u3002\u201d\"")
+# Whole blocks that announce reader comments, teasers or adverts.
+_LABEL = re.compile(
+    r"(?:(?:\d+ |readers?'? |user )?(?:comments|comentarios|commentaires|kommentare)"
+    r"|\d+ (?:comment|repl(?:y|ies)|responses?)|(?:add|leave|post) a (?:comment|reply)"
+    r"|(?:more|popular|recommended|related) (?:articles|posts|stories)|you (?:may|might) also like"
+    r"|advertisements?|anzeige|publicidad|publicité|sponsored(?: content| links)?"
+    r")(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
 
 
 @dataclass(frozen=True)
@@ -42,7 +52,7 @@ class Layout:
 
 def read_layout(page: Page) -> Layout:
     """Look at a page as a whole. The time is linear in its size, however deep it nests."""
-    is_furniture = _furniture(page)
+    is_furniture = _with_additions(page, _furniture(page))
     prose = [
         0 if is_left_out else len(block.text) - block.link_chars
         for block, is_left_out in zip(page.blocks, is_furniture, strict=True)
@@ -61,7 +71,7 @@ def read_layout(page: Page) -> Layout:
             1.0,
             log1p(min(len(block.text), 1000)) / 5,
             block.link_chars / len(block.text),
-            block.text.endswith(_SENTENCE_ENDS),
+            block.text.endswith(SENTENCE_ENDS),
             block.element.tag in PROSE_TAGS,
             place == headline,
             in_body[place],
@@ -99,6 +109,52 @@ def _furniture(page: Page) -> list[bool]:
     ]
 
 
+def _with_additions(page: Page, is_furniture: list[bool]) -> list[bool]:
+    """Also mark what is added to a story that has begun: labelled parts, and inner articles."""
+    around: dict[Element | None, Element | None] = {None: None}
+    for element in page.elements:
+        around[element] = element if element.tag == "article" else around[element.parent]
+
+    marked, in_rows, place = is_furniture.copy(), _articles_in_rows(page), 0
+    has_headline, has_begun, story = False, False, None
+    while place < len(page.blocks):
+        block, end = page.blocks[place], place
+        article = around[block.element]
+        if marked[place]:
+            end = place + 1
+        elif block.element.tag == "h1" and not has_headline:
+            has_headline, has_begun = True, False
+        elif _LABEL.fullmatch(block.text):
+            end = _labelled_end(page, place) if has_begun else place + 1
+        elif not has_begun:
+            has_begun = block.element.tag not in HEADING_TAGS and block.text.endswith(SENTENCE_ENDS)
+            story = article
+        elif story and article in in_rows and around[article.parent] is story:
+            end = article.end
+        marked[place:end] = [True] * (end - place)
+        place = max(end, place + 1)
+    return marked
+
+
+def _articles_in_rows(page: Page) -> set[Element]:
+    """Comments and teasers have siblings. An inner article by itself may be the story's body."""
+    articles = [element for element in page.elements if element.tag == "article"]
+    siblings = Counter(article.parent for article in articles)
+    return {article for article in articles if siblings[article.parent] > 1}
+
+
+def _labelled_end(page: Page, place: int) -> int:
+    """A heading labels its section. Any other label has at most one block boxed in with it."""
+    label = box = page.blocks[place].element
+    while box.parent is not None and box.end - box.first == 1:
+        box = box.parent
+    if label.tag not in HEADING_TAGS:
+        return box.end if (box.first, box.end) == (place, place + 2) else place + 1
+    ending = {tag for tag in HEADING_TAGS if tag <= label.tag}
+    later = range(place + 1, box.end)
+    return next((at for at in later if page.blocks[at].element.tag in ending), box.end)
+
+
 def _marked_article(page: Page, prose: list[int], headline: int) -> Element | None:
     """The article with the headline or else the most text; failing that, the main element."""
     reached = [0, *accumulate(prose)]

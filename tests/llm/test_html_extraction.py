@@ -41,6 +41,15 @@ LAYOUTS = {
         "<div class='a'><h1>{title}</h1>{first}</div><div class='b'><p>{other}</p></div>"
         "<div class='a'>{rest}</div><div class='c'><p>{other}</p></div>"
     ),
+    "inner articles": (
+        "<article><h1>{title}</h1>{first}<article>{rest}</article><section>"
+        "<article><p>{long}</p></article><article><p>{other}</p></article></section></article>"
+    ),
+    "labelled": (
+        "<main><h1>{title}</h1><h4>2 comments</h4>{first}<div><span>Advertisement</span><p>{other}"
+        "</div><div><h3>Related articles</h3><p>{other}</p></div><div>Advertisement</div>{rest}"
+        "<h2>Reader comments (2)</h2><h3>ann</h3><p>{long}</p><h3>bo</h3><p>{other}</p></main>"
+    ),
     "table": (
         "<form><table><tr><td><ul>{links}</ul><td><h1>{title}</h1>{first}{rest}"
         "<tr><td colspan=2>&copy; Somebody</table></form>"
@@ -103,6 +112,10 @@ def test_neighbours_keep_a_link_that_would_be_dropped_among_links():
         ("<p>a</p><p hidden>no</p><div style='display: none'><p>no</div><button>no</button>", "a"),
         ("<ul><li>a<li>b</ul><table><tr><td>1<td>2</table><pre> x\n y</pre>", "a b 1 2 x y"),
         ("<b><p>one</b>two</p></div></span><![odd]>three<img alt='a > b'>", "onetwo three"),
+        ("<p>a<h2 id='side-effects'>Side effects</h2><p>b", "a Side effects b"),
+        ("<p>a<section id='related-work'><h2>Related work</h2><p>b</section>", "a Related work b"),
+        ("<p>a<section id='related-box'><h2>Elsewhere</h2><p>no</section>", "a"),
+        ("<li>a <i class='legal'>term</i> stays. <i class='ad'>no</i>", "a term stays."),
     ],
 )
 def test_untidy_markup(inside, text):
