@@ -58,7 +58,7 @@ class LibraryEncoder(FragmentEncoder):
         return to_lists(ids, np.searchsorted(self.offsets(ids), bounds))
 
     def offsets(self, ids: np.ndarray) -> np.ndarray:
-        """The byte at which each token of a plain byte-level tokenizer starts, and the last ends."""
+        """The bounds, in bytes, between the tokens of a plain byte-level tokenizer."""
         return bounds_of(self._lengths.take(ids))
 
     def decode(self, ids: np.ndarray) -> str:
