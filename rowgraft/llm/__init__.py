@@ -7,8 +7,11 @@ Module              Does
 ``quality_rules``   Learns and applies readable rules that reject junk
 ``lm_scoring``      Scores texts with an attention model trained on the corpus
 ``secret_scans``    Finds and redacts credentials
+``license_scans``   Names the licenses that texts mention or quote, and their terms
+``lexical_search``  Indexes a corpus, and ranks all its documents for each of many queries
 ``jaccard_join``    Groups texts that share most of their word n-grams
 ``embedding_dedup`` Groups vectors that point the same way
+``whitening``       Turns vectors into uncorrelated components of equal variance
 ``mixing``          Draws sources to target weights and deals them into shuffled shards
 ``chat_format``     Renders conversations as token ids with loss masks
 ``sentence_pieces`` Encodes and decodes with a SentencePiece vocabulary

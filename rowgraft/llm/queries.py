@@ -1,8 +1,8 @@
 """Ready-made jobs over a corpus folder.
 
-The folder holds the Parquet tables ``documents``, ``labels``, ``pages``, ``embeddings`` and
-``conversations``. Each job applies one operator to a whole table, and reports on every row in a
-form that is small and easy to compare between runs.
+The folder holds the Parquet tables ``documents``, ``labels``, ``pages``, ``embeddings``,
+``benchmark`` and ``conversations``. Each job applies one operator to a whole table, and reports on
+every row in a form that is small and easy to compare between runs.
 """
 
 from itertools import cycle
@@ -16,6 +16,9 @@ from rowgraft.llm.chat_format import audit_conversations, format_conversations
 from rowgraft.llm.embedding_dedup import embedding_components
 from rowgraft.llm.html_extraction import extract_main_text, learn_block_weights
 from rowgraft.llm.jaccard_join import jaccard_components
+from rowgraft.llm.lexical_search import SearchIndex
+from rowgraft.llm.license_rules import PLAIN_PHRASES, RULES
+from rowgraft.llm.license_scans import scan_licenses
 from rowgraft.llm.lm_scoring import score_documents
 from rowgraft.llm.mixing import Mixture, mix_sources
 from rowgraft.llm.quality_rules import apply_quality_rules, learn_quality_rules
@@ -23,12 +26,17 @@ from rowgraft.llm.secret_scans import PATTERNS, scan_secrets
 from rowgraft.llm.sentence_pieces import encode_texts
 from rowgraft.llm.texts import whole_text, word_count
 from rowgraft.llm.token_files import write_token_files
+from rowgraft.llm.whitening import identity_error, usable_rows, whiten
 
 # One document in seven is held out of training, by a checksum of its id.
 FOLDS, HELD_OUT_FOLD = 7, 2
 # The standard mixture: sources in alphabetical order take these weights in turn.
 SOURCE_WEIGHTS, MIXTURE_TOTAL, MIXTURE_EPOCHS = (5, 2, 1), 1.5, 2
 END_OF_DOCUMENT = 0
+# Embeddings are whitened as whole numbers: steps per unit, and the step that stands for zero.
+GRID_STEPS, GRID_ZERO = 1024, 100_000
+WHITENED_COMPONENTS = 8
+SEARCH_RESULTS = 50
 
 
 def corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -156,3 +164,83 @@ def piece_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode each document with SentencePiece, and digest both results."""
     documents = corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
     return with_piece_digests(documents).drop("token_ids")
+
+
+def whitened_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give each embedding a row for each of its eight leading components, scaled to variance 1.
+
+    Entries are first rounded down to a grid, so that ``deviation``, the squared distance from the
+    mean times the square of the ``n`` vectors, is exact; it is null beyond 64 bits. ``explained``
+    is the component's share of the variance, and ``identity_error`` is measured on the result.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        steps = entry.cast("double") * GRID_STEPS
+        return F.when(F.abs(steps) < 2.0**62, F.floor(steps) + GRID_ZERO)
+
+    embeddings = corpus_table(spark, sf_dir, "embeddings")
+    steps = F.transform("embedding", on_grid).alias("steps")
+    vectors = usable_rows(embeddings.select("vec_id", steps), "steps")
+    count, deviation = _deviation(vectors)
+    rows, whitening = whiten(
+        vectors.withColumn("deviation", deviation), vector="steps", components=WHITENED_COMPONENTS
+    )
+    rows = materialize(rows)
+    shares = F.lit(whitening.explained.tolist()).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(shares, F.col("pos")).alias("explained"),
+        F.lit(identity_error(rows)).alias("identity_error"),
+    )
+
+
+def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Name the licenses of each document, with the strength of the evidence and their terms.
+
+    The ``base`` columns count and place three plain phrases alone, whatever surrounds them. Their
+    labels are always among the ``labels``.
+    """
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    scanned = scan_licenses(corpus_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    plain = F.filter("matches", lambda match: match.rule.isin(*map(RULES.index, PLAIN_PHRASES)))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(plain).cast("long").alias("n_base"),
+        F.array_min(plain["start"]).alias("first_word"),
+        F.array_max(plain["start"]).alias("last_word"),
+        listed(plain["label"]).alias("base_labels"),
+        listed(F.concat(plain["label"], "licenses")).alias("labels"),
+        F.col("license_score").alias("score"),
+        F.col("license_terms").alias("terms"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rank the fifty documents most like each benchmark item: where it may have leaked to."""
+    index = SearchIndex.build(corpus_table(spark, sf_dir, "documents"))
+    found = index.search(corpus_table(spark, sf_dir, "benchmark"), SEARCH_RESULTS)
+    return found.toDF("item_id", "rank", "doc_id", "score")
+
+
+def _deviation(vectors: DataFrame) -> tuple[int, Column]:
+    """The number n of vectors, and the sum of (n * entry - total of its dimension) squared."""
+    entries = vectors.select(F.posexplode("steps"))
+    sums = entries.groupBy("pos").agg(F.try_sum("col").alias("total"), F.count("*").alias("n"))
+    dimensions = sorted(sums.collect())
+    count = dimensions[0].n if dimensions else 0
+    totals = F.lit([dimension.total for dimension in dimensions]).cast("array<long>")
+
+    def square(entry: Column, total: Column) -> Column:
+        distance = F.try_subtract(F.try_multiply(entry, F.lit(count)), total)
+        return F.try_multiply(distance, distance)
+
+    squares, zero = F.zip_with("steps", totals, square), F.lit(0).cast("long")
+    return count, F.aggregate(squares, zero, lambda so_far, own: F.try_add(so_far, own))

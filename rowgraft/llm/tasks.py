@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rowgraft.io.scratch import new_folder
+from rowgraft.io.scratch import new_folder, scratch_folder
 from rowgraft.llm.arrays import run_bounds
 
 Batches = Iterable[pa.RecordBatch]
@@ -26,6 +26,8 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 SLICE_BYTES = 4 * 1024 * 1024
 # Small results are gathered up to this size before they go back to Spark.
 _REPLY_BYTES = 256 * 1024
+# Spark reads up to a whole row group at once, so rows of megabytes are written in small groups.
+LARGE_ROW_OPTIONS = {"parquet.block.size": 8 * 1024 * 1024, "parquet.page.size.row.check.min": 1}
 
 
 def map_batches(
@@ -128,6 +130,13 @@ def bounded_sample(rows: DataFrame, keys: Sequence[Column | str], limit: int) ->
     return rows.where(F.pmod(draw, F.lit(thinning)) == 0).orderBy(draw).limit(limit)
 
 
+def materialize_large_rows(rows: DataFrame) -> DataFrame:
+    """Write rows of megabytes each to the shared folder, to be read back a few at a time."""
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.mode("append").options(**LARGE_ROW_OPTIONS).parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.literal)
+
+
 @cache
 def ship_library(spark: SparkSession) -> None:
     """Send the library to the executors, so that it need not be installed on them."""
