@@ -23,7 +23,7 @@ from rowgraft.sources.crosswalk import Crosswalk
 from rowgraft.sources.external import csv_source, database_crosswalk, database_source, sql_source
 from rowgraft.sources.extract import Extract
 from rowgraft.sources.keyed import FunctionSource, TableSource
-from rowgraft.sources.timed import Events, PeriodSource, VisitSource
+from rowgraft.sources.timed import Events, PeriodSource, VisitSource, WindowSource
 from rowgraft.streaming.enrich import enrich_stream
 from rowgraft.streaming.job import read_file_stream
 
@@ -44,6 +44,7 @@ __all__ = [
     "TableSource",
     "TimeWindow",
     "VisitSource",
+    "WindowSource",
     "compile_sources",
     "csv_source",
     "database_crosswalk",

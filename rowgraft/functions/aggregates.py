@@ -28,11 +28,13 @@ class Merge(NamedTuple):
     """How partial results combine, ``down`` the rows of a column or ``across`` two columns.
 
     If ``down`` is made of several Spark aggregates, ``framed`` is the same with each one framed.
+    ``bulky`` says that the results can be large, as sketches are, and should not be copied much.
     """
 
     down: Callable[[Column], Column]
     across: Callable[[Column, Column], Column]
     framed: Callable[[Column, Framing], Column] | None = None
+    bulky: bool = False
 
     def over(self, partials: Column, frame: WindowSpec) -> Column:
         """Combine the partial results in a window frame."""
@@ -113,7 +115,7 @@ def standard_deviation(value: Column | str) -> Aggregate:
 def quantiles(value: Column | str, *shares: Column | float) -> Aggregate:
     """An array of the values at some shares of the non-null ones, from one sketch; else null."""
     size = QUANTILE_SKETCH_SIZE
-    merge = Merge(partial(F.kll_merge_agg_double, k=size), F.kll_sketch_merge_double)
+    merge = Merge(partial(F.kll_merge_agg_double, k=size), F.kll_sketch_merge_double, bulky=True)
 
     def finish(sketch: Column) -> Column:
         ranks = F.array(*map(F.lit, shares)).cast("array<double>")
@@ -135,7 +137,7 @@ def distinct_count(value: Column | str) -> Aggregate:
     def across(left: Column, right: Column) -> Column:
         return F.coalesce(F.hll_union(filled(left), filled(right)), filled(left), right)
 
-    merge = Merge(lambda sketches: F.hll_union_agg(filled(sketches)), across)
+    merge = Merge(lambda sketches: F.hll_union_agg(filled(sketches)), across, bulky=True)
     sketch = F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)
     return Aggregate([Part(sketch, merge)], F.hll_sketch_estimate)
 
@@ -154,7 +156,9 @@ def weighted_squares(value: Column, weight: Column, framed: Framing = lambda own
 def require_mergeable(aggregates: Mapping[str, object]) -> None:
     """Refuse, by name, whatever is not an :class:`Aggregate`, such as a plain Spark aggregate."""
     if others := {name: own for name, own in aggregates.items() if not isinstance(own, Aggregate)}:
-        raise ConfigurationError(f"These cannot be merged from pieces: {others}; see {__name__}")
+        raise ConfigurationError(
+            f"These cannot be merged from pieces: {others}. See {__name__}, or use a WindowSource"
+        )
 
 
 class PartColumns:

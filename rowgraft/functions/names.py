@@ -1,7 +1,7 @@
 """Handling of column names, which here often contain dots, dashes and spaces."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,3 +44,24 @@ def require_columns(table: DataFrame, names: Iterable[str], owner: str) -> None:
     absent = [name for name in names if name not in present]
     if absent:
         raise InputError(f"{owner} lacks the columns {absent}")
+
+
+def aggregated_columns(table: DataFrame, aggregate: Column) -> list[str]:
+    """The columns of a table that an aggregate reads. Spark refuses one that it cannot compute."""
+    used = table.agg(aggregate)._jdf.queryExecution().analyzed().references().toSeq()
+    return [used.apply(place).name() for place in range(used.size())]
+
+
+def with_marks(table: DataFrame, marks: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """Add entries to the metadata of some columns. Parquet files keep them."""
+
+    def marked(name: str, metadata: dict) -> Column:
+        return column(name).alias(name, metadata={**metadata, **marks[name]})
+
+    fields = [field for field in table.schema if field.name in marks]
+    return table.withColumns({field.name: marked(field.name, field.metadata) for field in fields})
+
+
+def text_literal(value: str) -> str:
+    """The text as a SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -34,3 +34,8 @@ def number_status(text: Column) -> Column:
         .when(trimmed.rlike(NUMBER_PATTERN), "ok")
         .otherwise("rejected")
     )
+
+
+def bit_length(number: Column) -> Column:
+    """The binary digits of a whole number: 1 for 0, and 64 for one below it."""
+    return F.length(F.bin(number))

@@ -16,26 +16,22 @@ from pyspark.sql import functions as F
 from rowgraft.functions.dates import floor_divide, microseconds
 from rowgraft.functions.keys import has_key
 from rowgraft.functions.names import all_quoted, column
-from rowgraft.io.scratch import materialize
-from rowgraft.operators.joins import lookup_join
-from rowgraft.operators.periods import Period, PeriodParts, Summary, with_closed_range
-from rowgraft.operators.time_window import TimeWindow
+from rowgraft.operators.periods import Period, PeriodParts, Summary, windows_of, with_closed_range
+from rowgraft.operators.range_tree import covering_nodes, range_tree
 from rowgraft.operators.timeline import MOMENT, Timeline
+from rowgraft.operators.windows import FAR, FIRST, LAST, DistinctWindows
 
 # The steps of one scale in a step of the next: microseconds in a second, and seconds in a day.
 _SPANS = (1_000_000, 86_400)
-# Beyond any timestamp. It stands for the open end of a window.
-_FAR = 1 << 62
 
-_SCALE, _UNIT, _DAY, _FIRST, _LAST = "_scale", "_unit", "_day", "_first", "_last"
-_ANCHORS, _PERIOD, _PARTS = "_anchors", "_period", "_parts"
+_SCALE, _UNIT, _DAY, _PARTS = "_scale", "_unit", "_day", "_parts"
 
 
 def scaled_parts(
     events: DataFrame, entity: Sequence[str], moment: Column, kind: str, periods: Iterable[Period]
 ) -> DataFrame:
-    """The parts of all aggregates per entity and step of each scale."""
-    instant = microseconds(moment, kind)
+    """The parts of all aggregates per entity and step of each scale, or their tree."""
+    instant, parts = microseconds(moment, kind), PeriodParts(periods)
     positions = [floor_divide(instant, prod(_SPANS[:scale])) for scale in range(len(_SPANS) + 1)]
     steps = (
         F.struct(F.lit(scale).alias(_SCALE), unit.alias(_UNIT), positions[scale].alias(MOMENT))
@@ -43,8 +39,8 @@ def scaled_parts(
     )
     usable = events.where(has_key(events, entity) & moment.isNotNull())
     stepped = usable.select("*", F.inline(F.array(*steps)))
-    by_step = stepped.groupBy(*all_quoted(entity), _SCALE, _UNIT, MOMENT)
-    return by_step.agg(*PeriodParts(periods).partials())
+    leaves = stepped.groupBy(*all_quoted(entity), _SCALE, _UNIT, MOMENT).agg(*parts.partials())
+    return range_tree(leaves, [*entity, _SCALE, _UNIT], parts) if parts.need_tree else leaves
 
 
 def attach_exact_periods(
@@ -60,74 +56,41 @@ def attach_exact_periods(
     ``steps`` are the :func:`scaled_parts` of the same periods. Records with equal entity and
     anchors are worked out once.
     """
-    parts, keys = PeriodParts(periods.values()), [*all_quoted(entity), _ANCHORS]
-    anchors = dict.fromkeys(name for period in periods.values() for name in period.window.anchors)
-    together = F.struct(*map(column, anchors))
-    requests = requests.withColumn(_ANCHORS, together)
-    windows = (
-        F.struct(F.lit(name).alias(_PERIOD), first.alias(_FIRST), last.alias(_LAST))
-        for name, period in periods.items()
-        for first, last in _sides(period.window, kind)
-    )
-    asked = requests.select(*keys, F.array(*windows).alias(_PERIOD))
-    asked = asked.where(has_key(asked, entity))
-    sides = materialize(asked.distinct()).select(*keys, F.inline(_PERIOD))
-    pieces = _pieces(sides, [*keys, _PERIOD])
-
-    timeline = Timeline(pieces, steps, [*entity, _SCALE, _UNIT], pieces)
-    unfinished = Summary(_PARTS, parts.all, lambda merged: F.struct(*_named(merged)))
-    ranged = with_closed_range(timeline, timeline.rows, F.col(_FIRST), F.col(_LAST), unfinished)
-    answered = timeline.records(ranged, F.col(_PARTS)).select(*keys, _PERIOD, _DAY, f"{_PARTS}.*")
+    parts, sequence = PeriodParts(periods.values()), [*entity, _SCALE, _UNIT]
+    windows = DistinctWindows(requests, entity, windows_of(periods), kind)
+    pieces = _pieces(windows.sides, windows.keys)
+    if parts.need_tree:
+        answered = covering_nodes(pieces, steps, sequence, windows.keys)
+    else:
+        timeline = Timeline(pieces, steps, sequence, pieces)
+        unfinished = Summary(_PARTS, parts.all, lambda merged: F.struct(*_named(merged)))
+        ranged = with_closed_range(timeline, timeline.rows, F.col(FIRST), F.col(LAST), unfinished)
+        summed = timeline.records(ranged, F.col(_PARTS)).select(*windows.keys, _DAY, f"{_PARTS}.*")
+        answered = summed.where(parts.has_events()).repartition(*windows.keys)
 
-    by_day = answered.where(parts.has_events()).repartition(*keys).groupBy(*keys, _PERIOD, _DAY)
     within_day = {
         name: F.when(F.isnull(_DAY), column(name)).otherwise(part.of_one_day(column(name)))
         for name, part in parts.all.items()
     }
-    by_period = by_day.agg(*parts.merged()).withColumns(within_day).groupBy(*keys, _PERIOD)
-    results = {
-        name: F.any_value(F.when(F.col(_PERIOD) == name, parts.result(period)), True)
-        for name, period in periods.items()
-    }
-    answers = by_period.agg(*parts.merged()).groupBy(keys).agg(*_named(results))
-    keyed = dataset.withColumn(_ANCHORS, together)
-    return lookup_join(keyed, answers, [*entity, _ANCHORS], requests=requests).drop(_ANCHORS)
-
-
-def _sides(window: TimeWindow, kind: str) -> list[tuple[Column, Column]]:
-    """The first and last microsecond of each side of a window; null if an anchor is."""
-    earliest, latest = F.lit(-_FAR), F.lit(_FAR)
-    opens, closes = (
-        None if bound is None else F.when(window.is_anchored(), microseconds(bound, kind))
-        for bound in (window.opens(kind), window.closes(kind))
-    )
-    match window.mode:
-        case "before":
-            return [(earliest, closes - 1)]
-        case "after":
-            return [(opens + 1, latest)]
-        case "between":
-            return [(opens, closes)]
-        case "outside":
-            # The two sides of a reversed period overlap, and no event may count on both.
-            return [(earliest, closes - 1), (F.greatest(opens + 1, closes), latest)]
-    return [(earliest, latest)]
+    days = answered.groupBy(*windows.keys, _DAY).agg(*parts.merged()).withColumns(within_day)
+    merged = days.groupBy(windows.keys).agg(*parts.merged())
+    return windows.attach(dataset, merged, parts.results(periods))
 
 
 def _pieces(sides: DataFrame, kept: Sequence[str]) -> DataFrame:
     """Cut ranges of microseconds into ranges within one unit of a scale."""
 
     def piece(scale: int, unit: Column, first: Column, last: Column, day: Column) -> Column:
-        fields = {_SCALE: F.lit(scale), _UNIT: unit, _FIRST: first, _LAST: last, _DAY: day}
+        fields = {_SCALE: F.lit(scale), _UNIT: unit, FIRST: first, LAST: last, _DAY: day}
         return F.struct(*_named(fields))
 
-    start, end = F.col(_FIRST), F.col(_LAST)
+    start, end = F.col(FIRST), F.col(LAST)
     first_day, last_day = (floor_divide(bound, prod(_SPANS)) for bound in (start, end))
     first, last, pieces = start, end, []
     for scale, span in enumerate(_SPANS):
         left, right = (floor_divide(bound, prod(_SPANS[: scale + 1])) for bound in (start, end))
-        left_end = F.when(start > -_FAR, F.least(last, (left + 1) * span - 1))
-        right_start = F.when((end < _FAR) & (left < right), right * span)
+        left_end = F.when(start > -FAR, F.least(last, (left + 1) * span - 1))
+        right_start = F.when((end < FAR) & (left < right), right * span)
         pieces.append(piece(scale, left, first, left_end, first_day))
         pieces.append(piece(scale, right, right_start, last, last_day))
         first, last = left + 1, right - 1

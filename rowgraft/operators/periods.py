@@ -9,6 +9,9 @@ the next, so each is a running aggregate within its block. A day is copied once
 that the periods of its entity use: at most two for periods of like length, and never more than a
 day number has bits.
 
+Sketches are too large to carry along a timeline, so periods that have any are merged from a
+:mod:`rowgraft.operators.range_tree` instead.
+
 This module goes by dates. :mod:`rowgraft.operators.instants` builds on it for times of day.
 """
 
@@ -23,9 +26,12 @@ from pyspark.sql.types import TimestampType
 from rowgraft.functions.aggregates import Aggregate, Part, PartColumns, count
 from rowgraft.functions.keys import has_key
 from rowgraft.functions.names import all_quoted, column
+from rowgraft.functions.numbers import bit_length
 from rowgraft.operators.joins import lookup_join
+from rowgraft.operators.range_tree import covering_nodes, range_tree
 from rowgraft.operators.time_window import TimeWindow
 from rowgraft.operators.timeline import IS_RECORD, MOMENT, Timeline
+from rowgraft.operators.windows import DistinctWindows
 
 _FIRST_DAY = "_first_day"
 _LAST_DAY = "_last_day"
@@ -52,10 +58,12 @@ class PeriodParts(PartColumns):
     """The parts that some periods need, and a count by which to tell that a window is empty."""
 
     def __init__(self, periods: Iterable[Period]):
-        self._events = count()
+        self._events, periods = count(), list(periods)
         wanted = [aggregate for period in periods for aggregate in period.aggregates.values()]
         numbered = enumerate([self._events, *wanted])
         super().__init__({f"_aggregate_{number}": aggregate for number, aggregate in numbered})
+        has_bounds = any(period.window.anchors for period in periods)
+        self.need_tree = has_bounds and any(part.merge.bulky for part in self.all.values())
 
     def summary(self, name: str, period: Period) -> Summary:
         """The column of a period's result."""
@@ -71,17 +79,27 @@ class PeriodParts(PartColumns):
         values = [self.finish(one, merged).alias(name) for name, one in period.aggregates.items()]
         return F.when(self.has_events(merged), F.struct(*values))
 
+    def results(self, periods: Mapping[str, Period]) -> dict[str, Column]:
+        """The :meth:`result` of each named period."""
+        return {name: self.result(period) for name, period in periods.items()}
+
+
+def windows_of(periods: Mapping[str, Period]) -> dict[str, TimeWindow]:
+    """The window of each named period."""
+    return {name: period.window for name, period in periods.items()}
+
 
 def daily_parts(
     events: DataFrame, entity: Sequence[str], date: str, periods: Iterable[Period]
 ) -> DataFrame:
-    """The parts of all aggregates per entity and day number. Zoned times go by UTC."""
-    moment = column(date)
+    """The parts of all aggregates per entity and day, or their tree. Zoned times go by UTC."""
+    moment, parts = column(date), PeriodParts(periods)
     if isinstance(events.schema[date].dataType, TimestampType):
         moment = F.to_utc_timestamp(moment, F.current_timezone())
     dated = events.withColumn(MOMENT, F.unix_date(moment.cast("date")))
     usable = dated.where(has_key(dated, [*entity, MOMENT]))
-    return usable.groupBy(*all_quoted(entity), MOMENT).agg(*PeriodParts(periods).partials())
+    days = usable.groupBy(*all_quoted(entity), MOMENT).agg(*parts.partials())
+    return range_tree(days, entity, parts) if parts.need_tree else days
 
 
 def attach_periods(
@@ -102,6 +120,11 @@ def attach_periods(
         results = [parts.result(period).alias(name) for name, period in periods.items()]
         table = per_entity.select(*all_quoted(entity), *results)
         return lookup_join(dataset, table, entity, requests=requests)
+    if parts.need_tree:
+        windows = DistinctWindows(requests, entity, windows_of(periods), "date")
+        nodes = covering_nodes(windows.sides, days, entity, windows.keys)
+        merged = nodes.groupBy(windows.keys).agg(*parts.merged())
+        return windows.attach(dataset, merged, parts.results(periods))
 
     timeline = Timeline(dataset, days, entity, requests)
     rows = timeline.rows
@@ -134,7 +157,8 @@ def with_closed_range(
         {_FIRST_DAY: F.when(opens <= closes, opens), _LAST_DAY: F.when(opens <= closes, closes)}
     )
     first_day, last_day = F.col(_FIRST_DAY), F.col(_LAST_DAY)
-    level = F.least(_bits(first_day.bitwiseXOR(last_day)) - 1, _bits(last_day - first_day))
+    parting_bit = bit_length(first_day.bitwiseXOR(last_day)) - 1
+    level = F.least(parting_bit, bit_length(last_day - first_day))
     whole = timeline.whole()
     is_wanted = F.col(MOMENT).between(F.min(first_day).over(whole), F.max(last_day).over(whole))
     levels = F.when(F.col(IS_RECORD), F.array(level))
@@ -181,7 +205,3 @@ def _open_frames(timeline: Timeline, window: TimeWindow) -> list[WindowSpec]:
     # The two sides of a reversed period overlap, and no day may count on both.
     opens = F.when(window.is_anchored(), F.greatest(F.unix_date(window.opens()), closes - 1))
     return [earlier, timeline.beside(opens, later=True, inclusive=False)]
-
-
-def _bits(number: Column) -> Column:
-    return F.length(F.bin(number))

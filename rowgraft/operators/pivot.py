@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rowgraft.errors import InputError
 from rowgraft.functions.dates import leading_year
 from rowgraft.functions.labels import camel_label, period_label
-from rowgraft.functions.names import Names, all_quoted, as_names, column, quoted
+from rowgraft.functions.names import Names, all_quoted, as_names, column, quoted, text_literal
 from rowgraft.io.scratch import materialize
 from rowgraft.operators.joins import lookup_join
 
@@ -122,7 +122,7 @@ def long_form(wide: DataFrame, keys: Names, name: str, value: str, kind: str) ->
     """
     keys = as_names(keys)
     cells = [field for field in wide.schema if field.name not in keys]
-    titles = ", ".join(_text(field.metadata.get(TITLE, field.name)) for field in cells)
+    titles = ", ".join(text_literal(field.metadata.get(TITLE, field.name)) for field in cells)
     values = ", ".join(all_quoted(field.name for field in cells))
     placed = wide.selectExpr(*all_quoted(keys), f"posexplode(array({values})) AS (_slot, _value)")
     return placed.selectExpr(
@@ -168,9 +168,5 @@ def _with_titles(wide: DataFrame, key: str, cells: list[str], years: list[str])
 
 
 def _index(values: Sequence[str], name: str) -> Column:
-    listed = F.expr(f"CAST(array({', '.join(map(_text, values))}) AS array<string>)")
+    listed = F.expr(f"CAST(array({', '.join(map(text_literal, values))}) AS array<string>)")
     return (F.array_position(listed, F.col(name)) - 1).cast("int")
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

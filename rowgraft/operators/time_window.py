@@ -9,6 +9,7 @@ from rowgraft.errors import ConfigurationError
 from rowgraft.functions.dates import shift_days
 from rowgraft.functions.names import column
 
+ROLES = ("ref_date", "begin_date", "end_date")
 ANCHORS_BY_MODE = {
     "any": (),
     "before": ("ref_date",),
@@ -42,8 +43,7 @@ class TimeWindow:
     def __post_init__(self):
         if self.mode not in ANCHORS_BY_MODE:
             raise ConfigurationError(f"Unknown mode {self.mode!r}; use one of {[*ANCHORS_BY_MODE]}")
-        roles = ("ref_date", "begin_date", "end_date")
-        given = tuple(role for role in roles if getattr(self, role))
+        given = tuple(role for role in ROLES if getattr(self, role))
         if given != ANCHORS_BY_MODE[self.mode]:
             raise ConfigurationError(
                 f"Mode {self.mode!r} takes exactly the anchors {[*ANCHORS_BY_MODE[self.mode]]}, "

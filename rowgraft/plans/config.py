@@ -28,7 +28,7 @@ from rowgraft.sources.crosswalk import Crosswalk
 from rowgraft.sources.external import database_crosswalk, database_source, sql_source
 from rowgraft.sources.extract import Extract
 from rowgraft.sources.keyed import TableSource
-from rowgraft.sources.timed import Events, PeriodSource, VisitSource
+from rowgraft.sources.timed import Events, PeriodSource, VisitSource, WindowSource
 from rowgraft.streaming.enrich import enrich_stream
 from rowgraft.streaming.job import read_file_stream
 
@@ -116,6 +116,7 @@ class _Parts:
             "database": self._database_source,
             "visit": self._visit_source,
             "period": self._period_source,
+            "window": self._window_source,
             **dict.fromkeys(AREA_SOURCES),
         }
         made = _call(_choose(makers, kind, "source kind") or getattr(self._areas(), kind), settings)
@@ -169,6 +170,12 @@ class _Parts:
         table = _choose(self._events, events, "event table")
         return PeriodSource(name, table, _call(TimeWindow, window), made)
 
+    def _window_source(
+        self, name: str, events: str, aggregates: Mapping[str, str], **window
+    ) -> Source:
+        table = _choose(self._events, events, "event table")
+        return WindowSource(name, table, _call(TimeWindow, window), aggregates)
+
     def _hierarchy(self, on_conflict: str = "fail") -> Crosswalk:
         return self._areas().hierarchy(on_conflict)
 

@@ -7,7 +7,7 @@ record lacks its identifier or an anchor, all added columns are null, the counts
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgraft.functions import aggregates as agg
@@ -20,7 +20,7 @@ from rowgraft.plans.enrichment import Enrichment
 from rowgraft.queries.common import BEFORE_INDEX_DATE, OWN_PERIOD, by_area
 from rowgraft.sources.base import Source
 from rowgraft.sources.extract import SCHEMAS, Extract
-from rowgraft.sources.timed import Events, PeriodSource, VisitSource
+from rowgraft.sources.timed import Events, PeriodSource, VisitSource, WindowSource
 
 ANY_TIME = TimeWindow("any")
 AFTER_INDEX_DATE = replace(BEFORE_INDEX_DATE, mode="after")
@@ -34,6 +34,15 @@ EXPOSURE_MONTHS = 12
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 COUNTED_COLUMNS = {"distinct_systolic": "systolic", "distinct_sites": "site_code"}
 
+_TREND = "regr_slope(systolic, unix_date(measured_on))"
+EXACT_STATISTICS = {
+    "readings": "count(*)",
+    "median_systolic": "median(systolic)",
+    "commonest_systolic": "mode(systolic, true)",
+    "slope": f"""CASE WHEN min(measured_on) = max(measured_on) THEN NULL
+                      WHEN abs({_TREND}) < 1e-9 THEN 0 ELSE {_TREND} END""",
+}
+
 RAISED_PRESSURES = """
     SELECT identifier, measured_on, systolic, systolic - diastolic AS pulse_pressure
     FROM {measurements}
@@ -204,6 +213,26 @@ def timed_period_quantiles(
     return attached.select("record_id", "readings", *named, *counted)
 
 
+def timed_exact_statistics(
+    spark: SparkSession,
+    sf_dir: str,
+    aggregates: Mapping[str, Column | str] = EXACT_STATISTICS,
+    windows: Sequence[TimeWindow] = EVERY_MODE,
+) -> DataFrame:
+    """Give each record a row per time mode: the exact median, commonest value and trend.
+
+    A published table needs figures that others can reproduce to the digit, which sketches do not
+    give. Only readings with a systolic value count. Ties for the commonest go to the smallest. The
+    trend is the least-squares slope per day: null unless two dates differ, and 0 if it is only
+    rounding. Any other Spark ``aggregates`` may be given, and ``windows`` of different modes.
+    """
+    data = Extract(spark, sf_dir)
+    measured = data.table("measurements").dropna(subset="systolic")
+    readings = Events(measured, "identifier", "measured_on")
+    sources = [WindowSource(window.mode, readings, window, aggregates) for window in windows]
+    return _row_per_mode(data.table("cohort"), sources)
+
+
 def readings_by_arrival(data: Extract, records: DataFrame) -> DataFrame:
     """Give records whose anchors are timestamps a row per anchored mode, with what arrived in it.
 

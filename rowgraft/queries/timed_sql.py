@@ -73,6 +73,22 @@ READINGS_BY_MODE = " UNION ALL ".join(
     for mode, condition in _QUALIFIES.items()
 )
 
+EXACT_STATISTICS_BY_MODE = " UNION ALL ".join(
+    f"""SELECT record_id, '{mode}' AS mode, readings, median_systolic, commonest_systolic,
+               CASE WHEN days > 1 THEN if(abs(trend) < 1e-9, 0, trend) END AS slope
+        FROM cohort LEFT JOIN (
+            SELECT record_id, count(*) AS readings, median(systolic) AS median_systolic,
+                   first(systolic ORDER BY alike DESC, systolic) AS commonest_systolic,
+                   count(DISTINCT day) AS days, regr_slope(systolic, day) AS trend
+            FROM (SELECT record_id, systolic, measured_on - DATE '2016-01-01' AS day,
+                         count(*) OVER (PARTITION BY record_id, systolic) AS alike
+                  FROM cohort r JOIN measurements m
+                    ON m.identifier = r.identifier AND m.measured_on IS NOT NULL
+                   AND m.systolic IS NOT NULL AND {condition})
+            GROUP BY record_id) USING (record_id)"""
+    for mode, condition in _QUALIFIES.items()
+)
+
 CRIME_BEFORE_INDEX_MONTH = f"""
     WITH placed AS {PLACED_COHORT},
     exposure AS (

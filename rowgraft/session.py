@@ -11,8 +11,12 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 DEFAULT_SETTINGS = {
+    # Noting the Python line of every expression is slow for tables with hundreds of columns.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A batch of a wide run compiles over the default of 100 classes, and the next reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

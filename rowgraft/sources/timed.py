@@ -6,20 +6,35 @@ from dataclasses import KW_ONLY, dataclass, field, replace
 from functools import cached_property, partial
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rowgraft.errors import ConfigurationError
 from rowgraft.functions.aggregates import Aggregate, require_mergeable
-from rowgraft.functions.keys import require_matching_types
-from rowgraft.functions.names import Names, as_names, column, require_columns
+from rowgraft.functions.keys import has_key, require_matching_types
+from rowgraft.functions.names import (
+    Names,
+    aggregated_columns,
+    all_quoted,
+    as_names,
+    column,
+    require_columns,
+)
 from rowgraft.io.scratch import materialize_by_key, materialize_for_session
 from rowgraft.operators.instants import attach_exact_periods, scaled_parts
+from rowgraft.operators.interval_join import Tile, interval_join
 from rowgraft.operators.joins import requested_buckets
 from rowgraft.operators.periods import Period, attach_periods, daily_parts
 from rowgraft.operators.sizes import fits_broadcast
 from rowgraft.operators.time_window import TimeWindow
+from rowgraft.operators.timeline import MOMENT
 from rowgraft.operators.visits import Pick, attach_visits, time_kind, visits_as_known, visits_of
-from rowgraft.sources.base import Source
+from rowgraft.operators.windows import WINDOW, DistinctWindows, anchor_values, moment_number
+from rowgraft.sources.base import ANSWER, Source
+
+# The struct in which the aggregates of a window source find the record's own dates.
+ANCHOR = "anchor"
 
 
 @dataclass(eq=False)
@@ -59,13 +74,24 @@ class Events:
 
     def parts(self, periods: Sequence[Period], kind: str, requests: DataFrame) -> DataFrame:
         """What the aggregates of the periods need, when compared in the SQL type ``kind``."""
-        aggregates = (one for period in periods for one in period.aggregates.values())
+        needs = [(period.window, *period.aggregates.values()) for period in periods]
         if kind == "date":
             make = partial(daily_parts, self.table, self.entity, self.date, periods)
         else:
             moment = column(self.date).cast(time_kind((self.table, self.date)))
             make = partial(scaled_parts, self.table, self.entity, moment, kind, periods)
-        return self._reduced((kind, *aggregates), make, requests)
+        return self._reduced((kind, *needs), make, requests)
+
+    def dated_rows(self, columns: Sequence[str], kind: str, requests: DataFrame) -> DataFrame:
+        """Every usable row's entity, some of its columns, and its moment in the SQL type ``kind``."""
+
+        def make() -> DataFrame:
+            own_time = column(self.date).cast(time_kind((self.table, self.date)))
+            names = all_quoted(dict.fromkeys([*self.entity, *columns]))
+            dated = self.table.select(*names, moment_number(own_time, kind).alias(MOMENT))
+            return dated.where(has_key(dated, [*self.entity, MOMENT]))
+
+        return self._reduced((MOMENT, kind, *columns), make, requests)
 
     def _reduced(
         self, name: tuple, make: Callable[[], DataFrame], requests: DataFrame
@@ -150,8 +176,8 @@ class VisitSource(_TimedSource):
 class PeriodSource(_TimedSource):
     """The caller's own ``aggregates`` over all events in each record's window.
 
-    Times of day count if the events or an anchor have them. All columns are null, the counts too,
-    if no event qualifies.
+    They must be mergeable, so that records are never paired with events. Times of day count if the
+    events or an anchor have them. All columns are null, the counts too, if no event qualifies.
     """
 
     aggregates: Mapping[str, Aggregate]
@@ -166,9 +192,70 @@ class PeriodSource(_TimedSource):
         cls, dataset: DataFrame, requests: DataFrame, events: Events, sources: Mapping[str, Self]
     ) -> DataFrame:
         periods = {slot: Period(one.window, one.aggregates) for slot, one in sources.items()}
-        anchors = [(dataset, name) for one in sources.values() for name in one.window.anchors]
-        kind = time_kind((events.table, events.date), *anchors) if anchors else "date"
+        kind = _common_kind(dataset, events, sources)
         parts = events.parts(list(periods.values()), kind, requests)
         if kind == "date":
             return attach_periods(dataset, parts, events.entity, periods, requests)
         return attach_exact_periods(dataset, parts, events.entity, periods, kind, requests)
+
+
+@dataclass(eq=False)
+class WindowSource(_TimedSource):
+    """Any Spark ``aggregates``, as columns or SQL, over all events in each record's window.
+
+    They may need all events together, as an exact median does. Besides the events' columns they
+    can read the record's own dates, before any delay, as ``anchor.ref_date``, ``anchor.begin_date``
+    and ``anchor.end_date``. All columns are null, the counts too, if no event qualifies.
+
+    Each different window is paired with its events, in tasks bounded by ``tile``. The work follows
+    the number of these pairs, so prefer a :class:`PeriodSource` for aggregates that can be merged.
+    Sources that are given the very same mapping of aggregates share one join.
+    """
+
+    aggregates: Mapping[str, Column | str]
+    _: KW_ONLY
+    tile: Tile = Tile()
+
+    def __post_init__(self):
+        if self.events.received:
+            raise ConfigurationError("Arrival times apply only to the last visit before a date")
+        if ANCHOR in map(str.lower, self.events.table.columns):
+            raise ConfigurationError(f"Rename the events' column {ANCHOR!r}; that name is taken")
+        if not self.aggregates:
+            raise ConfigurationError(f"The source {self.name!r} has no aggregates")
+        readable = self.events.table.withColumn(ANCHOR, anchor_values(TimeWindow(), "date"))
+        self._columns, used = {}, set()
+        for name, given in self.aggregates.items():
+            if not isinstance(given, Column | str):
+                raise ConfigurationError(f"The aggregate {name!r} is neither a column nor SQL")
+            try:
+                self._columns[name] = F.expr(given) if isinstance(given, str) else given
+                used.update(map(str.lower, aggregated_columns(readable, self._columns[name])))
+            except AnalysisException as refusal:
+                reason = refusal.getMessage()
+                raise ConfigurationError(f"The aggregate {name!r} is unusable: {reason}") from None
+        self._used = [name for name in self.events.table.columns if name.lower() in used]
+
+    @property
+    def family(self) -> Hashable:
+        return WindowSource, self.events, id(self.aggregates), self.tile
+
+    @classmethod
+    def _attach(
+        cls, dataset: DataFrame, requests: DataFrame, events: Events, sources: Mapping[str, Self]
+    ) -> DataFrame:
+        shared, kind = next(iter(sources.values())), _common_kind(dataset, events, sources)
+        by_slot = {slot: source.window for slot, source in sources.items()}
+        windows = DistinctWindows(requests, events.entity, by_slot, kind)
+        rows = events.dated_rows(shared._used, kind, requests)
+        pairs = interval_join(windows.sides, rows, events.entity, shared.tile)
+        answer = F.struct(*(value.alias(name) for name, value in shared._columns.items()))
+        by_window = pairs.withColumn(ANCHOR, F.col(WINDOW)[ANCHOR]).groupBy(windows.keys)
+        answered = by_window.agg(answer.alias(ANSWER))
+        return windows.attach(dataset, answered, dict.fromkeys(sources, F.col(ANSWER)))
+
+
+def _common_kind(dataset: DataFrame, events: Events, sources: Mapping[str, _TimedSource]) -> str:
+    """The SQL type in which the events are compared with the anchors of all the sources."""
+    anchors = [(dataset, name) for one in sources.values() for name in one.window.anchors]
+    return time_kind((events.table, events.date), *anchors) if anchors else "date"

@@ -1,6 +1,7 @@
 """What Spark really ran during a block, from an event log of its own: every plan and shuffle."""
 
 import json
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,6 +21,10 @@ class Recording:
     plans: dict[int, dict] = field(default_factory=dict)
     shuffled_rows: int = 0
     most_rows_in_a_task: int = 0
+    most_memory_in_a_task: int = 0
+    rows_read: int = 0
+    bytes_to_driver: int = 0
+    counts_by_task: list[dict[int, int]] = field(default_factory=list)
 
     def nodes(self) -> Iterator[dict]:
         """Every operator of every plan."""
@@ -32,6 +37,21 @@ class Recording:
         """How often files at a path were read."""
         return sum(path in node["metadata"].get("Location", "") for node in self.nodes())
 
+    def rows_by_task(self, description: str) -> list[int]:
+        """The rows that each task got from the operators whose description matches a pattern."""
+        chosen = (node for node in self.nodes() if re.search(description, node["simpleString"]))
+        metrics = {metric["accumulatorId"] for node in chosen for metric in node["metrics"]}
+        return [sum(task[own] for own in metrics & task.keys()) for task in self.counts_by_task]
+
+    def shuffled_scans_of(self, path: str) -> int:
+        """How many scans of files at a path were shuffled, before any join, on their way."""
+
+        def unjoined(node: dict) -> int:
+            own = path in node["metadata"].get("Location", "")
+            return 0 if "Join" in node["nodeName"] else own + sum(map(unjoined, node["children"]))
+
+        return sum(unjoined(node) for node in self.nodes() if node["nodeName"] == "Exchange")
+
     def assert_scalable(self, *, may_broadcast: bool = True) -> None:
         """No operator paired all rows or ran Python row by row, and no broadcast was forced."""
         names = {node["nodeName"] for node in self.nodes()}
@@ -71,3 +91,10 @@ def _note(recorded: Recording, event: dict) -> None:
         recorded.shuffled_rows += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
         received = metrics["Shuffle Read Metrics"]["Total Records Read"]
         recorded.most_rows_in_a_task = max(recorded.most_rows_in_a_task, received)
+        memory = metrics["Peak Execution Memory"]
+        recorded.most_memory_in_a_task = max(recorded.most_memory_in_a_task, memory)
+        recorded.rows_read += metrics["Input Metrics"]["Records Read"]
+        recorded.bytes_to_driver += metrics["Result Size"]
+        updates = event["Task Info"]["Accumulables"]
+        counts = (own for own in updates if own.get("Name") == "number of output rows")
+        recorded.counts_by_task.append({own["ID"]: int(own["Update"]) for own in counts})

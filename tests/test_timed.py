@@ -139,7 +139,8 @@ def test_visits_equal_a_brute_force_search(table, kind, first):
 @pytest.mark.usefixtures("any_size")
 @pytest.mark.parametrize("modes", [["any"], ["between"], list(ANCHORS_BY_MODE)], ids=" ".join)
 @pytest.mark.parametrize("kind", ["date", "timestamp_ntz"])
-def test_period_aggregates_equal_a_brute_force_search(table, modes, kind):
+@pytest.mark.parametrize("sketched", [False, True], ids=["running", "sketched"])
+def test_period_aggregates_equal_a_brute_force_search(table, modes, kind, sketched):
     events, readings, records = random_case(table, kind)
     aggregates = {
         "rows": agg.count(),
@@ -150,9 +151,9 @@ def test_period_aggregates_equal_a_brute_force_search(table, modes, kind):
         "most": agg.maximum("v"),
         "mean": agg.mean("v"),
         "spread": agg.standard_deviation("v"),
-        "kinds": agg.distinct_count("v"),
-        "median": agg.quantiles("v", 0.5),
     }
+    if sketched:
+        aggregates |= {"kinds": agg.distinct_count("v"), "median": agg.quantiles("v", 0.5)}
     sources = [
         PeriodSource(f"{mode}{delay}", readings, window(mode, delay), aggregates)
         for mode in modes
@@ -170,11 +171,12 @@ def test_period_aggregates_equal_a_brute_force_search(table, modes, kind):
                 *(counts if found else [None] * 3),
                 *(of(known) if known else None for of in (sum, min, max, statistics.mean)),
                 statistics.stdev(known) if len(known) > 1 else None,
-                len(set(known)) if found else None,
             ]
-            *figures, median = answer(record, source)
+            figures = answer(record, source)
+            if sketched:
+                assert figures.pop() == ([statistics.median_low(known)] if known else None)
+                assert figures.pop() == (len(set(known)) if found else None)
             assert figures == pytest.approx(expected), source.name
-            assert median == ([statistics.median_low(known)] if known else None)
 
 
 @pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz"])
@@ -216,6 +218,7 @@ def test_sketches_keep_their_bounds_over_very_many_events(spark):
     assert found.kinds == pytest.approx(100_000, rel=0.05)
 
 
+@pytest.mark.usefixtures("any_size")
 def test_the_quantile_job_keeps_its_bounds_on_every_record(spark, small_extract):
     exact = """
         SELECT record_id, coalesce(list(systolic ORDER BY systolic) FILTER (systolic NOTNULL), []),
