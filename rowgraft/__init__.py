@@ -6,6 +6,7 @@ from rowgraft.io.csv_files import read_csv
 from rowgraft.io.databases import Database, DatabaseTable
 from rowgraft.io.formats import Csv
 from rowgraft.io.store import Store
+from rowgraft.loaders.audit import audit_store
 from rowgraft.loaders.compile_all import compile_sources
 from rowgraft.operators.conform import infer_types
 from rowgraft.operators.time_window import TimeWindow
@@ -45,6 +46,7 @@ __all__ = [
     "TimeWindow",
     "VisitSource",
     "WindowSource",
+    "audit_store",
     "compile_sources",
     "csv_source",
     "database_crosswalk",

@@ -14,6 +14,7 @@ from rowgraft.errors import RowgraftError
 from rowgraft.io.location import Location
 from rowgraft.io.store import Store
 from rowgraft.io.tables import require_writable, save_output
+from rowgraft.loaders.audit import audit_store
 from rowgraft.loaders.compile_all import LOAD_JOBS, NAMESPACES, compile_sources
 from rowgraft.loaders.police import OUTCOMES, STREET
 from rowgraft.loaders.refresh import YearlyTotals
@@ -61,6 +62,10 @@ def _load(options: argparse.Namespace) -> None:
     _show_tables(store.row_counts(NAMESPACES))
 
 
+def _audit(options: argparse.Namespace) -> None:
+    _show_tables(audit_store(Store(build_session(), options.store)))
+
+
 def _refresh(options: argparse.Namespace) -> None:
     totals = YearlyTotals(build_session(), options.totals, options.measure)
     print(f"Took in {totals.merge_folder(options.input, REFRESHED[options.measure])} new files")
@@ -94,8 +99,8 @@ def _run_job(options: argparse.Namespace) -> None:
     print(f"{folder / 'result'} holds {saved.count()} rows")
 
 
-def _show_tables(row_counts: DataFrame) -> None:
-    row_counts.orderBy("namespace", "table_name").show(TABLES_SHOWN, truncate=False)
+def _show_tables(per_table: DataFrame) -> None:
+    per_table.orderBy("namespace", "table_name").show(TABLES_SHOWN, truncate=False)
 
 
 def _json_file(path: str) -> dict:
@@ -121,6 +126,10 @@ def _parser() -> argparse.ArgumentParser:
     single.add_argument("--store", required=True, help="the folder to keep the tables in")
     single.set_defaults(command=_load)
 
+    audit = commands.add_parser("audit", help="check a store, and compare its sources' areas")
+    audit.add_argument("--store", required=True, help="the folder that holds the tables")
+    audit.set_defaults(command=_audit)
+
     refresh = commands.add_parser("refresh", help="add new police files to saved yearly totals")
     refresh.add_argument("measure", choices=REFRESHED)
     refresh.add_argument("input", help="the folder of all police files, old and new")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
 from functools import cached_property
 from typing import Self
@@ -19,6 +20,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
 
 
+def _visible_names(entries: Iterable) -> list[str]:
+    names = (entry.getPath().getName() for entry in entries)
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
 class Location:
     """A file or folder, reached through the Hadoop file system of a session."""
 
@@ -73,11 +79,11 @@ class Location:
 
     def children(self) -> list[str]:
         """The sorted names in the folder, except those that Spark treats as hidden."""
-        if not self.exists():
-            return []
-        entries = self._file_system.listStatus(self._hadoop_path)
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return _visible_names(self._entries())
+
+    def folders(self) -> list[str]:
+        """Those of the :meth:`children` that are folders."""
+        return _visible_names(entry for entry in self._entries() if entry.isDirectory())
 
     def read_text(self) -> str:
         """The content of a small file of metadata."""
@@ -101,6 +107,12 @@ class Location:
         """Write a small file of metadata."""
         self.write_bytes(text.encode())
 
+    def commit_text(self, text: str) -> None:
+        """Write a small new file so that it appears whole or not at all."""
+        incoming = self.parent / f".{self.name}.incoming-{uuid.uuid4().hex}"
+        incoming.write_text(text)
+        incoming.move_to(self)
+
     def write_bytes(self, content: bytes) -> None:
         """Write a small binary file."""
         with closing(self._file_system.create(self._hadoop_path)) as file:
@@ -121,6 +133,9 @@ class Location:
         if self.exists():
             self.move_to(self.parent / f".{self.name}.set-aside-{uuid.uuid4().hex}")
 
+    def _entries(self) -> Iterable:
+        return self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -1,19 +1,43 @@
-"""A folder of Parquet tables in namespaces: ``compiled.income`` is ``<root>/compiled/income``."""
+"""A folder of Parquet tables in namespaces: ``compiled.income`` is ``<root>/compiled/income``.
+
+A store knows what it should hold. Each table is entered in ``<root>/_manifest`` before it is
+written, so one that a stopped load never reached, or that has gone since, is missed by name. Tables
+with keys are :mod:`rowgraft.io.keyed_tables`, which record these and whether they are unique.
+"""
 
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowgraft.errors import InputError, OutputError
-from rowgraft.functions.names import quoted
+from rowgraft.functions.names import Names, quoted
+from rowgraft.io.keyed_tables import KeyedTable, Layout
 from rowgraft.io.location import Location, PathLike
 from rowgraft.io.tables import is_finished, literal_table, read_folders, write_once
 from rowgraft.operators.combine import union_by_name
 from rowgraft.session import run_together
 
+MANIFEST = "_manifest"
+
+
+class Recipe(NamedTuple):
+    """How to ``make`` a table. One with ``keys`` is laid out by them, in so many ``buckets``."""
+
+    make: Callable[[], DataFrame]
+    keys: Names = ()
+    buckets: int | None = None
+
+
+class Entry(NamedTuple):
+    """What a store knows of a table that it should hold. Only a keyed one has a ``layout``."""
+
+    finished: bool
+    layout: Layout | None
+
 
 class Store:
     """Tables that are written once and then read by name.
@@ -32,48 +56,78 @@ class Store:
         """Create a namespace unless it exists."""
         (self.root / namespace).make_folder()
 
+    def expect(self, names: Iterable[str]) -> None:
+        """Enter tables in the manifest. Each has a file of its own, so loads may run side by side."""
+        manifest = self.root / MANIFEST
+        new = set(names).difference(manifest.children())
+        run_together(self.spark, [partial((manifest / name).write_text, "") for name in new])
+
+    def expected(self, namespace: str | None = None) -> list[str]:
+        """The sorted full names of the tables in the manifest, and of any others that were begun."""
+        spaces = self.root.children() if namespace is None else [namespace]
+        begun = {f"{space}.{table}" for space in spaces for table in (self.root / space).folders()}
+        return sorted(begun.union(in_namespace((self.root / MANIFEST).children(), namespace)))
+
+    def manifest(self) -> dict[str, Entry]:
+        """The state of every table that the store should hold."""
+
+        def entry(name: str) -> Entry:
+            table = KeyedTable.open(self._folder(name)) if (finished := self.holds(name)) else None
+            return Entry(finished, table and table.layout)
+
+        return {name: entry(name) for name in self.expected()}
+
+    def require(self, names: Iterable[str]) -> None:
+        """Fail with all of the tables that are absent or unfinished."""
+        if lacking := [name for name in names if not self.holds(name)]:
+            raise InputError(f"The store {self.root} has no finished table {', '.join(lacking)}")
+
     def holds(self, name: str) -> bool:
         """Whether the table has been written to the end."""
         return is_finished(self._folder(name))
 
     def tables(self, namespace: str) -> list[str]:
         """The sorted names of the finished tables in a namespace."""
-        names = (self.root / namespace).children()
-        return [table for table in names if self.holds(f"{namespace}.{table}")]
+        return [name.split(".", 1)[1] for name in self.expected(namespace) if self.holds(name)]
 
     def read(self, name: str) -> DataFrame:
         """Read a finished table."""
-        if not self.holds(name):
-            raise InputError(f"The store {self.root} has no finished table {name}")
+        self.require([name])
         return read_folders([self._folder(name)], self._schemas.get(name))
 
-    def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a new table and return it as read back."""
-        write_once(rows, self._folder(name))
-        self._schemas[name] = rows.schema
+    def open(self, name: str) -> KeyedTable | DataFrame:
+        """A finished table for a source or crosswalk: with its layout, if it was saved with keys."""
+        self.require([name])
+        return KeyedTable.open(self._folder(name)) or self.read(name)
+
+    def save(
+        self, name: str, rows: DataFrame, keys: Names = (), buckets: int | None = None
+    ) -> DataFrame:
+        """Write a new table, laid out by its ``keys`` if it has any, and return it as read back."""
+        self.expect([name])
+        self._write(name, Recipe(lambda: rows, keys, buckets))
         return self.read(name)
 
-    def build(
-        self, recipes: Mapping[str, Callable[[], DataFrame]], *, independent: bool = False
-    ) -> None:
+    def build(self, recipes: Mapping[str, Recipe], *, independent: bool = False) -> None:
         """Make several tables, after checking that none is in the way.
 
         They are made in order, so that a recipe can read the tables before it, or all at once if
-        they are ``independent``.
+        they are ``independent``. If the first recipe refuses its input, the store is untouched.
         """
         finished = [name for name in recipes if self.holds(name)]
         if finished and not self.resume:
             raise OutputError(f"These tables already exist in {self.root}: {finished}")
-
-        def make(name: str) -> None:
-            self.save(name, recipes[name]())
-
-        pending = [name for name in recipes if name not in finished]
+        pending = {name: recipe for name, recipe in recipes.items() if name not in finished}
+        if first := next(iter(pending), None):
+            rows = pending[first].make()
+            pending[first] = pending[first]._replace(make=lambda: rows)
+        self.expect(recipes)
+        writes = [partial(self._write, name, recipe) for name, recipe in pending.items()]
         if independent:
-            run_together(self.spark, [partial(make, name) for name in pending])
+            run_together(self.spark, writes)
         else:
-            for name in pending:
-                make(name)
+            for write in writes:
+                write()
 
     def row_counts(self, namespaces: Iterable[str]) -> DataFrame:
         """``namespace``, ``table_name`` and ``row_count`` of every finished table, as read back."""
@@ -84,7 +138,7 @@ class Store:
             "namespace string, table_name string, row_count bigint",
         )
         ones = [
-            read_folders([self.root / space / table], StructType())
+            read_folders([self._folder(f"{space}.{table}")], StructType())
             .select(F.lit(space), F.lit(table), F.lit(1))
             .toDF(*zeros.columns)
             for space, table in names
@@ -94,14 +148,30 @@ class Store:
 
     def register(self) -> None:
         """Add the finished tables that the session's catalog lacks, for use in SQL sources."""
-        for namespace in self.root.children():
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)}")
-            for table in self.tables(namespace):
-                name = f"{quoted(namespace)}.{quoted(table)}"
-                if not self.spark.catalog.tableExists(name):
-                    folder = self.root / namespace / table
-                    self.spark.catalog.createTable(name, folder.uri, "parquet")
+        for name in filter(self.holds, self.expected()):
+            namespace, table = map(quoted, name.split(".", 1))
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+            if not self.spark.catalog.tableExists(known := f"{namespace}.{table}"):
+                self.spark.catalog.createTable(known, self._folder(name).uri, "parquet")
+
+    def _write(self, name: str, recipe: Recipe) -> None:
+        rows = recipe.make()
+        if recipe.keys:
+            KeyedTable.write(rows, self._folder(name), recipe.keys, recipe.buckets)
+        else:
+            write_once(rows, self._folder(name))
+        self._schemas[name] = rows.schema
 
     def _folder(self, name: str) -> Location:
-        namespace, table = name.split(".", 1)
-        return self.root / namespace / table
+        return table_folder(self.root, name)
+
+
+def table_folder(root: Location, name: str) -> Location:
+    """Where a table lies below the root of a store."""
+    namespace, table = name.split(".", 1)
+    return root / namespace / table
+
+
+def in_namespace(names: Iterable[str], namespace: str | None) -> list[str]:
+    """Those of some full names that are in a namespace, or all if none is given."""
+    return [name for name in names if namespace in (None, name.split(".", 1)[0])]

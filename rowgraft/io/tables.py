@@ -21,12 +21,17 @@ def is_finished(folder: Location) -> bool:
     return (folder / FINISHED_MARKER).exists()
 
 
-def write_once(rows: DataFrame, folder: Location, file_format: FileFormat = PARQUET) -> OwnFolder:
-    """Write a folder that is not finished yet, setting aside what a stopped attempt left in it."""
+def claim_folder(folder: Location) -> OwnFolder:
+    """Free a folder that is not finished yet, setting aside what a stopped attempt left in it."""
     if is_finished(folder):
         raise OutputError(f"The table {folder} already exists")
     folder.set_aside()
-    written = OwnFolder(folder)
+    return OwnFolder(folder)
+
+
+def write_once(rows: DataFrame, folder: Location, file_format: FileFormat = PARQUET) -> OwnFolder:
+    """Write a folder that is not finished yet."""
+    written = claim_folder(folder)
     writer = rows.write.format(file_format.name).options(**file_format.write_options())
     writer.option(MARKER_OPTION, True).save(written.path)
     return written

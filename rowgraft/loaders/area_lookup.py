@@ -7,7 +7,7 @@ from rowgraft.functions.names import require_columns
 from rowgraft.functions.postal import compact_code
 from rowgraft.io.csv_files import find_csv_files, stack_csv_files
 from rowgraft.io.location import PathLike
-from rowgraft.io.store import Store
+from rowgraft.io.store import Recipe, Store
 
 LOOKUP_TABLE = "public.area_lookup11"
 
@@ -39,5 +39,5 @@ def load_area_lookup(store: Store, path: PathLike) -> DataFrame:
         files = find_csv_files(store.spark, path)
         return conform_area_lookup(stack_csv_files(store.spark, files, {"FID": "bigint"}.get))
 
-    store.build({LOOKUP_TABLE: lookup})
+    store.build({LOOKUP_TABLE: Recipe(lookup, "pc")})
     return store.read(LOOKUP_TABLE)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from rowgraft.errors import InputError
 from rowgraft.functions.labels import census_initialism
-from rowgraft.io.csv_files import CsvFile, find_csv_files, stack_csv_files
-from rowgraft.io.location import PathLike
-from rowgraft.io.store import Store
+from rowgraft.io.csv_files import find_csv_files, stack_csv_files
+from rowgraft.io.keyed_tables import buckets_for
+from rowgraft.io.location import Location, PathLike
+from rowgraft.io.store import Recipe, Store
 from rowgraft.operators.headers import NamingRule, accepted_names, data_dictionary, header_table
 
 CENSUS_NAMESPACE = "census2011"
@@ -27,7 +28,8 @@ _DROPPED_HEADERS = (KEY_COPY_HEADER, *FILLER_HEADERS)
 def load_census(store: Store, folder: PathLike) -> dict[str, DataFrame]:
     """Load each CSV file in a folder as a table of the same name, and save the dictionary.
 
-    The headers of all files are checked before any table is written.
+    The headers of all files are checked before any table is written. All tables get the same
+    buckets, so that they can be put side by side without a shuffle.
     """
     found = find_csv_files(store.spark, folder, _is_census_file)
     files = {file.relative_path.removesuffix(".csv"): file for file in found}
@@ -40,15 +42,16 @@ def load_census(store: Store, folder: PathLike) -> dict[str, DataFrame]:
     dictionary = data_dictionary(headers, CENSUS_RULE)
     names = accepted_names(dictionary)
 
-    def census_table(file: CsvFile, short_names: list[str]) -> DataFrame:
-        published = stack_csv_files(store.spark, [file], _declared_type)
-        return published.drop(*_DROPPED_HEADERS).toDF(*short_names)
+    def census_table(table: str) -> DataFrame:
+        published = stack_csv_files(store.spark, [files[table]], _declared_type)
+        return published.drop(*_DROPPED_HEADERS).toDF(*names[table])
 
+    buckets = buckets_for(store.spark, Location(store.spark, folder).size())
     recipes = {
-        f"{CENSUS_NAMESPACE}.{table}": partial(census_table, file, names[table])
-        for table, file in files.items()
+        f"{CENSUS_NAMESPACE}.{table}": Recipe(partial(census_table, table), "oa", buckets)
+        for table in files
     }
-    store.build({**recipes, CENSUS_DICTIONARY: lambda: dictionary}, independent=True)
+    store.build({**recipes, CENSUS_DICTIONARY: Recipe(lambda: dictionary)}, independent=True)
     return {table: store.read(f"{CENSUS_NAMESPACE}.{table}") for table in files}
 
 

@@ -7,17 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowgraft.io.location import Location, PathLike
 from rowgraft.io.store import Store
-from rowgraft.loaders.area_lookup import load_area_lookup
-from rowgraft.loaders.census import CENSUS_NAMESPACE, load_census
-from rowgraft.loaders.deprivation import load_deprivation
-from rowgraft.loaders.income import load_income
-from rowgraft.loaders.police import OUTCOMES, STOP_AND_SEARCH, STREET, load_police_files
+from rowgraft.loaders.area_lookup import LOOKUP_TABLE, load_area_lookup
+from rowgraft.loaders.census import CENSUS_DICTIONARY, CENSUS_NAMESPACE, load_census
+from rowgraft.loaders.deprivation import DEPRIVATION_DICTIONARY, DEPRIVATION_TABLE, load_deprivation
+from rowgraft.loaders.income import INCOME_TABLE, load_income
+from rowgraft.loaders.police import FAMILIES, OUTCOMES, STOP_AND_SEARCH, STREET, load_police_files
 from rowgraft.session import run_together
 
 logger = logging.getLogger(__name__)
 
 NAMESPACES = ("public", CENSUS_NAMESPACE, "raw", "compiled")
 
+# The tables of every whole store. The census load adds one more for each of its files.
+FIXED_TABLES = (
+    LOOKUP_TABLE,
+    INCOME_TABLE,
+    DEPRIVATION_TABLE,
+    DEPRIVATION_DICTIONARY,
+    CENSUS_DICTIONARY,
+    *(name for family in FAMILIES for name in (family.raw_table, family.yearly_table) if name),
+)
+
 # Each load job, and where its input lies in the folder of downloads.
 LOAD_JOBS = {
     "income": (load_income, "income"),
@@ -43,6 +53,7 @@ def compile_sources(
         folder = Location(spark, downloads).require()
         for namespace in NAMESPACES:
             store.create_namespace(namespace)
+        store.expect(FIXED_TABLES)
         loads = [partial(job, store, folder / path) for job, path in LOAD_JOBS.values()]
         run_together(spark, loads)
     else:

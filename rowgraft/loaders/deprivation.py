@@ -8,7 +8,7 @@ from rowgraft.functions.labels import plain_initialism
 from rowgraft.functions.names import require_columns
 from rowgraft.io.csv_files import find_csv_files, stack_csv_files
 from rowgraft.io.location import PathLike
-from rowgraft.io.store import Store
+from rowgraft.io.store import Recipe, Store
 from rowgraft.operators.conform import conform
 from rowgraft.operators.headers import NamingRule, accepted_names, data_dictionary, header_table
 
@@ -43,7 +43,8 @@ def load_deprivation(store: Store, path: PathLike) -> DataFrame:
         dictionary = data_dictionary(headers, DEPRIVATION_RULE)
         return kept.toDF(*accepted_names(dictionary)[DEPRIVATION_NAME]), dictionary
 
-    store.build({DEPRIVATION_TABLE: lambda: named()[0], DEPRIVATION_DICTIONARY: lambda: named()[1]})
+    measures, dictionary = Recipe(lambda: named()[0], "lsoa"), Recipe(lambda: named()[1])
+    store.build({DEPRIVATION_TABLE: measures, DEPRIVATION_DICTIONARY: dictionary})
     return store.read(DEPRIVATION_TABLE)
 
 

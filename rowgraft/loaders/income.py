@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from rowgraft.io.csv_files import read_titled_csv
 from rowgraft.io.formats import Csv
 from rowgraft.io.location import Location, PathLike
-from rowgraft.io.store import Store
+from rowgraft.io.store import Recipe, Store
 from rowgraft.operators.combine import outer_merge
 from rowgraft.operators.conform import conform, name_by_position
 from rowgraft.session import run_together
@@ -71,5 +71,5 @@ def load_income(store: Store, folder: PathLike) -> DataFrame:
         tables = run_together(store.spark, reads)
         return compile_income(dict(zip(INCOME_FILES, tables, strict=True)))
 
-    store.build({INCOME_TABLE: income})
+    store.build({INCOME_TABLE: Recipe(income, "msoa")})
     return store.read(INCOME_TABLE)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowgraft.io.csv_files import CsvFile, count_records, find_csv_files, stack_csv_files
 from rowgraft.io.location import PathLike
-from rowgraft.io.store import Store
+from rowgraft.io.store import Recipe, Store
 from rowgraft.io.tables import literal_table
 from rowgraft.operators.conform import conform
 from rowgraft.operators.pivot import dated_incidents, yearly_pivot
@@ -132,8 +132,11 @@ def load_police_files(store: Store, root: PathLike, family: PoliceFamily) -> Dat
         files = find_csv_files(store.spark, root, family.owns)
         return read_police_files(store.spark, files, family)
 
-    recipes = {family.raw_table: raw}
+    def yearly() -> DataFrame:
+        return compile_yearly(store.read(family.raw_table), family)
+
+    recipes = {family.raw_table: Recipe(raw)}
     if family.yearly_table:
-        recipes[family.yearly_table] = lambda: compile_yearly(store.read(family.raw_table), family)
+        recipes[family.yearly_table] = Recipe(yearly, "lsoa")
     store.build(recipes)
     return store.read(family.yearly_table or family.raw_table)

@@ -6,26 +6,33 @@ from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from rowgraft.functions.keys import has_key, require_matching_types
 from rowgraft.functions.names import Names, all_quoted, as_names, column
-from rowgraft.io.scratch import materialize, materialize_by_key, materialize_for_session
+from rowgraft.io.keyed_tables import KeyedRows, KeyedTable, typed_keys
+from rowgraft.io.scratch import materialize, materialize_for_session
 from rowgraft.operators.sizes import are_few, fits_broadcast
-from rowgraft.operators.skew import over_all_tasks, salt_hot_keys
+from rowgraft.operators.skew import SALT, HotKeys, over_all_tasks, salt_hot_keys
+from rowgraft.session import shuffle_partitions
+
+_ASKED, _HELD, _HOME = "_asked", "_held", "_home"
 
 
 @dataclass(eq=False)
 class Lookup:
     """A table with at most one row for each value of its ``keys``.
 
-    With ``reuse``, a large table is written in buckets once. For each dataset, only the rows that
-    it asks for are then shuffled.
+    If it is ``stored`` by these keys and too large to broadcast, a dataset with few keys reads only
+    their pages, and one with many is brought to the table's buckets. With ``reuse``, any other
+    large table is first stored in that way, once for all datasets.
     """
 
     table: DataFrame
     keys: tuple[str, ...]
     reuse: bool = False
+    stored: KeyedRows | None = None
     _extended: dict[tuple, Self] = field(default_factory=dict, init=False, repr=False)
 
     @property
@@ -38,8 +45,18 @@ class Lookup:
     ) -> DataFrame:
         """Left-join the table; see :func:`lookup_join`."""
         table, requests = self.table, dataset if requests is None else requests
-        if self.reuse and not fits_broadcast(table):
-            table = requested_buckets(self._buckets, requests, self.keys)
+        if (self.stored or self.reuse) and not fits_broadcast(table):
+            require_matching_types(table, requests, self.keys)
+            stored = self.stored or self._copy
+            if (part := stored.part_for(requests)) is not None:
+                table = materialize(requested_buckets(part, requests, self.keys))
+            elif self.reuse:
+                table = requested_buckets(stored.rows, requests, self.keys)
+            elif _can_host(stored, dataset):
+                return _join_in_place(dataset, stored, requests)
+            elif (stored.common_buckets or 1) > 1:
+                # Spark would otherwise press the dataset into the table's few buckets.
+                table = over_all_tasks(table, self.keys)
         return lookup_join(dataset, table, self.keys, requests=requests, widens=widens)
 
     def extended_by(self, dependants: Sequence[Self]) -> Self:
@@ -52,8 +69,8 @@ class Lookup:
         return self._extended[tuple(dependants)]
 
     @cached_property
-    def _buckets(self) -> DataFrame:
-        return materialize_by_key(self.table, self.keys)
+    def _copy(self) -> KeyedTable:
+        return KeyedTable.for_session(self.table, self.keys)
 
 
 def lookup_join(
@@ -91,9 +108,9 @@ def join_chain(
 
     Joined one by one, each large table would shuffle the dataset again. Those that hang on one
     another are therefore joined among themselves first, and the dataset is shuffled once for all.
-    A dataset of few rows is written out after each large table instead. Its keys are then known
-    to be few, and pick the rows of the next table out of a plain scan. ``requests``, if given, have
-    the keys of all lookups.
+    A dataset of few rows, or a batch that asks a stored table, is written out after each large
+    table instead. Its keys then pick the rows of the next. ``requests``, if given, have the keys of
+    all lookups.
     """
     is_short = are_few(dataset)
     waiting = list(lookups)
@@ -101,7 +118,7 @@ def join_chain(
         first, *waiting = waiting
         if fits_broadcast(first.table):
             dataset = first.attach(dataset)
-        elif is_short:
+        elif is_short or (first.reuse and first.stored):
             dataset = materialize(first.attach(dataset))
         else:
             dependants, waiting = _split_dependants(first, waiting)
@@ -121,8 +138,14 @@ def narrowed(table: DataFrame, requests: DataFrame, keys: Names) -> DataFrame:
 def requested_buckets(buckets: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The requested rows of a table that is in buckets by its keys. Only the keys travel."""
     require_matching_types(buckets, requests, keys)
-    typed = (column(key).try_cast(buckets.schema[key].dataType).alias(key) for key in keys)
-    return buckets.join(requests.select(*typed).distinct(), list(keys), "left_semi")
+    wanted = typed_keys(requests, buckets.schema, keys).distinct()
+    return buckets.join(wanted, list(keys), "left_semi")
+
+
+def requested_part(stored: KeyedRows, requests: DataFrame) -> DataFrame:
+    """The requested rows of stored tables, from as few of their files and pages as can be."""
+    part = stored.part_for(requests)
+    return requested_buckets(stored.rows if part is None else part, requests, stored.keys)
 
 
 def distinct_keys(dataset: DataFrame, keys: Names, *, drop_empty: bool = False) -> DataFrame:
@@ -140,6 +163,47 @@ def requested_rows(table: DataFrame, requests: DataFrame, keys: Names) -> DataFr
     return lookup_join(table, distinct_keys(requests, keys), keys, "left_semi")
 
 
+def _can_host(stored: KeyedRows, dataset: DataFrame) -> bool:
+    """Whether the buckets give the dataset enough tasks, and it can be dealt out to them."""
+    kinds = [stored.rows.schema[key].dataType for key in stored.keys]
+    return (
+        (stored.common_buckets or 0) >= max(shuffle_partitions(dataset.sparkSession), 2)
+        and kinds == [dataset.schema[key].dataType for key in stored.keys]
+        and isinstance(kinds[0], StringType | IntegerType | LongType)
+    )
+
+
+def _join_in_place(dataset: DataFrame, stored: KeyedRows, requests: DataFrame) -> DataFrame:
+    """Left-join stored rows without shuffling them, and still spread the hot keys.
+
+    A salt in the join key would move the whole table. The records of a hot key instead travel under
+    stand-ins for its first column, which lead to other buckets, and a copy of its row waits there.
+    """
+    table, keys = stored.rows, list(stored.keys)
+    chosen = all_quoted([*dataset.columns, *(name for name in table.columns if name not in keys)])
+    hot = HotKeys(dataset, table, keys, requests)
+    if not hot:
+        return dataset.join(table, keys, "left").selectExpr(*chosen)
+
+    part = stored.part_for(hot.among(requests))
+    hot_rows = materialize(hot.among(table if part is None else part))
+    records, copies, _ = hot.salted(dataset, hot_rows)
+    identity = F.struct(*map(column, keys), SALT)
+    stand_in = F.hash(identity).cast(table.schema[keys[0]].dataType)
+    away = copies.where(F.col(SALT) > 0).withColumns({_HELD: identity, keys[0]: stand_in})
+    at_home = table.withColumn(SALT, F.lit(0)).withColumn(_HELD, identity)
+    hosts = at_home.unionByName(away.repartition(stored.common_buckets, *map(column, keys)))
+
+    home = F.when(F.col(SALT) > 0, stand_in).otherwise(column(keys[0]))
+    places = {key: f"{_HELD}_{place}" for place, key in enumerate(keys)}
+    meetings = [column(_HOME if key == keys[0] else key) == F.col(places[key]) for key in keys]
+    # A stand-in may equal a real key. Unlike an equality, this test is not made a shuffle key.
+    is_meant = (F.col(_ASKED) <= F.col(_HELD)) & (F.col(_ASKED) >= F.col(_HELD))
+    travelling = records.withColumns({_ASKED: identity, _HOME: home}).drop(SALT)
+    joined = travelling.join(hosts.withColumnsRenamed(places), [*meetings, is_meant], "left")
+    return joined.selectExpr(*chosen)
+
+
 def _split_dependants(first: Lookup, later: Sequence[Lookup]) -> tuple[list[Lookup], list[Lookup]]:
     """The large lookups that get all their keys from ``first`` or each other, and the rest."""
     supplied = first.added

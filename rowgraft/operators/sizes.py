@@ -18,12 +18,12 @@ SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark will join the table without shuffling the other side."""
-    return _estimated_bytes(table) <= _threshold(table)
+    return _estimated_bytes(table) <= broadcast_threshold(table.sparkSession)
 
 
 def are_few(rows: DataFrame) -> bool:
     """Whether there are so few rows that no key among them could hold up a task."""
-    return _estimated_bytes(rows) * COMPRESSION_MARGIN <= _threshold(rows)
+    return _estimated_bytes(rows) * COMPRESSION_MARGIN <= broadcast_threshold(rows.sparkSession)
 
 
 def tasks_for_growth(dataset: DataFrame, added_columns: int) -> int | None:
@@ -42,9 +42,17 @@ def largest_split_bytes(spark: SparkSession) -> int:
     return spark._jconf.filesMaxPartitionBytes()
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The most bytes that Spark will broadcast."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
 
+def input_bytes(rows: DataFrame) -> int | None:
+    """The size of all that the rows are made from, unless Spark cannot tell that of some input."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
+    return size if size < rows.sparkSession._jconf.defaultSizeInBytes() else None
 
-def _threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

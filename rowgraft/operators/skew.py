@@ -1,7 +1,7 @@
 """Keeping one catch-all key from sending a large share of a dataset to a single task."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -70,36 +70,54 @@ def records_in_row(requests: DataFrame) -> Column:
     return F.col(RECORDS) if RECORDS in requests.columns else F.lit(1)
 
 
+class HotKeys:
+    """The keys whose records would overfill a task, be it the null key. False if there are none.
+
+    ``requests`` has the dataset's keys and is cheaper to scan.
+    """
+
+    def __init__(
+        self, dataset: DataFrame, table: DataFrame, keys: Sequence[str], requests: DataFrame
+    ):
+        self._keys, self._by_salts = list(keys), {}
+        wanted = requests.select(all_quoted(keys))
+        if not are_few(dataset if RECORDS in requests.columns else wanted):
+            common = wanted.union(table.select(all_quoted(keys))).schema
+            self._fingerprint = F.xxhash64(*(column(key.name).cast(key.dataType) for key in common))
+            self._by_salts = _hot_keys_by_salts(requests, self._fingerprint)
+
+    def __bool__(self) -> bool:
+        return bool(self._by_salts)
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return self._salted(rows, lambda salts: salts).where(F.col(SALT) > 1).drop(SALT)
+
+    def salted(self, dataset: DataFrame, table: DataFrame) -> Salted:
+        """Deal out the records of each key over its salts, and copy its few table rows to each."""
+        if not self:
+            return Salted(dataset, table, self._keys)
+        return Salted(
+            self._salted(dataset, lambda salts: F.pmod(_scatter(dataset, self._keys), salts)),
+            self._salted(table, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1))),
+            [*self._keys, SALT],
+        )
+
+    def _salted(self, rows: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+        cases = " ".join(
+            f"WHEN {_FINGERPRINT} IN ({', '.join(f'{key}L' for key in fingerprints)}) THEN {count}"
+            for count, fingerprints in self._by_salts.items()
+        )
+        salt = choose(F.expr(f"CASE {cases} ELSE 1 END"))
+        marked = rows.withColumn(_FINGERPRINT, self._fingerprint)
+        return marked.withColumn(SALT, salt).drop(_FINGERPRINT)
+
+
 def salt_hot_keys(
     dataset: DataFrame, table: DataFrame, keys: Sequence[str], requests: DataFrame
 ) -> Salted:
-    """Prepare a shuffle in which every dataset row must meet the ``table`` rows of its key.
-
-    The rows of a key that would overfill a task, be it the null key, are dealt out over several
-    salts, and its few ``table`` rows are copied to each. ``requests`` has the dataset's keys and
-    is cheaper to scan.
-    """
-    wanted = requests.select(all_quoted(keys))
-    if are_few(dataset if RECORDS in requests.columns else wanted):
-        return Salted(dataset, table, list(keys))
-    common_types = wanted.union(table.select(all_quoted(keys))).schema
-    fingerprint = F.xxhash64(*(column(key.name).cast(key.dataType) for key in common_types))
-    hot_keys = _hot_keys_by_salts(requests, fingerprint)
-    if not hot_keys:
-        return Salted(dataset, table, list(keys))
-
-    cases = " ".join(
-        f"WHEN {_FINGERPRINT} IN ({', '.join(f'{key}L' for key in fingerprints)}) THEN {count}"
-        for count, fingerprints in hot_keys.items()
-    )
-    salts = F.expr(f"CASE {cases} ELSE 1 END")
-    one_salt = F.pmod(_scatter(dataset, keys), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    return Salted(
-        dataset.withColumn(_FINGERPRINT, fingerprint).withColumn(SALT, one_salt).drop(_FINGERPRINT),
-        table.withColumn(_FINGERPRINT, fingerprint).withColumn(SALT, every_salt).drop(_FINGERPRINT),
-        [*keys, SALT],
-    )
+    """Prepare a shuffle in which every dataset row must meet the ``table`` rows of its key."""
+    return HotKeys(dataset, table, keys, requests).salted(dataset, table)
 
 
 def spread(rows: DataFrame, tasks: int) -> DataFrame:

@@ -1,23 +1,32 @@
 """Ready-made sources of area variables, and the hierarchy that leads to their keys."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from rowgraft.errors import ConfigurationError, InputError
+from rowgraft.functions.names import all_quoted
+from rowgraft.io.keyed_tables import KeyedRows, KeyedTable
 from rowgraft.io.store import Store
 from rowgraft.loaders.area_lookup import AREA_LEVELS, LOOKUP_TABLE
 from rowgraft.loaders.census import CENSUS_NAMESPACE
 from rowgraft.loaders.deprivation import DEPRIVATION_TABLE, MAIN_SCORE
 from rowgraft.loaders.income import INCOME_FILES, INCOME_TABLE, measure_columns
 from rowgraft.loaders.police import OUTCOMES, STREET, PoliceFamily
+from rowgraft.operators.combine import union_by_name
 from rowgraft.session import run_together
 from rowgraft.sources.crosswalk import Crosswalk
 from rowgraft.sources.keyed import TableSource
 
 CENSUS_PREFIX = "Census11_"
+# Up to so many stored tables are put side by side under their own columns.
+FEW_TABLES = 4
+
+Rows = DataFrame | KeyedTable
 
 
 def deprivation_columns(mode: str, main_score: str = MAIN_SCORE) -> dict[str, str] | None:
@@ -69,43 +78,82 @@ class AreaSources(ABC):
         """The group of census sources by ``oa``: the named tables, or all in order of name."""
 
     @abstractmethod
-    def _lookup(self) -> DataFrame: ...
+    def _lookup(self) -> Rows: ...
 
     @abstractmethod
-    def _income(self, measures: Sequence[str]) -> DataFrame: ...
+    def _income(self, measures: Sequence[str]) -> Rows: ...
 
     @abstractmethod
-    def _deprivation(self) -> DataFrame: ...
+    def _deprivation(self) -> Rows: ...
 
     @abstractmethod
-    def _yearly_counts(self, family: PoliceFamily) -> DataFrame: ...
+    def _yearly_counts(self, family: PoliceFamily) -> Rows: ...
 
 
 class StoredAreas(AreaSources):
-    """The sources in a store that the load jobs have filled."""
+    """The sources in a store that the load jobs have filled.
+
+    A table that is absent or unfinished is an error, also among the census tables.
+    """
 
     def __init__(self, store: Store):
         super().__init__(store.spark)
         self.store = store
 
     def census(self, tables: Sequence[str] | None = None) -> list[TableSource]:
-        tables = tables or self.store.tables(CENSUS_NAMESPACE)
+        expected = (name.split(".", 1)[1] for name in self.store.expected(CENSUS_NAMESPACE))
+        tables = tables or sorted(expected, key=lambda table: f"{table}.csv")
         if not tables:
             raise InputError(f"The store {self.store.root} has no census tables")
-        return run_together(self.spark, [partial(self._census_source, table) for table in tables])
-
-    def _census_source(self, table: str) -> TableSource:
-        rows = self.store.read(f"{CENSUS_NAMESPACE}.{table}")
-        return TableSource(CENSUS_PREFIX + table, "oa", rows)
-
-    def _lookup(self) -> DataFrame:
-        return self.store.read(LOOKUP_TABLE)
-
-    def _income(self, measures: Sequence[str]) -> DataFrame:
-        return self.store.read(INCOME_TABLE)
-
-    def _deprivation(self) -> DataFrame:
-        return self.store.read(DEPRIVATION_TABLE)
-
-    def _yearly_counts(self, family: PoliceFamily) -> DataFrame:
-        return self.store.read(family.yearly_table)
+        names = [f"{CENSUS_NAMESPACE}.{table}" for table in tables]
+        self.store.require(names)
+        opened = run_together(self.spark, [partial(self.store.open, name) for name in names])
+        named = {CENSUS_PREFIX + table: rows for table, rows in zip(tables, opened, strict=True)}
+        if len(named) > FEW_TABLES and all(map(_holds_only_measures, opened)):
+            return _cut_from_one_stack(named)
+        return [TableSource(name, "oa", rows) for name, rows in named.items()]
+
+    def _lookup(self) -> Rows:
+        return self.store.open(LOOKUP_TABLE)
+
+    def _income(self, measures: Sequence[str]) -> Rows:
+        return self.store.open(INCOME_TABLE)
+
+    def _deprivation(self) -> Rows:
+        return self.store.open(DEPRIVATION_TABLE)
+
+    def _yearly_counts(self, family: PoliceFamily) -> Rows:
+        return self.store.open(family.yearly_table)
+
+
+def _holds_only_measures(table: Rows) -> bool:
+    kinds = {field.dataType for field in table.schema if field.name != "oa"}
+    return isinstance(table, KeyedTable) and table.keys == ("oa",) and kinds == {DoubleType()}
+
+
+def _cut_from_one_stack(tables: Mapping[str, KeyedTable]) -> list[TableSource]:
+    """Stack the tables with their measures in one array, and cut a source for each from that.
+
+    Stacked under their own columns, every row would have a place for the measures of all tables.
+    """
+    measures = {name: [own for own in tables[name].schema.names if own != "oa"] for name in tables}
+
+    def stack(read: Callable[[KeyedTable], DataFrame]) -> DataFrame:
+        parts = []
+        for number, (name, table) in enumerate(tables.items()):
+            cells = f"array({', '.join(all_quoted(measures[name]))}) AS cells"
+            parts.append(read(table).selectExpr("oa", f"{number} AS table_no", cells))
+        return union_by_name(parts)
+
+    stacked = KeyedRows(tables.values(), stack)
+    return [
+        TableSource(
+            name,
+            "oa",
+            stacked,
+            {measure: ("cells", index) for index, measure in enumerate(measures[name])},
+            where=F.col("table_no") == number,
+            unique=table.layout.unique,
+        )
+        for number, (name, table) in enumerate(tables.items())
+    ]

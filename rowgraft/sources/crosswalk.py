@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from dataclasses import KW_ONLY, dataclass, field, replace
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowgraft.errors import ConfigurationError, DuplicateKeyError
 from rowgraft.functions.keys import has_key
 from rowgraft.functions.names import Names, all_quoted, as_names, column, require_columns
+from rowgraft.io.keyed_tables import KeyedRows, KeyedTable
 from rowgraft.io.scratch import materialize_for_session, new_folder
 from rowgraft.io.tables import save_output
 from rowgraft.operators.checks import example_keys, repeated_keys
@@ -41,20 +42,26 @@ class Crosswalk:
     several different targets stops a run that requests it, unless ``on_conflict`` is
     ``set_aside``: then it gives null at the levels where it is ambiguous. Either way, all such keys
     are saved in the shared folder, and their number and place are logged. With ``reuse``, the
-    crosswalk is laid out for many batches.
+    crosswalk is laid out for many batches. A stored table with a unique key needs neither that nor
+    a scan for conflicts, in steps that start from its key.
     """
 
     name: str
-    table: DataFrame
+    table: DataFrame | KeyedTable
     levels: Sequence[str]
     _: KW_ONLY
     ordered: bool = True
     on_conflict: str = "fail"
     reuse: bool = False
+    stored: KeyedTable | None = field(default=None, repr=False)
     _translations: dict[tuple, _Translation] = field(default_factory=dict, init=False, repr=False)
 
     def __post_init__(self):
         self.levels = as_names(self.levels)
+        if isinstance(self.table, KeyedTable):
+            self.stored, self.table = self.table, self.table.rows
+        elif self.stored and self.stored.rows is not self.table:
+            self.stored = None
         require_columns(self.table, self.levels, f"The crosswalk {self.name!r}")
         if self.on_conflict not in CONFLICT_POLICIES:
             raise ConfigurationError(f"on_conflict must be one of {CONFLICT_POLICIES}")
@@ -118,45 +125,49 @@ class Crosswalk:
                 f"The crosswalk {self.name!r} leads from {origin!r} to "
                 f"{[*self.targets_of(origin)]}, not to {illegal}"
             )
-        keyed = self.table.where(has_key(self.table, [origin]))
-        return keyed.select(all_quoted([origin, *targets]))
+        return _keyed(self.table, origin, targets)
 
     def _translation(self, origin: str, targets: tuple[str, ...]) -> _Translation:
         """Worked out on first use, and remembered for later batches."""
         if (origin, targets) not in self._translations:
-            rows = self._rows(origin, targets)
-            is_finest = self.ordered and origin == self.levels[0]
-            if is_finest and repeated_keys(rows, origin).isEmpty():
-                lookup = Lookup(rows, (origin,), self.reuse)
-                self._translations[origin, targets] = _Translation(lookup)
-            else:
-                self._translations[origin, targets] = self._resolve(rows, origin, targets)
+            self._translations[origin, targets] = self._worked_out(origin, targets)
         return self._translations[origin, targets]
 
+    def _worked_out(self, origin: str, targets: tuple[str, ...]) -> _Translation:
+        rows, stored = self._rows(origin, targets), self.stored
+        if stored and stored.keys == (origin,):
+            if stored.layout.unique:
+                step = KeyedRows([stored], lambda read: _keyed(read(stored), origin, targets))
+                return _Translation(Lookup(rows, (origin,), self.reuse, step))
+        elif self.ordered and origin == self.levels[0] and repeated_keys(rows, origin).isEmpty():
+            return _Translation(Lookup(rows, (origin,), self.reuse))
+        return self._resolve(rows, origin, targets)
+
     def _resolve(self, rows: DataFrame, origin: str, targets: Sequence[str]) -> _Translation:
+        """Keys with several targets are counted during the write, then saved and announced."""
         lowest = {target: F.min(column(target)) for target in targets}
         agreed = {target: lowest[target] == F.max(column(target)) for target in targets}
         ambiguous = F.array_compact(F.array(*(F.when(~agreed[own], own) for own in targets)))
-        resolved = materialize_for_session(
-            rows.groupBy(column(origin)).agg(
-                *(F.when(agreed[target], lowest[target]).alias(target) for target in targets),
-                ambiguous.alias(AMBIGUOUS_LEVELS),
-            )
+        per_key = rows.groupBy(column(origin)).agg(
+            *(F.when(agreed[target], lowest[target]).alias(target) for target in targets),
+            ambiguous.alias(AMBIGUOUS_LEVELS),
         )
+        is_conflict, seen = F.size(AMBIGUOUS_LEVELS) > 0, Observation()
+        key = F.when(is_conflict, column(origin))
+        figures = F.count(key).alias("keys"), F.min(key).alias("first"), F.max(key).alias("last")
+        resolved = materialize_for_session(per_key.observe(seen, *figures))
         lookup = Lookup(resolved.drop(AMBIGUOUS_LEVELS), (origin,), self.reuse)
-        conflicts = resolved.select(column(origin), AMBIGUOUS_LEVELS)
-        return _Translation(lookup, self._reported(conflicts.where(F.size(AMBIGUOUS_LEVELS) > 0)))
-
-    def _reported(self, conflicts: DataFrame) -> DataFrame | None:
-        """Save and announce the keys with several targets, if there are any."""
-        origin = conflicts.columns[0]
-        examples = [key for (key,) in example_keys(conflicts, [origin])]
-        if not examples:
-            return None
-        place = new_folder(conflicts.sparkSession, "conflicts") / "keys"
+        if not (found := seen.get)["keys"]:
+            return _Translation(lookup)
+        place = new_folder(rows.sparkSession, "conflicts") / "keys"
+        conflicts = resolved.where(is_conflict).select(column(origin), AMBIGUOUS_LEVELS)
         saved = save_output(conflicts, place)
         logger.warning(
             "In the crosswalk %r, %d %s keys have several targets, such as %s. All are in %s",
-            *(self.name, saved.count(), origin, examples, place),
+            *(self.name, found["keys"], origin, sorted({found["first"], found["last"]}), place),
         )
-        return saved
+        return _Translation(lookup, saved)
+
+
+def _keyed(table: DataFrame, origin: str, targets: Sequence[str]) -> DataFrame:
+    return table.where(has_key(table, [origin])).select(all_quoted([origin, *targets]))

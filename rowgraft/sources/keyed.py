@@ -3,27 +3,32 @@
 import operator
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import KW_ONLY, dataclass, replace
+from dataclasses import KW_ONLY, dataclass, field, replace
 from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import ArrayType, MapType, StructField
 
 from rowgraft.errors import InputError
 from rowgraft.functions.keys import has_key, require_matching_types
 from rowgraft.functions.names import Names, all_quoted, as_names, quoted, require_columns
+from rowgraft.io.keyed_tables import KeyedRows, KeyedTable
 from rowgraft.io.scratch import materialize, materialize_for_session
 from rowgraft.io.tables import literal_table
 from rowgraft.operators.checks import repeated_keys, require_lookup_size, require_unique_keys
 from rowgraft.operators.combine import union_by_name
-from rowgraft.operators.joins import Lookup, distinct_keys, requested_rows
+from rowgraft.operators.joins import Lookup, distinct_keys, requested_part, requested_rows
+from rowgraft.operators.sizes import fits_broadcast
 from rowgraft.sources.base import ANSWER, Source
 
 # Where a table holds a value: in a column, or in an array column at an index counted from 0.
 Cell = str | tuple[str, int]
 
+# A whole list or map may be of any size, so it counts for this many plain columns.
+COLLECTION_WIDTH = 64
+
 
 @dataclass(eq=False)
 class TableSource(Source):
@@ -37,19 +42,28 @@ class TableSource(Source):
     source returns more rows than were requested. ``unique`` says whether no key repeats at all.
     Unless the caller vouches for that, it is found out on first use and kept for later batches.
     With ``reuse``, so is a copy of the source's own rows and columns.
+
+    A table that a store has laid out by the same keys needs neither that scan nor that copy.
     """
 
     keys: Names
-    table: DataFrame
+    table: DataFrame | KeyedRows
     columns: Sequence[str] | Mapping[str, Cell] | None = None
     _: KW_ONLY
     where: Column | None = None
     check_size: bool = False
     unique: bool | None = None
     reuse: bool = False
+    stored: KeyedRows | None = field(default=None, repr=False)
 
     def __post_init__(self):
         self.keys = as_names(self.keys)
+        if isinstance(self.table, KeyedRows):
+            self.stored, self.table = self.table, self.table.rows
+        if self.stored and (self.stored.keys != self.keys or self.stored.rows is not self.table):
+            self.stored = None
+        if self.unique is None and isinstance(self.stored, KeyedTable):
+            self.unique = self.stored.layout.unique
         if not isinstance(self.columns, Mapping):
             names = self.table.columns if self.columns is None else as_names(self.columns)
             self.columns = {name: name for name in names if name not in self.keys}
@@ -59,6 +73,13 @@ class TableSource(Source):
     def family(self) -> Hashable:
         return TableSource, self.keys, tuple(self.table.schema[key].dataType for key in self.keys)
 
+    @property
+    def width(self) -> int:
+        """About how many plain values the source adds to each record."""
+        whole = (self.table.schema[cell] for cell in self.columns.values() if isinstance(cell, str))
+        collections = sum(isinstance(own.dataType, ArrayType | MapType) for own in whole)
+        return len(self.columns) + collections * (COLLECTION_WIDTH - 1)
+
     def select(self, *names: str, **renamed: str) -> Self:
         """The source cut down to some of its columns; ``new="old"`` also renames one."""
         chosen = {**{name: name for name in names}, **renamed}
@@ -76,6 +97,8 @@ class TableSource(Source):
             keys = [key if isinstance(key, tuple) else (key,) for key in requests]
             schema = self.table.select(all_quoted(self.keys)).schema.toNullable()
             requests = literal_table(self.table.sparkSession, keys, schema)
+        if self.stored and not fits_broadcast(self.table):
+            return replace(self, table=requested_part(self.stored, requests)).lookup(requests)
         return requested_rows(self.rows(), requests, self.keys)
 
     def for_batches(self) -> Self:
@@ -111,6 +134,9 @@ class TableSource(Source):
         return list(dict.fromkeys(cell if isinstance(cell, str) else cell[0] for cell in cells))
 
 
+_RowsOf = Callable[[TableSource], DataFrame]
+
+
 class TableFamily:
     """Table sources with the same keys, which are checked together and joined as one table.
 
@@ -122,7 +148,7 @@ class TableFamily:
         self._sources = sources
         self.keys = next(iter(sources.values())).keys
         self._key_names = all_quoted(self.keys)
-        self.width = sum(len(source.columns) for source in sources.values())
+        self.width = sum(source.width for source in sources.values())
         self._is_reused = any(source.reuse for source in sources.values())
         self._find_repeats()
         self._repeats = {
@@ -130,7 +156,7 @@ class TableFamily:
             for slot, source in sources.items()
             if not source.unique
         }
-        self.side_by_side = Lookup(self._one_table(), self.keys, self._is_reused)
+        self.side_by_side = self._as_lookup()
 
     def check(self, requests: DataFrame) -> None:
         """Fail if a repeated key is requested. The requests are scanned only if any key repeats."""
@@ -155,17 +181,30 @@ class TableFamily:
         for slot, most_rows in zip(unknown, counts.agg(*map(F.max, unknown)).first(), strict=True):
             self._sources[slot].unique = (most_rows or 0) <= 1
 
-    def _one_table(self) -> DataFrame:
+    def _as_lookup(self) -> Lookup:
+        def make(read: Callable[[KeyedTable], DataFrame]) -> DataFrame:
+            return self._one_table(lambda source: source.stored.make(read))
+
+        sources, stored = self._sources.values(), None
+        if all(source.stored for source in sources):
+            stored = KeyedRows([table for one in sources for table in one.stored.tables], make)
+        table = stored.rows if stored else self._one_table()
+        if self._is_reused and (stored is None or fits_broadcast(table)):
+            table, stored = materialize_for_session(table), None
+        return Lookup(table, self.keys, self._is_reused, stored)
+
+    def _one_table(self, stored_rows: _RowsOf | None = None) -> DataFrame:
+        """Rows that are read from stored tables are shuffled only if their buckets differ."""
         parts = []
-        for rows, cuts in self._scans(self._sources):
+        for rows, cuts in self._scans(self._sources, stored_rows):
             answers = {slot: F.when(owns, self._sources[slot].answer()) for slot, owns in cuts}
             parts.append(self._gathered(rows, answers))
         table = union_by_name(parts)
         if len(parts) > 1:
             # No key comes twice in a part, so there is nothing to combine before the shuffle.
-            by_key = table.repartition(*self._key_names)
+            by_key = table if stored_rows else table.repartition(*self._key_names)
             table = self._gathered(by_key, {slot: F.col(slot) for slot in self._sources})
-        return materialize_for_session(table) if self._is_reused else table
+        return table
 
     def _gathered(self, rows: DataFrame, answers: Mapping[str, Column]) -> DataFrame:
         """Bring the answers that different rows give for one key into one row.
@@ -183,13 +222,16 @@ class TableFamily:
 
         return rows.groupBy(self._key_names).agg(*(sole(slot).alias(slot) for slot in answers))
 
-    def _scans(self, slots: Iterable[str]) -> Iterator[tuple[DataFrame, list[tuple[str, Column]]]]:
+    def _scans(
+        self, slots: Iterable[str], rows_of: _RowsOf | None = None
+    ) -> Iterator[tuple[DataFrame, list[tuple[str, Column]]]]:
         """For each table behind some sources: its wanted rows, and which of them each one owns."""
         by_table = defaultdict(list)
         for slot in slots:
             by_table[id(self._sources[slot].table)].append(slot)
         for members in by_table.values():
-            table = self._sources[members[0]].table
+            first = self._sources[members[0]]
+            table = rows_of(first) if rows_of else first.table
             cuts = [(slot, self._sources[slot].owns_row()) for slot in members]
             is_owned = reduce(operator.or_, (owns for _, owns in cuts))
             yield table.where(has_key(table, self.keys) & is_owned), cuts

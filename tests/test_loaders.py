@@ -1,8 +1,11 @@
 """From published files to a store, and from the store to an enriched dataset."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 
-from rowgraft import Enrichment, Store, StoredAreas, compile_sources
+from rowgraft import Enrichment, Store, StoredAreas, audit_store, compile_sources
 from rowgraft.errors import ConfigurationError, InputError, OutputError
 from rowgraft.io.batches import UpsertTable
 from rowgraft.io.tables import FINISHED_MARKER
@@ -111,6 +114,36 @@ def test_unknown_modes_and_measures_and_empty_stores_are_refused(spark, store, t
         StoredAreas(Store(spark, tmp_path)).census()
 
 
+def test_the_audit_compares_each_source_with_the_hierarchy_and_writes_nothing(store):
+    before = written_at(Path(store.root.path))
+    assert bag(audit_store(store)) == bag(
+        [
+            ("census2011", "homes", "oa", 1, True, 0, 1),
+            ("census2011", "pets", "oa", 2, True, 0, 0),
+            ("compiled", "crimes_outcomes_yearly", "lsoa", 1, True, 0, 1),
+            ("compiled", "crimes_street_type_yearly", "lsoa", 2, True, 0, 0),
+            ("compiled", "income", "msoa", 2, True, 0, 0),
+            ("public", "indexmultipledeprivation", "lsoa", 1, True, 0, 1),
+        ]
+    )
+    assert written_at(Path(store.root.path)) == before
+
+
+@pytest.mark.parametrize("left_out", ["homes", FINISHED_MARKER], ids=["absent", "unfinished"])
+def test_a_lacking_census_table_is_missed_by_name(spark, store, tmp_path, left_out):
+    def ignored(folder: str, names: list[str]) -> list[str]:
+        return [left_out] if "homes" in [*names, Path(folder).name] else []
+
+    damaged = Store(spark, shutil.copytree(store.root.path, tmp_path / "store", ignore=ignored))
+    assert [name for name, entry in damaged.manifest().items() if not entry.finished] == [
+        "census2011.homes"
+    ]
+    for use in (StoredAreas(damaged).census, lambda: audit_store(damaged)):
+        with pytest.raises(InputError, match="table census2011.homes$"):
+            use()
+    assert len(StoredAreas(damaged).census(["pets"])) == 1
+
+
 @pytest.mark.parametrize("name", LOAD_JOBS)
 def test_a_load_never_replaces_a_table(store, downloads, name):
     job, path = LOAD_JOBS[name]
@@ -154,6 +187,8 @@ def test_a_stopped_compilation_is_completed_by_running_it_again(spark, downloads
     with pytest.raises(InputError, match="repeated"):
         compile_sources(spark, "all", faulty, root)
     assert all((root / namespace).is_dir() for namespace in NAMESPACES)
+    with pytest.raises(InputError, match="dictionary.census2011"):
+        audit_store(Store(spark, root))
     (root / "compiled" / "crimes_street_type_yearly" / FINISHED_MARKER).unlink()
     finished = written_at(root / "raw")
 
