@@ -5,7 +5,8 @@ pages. Tables with equally many buckets are thus put side by side where they lie
 only their own buckets' files, and Parquet's page index leads to one page for each. What is read
 then depends on the number of keys, and not on the size of the table.
 
-The files hold nothing but the table's own columns, so any Parquet reader can use them.
+Any Parquet reader can use the files. Where there are several buckets, they have one more column,
+``_bucket``, so that a filter can seek each key in its own files alone.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cached_property
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, StringType, StructType
+from pyspark.sql.types import DateType, IntegralType, StringType, StructField, StructType
 
 from rowgraft.functions.keys import has_key
 from rowgraft.functions.names import (
@@ -53,6 +54,7 @@ MOST_SOUGHT = 4096
 SOUGHT_PER_SCAN = 256
 # Parquet checks a longer list of values against its pages only by the smallest and the largest.
 _LIST_LENGTH = 10
+_BUCKET = "_bucket"
 _BUCKET_OF_FILE = "int(regexp_extract(_metadata.file_name, '_([0-9]+)[.]', 1))"
 
 
@@ -163,17 +165,15 @@ class KeyedTable(KeyedRows):
     def in_buckets(self, chosen: Iterable[int] | None = None) -> DataFrame:
         """The rows of all buckets, or of the ``chosen`` ones, in one partition for each bucket."""
         if self.layout.buckets == 1:
-            return self._files.coalesce(1) if fits_broadcast(self._files) else self._files
+            return self.files.coalesce(1) if fits_broadcast(self.files) else self.files
         rows = self._bucketed if chosen is None else self._bucketed.where(_in_files_of(chosen))
-        if rows.schema == self.schema:
-            return rows
-        # The catalog was given the columns' types, but not their metadata.
-        return rows.select(
-            [
-                column(field.name).cast(field.dataType).alias(field.name, metadata=field.metadata)
-                for field in self.schema
-            ]
-        )
+
+        def restored(field: StructField) -> Column:
+            """The catalog has no metadata. Without a mark, keys can lose their buckets in a union."""
+            marks = field.metadata | ({_BUCKET: True} if field.name in self.keys else {})
+            return column(field.name).cast(field.dataType).alias(field.name, metadata=marks)
+
+        return rows.select([restored(field) for field in self.schema])
 
     def locate(self, requests: DataFrame) -> dict[int, list[str] | None] | None:
         """The buckets with requested keys, each with the first key's values in it if they are few.
@@ -184,12 +184,12 @@ class KeyedTable(KeyedRows):
             return None
         buckets, kind = self.layout.buckets, self.schema[self.keys[0]].dataType
         wanted = typed_keys(requests, self.schema, self.keys)
-        bucket = F.pmod(F.hash(*map(column, self.keys)), F.lit(buckets))
+        bucket = _bucket_of(self.keys, buckets)
         if isinstance(kind, StringType | IntegralType | DateType):
-            # As bytes, any text comes back from the driver just as it went there.
-            value = F.hex(column(self.keys[0]).cast("string"))
+            # Parquet's filters would miss text that is not UTF-8, so that is never sought.
+            value = F.hex(F.try_validate_utf8(column(self.keys[0]).cast("string")))
             found = wanted.select(bucket, value).distinct().take(MOST_SOUGHT + 1)
-            if len(found) <= MOST_SOUGHT:
+            if len(found) <= MOST_SOUGHT and all(digits is not None for _, digits in found):
                 places = defaultdict(list)
                 for number, digits in found:
                     places[number].append(f"CAST(string(X'{digits}') AS {kind.simpleString()})")
@@ -202,23 +202,38 @@ class KeyedTable(KeyedRows):
         """The rows at the places that :meth:`locate` gave, for this table or one that lies alike."""
         if places is None or None in places.values():
             return self.in_buckets(places)
-        scans, values = [[]], 0
-        for bucket, own in sorted(places.items()):
-            if scans[-1] and values + len(own) > SOUGHT_PER_SCAN:
-                scans, values = [*scans, []], 0
-            scans[-1].append(bucket)
-            values += len(own)
+        scans = [{}]
+        for bucket, values in sorted(places.items()):
+            if scans[-1] and sum(map(len, scans[-1].values())) + len(values) > SOUGHT_PER_SCAN:
+                scans.append({})
+            scans[-1][bucket] = values
+        return union_by_name([self._scan(own) for own in scans])
+
+    def _scan(self, places: Mapping[int, list[str]]) -> DataFrame:
+        """One hash lookup for each row that is read, and short lists to skip pages by."""
+        values, key = [value for own in places.values() for value in own], quoted(self.keys[0])
+        if not values:
+            return self.files.limit(0)
+        rows, bucket = self.files, 0
+        if self.layout.buckets > 1:
+            rows, bucket = self._files_with_buckets.where(_in_files_of(places)), _BUCKET
+        rows = rows.where(f"{key} IN ({', '.join(values)})")
+        if len(values) <= SOUGHT_PER_SCAN:
+            lists = (
+                f"{bucket} = {number} AND {key} IN ({', '.join(own[start : start + _LIST_LENGTH])})"
+                for number, own in places.items()
+                for start in range(0, len(own), _LIST_LENGTH)
+            )
+            rows = rows.where(" OR ".join(lists))
+        return rows.selectExpr(*all_quoted(self.schema.names))
 
-        def scan(buckets: list[int]) -> DataFrame:
-            files = self._files
-            if self.layout.buckets > 1 and buckets:
-                files = files.where(_in_files_of(buckets))
-            return files.where(_among(self.keys[0], [own for at in buckets for own in places[at]]))
-
-        return union_by_name([scan(buckets) for buckets in scans])
+    @cached_property
+    def _files_with_buckets(self) -> DataFrame:
+        return read_folders([self.folder], StructType([*self.schema]).add(_BUCKET, "integer"))
 
     @cached_property
-    def _files(self) -> DataFrame:
+    def files(self) -> DataFrame:
+        """The rows as a plain table, split over tasks by size."""
         return read_folders([self.folder], self.schema)
 
     @cached_property
@@ -243,11 +258,16 @@ def _write_buckets(rows: DataFrame, folder: Location, keys: Sequence[str], bucke
         return
     # Unlike a repartition, this lets Spark spread the bucket of a hot key over several tasks.
     dealt, name = rows.hint("rebalance", buckets, *map(column, keys)), _unused_name()
+    dealt = dealt.select("*", _bucket_of(keys, buckets).alias(_BUCKET))
     writer = dealt.write.options(**options).bucketBy(buckets, *keys).sortBy(*keys)
     writer.saveAsTable(name, format="parquet", path=folder.uri)
     _forget(rows.sparkSession, name)
 
 
+def _bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.hash(*map(column, keys)), F.lit(buckets))
+
+
 def _unused_name() -> str:
     return f"rowgraft_{uuid.uuid4().hex}"
 
@@ -260,12 +280,3 @@ def _forget(spark: SparkSession, name: str) -> None:
 def _in_files_of(buckets: Iterable[int]) -> str:
     """Spark applies this to its list of files, so it never opens the others."""
     return f"{_BUCKET_OF_FILE} IN ({', '.join(map(str, buckets))})"
-
-
-def _among(key: str, values: Sequence[str]) -> str:
-    """One hash lookup for each row that is read, and short lists for Parquet to skip pages by."""
-    if not values:
-        return "false"
-    short = (values[start : start + _LIST_LENGTH] for start in range(0, len(values), _LIST_LENGTH))
-    whole, *lists = (f"{quoted(key)} IN ({', '.join(own)})" for own in (values, *short))
-    return f"{whole} AND ({' OR '.join(lists)})" if len(values) <= SOUGHT_PER_SCAN else whole

@@ -92,13 +92,14 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """Read a finished table."""
-        self.require([name])
-        return read_folders([self._folder(name)], self._schemas.get(name))
+        table = self.open(name)
+        return table.files if isinstance(table, KeyedTable) else table
 
     def open(self, name: str) -> KeyedTable | DataFrame:
         """A finished table for a source or crosswalk: with its layout, if it was saved with keys."""
         self.require([name])
-        return KeyedTable.open(self._folder(name)) or self.read(name)
+        folder = self._folder(name)
+        return KeyedTable.open(folder) or read_folders([folder], self._schemas.get(name))
 
     def save(
         self, name: str, rows: DataFrame, keys: Names = (), buckets: int | None = None
@@ -152,7 +153,8 @@ class Store:
             namespace, table = map(quoted, name.split(".", 1))
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
             if not self.spark.catalog.tableExists(known := f"{namespace}.{table}"):
-                self.spark.catalog.createTable(known, self._folder(name).uri, "parquet")
+                path, schema = self._folder(name).uri, self.read(name).schema
+                self.spark.catalog.createTable(known, path, "parquet", schema)
 
     def _write(self, name: str, recipe: Recipe) -> None:
         rows = recipe.make()

@@ -50,14 +50,16 @@ def test_a_table_that_a_stopped_build_never_reached_is_missed(spark, tmp_path):
 
 @pytest.mark.usefixtures("any_size")
 def test_repeats_are_recorded_and_stop_only_a_run_that_asks_for_them(spark, table, tmp_path):
-    store, levels = Store(spark, tmp_path), "pc string, oa string, lsoa string, msoa string, lad string"
+    store = Store(spark, tmp_path)
+    levels = "pc string, oa string, lsoa string, msoa string, lad string"
     store.save(LOOKUP_TABLE, table(levels, *(("P", oa, "L", None, "D") for oa in "AC")), "pc")
     store.save("own.twice", table("oa string, v int", *zip(["A", "B", "B"], range(3))), "oa")
     store.save("own.nameless", table("oa string, v int", (None, 1), (None, 2)), "oa")
     assert bag(audit_store(store).drop("namespace", "key_column")) == bag(
         [("twice", 2, False, 1, 1), ("nameless", 0, True, 0, 2)]
     )
-    run = Enrichment(TableSource("S", "oa", store.open("own.twice")), [StoredAreas(store).hierarchy()])
+    source = TableSource("S", "oa", store.open("own.twice"))
+    run = Enrichment(source, [StoredAreas(store).hierarchy()])
     assert bag(run.apply(table("oa string", ("A",)))) == bag([("A", 0)])
     with pytest.raises(DuplicateKeyError, match="'S'.*B"):
         run.apply(table("oa string", ("B",)))
@@ -65,9 +67,11 @@ def test_repeats_are_recorded_and_stop_only_a_run_that_asks_for_them(spark, tabl
         run.apply(table("pc string", ("P",)))
 
 
-@pytest.mark.parametrize("folder", ["it's 100%", "wild [1]*"])
-def test_awkward_keys_names_and_paths_lose_no_row_and_no_mark(spark, tmp_path, folder):
-    key = "concat(string(X'FF275C00'), 'é ', id) AS `the.key`"
+@pytest.mark.parametrize(
+    ("folder", "lead"), [("it's 100%", b"'\\\0${x}"), ("plain", b"\xff"), ("wild [1]*", b"")]
+)
+def test_awkward_keys_names_and_paths_lose_no_row_and_no_mark(spark, tmp_path, folder, lead):
+    key = f"concat(string(X'{lead.hex()}'), 'é ', id) AS `the.key`"
     rows = spark.range(5000).selectExpr(key, "id AS `Total-2018, #2`")
     rows = rows.withMetadata("Total-2018, #2", {"total_of": "2018"})
     Store(spark, tmp_path / folder).save("own.t", rows, "the.key", buckets=4)
@@ -142,7 +146,8 @@ def test_census_tables_are_neither_shuffled_nor_searched_for_repeats(
         return Recipe(lambda: areas.selectExpr("string(id) oa", f"double(id + {number}) v"), "oa")
 
     store = Store(spark, tmp_path)
-    store.build({f"census2011.t{own}": census_table(own) for own in range(tables)}, independent=True)
+    recipes = {f"census2011.t{number}": census_table(number) for number in range(tables)}
+    store.build(recipes, independent=True)
     codes = f"if(id % 3 = 0, {hot_key}, string(id % 4100)) AS oa"
     dataset = materialize(spark.range(60_000, numPartitions=1).selectExpr("id", codes))
     with session_settings(spark, WHOLE_PATHS), recording(spark) as ran:

@@ -72,7 +72,7 @@ def test_an_aggregate_can_read_the_records_own_dates_in_every_batch(table):
         )
 
 
-@pytest.mark.parametrize("given", ["v + 1", "max(absent)", "max(", agg.count()], ids=str)
+@pytest.mark.parametrize("given", ["v + 1", "max(absent)", "max(", agg.count], ids=str)
 def test_an_unusable_aggregate_is_refused_by_name(table, given):
     readings = Events(table("id int, day date, v int"), "id", "day")
     with pytest.raises(ConfigurationError, match="'faulty'"):
