@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowgraft.errors import ConfigurationError, MissingKeyError
 from rowgraft.functions.keys import missing_columns
-from rowgraft.functions.names import Names, all_quoted, as_names, quoted, repeated_names
+from rowgraft.functions.names import Names, all_quoted, as_names, quoted, repeated_names, with_marks
 from rowgraft.io.formats import PARQUET, FileFormat
 from rowgraft.io.scratch import materialize
 from rowgraft.operators import checks
@@ -29,6 +29,8 @@ logger = logging.getLogger(__name__)
 
 MISSING_KEY_POLICIES = ("fail", "report", "ignore")
 MISSING_KEYS = "missing_keys"
+# The field of an added column's metadata that names its source.
+SOURCE_MARK = "added_by_source"
 
 # Up to this many columns, copying a source onto every row of a crosswalk costs less than another
 # shuffle of the dataset.
@@ -63,7 +65,7 @@ class Enrichment:
     """Sources, the crosswalks that lead to their keys, and how to treat imperfect records.
 
     The result has the dataset's columns, then the derived keys, then the columns of each source
-    in order, named ``<source><separator><column>``.
+    in order, named ``<source><separator><column>`` and marked with their source in their metadata.
 
     ``on_missing`` says what to do about records with a null in a key, derived keys and date
     anchors included. ``fail`` refuses the dataset. ``report`` logs the counts and keeps the
@@ -158,12 +160,12 @@ class Enrichment:
             added.update(values)
             waiting = {slot: source for slot, source in waiting.items() if slot not in ready}
 
-        from_sources = [name for slot in slots for name in added[slot]]
-        chosen = all_quoted([*dataset.columns, *_targets(route), *from_sources])
+        marks = {name: {SOURCE_MARK: slots[slot].name} for slot in slots for name in added[slot]}
+        chosen = all_quoted([*dataset.columns, *_targets(route), *marks])
         if self.match_count:
             matches = "".join(f" + int({slot} IS NOT NULL)" for slot in slots)
             chosen.append(f"0L{matches} AS {quoted(self.match_count)}")
-        return enriched.selectExpr(*chosen), route
+        return with_marks(enriched.selectExpr(*chosen), marks), route
 
     def _within_reach(self, dataset: DataFrame, sources: Mapping[str, Source]) -> dict[str, Source]:
         reach = {*dataset.columns, *derivable_keys(dataset.columns, self.crosswalks)}

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowgraft.errors import MissingKeyError
-from rowgraft.functions.names import Names, all_quoted, as_names
+from rowgraft.functions.names import Names, all_quoted, as_names, require_columns
 from rowgraft.io.batches import AppendTable
 from rowgraft.io.formats import PARQUET, FileFormat
 from rowgraft.io.location import Location, PathLike
 from rowgraft.io.scratch import materialize, scratch_scope
 from rowgraft.io.tables import require_writable, save_output
 from rowgraft.operators.checks import require_complete_keys
-from rowgraft.plans.enrichment import Enrichment, Transform
+from rowgraft.plans.enrichment import SOURCE_MARK, Enrichment, Transform
 from rowgraft.sources.base import Source
 
 logger = logging.getLogger(__name__)
@@ -87,17 +87,21 @@ def refresh_source(
     source: Source,
     output: PathLike,
     *,
+    replaces: Names | None = None,
     separator: str = ".",
     on_missing: str = "report",
     overwrite: bool = False,
 ) -> DataFrame:
     """Save an enriched dataset anew, with a source's columns replaced by those of a new edition.
 
-    The result equals a fresh run, but no key is derived again and no other source is joined.
+    The result equals a fresh run, but no key is derived again and no other source is joined. The
+    old columns are known by the mark that an enrichment leaves on them, never by their names. A
+    CSV file keeps no marks, so for one of those, list the columns that the source ``replaces``.
     """
-    prefix, names = source.name + separator, saved.columns
-    stale = [name for name in names if name.startswith(prefix)]
-    kept = [name for name in names if not name.startswith(prefix)]
+    marked = (own.name for own in saved.schema if own.metadata.get(SOURCE_MARK) == source.name)
+    names, stale = saved.columns, as_names(marked if replaces is None else replaces)
+    require_columns(saved, stale, "The saved dataset")
+    kept = [name for name in names if name not in stale]
     place = names.index(stale[0]) if stale else len(kept)
 
     def in_order(rows: DataFrame) -> DataFrame:

@@ -158,3 +158,22 @@ def test_a_refreshed_result_equals_a_fresh_run(table, records, tmp_path):
     refreshed = refresh_source(saved, new, tmp_path / "out", overwrite=True)
     fresh = Enrichment([new, other]).apply(records("P1", "P2"))
     assert (refreshed.columns, bag(refreshed)) == (fresh.columns, bag(fresh))
+
+
+@pytest.mark.parametrize("prefix", [True, False])
+def test_a_refresh_replaces_only_the_sources_own_columns(spark, table, tmp_path, prefix):
+    def site(value: int) -> TableSource:
+        return TableSource("site", "k", table("k int, v int", (1, value)), prefix=prefix)
+
+    run = Enrichment([site(1), site(7).named("site_staff").select(n="v")], separator="_")
+    first = enrich_to_files(run, table("k int, site_code string", (1, "own")), tmp_path / "old")
+    saved = spark.read.parquet(str(tmp_path / "old"))
+    refreshed = refresh_source(saved, site(2), tmp_path / "new", separator="_")
+    assert (refreshed.columns, bag(refreshed)) == (first.columns, bag([(1, "own", 2, 7)]))
+
+
+def test_unmarked_columns_are_replaced_only_on_request(table, tmp_path):
+    saved, new = table("k int, `S.v` int", (1, 1)), TableSource("S", "k", table("k int, v int"))
+    with pytest.raises(ConfigurationError, match="S.v"):
+        refresh_source(saved, new, tmp_path / "out")
+    assert bag(refresh_source(saved, new, tmp_path / "out", replaces="S.v")) == bag([(1, None)])
