@@ -4,6 +4,7 @@ from rowgraft.errors import RowgraftError
 from rowgraft.io.batches import AppendTable
 from rowgraft.io.csv_files import read_csv
 from rowgraft.io.databases import Database, DatabaseTable
+from rowgraft.io.editions import Editions
 from rowgraft.io.formats import Csv
 from rowgraft.io.store import Store
 from rowgraft.loaders.audit import audit_store
@@ -27,6 +28,7 @@ from rowgraft.sources.keyed import FunctionSource, TableSource
 from rowgraft.sources.timed import Events, PeriodSource, VisitSource, WindowSource
 from rowgraft.streaming.enrich import enrich_stream
 from rowgraft.streaming.job import read_file_stream
+from rowgraft.streaming.live import enrich_live_stream
 
 __all__ = [
     "AppendTable",
@@ -34,6 +36,7 @@ __all__ = [
     "Csv",
     "Database",
     "DatabaseTable",
+    "Editions",
     "Enrichment",
     "Events",
     "Extract",
@@ -52,6 +55,7 @@ __all__ = [
     "database_crosswalk",
     "database_source",
     "derive_keys",
+    "enrich_live_stream",
     "enrich_new_records",
     "enrich_or_quarantine",
     "enrich_stream",

@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from rowgraft.errors import RowgraftError
+from rowgraft.io.editions import Editions
 from rowgraft.io.location import Location
 from rowgraft.io.store import Store
 from rowgraft.io.tables import require_writable, save_output
@@ -62,6 +63,14 @@ def _load(options: argparse.Namespace) -> None:
     _show_tables(store.row_counts(NAMESPACES))
 
 
+def _publish(options: argparse.Namespace) -> None:
+    editions = Editions(build_session(), options.editions)
+    with editions.publishing() as draft:
+        for job, path in map(LOAD_JOBS.get, dict.fromkeys(options.jobs)):
+            job(draft, Location(draft.spark, options.downloads) / path)
+    print(f"Published edition {editions.newest()}")
+
+
 def _audit(options: argparse.Namespace) -> None:
     _show_tables(audit_store(Store(build_session(), options.store)))
 
@@ -126,6 +135,12 @@ def _parser() -> argparse.ArgumentParser:
     single.add_argument("--store", required=True, help="the folder to keep the tables in")
     single.set_defaults(command=_load)
 
+    publish = commands.add_parser("publish", help="run some load jobs as the next edition")
+    publish.add_argument("jobs", nargs="+", choices=LOAD_JOBS)
+    publish.add_argument("--downloads", required=True, help="the folder of published files")
+    publish.add_argument("--editions", required=True, help="the folder to keep the editions in")
+    publish.set_defaults(command=_publish)
+
     audit = commands.add_parser("audit", help="check a store, and compare its sources' areas")
     audit.add_argument("--store", required=True, help="the folder that holds the tables")
     audit.set_defaults(command=_audit)

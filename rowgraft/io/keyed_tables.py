@@ -34,7 +34,7 @@ from rowgraft.functions.names import (
     text_literal,
 )
 from rowgraft.io.location import Location, literal_path
-from rowgraft.io.scratch import materialize, new_folder
+from rowgraft.io.scratch import lasting_folder, materialize
 from rowgraft.io.tables import FINISHED_MARKER, MARKER_OPTION, claim_folder, read_folders
 from rowgraft.operators.combine import union_by_name
 from rowgraft.operators.sizes import broadcast_threshold, fits_broadcast, input_bytes
@@ -157,10 +157,8 @@ class KeyedTable(KeyedRows):
 
     @classmethod
     def for_session(cls, rows: DataFrame, keys: Names) -> Self:
-        """A copy in the shared folder, which is removed when the application ends."""
-        folder = new_folder(rows.sparkSession, "buckets")
-        folder.remove_at_exit()
-        return cls.write(rows, folder / "table", keys)
+        """A copy in the shared folder, for as long as a run remembers it."""
+        return cls.write(rows, lasting_folder(rows.sparkSession) / "table", keys)
 
     def in_buckets(self, chosen: Iterable[int] | None = None) -> DataFrame:
         """The rows of all buckets, or of the ``chosen`` ones, in one partition for each bucket."""

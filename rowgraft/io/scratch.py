@@ -18,6 +18,7 @@ from rowgraft.io.location import Location, OwnFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
+_remembered: ContextVar[list[OwnFolder] | None] = ContextVar("remembered", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -36,12 +37,18 @@ def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
     """Create a folder that goes with the enclosing :func:`scratch_scope`, or the application."""
+    if (scope := _made_in_scope.get()) is None:
+        return lasting_folder(spark)
+    scope.append(folder := new_folder(spark, "scratch"))
+    return folder
+
+
+def lasting_folder(spark: SparkSession) -> OwnFolder:
+    """Create a folder that goes with the application, or with what it is :class:`Remembered` by."""
     folder = new_folder(spark, "scratch")
-    scope = _made_in_scope.get()
-    if scope is None:
-        folder.remove_at_exit()
-    else:
-        scope.append(folder)
+    folder.remove_at_exit()
+    if (remembered := _remembered.get()) is not None:
+        remembered.append(folder)
     return folder
 
 
@@ -57,11 +64,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_for_session(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for a table that is remembered and must outlive any scope."""
-    token = _made_in_scope.set(None)
-    try:
-        return materialize(rows)
-    finally:
-        _made_in_scope.reset(token)
+    return _written(rows, lasting_folder(rows.sparkSession))
 
 
 @contextmanager
@@ -77,6 +80,27 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+class Remembered:
+    """The lasting tables made for something that a long run will outlive, such as an edition."""
+
+    def __init__(self) -> None:
+        self._folders: list[OwnFolder] = []
+
+    @contextmanager
+    def gathering(self) -> Iterator[None]:
+        """Take charge of the lasting tables that are made inside the block."""
+        token = _remembered.set(self._folders)
+        try:
+            yield
+        finally:
+            _remembered.reset(token)
+
+    def release(self) -> None:
+        """Remove the tables gathered so far."""
+        while self._folders:
+            self._folders.pop().remove()
+
+
 class Passes:
     """The tables of an iteration, each made from the one before. Only the newest is kept."""
 

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from rowgraft.functions.names import Names
 from rowgraft.io.batches import AppendTable
 from rowgraft.io.csv_files import read_csv
 from rowgraft.io.databases import Database, DatabaseTable
+from rowgraft.io.editions import Editions
 from rowgraft.io.formats import Csv, FileFormat, Parquet
 from rowgraft.io.location import Location
 from rowgraft.io.scratch import materialize_for_session
@@ -30,7 +32,8 @@ from rowgraft.sources.extract import Extract
 from rowgraft.sources.keyed import TableSource
 from rowgraft.sources.timed import Events, PeriodSource, VisitSource, WindowSource
 from rowgraft.streaming.enrich import enrich_stream
-from rowgraft.streaming.job import read_file_stream
+from rowgraft.streaming.job import StreamJob, read_file_stream
+from rowgraft.streaming.live import enrich_live_stream
 
 Settings = Mapping[str, Any]
 
@@ -65,6 +68,7 @@ def _run(
     stream: Settings | None = None,
     crosswalks: Sequence[Settings] = (),
     store: str | None = None,
+    editions: str | None = None,
     extract: str | None = None,
     events: Mapping[str, Settings] | None = None,
     on_missing: str = "fail",
@@ -77,17 +81,28 @@ def _run(
         raise ConfigurationError("Give either a dataset or a stream")
     if stream is not None and (output is None or preview is not None):
         raise ConfigurationError("A stream needs an output and cannot be previewed")
-
-    parts = _Parts(spark, store, extract, events or {})
-    enrichment = Enrichment(
-        [_call(parts.source, settings) for settings in sources],
-        [_call(parts.crosswalk, settings) for settings in crosswalks],
-        on_missing=on_missing,
-        separator=separator,
-        transform=(lambda rows: rows.where(where)) if where else None,
-    )
+    if store is not None and editions is not None:
+        raise ConfigurationError("Give either a store or editions")
+
+    def describe(tables: Store | None) -> Enrichment:
+        parts = _Parts(spark, tables, extract, events or {})
+        return Enrichment(
+            [_call(parts.source, settings) for settings in sources],
+            [_call(parts.crosswalk, settings) for settings in crosswalks],
+            on_missing=on_missing,
+            separator=separator,
+            transform=(lambda rows: rows.where(where)) if where else None,
+        )
+
+    standing, live = store and Store(spark, store), editions and Editions(spark, editions)
     if stream is not None:
-        return _call(_run_stream, output, enrichment, _call(_read_stream, stream, spark))
+        arriving = _call(_read_stream, stream, spark)
+        if live:
+            job = partial(enrich_live_stream, arriving, live, describe)
+        else:
+            job = partial(enrich_stream, arriving, describe(standing))
+        return _call(_run_stream, output, spark, job)
+    enrichment = describe(live.open() if live else standing)
     records = _rows(spark, dataset)
     if preview is not None:
         records = _call(first_records, preview, records)
@@ -100,7 +115,7 @@ class _Parts:
     def __init__(
         self,
         spark: SparkSession,
-        store: str | None,
+        store: Store | None,
         extract: str | None,
         events: Mapping[str, Settings],
     ):
@@ -112,6 +127,7 @@ class _Parts:
     def source(self, kind: str, prefix: bool = True, **settings) -> SourceGroup:
         makers = {
             "table": self._table_source,
+            "stored": self._stored_source,
             "sql": self._sql_source,
             "database": self._database_source,
             "visit": self._visit_source,
@@ -134,7 +150,7 @@ class _Parts:
         if (self._store is None) == (self._extract is None):
             raise ConfigurationError("Area sources need either a store or an extract")
         if self._store is not None:
-            return StoredAreas(Store(self._spark, self._store))
+            return StoredAreas(self._store)
         return Extract(self._spark, self._extract)
 
     def _rows(self, rows: Settings) -> DataFrame:
@@ -146,6 +162,11 @@ class _Parts:
     def _table_source(self, name: str, keys: Names, rows: Settings, **settings) -> Source:
         return _call(TableSource, settings, name, keys, self._rows(rows))
 
+    def _stored_source(self, name: str, keys: Names, table: str, **settings) -> Source:
+        if self._store is None:
+            raise ConfigurationError(f"The source {name!r} needs a store or editions")
+        return _call(TableSource, settings, name, keys, self._store.open(table))
+
     def _sql_source(
         self, name: str, keys: Names, query: str, tables: Mapping[str, Settings] | None = None
     ) -> Source:
@@ -245,15 +266,15 @@ def _save(
 
 
 def _run_stream(
-    enrichment: Enrichment,
-    records: DataFrame,
+    spark: SparkSession,
+    job: Callable[[AppendTable], StreamJob],
     path: str,
     checkpoint: str,
     overwrite: bool = False,
     **file_settings,
 ) -> DataFrame:
-    output = AppendTable(records.sparkSession, path, _file_format(file_settings))
-    enrich_stream(records, enrichment, output).run(checkpoint, overwrite=overwrite)
+    output = AppendTable(spark, path, _file_format(file_settings))
+    job(output).run(checkpoint, overwrite=overwrite)
     return output.read()
 
 

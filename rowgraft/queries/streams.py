@@ -1,7 +1,7 @@
 """Ready-made jobs for streams of study records, readings and police rows.
 
 Each takes a streaming DataFrame and the folder to keep its result in, and returns a job that can
-be started, stopped and started again. The area sources and crosswalks stand still.
+be started, stopped and started again. Sources and crosswalks stand still, except in the live job.
 """
 
 from pyspark.sql import DataFrame
@@ -10,17 +10,25 @@ from pyspark.sql import functions as F
 from rowgraft.functions.aggregates import count, mean
 from rowgraft.functions.dates import leading_year
 from rowgraft.io.batches import AppendTable
+from rowgraft.io.editions import Edition, Editions
 from rowgraft.io.formats import CSV
 from rowgraft.io.location import PathLike
-from rowgraft.plans.enrichment import derive_keys
+from rowgraft.io.store import Recipe
+from rowgraft.loaders.area_lookup import LOOKUP_TABLE, conform_area_lookup
+from rowgraft.plans.enrichment import Enrichment, derive_keys
 from rowgraft.queries.common import OWN_PERIOD, by_area, headline_sources
 from rowgraft.queries.enrichment import WORST_DECILES
+from rowgraft.sources.areas import StoredAreas
 from rowgraft.sources.extract import Extract
+from rowgraft.sources.keyed import TableSource
 from rowgraft.sources.timed import VisitSource
 from rowgraft.streaming.enrich import KeyGate, enrich_stream
 from rowgraft.streaming.job import StreamJob
+from rowgraft.streaming.live import enrich_live_stream
 from rowgraft.streaming.summaries import LatestVisits, RunningSummary
 
+INCIDENT_TOTALS = "compiled.crimes_street_totals"
+
 
 def area_variables(data: Extract, records: DataFrame, output: PathLike) -> StreamJob:
     """Append each record with its area's income, deprivation score and number of residents.
@@ -32,6 +40,37 @@ def area_variables(data: Extract, records: DataFrame, output: PathLike) -> Strea
     return enrich_stream(records, enrichment, AppendTable(data.spark, output))
 
 
+def publish_incident_totals(editions: Editions, lookup: DataFrame, raw_street: DataFrame) -> None:
+    """Publish the area lookup and each lsoa's identified ``incidents`` so far, as one edition.
+
+    New postal codes and new police files appear every few months. Published together, the crosswalk
+    and the source are never seen at different ages.
+    """
+    by_area = raw_street.dropna(subset="lsoa").groupBy("lsoa")
+    totals = by_area.agg(F.count("count").alias("incidents"))
+    recipes = {
+        LOOKUP_TABLE: Recipe(lambda: conform_area_lookup(lookup), "pc"),
+        INCIDENT_TOTALS: Recipe(lambda: totals, "lsoa"),
+    }
+    with editions.publishing() as draft:
+        draft.build(recipes, independent=True)
+
+
+def live_incident_totals(editions: Editions, records: DataFrame, output: PathLike) -> StreamJob:
+    """Append each record with its lsoa's incidents, from the ``edition`` current when it arrives.
+
+    A study that recruits for years can so place people in newly built streets without being
+    restarted. Records that have been written stay as they are.
+    """
+
+    def describe(edition: Edition) -> Enrichment:
+        totals = TableSource("StreetTotals", "lsoa", edition.open(INCIDENT_TOTALS), prefix=False)
+        return Enrichment(totals, [StoredAreas(edition).hierarchy()], on_missing="report")
+
+    saved = AppendTable(records.sparkSession, output)
+    return enrich_live_stream(records, editions, describe, saved)
+
+
 def deprived_records_csv(data: Extract, records: DataFrame, output: PathLike) -> StreamJob:
     """Append the records from the most deprived deciles to a folder of headed CSV files.
 

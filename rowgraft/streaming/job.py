@@ -36,12 +36,14 @@ class StreamJob:
 
     After a stop, Spark hands the last batch over again under the same number. The tables of
     :mod:`rowgraft.io.batches` take each number once, so a restart loses and repeats nothing.
+    ``on_start`` is told the checkpoint, in which the job may keep notes of its own.
     """
 
     stream: DataFrame
     handle: Callable[[DataFrame, int], None]
     output: Location
     read: Callable[[], DataFrame]
+    on_start: Callable[[Location], None] | None = None
     _refusal: RowgraftError | None = field(default=None, init=False, repr=False)
 
     def start(self, checkpoint: PathLike, *, overwrite: bool = False, **trigger) -> StreamingQuery:
@@ -53,6 +55,8 @@ class StreamJob:
         if not (progress / "offsets").children():
             require_writable(self.output, overwrite)
             self.output.set_aside()
+        if self.on_start:
+            self.on_start(progress)
         self._refusal = None
         writer = self.stream.writeStream.foreachBatch(self._process)
         writer = writer.trigger(**trigger) if trigger else writer

@@ -1,5 +1,6 @@
 """Streams give the results of a single run, however they are cut up, stopped and restarted."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -54,7 +55,7 @@ class Inbox:
             raise RuntimeError("stopped by the test")
 
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
-            self.deliver(StreamJob(job.stream, crash, job.output, job.read), *rows)
+            self.deliver(replace(job, handle=crash), *rows)
 
 
 @pytest.fixture
