@@ -8,105 +8,131 @@ that agree are read together, and large files are split over tasks: by Spark, or
 :mod:`rowgraft.io.csv_records` if they do have quoted line breaks. Size never changes the rows.
 """
 
-import codecs
 import csv
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
-from functools import partial
-from urllib.parse import unquote, urlsplit
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowgraft.errors import InputError
 from rowgraft.functions.names import quoted, repeated_names, require_columns
-from rowgraft.io.csv_records import data_records, has_odd_quotes, is_whole_record, numbered_lines
+from rowgraft.io.csv_records import data_records, is_whole_record, numbered_lines
+from rowgraft.io.file_manifest import (
+    can_peek_at,
+    declared_manifest,
+    decoded_path,
+    decoded_path_of,
+    first_lines,
+    scanned_manifest,
+)
 from rowgraft.io.formats import CSV, Csv
 from rowgraft.io.location import Location, PathLike, literal_path
+from rowgraft.io.tables import literal_table
 from rowgraft.operators.combine import union_by_name
 from rowgraft.operators.sizes import largest_split_bytes
-from rowgraft.session import run_together
 
 logger = logging.getLogger(__name__)
 
 ColumnTypes = Callable[[str], str | None]
 PathFilter = Callable[[str], bool]
-# By path: a file's first line, whether it has quoted line breaks, and its size.
-_Layouts = dict[str, tuple[bytes, bool, int]]
+# The files that agree in their first line, in having quoted line breaks and in needing to be cut.
+_Alike = dict[tuple[bytes, bool, bool], list[str]]
 
-_URI = "_uri"
+# Up to so many files are not worth a job just for their first lines.
+FEW_FILES = 32
 
+_URI = "_uri"
+_BITMAP_BITS = 32_768
 
-@dataclass(frozen=True)
-class CsvFile:
-    """A file, its path below the folder it was found in, and its layout.
 
-    It ``needs_cutting`` if it has quoted line breaks and is too large to leave to one task.
-    """
+class CsvLayout(NamedTuple):
+    """A file ``needs_cutting`` if it has quoted line breaks and is too large for one task."""
 
-    uri: str
-    relative_path: str
     header: tuple[str, ...]
     has_line_breaks: bool
     needs_cutting: bool
 
 
+# The URIs of some files, under each different layout.
+CsvFiles = Mapping[CsvLayout, Sequence[str]]
+
+
 class FileListing:
     """The files at any depth below a folder, or a single file. None of them has been opened."""
 
     def __init__(self, spark: SparkSession, path: PathLike):
         self.root = Location(spark, path).require()
         self._lines = spark.read.text(self.root.literal, recursiveFileLookup=True)
-        top = self.root.absolute_path
-        self.uri_by_path = {
-            _decoded_path(uri).removeprefix(top).lstrip("/"): uri
-            for uri in sorted(self._lines.inputFiles())
-        }
-
-    def csv_files(self, wanted: PathFilter, dialect: Csv = CSV) -> list[CsvFile]:
-        """Learn the layout of the files whose path below the folder is ``wanted``."""
+        self._top = self.root.absolute_path.rstrip("/")
+        self.uri_by_path = {self.path_of(uri): uri for uri in sorted(self._lines.inputFiles())}
+
+    def path_of(self, uri: str) -> str:
+        """A file's path below the folder."""
+        return decoded_path(uri)[len(self._top) + 1 :]
+
+    def paths_of(self, uris: Column) -> Column:
+        """:meth:`path_of` as a column."""
+        return F.substr(decoded_path_of(uris), F.lit(len(self._top) + 2))
+
+    def manifest(self, uris: Sequence[str], dialect: Csv = CSV) -> DataFrame:
+        """A row for each of some of the files; see :mod:`rowgraft.io.file_manifest`."""
         spark = self.root.spark
-        chosen = {path: uri for path, uri in self.uri_by_path.items() if wanted(path)}
-        if not chosen:
+        if dialect.multiline is not None and can_peek_at(uris):
+            return declared_manifest(spark, uris, dialect.multiline)
+        are_all = len(uris) == len(self.uri_by_path)
+        found = scanned_manifest(self._lines if are_all else spark.read.text(_reader_paths(uris)))
+        declared = F.coalesce(F.lit(dialect.multiline), "has_line_breaks")
+        return found.withColumn("has_line_breaks", declared)
+
+    def csv_files(self, wanted: PathFilter, dialect: Csv = CSV) -> CsvFiles:
+        """Learn the layouts of the files whose path below the folder is ``wanted``."""
+        uris = [uri for path, uri in self.uri_by_path.items() if wanted(path)]
+        if not uris:
             raise InputError(f"There are no files to read in {self.root}")
-        if dialect.multiline is not None:
-            layouts = _declared_layouts(spark, list(chosen.values()), dialect.multiline)
-        elif len(chosen) == len(self.uri_by_path):
-            layouts = _scanned_layouts(self._lines)
-        else:
-            layouts = _scanned_layouts(spark.read.text(_reader_paths(chosen.values())))
-
-        files, split_bytes = [], largest_split_bytes(spark)
-        for path, uri in chosen.items():
-            if _decoded_path(uri) not in layouts:
-                raise InputError(f"The file {unquote(uri)} has no header line")
-            first_line, has_line_breaks, size = layouts[_decoded_path(uri)]
-            if _holds_whole_header(first_line, dialect):
-                header = _split_header(first_line.decode(dialect.encoding), dialect)
-                needs_cutting = has_line_breaks and size > split_bytes
-                files.append(CsvFile(uri, path, header, has_line_breaks, needs_cutting))
-            else:
-                header = _parsed_header(spark, uri, dialect)
-                files.append(CsvFile(uri, path, header, has_line_breaks=True, needs_cutting=False))
+        alike = self._alike(uris, dialect)
+        if empty := set(uris).difference(*alike.values()):
+            raise InputError(f"The file {unquote(min(empty))} has no header line")
+
+        files = defaultdict(list)
+        for (line, *traits), own in sorted(alike.items(), key=lambda group: min(group[1])):
+            if _holds_whole_header(line, dialect):
+                header = _split_header(line.decode(dialect.encoding), dialect)
+                files[CsvLayout(header, *traits)] += own
+                continue
+            for uri in own:
+                header = _parsed_header(self.root.spark, uri, dialect)
+                files[CsvLayout(header, has_line_breaks=True, needs_cutting=False)].append(uri)
         return files
 
+    def _alike(self, uris: Sequence[str], dialect: Csv) -> _Alike:
+        spark, alike = self.root.spark, defaultdict(list)
+        split_bytes = largest_split_bytes(spark)
+        if dialect.multiline is None or len(uris) > FEW_FILES:
+            return _grouped(self.manifest(uris, dialect), uris, split_bytes)
+        for uri, (line, size) in first_lines(spark, uris).items():
+            alike[line, dialect.multiline, dialect.multiline and size > split_bytes].append(uri)
+        return alike
+
 
 def find_csv_files(
     spark: SparkSession,
     path: PathLike,
     wanted: PathFilter = lambda relative_path: True,
     dialect: Csv = CSV,
-) -> list[CsvFile]:
+) -> CsvFiles:
     """Learn the layout of one file, or of the ``wanted`` files at any depth below a folder."""
     return FileListing(spark, path).csv_files(wanted, dialect)
 
 
 def stack_csv_files(
     spark: SparkSession,
-    files: Sequence[CsvFile],
+    files: CsvFiles,
     type_of: ColumnTypes = lambda header: None,
     dialect: Csv = CSV,
     *,
@@ -118,13 +144,13 @@ def stack_csv_files(
     Columns with a blank header are left out. ``uri_column`` adds the ``uri`` of each row's file.
     """
     tables = []
-    for alike in _grouped_by_layout(files):
-        header, schema = alike[0].header, _schema(alike[0].header, type_of)
-        records, uncut = _cut_into_records(spark, alike, dialect)
+    for layout, uris in files.items():
+        header, schema = layout.header, _schema(layout.header, type_of)
+        records, uncut = _cut_into_records(spark, layout, uris, dialect)
         if records is not None:
             tables.append(_parsed(records, schema, dialect).drop(*_blank_columns(header)))
         if uncut:
-            rows = _reader(spark, uncut[0], dialect).csv(_paths_of(uncut), schema)
+            rows = _reader(spark, layout, dialect).csv(_reader_paths(uncut), schema)
             rows = rows.withColumn(_URI, F.input_file_name()) if uri_column else rows
             tables.append(rows.drop(*_blank_columns(header)))
     stacked = union_by_name(tables)
@@ -156,16 +182,16 @@ def read_csv(
     return rows.to(schema.toNullable())
 
 
-def count_records(spark: SparkSession, files: Sequence[CsvFile], dialect: Csv = CSV) -> DataFrame:
+def count_records(spark: SparkSession, files: CsvFiles, dialect: Csv = CSV) -> DataFrame:
     """Each file's ``uri`` and ``data_rows``. A record with a quoted line break counts once."""
     counted = []
-    for alike in _grouped_by_layout(files):
-        records, uncut = _cut_into_records(spark, alike, dialect)
+    for layout, uris in files.items():
+        records, uncut = _cut_into_records(spark, layout, uris, dialect)
         if records is not None:
             counted.append(records.groupBy("uri").agg(F.count("*").alias("data_rows")))
         if uncut:
-            reader = _reader(spark, uncut[0], dialect).options(header=False, mode="PERMISSIVE")
-            rows = reader.csv(_paths_of(uncut), "first string")
+            reader = _reader(spark, layout, dialect).options(header=False, mode="PERMISSIVE")
+            rows = reader.csv(_reader_paths(uncut), "first string")
             per_file = rows.groupBy(F.input_file_name().alias("uri"))
             counted.append(per_file.agg((F.count("*") - 1).alias("data_rows")))
     return union_by_name(counted)
@@ -201,29 +227,38 @@ def read_titled_csv(
     return rows.drop(_URI, *_blank_columns(header))
 
 
-def _grouped_by_layout(files: Sequence[CsvFile]) -> list[list[CsvFile]]:
-    groups = defaultdict(list)
-    for file in files:
-        groups[file.header, file.has_line_breaks, file.needs_cutting].append(file)
-    return list(groups.values())
+def _grouped(manifest: DataFrame, uris: Sequence[str], split_bytes: int) -> _Alike:
+    """The driver gets each layout once, with one bit for each listed file that says if it has it."""
+    places = enumerate(map(decoded_path, uris))
+    numbered = literal_table(manifest.sparkSession, list(places), "place bigint, path string")
+    needs_cutting = F.col("has_line_breaks") & (F.col("size") > split_bytes)
+    by_layout = manifest.join(numbered, "path").groupBy(
+        "first_line", "has_line_breaks", needs_cutting, F.expr(f"place DIV {_BITMAP_BITS}")
+    )
+    alike = defaultdict(list)
+    bitmaps = by_layout.agg(F.bitmap_construct_agg(F.col("place") % _BITMAP_BITS))
+    for line, has_line_breaks, is_large, stretch, bitmap in bitmaps.collect():
+        bits = np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little")
+        own = (uris[stretch * _BITMAP_BITS + place] for place in np.flatnonzero(bits))
+        alike[bytes(line), has_line_breaks, is_large] += own
+    return alike
 
 
-def _reader(spark: SparkSession, file: CsvFile, dialect: Csv) -> DataFrameReader:
-    return spark.read.options(**dialect.read_options()).option("multiLine", file.has_line_breaks)
+def _reader(spark: SparkSession, layout: CsvLayout, dialect: Csv) -> DataFrameReader:
+    return spark.read.options(**dialect.read_options()).option("multiLine", layout.has_line_breaks)
 
 
 def _cut_into_records(
-    spark: SparkSession, alike: Sequence[CsvFile], dialect: Csv
-) -> tuple[DataFrame | None, Sequence[CsvFile]]:
+    spark: SparkSession, layout: CsvLayout, uris: Sequence[str], dialect: Csv
+) -> tuple[DataFrame | None, Sequence[str]]:
     """The records of the files that need cutting and allow it, and the files left to Spark."""
-    if not alike[0].needs_cutting:
-        return None, alike
-    records, unsafe_uris = data_records(numbered_lines(spark, _paths_of(alike), dialect), dialect)
-    unsafe = set(map(_decoded_path, unsafe_uris))
-    uncut = [file for file in alike if _decoded_path(file.uri) in unsafe]
-    for file in uncut:
-        logger.warning("%s is too irregular to split, and is read by one task", unquote(file.uri))
-    return records, uncut
+    if not layout.needs_cutting:
+        return None, uris
+    lines = numbered_lines(spark, _reader_paths(uris), dialect)
+    records, unsafe_uris = data_records(lines, dialect)
+    for uri in unsafe_uris:
+        logger.warning("%s is too irregular to split, and is read by one task", unquote(uri))
+    return records, sorted(unsafe_uris)
 
 
 def _parsed(records: DataFrame, schema: str, dialect: Csv) -> DataFrame:
@@ -233,31 +268,6 @@ def _parsed(records: DataFrame, schema: str, dialect: Csv) -> DataFrame:
     return records.select(fields, F.col("uri").alias(_URI))
 
 
-def _declared_layouts(spark: SparkSession, uris: Sequence[str], multiline: bool) -> _Layouts:
-    def layout(file: Location) -> tuple[bytes, bool, int] | None:
-        if (line := file.first_line()) is None:
-            return None
-        return line.removeprefix(codecs.BOM_UTF8), multiline, file.size()
-
-    found = run_together(spark, [partial(layout, Location(spark, unquote(uri))) for uri in uris])
-    return {_decoded_path(uri): own for uri, own in zip(uris, found, strict=True) if own}
-
-
-def _scanned_layouts(lines: DataFrame) -> _Layouts:
-    position = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
-    numbered = lines.select(
-        "_metadata.file_path", "_metadata.file_size", "value", position.alias("position")
-    )
-    # A set of at most two flags, rather than their maximum, spares Spark from sorting the lines.
-    per_file = numbered.groupBy("file_path", "file_size").agg(
-        F.min_by("value", "position").cast("binary"), F.collect_set(has_odd_quotes(F.col("value")))
-    )
-    return {
-        _decoded_path(uri): (line, any(flags), size)
-        for uri, size, line, flags in per_file.collect()
-    }
-
-
 def _holds_whole_header(line: bytes, dialect: Csv) -> bool:
     """False after leading blank lines, for a header with a line break, and in wide encodings."""
     is_wide = len("\n".encode(dialect.encoding)) > 1
@@ -286,13 +296,5 @@ def _schema(header: Sequence[str], type_of: ColumnTypes) -> str:
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in zip(names, types, strict=True))
 
 
-def _decoded_path(uri: str) -> str:
-    return unquote(urlsplit(uri).path)
-
-
-def _paths_of(files: Sequence[CsvFile]) -> list[str]:
-    return _reader_paths([file.uri for file in files])
-
-
 def _reader_paths(uris: Iterable[str]) -> list[str]:
     return [literal_path(unquote(uri)) for uri in uris]

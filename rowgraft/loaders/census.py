@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from rowgraft.errors import InputError
 from rowgraft.functions.labels import census_initialism
-from rowgraft.io.csv_files import find_csv_files, stack_csv_files
+from rowgraft.io.csv_files import FileListing, stack_csv_files
 from rowgraft.io.keyed_tables import buckets_for
 from rowgraft.io.location import Location, PathLike
 from rowgraft.io.store import Recipe, Store
@@ -31,19 +31,22 @@ def load_census(store: Store, folder: PathLike) -> dict[str, DataFrame]:
     The headers of all files are checked before any table is written. All tables get the same
     buckets, so that they can be put side by side without a shuffle.
     """
-    found = find_csv_files(store.spark, folder, _is_census_file)
-    files = {file.relative_path.removesuffix(".csv"): file for file in found}
-    for file in found:
-        if absent := [name for name in (KEY_HEADER, KEY_COPY_HEADER) if name not in file.header]:
-            raise InputError(f"{file.relative_path} lacks the columns {absent}")
-
-    kept = {name for file in found for name in file.header if name.strip()} - {*_DROPPED_HEADERS}
-    headers = header_table(store.spark, {table: file.header for table, file in files.items()}, kept)
+    listing = FileListing(store.spark, folder)
+    layouts = {uri: own for own, uris in listing.csv_files(_is_census_file).items() for uri in uris}
+    files = {listing.path_of(uri).removesuffix(".csv"): uri for uri in sorted(layouts)}
+    labels = {table: layouts[uri].header for table, uri in files.items()}
+    for table, header in labels.items():
+        if absent := [name for name in (KEY_HEADER, KEY_COPY_HEADER) if name not in header]:
+            raise InputError(f"{table}.csv lacks the columns {absent}")
+
+    written = {name for header in labels.values() for name in header if name.strip()}
+    headers = header_table(store.spark, labels, written - {*_DROPPED_HEADERS})
     dictionary = data_dictionary(headers, CENSUS_RULE)
     names = accepted_names(dictionary)
 
     def census_table(table: str) -> DataFrame:
-        published = stack_csv_files(store.spark, [files[table]], _declared_type)
+        uri = files[table]
+        published = stack_csv_files(store.spark, {layouts[uri]: [uri]}, _declared_type)
         return published.drop(*_DROPPED_HEADERS).toDF(*names[table])
 
     buckets = buckets_for(store.spark, Location(store.spark, folder).size())

@@ -1,14 +1,13 @@
 """Monthly police files: street crime, outcomes, and stop and search."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowgraft.io.csv_files import CsvFile, count_records, find_csv_files, stack_csv_files
+from rowgraft.io.csv_files import CsvFiles, FileListing, count_records, stack_csv_files
 from rowgraft.io.location import PathLike
 from rowgraft.io.store import Recipe, Store
-from rowgraft.io.tables import literal_table
 from rowgraft.operators.conform import conform
 from rowgraft.operators.pivot import dated_incidents, yearly_pivot
 
@@ -94,15 +93,12 @@ DECLARED_TYPES = {
 
 def route_files(spark: SparkSession, root: PathLike) -> DataFrame:
     """``file_path`` below the root, ``family`` and ``data_rows`` for each file of each family."""
-    files = find_csv_files(spark, root, lambda path: any(kind.owns(path) for kind in FAMILIES))
-    routes = [
-        (file.uri, file.relative_path, family.marker)
-        for file in files
-        for family in FAMILIES
-        if family.owns(file.relative_path)
-    ]
-    routed = literal_table(spark, routes, "uri string, file_path string, family string")
-    return routed.join(count_records(spark, files), "uri").drop("uri")
+    listing = FileListing(spark, root)
+    files = listing.csv_files(lambda path: any(family.owns(path) for family in FAMILIES))
+    markers = F.explode(F.lit([family.marker for family in FAMILIES])).alias("family")
+    path = listing.paths_of(F.col("uri")).alias("file_path")
+    routes = count_records(spark, files).select(path, markers, "data_rows")
+    return routes.where(F.contains("file_path", "family"))
 
 
 def compile_yearly(raw: DataFrame, family: PoliceFamily) -> DataFrame:
@@ -115,7 +111,7 @@ def compile_yearly(raw: DataFrame, family: PoliceFamily) -> DataFrame:
 
 def read_police_files(
     spark: SparkSession,
-    files: Sequence[CsvFile],
+    files: CsvFiles,
     family: PoliceFamily,
     uri_column: str | None = None,
 ) -> DataFrame:
@@ -129,7 +125,7 @@ def load_police_files(store: Store, root: PathLike, family: PoliceFamily) -> Dat
     """Save every row of a family's files, and its yearly counts. Returns the last table saved."""
 
     def raw() -> DataFrame:
-        files = find_csv_files(store.spark, root, family.owns)
+        files = FileListing(store.spark, root).csv_files(family.owns)
         return read_police_files(store.spark, files, family)
 
     def yearly() -> DataFrame:

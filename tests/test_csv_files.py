@@ -9,7 +9,9 @@ import pytest
 
 from rowgraft import Csv, read_csv
 from rowgraft.errors import InputError
-from rowgraft.io.csv_files import count_records, find_csv_files, read_titled_csv
+from rowgraft.io import csv_files, file_manifest
+from rowgraft.io.csv_files import count_records, find_csv_files, read_titled_csv, stack_csv_files
+from rowgraft.io.location import Location
 from rowgraft.io.tables import save_output
 from tests.comparing import bag, plan_of, session_settings
 from tests.files import write_files
@@ -148,6 +150,32 @@ def test_files_declared_single_line_are_read_once(spark, tmp_path):
     assert (rows.columns, bag(rows)) == (["x", "y"], bag([("1", "2"), ("3", "4,")]))
 
 
+@pytest.mark.parametrize(("multiline", "peeks"), [(None, True), (False, True), (False, False)])
+def test_the_driver_gets_each_layout_of_many_files_once(
+    spark, tmp_path, monkeypatch, multiline, peeks
+):
+    long_name = "".join(random.Random(1).choices("abcdefgh", k=30_000))
+    files = {f"a+b [{n % 3}]/é {n}%.csv": f"n,{long_name}\r\n{n},\r\n" for n in range(200)}
+    files |= {"z.csv.gz": gzip.compress(b"other,n\nx,200\n"), "y.csv": "\ufeffn\r201"}
+    folder, dialect = write_files(tmp_path, files), Csv(multiline=multiline)
+    monkeypatch.setattr(csv_files, "_BITMAP_BITS", 128)
+    monkeypatch.delattr(Location, "first_line")
+    if not peeks:
+        monkeypatch.setattr(file_manifest, "_arrow_uri", lambda uri: "unknown" + uri)
+    with recording(spark) as ran:
+        found = find_csv_files(spark, folder, dialect=dialect)
+    assert {layout.header: len(uris) for layout, uris in found.items()} == {
+        ("n", long_name): 200,
+        ("n",): 1,
+        ("other", "n"): 1,
+    }
+    assert ran.bytes_to_driver < 20 * len(long_name)
+    assert bool(ran.rows_read) == (multiline is None or not peeks)
+    assert bag(stack_csv_files(spark, found).select("n")) == bag([(str(n),) for n in range(202)])
+    with pytest.raises(InputError, match="empty.csv has no header"):
+        find_csv_files(spark, write_files(folder, {"empty.csv": ""}), dialect=dialect)
+
+
 def test_a_record_with_a_line_break_counts_once(spark, tmp_path):
     files = {"a.csv": 'x,y\n1,"a\n\nb"\n,\n', "b.csv": "x,y\n1,2\n\n1,2\n3,4", "c.csv": "x,y\n"}
     counts = count_records(spark, find_csv_files(spark, write_files(tmp_path, files)))
