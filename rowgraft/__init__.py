@@ -14,6 +14,7 @@ from rowgraft.operators.time_window import TimeWindow
 from rowgraft.plans.config import run_configured
 from rowgraft.plans.enrichment import Enrichment, derive_keys
 from rowgraft.plans.runs import (
+    enrich_in_order,
     enrich_new_records,
     enrich_or_quarantine,
     enrich_to_files,
@@ -55,6 +56,7 @@ __all__ = [
     "database_crosswalk",
     "database_source",
     "derive_keys",
+    "enrich_in_order",
     "enrich_live_stream",
     "enrich_new_records",
     "enrich_or_quarantine",

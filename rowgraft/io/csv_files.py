@@ -16,13 +16,13 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowgraft.errors import InputError
+from rowgraft.errors import ConfigurationError, InputError
 from rowgraft.functions.names import quoted, repeated_names, require_columns
-from rowgraft.io.csv_records import data_records, is_whole_record, numbered_lines
+from rowgraft.io.csv_records import SPLIT, data_records, is_whole_record, numbered_lines
 from rowgraft.io.file_manifest import (
     can_peek_at,
     declared_manifest,
@@ -35,6 +35,7 @@ from rowgraft.io.formats import CSV, Csv
 from rowgraft.io.location import Location, PathLike, literal_path
 from rowgraft.io.tables import literal_table
 from rowgraft.operators.combine import union_by_name
+from rowgraft.operators.ordinals import number_rows
 from rowgraft.operators.sizes import largest_split_bytes
 
 logger = logging.getLogger(__name__)
@@ -47,7 +48,7 @@ _Alike = dict[tuple[bytes, bool, bool], list[str]]
 # Up to so many files are not worth a job just for their first lines.
 FEW_FILES = 32
 
-_URI = "_uri"
+_URI, _SPLIT, _PLACE = "_uri", "_split", "_place"
 _BITMAP_BITS = 32_768
 
 
@@ -137,24 +138,34 @@ def stack_csv_files(
     dialect: Csv = CSV,
     *,
     uri_column: str | None = None,
+    row_number: str | None = None,
 ) -> DataFrame:
     """Stack files by header name, with null in the columns that a file lacks.
 
     ``type_of`` declares the SQL type under a header; where it gives none, the column is text.
-    Columns with a blank header are left out. ``uri_column`` adds the ``uri`` of each row's file.
+    Columns with a blank header are left out. ``uri_column`` adds the ``uri`` of each row's file, and
+    ``row_number`` each row's place from 1, with the files in code-point order of their paths.
     """
     tables = []
     for layout, uris in files.items():
-        header, schema = layout.header, _schema(layout.header, type_of)
+        schema, blanks = _schema(layout.header, type_of), _blank_columns(layout.header)
         records, uncut = _cut_into_records(spark, layout, uris, dialect)
         if records is not None:
-            tables.append(_parsed(records, schema, dialect).drop(*_blank_columns(header)))
+            place = F.row_number().over(Window.partitionBy(SPLIT).orderBy("number"))
+            origin = _origin(*map(F.col, SPLIT), place, uri_column, row_number)
+            tables.append(records.select(_fields(schema, dialect), *origin).drop(*blanks))
         if uncut:
             rows = _reader(spark, layout, dialect).csv(_reader_paths(uncut), schema)
-            rows = rows.withColumn(_URI, F.input_file_name()) if uri_column else rows
-            tables.append(rows.drop(*_blank_columns(header)))
+            split = F.input_file_name(), F.input_file_block_start()
+            origin = _origin(*split, F.monotonically_increasing_id(), uri_column, row_number)
+            tables.append(rows.select("*", *origin).drop(*blanks))
     stacked = union_by_name(tables)
-    return stacked.withColumnRenamed(_URI, uri_column) if uri_column else stacked.drop(_URI)
+    if not row_number:
+        return stacked
+    if repeated_names([*stacked.columns, row_number]):
+        raise ConfigurationError(f"The files have a column {row_number!r} already")
+    order = {_URI: decoded_path_of(F.col(_URI)), _SPLIT: F.col(_SPLIT)}
+    return number_rows(stacked, order, _PLACE, row_number)
 
 
 def read_csv(
@@ -164,22 +175,25 @@ def read_csv(
     dialect: Csv = CSV,
     *,
     allow_absent: bool = False,
+    row_number: str | None = None,
 ) -> DataFrame:
     """Read a headed file, or a folder of them whose columns may differ in order and presence.
 
     A ``schema`` chooses and types columns by name. One that no file has is an error, or null with
     ``allow_absent``. Without a schema every column is text, so that keys keep their leading zeros.
+    ``row_number`` names a first column that numbers the records in the order of the files.
     """
     files = find_csv_files(spark, path, dialect=dialect)
     if schema is None:
-        return stack_csv_files(spark, files, dialect=dialect)
+        return stack_csv_files(spark, files, dialect=dialect, row_number=row_number)
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     types = {field.name: field.dataType.simpleString() for field in schema}
-    rows = stack_csv_files(spark, files, types.get, dialect)
+    rows = stack_csv_files(spark, files, types.get, dialect, row_number=row_number)
     if not allow_absent:
         require_columns(rows, types, str(path))
-    return rows.to(schema.toNullable())
+    numbers = [rows.schema[row_number]] if row_number else []
+    return rows.to(StructType([*numbers, *schema.toNullable()]))
 
 
 def count_records(spark: SparkSession, files: CsvFiles, dialect: Csv = CSV) -> DataFrame:
@@ -223,8 +237,8 @@ def read_titled_csv(
         if is_unsafe or [row.text.rstrip("\r") for row in untitled.take(1)] != [header_line]:
             raise InputError(f"The quotes or line endings in {file} leave its records unclear")
     header = _split_header(header_line, dialect)
-    rows = _parsed(records, _schema(header, lambda name: None), dialect)
-    return rows.drop(_URI, *_blank_columns(header))
+    rows = records.select(_fields(_schema(header, lambda name: None), dialect))
+    return rows.drop(*_blank_columns(header))
 
 
 def _grouped(manifest: DataFrame, uris: Sequence[str], split_bytes: int) -> _Alike:
@@ -261,11 +275,18 @@ def _cut_into_records(
     return records, sorted(unsafe_uris)
 
 
-def _parsed(records: DataFrame, schema: str, dialect: Csv) -> DataFrame:
+def _fields(schema: str, dialect: Csv) -> Column:
     options = {**dialect.field_options(), "mode": "FAILFAST"}
     # As the input of a generator, a record is parsed once rather than once for every column.
-    fields = F.inline(F.array(F.from_csv("text", schema, options)))
-    return records.select(fields, F.col("uri").alias(_URI))
+    return F.inline(F.array(F.from_csv("text", schema, options)))
+
+
+def _origin(
+    uri: Column, split: Column, place: Column, uri_column: str | None, row_number: str | None
+) -> list[Column]:
+    """The columns that tell where a record came from, as far as they are wanted."""
+    placed = uri.alias(_URI), split.alias(_SPLIT), place.alias(_PLACE)
+    return [*([uri.alias(uri_column)] if uri_column else []), *(placed if row_number else [])]
 
 
 def _holds_whole_header(line: bytes, dialect: Csv) -> bool:

@@ -22,7 +22,7 @@ RECORD_END = "\uffff"
 
 
 class Cut(NamedTuple):
-    """The ``uri`` and ``text`` of the records of some files, and the files that were left out."""
+    """Records with the columns of :func:`numbered_lines`, and the files that were left out."""
 
     records: DataFrame
     unsafe_uris: set[str]
@@ -76,14 +76,15 @@ def data_records(lines: DataFrame, dialect: Csv) -> Cut:
         .withColumn("text", F.when(has_return, F.left(text, F.length(text) - 1)).otherwise(text))
     )
     is_whole = (F.col("turns") == 0) & (F.col("turns_so_far") % 2 == 0)
-    in_order = F.sort_array(F.collect_list(F.struct("split", "number", "text")))["text"]
+    in_order = F.sort_array(F.collect_list(F.struct("split", "number", "text")))
     rejoined = (
         body.where(~is_whole)
         .groupBy("uri", F.ceil(F.col("turns_so_far") / 2))
-        .agg(F.array_join(in_order, "\n").alias("text"))
+        .agg(in_order.alias("lines"))
+        .selectExpr("uri", "lines[0].split", "lines[0].number", r"array_join(lines.text, '\n')")
     )
     single = body.where(is_whole & (text != ""))
-    return Cut(single.select("uri", "text").union(rejoined.select("uri", "text")), unsafe)
+    return Cut(single.select(*SPLIT, "number", "text").union(rejoined), unsafe)
 
 
 def _marks(text: Column, dialect: Csv) -> dict[str, Column]:

@@ -23,7 +23,7 @@ from rowgraft.io.tables import read_folders
 from rowgraft.operators.conform import infer_types
 from rowgraft.operators.time_window import TimeWindow
 from rowgraft.plans.enrichment import Enrichment, first_records
-from rowgraft.plans.runs import enrich_to_files
+from rowgraft.plans.runs import enrich_in_order, enrich_to_files
 from rowgraft.sources.areas import AreaSources, StoredAreas
 from rowgraft.sources.base import Source, SourceGroup, expand
 from rowgraft.sources.crosswalk import Crosswalk
@@ -226,15 +226,18 @@ def _read(
     table: str | None = None,
     schema: str | None = None,
     infer: bool = False,
+    row_number: str | None = None,
     **file_settings,
 ) -> DataFrame:
     if (path is None) == (table is None):
         raise ConfigurationError("Rows come from either a path or a table")
+    file_format = _file_format(file_settings)
+    if row_number and not isinstance(file_format, Csv):
+        raise ConfigurationError("Only the records of CSV files can be numbered")
     if table is not None:
         return spark.table(table)
-    file_format = _file_format(file_settings)
     if isinstance(file_format, Csv):
-        rows = read_csv(spark, path, schema, file_format)
+        rows = read_csv(spark, path, schema, file_format, row_number=row_number)
         return infer_types(rows) if infer else rows
     return read_folders([Location(spark, path).require()], schema)
 
@@ -259,9 +262,16 @@ def _database_table(
 
 
 def _save(
-    enrichment: Enrichment, records: DataFrame, path: str, overwrite: bool = False, **file_settings
+    enrichment: Enrichment,
+    records: DataFrame,
+    path: str,
+    overwrite: bool = False,
+    order_by: str | None = None,
+    **file_settings,
 ) -> DataFrame:
     file_format = _file_format(file_settings)
+    if order_by:
+        return enrich_in_order(enrichment, records, order_by, path, file_format, overwrite=overwrite)
     return enrich_to_files(enrichment, records, path, file_format, overwrite=overwrite)
 
 

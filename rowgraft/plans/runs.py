@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowgraft.errors import MissingKeyError
-from rowgraft.functions.names import Names, all_quoted, as_names, require_columns
+from rowgraft.functions.names import Names, all_quoted, as_names, column, require_columns
 from rowgraft.io.batches import AppendTable
 from rowgraft.io.formats import PARQUET, FileFormat
 from rowgraft.io.location import Location, PathLike
 from rowgraft.io.scratch import materialize, scratch_scope
 from rowgraft.io.tables import require_writable, save_output
 from rowgraft.operators.checks import require_complete_keys
+from rowgraft.operators.ordinals import in_row_order
 from rowgraft.plans.enrichment import SOURCE_MARK, Enrichment, Transform
 from rowgraft.sources.base import Source
 
@@ -41,6 +42,36 @@ def enrich_to_files(
         return enrichment.save(dataset, write, file_format)
 
 
+def enrich_in_order(
+    enrichment: Enrichment,
+    dataset: DataFrame,
+    row_number: str,
+    output: PathLike,
+    file_format: FileFormat = PARQUET,
+    *,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Like :func:`enrich_to_files`, but the files, taken by name, hold the rows in their order.
+
+    ``row_number`` is a column of evenly spread whole numbers, such as ``read_csv`` can add. It is
+    not saved. A transform must keep it, and may drop or repeat rows.
+    """
+    require_writable(Location(dataset.sparkSession, output), overwrite)
+    number = column(row_number)
+    extent = dataset.agg(F.min(number), F.max(number), F.count_if(number.isNull()))
+    first, last, nulls = extent.first()
+    if nulls:
+        raise MissingKeyError({row_number: nulls})
+
+    def write(enriched: DataFrame) -> DataFrame:
+        require_columns(enriched, [row_number], "The result of the transform")
+        ordered = in_row_order(enriched, row_number, first or 0, last or 0)
+        return save_output(ordered, output, file_format, overwrite=overwrite)
+
+    with scratch_scope():
+        return enrichment.save(dataset, write, file_format)
+
+
 def enrich_or_quarantine(
     enrichment: Enrichment, dataset: DataFrame, output: PathLike, quarantine: PathLike
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Ready-made jobs for records and sources that are delivered apart from an extract."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from rowgraft.io.csv_files import read_csv
 from rowgraft.io.formats import Csv
@@ -9,7 +10,7 @@ from rowgraft.io.scratch import materialize
 from rowgraft.loaders.police import STREET, compile_yearly
 from rowgraft.operators.pivot import changed_totals
 from rowgraft.plans.enrichment import Enrichment
-from rowgraft.plans.runs import enrich_new_records, enrich_to_files, refresh_source
+from rowgraft.plans.runs import enrich_in_order, enrich_new_records, enrich_to_files, refresh_source
 from rowgraft.queries.common import by_area, headline_sources
 from rowgraft.sources.external import csv_source
 from rowgraft.sources.extract import SCHEMAS, Extract
@@ -27,6 +28,23 @@ def scored_records_csv(data: Extract, records: PathLike, output: PathLike) -> Da
     return enrich_to_files(enrichment, cohort, output, Csv(separator=";"))
 
 
+def records_in_input_order(
+    data: Extract, records: PathLike, output: PathLike, *, overwrite: bool = False
+) -> DataFrame:
+    """Attach income and deprivation to CSV records that have no id, and save them in their order.
+
+    Their owner can then put the output beside a file that was never shared, record by record.
+    Neither file has a position column. The result is the output as read back, with each record's
+    place in it as ``row_no``.
+    """
+    declared = StructType.fromDDL(SCHEMAS["cohort"])
+    schema = StructType([field for field in declared if field.name != "record_id"])
+    numbered = read_csv(data.spark, records, schema, row_number="row_no")
+    enrichment = by_area(data, *headline_sources(data))
+    saved = enrich_in_order(enrichment, numbered, "row_no", output, Csv(), overwrite=overwrite)
+    return read_csv(data.spark, output, saved.schema, row_number="row_no")
+
+
 def place_names(records: DataFrame, places: PathLike, dialect: Csv) -> DataFrame:
     """Attach the kind of each record's postal code and its areas' names, from a delimited file."""
     source = csv_source(records.sparkSession, "place", "pc", places, PLACE_COLUMNS, dialect=dialect)
