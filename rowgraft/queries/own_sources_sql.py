@@ -1,6 +1,6 @@
 """What the jobs with user-defined sources return, in DuckDB SQL."""
 
-from rowgraft.queries.common_sql import ENRICHED_COHORT, PLACED_COHORT, YEARLY_STREET_CRIME
+from rowgraft.queries.common_sql import ENRICHED_COHORT, HIERARCHY, PLACED_COHORT, YEARLY_STREET_CRIME
 
 CRIME_IN_OWN_YEAR = f"""
     SELECT record_id, lsoa, year, incidents
@@ -26,3 +26,15 @@ OUTCOME_COUNTS_OF_RECORDS = f"""
         FROM crime_outcomes GROUP BY lsoa_code) USING (lsoa)"""
 
 MAIN_SCORE_OF_RECORDS = f"SELECT record_id, pc, lsoa, imd FROM {ENRICHED_COHORT}"
+
+CRIME_BY_STREET_AND_MONTH = f"""
+    WITH cells AS (
+        SELECT lsoa_code AS lsoa, location_text || '-' || crime_month AS label, count(crime_id) AS n
+        FROM street_crimes WHERE crime_month IS NOT NULL GROUP BY ALL),
+    areas AS (
+        SELECT lsoa, sum(n)::BIGINT AS total,
+               coalesce(list(label ORDER BY label) FILTER (label NOTNULL AND n > 0), []) AS labels,
+               coalesce(list(n ORDER BY label) FILTER (label NOTNULL AND n > 0), []) AS counts
+        FROM cells GROUP BY lsoa)
+    SELECT address_id, lsoa, labels, counts, total
+    FROM addresses LEFT JOIN {HIERARCHY} USING (pc) LEFT JOIN areas USING (lsoa)"""

@@ -35,6 +35,7 @@ SQL_BY_JOB = {
     enrichment.enrich_post_transform: enrichment_sql.WORST_DOMAINS,
     enrichment.enrich_repaired_codes: enrichment_sql.RECORDS_WITH_REPAIRED_CODES,
     own_sources.enrich_composite_key: own_sources_sql.CRIME_IN_OWN_YEAR,
+    own_sources.enrich_sparse_counts: own_sources_sql.CRIME_BY_STREET_AND_MONTH,
     own_sources.enrich_custom_source: own_sources_sql.POSTAL_GEOGRAPHY,
     own_sources.enrich_from_sql_source: own_sources_sql.OUTCOME_COUNTS_OF_RECORDS,
     own_sources.enrich_from_databases: own_sources_sql.MAIN_SCORE_OF_RECORDS,
@@ -96,6 +97,7 @@ JOBS_WITH_LARGE_JOINS = [
     enrichment.enrich_study_extract,
     own_sources.enrich_composite_key,
     own_sources.enrich_custom_source,
+    own_sources.enrich_sparse_counts,
     keys.derive_keys_multihop,
     keys.map_peer_identifiers,
     keys.lookup_keys,
