@@ -3,17 +3,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowgraft.analytics.disclosure import coarsen_areas
 from rowgraft.analytics.models import fit_risk_model, score_risk
+from rowgraft.analytics.person_time import disjoint_spells, split_by_year
 from rowgraft.analytics.raking import rake
 from rowgraft.analytics.screening import screen_variables
 from rowgraft.analytics.sketches import people_per_area, quantiles_by
+from rowgraft.functions.aggregates import active_days
 from rowgraft.functions.dates import age_in_year_of
 from rowgraft.io.location import PathLike
-from rowgraft.io.scratch import materialize
+from rowgraft.io.scratch import materialize, scratch_scope
+from rowgraft.io.tables import save_output
+from rowgraft.loaders.area_lookup import AREA_LEVELS
 from rowgraft.operators.joins import lookup_join
 from rowgraft.operators.ranking import quantile_bands
-from rowgraft.plans.enrichment import derive_keys
+from rowgraft.plans.enrichment import Enrichment, derive_keys
 from rowgraft.queries.common import (
+    OWN_PERIOD,
     baseline,
     by_area,
     enriched_cohort,
@@ -22,10 +28,14 @@ from rowgraft.queries.common import (
     output_folder,
     total_income,
 )
+from rowgraft.queries.timed import HIGH_SYSTOLIC
 from rowgraft.sources.extract import Extract
 from rowgraft.sources.keyed import TableSource
+from rowgraft.sources.timed import Events, PeriodSource
 
 AGE_BANDS = ("0_15", "16_59", "60_plus")
+DAYS_PER_YEAR = 365.25
+LEAST_PEOPLE_PER_AREA = 10
 RAKING_SWEEPS = 10
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 FIRST_TEST_DAY = "2018-01-01"
@@ -54,6 +64,59 @@ def cohort_by_deprivation_decile(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def cohort_person_time_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give the days with raised pressure per 1,000 person-years, by deprivation decile and year.
+
+    People are observed for different lengths of time, and their records overlap, so counts alone
+    would mislead. Here each observed day of a person counts once, as does each such day with a
+    systolic reading of 140 or more. A person lives where their first record says.
+    """
+    data = Extract(spark, sf_dir)
+    cohort, period = data.table("cohort").dropna(subset="identifier"), OWN_PERIOD.anchors
+    spells = materialize(split_by_year(disjoint_spells(cohort, "identifier", *period), *period))
+    raised = data.table("measurements").where(F.col("systolic") >= HIGH_SYSTOLIC)
+    events = Events(raised, "identifier", "measured_on")
+    source = PeriodSource("raised", events, OWN_PERIOD, {"raised": active_days()}, prefix=False)
+    observed = Enrichment(source, on_missing="ignore").apply(spells).fillna(0, "raised")
+    years = observed.groupBy("identifier", "year").agg(
+        F.sum("days").alias("days"), F.sum("raised").alias("raised")
+    )
+    homes = materialize(cohort.groupBy("identifier").agg(F.min_by("pc", "record_id").alias("pc")))
+    placing = by_area(data, data.deprivation().select("imd_decile"), on_missing="ignore")
+    placed = years.join(placing.apply(homes), "identifier")
+    sums = placed.groupBy("imd_decile", "year").agg(
+        F.count("*").alias("people"),
+        F.sum("days").alias("person_days"),
+        F.sum("raised").alias("raised_days"),
+    )
+    person_years = F.col("person_days") / DAYS_PER_YEAR
+    return sums.withColumn("rate", 1000 * F.col("raised_days") / person_years)
+
+
+def release_coarsened_extract(
+    spark: SparkSession,
+    sf_dir: str,
+    output: PathLike | None = None,
+    least_people: int = LEAST_PEOPLE_PER_AREA,
+) -> DataFrame:
+    """Save the cohort for sharing, each record placed in the finest area that ten people share.
+
+    A postal code can point to one household, and so can the exact score of a small area. The saved
+    ``extract`` therefore has no postal code or identifier, and no code or variable of an area finer
+    than the record's ``level``.
+    """
+    data, levels = Extract(spark, sf_dir), AREA_LEVELS[1:]
+    records = data.table("cohort").select("record_id", "identifier", "pc")
+    target = output_folder(spark, output, "release") / "extract"
+    variables = {"imd": "lsoa", "total_income": "msoa"}
+    with scratch_scope():
+        keyed = materialize(derive_keys(records, levels, [data.hierarchy()]).drop("pc"))
+        enriched = materialize(by_area(data, *headline_sources(data)).apply(keyed))
+        coarse = coarsen_areas(enriched, levels, "identifier", least_people, variables)
+        shared = coarse.select("record_id", "level", "area", "people", *variables)
+        return save_output(shared, target)
+
+
 def cohort_income_quintiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Band the records into fifths by area income, 1 being the poorest. Ties share a fifth.
 

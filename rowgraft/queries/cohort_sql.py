@@ -9,6 +9,42 @@ PROFILE_BY_DECILE = f"""
     FROM {ENRICHED_COHORT} JOIN (SELECT record_id, avg_systolic FROM {BASELINES}) USING (record_id)
     GROUP BY imd_decile"""
 
+RATES_BY_DECILE_AND_YEAR = f"""
+    WITH observed AS (
+        SELECT DISTINCT identifier,
+               unnest(generate_series(begin_date, end_date, INTERVAL 1 DAY))::DATE AS measured_on
+        FROM cohort WHERE begin_date <= end_date),
+    raised AS (
+        SELECT DISTINCT identifier, measured_on, true AS is_raised
+        FROM measurements WHERE systolic >= 140),
+    homes AS (
+        SELECT identifier, first(imd_decile ORDER BY record_id) AS imd_decile
+        FROM {ENRICHED_COHORT} GROUP BY identifier)
+    SELECT imd_decile, year(measured_on)::INTEGER AS year, count(DISTINCT identifier) AS people,
+           count(*) AS person_days, count(is_raised) AS raised_days,
+           365250 * raised_days / person_days AS rate
+    FROM observed JOIN homes USING (identifier) LEFT JOIN raised USING (identifier, measured_on)
+    GROUP BY 1, 2"""
+
+_PLACINGS = ", ".join(
+    f"""tried_{step + 1} AS (
+        SELECT * EXCLUDE (sharing) REPLACE (
+            coalesce(place, if(sharing >= 10 AND {level} IS NOT NULL,
+                {{'level': '{level}', 'area': {level}, 'people': sharing}}, NULL)) AS place)
+        FROM (SELECT *, count(DISTINCT identifier) OVER (PARTITION BY {level}, place IS NULL) sharing
+              FROM tried_{step}))"""
+    for step, level in enumerate(["oa", "lsoa", "msoa", "lad"])
+)
+
+COARSENED_RECORDS = f"""
+    WITH tried_0 AS (
+        SELECT *, NULL::STRUCT(level TEXT, area TEXT, people BIGINT) AS place
+        FROM {ENRICHED_COHORT}), {_PLACINGS}
+    SELECT record_id, place.level, place.area, place.people,
+           if(place.level IN ('oa', 'lsoa'), imd, NULL) AS imd,
+           if(place.level <> 'lad', total_income, NULL) AS total_income
+    FROM tried_4"""
+
 INCOME_QUINTILES = f"""
     SELECT record_id, msoa, total_income,
            CASE WHEN total_income IS NOT NULL

@@ -81,6 +81,8 @@ SQL_BY_JOB = {
     crime.stop_search_area_source: crime_sql.SEARCHES_BY_NEAREST_AREA,
     cohort.cohort_by_deprivation_decile: cohort_sql.PROFILE_BY_DECILE,
     cohort.cohort_income_quintiles: cohort_sql.INCOME_QUINTILES,
+    cohort.cohort_person_time_rates: cohort_sql.RATES_BY_DECILE_AND_YEAR,
+    cohort.release_coarsened_extract: cohort_sql.COARSENED_RECORDS,
     cohort.cohort_raking_weights: cohort_sql.RAKING_WEIGHTS,
     cohort.screen_area_variables: cohort_sql.VARIABLE_PROFILES,
     areas.census_rollup: areas_sql.CENSUS_COUNTS_BY_LEVEL,
@@ -110,6 +112,8 @@ JOBS_WITH_LARGE_JOINS = [
     crime.repeated_crime_id_report,
     crime.stop_search_area_source,
     cohort.cohort_income_quintiles,
+    cohort.cohort_person_time_rates,
+    cohort.release_coarsened_extract,
     cohort.screen_area_variables,
     areas.census_rollup,
 ]
