@@ -170,7 +170,8 @@ def test_the_driver_gets_each_layout_of_many_files_once(
         ("other", "n"): 1,
     }
     assert ran.bytes_to_driver < 20 * len(long_name)
-    assert bool(ran.rows_read) == (multiline is None or not peeks)
+    scans = [node for node in ran.nodes() if "FileScan" in node["simpleString"]]
+    assert bool(scans) == (multiline is None or not peeks)
     assert bag(stack_csv_files(spark, found).select("n")) == bag([(str(n),) for n in range(202)])
     with pytest.raises(InputError, match="empty.csv has no header"):
         find_csv_files(spark, write_files(folder, {"empty.csv": ""}), dialect=dialect)

@@ -150,12 +150,13 @@ def test_census_tables_are_neither_shuffled_nor_searched_for_repeats(
     store.build(recipes, independent=True)
     codes = f"if(id % 3 = 0, {hot_key}, string(id % 4100)) AS oa"
     dataset = materialize(spark.range(60_000, numPartitions=1).selectExpr("id", codes))
-    with session_settings(spark, WHOLE_PATHS), recording(spark) as ran:
+    with session_settings(spark, WHOLE_PATHS), recording(spark) as prepared:
         enriched = Enrichment(StoredAreas(store).census(), on_missing="ignore").apply(dataset)
+    # Only a hot key's own row is fetched beforehand.
+    assert prepared.scans_of("census2011/") == (tables if hot_key == "'7'" else 0)
+    with session_settings(spark, WHOLE_PATHS), recording(spark) as ran:
         found = enriched.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
-    assert ran.shuffled_scans_of("census2011/") == 0
-    # A hot key's own row is fetched beforehand.
-    assert ran.scans_of("census2011/") == tables * (2 if hot_key == "'7'" else 1)
+    assert (ran.scans_of("census2011/"), ran.shuffled_scans_of("census2011/")) == (tables, 0)
     assert sorted(found.id) == list(range(60_000))
     assert found.task.value_counts().max() < 0.3 * len(found)
     area = found.oa.astype(float)
