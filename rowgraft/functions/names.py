@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructField, StructType
 
 from rowgraft.errors import InputError
 
@@ -52,14 +53,19 @@ def aggregated_columns(table: DataFrame, aggregate: Column) -> list[str]:
     return [used.apply(place).name() for place in range(used.size())]
 
 
-def with_marks(table: DataFrame, marks: Mapping[str, Mapping[str, str]]) -> DataFrame:
+def with_marks(table: DataFrame, marks: Mapping[str, dict[str, str]]) -> DataFrame:
     """Add entries to the metadata of some columns. Parquet files keep them."""
-
-    def marked(name: str, metadata: dict) -> Column:
-        return column(name).alias(name, metadata={**metadata, **marks[name]})
-
-    fields = [field for field in table.schema if field.name in marks]
-    return table.withColumns({field.name: marked(field.name, field.metadata) for field in fields})
+    fields = [
+        StructField(own.name, own.dataType, own.nullable, own.metadata | marks.get(own.name, {}))
+        for own in table.schema
+    ]
+    # This takes one call for hundreds of columns, but would rebuild every nested value.
+    if all(isinstance(own.dataType, AtomicType) for own in fields):
+        return table.to(StructType(fields))
+    marked = (own for own in fields if own.name in marks)
+    return table.withColumns(
+        {own.name: column(own.name).alias(own.name, metadata=own.metadata) for own in marked}
+    )
 
 
 def text_literal(value: str) -> str:

@@ -26,9 +26,9 @@ from rowgraft.io.csv_records import SPLIT, data_records, is_whole_record, number
 from rowgraft.io.file_manifest import (
     can_peek_at,
     declared_manifest,
+    declared_rows,
     decoded_path,
     decoded_path_of,
-    first_lines,
     scanned_manifest,
 )
 from rowgraft.io.formats import CSV, Csv
@@ -45,7 +45,7 @@ PathFilter = Callable[[str], bool]
 # The files that agree in their first line, in having quoted line breaks and in needing to be cut.
 _Alike = dict[tuple[bytes, bool, bool], list[str]]
 
-# Up to so many files are not worth a job just for their first lines.
+# Up to so many files are sorted by layout in the driver, and more of them by Spark.
 FEW_FILES = 32
 
 _URI, _SPLIT, _PLACE = "_uri", "_split", "_place"
@@ -114,10 +114,15 @@ class FileListing:
     def _alike(self, uris: Sequence[str], dialect: Csv) -> _Alike:
         spark, alike = self.root.spark, defaultdict(list)
         split_bytes = largest_split_bytes(spark)
-        if dialect.multiline is None or len(uris) > FEW_FILES:
+        if len(uris) > FEW_FILES:
             return _grouped(self.manifest(uris, dialect), uris, split_bytes)
-        for uri, (line, size) in first_lines(spark, uris).items():
-            alike[line, dialect.multiline, dialect.multiline and size > split_bytes].append(uri)
+        if dialect.multiline is None:
+            rows = self.manifest(uris, dialect).collect()
+        else:
+            rows = declared_rows(spark, uris, dialect.multiline)
+        uri_at = {decoded_path(uri): uri for uri in uris}
+        for path, size, line, has_breaks in rows:
+            alike[bytes(line), has_breaks, has_breaks and size > split_bytes].append(uri_at[path])
         return alike
 
 

@@ -88,15 +88,16 @@ def can_peek_at(uris: Sequence[str]) -> bool:
     return is_there and not any(uri.endswith(HADOOP_ONLY_ENDINGS) for uri in uris)
 
 
-def first_lines(spark: SparkSession, uris: Sequence[str]) -> dict[str, tuple[bytes, int]]:
-    """The first line and size of each of a few files that is not empty, without a Spark job."""
+def declared_rows(spark: SparkSession, uris: Sequence[str], has_line_breaks: bool) -> list[tuple]:
+    """The rows of the manifest of a few files, from their first lines and without a Spark job."""
 
-    def peek(file: Location) -> tuple[bytes, int] | None:
-        line = file.first_line()
-        return None if line is None else (line.removeprefix(codecs.BOM_UTF8), file.size())
+    def peek(uri: str) -> tuple | None:
+        file = Location(spark, unquote(uri))
+        if (line := file.first_line()) is None:
+            return None
+        return decoded_path(uri), file.size(), line.removeprefix(codecs.BOM_UTF8), has_line_breaks
 
-    found = run_together(spark, [partial(peek, Location(spark, unquote(uri))) for uri in uris])
-    return {uri: own for uri, own in zip(uris, found, strict=True) if own}
+    return list(filter(None, run_together(spark, [partial(peek, uri) for uri in uris])))
 
 
 def _arrow_uri(uri: str) -> str:
