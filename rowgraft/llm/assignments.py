@@ -2,10 +2,13 @@
 
 The lexer starts from the signs of assignment and reads outwards, so it needs no grammar of any one
 language, and prose around or between the statements does not upset it.
+
+Values are lexed from left to right, and may hold further assignments, as a connection string does.
+No character is part of more than three values, so the time is linear in the length of the text.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import regex
@@ -33,19 +36,25 @@ _DIRECTIVES = (
 _ELEMENT = re.compile(rf"<(?P<name>{_NAME})>(?P<value>[^<>\n]+)</(?P=name)>")
 _URL_PASSWORD = re.compile(r"://[^\s:/@]*:(?P<value>[^\s/@]+)@")
 
+_WORD = r"""[^\s"'`,;&=()\[\]{}<>]++=*+"""
 _TERM = re.compile(
-    r"""[ \t]*(?:\(\s*|\\\r?\n[ \t]*)?(?:
-        (?:[bfruBFRU]{1,2}|[@$])?
-        (?: "{3}(?P<long>(?:[^"]|"(?!""))*+)"{3}
+    rf"""[ \t]*+[|>][+-]?[ \t]*+\r?\n(?P<indent>[ \t]++)
+        (?P<block>[^\r\n]*+(?:\r?\n(?P=indent)[^\r\n]*+)*+)
+    | [ \t]*+(?:\(\s*+|\\?\r?\n[ \t]*+)?(?:[bfruBFRU]{{1,2}}|[@$])?
+        (?: (?P<fence>"{{3}}|'{{3}})(?P<long>(?s:.*?))(?P=fence)
           | "(?P<double>(?:[^"\\\n]|\\.)*+)"
           | '(?P<single>(?:[^'\\\n]|\\.)*+)'
           | `(?P<raw>[^`]*+)` )
-      | (?P<call>[\w.:$]++[(\[])
-      | (?P<bare>\$\{[^{}\s]*\}|\{\{[^{}\n]*\}\}|[^\s"'`,;&=()\[\]{}<>]++=*+)
-    )""",
-    re.VERBOSE,
+    | [ \t]*+(?:\(\s*+|\\\r?\n[ \t]*+|\r?\n[ \t]++(?={_WORD}(?<!:);?[ \t]*+\r?$))?
+        (?: (?P<call>[\w.:$]++)[(\[]\s*+
+          | (?P<bare>\$\{{[^{{}}\s]*\}}|\{{\{{[^{{}}\n]*\}}\}}|{_WORD}) )""",
+    re.VERBOSE | re.MULTILINE,
 )
-_JOINER = re.compile(r"""[ \t]*(?:\+|\.\.?|\|\||\?\?)\s*|[ \t]+or[ \t]+|[ \t]+(?=["'])""")
+_JOINER = re.compile(r"""[ \t]*+(?:\+|\.\.?|\|\||\?\?)\s*+|[ \t]++or[ \t]++|[ \t]++(?=["'])""")
+_NEXT_ARGUMENT = re.compile(r"\s*+(?:,\s*+)?(?P<close>[)\]])|\s*+,\s*+(?:\w++[ \t]*+=(?!=))?")
+# A first argument that looks like this names, asks for or locates the value, unless it is converted.
+_LOOKUP_KEY = re.compile(r"[A-Z][A-Z0-9_]*|[A-Za-z_./:~ -]*")
+_CONVERTERS = {"str", "bytes", "String"}
 _PLACEHOLDER = re.compile(rf"\$?\{{\{{? ?({_NAME}) ?\}}?\}}|\$(\w+)|%\(({_NAME})\)s")
 _VARIABLE = re.compile(rf"[*$]?({_NAME})")
 _SUM_OF_NAMES = re.compile(r"[A-Za-z_][\w.]*(?:\+[A-Za-z_][\w.]*)+")
@@ -66,51 +75,86 @@ class Assignment(NamedTuple):
     parts: list[Literal | str]
 
 
-def find_assignments(text: str) -> list[Assignment]:
-    """All assignments in a text, in order. An unquoted word is a name only if it is assigned to."""
-    targets = list(_targets(text))
-    enclosed = [(found["name"], found) for found in _ELEMENT.finditer(text)]
-    enclosed += [("url_password", found) for found in _URL_PASSWORD.finditer(text)]
-    names = {name for name, _ in targets + enclosed}
-    placed = [(start, Assignment(name, _value(text, start, names))) for name, start in targets]
-    for name, found in enclosed:
-        parts = _interpolated(text, Literal(*found.span("value"), quoted=True), names)
-        placed.append((found.start("value"), Assignment(name, parts)))
-    return [assignment for _, assignment in sorted(placed, key=lambda pair: pair[0])]
-
+class _Value(NamedTuple):
+    """The terms of a value, where it ends, and whether it is more than a single term."""
 
-def _targets(text: str) -> Iterator[tuple[str, int]]:
-    """Each name that is assigned to, and where its value begins."""
+    terms: list[Literal]
+    end: int
+    is_expression: bool
+
+
+def find_assignments(text: str, matters: Callable[[str], object]) -> list[Assignment]:
+    """The assignments in a text, in order. An unquoted word is a name only if it is assigned to.
+
+    Within a value that lies within another, only a name that ``matters`` gets a value of its own.
+    Whatever lies within that one is covered by it.
+    """
+    found, open_until = [], [0, 0, 0]
+    for start, name in sorted(_targets(text)):
+        depth = next((depth for depth, end in enumerate(open_until) if end <= start), None)
+        if depth in (0, 1) or (depth and matters(name)):
+            limit = open_until[depth - 1] if depth else len(text)
+            found.append((start, name, value := _value(text, start, limit)))
+            open_until[depth] = value.end
+    enclosed = [(match["name"], match) for match in _ELEMENT.finditer(text)]
+    enclosed += [("url_password", match) for match in _URL_PASSWORD.finditer(text)]
+    for name, match in enclosed:
+        literal = Literal(*match.span("value"), quoted=True)
+        found.append((literal.start, name, _Value([literal], literal.end, False)))
+    names = {name for _, name, _ in found}
+    return [Assignment(name, _parts(text, value, names)) for _, name, value in sorted(found)]
+
+
+def _targets(text: str) -> Iterator[tuple[int, str]]:
+    """Where each value begins, and the name that it is assigned to."""
     previous = 0
     for sign in _SIGNS.finditer(text):
         if sign[0] in _ASSIGNING_SIGNS and not text.startswith("//", sign.end()):
             # A type annotation puts one sign between the name and its own sign.
             target = _TARGET.match(text, previous, sign.start())
             if target:
-                yield target["name"], sign.end()
+                yield sign.end(), target["name"]
                 previous = target.start()
     for directive in _DIRECTIVES:
         for found in directive.finditer(text):
-            yield found["name"], found.end()
-
-
-def _value(text: str, position: int, names: set[str]) -> list[Literal | str]:
+            yield found.end(), found["name"]
+
+
+def _value(text: str, position: int, limit: int) -> _Value:
+    """Lex terms for as long as they are joined, or are the arguments of a call that is open."""
+    terms, count, open_calls, callee = [], 0, 0, None
+    while True:
+        if term := _TERM.match(text, position, limit):
+            position, count = term.end(), count + 1
+            if term.lastgroup == "call":
+                open_calls, callee = open_calls + 1, term["call"]
+                continue
+            may_be_key = callee and callee not in _CONVERTERS and term.lastgroup != "bare"
+            if not (may_be_key and _LOOKUP_KEY.fullmatch(term[term.lastgroup])):
+                terms.append(Literal(*term.span(term.lastgroup), term.lastgroup != "bare"))
+        elif not callee:
+            return _Value(terms, position, count > 1)
+        callee, link = None, None
+        while open_calls and (link := _NEXT_ARGUMENT.match(text, position)) and link["close"]:
+            position, open_calls, link = link.end(), open_calls - 1, None
+        if not (link := link or _JOINER.match(text, position)):
+            return _Value(terms, position, count > 1)
+        position = link.end()
+
+
+def _parts(text: str, value: _Value, names: set[str]) -> list[Literal | str]:
     parts = []
-    while (term := _TERM.match(text, position)) and term.lastgroup != "call":
-        bare = term["bare"] or ""
+    for term in value.terms:
+        bare = "" if term.quoted else text[term.start : term.end]
         variable = _VARIABLE.fullmatch(bare)
         if variable and variable[1] in names:
             parts.append(variable[1])
         elif _SUM_OF_NAMES.fullmatch(bare) and names.issuperset(bare.split("+")):
             parts += bare.split("+")
         else:
-            parts += _interpolated(text, Literal(*term.span(term.lastgroup), not bare), names)
-        joiner = _JOINER.match(text, term.end())
-        if not joiner:
-            break
-        position = joiner.end()
+            parts += _interpolated(text, term, names)
     # Within an expression, an unknown word is a variable rather than a constant.
-    return [part for part in parts if len(parts) == 1 or isinstance(part, str) or part.quoted]
+    return [own for own in parts if not value.is_expression or isinstance(own, str) or own.quoted]
 
 
 def _interpolated(text: str, literal: Literal, names: set[str]) -> list[Literal | str]:

@@ -34,6 +34,8 @@ PATTERNS = {
 KINDS = (*PATTERNS, "literal", "constant")
 MIN_SCORE = 0.5
 SHORTEST_SECRET = 6
+# Several words may be a passphrase, but are more often a message, above all if they read like one.
+WORDS_DISCOUNT, SENTENCE_DISCOUNT = 0.6, 0.4
 
 # How surely a name holds a secret, by its words in lower case. The first match decides.
 _SENSITIVE_NAMES = (
@@ -52,6 +54,8 @@ _STAND_IN = re.compile(
     r"|redacted|example|placeholder|required|optional|undefined|password|secret|string",
     re.IGNORECASE,
 )
+_BETWEEN_WORDS = re.compile(r"\S ++(?=\S)")
+_SENTENCE = re.compile(r"[A-Z][^\d]*")
 _ATTRIBUTE_PATH = re.compile(r"[A-Za-z_]+(?:\.[A-Za-z_]+)+")
 _FINDINGS = (
     "secrets array<struct<"
@@ -76,22 +80,29 @@ class _Value(NamedTuple):
     length: int = 0
     character_kinds: frozenset = frozenset()
     quoted: bool = False
+    discount: float = 0.0
 
     def plausibility(self) -> float:
         if self.length < SHORTEST_SECRET:
             return 0.0
-        return min(len(self.character_kinds) / 4 + self.length / 64 + 0.2 * self.quoted, 1.0)
+        variety = len(self.character_kinds) / 4 + self.length / 64 + 0.2 * self.quoted
+        return self.discount * min(variety, 1.0)
 
     def joined(self, other: "_Value") -> "_Value":
-        kinds = self.character_kinds | other.character_kinds
-        return _Value(min(self.length + other.length, 32), kinds, self.quoted or other.quoted)
+        return _Value(
+            min(self.length + other.length, 32),
+            self.character_kinds | other.character_kinds,
+            self.quoted or other.quoted,
+            max(self.discount, other.discount),
+        )
 
 
 def scan_secrets(rows: DataFrame, *, text: str = "text", min_score: float = MIN_SCORE) -> DataFrame:
     """Add or replace ``secrets``: each text's findings, by start and then in the order of KINDS.
 
     Findings of different kinds may overlap. A null or empty text has none, and a text of any length
-    is scanned whole. Every row gives one row, repeated or not, and keeps its other columns.
+    is scanned whole. Every row gives one row, repeated or not, and keeps its other columns. An
+    empty table gives no rows.
     """
 
     def scan(texts: pa.Array) -> Columns:
@@ -124,7 +135,7 @@ def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[Finding]:
         for match in pattern.finditer(text)
         if len(match["value"]) >= shortest
     ]
-    findings += _assigned_secrets(text, find_assignments(text), min_score)
+    findings += _assigned_secrets(text, find_assignments(text, sensitivity), min_score)
     return sorted(findings, key=lambda found: (found.start, KINDS.index(found.kind), found.end))
 
 
@@ -192,14 +203,16 @@ def _propagate(text: str, parts: Sequence[Sequence[Literal | int]]) -> list[_Val
 
 
 def _value_of(text: str, literal: Literal) -> _Value:
-    """Stand-ins, sentences and unquoted paths such as ``config.password`` count for nothing."""
+    """Stand-ins and unquoted paths such as ``config.password`` count for nothing."""
     content = text[literal.start : literal.end]
-    is_sentence = content.count(" ") > 1 and not content.startswith("-----BEGIN")
     is_path = not literal.quoted and _ATTRIBUTE_PATH.fullmatch(content)
-    if is_sentence or is_path or _STAND_IN.fullmatch(content):
+    if is_path or _STAND_IN.fullmatch(content):
         return _Value()
     kinds = frozenset(kind for kind in _CHARACTER_KINDS if kind.search(content))
-    return _Value(len(content), kinds, literal.quoted)
+    discount = 1.0
+    if len(_BETWEEN_WORDS.findall(content)) > 1 and "-----BEGIN" not in content:
+        discount = SENTENCE_DISCOUNT if _SENTENCE.fullmatch(content) else WORDS_DISCOUNT
+    return _Value(len(content), kinds, literal.quoted, discount)
 
 
 def _masked(text: str, findings: Sequence[Finding], mask: str) -> str:

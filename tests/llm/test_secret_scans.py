@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 
@@ -57,6 +58,14 @@ def test_patterns_match_as_plain_expressions_do():
         '<add key="ApiKey" value="{}"/>',
         'connect(host="db-17.internal", passwd=b"{}")',
         'properties.put("mail.password", "{}")',
+        "pwd = '''{}'''",
+        'db_pwd = os.getenv("DB_PASS2", "{}")',
+        'pwd = config.get(\n    "db.password",\n    default="{}",\n)',
+        'pwd = os.environ["PWD_OF_DB"] or wrap(str("{}")).strip()',
+        "db:\n  pwd: |\n    {}\n  user: me",
+        'pwd =\n    "{}";',
+        "db:\n  pwd:\n    {}\n  user: me",
+        'note: `link = "host=db;pwd={}"`',
         "see postgres://admin:{}@example.org/db for more",
     ],
 )
@@ -89,20 +98,56 @@ def test_constants_are_followed_through_other_names(text, literals):
         'password = "Please enter it again"',
         "The secret: patience. Then the key: nothing.",
         "password = a\na = password",
+        'pwd = getpass("Your password: "); token = open("/etc/app/token.txt").read()',
+        "credentials:\n  production_2024:\n    user: me\npassword =\nsection#2abc",
     ],
 )
 def test_harmless_assignments_are_left_alone(text):
     assert lexed(text) == []
 
 
-def test_long_chains_and_hostile_texts_take_linear_time():
+def test_long_chains_and_long_blanks_take_linear_time():
     chain = "".join(f"v{step + 1} = v{step} + v{step}\n" for step in range(5000))
     assert lexed(f'v0 = "{FAKE}"\n{chain}secret = v5000') == [("constant", FAKE)]
-    for unit in ("a=", 'a="', "a:`", "<a>", "://a:", "a", '("a', 'a="{'):
-        assert lexed(unit * 20_000) == []
     assert lexed(" " * 200_000 + "=" + "1" * 200_000 + "=") == []
 
 
+def test_other_hostile_texts_take_linear_time():
+    started = time.process_time()
+    for unit in ("a=", 'a="', "a:`", "<a>", "://a:", "a", '("a', 'a="{', "a=b + ", "a: |\n "):
+        assert lexed(unit * 20_000) == []
+    assert time.process_time() - started < 30
+
+
+@pytest.mark.parametrize("unit", ["a:", "ab:cd:ef:", "k:v|", "pwd:", "pwd=f(x, "])
+def test_a_megabyte_of_hostile_text_is_scanned_whole_in_seconds(unit):
+    started = time.process_time()
+    found = lexed(f'{unit * (1_000_000 // len(unit))}\n\nsecret = "{FAKE}"')
+    assert time.process_time() - started < 30
+    assert found[-1] == ("literal", FAKE) and (len(found) == 1 or "pwd" in unit)
+
+
+@pytest.mark.parametrize("phrase", ["made up horse staple 9!", "made up horse battery staple"])
+def test_a_passphrase_is_found_with_a_lower_score(phrase):
+    (found,) = find_secrets(f'passphrase = "{phrase}"')
+    assert found.end - found.start == len(phrase) and 0.5 <= found.score < 1
+
+
+def test_random_programs_give_the_literals_that_running_them_puts_in_a_secret():
+    chance = random.Random(2)
+    for _ in range(300):
+        lines, values, expected = [], {}, set()
+        for number in range(12):
+            name = chance.choice(["x", "y", "z", "title", "db_pwd"])
+            terms = chance.choices([*values, f"'{FAKE}{number}<'"], k=chance.randint(1, 2))
+            expression = chance.choice(["{}", "str({})", "(\n  {})"]).format(" + ".join({*terms}))
+            lines.append(f"{name} = {expression}")
+            exec(lines[-1], {}, values)
+            if name == "db_pwd":
+                expected.update(re.findall("[^<]*<", values[name]))
+        assert sorted(literal for _, literal in lexed("\n".join(lines))) == sorted(expected)
+
+
 def test_redaction_masks_values_and_keeps_every_row(documents):
     secret = f'🙂 token = "{"ab12" * 10}" and pwd="{FAKE}"'
     masked = '🙂 token = "[SECRET]" and pwd="[SECRET]"'
