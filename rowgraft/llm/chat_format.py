@@ -21,10 +21,12 @@ from rowgraft.llm.tasks import SLICE_BYTES, Batches, Columns, map_batches, map_g
 from rowgraft.llm.texts import whole_text
 from rowgraft.operators.joins import lookup_join
 
-SECTION_TURNS = 4096
+SECTION_CHARS = 1 << 24
 PART_CHARS = 1 << 19
 # What a turn counts towards a part besides its role and text, so that empty turns fill one too.
 _TURN_CHARS = 32
+# So much of a text is sampled to cut a long run of turns with equal numbers.
+_SAMPLED_CHARS = 256
 _COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_tokens")
 _DIGESTS = ("turns_sha256", "loss_sha256")
 
@@ -47,7 +49,7 @@ def format_conversations(
     text: str = "text",
     learned_roles: Collection[str] = ("assistant",),
     learn_end: bool = False,
-    section_turns: int = SECTION_TURNS,
+    section_chars: int = SECTION_CHARS,
     part_chars: int = PART_CHARS,
 ) -> DataFrame:
     """Per conversation: its key, ``n_turns``, rendered ``text``, ``token_ids`` and ``loss_mask``.
@@ -55,27 +57,23 @@ def format_conversations(
     The mask covers the texts of ``learned_roles``, and with ``learn_end`` the marker after each.
 
     A conversation far beyond any model's context comes in several rows, which give the very same
-    ids when joined in the order of ``section`` and ``part``; any other row ``is_whole``. A section
-    is a range of ``section_turns`` turn numbers and goes to a task of its own. A part ends with the
-    turn that takes it past ``part_chars``.
+    ids when joined in the order of ``section`` and ``part``; any other row ``is_whole``. Only its
+    measured size decides that. A part ends with the turn that takes it past ``part_chars``. Beyond
+    ``section_chars``, the conversation is first spread over tasks in sections of about that size.
 
     A null role or text is empty, and null keys make one conversation. Turns with a null number come
-    last, in a null section. Equal numbers go by role and text, and repeated rows are repeated
-    turns. Other columns are ignored.
+    last. Equal numbers go by role and text, and repeated rows are repeated turns. Other columns are
+    ignored, and an empty table gives no rows.
     """
     template, learned = _broadcast_template(turns, tokenizer), frozenset(learned_roles)
-    section = F.floor(column(order) / section_turns).cast("long").alias("section")
     rows = turns.select(
         # Inside a struct, null joins with null.
         F.struct(column(key).alias("key")).alias("conversation"),
-        *(section, column(order).alias("turn")),
+        column(order).alias("turn"),
         *(whole_text(role).alias("role"), whole_text(text).alias("text")),
     )
-    sections = F.count_distinct(F.struct("section")).alias("sections")
-    spread_out = materialize(rows.groupBy("conversation").agg(sections).where("sections > 1"))
     ordered = (
-        lookup_join(rows, spread_out, "conversation")
-        .fillna(1, ["sections"])
+        _in_sections(rows, section_chars)
         .withColumn("key", F.col("conversation.key"))
         .repartition("key", "section")
         .sortWithinPartitions("key", "section", F.asc_nulls_last("turn"), "role", "text")
@@ -126,7 +124,7 @@ def audit_conversations(
     early = {name: F.expr(f"if(is_whole, sha2({name}, 256), {name})") for name in _DIGESTS}
     decoded = materialize(map_batches(given, read, schema).withColumns(early))
     whole = decoded.where("is_whole").select("key", *_COUNTS, *_DIGESTS)
-    order = F.asc_nulls_last("section"), "part"
+    order = "section", "part"
     joined = map_groups(decoded.where("NOT is_whole"), "key", _join_parts, whole.schema, order)
     return whole.union(joined).select(
         F.col("key").alias(key),
@@ -134,6 +132,27 @@ def audit_conversations(
     )
 
 
+def _in_sections(rows: DataFrame, section_chars: int) -> DataFrame:
+    """Add each turn's ``section``, and the number of ``sections`` of its conversation."""
+    chars = F.sum(F.length("role") + F.length("text") + _TURN_CHARS).alias("chars")
+    sizes = rows.groupBy("conversation").agg(chars)
+    huge = materialize(sizes.where(F.col("chars") > section_chars))
+    in_one = {"section": F.lit(0), "sections": F.lit(1)}
+    if not (total := huge.agg(F.sum("chars")).first()[0]):
+        return rows.withColumns(in_one)
+
+    # Turns that are equal in all their text may be parted anywhere.
+    copy = F.when(F.length("text") < _SAMPLED_CHARS, F.monotonically_increasing_id())
+    long = lookup_join(rows, huge, "conversation", "left_semi")
+    long = materialize(long.withColumn("copy", copy))
+    order = F.asc_nulls_last("turn"), "role", F.left("text", F.lit(_SAMPLED_CHARS)), "copy"
+    ranged = long.repartitionByRange(-(-total // section_chars), "conversation", *order)
+    cut = materialize(ranged.drop("copy").withColumn("section", F.spark_partition_id()))
+    counts = cut.groupBy("conversation").agg(F.count_distinct("section").alias("sections"))
+    others = lookup_join(rows, huge, "conversation", "left_anti").withColumns(in_one)
+    return others.unionByName(lookup_join(cut, materialize(counts), "conversation"))
+
+
 def _read_back(
     template: ChatTemplate, token_ids: pa.ListScalar, loss_mask: pa.ListScalar
 ) -> tuple[int, str, int, str]:

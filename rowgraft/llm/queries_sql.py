@@ -33,6 +33,20 @@ NEAR_COPY_GROUPS = r"""
            (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
     FROM sizes JOIN reachable USING (doc_id) GROUP BY doc_id, n_shingles"""
 
+# The columns of the conversation report that do not depend on the template.
+CONVERSATION_DIGESTS = """
+    WITH turns AS (
+        SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text
+        FROM conversations),
+    joined AS (
+        SELECT conv_id, count(*) AS n_turns,
+               string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS said,
+               string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn, role, text) AS learned
+        FROM turns GROUP BY conv_id)
+    SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(learned) AS loss_chars,
+           sha256(learned) AS loss_sha256
+    FROM joined"""
+
 # The columns of the license report that count the three plain phrases.
 PLAIN_LICENSE_PHRASES = r"""
     WITH split AS (

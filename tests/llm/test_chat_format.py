@@ -9,8 +9,9 @@ from rowgraft.errors import ConfigurationError
 from rowgraft.llm.byte_level import DEFAULT_TOKENIZER
 from rowgraft.llm.chat_format import audit_conversations, format_conversations
 from rowgraft.llm.chat_template import END, MARKERS, SEPARATOR, ChatTemplate, Turn
-from rowgraft.llm.queries import conversation_report
-from tests.comparing import bag
+from rowgraft.llm.queries import conversation_report, corpus_table
+from rowgraft.llm.queries_sql import CONVERSATION_DIGESTS
+from tests.comparing import assert_matches_sql, bag
 from tests.llm.corpora import ODD_TEXTS, digest, prose, vocabulary_file
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -84,7 +85,7 @@ def test_the_parts_of_a_huge_conversation_join_to_the_whole(cluttered):
     turns = [(["user", "assistant"][number % 2], prose(chance, 9)) for number in range(200)]
     rows = cluttered(SCHEMA, [(1, number, *turn) for number, turn in enumerate(turns)])
     (whole,) = format_conversations(rows).collect()
-    split = format_conversations(rows, section_turns=50, part_chars=1000)
+    split = format_conversations(rows, section_chars=4000, part_chars=1000)
     parts = sorted(split.collect())
     assert len(parts) > 12 and "".join(part.text for part in parts) == whole.text
     for name in ("token_ids", "loss_mask"):
@@ -95,16 +96,24 @@ def test_the_parts_of_a_huge_conversation_join_to_the_whole(cluttered):
 
 
 @pytest.mark.usefixtures("any_size")
-def test_only_a_conversation_in_one_row_is_whole(cluttered):
-    numbered = {1: [0, 1], 2: [0, 10], 3: [0, None], 4: [None], 5: range(9), None: [-1, 0]}
-    said = "assistant", "ok"
+def test_only_its_size_splits_a_conversation_whatever_its_turn_numbers(cluttered):
+    short = {1: [0, 1], 2: [0, 1_700_000_000_000], 3: [0, None], 4: [None], None: [-1, 0]}
+    numbered, said = {**short, 5: range(9), 6: [7] * 300, 7: [None] * 300}, ("assistant", "ok")
     rows = [(key, number, *said) for key, numbers in numbered.items() for number in numbers]
-    formatted = format_conversations(cluttered(SCHEMA, rows), section_turns=10, part_chars=200)
-    assert bag(formatted.where("is_whole").select("conv_id")) == bag([(1,), (4,)])
+    formatted = format_conversations(cluttered(SCHEMA, rows), section_chars=3000, part_chars=200)
+    places = formatted.select("conv_id", "section", "is_whole").collect()
+    assert {key for key, _, is_whole in places if is_whole} == set(short)
+    assert all(len({own.section for own in places if own.conv_id == key}) > 3 for key in (6, 7))
     report = audit_conversations(formatted).drop("formatted_chars", "n_tokens")
     assert bag(report) == bag([audited(key, [said] * len(own)) for key, own in numbered.items()])
 
 
+def test_all_conversations_of_the_sample_are_read_back(spark, small_extract):
+    report = conversation_report(corpus_table(spark, small_extract, "conversations"))
+    stated = report.drop("formatted_chars", "n_tokens")
+    assert_matches_sql(stated, small_extract, CONVERSATION_DIGESTS)
+
+
 def test_a_tokenizer_that_changes_text_is_refused():
     with pytest.raises(ConfigurationError):
         ChatTemplate(vocabulary_file("word_bpe_49k.json").read_bytes())
