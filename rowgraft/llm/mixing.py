@@ -20,14 +20,13 @@ from rowgraft.errors import ConfigurationError
 from rowgraft.functions.names import Names, as_names, column
 from rowgraft.io.scratch import materialize
 from rowgraft.io.tables import literal_table
-from rowgraft.llm.splitting_tree import MOST_BLOCKS, SplittingTree
+from rowgraft.llm.splitting_tree import SplittingTree
 from rowgraft.llm.tasks import ship_library
 from rowgraft.session import shuffle_partitions
 
 Source = str | None
 Weights = Mapping[Source, float]
 
-# One row per source is collected and broadcast. More sources than this are an error.
 MOST_SOURCES = 100_000
 ADDED_COLUMNS = ("epoch", "shard", "position")
 
@@ -54,6 +53,7 @@ def mix_sources(
     key: Names = "doc_id",
     block_size: int = 4096,
     shard_size: int = 1 << 20,
+    most_sources: int = MOST_SOURCES,
     seed: int = 0,
 ) -> Mixture:
     """Draw ``total`` times the summed ``size`` of the documents, by the weights of their sources.
@@ -66,17 +66,18 @@ def mix_sources(
     Null is a source like any other. A document whose size is null or not positive is left out. Each
     row is drawn on its own, whatever its key; but only rows that differ in key or size are sure to
     be drawn alike in every run. Other columns are kept, unless they bear the name of a new one.
+    An empty table gives no rows. The plan has a row for each source and is broadcast, so more than
+    ``most_sources`` of them are an error.
     """
     if total < 0 or min(max_epochs, block_size, shard_size) < 1:
         raise ConfigurationError("The total cannot be negative, nor epochs and sizes below 1")
     spark = documents.sparkSession
     rows = _in_stretches(documents, size, source, as_names(key), seed)
     stretches = materialize(rows.groupBy("source", "stretch").agg(F.sum("size").alias("length")))
-    sizes = _source_sizes(stretches)
+    sizes = _source_sizes(stretches, most_sources)
     chosen = weights(list(sizes)) if callable(weights) else weights
     targets = capped_targets(sizes, chosen, Fraction(str(total)) * sum(sizes.values()), max_epochs)
 
-    block_size = max(block_size, ceil(sum(targets.values()) / MOST_BLOCKS))
     quotas = [ceil(targets[name] / block_size) for name in sizes]
     shards = max(min(ceil(sum(targets.values()) / shard_size), sum(quotas)), 1)
     plan = literal_table(
@@ -126,10 +127,10 @@ def _in_stretches(
     ).withColumn("stretch", F.shiftright("draw", 64 - stretch_bits))
 
 
-def _source_sizes(stretches: DataFrame) -> dict[Source, int]:
-    found = stretches.groupBy("source.name").agg(F.sum("length")).take(MOST_SOURCES + 1)
-    if len(found) > MOST_SOURCES:
-        raise ConfigurationError(f"A mixture takes at most {MOST_SOURCES} sources")
+def _source_sizes(stretches: DataFrame, most: int) -> dict[Source, int]:
+    found = stretches.groupBy("source.name").agg(F.sum("length")).take(most + 1)
+    if len(found) > most:
+        raise ConfigurationError(f"There are over {most} sources; group them, or raise most_sources")
     return dict(sorted(found, key=lambda pair: (pair[0] is None, pair[0])))
 
 

@@ -12,8 +12,19 @@ from typing import Self
 
 import numpy as np
 
-# numpy draws from urns of fewer than a billion items.
-MOST_BLOCKS = 900_000_000
+
+def draw_from_urn(counts: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
+    """A multivariate hypergeometric draw. Unlike numpy's own, it takes urns of any size.
+
+    Tossing a coin for every item gives a fair sample of nearly the right size. The few items that
+    it has too many or too few are then picked one by one.
+    """
+    drawn = random.binomial(counts, size / max(counts.sum(), 1))
+    excess = int(drawn.sum()) - size
+    pool = drawn if excess > 0 else counts - drawn
+    picked = random.choice(int(pool.sum()), abs(excess), replace=False)
+    kinds = np.searchsorted(np.cumsum(pool), picked, side="right")
+    return drawn - np.sign(excess) * np.bincount(kinds, minlength=len(counts))
 
 
 @dataclass(frozen=True)
@@ -31,7 +42,8 @@ class SplittingTree:
         """The tree for sources with these numbers of blocks."""
         random, steps = np.random.default_rng(seed), []
         for quota in quotas:
-            step = int(random.integers(1, max(quota, 2)))
+            # The product of a step and a block must fit 64 bits.
+            step = int(random.integers(1, max(min(quota, 2**62 // max(quota, 1)), 2)))
             while gcd(step, quota) > 1:
                 step += 1
             steps.append(step)
@@ -52,7 +64,7 @@ class SplittingTree:
             middle = (low + high) // 2
             room = middle * total // self.shards - low * total // self.shards
             random = np.random.default_rng([self.seed, low, high])
-            left = random.multivariate_hypergeometric(quotas, room)
+            left = draw_from_urn(quotas, room, random)
             goes_left = draws[asked] < left[sources[asked]]
             others = asked[~goes_left]
             draws[others] -= left[sources[others]]

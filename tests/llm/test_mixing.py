@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import cycle
+from itertools import combinations, cycle
 
 import numpy as np
 import pytest
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rowgraft.errors import ConfigurationError
 from rowgraft.llm.mixing import capped_targets, mix_sources
 from rowgraft.llm.queries import mixture_report
-from rowgraft.llm.splitting_tree import SplittingTree
+from rowgraft.llm.splitting_tree import SplittingTree, draw_from_urn
 from tests.comparing import bag, session_settings
 from tests.llm.corpora import by_key, sample_rows, words_of
 
@@ -58,6 +58,21 @@ def test_shards_are_equally_full_and_quotas_exact():
     assert set(counts.sum(axis=0)) == {110, 111}
 
 
+def test_draws_are_as_frequent_as_among_all_subsets_of_the_urn():
+    subsets = [*combinations([0, 0, 0, 2, 2, 3], 2)]
+    expected = Counter(tuple(np.bincount(own, minlength=4)) for own in subsets)
+    chance = np.random.default_rng(1)
+    drawn = Counter(tuple(draw_from_urn(np.array([3, 0, 2, 1]), 2, chance)) for _ in range(15_000))
+    assert {own: count / 1000 for own, count in drawn.items()} == pytest.approx(expected, rel=0.1)
+
+
+def test_billions_of_blocks_are_dealt_without_making_them_larger():
+    tree = SplittingTree.of([30_000_000_000, 7], shards=1_000_000, seed=1)
+    shards = tree.shards_of(np.zeros(10, int), np.arange(10) * 2_999_999_999)
+    assert len(set(shards)) == 10 and 0 <= shards.min() < shards.max() < 1_000_000
+    assert draw_from_urn(tree.quotas, 10**10, np.random.default_rng(1)).sum() == 10**10
+
+
 def test_a_shard_varies_as_a_draw_without_replacement_does():
     first = [dealt(SplittingTree.of([60, 140], shards=4, seed=seed))[0, 2] for seed in range(600)]
     assert np.mean(first) == pytest.approx(50 * 0.3, rel=0.03)
