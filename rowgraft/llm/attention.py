@@ -39,8 +39,8 @@ class Architecture:
     classes: int = 64
     width: int = 16
     hidden: int = 16
-    context: int = 24
-    overlap: int = 6
+    context: int = 32
+    overlap: int = 8
 
     def __post_init__(self) -> None:
         if not 0 <= self.overlap < self.context or self.classes < 3:

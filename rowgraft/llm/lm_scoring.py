@@ -1,9 +1,10 @@
 """Scoring texts with a causal self-attention model that is trained on the corpus itself.
 
-Training is one pass over *all* training texts, in a few stages. In each, every task improves its
-own copy of the network on its part of that stage's texts, and Spark averages the copies, weighted
-by the tokens they saw (McMahan et al., 2017). Only parameters and counts per subword are ever
-collected or broadcast, and the vocabulary fixes the size of both.
+Training is one pass over *all* training texts, in stages. A hash of each text decides its stage, its
+shard within the stage and its place within the shard. Each shard improves its own copy of the
+network, and Spark averages the copies exactly, weighted by the tokens they saw (McMahan et al.,
+2017). Shards have a fixed size, so the model does not depend on how the input is split. Only
+parameters and counts per subword are collected or broadcast, and the vocabulary bounds both.
 """
 
 from collections.abc import Iterator
@@ -18,13 +19,17 @@ from pyspark.sql import functions as F
 from rowgraft.io.location import PathLike
 from rowgraft.llm.attention import Architecture, Network, Optimizer, Windows
 from rowgraft.llm.subwords import Corpus, Measure, Vocabulary, encode_corpus
-from rowgraft.llm.tasks import Batches, Columns, map_batches, slices
+from rowgraft.llm.tasks import Batches, Columns, map_batches, runs, slices
 from rowgraft.llm.word_model import word_scores
+from rowgraft.session import shuffle_partitions
 
 # Each stage's parts of the texts, and its learning rate. Copies average well only after they have
 # settled on the same features, so the first stages are short.
-STAGES = ((1, 0.02), (3, 0.01), (12, 0.004))
-WINDOWS_PER_STEP = 96
+STAGES = ((1, 0.02), (1, 0.015), (2, 0.01), (4, 0.007), (4, 0.005), (4, 0.003))
+SHARD_TOKENS = 1 << 22
+WINDOWS_PER_STEP = 72
+# Parameters are averaged as whole numbers, whose sum does not depend on its order.
+_STEPS_PER_UNIT = 2.0**32
 
 
 @dataclass(frozen=True)
@@ -90,11 +95,11 @@ class LanguageModel:
         by_shares = np.add.reduceat(np.log10(self.shares).take(targets), bounds[:-1])
         return [by_shares + np.bincount(windows.text, totals), np.diff(bounds)]
 
-    def learn(self, batches: Batches, rate: float) -> Iterator[Columns]:
-        """Train a copy on one partition, and yield the tokens seen and the parameters reached."""
+    def learn(self, shard: pa.RecordBatch, rate: float) -> Columns:
+        """Train a copy on one shard, and return the tokens seen and the parameters reached."""
         network, seen = self.network(), 0
         optimizer = Optimizer(network, rate)
-        for part in slices(batches, "subwords"):
+        for part in slices([shard], "subwords"):
             targets, bounds = self._with_ends(part["subwords"])
             inputs, classes = self._examples(targets)
             windows = Windows.over(bounds, self.architecture.context, 0)
@@ -103,8 +108,7 @@ class LanguageModel:
                 gradient = network.gradient(inputs.take(places), classes.take(places), is_scored)
                 optimizer.step(gradient)
             seen += len(targets)
-        if seen:
-            yield [[seen], [network.parameters]]
+        return [[seen], [np.rint(network.parameters * _STEPS_PER_UNIT).astype(np.int64)]]
 
     def _with_ends(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, bounds = self.vocabulary.unpack(packed)
@@ -116,18 +120,24 @@ class LanguageModel:
 
 
 def train_model(
-    corpus: Corpus, architecture: Architecture | None = None, seed: int = 0
+    corpus: Corpus,
+    architecture: Architecture | None = None,
+    seed: int = 0,
+    shard_tokens: int = SHARD_TOKENS,
 ) -> LanguageModel:
-    """Learn from every text that is not held out. The result depends on how they are split."""
+    """Learn from every text that is not held out, in shards of about ``shard_tokens`` subwords."""
     counts = _count_subwords(corpus)
     model = LanguageModel.from_counts(
         corpus.vocabulary, counts, architecture or Architecture(), seed
     )
-    part = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(sum(parts for parts, _ in STAGES)))
-    done = 0
+    draw = F.xxhash64(F.lit(seed), "id", "subwords").alias("draw")
+    drawn = corpus.training_rows.select(draw, "subwords")
+    done, all_parts = 0, sum(parts for parts, _ in STAGES)
     for parts, rate in STAGES:
-        texts = corpus.training_rows.where(part.between(done, done + parts - 1))
-        model = _train_stage(model, texts.select("subwords"), rate)
+        shards = int(counts.sum()) * parts // (all_parts * shard_tokens) + 1
+        texts = drawn.where(F.pmod("draw", F.lit(all_parts)).between(done, done + parts - 1))
+        shard = F.pmod(F.xxhash64("draw"), F.lit(shards)).cast("int")
+        model = _train_stage(model, texts.withColumn("shard", shard), shards, rate)
         done += parts
     return model
 
@@ -149,7 +159,8 @@ def score_documents(
 
     A null or blank text is an end alone, and a text of any length is scored whole. Every row gives
     one row and counts in training, even if it or its key is repeated or the key is null. With
-    nothing to learn from, all subwords are equally likely. Other columns are ignored.
+    nothing to learn from, all subwords are equally likely. Other columns are ignored, and an empty
+    table gives no rows.
     """
     corpus = encode_corpus(documents, held_out, ranks, key=key, text=text)
     scores = word_scores(corpus, train_model(corpus, architecture).measure(corpus))
@@ -159,15 +170,21 @@ def score_documents(
     )
 
 
-def _train_stage(model: LanguageModel, texts: DataFrame, rate: float) -> LanguageModel:
+def _train_stage(model: LanguageModel, texts: DataFrame, shards: int, rate: float) -> LanguageModel:
     shared = texts.sparkSession.sparkContext.broadcast(model)
-    copies = map_batches(
-        texts, lambda batches: shared.value.learn(batches, rate), "seen long, reached array<float>"
-    )
+
+    def learn(batches: Batches) -> Iterator[Columns]:
+        for _, shard in runs(batches, "shard"):
+            yield shared.value.learn(pa.concat_batches(list(shard)), rate)
+
+    dealt = texts.repartitionById(min(shards, shuffle_partitions(texts.sparkSession)), "shard")
+    ordered = dealt.sortWithinPartitions("shard", "draw")
+    copies = map_batches(ordered, learn, "seen long, reached array<long>")
+    total = F.sum(F.col("steps").cast("decimal(19, 0)") * F.col("seen").cast("decimal(12, 0)"))
     averages = (
-        copies.select("seen", F.posexplode("reached").alias("place", "value"))
+        copies.select("seen", F.posexplode("reached").alias("place", "steps"))
         .groupBy("place")
-        .agg((F.sum(F.col("value").cast("double") * F.col("seen")) / F.sum("seen")).alias("value"))
+        .agg((total.cast("double") / F.sum("seen") / _STEPS_PER_UNIT).alias("value"))
         .toArrow()
     )
     parameters = model.parameters.copy()

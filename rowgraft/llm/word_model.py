@@ -34,13 +34,14 @@ def word_scores(corpus: Corpus, *more: Measure, most_common: int = MOST_COMMON_W
     is_common = (F.col("count") > words // most_common) & (
         F.length("word") <= _LONGEST_COMMON_BYTES
     )
-    common = corpus.rows.sparkSession.sparkContext.broadcast(counts.where(is_common).toArrow())
+    table = counts.where(is_common).toArrow()
+    looked_up = table["word"], np.append(np.log10(table["count"].to_numpy() + 1), 0)
+    common = corpus.rows.sparkSession.sparkContext.broadcast(looked_up)
 
     def score_common(packed: pa.Array) -> Columns:
         found, bounds = vocabulary.words(packed)
-        known = common.value["word"].cast(found.type)
-        places = pc.index_in(found, value_set=known).fill_null(len(known)).to_numpy()
-        word_logs = np.append(np.log10(common.value["count"].to_numpy() + 1), 0)
+        known, word_logs = common.value
+        places = pc.index_in(found, known.cast(found.type)).fill_null(len(known)).to_numpy()
         logs = np.bincount(owners(bounds), word_logs.take(places), len(packed)) + log10(ends + 1)
         is_rare = places == len(known)
         lengths, rare = np.diff(bounds), sums(is_rare, bounds)

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from rowgraft.llm.arrays import bounds_of, id_lists
 from rowgraft.llm.attention import Architecture, Network, Windows
-from rowgraft.llm.lm_scoring import LanguageModel, score_documents
+from rowgraft.llm.lm_scoring import LanguageModel, score_documents, train_model
 from rowgraft.llm.queries import document_likelihoods
 from rowgraft.llm.subwords import Vocabulary, encode_corpus
 from rowgraft.llm.word_model import word_scores
+from tests.comparing import session_settings
 from tests.llm.corpora import ODD_TEXTS, by_key, folded_words, prose, sample_rows
 
 TINY = Architecture(embedded=4, classes=5, width=3, hidden=4, context=6, overlap=2)
@@ -54,6 +55,36 @@ def test_the_gradient_equals_the_numerical_one(network):
     assert gradient == pytest.approx(numerical, abs=1e-6)
 
 
+def test_the_batched_network_equals_a_plain_softmax_loop(network):
+    inputs, targets = np.array([3, 0, 8, 8, 1, 5]), np.array([4, 0, 2, 1, 3, 3])
+    weights, expected = network._weights, []
+    for place, target in enumerate(targets):
+        seen = weights["embedding"][inputs[: place + 1]]
+        query = seen[-1] @ weights["query"]
+        scores = [query @ (own @ weights["key"]) / TINY.width for own in seen]
+        attention = np.exp(scores + weights["distance"][place::-1])
+        attended = attention / attention.sum() @ (seen @ weights["value"])
+        factors = np.exp(np.tanh(attended + seen[-1] @ weights["residual"]) @ weights["output"])
+        expected.append(factors[target] / (factors @ network._shares))
+    assert network.lifts(inputs[None], targets[None])[0] == pytest.approx(expected)
+
+
+def test_the_model_is_the_same_however_the_input_is_split(spark, documents):
+    texts = [prose(random.Random(seed), 150) for seed in range(200)]
+
+    def trained(partitions: int) -> np.ndarray:
+        settings = {
+            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.execution.arrow.maxRecordsPerBatch": str(64 // partitions),
+        }
+        with session_settings(spark, settings):
+            rows = documents(enumerate(texts)).repartition(partitions)
+            return train_model(encode_corpus(rows, F.lit(False)), shard_tokens=4000).parameters
+
+    in_one = trained(1)
+    assert all(np.array_equal(trained(partitions), in_one) for partitions in (4, 16))
+
+
 def test_attention_sees_earlier_inputs_and_no_later_ones(network):
     inputs = np.array([[0, 1, 2, 3, 4, 5], [0, 1, 2, 8, 4, 5]])
     one, other = network.lifts(inputs, np.ones_like(inputs))
