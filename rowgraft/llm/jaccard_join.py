@@ -3,10 +3,10 @@
 1. Every document becomes a globally ordered set (:mod:`~rowgraft.llm.shingles`). Documents whose
    sets differ only in n-grams of their own, and have one size, are searched for as one.
 2. Sets are put in blocks of bounded size by a min-hash, so that similar ones mostly share a block.
-3. Similar sets share an element among their rarest few (Chaudhuri et al., 2006). Two blocks are
-   therefore compared only if such elements of theirs meet.
-4. A task holds one block as a :class:`~rowgraft.llm.prefix_tree.PrefixTree`, and streams the sets
-   of the other blocks through it. No pair is looked at twice, and none leaves its task.
+3. Similar sets share an element among their rarest few (Chaudhuri et al., 2006). A set is
+   therefore sent only to the blocks in which such an element of its own is among another's.
+4. A task holds one block as a :class:`~rowgraft.llm.prefix_tree.PrefixTree`, and streams a bounded
+   share of the sets sent there through it. No pair is looked at twice, and none leaves its task.
 
 A large group of near copies is spread over many tasks. Counting its links exactly still takes time
 in the square of its distinct sets.
@@ -24,6 +24,7 @@ from rowgraft.functions.names import column
 from rowgraft.io.scratch import materialize
 from rowgraft.llm.links import fingerprint, nodes_of, tally, tally_schema, with_components
 from rowgraft.llm.prefix_tree import PrefixTree
+from rowgraft.llm.relays import FAN_OUT
 from rowgraft.llm.shingles import BATCH_BYTES, ordered_sets
 from rowgraft.llm.tasks import Batches, Columns, map_groups, runs
 from rowgraft.llm.texts import whole_text
@@ -43,16 +44,17 @@ def jaccard_components(
     text: str = "text",
     block_sets: int = BLOCK_SETS,
     batch_bytes: int = BATCH_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Per document: its key, ``n_shingles``, ``component_id`` and ``n_links``.
 
     A document's set is its distinct runs of ``width`` words, with A to Z in lower case; fewer words
     make one run. Documents link if intersection over union reaches ``threshold``, and the component
-    is named by the smallest key that links lead to. The two sizes only divide the work.
+    is named by the smallest key that links lead to. The three sizes only divide the work.
 
     A null or blank text has an empty set and links with nothing; nor does a row with a null key,
     whose component is null. A text of any length is compared whole. Every row gives one row, and a
-    repeated row is a copy like any other. Other columns are ignored.
+    repeated row is a copy like any other. Other columns are ignored. An empty table gives no rows.
     """
     if not 0 < threshold <= 1 or width < 1:
         raise ConfigurationError("The threshold must be in (0, 1], and the width at least 1")
@@ -60,12 +62,12 @@ def jaccard_components(
     texts = documents.select(column(key).alias("id"), whole_text(text).alias("text"))
     may_link = (F.size("elements") > 0) & F.col("id").isNotNull()
     profile = F.when(may_link, fingerprint("size", "elements"))
-    sets = ordered_sets(texts, width, least, batch_bytes)
+    sets = ordered_sets(texts, width, least, batch_bytes, fan_out)
     sets = materialize(sets.withColumn("profile", profile))
     nodes = materialize(_in_blocks(nodes_of(sets, "size", "elements", "weights"), block_sets))
 
     tallies = map_groups(
-        nodes.join(_routes(nodes, least), "block").drop("block"),
+        _in_tiles(nodes, least, block_sets),
         "tile",
         lambda rows: _search_tile(rows, least),
         tally_schema(nodes),
@@ -106,6 +108,10 @@ def _shared_weight() -> Column:
     return F.aggregate("weights", F.lit(0).cast("long"), lambda total, weight: total + weight)
 
 
+def _load() -> Column:
+    return 1 + F.floor(F.size("elements") / _ELEMENTS_PER_SET)
+
+
 def _in_blocks(nodes: DataFrame, block_sets: int) -> DataFrame:
     """Add a ``block``. Blocks sort by the load of their min-hash, whose sets are split by need."""
 
@@ -114,18 +120,14 @@ def _in_blocks(nodes: DataFrame, block_sets: int) -> DataFrame:
         return F.struct((-F.log(uniform) / weight).alias("draw"), element.alias("element"))
 
     homed = nodes.withColumn("home", F.array_min(F.zip_with("elements", "weights", ticket)).element)
-    load = F.sum(1 + F.floor(F.size("elements") / _ELEMENTS_PER_SET)).alias("load")
+    load = F.sum(_load()).alias("load")
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("load") / block_sets)).alias("part")
     loaded = lookup_join(homed, homed.groupBy("home").agg(load), "home")
     return loaded.withColumn("block", F.struct("load", "home", part)).drop("load", "home")
 
 
-def _routes(nodes: DataFrame, least: Fraction) -> DataFrame:
-    """The tiles that each ``block`` goes to, and whether it ``is_held`` there or ``probes``.
-
-    Of two blocks the lighter one travels. A block is held once for each part number among those
-    that probe it, so the parts of a large group meet pair by pair in tiles of their own.
-    """
+def _prefix(least: Fraction) -> Column:
+    """The rarest elements of a set, of which every similar set has one among its own rarest."""
 
     def count_prefix(so_far: Column, weight: Column) -> Column:
         is_needed = so_far.rest * least.denominator >= F.col("size") * least.numerator
@@ -133,24 +135,39 @@ def _routes(nodes: DataFrame, least: Fraction) -> DataFrame:
         return F.struct((so_far.rest - weight).alias("rest"), length.alias("length"))
 
     start = F.struct(_shared_weight().alias("rest"), F.lit(0).alias("length"))
-    prefix = F.slice("elements", 1, F.aggregate("weights", start, count_prefix).length)
-    index = nodes.select(F.explode(prefix).alias("element"), "block").groupBy("element", "block")
-    index = index.agg(F.count("*").alias("sets"))
-    meetings = (
-        index.toDF("element", "probing", "sets")
-        .join(index.toDF("element", "held", "held_sets"), "element")
-        .where("probing < held OR (probing = held AND sets + held_sets > 2)")
-    )
-    tile = fingerprint("held", "probing.part").alias("tile")
-    visits = F.array(
-        F.struct(F.col("held").alias("block"), F.lit(True).alias("is_held")),
-        F.struct(F.col("probing").alias("block"), F.lit(False).alias("is_held")),
-    )
-    return (
-        meetings.select(tile, F.inline(visits))
-        .groupBy("tile", "block")
-        .agg(F.bool_or("is_held").alias("is_held"), F.bool_or(~F.col("is_held")).alias("probes"))
-    )
+    return F.slice("elements", 1, F.aggregate("weights", start, count_prefix).length)
+
+
+def _in_tiles(nodes: DataFrame, least: Fraction, block_sets: int) -> DataFrame:
+    """A row per ``tile`` that a set is in, saying whether it ``is_held`` there and ``probes``.
+
+    A set visits the heavier blocks that it may have a partner in. A block's visitors are counted
+    and dealt out to as many tiles as they fill. It is held in each, and probes itself in the first.
+    """
+    element = F.explode(_prefix(least)).alias("element")
+    prefixes = nodes.select("node", "block", _load().alias("load"), element)
+    index = materialize(prefixes.groupBy("element", F.col("block").alias("held")).count())
+    # Most elements are in one block alone, and send no set anywhere.
+    spanning = materialize(index.groupBy("element").count().where("count > 1").select("element"))
+    leaving = materialize(lookup_join(prefixes, spanning, "element", "left_semi"))
+    meetings = lookup_join(leaving, index, "element", "inner", widens=True).where("block < held")
+    visits = materialize(meetings.select("node", "held", "load").distinct())
+
+    needs = visits.unionByName(index.where("count > 1"), allowMissingColumns=True).groupBy("held")
+    parts = F.coalesce(F.ceil(F.sum("load") / block_sets), F.lit(1)).alias("parts")
+    blocks = materialize(needs.agg(parts, (F.count("count") > 0).alias("probes")))
+
+    def placed(rows: DataFrame, is_held: bool, probes: Column) -> DataFrame:
+        sides = F.lit(is_held).alias("is_held"), probes.alias("probes")
+        tile = fingerprint("held", "part").alias("tile")
+        return rows.select(*nodes.drop("block").columns, tile, *sides)
+
+    own_part = F.pmod(F.xxhash64("node", "held"), "parts")
+    dealt = lookup_join(visits, blocks, "held", "inner").withColumn("part", own_part)
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    homes = nodes.withColumnRenamed("block", "held").join(blocks, "held")
+    held = placed(homes.withColumn("part", every_part), True, F.expr("probes AND part = 0"))
+    return held.union(placed(nodes.join(dealt, "node"), False, F.lit(True)))
 
 
 def _search_tile(rows: Batches, least: Fraction) -> Iterator[Columns]:

@@ -7,8 +7,8 @@ do, become one *element* whose weight is their number. Elements sort rarest firs
 Documents are read once, in batches. A batch posts each of its distinct n-grams once, with the
 *holder* that stands for the documents in the batch that have it, so even an n-gram in every
 document makes one posting per batch. Postings meet in shards, which reply to the batches. A batch's
-roster of documents travels along with both. All rows are packed arrays, of a size that the corpus
-does not change. N-grams are compared by 64-bit hashes.
+roster of documents travels along with both. Rows are packed arrays, which
+:mod:`~rowgraft.llm.relays` keep large at any size of corpus. N-grams are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -29,9 +29,9 @@ from rowgraft.llm.arrays import (
     run_bounds,
     scrambled,
     sums,
-    to_binary,
     to_lists,
 )
+from rowgraft.llm.relays import FAN_OUT, Route
 from rowgraft.llm.tasks import Batches, Columns, map_batches, map_groups, slices
 
 # The text in a batch, and that whose n-grams make up a shard: about a million n-grams.
@@ -41,7 +41,11 @@ _SIGNATURE_BITS = 57
 
 
 def ordered_sets(
-    texts: DataFrame, width: int, least_shared: Fraction, batch_bytes: int = BATCH_BYTES
+    texts: DataFrame,
+    width: int,
+    least_shared: Fraction,
+    batch_bytes: int = BATCH_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """For rows of ``id`` and ``text``: the ``size`` of the set, its ``elements`` and ``weights``.
 
@@ -51,27 +55,36 @@ def ordered_sets(
     shards = total // batch_bytes + 1
     key = texts.schema["id"].dataType.simpleString()
     roster = f"roster array<struct<id: {key}, size: long, holders: array<int>>>"
+    there = Route(
+        shards,
+        {"grams": np.uint64, "holders": np.int32, "documents": np.int32},
+        lambda arrays, _: (arrays[0] % np.uint64(shards)).astype(np.min_scalar_type(shards)),
+        fan_out,
+    )
+    back = Route(
+        shards,
+        {"holders": np.int32, "elements": np.int64, "weights": np.int32},
+        lambda _, batches: _address_of(batches),
+        fan_out,
+    )
+
+    def parcel(route: Route) -> str:
+        arrays = ", ".join(f"{name} binary" for name in route.fields)
+        return f"address long, batch long, {roster}, {arrays}, batches binary"
 
     def post(batches: Batches) -> Iterator[Columns]:
         for number, part in enumerate(slices(batches, "text", batch_bytes)):
             batch = TaskContext.get().partitionId() << 32 | number
-            yield from _postings(part, batch, width, shards)
+            yield from _postings(part, batch, width, there)
 
     # In a fixed order, a task that is run again makes the same batches.
-    postings = map_batches(
-        texts.sortWithinPartitions("id", "text"),
-        post,
-        f"shard long, batch long, {roster}, grams binary, holders binary, documents binary",
-    )
+    postings = map_batches(texts.sortWithinPartitions("id", "text"), post, parcel(there))
     replies = map_groups(
-        postings,
-        "shard",
-        _replies,
-        f"batch long, {roster}, holders binary, elements binary, weights binary",
+        there.delivered(postings), "address", lambda rows: _replies(rows, there, back), parcel(back)
     )
     return map_groups(
-        replies,
-        "batch",
+        back.delivered(replies),
+        "address",
         lambda rows: _assemble(rows, least_shared),
         f"id {key}, size long, elements array<long>, weights array<int>",
     )
@@ -89,22 +102,23 @@ def gram_hashes(text: bytes, factors: np.ndarray) -> np.ndarray:
     return grams[run_bounds(grams)[:-1]]
 
 
-def _postings(rows: pa.RecordBatch, batch: int, width: int, shards: int) -> Iterator[Columns]:
+def _address_of(batch: np.ndarray | int) -> np.ndarray | int:
+    """Below zero, so that a roster never shares an address with a shard or a relay."""
+    return -1 - batch
+
+
+def _postings(rows: pa.RecordBatch, batch: int, width: int, route: Route) -> Iterator[Columns]:
     factors = scrambled(np.arange(width)) | np.uint64(1)
     sets = [gram_hashes(text, factors) for text in rows["text"].cast(pa.binary()).to_pylist()]
     sizes = np.array([len(grams) for grams in sets])
     grams, holders, documents, memberships = _find_holders(np.concatenate(sets), sizes)
 
     roster = pa.StructArray.from_arrays([rows["id"], sizes, memberships], ["id", "size", "holders"])
-    yield [[-1 - batch], [batch], to_lists(roster, [0, len(roster)]), [None], [None], [None]]
+    yield [[_address_of(batch)], [batch], to_lists(roster, [0, len(roster)]), *[[None]] * 4]
 
-    shard = grams % np.uint64(shards)
-    # Within a shard, runs of one holder compress well.
-    order = np.argsort(shard << np.uint64(32) | holders.astype(np.uint64))
-    bounds = run_bounds(shard[order])
-    count = len(bounds) - 1
-    packed = (to_binary(values[order], bounds) for values in (grams, holders, documents))
-    yield [shard[order[bounds[:-1]]], np.full(count, batch), [None] * count, *packed]
+    # Within a parcel, runs of one holder compress well.
+    order = np.argsort(holders)
+    yield route.parcels(batch, [values[order] for values in (grams, holders, documents)], batch)
 
 
 def _find_holders(
@@ -133,32 +147,31 @@ def _find_holders(
     return grams[bounds[:-1]], holders, documents, memberships
 
 
-def _replies(group: Batches) -> Iterator[Columns]:
+def _replies(group: Batches, there: Route, back: Route) -> Iterator[Columns]:
     """Tell each batch the elements of its holders, with the weight that they have in one shard."""
     rows = pa.concat_batches(list(group))
     if not rows["roster"].null_count:
-        yield [rows["batch"], rows["roster"], [None], [None], [None]]
+        yield rows.columns
         return
-    grams, row_bounds = from_binary(rows["grams"], np.uint64)
+    (grams, holders, documents), batches = there.unpacked(rows)
     order = np.argsort(grams)
     bounds = run_bounds(grams[order])
-    frequency = sums(from_binary(rows["documents"], np.int32)[0][order], bounds)
+    frequency = sums(documents[order], bounds)
     is_shared, postings = frequency > 1, np.diff(bounds)
     order = order[np.repeat(is_shared, postings)]
     frequency, postings = frequency[is_shared], postings[is_shared]
 
-    origins, holders = owners(row_bounds)[order], from_binary(rows["holders"], np.int32)[0][order]
-    names = scrambled(scrambled(rows["batch"].to_numpy())[origins] + holders.astype(np.uint64))
+    batches, holders = batches[order], holders[order]
+    names = scrambled(scrambled(batches) + holders.astype(np.uint64))
     signatures = (sums(names, bounds_of(postings)) >> (64 - _SIGNATURE_BITS)).astype(np.int64)
     rarity = np.log2(frequency).astype(np.int64) << _SIGNATURE_BITS
     elements = np.repeat(rarity | signatures, postings)
 
-    order = np.lexsort((elements, origins))
-    starts = np.union1d(run_bounds(origins[order]), run_bounds(elements[order]))
+    order = np.lexsort((elements, batches))
+    starts = np.union1d(run_bounds(batches[order]), run_bounds(elements[order]))
     first, weights = order[starts[:-1]], np.diff(starts).astype(np.int32)
-    bounds = run_bounds(origins[first])
-    packed = (to_binary(values, bounds) for values in (holders[first], elements[first], weights))
-    yield [rows["batch"].take(origins[first[bounds[:-1]]]), [None] * (len(bounds) - 1), *packed]
+    shard = rows["address"][0].as_py()
+    yield back.parcels(shard, [holders[first], elements[first], weights], batches[first])
 
 
 def _assemble(group: Batches, least_shared: Fraction) -> Iterator[Columns]:

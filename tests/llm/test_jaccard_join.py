@@ -4,14 +4,17 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from rowgraft.errors import ConfigurationError
+from rowgraft.llm import jaccard_join
 from rowgraft.llm.jaccard_join import drop_near_copies, jaccard_components
 from rowgraft.llm.prefix_tree import PrefixTree
 from rowgraft.llm.queries import near_copy_groups
 from rowgraft.llm.queries_sql import NEAR_COPY_GROUPS
+from rowgraft.llm.relays import FAN_OUT, Route
 from tests.comparing import assert_matches_sql, bag
 from tests.llm.corpora import ODD_TEXTS, components, folded_words, prose
 
@@ -77,10 +80,35 @@ def test_links_and_components_equal_those_of_every_pair(documents):
 @pytest.mark.usefixtures("no_broadcast")
 def test_many_batches_and_split_blocks_lose_and_repeat_no_link(documents):
     texts = families(2)
-    found = jaccard_components(documents(enumerate(texts)), 0.6, 3, block_sets=8, batch_bytes=4000)
+    sizes = {"block_sets": 8, "batch_bytes": 4000, "fan_out": 4}
+    found = jaccard_components(documents(enumerate(texts)), 0.6, 3, **sizes)
     assert bag(found) == bag(every_pair(texts, 60, 3))
 
 
+def test_no_tile_of_a_templated_site_gets_more_than_a_few_blocks(documents, monkeypatch):
+    chance, largest = random.Random(4), []
+    passages = [prose(chance, 25) for _ in range(14)]
+    texts = [" ".join(chance.sample(passages, 4)) for _ in range(900)]
+    search = jaccard_join.map_groups
+
+    def measured(rows, *arguments, **options):
+        largest.append(rows.groupBy("tile").count().agg({"count": "max"}).first()[0])
+        return search(rows, *arguments, **options)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", measured)
+    found = jaccard_components(documents(enumerate(texts)), block_sets=32)
+    assert bag(found) == bag(every_pair(texts))
+    assert largest[0] < 3.5 * 32
+
+
+def test_parcels_stay_packed_with_very_many_shards():
+    route = Route(800_000, {"grams": np.uint64}, lambda arrays, _: arrays[0] % 800_000)
+    grams = np.random.default_rng(1).integers(0, 2**63, 1_000_000, np.uint64)
+    addresses, _, _, packed, _ = route.parcels(7, [grams], 7)
+    assert route.relays == 1 and len(addresses) <= FAN_OUT
+    assert min(map(len, packed.to_pylist())) > 800 * grams.itemsize
+
+
 def test_a_huge_group_of_near_copies_is_counted_without_listing_its_pairs(spark):
     template = prose(random.Random(3), 60)
     copies = spark.range(20_000).selectExpr("id AS doc_id", f"concat('{template} ', id) AS text")
