@@ -1,9 +1,10 @@
 """Finding near-duplicate vectors through a forest of random-projection trees.
 
-Equal vectors are searched for as one. Every other is sent to its leaves in all trees, and compared
-exactly with the rest of each leaf. A pair counts only in the first leaf that both reach, so it is
-never emitted to be made distinct. A leaf that no split could thin out is cut into parts, and every
-two parts are compared in a task of their own; nothing is capped.
+Equal vectors are searched for as one. Each group of vectors grows its own trees, in passes: every
+leaf that is too large is split as far as a bounded sample of its members can tell, and then counted
+again. Vectors are compared exactly with the rest of each leaf. A pair counts only in the first leaf
+that both reach, so it is never emitted to be made distinct. A leaf that no split could thin out is
+cut into parts, and every two parts are compared in a task of their own; nothing is capped.
 """
 
 from collections.abc import Iterator
@@ -13,21 +14,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, FloatType
 
 from rowgraft.errors import ConfigurationError
 from rowgraft.functions.names import column
-from rowgraft.io.scratch import materialize
+from rowgraft.io.scratch import Passes, materialize
 from rowgraft.llm.arrays import from_lists, owners
 from rowgraft.llm.links import fingerprint, nodes_of, tally, tally_schema, with_components
-from rowgraft.llm.projection_forest import Forest, unit_rows
-from rowgraft.llm.tasks import Batches, Columns, bounded_sample, map_batches, map_groups, slices
+from rowgraft.llm.projection_forest import SPLIT, UNSPLIT, Forest, unit_rows
+from rowgraft.llm.tasks import Batches, Columns, map_groups, runs, slices
 from rowgraft.operators.joins import lookup_join
 
 MAX_SAMPLE = 8192
 # Half the width of the spill band, as a share of the distance between vectors at the threshold.
 SPILL = 0.25
 _LEAVES_AT_ONCE = 1024
+_MEMBERS_PER_PART = 16_384
+_CELL = ["group", "leaf"]
 
 
 def embedding_components(
@@ -39,6 +42,7 @@ def embedding_components(
     within: str | None = None,
     trees: int = 12,
     leaf_size: int = 512,
+    most_spills: int = 3,
     max_sample: int = MAX_SAMPLE,
     seed: int = 0,
 ) -> DataFrame:
@@ -46,25 +50,23 @@ def embedding_components(
 
     Vectors link if they meet in a leaf, agree in the column ``within``, and have a cosine of at
     least ``threshold`` in double precision. The component is named by the smallest key that links
-    lead to, and that vector is kept. Splits are fitted to at most ``max_sample`` vectors, but all
-    are indexed. A pair just at the default threshold is parted at about 6% of the splits, so twelve
-    trees find it with a chance above 99.9% among a million vectors.
+    lead to, and that vector is kept. A leaf's splits are fitted to at most ``max_sample`` of its
+    vectors, but all are indexed. In each pass, which adds some eight levels, a vector may spill
+    ``most_spills`` times in every tree. A pair just at the default threshold is parted at about 6%
+    of the splits, so twelve trees find it with a chance above 99% among a million vectors.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing.
     Nor does a row whose ``within`` or key is null; without a key its component is null, and it is
     kept. Vectors of different lengths do not link. Every row gives one row, and a repeated row is a
-    copy like any other. Other columns are ignored.
+    copy like any other. Other columns are ignored, and an empty table gives no rows.
     """
     if not -1 <= threshold <= 1 or min(trees, leaf_size, max_sample) < 1:
         raise ConfigurationError("The threshold must be a cosine, and the sizes at least 1")
     rows = _profiled(embeddings, key, vector, within)
     nodes = materialize(nodes_of(rows, "group", "vector"))
-    sample = bounded_sample(nodes, ["node.profile"], max_sample).select("vector").toArrow()
-    margin = SPILL * sqrt(2 - 2 * threshold)
-    forest = Forest.fit(sample["vector"].combine_chunks(), trees, margin, seed)
-
+    forest = Forest(trees, leaf_size, SPILL * sqrt(2 - 2 * threshold), most_spills, seed)
     tallies = map_groups(
-        _in_tiles(materialize(_with_leaves(nodes, forest, leaf_size)), 2 * leaf_size),
+        _in_tiles(_with_leaves(nodes, forest, max_sample), 2 * leaf_size),
         "tile",
         lambda tile: _compare(pa.concat_batches(list(tile)), threshold),
         tally_schema(nodes),
@@ -97,18 +99,64 @@ def _profiled(embeddings: DataFrame, key: str, vector: str, within: str | None)
     )
 
 
-def _with_leaves(nodes: DataFrame, forest: Forest, leaf_size: int) -> DataFrame:
-    depth = F.greatest(F.ceil(F.log2(F.count("*") / leaf_size)), F.lit(0)).alias("depth")
-    measured = lookup_join(nodes, materialize(nodes.groupBy("group").agg(depth)), "group")
-    shared = nodes.sparkSession.sparkContext.broadcast(forest)
+def _with_leaves(nodes: DataFrame, forest: Forest, max_sample: int) -> DataFrame:
+    """Add the ``leaves`` of each vector, splitting the large ones for as long as any can be."""
+    placed, passes = nodes.withColumn("leaves", F.array(F.lit(UNSPLIT).cast("long"))), Passes()
+    # A leaf that was fitted to a sample may come out somewhat larger than was meant.
+    is_large = F.col("count") > F.when(F.col("leaf") == UNSPLIT, 1).otherwise(2) * forest.leaf_size
+    while True:
+        members = placed.select("node", "group", "vector", F.explode("leaves").alias("leaf"))
+        large = materialize(members.groupBy(_CELL).count().where(is_large))
+        if large.isEmpty():
+            return placed
+        fits = materialize(_fitted(lookup_join(members, large, _CELL, "inner"), forest, max_sample))
+        if fits.isEmpty():
+            return placed
+        by_node = _descended(members, fits, forest).groupBy("node")
+        reached = F.flatten(F.collect_list("leaves")).alias("reached")
+        moved = by_node.agg(F.collect_list("leaf").alias("left"), reached)
+        leaves = F.coalesce(F.concat(F.array_except("leaves", "left"), "reached"), "leaves")
+        updated = placed.join(moved, "node", "left").withColumn("leaves", leaves)
+        placed = passes.materialize(updated.drop("left", "reached"))
+
+
+def _fitted(members: DataFrame, forest: Forest, max_sample: int) -> DataFrame:
+    """The ``splits`` of each leaf that has any, from at most ``max_sample`` of its members."""
+
+    def fit(batches: Batches) -> Iterator[Columns]:
+        sample = pa.concat_batches(list(batches))[:max_sample]
+        group, leaf, count = (sample[name][0].as_py() for name in (*_CELL, "count"))
+        if len(splits := forest.fit(_points(sample), count, leaf)):
+            yield [[group], [leaf], [count], [splits.tobytes()]]
+
+    drawn = members.withColumns({"draw": F.xxhash64("node", "leaf"), "cell": fingerprint(*_CELL)})
+    thinned = drawn.where(F.pmod("draw", F.ceil(F.col("count") / max_sample)) == 0).drop("node")
+    schema = "group binary, leaf long, count long, splits binary"
+    return map_groups(thinned, "cell", fit, schema, order=["draw"])
+
+
+def _descended(members: DataFrame, fits: DataFrame, forest: Forest) -> DataFrame:
+    """The new ``leaves`` of each member of a fitted ``leaf``. The splits lead each part of it."""
 
     def descend(batches: Batches) -> Iterator[Columns]:
-        for part in slices(batches, "vector"):
-            leaves = shared.value.leaves(part["vector"], part["depth"].to_numpy())
-            yield [*part.columns[:-1], leaves]
+        sides = runs(batches, "is_member")
+        fit = next(next(sides)[1])
+        leaf, splits = fit["leaf"][0].as_py(), np.frombuffer(fit["splits"][0].as_py(), SPLIT)
+        for part in slices((own for _, side in sides for own in side), "vector"):
+            yield [part["node"], part["leaf"], forest.leaves(_points(part), leaf, splits)]
+
+    parts = F.ceil(F.col("count") / _MEMBERS_PER_PART)
+    leading = fits.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    following = lookup_join(members, fits.drop("splits"), _CELL, "inner")
+    following = following.withColumn("part", F.pmod(F.xxhash64("node"), parts))
+    both = following.unionByName(leading, allowMissingColumns=True)
+    keyed = both.withColumns({"part": fingerprint(*_CELL, "part"), "is_member": F.isnull("splits")})
+    schema = f"node {members.schema['node'].dataType.simpleString()}, leaf long, leaves array<long>"
+    return map_groups(keyed, "part", descend, schema, order=["is_member"])
+
 
-    schema = StructType([*nodes.schema.fields, StructField("leaves", ArrayType(LongType()))])
-    return map_batches(measured, descend, schema)
+def _points(rows: pa.RecordBatch) -> np.ndarray:
+    return unit_rows(from_lists(rows["vector"])[0].reshape(rows.num_rows, -1))
 
 
 def _in_tiles(placed: DataFrame, part_size: int) -> DataFrame:
@@ -130,8 +178,7 @@ def _in_tiles(placed: DataFrame, part_size: int) -> DataFrame:
 
 
 def _compare(tile: pa.RecordBatch, threshold: float) -> Iterator[Columns]:
-    points = unit_rows(from_lists(tile["vector"])[0].reshape(tile.num_rows, -1))
-    sides = tile["side"].to_numpy()
+    points, sides = _points(tile), tile["side"].to_numpy()
     ones, others = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
     left, right = np.nonzero(points[ones] @ points[others].T >= threshold)
     left, right = ones[left], others[right]

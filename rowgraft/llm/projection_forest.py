@@ -1,82 +1,110 @@
 """Random-projection trees with spill (Dasgupta and Freund, 2008; Liu et al., 2004).
 
-Every node splits along a random direction of its own. A vector close to the split goes both ways,
-so two near vectors are parted only if the whole spill band lies between them. Nodes are numbered
-as in a heap, and their directions come from their numbers. A forest is therefore small and has no
-last level: each group of vectors is taken down as far as its size needs.
+Every node splits along a random direction of its own, near the median of its own members. A vector
+close to the split goes both ways, so two near vectors are parted only if the whole spill band lies
+between them. Nodes are numbered as in a heap, so a tree can be grown on from any of its leaves.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Self
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-from rowgraft.llm.arrays import bounds_of, from_lists, owners, scrambled, to_lists
+from rowgraft.llm.arrays import bounds_of, scrambled, to_lists
 
-# A leaf is the number of its tree, followed by this many bits for its node.
+# A node is the number of its tree, followed by this many bits for its place in the tree.
 NODE_BITS = 48
-# A vector spills at most this often on one path, which keeps it from filling a whole tree.
-MOST_SPILLS = 3
-_DIRECTIONS = 1024
-_FITTED_NODES = 1024
+# The one leaf of vectors that no tree has split.
+UNSPLIT = 0
+SPLIT = np.dtype([("node", "<i8"), ("direction", "<i4"), ("threshold", "<f4")])
+
+_PLACE = (1 << NODE_BITS) - 1
+_DIRECTIONS, _DIRECTIONS_TRIED = 1024, 3
 _FEWEST_TO_FIT = 32
+# A split must spare this share of the pairs, and this much more for the share that it spills. A
+# cluster that is too dense for that would lose its links if it were split.
+_LEAST_GAIN, _GAIN_PER_SPILL = 0.05, 1.4
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Nodes that the sample reached have fitted ``splits``; the others split at its centre."""
+    """How to grow trees. A vector spills ``most_spills`` times at most in one descent."""
 
-    directions: np.ndarray
-    centres: np.ndarray
-    splits: np.ndarray
+    trees: int
+    leaf_size: int
     margin: float
-
-    @classmethod
-    def fit(cls, sample: pa.ListArray, trees: int, margin: float, seed: int) -> Self:
-        """Fit the top of each tree to a sample, in as many dimensions as most of it has."""
-        lengths = np.bincount(sample.value_lengths().to_numpy(), minlength=1)
-        points = _fitted_to(sample, max(int(lengths.argmax()), 1))
-        directions = np.random.default_rng(seed).normal(size=(_DIRECTIONS, points.shape[1]))
-        centres = directions @ points.sum(axis=0) / max(len(points), 1)
-        splits = np.full((trees, _FITTED_NODES), np.nan)
-        forest = cls(directions.astype(np.float32), centres, splits, margin)
-        for tree in range(trees):
-            waiting = [(1, points)]
-            while waiting:
-                node, members = waiting.pop()
-                if node < _FITTED_NODES and len(members) >= _FEWEST_TO_FIT:
-                    along = members @ forest.directions[_direction(tree, np.array([node]))[0]]
-                    splits[tree, node] = split = _cheapest_split(np.sort(along), margin)
-                    waiting.append((2 * node, members[along <= split]))
-                    waiting.append((2 * node + 1, members[along > split]))
-        return forest
-
-    def leaves(self, vectors: pa.ListArray, depths: np.ndarray) -> pa.ListArray:
-        """The leaves that each vector reaches in all trees, at its own depth."""
-        points = _fitted_to(vectors, self.directions.shape[1])
-        reached = [self._descend(tree, points, depths) for tree in range(len(self.splits))]
+    most_spills: int
+    seed: int
+
+    def fit(self, sample: np.ndarray, size: int, leaf: int) -> np.ndarray:
+        """The splits below a leaf of ``size`` vectors, as far as a sample of them can tell."""
+        points, weight = sample.astype(np.float32), size / len(sample)
+        fewest = max(self.leaf_size / weight, _FEWEST_TO_FIT if weight > 1 else 1)
+        roots, everyone = self._roots(leaf), np.arange(len(points))
+        waiting, splits = [(root, everyone, np.zeros_like(everyone)) for root in roots], []
+        while waiting:
+            node, members, spills = waiting.pop()
+            may_grow = (node in roots or len(members) > fewest) and (node & _PLACE) <= _PLACE // 2
+            if may_grow and (found := self._split(node, points[members])):
+                direction, threshold, beyond = found
+                splits.append((node, direction, threshold))
+                both = self._spills(beyond, spills)
+                for side in (False, True):
+                    own = ((beyond > 0) == side) | both
+                    waiting.append((_child(node, side), members[own], (spills + both)[own]))
+            elif node in roots:
+                # This tree would compare all the vectors anyway, so the others have nothing to add.
+                return np.zeros(0, SPLIT)
+        return np.array(sorted(splits), SPLIT)
+
+    def leaves(self, vectors: np.ndarray, leaf: int, splits: np.ndarray) -> pa.ListArray:
+        """The leaves that each vector of a former leaf reaches by the splits below that."""
+        points, roots = vectors.astype(np.float32), self._roots(leaf)
+        reached = [self._descend(points, root, splits) for root in roots]
         rows, leaves = map(np.concatenate, zip(*reached, strict=True))
-        return to_lists(leaves[np.lexsort((leaves, rows))], bounds_of(np.bincount(rows)))
+        return to_lists(leaves[np.argsort(rows, kind="stable")], bounds_of(np.bincount(rows)))
+
+    def _roots(self, leaf: int) -> Sequence[int]:
+        return [tree << NODE_BITS | 1 for tree in range(self.trees)] if leaf == UNSPLIT else [leaf]
+
+    def _spills(self, beyond: np.ndarray, spills: np.ndarray) -> np.ndarray:
+        return (np.abs(beyond) <= self.margin) & (spills < self.most_spills)
+
+    def _split(self, node: int, points: np.ndarray) -> tuple[int, float, np.ndarray] | None:
+        """The split that leaves the fewest pairs. It steps aside from a dense cluster."""
+        for direction in scrambled(node * _DIRECTIONS_TRIED + np.arange(_DIRECTIONS_TRIED)):
+            direction = int(direction) % _DIRECTIONS
+            along = points @ _directions(points.shape[1], self.seed)[direction]
+            ordered = np.sort(along)
+            candidates = ordered[np.arange(1, 32) * len(along) // 32]
+            left = np.searchsorted(ordered, candidates + self.margin, side="right") / len(along)
+            right = 1 - np.searchsorted(ordered, candidates - self.margin) / len(along)
+            gains = 1 - left**2 - right**2
+            gains[gains < _LEAST_GAIN + _GAIN_PER_SPILL * (left + right - 1)] = 0
+            if gains.any():
+                threshold = candidates[gains.argmax()]
+                return direction, threshold, along - threshold
+        return None
 
     def _descend(
-        self, tree: int, points: np.ndarray, depths: np.ndarray
+        self, points: np.ndarray, root: int, splits: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        # A group that needs no split is compared in full, and so once is enough.
-        rows = np.flatnonzero((depths > 0) | (tree == 0))
-        nodes, spills = np.ones_like(rows), np.zeros_like(rows)
-        for level in range(depths.max()):
-            chosen = _direction(tree, nodes)
-            fitted = self.splits[tree, np.where(nodes < _FITTED_NODES, nodes, 0)]
-            along = np.einsum("ij,ij->i", points[rows], self.directions[chosen])
-            beyond = along - np.where(np.isnan(fitted), self.centres[chosen], fitted)
-            goes_on = depths[rows] > level
-            nodes = np.where(goes_on, 2 * nodes + (beyond > 0), nodes)
-            both = goes_on & (np.abs(beyond) <= self.margin) & (spills < MOST_SPILLS)
-            spills = spills + both
-            rows, spills = np.append(rows, rows[both]), np.append(spills, spills[both])
-            nodes = np.append(nodes, nodes[both] ^ 1)
-        return rows, tree << NODE_BITS | nodes
+        directions, rows = _directions(points.shape[1], self.seed), np.arange(len(points))
+        nodes, spills, arrived = np.full_like(rows, root), np.zeros_like(rows), []
+        while len(rows):
+            own = splits[np.minimum(np.searchsorted(splits["node"], nodes), len(splits) - 1)]
+            goes_on = own["node"] == nodes
+            arrived.append((rows[~goes_on], nodes[~goes_on]))
+            rows, nodes, spills, own = rows[goes_on], nodes[goes_on], spills[goes_on], own[goes_on]
+            along = np.einsum("ij,ij->i", points[rows], directions[own["direction"]])
+            beyond = along - own["threshold"]
+            nodes, both = _child(nodes, beyond > 0), self._spills(beyond, spills)
+            rows, nodes = np.append(rows, rows[both]), np.append(nodes, nodes[both] ^ 1)
+            spills = np.append(spills + both, spills[both] + 1)
+        rows, nodes = map(np.concatenate, zip(*arrived, strict=True))
+        return rows, nodes
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -87,22 +115,10 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1)
 
 
-def _fitted_to(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """Unit vectors of one width. Shorter ones are padded, and longer ones folded onto it."""
-    values, bounds = from_lists(vectors)
-    rows = owners(bounds).astype(np.int64)
-    cells = rows * width + (np.arange(len(values)) - bounds[rows]) % width
-    matrix = np.bincount(cells, values, len(vectors) * width).reshape(-1, width)
-    return unit_rows(matrix).astype(np.float32)
-
-
-def _direction(tree: int, nodes: np.ndarray) -> np.ndarray:
-    return (scrambled(tree << NODE_BITS | nodes) % np.uint64(_DIRECTIONS)).astype(np.int64)
+def _child(node: np.ndarray | int, side: np.ndarray | bool) -> np.ndarray | int:
+    return node + (node & _PLACE) + side
 
 
-def _cheapest_split(along: np.ndarray, margin: float) -> float:
-    """The split that leaves the fewest pairs. It steps aside from a dense cluster at the median."""
-    candidates = along[len(along) // 2] + margin * np.array([0, -1, 1, -2, 2, -4, 4, -8, 8])
-    left = np.searchsorted(along, candidates + margin, side="right")
-    right = len(along) - np.searchsorted(along, candidates - margin)
-    return float(candidates[np.argmin(left**2 + right**2)])
+@lru_cache(4)
+def _directions(width: int, seed: int) -> np.ndarray:
+    return np.random.default_rng(seed).normal(size=(_DIRECTIONS, width)).astype(np.float32)

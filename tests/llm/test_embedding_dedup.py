@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from rowgraft.llm import embedding_dedup
 from rowgraft.llm.embedding_dedup import embedding_components
 from rowgraft.llm.queries import near_vector_groups
 from tests.comparing import bag
@@ -35,12 +36,14 @@ def search(cluttered):
     return run
 
 
-def test_deep_trees_find_pairs_just_above_the_threshold_and_none_below(search):
+@pytest.mark.parametrize("sample", [8192, 200], ids=["in one pass", "in several"])
+def test_deep_trees_find_pairs_just_above_the_threshold_and_none_below(search, sample):
     chance = np.random.default_rng(1)
     first = chance.normal(size=(900, 48)) + 0.5
     near, far = turned(first[:700], 0.9301, chance), turned(first[700:], 0.9299, chance)
     vectors, labels = np.vstack([first, near, far]), np.zeros(1800, int)
-    found, expected = by_key(search(vectors, labels, leaf_size=16)), every_pair(vectors, labels)
+    found = by_key(search(vectors, labels, leaf_size=16, max_sample=sample))
+    expected = every_pair(vectors, labels)
     assert all(found[key]["n_links"] <= links for key, links, *_ in expected)
     assert sum(links for _, links, *_ in expected) == 1400
     assert sum(row["n_links"] for row in found.values()) >= 0.99 * 1400
@@ -59,6 +62,23 @@ def test_a_cluster_with_a_third_of_all_rows_is_split_and_counted_exactly(search)
     assert bag(found) == bag(every_pair(vectors, labels))
 
 
+def test_labels_that_are_topic_clusters_still_get_small_leaves(search, monkeypatch):
+    chance, labels, sizes = np.random.default_rng(3), np.arange(6000) % 3, []
+    vectors = turned(chance.normal(size=(3, 64))[labels], 0.7**0.5, chance)
+    vectors[-300:] = turned(vectors[:300], 0.94, chance)
+    in_tiles = embedding_dedup._in_tiles
+
+    def measured(placed, part_size):
+        leaves = placed.selectExpr("`group`", "explode(leaves)").groupBy("group", "col").count()
+        sizes.extend(row["count"] for row in leaves.collect())
+        return in_tiles(placed, part_size)
+
+    monkeypatch.setattr(embedding_dedup, "_in_tiles", measured)
+    found = search(vectors, labels, leaf_size=64).agg({"n_links": "sum"}).first()[0]
+    assert max(sizes) <= 2 * 64
+    assert 0.95 * 600 <= found <= sum(links for _, links, *_ in every_pair(vectors, labels)) == 600
+
+
 def test_odd_vectors_link_with_nothing(cluttered):
     nan, infinity = float("nan"), float("inf")
     alone = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [infinity, 1.0]] * 2
