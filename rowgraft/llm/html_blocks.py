@@ -42,13 +42,17 @@ _MARKS = {
     "articlebody": ARTICLE,
     "main": MAIN,
 }
-_FURNITURE_WORD = re.compile(
+# An element is named as furniture by the first words. The second only hint at it, since articles
+# have parts with such names too.
+NAMED, HINTED = "named", "hinted"
+_NAMING_WORD = re.compile(
     r"ads?|adv|ad(?:box|sby\w+|slot|unit|vert\w*)|banner|breadcrumbs?|comment(?:s|list)?|consent"
-    r"|cookies?|copyright|crumbs?|disclaimer|discussion|foot|footer|gdpr|legal|login|masthead|menu"
-    r"|modal|nav(?:bar|igation)?|newsletter|notices?|overlay|pager|pagination|popup|promo(?:tion)?"
-    r"|recommended|related|repl(?:y|ies)|responses?|shar(?:e|ing)|side|sidebar|signup|social"
-    r"|sponsor(?:ed|s)?|subscribe|toolbar|topbar|widgets?"
+    r"|cookies?|copyright|crumbs?|disclaimer|footer|gdpr|login|masthead|menu|modal"
+    r"|nav(?:bar|igation)?|newsletter|notices?|overlay|pager|pagination|popup|promo(?:tion)?"
+    r"|related|repl(?:y|ies)|shar(?:e|ing)|sidebar|signup|social|sponsor(?:ed|s)?|subscribe|toolbar"
+    r"|topbar|widgets?"
 )
+_HINTING_WORD = re.compile("discussion|foot|legal|recommended|responses?|side")
 # Classes such as "has-sidebar" or "tag-social" describe a state or a topic, not the element.
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _CLASS_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
@@ -59,7 +63,10 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element. It holds the blocks from ``first`` up to ``end``."""
+    """A block-level element. It holds the blocks from ``first`` up to ``end``.
+
+    Its ``anchor`` is its id, unless something else marks it.
+    """
 
     tag: str
     classes: str
@@ -134,7 +141,7 @@ class _BlockParser(HTMLParser):
             self._end_block()
             classes, first = attributes.get("class", ""), len(self.page.blocks)
             element = Element(tag, classes, element, element.depth + 1, mark, first)
-            if mark == FURNITURE and _mark(tag, attributes | {"id": ""}) is None:
+            if "id" in attributes and _mark(tag, attributes | {"id": ""}) is None:
                 element.anchor = attributes["id"]
             self.page.elements.append(element)
         is_link = outer.is_link or (tag == "a" and "href" in attributes)
@@ -213,11 +220,13 @@ def _mark(tag: str, attributes: dict[str, str]) -> str | None:
         return _MARKS.get(tag)
     names = _STATE_CLASS.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
     words = _words(names)
-    if tag != "main" and any(map(_FURNITURE_WORD.fullmatch, words)):
-        return FURNITURE
-    stated = (attributes.get("role", ""), attributes.get("itemprop", ""), tag)
-    marks = (_MARKS.get(name.lower()) for name in stated)
-    return next(filter(None, marks), HEADER if "header" in words else None)
+    kinds = (attributes.get("role", ""), attributes.get("itemprop", ""), tag)
+    stated = next(filter(None, (_MARKS.get(kind.lower()) for kind in kinds)), None)
+    if stated != FURNITURE and tag != "main" and any(map(_NAMING_WORD.fullmatch, words)):
+        return NAMED
+    if stated or "header" in words:
+        return stated or HEADER
+    return HINTED if any(map(_HINTING_WORD.fullmatch, words)) else None
 
 
 def _words(names: str) -> list[str]:

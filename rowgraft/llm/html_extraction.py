@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rowgraft.llm.arrays import from_lists
 from rowgraft.llm.html_blocks import Block, parse_page
-from rowgraft.llm.html_layout import FEATURES, read_layout
+from rowgraft.llm.html_layout import FEATURES, IN_ARTICLE, SIGNS, read_layout
 from rowgraft.llm.min_cut import cheapest_labels
 from rowgraft.llm.tasks import Batches, Columns, add_columns, map_batches
 from rowgraft.llm.texts import whole_text
@@ -27,9 +27,21 @@ EXAMPLE_WEIGHT = 50
 MAX_PAGES = 2000
 BLOCKS_PER_PAGE = 64
 
-# Log-odds that markup adds, and the cost of parting neighbouring blocks or siblings.
-FURNITURE_ODDS, IN_ARTICLE_ODDS, OUTSIDE_ARTICLE_ODDS = -20.0, 4.0, -6.0
-NEIGHBOUR_COST, SIBLING_COST = 1.0, 0.5
+# The log-odds that each of a block's signs adds. A hint only just tips a paragraph, so that its
+# neighbours decide.
+SIGN_ODDS = {
+    "in_article": 4.0,
+    "outside_article": -6.0,
+    "furniture": -14.0,
+    "named": -10.0,
+    "hinted": -3.2,
+    "labelled": -11.0,
+    "byline": -10.0,
+    "appended": -10.0,
+}
+# The cost of parting siblings that follow each other, and siblings that are alike.
+NEIGHBOUR_COST, SIBLING_COST = 2.0, 1.0
+_FADING_PER_STEP = 0.4
 # Capacities are whole numbers, in these parts of a unit of log-odds.
 _RESOLUTION = 16
 
@@ -61,7 +73,7 @@ def extract_main_text(
 
     A page that is null, empty or all boilerplate gives empty text. Broken markup is read much as a
     browser would, and a page of any length is read whole. Every row gives one row, repeated or not.
-    Other columns are kept, except one that is named ``text``.
+    Other columns are kept, except one that is named ``text``. An empty table gives no rows.
     """
 
     def extract(markup: pa.Array) -> Columns:
@@ -74,10 +86,7 @@ def content_blocks(html: str, weights: Sequence[float] = PRIOR_WEIGHTS) -> list[
     """The texts of the blocks on the content side of one page's minimum cut, in page order."""
     page = parse_page(html)
     layout = read_layout(page)
-    odds = layout.features @ np.asarray(weights) + FURNITURE_ODDS * layout.is_furniture
-    if layout.in_article is not None:
-        belongs = layout.in_article | (layout.features[:, FEATURES.index("headline")] > 0)
-        odds += np.where(belongs, IN_ARTICLE_ODDS, OUTSIDE_ARTICLE_ODDS)
+    odds = layout.features @ np.asarray(weights) + layout.signs @ [SIGN_ODDS[own] for own in SIGNS]
     gains = np.rint(odds * _RESOLUTION).astype(int).tolist()
     labels = cheapest_labels(gains, _smoothness_edges(page.blocks))
     return [block.text for block, is_content in zip(page.blocks, labels, strict=True) if is_content]
@@ -88,8 +97,9 @@ def _smoothness_edges(blocks: Sequence[Block]) -> Iterator[tuple[int, int, int]]
     latest = {}
     for place, block in enumerate(blocks):
         if place:
-            yield place - 1, place, round(_RESOLUTION * NEIGHBOUR_COST / max(block.distance - 1, 1))
-        kin = block.element.parent, block.element.tag
+            nearness = _FADING_PER_STEP ** max(block.distance - 2, 0)
+            yield place - 1, place, round(_RESOLUTION * NEIGHBOUR_COST * nearness)
+        kin = block.element.parent, block.element.tag, block.element.classes
         if kin in latest:
             yield latest[kin], place, round(_RESOLUTION * SIBLING_COST)
         latest[kin] = place
@@ -99,8 +109,8 @@ def _examples(batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         for draw, html in zip(batch["draw"], batch["html"], strict=True):
             layout = read_layout(parse_page(html.as_py()))
-            if layout.in_article is not None:
-                is_content = layout.in_article & ~layout.is_furniture
+            if layout.marks_article:
+                is_content = layout.signs[:, SIGNS.index(IN_ARTICLE)]
                 table = np.column_stack([layout.features, is_content])
                 yield [[draw.as_py()], [table[:: -(-len(table) // BLOCKS_PER_PAGE)].ravel()]]
 

@@ -1,7 +1,7 @@
 """What the markup and the shape of a page say about each of its blocks."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from itertools import accumulate
 from math import log1p
@@ -13,9 +13,12 @@ from rowgraft.llm.html_blocks import (
     FURNITURE,
     HEADER,
     HEADING_TAGS,
+    HINTED,
     MAIN,
+    NAMED,
     PROSE_TAGS,
     SENTENCE_ENDS,
+    Block,
     Element,
     Page,
 )
@@ -23,6 +26,17 @@ from rowgraft.llm.html_blocks import (
 # The body is the marked article, or else the densest part of a page. Where nothing is marked, a
 # block is stray if its tag neither structures text nor carries most of the body's.
 FEATURES = tuple("bias length link_share ends_sentence prose_tag headline in_body stray".split())
+# What the markup and the shape of a page say of a block. All but the first two cast doubt on it.
+IN_ARTICLE, OUTSIDE_ARTICLE = "in_article", "outside_article"
+LABELLED, BYLINE, APPENDED = "labelled", "byline", "appended"
+SIGNS = (IN_ARTICLE, OUTSIDE_ARTICLE, FURNITURE, NAMED, HINTED, LABELLED, BYLINE, APPENDED)
+
+# How much of a block's text counts in the search for the body, by the doubt that lies on it.
+_PROSE_SHARES = {None: 1, HINTED: 0.25}
+_SHORT_LINE = 40
+_DIGIT = re.compile(r"\d")
+_OPENING_QUOTES = tuple("\"'\u201c\u2018\u201e\u00ab")
+_PLAIN_TAGS = {"div", "li", "p"}
 _TEXT_TAGS = PROSE_TAGS | {"caption", "dd", "dt", "figcaption", "li", "td", "th"}
 # Text counts this much for an element's grandparent, relative to its parent, and so on upwards.
 _FADING = 0.6
@@ -40,22 +54,20 @@ _LABEL = re.compile(
 
 @dataclass(frozen=True)
 class Layout:
-    """Per block: its ``FEATURES``, and whether it is marked as furniture or as part of the article.
-
-    ``in_article`` is None for a page that does not mark its article.
-    """
+    """Per block: its ``FEATURES``, and its ``SIGNS``. Some pages do not mark their article."""
 
     features: np.ndarray
-    is_furniture: np.ndarray
-    in_article: np.ndarray | None
+    signs: np.ndarray
+    marks_article: bool
 
 
 def read_layout(page: Page) -> Layout:
     """Look at a page as a whole. The time is linear in its size, however deep it nests."""
-    is_furniture = _with_additions(page, _furniture(page))
+    chapters = _chapters(page)
+    doubts = _with_additions(page, _marked_doubts(page, chapters), chapters)
     prose = [
-        0 if is_left_out else len(block.text) - block.link_chars
-        for block, is_left_out in zip(page.blocks, is_furniture, strict=True)
+        (len(block.text) - block.link_chars) * _PROSE_SHARES.get(doubt, 0)
+        for block, doubt in zip(page.blocks, doubts, strict=True)
     ]
     titles = (place for place, block in enumerate(page.blocks) if block.element.tag == "h1")
     headline = next((place for place in titles if prose[place]), -1)
@@ -79,63 +91,157 @@ def read_layout(page: Page) -> Layout:
         )
         for place, block in enumerate(page.blocks)
     ]
-    table = np.array(features, float).reshape(-1, len(FEATURES))
-    return Layout(table, np.array(is_furniture, bool), in_body if article else None)
+    for box in _appendices(page, [bool(own) for own in in_body * np.array(prose)]):
+        doubts[box.first : box.end] = [APPENDED] * (box.end - box.first)
+    # A hint is one piece of evidence for its whole element, however many blocks that has.
+    signs, hints = np.zeros((len(page.blocks), len(SIGNS))), np.zeros(len(page.blocks))
+    for box in (own for own in page.elements if own.mark == HINTED and own.first < own.end):
+        hints[box.first : box.end] = 1 / (box.end - box.first)
+    for place, doubt in enumerate(doubts):
+        belongs = in_body[place] or place == headline
+        if doubt:
+            signs[place, SIGNS.index(doubt)] = hints[place] if doubt == HINTED else 1
+        if article and not (belongs and doubt):
+            signs[place, SIGNS.index(IN_ARTICLE if belongs else OUTSIDE_ARTICLE)] = 1
+    return Layout(np.array(features, float).reshape(-1, len(FEATURES)), signs, bool(article))
+
+
+def _chapters(page: Page) -> set[int]:
+    """The headings that open a part of the story, even if they read like a label.
+
+    Either an ordinary heading of the same series follows, or the text is about the heading's word.
+    """
+    series = defaultdict(list)
+    for place, block in enumerate(page.blocks[:-1]):
+        tag, box = block.element.tag, block.element.parent
+        if tag in HEADING_TAGS and page.blocks[place + 1].element.parent is box:
+            opens_box = box.first == place
+            kind = (box.parent, box.tag, box.tag != "section" and box.classes) if opens_box else box
+            is_named = opens_box and box.mark in (NAMED, FURNITURE)
+            series[tag, kind].append((place, not (is_named or _LABEL.fullmatch(block.text))))
 
+    def is_chapter(place: int, last_ordinary: int) -> bool:
+        title, opening = (block.text.lower() for block in page.blocks[place : place + 2])
+        is_topic = len(opening) > _SHORT_LINE and title.removesuffix("s") in opening
+        return not _DIGIT.search(title) and (place < last_ordinary or is_topic)
 
-def _furniture(page: Page) -> list[bool]:
-    """Blocks inside furniture. A wrapper around the whole story is none, whatever it is called."""
+    chapters = set()
+    for headings in series.values():
+        last_ordinary = max((place for place, is_ordinary in headings if is_ordinary), default=0)
+        chapters.update(place for place, _ in headings if is_chapter(place, last_ordinary))
+    return chapters
+
+
+def _marked_doubts(page: Page, chapters: set[int]) -> list[str | None]:
+    """The gravest doubt that the elements around each block cast on it.
+
+    A chapter, or a wrapper around the whole story, casts none whatever it is called.
+    """
     reached = [0, *accumulate(len(block.text) - block.link_chars for block in page.blocks)]
     cores = (own for own in page.elements if own.mark in (ARTICLE, MAIN) or own.tag == "h1")
     first_cores = {own.mark or own.tag: own for own in reversed(list(cores))}
     if "h1" in first_cores and ARTICLE in first_cores:
         del first_cores[ARTICLE]
 
+    def is_story(element: Element) -> bool:
+        has_most_text = 2 * (reached[element.end] - reached[element.first]) > reached[-1]
+        has_core = any(element.first <= core.first < element.end for core in first_cores.values())
+        if element.mark == FURNITURE:
+            return element.tag in ("div", "form", "article") and has_most_text and has_core
+        is_chapter = element.first in chapters and page.blocks[element.first].element.parent
+        return is_chapter is element or (has_core and (has_most_text or element.mark == HINTED))
+
     state: dict[Element | None, str | None] = {None: None}
     for element in page.elements:
         outer, mark = state[element.parent], element.mark
-        has_most_text = 2 * (reached[element.end] - reached[element.first]) > reached[-1]
-        if mark == FURNITURE and has_most_text and element.tag in ("div", "form", "article"):
-            if any(element.first <= core.first < element.end for core in first_cores.values()):
-                mark = None
+        if mark in (FURNITURE, NAMED, HINTED) and is_story(element):
+            mark = None
         if mark == HEADER and outer is None:
             mark = FURNITURE
-        state[element] = FURNITURE if outer == FURNITURE else mark or outer
-    # Of the header of an article, only the headings belong to its text.
-    return [
-        state[block.element] == FURNITURE
-        or (state[block.element] == HEADER and block.element.tag not in HEADING_TAGS)
-        for block in page.blocks
-    ]
+        state[element] = outer if outer in (FURNITURE, NAMED) else mark or outer
+
+    def doubt(block: Block) -> str | None:
+        own, tag = state[block.element], block.element.tag
+        if own == HEADER:
+            is_opening = tag == "p" and block.text.endswith(SENTENCE_ENDS)
+            return None if is_opening or tag in HEADING_TAGS else BYLINE
+        return own if own in SIGNS else None
 
+    return list(map(doubt, page.blocks))
 
-def _with_additions(page: Page, is_furniture: list[bool]) -> list[bool]:
+
+def _with_additions(page: Page, doubts: list[str | None], chapters: set[int]) -> list[str | None]:
     """Also mark what is added to a story that has begun: labelled parts, and inner articles."""
     around: dict[Element | None, Element | None] = {None: None}
     for element in page.elements:
         around[element] = element if element.tag == "article" else around[element.parent]
 
-    marked, in_rows, place = is_furniture.copy(), _articles_in_rows(page), 0
-    has_headline, has_begun, story = False, False, None
+    marked, in_rows, place = doubts.copy(), _articles_in_rows(page), 0
+    headline, has_begun, story = "", False, None
     while place < len(page.blocks):
         block, end = page.blocks[place], place
         article = around[block.element]
-        if marked[place]:
-            end = place + 1
-        elif block.element.tag == "h1" and not has_headline:
-            has_headline, has_begun = True, False
-        elif _LABEL.fullmatch(block.text):
+        if marked[place] not in (None, HINTED):
+            place += 1
+            continue
+        if block.element.tag == "h1" and not headline:
+            headline, has_begun = block.text, False
+        elif (_LABEL.fullmatch(block.text) and place not in chapters) or _cites(block, headline):
             end = _labelled_end(page, place) if has_begun else place + 1
         elif not has_begun:
             has_begun = block.element.tag not in HEADING_TAGS and block.text.endswith(SENTENCE_ENDS)
             story = article
         elif story and article in in_rows and around[article.parent] is story:
             end = article.end
-        marked[place:end] = [True] * (end - place)
+        marked[place:end] = [LABELLED] * (end - place)
         place = max(end, place + 1)
     return marked
 
 
+def _cites(block: Block, headline: str) -> bool:
+    """A heading that counts or quotes, and then repeats the headline, speaks about the story."""
+    if not headline or block.element.tag not in HEADING_TAGS:
+        return False
+    lead, found, rest = block.text.rpartition(headline)
+    return bool(found) and len(rest) < 3 and (lead[:1].isdigit() or lead.endswith(_OPENING_QUOTES))
+
+
+def _appendices(page: Page, is_prose: list[bool]) -> list[Element]:
+    """The boxes that end the body's prose and are no part of the story, whatever they are called.
+
+    These are a row of like boxes that each begin with a signature, or else one untitled box with an
+    id and mere paragraphs, which has less text than the story before it.
+    """
+    places = [place for place, own in enumerate(is_prose) if own]
+    sentences = [place for place in places if page.blocks[place].text.endswith(SENTENCE_ENDS)]
+    if not sentences:
+        return []
+    children = defaultdict(list)
+    for element in page.elements:
+        if element.first < element.end:
+            children[element.parent].append(element)
+    lengths = (len(block.text) * own for block, own in zip(page.blocks, is_prose, strict=True))
+    reached = [0, *accumulate(lengths)]
+    structured = (place for place in places if page.blocks[place].element.tag not in _PLAIN_TAGS)
+    plain_from = max(structured, default=-1) + 1
+
+    def is_signed(box: Element) -> bool:
+        name, said = page.blocks[box.first], reached[box.end] - reached[box.first + 1]
+        is_short = len(name.text) < min(_SHORT_LINE, said) and not name.text.endswith(SENTENCE_ENDS)
+        return is_short and box.first >= plain_from
+
+    found, box = [], page.blocks[places[-1]].element
+    while box.first > sentences[0]:
+        row = [own for own in children[box.parent] if own.tag == box.tag and is_signed(own)]
+        if box.tag in ("div", "li") and box in row and len(row) > 1 and row[0].first > sentences[0]:
+            found = row
+        is_minor = reached[box.end] - reached[box.first] < reached[box.first]
+        if box.anchor and box.tag in ("div", "section") and box.first >= plain_from and is_minor:
+            found = [box]
+        box = box.parent
+    return found
+
+
 def _articles_in_rows(page: Page) -> set[Element]:
     """Comments and teasers have siblings. An inner article by itself may be the story's body."""
     articles = [element for element in page.elements if element.tag == "article"]
@@ -155,7 +261,7 @@ def _labelled_end(page: Page, place: int) -> int:
     return next((at for at in later if page.blocks[at].element.tag in ending), box.end)
 
 
-def _marked_article(page: Page, prose: list[int], headline: int) -> Element | None:
+def _marked_article(page: Page, prose: list[float], headline: int) -> Element | None:
     """The article with the headline or else the most text; failing that, the main element."""
     reached = [0, *accumulate(prose)]
 
@@ -173,7 +279,7 @@ def _marked_article(page: Page, prose: list[int], headline: int) -> Element | No
     return None
 
 
-def _densest(page: Page, prose: list[int], headline: int) -> Element:
+def _densest(page: Page, prose: list[float], headline: int) -> Element:
     """The element that holds the most prose most directly."""
     held = dict.fromkeys(page.elements, 0.0)
     for block, length in zip(page.blocks, prose, strict=True):

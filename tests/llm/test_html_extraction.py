@@ -7,6 +7,7 @@ from itertools import combinations, product
 
 import pytest
 
+from rowgraft.llm import html_extraction
 from rowgraft.llm.html_extraction import (
     PRIOR_WEIGHTS,
     content_blocks,
@@ -56,6 +57,61 @@ LAYOUTS = {
     ),
 }
 
+# Parts of a story that are called like furniture, and comments that are not.
+MISLEADING = {
+    "wrapper": "<section class='legal-news'><h1>{title}</h1>{a}{b}{c}</section>",
+    "named wrapper": "<section class='social-news'><h1>{title}</h1>{a}{b}{c}</section>",
+    "paper": (
+        "<article><h1>{title}</h1><section id='results'><h2>Results</h2>{a}</section>"
+        "<section id='discussion'><h2>Discussion</h2>{b}{c}</section></article>"
+    ),
+    "columns": "<article><h1>{title}</h1>{a}<div class='side-by-side'>{b}</div>{c}</article>",
+    "nested columns": (
+        "<div><h1>{title}</h1>{a}<div class='side-by-side'><div>{b}</div><div>{b}</div></div>{c}"
+        "</div>"
+    ),
+    "example": (
+        "<article><h1>{title}</h1>{a}<div class='response-example'><pre>[200, 'OK']</pre></div>{b}"
+        "</article>"
+    ),
+    "opening": "<article><header><h1>{title}</h1><p>By NOT</p>{a}</header>{b}{c}</article>",
+    "guide": (
+        "<article><h1>{title}</h1>{a}<h2>Comments</h2>{b}<h2>Loops</h2>{c}<h2 NOT>Comments</h2>"
+        "<p>NOT bad, and thanks for writing all of this down.</p></article>"
+    ),
+    "last chapter": (
+        "<article><h1>{title}</h1>{a}<h2>Comments</h2><p>A comment begins with a hash sign and is "
+        "skipped.</p>{b}</article>"
+    ),
+    "chapters": (
+        "<main><h1>{title}</h1><section id='comments'><h2>Comments</h2>{a}</section>"
+        "<section id='loops'><h2>Loops</h2>{b}</section></main>"
+    ),
+    "thread": (
+        "<main><h1>{title}</h1>{a}{b}<div id='talk_thread'><p>NOT what I expected to read.</p>"
+        "<p>NOT sure that I agree with it.</p></div></main>"
+    ),
+    "thoughts": (
+        "<article><h1>{title}</h1>{a}{b}<h2 NOT>3 thoughts on \u201c{title}\u201d</h2>"
+        "<ol><li><p>NOT what I expected to read.</p></ol></article>"
+    ),
+    "signed": (
+        "<main><h1>{title}</h1>{a}{b}<div><div><b>NOT ann</b><p>NOT what I expected to read.</p>"
+        "</div><div><b>NOT bo</b><p>NOT sure that I agree with it.</p></div></div></main>"
+    ),
+    "late body": "<article><h1>{title}</h1>{a}<div id='more'>{b}{c}</div></article>",
+}
+
+
+def misleading_page(layout: str, length: int) -> tuple[str, list[str]]:
+    """A page and the blocks of its story. The others have NOT in their tag or text."""
+    chance = random.Random(length)
+    paragraphs = {name: f"<p>{prose(chance, length)}.</p>" for name in "abc"}
+    story = MISLEADING[layout].format(title=prose(chance, 5), **paragraphs)
+    html = f"<nav><ul>{LINKS}</ul></nav>{story}<footer>NOT this</footer>"
+    blocks = re.findall("<([^>]*)>([^<]+)", story)
+    return html, [text for tag, text in blocks if "NOT" not in tag + text]
+
 
 def made_up_page(layout: str, seed: int) -> tuple[str, str]:
     chance = random.Random(seed)
@@ -97,6 +153,20 @@ def test_articles_are_found_in_layouts_that_training_has_not_seen(spark, table,
         assert " ".join(content_blocks(html, weights)) == expected, layout
 
 
+@pytest.mark.parametrize("layout", MISLEADING)
+def test_names_do_not_outweigh_the_shape_of_a_page(layout):
+    for length in (9, 25, 80):
+        html, expected = misleading_page(layout, length)
+        assert content_blocks(html) == expected
+
+
+@pytest.mark.parametrize("layout", ["columns", "example"])
+def test_a_doubtful_part_of_a_story_is_kept_only_by_the_edges(layout, monkeypatch):
+    html, expected = misleading_page(layout, 25)
+    monkeypatch.setattr(html_extraction, "_smoothness_edges", lambda blocks: [])
+    assert len(content_blocks(html)) == len(expected) - 1
+
+
 def test_neighbours_keep_a_link_that_would_be_dropped_among_links():
     link, paragraph = '<p><a href="/x">the full report</a></p>', "<p>A sentence of the story.</p>"
     assert len(content_blocks(f"<article>{paragraph}{link}{paragraph}</article>")) == 3
