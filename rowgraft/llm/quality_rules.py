@@ -83,7 +83,8 @@ def apply_quality_rules(
     A text is kept if it meets the ``limits`` and no rule covers it.
 
     A null text has no words, and so fails. A text of any length is measured whole. Every row gives
-    one row, repeated or not. Other columns are kept, unless they bear the name of a new one.
+    one row, repeated or not. Other columns are kept, unless they bear the name of a new one. An
+    empty table gives no rows.
     """
     content = whole_text(text)
     return (

@@ -27,7 +27,8 @@ def encode_texts(
     except that U+2581, which the model uses for a space, comes back as one.
 
     A null or empty text has no ids. A text of any length is encoded whole. Every row gives one
-    row, repeated or not. Other columns are kept, unless they bear the name of a new one.
+    row, repeated or not. Other columns are kept, unless they bear the name of a new one. An empty
+    table gives no rows.
     """
     pieces = _broadcast_model(rows, model)
 
