@@ -52,7 +52,7 @@ _TERM = re.compile(
 )
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\.\.?|\|\||\?\?)\s*+|[ \t]++or[ \t]++|[ \t]++(?=["'])""")
 _NEXT_ARGUMENT = re.compile(r"\s*+(?:,\s*+)?(?P<close>[)\]])|\s*+,\s*+(?:\w++[ \t]*+=(?!=))?")
-# A first argument that looks like this names, asks for or locates the value, unless it is converted.
+# Unless it is converted, a first argument like this only names, asks for or locates the value.
 _LOOKUP_KEY = re.compile(r"[A-Z][A-Z0-9_]*|[A-Za-z_./:~ -]*")
 _CONVERTERS = {"str", "bytes", "String"}
 _PLACEHOLDER = re.compile(rf"\$?\{{\{{? ?({_NAME}) ?\}}?\}}|\$(\w+)|%\(({_NAME})\)s")

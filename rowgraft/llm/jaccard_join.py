@@ -146,16 +146,15 @@ def _in_tiles(nodes: DataFrame, least: Fraction, block_sets: int) -> DataFrame:
     """
     element = F.explode(_prefix(least)).alias("element")
     prefixes = nodes.select("node", "block", _load().alias("load"), element)
-    index = materialize(prefixes.groupBy("element", F.col("block").alias("held")).count())
-    # Most elements are in one block alone, and send no set anywhere.
-    spanning = materialize(index.groupBy("element").count().where("count > 1").select("element"))
-    leaving = materialize(lookup_join(prefixes, spanning, "element", "left_semi"))
-    meetings = lookup_join(leaving, index, "element", "inner", widens=True).where("block < held")
-    visits = materialize(meetings.select("node", "held", "load").distinct())
-
-    needs = visits.unionByName(index.where("count > 1"), allowMissingColumns=True).groupBy("held")
+    index = prefixes.groupBy("element", F.col("block").alias("held")).count()
+    meetings = lookup_join(prefixes, index, "element", "inner", widens=True)
+    # Sets that meet in their own block all give the same row, which has no node.
+    away = (F.expr(f"if(block < held, {name}, NULL) AS {name}") for name in ("node", "load"))
+    is_needed = F.expr("block < held OR (block = held AND count > 1)")
+    visits = materialize(meetings.where(is_needed).select("held", *away).distinct())
     parts = F.coalesce(F.ceil(F.sum("load") / block_sets), F.lit(1)).alias("parts")
-    blocks = materialize(needs.agg(parts, (F.count("count") > 0).alias("probes")))
+    probes_itself = F.bool_or(F.isnull("node")).alias("probes")
+    blocks = materialize(visits.groupBy("held").agg(parts, probes_itself))
 
     def placed(rows: DataFrame, is_held: bool, probes: Column) -> DataFrame:
         sides = F.lit(is_held).alias("is_held"), probes.alias("probes")

@@ -1,7 +1,7 @@
 """Scoring texts with a causal self-attention model that is trained on the corpus itself.
 
-Training is one pass over *all* training texts, in stages. A hash of each text decides its stage, its
-shard within the stage and its place within the shard. Each shard improves its own copy of the
+Training is one pass over *all* training texts, in stages. A hash of each text decides its stage,
+its shard within the stage and its place within the shard. Each shard improves its own copy of the
 network, and Spark averages the copies exactly, weighted by the tokens they saw (McMahan et al.,
 2017). Shards have a fixed size, so the model does not depend on how the input is split. Only
 parameters and counts per subword are collected or broadcast, and the vocabulary bounds both.

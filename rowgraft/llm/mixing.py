@@ -130,7 +130,7 @@ def _in_stretches(
 def _source_sizes(stretches: DataFrame, most: int) -> dict[Source, int]:
     found = stretches.groupBy("source.name").agg(F.sum("length")).take(most + 1)
     if len(found) > most:
-        raise ConfigurationError(f"There are over {most} sources; group them, or raise most_sources")
+        raise ConfigurationError(f"There are over {most} sources; group them or raise most_sources")
     return dict(sorted(found, key=lambda pair: (pair[0] is None, pair[0])))
 
 
