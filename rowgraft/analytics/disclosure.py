@@ -23,9 +23,9 @@ def coarsen_areas(
     """Replace the ``person`` and the codes of all ``levels`` by ``level``, ``area`` and ``people``.
 
     The levels are tried from fine to coarse. At each, the records that are not yet placed are
-    grouped by their code, and a group with ``least_people`` different people is placed whole. People
-    who were placed at a finer level do not count, since subtracting them would show how few are
-    left. A record without a person goes with its group, and one that is never placed has nulls.
+    grouped by their code, and a group with ``least_people`` different people is placed whole.
+    Those placed at a finer level do not count, since subtracting them would show how few are left.
+    A record without a person goes with its group, and one that is never placed has nulls.
 
     ``variables`` gives the level of each area variable. Its value could name the area, so it is
     withheld from records that are placed more coarsely or not at all.

@@ -148,8 +148,8 @@ def stack_csv_files(
     """Stack files by header name, with null in the columns that a file lacks.
 
     ``type_of`` declares the SQL type under a header; where it gives none, the column is text.
-    Columns with a blank header are left out. ``uri_column`` adds the ``uri`` of each row's file, and
-    ``row_number`` each row's place from 1, with the files in code-point order of their paths.
+    Columns with a blank header are left out. ``uri_column`` adds the ``uri`` of each row's file,
+    and ``row_number`` each row's place from 1, with the files in code-point order of their paths.
     """
     tables = []
     for layout, uris in files.items():
@@ -247,7 +247,7 @@ def read_titled_csv(
 
 
 def _grouped(manifest: DataFrame, uris: Sequence[str], split_bytes: int) -> _Alike:
-    """The driver gets each layout once, with one bit for each listed file that says if it has it."""
+    """The driver gets each layout once, with one bit per listed file that says if it has it."""
     places = enumerate(map(decoded_path, uris))
     numbered = literal_table(manifest.sparkSession, list(places), "place bigint, path string")
     needs_cutting = F.col("has_line_breaks") & (F.col("size") > split_bytes)

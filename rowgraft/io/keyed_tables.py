@@ -167,7 +167,7 @@ class KeyedTable(KeyedRows):
         rows = self._bucketed if chosen is None else self._bucketed.where(_in_files_of(chosen))
 
         def restored(field: StructField) -> Column:
-            """The catalog has no metadata. Without a mark, keys can lose their buckets in a union."""
+            """The catalog has no metadata. Unmarked, keys can lose their buckets in a union."""
             marks = field.metadata | ({_BUCKET: True} if field.name in self.keys else {})
             return column(field.name).cast(field.dataType).alias(field.name, metadata=marks)
 
@@ -197,7 +197,7 @@ class KeyedTable(KeyedRows):
         return dict.fromkeys(hit) if len(hit) < buckets else None
 
     def read_places(self, places: Mapping[int, list[str] | None] | None) -> DataFrame:
-        """The rows at the places that :meth:`locate` gave, for this table or one that lies alike."""
+        """The rows at the places that :meth:`locate` gave, for this table or one like it."""
         if places is None or None in places.values():
             return self.in_buckets(places)
         scans = [{}]
@@ -236,7 +236,7 @@ class KeyedTable(KeyedRows):
 
     @cached_property
     def _bucketed(self) -> DataFrame:
-        """Only the catalog can tell Spark of buckets. Its entry is needed just to open the table."""
+        """Only the catalog can tell Spark of buckets. The entry serves just to open the table."""
         spark, name = self.folder.spark, _unused_name()
         spark.sql(
             f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet "

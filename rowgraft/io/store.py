@@ -57,13 +57,13 @@ class Store:
         (self.root / namespace).make_folder()
 
     def expect(self, names: Iterable[str]) -> None:
-        """Enter tables in the manifest. Each has a file of its own, so loads may run side by side."""
+        """Enter tables in the manifest. Each has its own file, so loads may run side by side."""
         manifest = self.root / MANIFEST
         new = set(names).difference(manifest.children())
         run_together(self.spark, [partial((manifest / name).write_text, "") for name in new])
 
     def expected(self, namespace: str | None = None) -> list[str]:
-        """The sorted full names of the tables in the manifest, and of any others that were begun."""
+        """The sorted full names of the tables in the manifest, and of any others once begun."""
         spaces = self.root.children() if namespace is None else [namespace]
         begun = {f"{space}.{table}" for space in spaces for table in (self.root / space).folders()}
         return sorted(begun.union(in_namespace((self.root / MANIFEST).children(), namespace)))
@@ -96,7 +96,7 @@ class Store:
         return table.files if isinstance(table, KeyedTable) else table
 
     def open(self, name: str) -> KeyedTable | DataFrame:
-        """A finished table for a source or crosswalk: with its layout, if it was saved with keys."""
+        """A finished table for a source or crosswalk: with its layout, if it has keys."""
         self.require([name])
         folder = self._folder(name)
         return KeyedTable.open(folder) or read_folders([folder], self._schemas.get(name))

@@ -53,7 +53,7 @@ def interval_join(
 
 
 def _crowded(ranges: DataFrame, events: DataFrame, keys: Sequence[str], tile: Tile) -> DataFrame:
-    """The keys that overfill a tile: the parts to cut each side into, and the span of the events."""
+    """The keys that overfill a tile: the parts to cut each side into, and the events' span."""
     names = all_quoted(keys)
     both = events.select(*names, MOMENT).unionByName(ranges.select(names), allowMissingColumns=True)
     sizes = both.groupBy(names).agg(

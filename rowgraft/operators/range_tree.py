@@ -2,8 +2,8 @@
 
 A running aggregate would leave a copy of a large sketch on every row. Here each entity's moments
 are ranked instead, and node ``n`` of level ``l`` holds the merged parts of the ranks from
-``n * 2 ** l`` up to the next node's. The tree has fewer than two nodes per moment, however far apart
-these lie, and any range is the sum of at most two nodes per level.
+``n * 2 ** l`` up to the next node's. The tree has fewer than two nodes per moment, however far
+apart these lie, and any range is the sum of at most two nodes per level.
 """
 
 import math
@@ -33,7 +33,7 @@ def range_tree(leaves: DataFrame, sequence: Sequence[str], parts: PartColumns) -
     """The nodes over ``leaves``, which have the parts for each ``MOMENT`` of each sequence."""
     whole = Window.partitionBy(all_quoted(sequence))
     rank = F.row_number().over(whole.orderBy(MOMENT)).cast("long") - 1
-    # Only full nodes are ever asked for. A leaf lies in one up to where its rank and the count part.
+    # Only full nodes are needed. A leaf is in one up to the top bit where rank and count differ.
     height = bit_length(rank.bitwiseXOR(F.count("*").over(whole)))
     ranked = leaves.withColumns({_RANK: rank, _HEIGHT: height})
     copies = ranked.withColumn(_LEVEL, _levels(F.col(_HEIGHT)))

@@ -270,9 +270,9 @@ def _save(
     **file_settings,
 ) -> DataFrame:
     file_format = _file_format(file_settings)
-    if order_by:
-        return enrich_in_order(enrichment, records, order_by, path, file_format, overwrite=overwrite)
-    return enrich_to_files(enrichment, records, path, file_format, overwrite=overwrite)
+    if order_by is None:
+        return enrich_to_files(enrichment, records, path, file_format, overwrite=overwrite)
+    return enrich_in_order(enrichment, records, order_by, path, file_format, overwrite=overwrite)
 
 
 def _run_stream(

@@ -31,8 +31,8 @@ _PLACINGS = ", ".join(
         SELECT * EXCLUDE (sharing) REPLACE (
             coalesce(place, if(sharing >= 10 AND {level} IS NOT NULL,
                 {{'level': '{level}', 'area': {level}, 'people': sharing}}, NULL)) AS place)
-        FROM (SELECT *, count(DISTINCT identifier) OVER (PARTITION BY {level}, place IS NULL) sharing
-              FROM tried_{step}))"""
+        FROM (SELECT *, count(DISTINCT identifier) OVER alike AS sharing
+              FROM tried_{step} WINDOW alike AS (PARTITION BY {level}, place IS NULL)))"""
     for step, level in enumerate(["oa", "lsoa", "msoa", "lad"])
 )
 

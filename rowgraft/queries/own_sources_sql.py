@@ -1,6 +1,11 @@
 """What the jobs with user-defined sources return, in DuckDB SQL."""
 
-from rowgraft.queries.common_sql import ENRICHED_COHORT, HIERARCHY, PLACED_COHORT, YEARLY_STREET_CRIME
+from rowgraft.queries.common_sql import (
+    ENRICHED_COHORT,
+    HIERARCHY,
+    PLACED_COHORT,
+    YEARLY_STREET_CRIME,
+)
 
 CRIME_IN_OWN_YEAR = f"""
     SELECT record_id, lsoa, year, incidents

@@ -84,7 +84,7 @@ class Events:
         return self._reduced((kind, *needs), make, requests)
 
     def dated_rows(self, columns: Sequence[str], kind: str, requests: DataFrame) -> DataFrame:
-        """Every usable row's entity, some of its columns, and its moment in the SQL type ``kind``."""
+        """Every usable row's entity, some ``columns``, and its moment in the SQL type ``kind``."""
 
         def make() -> DataFrame:
             own_time = column(self.date).cast(time_kind((self.table, self.date)))

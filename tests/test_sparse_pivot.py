@@ -55,5 +55,6 @@ def test_fifty_thousand_labels_are_attached_without_reaching_the_driver(spark, t
     source = TableSource("S", "area", store.open("own.counts"), prefix=False)
     enriched = Enrichment(source).apply(spark.range(101).toDF("area"))
     own_cell = sparse_cell(F.col("counts"), F.expr("sha(string(area)) || '-2018'"))
-    sums = enriched.agg(F.sum(F.array_size(F.map_keys("counts"))), F.count(own_cell), F.sum(own_cell))
+    labels = F.array_size(F.map_keys("counts"))
+    sums = enriched.agg(F.sum(labels), F.count(own_cell), F.sum(own_cell))
     assert tuple(sums.first()) == (50_000, 100, 67)

@@ -36,7 +36,8 @@ def test_people_placed_in_a_fine_area_do_not_count_for_a_coarse_one(table):
     levels = ("fine", "coarse")
     shared = coarsen_areas(records, levels, "who", 2, {"f": "fine", "c": "coarse"})
     assert shared.columns == ["f", "c", "level", "area", "people"]
-    assert bag(shared) == {(1, 2, "fine", "a", 2): 3, (None, 2, "coarse", "Y", 2): 2, (None,) * 5: 4}
+    unplaced = (None,) * 5
+    assert bag(shared) == {(1, 2, "fine", "a", 2): 3, (None, 2, "coarse", "Y", 2): 2, unplaced: 4}
     with pytest.raises(ConfigurationError):
         coarsen_areas(records, levels, "who", 0)
 

@@ -62,7 +62,7 @@ def test_any_aggregate_equals_a_brute_force_search(table, kind, modes, tile, any
 def test_an_aggregate_can_read_the_records_own_dates_in_every_batch(table):
     rows = [(1, january(day), day * 10) for day in (2, 9, 14, 29)]
     readings = Events(table("`the.id` int, day date, `v.1` int", *rows), "the.id", "day")
-    nearest = {"nearest": "min_by(`v.1`, abs(day - anchor.ref_date))", "days": "count(DISTINCT day)"}
+    nearest = {"v": "min_by(`v.1`, abs(day - anchor.ref_date))", "days": "count(DISTINCT day)"}
     source = WindowSource("s", readings, window("before", delay=5), nearest)
     enrichment = Enrichment(source).for_batches()
     for day, expected in [(10, 90), (13, 140)]:
