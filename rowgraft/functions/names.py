@@ -59,9 +59,10 @@ def with_marks(table: DataFrame, marks: Mapping[str, dict[str, str]]) -> DataFra
         StructField(own.name, own.dataType, own.nullable, own.metadata | marks.get(own.name, {}))
         for own in table.schema
     ]
-    # This takes one call for hundreds of columns, but would rebuild every nested value.
+    # This takes one call for hundreds of columns, but would rebuild every nested value. Its marks
+    # reach a written file only through new aliases.
     if all(isinstance(own.dataType, AtomicType) for own in fields):
-        return table.to(StructType(fields))
+        return table.to(StructType(fields)).toDF(*table.columns)
     marked = (own for own in fields if own.name in marks)
     return table.withColumns(
         {own.name: column(own.name).alias(own.name, metadata=own.metadata) for own in marked}

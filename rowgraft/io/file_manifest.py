@@ -9,7 +9,7 @@ import io
 import re
 from collections.abc import Iterator, Sequence
 from functools import partial
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -101,4 +101,5 @@ def declared_rows(spark: SparkSession, uris: Sequence[str], has_line_breaks: boo
 
 
 def _arrow_uri(uri: str) -> str:
-    return re.sub("^s3[an]:", "s3:", uri)
+    """Arrow has another name for S3, and takes only ASCII."""
+    return quote(re.sub("^s3[an]:", "s3:", uri), safe="%:/@")

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowgraft import (
     Crosswalk,
@@ -160,16 +161,17 @@ def test_a_refreshed_result_equals_a_fresh_run(table, records, tmp_path):
     assert (refreshed.columns, bag(refreshed)) == (fresh.columns, bag(fresh))
 
 
-@pytest.mark.parametrize("prefix", [True, False])
-def test_a_refresh_replaces_only_the_sources_own_columns(spark, table, tmp_path, prefix):
+@pytest.mark.parametrize(("prefix", "own"), [(True, "own"), (False, ["nested"])])
+def test_a_refresh_replaces_only_the_sources_own_columns(spark, table, tmp_path, prefix, own):
     def site(value: int) -> TableSource:
         return TableSource("site", "k", table("k int, v int", (1, value)), prefix=prefix)
 
     run = Enrichment([site(1), site(7).named("site_staff").select(n="v")], separator="_")
-    first = enrich_to_files(run, table("k int, site_code string", (1, "own")), tmp_path / "old")
+    dataset = table("k int", (1,)).withColumn("site_code", F.lit(own))
+    first = enrich_to_files(run, dataset, tmp_path / "old")
     saved = spark.read.parquet(str(tmp_path / "old"))
     refreshed = refresh_source(saved, site(2), tmp_path / "new", separator="_")
-    assert (refreshed.columns, bag(refreshed)) == (first.columns, bag([(1, "own", 2, 7)]))
+    assert (refreshed.columns, bag(refreshed)) == (first.columns, bag([(1, own, 2, 7)]))
 
 
 def test_unmarked_columns_are_replaced_only_on_request(table, tmp_path):
