@@ -162,9 +162,10 @@ class Crosswalk:
         place = new_folder(rows.sparkSession, "conflicts") / "keys"
         conflicts = resolved.where(is_conflict).select(column(origin), AMBIGUOUS_LEVELS)
         saved = save_output(conflicts, place)
+        examples = [found["first"], found["last"]][: found["keys"]]
         logger.warning(
             "In the crosswalk %r, %d %s keys have several targets, such as %s. All are in %s",
-            *(self.name, found["keys"], origin, sorted({found["first"], found["last"]}), place),
+            *(self.name, found["keys"], origin, examples, place),
         )
         return _Translation(lookup, saved)
 

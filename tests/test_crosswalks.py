@@ -1,5 +1,7 @@
 """Translating keys, and finding the way to keys that a dataset lacks."""
 
+from datetime import date
+
 import pytest
 
 from rowgraft import Crosswalk, derive_keys
@@ -78,6 +80,15 @@ def test_a_run_saves_all_the_keys_that_it_sets_aside(spark, caplog):
     assert bag(spark.read.parquet(message.split()[-1])) == bag([(n, ["home"]) for n in range(50)])
 
 
+def test_an_empty_crosswalk_gives_nulls_and_conflicts_may_be_dates(table, caplog):
+    day = date(2020, 1, 1)
+    for rows in ([], [(day, 1), (day, 2)]):
+        pairs = table("day date, week int", *rows)
+        weeks = Crosswalk("weeks", pairs, ("day", "week"), ordered=False, on_conflict="set_aside")
+        assert bag(weeks.translate(table("day date", (day,)), "day", "week")) == bag([(day, None)])
+    assert caplog.text.count(repr([day])) == 1
+
+
 def test_the_conflict_report_counts_targets(lookup):
     assert bag(Crosswalk("areas", lookup, LEVELS).conflicts()) == bag([("oa", "lad", "O2", 2)])
 
