@@ -93,6 +93,11 @@ class HotKeys:
         """The rows that have one of the keys."""
         return self._salted(rows, lambda salts: salts).where(F.col(SALT) > 1).drop(SALT)
 
+    def mark(self) -> Column:
+        """A number that stands for a row's key if that is one of them, and otherwise null."""
+        hot = [key for keys in self._by_salts.values() for key in keys]
+        return F.when(self._fingerprint.isin(hot), self._fingerprint)
+
     def salted(self, dataset: DataFrame, table: DataFrame) -> Salted:
         """Deal out the records of each key over its salts, and copy its few table rows to each."""
         if not self:

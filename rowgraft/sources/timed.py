@@ -21,11 +21,10 @@ from rowgraft.functions.names import (
     column,
     require_columns,
 )
-from rowgraft.io.keyed_tables import KeyedTable
 from rowgraft.io.scratch import materialize_for_session
 from rowgraft.operators.instants import attach_exact_periods, scaled_parts
 from rowgraft.operators.interval_join import Tile, interval_join
-from rowgraft.operators.joins import requested_part
+from rowgraft.operators.kept_rows import KeptRows
 from rowgraft.operators.periods import Period, attach_periods, daily_parts
 from rowgraft.operators.sizes import fits_broadcast
 from rowgraft.operators.time_window import TimeWindow
@@ -45,6 +44,7 @@ class Events:
     Rows without entity or date are ignored. If ``received`` names the time of arrival, a record
     sees only the rows that had arrived before its own day began. With ``reuse``, the events are
     reduced once and kept in buckets by entity, and a batch reads only those of its own entities.
+    Those of a catch-all entity are kept apart, where many tasks can read them.
     """
 
     table: DataFrame
@@ -54,7 +54,7 @@ class Events:
     _: KW_ONLY
     received: str | None = None
     reuse: bool = False
-    _kept: dict[tuple, DataFrame | KeyedTable] = field(default_factory=dict, init=False, repr=False)
+    _kept: dict[tuple, DataFrame | KeptRows] = field(default_factory=dict, init=False, repr=False)
 
     def __post_init__(self):
         self.entity = as_names(self.entity)
@@ -103,9 +103,9 @@ class Events:
             if fits_broadcast(rows := make()):
                 self._kept[name] = materialize_for_session(rows)
             else:
-                self._kept[name] = KeyedTable.for_session(rows, self.entity)
+                self._kept[name] = KeptRows(rows, self.entity)
         kept = self._kept[name]
-        return requested_part(kept, requests) if isinstance(kept, KeyedTable) else kept
+        return kept.requested(requests) if isinstance(kept, KeptRows) else kept
 
 
 @dataclass(eq=False)

@@ -23,6 +23,7 @@ from rowgraft.io.scratch import materialize
 from rowgraft.io.store import Recipe
 from rowgraft.loaders.area_lookup import LOOKUP_TABLE
 from rowgraft.operators.joins import requested_part
+from rowgraft.operators.kept_rows import KeptRows
 from rowgraft.sources.areas import FEW_TABLES
 from tests.comparing import bag, session_settings
 from tests.recording import recording
@@ -135,6 +136,35 @@ def test_a_small_batch_reads_no_more_when_its_sources_grow_tenfold(
     assert large < 1.3 * small and large < 40_000
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_kept_rows_of_a_hot_key_are_read_by_many_tasks_and_only_on_request(spark, table):
+    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 7, id) AS `a.k`", "id")
+    kept = KeptRows(rows, ["a.k"])
+    asked = table("`a.k` int", (7,), (7,), (8,), (9,), (None,))
+    with recording(spark) as ran:
+        found = kept.requested(asked).toArrow()["id"].to_pylist()
+    assert sorted(found) == sorted([7, 8, *range(0, 90_000, 3)])
+    assert max(ran.rows_by_task("FileScan")) < 30_000 / 4
+    with recording(spark) as ran:
+        assert bag(kept.requested(asked.where("`a.k` > 7"))) == bag([(8, 8)])
+    assert ran.rows_read <= 2 * PAGE_ROWS
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("entity", ["if(id % 3 = 0, 7, id % 500)", "7L"], ids=["a third", "all"])
+def test_batches_get_the_timestamped_visits_of_a_catch_all_entity(spark, entity):
+    rows = spark.range(6000).selectExpr(f"{entity} AS k", "timestamp_seconds(id) AS at", "id AS v")
+    source = VisitSource("last", Events(rows, "k", "at", "v"), TimeWindow("before", ref_date="ref"))
+    batch = spark.range(12).selectExpr("id % 4 + 5 AS k", "id * 600 AS second")
+    run = Enrichment(source, separator="_").for_batches()
+    found = run.apply(batch.withColumn("ref", F.timestamp_seconds("second"))).collect()
+    events = rows.select("k", "v").collect()
+    assert len(found) == 12
+    for row in found:
+        earlier = (value for key, value in events if key == row.k and value < row.second)
+        assert row.last_avg_v == max(earlier, default=None)
+
+
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("tables", [2, FEW_TABLES + 1])
 @pytest.mark.parametrize("hot_key", ["string(id % 4100)", "'7'", "NULL"], ids=["none", "7", "null"])
