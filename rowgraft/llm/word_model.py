@@ -5,7 +5,6 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +12,9 @@ from rowgraft.io.scratch import materialize
 from rowgraft.llm.arrays import bounds_of, owners, sums, to_lists
 from rowgraft.llm.subwords import Corpus, Measure
 from rowgraft.llm.tasks import Batches, Columns, map_batches, slices
+from rowgraft.llm.word_table import LONGEST_WORD_BYTES, WordTable
 
 MOST_COMMON_WORDS = 1 << 21
-_LONGEST_COMMON_BYTES = 16
 
 
 def word_scores(corpus: Corpus, *more: Measure, most_common: int = MOST_COMMON_WORDS) -> DataFrame:
@@ -31,19 +30,16 @@ def word_scores(corpus: Corpus, *more: Measure, most_common: int = MOST_COMMON_W
     counts = materialize(_count_words(corpus))
     words, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     ends = corpus.training_rows.count()
-    is_common = (F.col("count") > words // most_common) & (
-        F.length("word") <= _LONGEST_COMMON_BYTES
-    )
+    is_common = (F.col("count") > words // most_common) & (F.length("word") <= LONGEST_WORD_BYTES)
     table = counts.where(is_common).toArrow()
-    looked_up = table["word"], np.append(np.log10(table["count"].to_numpy() + 1), 0)
+    looked_up = WordTable(table["word"].combine_chunks(), np.log10(table["count"].to_numpy() + 1))
     common = corpus.rows.sparkSession.sparkContext.broadcast(looked_up)
 
     def score_common(packed: pa.Array) -> Columns:
         found, bounds = vocabulary.words(packed)
-        known, word_logs = common.value
-        places = pc.index_in(found, known.cast(found.type)).fill_null(len(known)).to_numpy()
-        logs = np.bincount(owners(bounds), word_logs.take(places), len(packed)) + log10(ends + 1)
-        is_rare = places == len(known)
+        word_logs = common.value.values_of(found)
+        logs = np.bincount(owners(bounds), word_logs, len(packed)) + log10(ends + 1)
+        is_rare = word_logs == 0
         lengths, rare = np.diff(bounds), sums(is_rare, bounds)
         rare_words = to_lists(found.filter(is_rare), bounds_of(rare))
         return [lengths + 1, lengths - rare + (ends > 0), logs, rare_words]
