@@ -6,20 +6,20 @@ learned from and scored on ordinary cores. For the same reason, sums along short
 repetition along these are written as products with ones, at which numpy is several times faster.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from math import e, gcd, log2, prod
 from typing import NamedTuple, Self
 
 import numpy as np
+from numpy.lib.introspect import opt_func_info
 
 from rowgraft.errors import ConfigurationError
 from rowgraft.llm.arrays import bounds_of, owners
 
 # Exponents are kept within this range, which saves looking for the largest one in each row.
 _EXPONENT_LIMIT = 30.0
-# Powers of two are cheaper than those of e, and the factor can be folded into small matrices.
-_TO_BASE_TWO = log2(e)
 # Thin matrices are multiplied about twice as fast in stacks of this many rows as in one piece.
 _STACK_ROWS = 384
 # Decay rates of Adam's two running averages (Kingma and Ba, 2015).
@@ -89,6 +89,31 @@ class Windows(NamedTuple):
             yield np.minimum(places, self.end[chosen] - 1), is_scored
 
 
+class Kernels(NamedTuple):
+    """A ``power`` function, the factor that turns exponents of e into its own, and a ``tanh``."""
+
+    power: np.ufunc
+    to_base: float
+    tanh: Callable[..., np.ndarray]
+
+
+def _tanh_by_exp(values: np.ndarray, out: np.ndarray) -> np.ndarray:
+    np.add(values, values, out=out)
+    np.exp(out.clip(-_EXPONENT_LIMIT, _EXPONENT_LIMIT, out=out), out=out)
+    out += 1
+    return np.subtract(1, np.divide(2, out, out=out), out=out)
+
+
+BASE_TWO, BASE_E = Kernels(np.exp2, log2(e), np.tanh), Kernels(np.exp, 1.0, _tanh_by_exp)
+
+
+@cache
+def fastest_kernels() -> Kernels:
+    """Powers of two are the cheaper only where numpy vectorizes them, which takes AVX-512."""
+    loops = opt_func_info("^exp2$", "float32").get("exp2", {}).values()
+    return BASE_TWO if any("baseline" not in loop["current"] for loop in loops) else BASE_E
+
+
 class _Activations(NamedTuple):
     """``attention`` is not yet divided by its ``masses``, nor ``factors`` by their ``totals``."""
 
@@ -109,6 +134,7 @@ class Network:
     def __init__(self, architecture: Architecture, shares: np.ndarray, parameters: np.ndarray):
         self.architecture = architecture
         self.parameters = parameters
+        self.kernels = fastest_kernels()
         self._shares = shares.astype(parameters.dtype)
         self._weights = self._named(parameters)
         steps = np.arange(architecture.context)
@@ -172,7 +198,7 @@ class Network:
         found["key"][:] = at_pairing.T @ weights["query"]
 
         at_vectors = at_scores.mT @ state.queries
-        at_vectors *= 1 / _TO_BASE_TWO
+        at_vectors *= 1 / self.kernels.to_base
         at_vectors += state.attention.mT @ at_sums
         at_vectors += _times(at_hidden, weights["residual"].T)
         at_vectors += _times(at_queries, self._pairing().T)
@@ -188,12 +214,12 @@ class Network:
 
     def _forward(self, inputs: np.ndarray, skipped: int = 0) -> _Activations:
         """The first ``skipped`` places of each window are attended to, but predict nothing."""
-        weights = self._weights
+        weights, (power, to_base, tanh) = self._weights, self.kernels
         vectors = weights["embedding"].take(inputs, axis=0)
         asking, transposed = np.ascontiguousarray(vectors[:, skipped:]), vectors.mT.copy()
-        queries = _times(asking, self._pairing() * _TO_BASE_TWO)
+        queries = _times(asking, self._pairing() * to_base)
         attention = queries @ transposed
-        np.exp2(attention.clip(-_EXPONENT_LIMIT, _EXPONENT_LIMIT, out=attention), out=attention)
+        power(attention.clip(-_EXPONENT_LIMIT, _EXPONENT_LIMIT, out=attention), out=attention)
         by_distance = np.exp(weights["distance"]).take(self._distances) * self._is_visible
         attention *= by_distance[skipped:]
         attended, masses = attention @ vectors, _times(attention, self._ones)
@@ -201,8 +227,8 @@ class Network:
 
         hidden = _times(attended, weights["value"])
         hidden += _times(asking, weights["residual"])
-        factors = _times(np.tanh(hidden, out=hidden), weights["output"] * _TO_BASE_TWO)
-        totals = np.exp2(factors, out=factors).reshape(-1, len(self._shares)) @ self._shares
+        factors = _times(tanh(hidden, out=hidden), weights["output"] * to_base)
+        totals = power(factors, out=factors).reshape(-1, len(self._shares)) @ self._shares
         return _Activations(
             vectors, transposed, queries, attention, masses, attended, hidden, factors, totals
         )

@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowgraft.llm.arrays import bounds_of, id_lists
-from rowgraft.llm.attention import Architecture, Network, Windows
+from rowgraft.llm.attention import BASE_E, BASE_TWO, Architecture, Network, Windows
 from rowgraft.llm.lm_scoring import LanguageModel, score_documents, train_model
 from rowgraft.llm.queries import document_likelihoods
 from rowgraft.llm.subwords import Vocabulary, encode_corpus
 from rowgraft.llm.word_model import word_scores
+from rowgraft.llm.word_table import WordTable
 from tests.comparing import session_settings
 from tests.llm.corpora import ODD_TEXTS, by_key, folded_words, prose, sample_rows
 
@@ -33,11 +34,13 @@ def add_one_scores(training: list, texts: list) -> list[tuple]:
     ]
 
 
-@pytest.fixture
-def network() -> Network:
+@pytest.fixture(params=[BASE_TWO, BASE_E], ids=["base two", "base e"])
+def network(request: pytest.FixtureRequest) -> Network:
     shares = np.array([0.1, 0.2, 0.3, 0.15, 0.25])
     count = len(Network.untrained(TINY, shares, 0).parameters)
-    return Network(TINY, shares, np.random.default_rng(1).normal(0, 0.7, count))
+    made = Network(TINY, shares, np.random.default_rng(1).normal(0, 0.7, count))
+    made.kernels = request.param
+    return made
 
 
 def test_the_gradient_equals_the_numerical_one(network):
@@ -158,6 +161,18 @@ def test_words_that_are_joined_count_like_those_that_are_broadcast(documents):
     np.testing.assert_allclose(got, add_one_scores(texts[:25], texts), rtol=1e-10)
 
 
+@pytest.mark.parametrize("size", [0, 1, 3000])
+def test_the_word_table_equals_a_dictionary(size):
+    chance, vocabulary = random.Random(6), Vocabulary(np.zeros(65_535, bool))
+    ids = [0, 255, 65_280, 65_534]
+    words = [tuple(chance.choices(ids, k=chance.randint(1, 8))) for _ in range(6000)]
+    known = {word: place + 1.0 for place, word in enumerate(words[:size])}
+    table = WordTable(vocabulary.pack(id_lists([*known])), np.array([*known.values()]))
+    for asked in ([], [*words, *((*word, 0) for word in words)]):
+        found = table.values_of(vocabulary.pack(id_lists(asked)))
+        assert found.tolist() == [known.get(word, 0) for word in asked]
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(documents):
     (row,) = score_documents(documents([(1, "a b")]), F.lit(True)).collect()
     assert [row[name] for name in BASE_COLUMNS] == [3, 0, 0, 0]
