@@ -2,8 +2,12 @@
 
 import random
 from collections import Counter
+from itertools import pairwise, product
+from math import log, log2
+from statistics import fmean, pstdev
 
 import numpy as np
+import pytest
 
 from rowgraft.llm.decision_lists import Condition, DecisionList, Rule, learn_decision_list
 from rowgraft.llm.quality_rules import Limits, apply_quality_rules, learn_quality_rules
@@ -42,6 +46,59 @@ def test_counts_equal_plain_counting(documents):
     )
 
 
+def best_gap(examples: list[dict]) -> tuple[float, str, bool, float, float]:
+    """The FOIL gain, statistic, direction and ends of the best of all gaps, tried one by one."""
+    before, tried = log2(fmean(own["bad"] for own in examples)), []
+    for name, above in product("abc", (True, False)):
+        values = [own[name] for own in examples]
+        spread = pstdev(values)
+        for low, high in pairwise(sorted(set(values))):
+            inside = [own["bad"] for own in examples if (own[name] > low) == above]
+            if any(inside):
+                gain = sum(inside) * (log2(fmean(inside)) - before)
+                tried.append((gain, (high - low) / spread, name, above, low, high))
+    gain, _, *gap = max(tried)
+    return gain, *gap
+
+
+def next_rule(remaining: list[dict]) -> list[tuple]:
+    """The gaps of the rule that plain loops grow and prune, or none if it does not beat chance."""
+
+    def within(gaps: list[tuple], prunes: bool) -> list[dict]:
+        chosen = (own for own in remaining if own["prunes"] == prunes)
+        return [own for own in chosen if all((own[at] > low) == up for at, up, low, _ in gaps)]
+
+    gaps = []
+    while len(gaps) < 4 and len({own["bad"] for own in within(gaps, False)}) == 2:
+        gain, *gap = best_gap(within(gaps, False))
+        if gain <= 0:
+            break
+        gaps.append(gap)
+    starts = [gaps[: end + 1] for end in range(len(gaps))]
+    worths = [sum(2 * own["bad"] - 1 for own in within(one, True)) - 2 * len(one) for one in starts]
+    kept = starts[worths.index(max(worths))] if gaps else []
+    outcomes = [own["bad"] for own in within(kept, True)]
+    usual, rate = fmean(own["bad"] for own in remaining), fmean(outcomes or [0])
+    ratio = sum(log(rate / usual if bad else (1 - rate) / (1 - usual)) for bad in outcomes)
+    return kept if rate > max(usual, 0.5) and 2 * ratio >= 10.83 else []
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_the_learner_equals_trying_every_threshold_in_plain_loops(seed):
+    chance = np.random.default_rng(seed)
+    values = dict(zip("abc", chance.integers(0, 12, (3, 1500)).astype(float), strict=True))
+    bad = (values["a"] > 6) & (values["b"] < 3 + seed) | (values["c"] > 10) | (values["a"] < 1)
+    bad ^= chance.random(1500) < 0.02 * seed
+    columns = {**values, "bad": bad, "prunes": np.arange(1500) % 3 == 2}
+    remaining = [{name: own[row].item() for name, own in columns.items()} for row in range(1500)]
+    rules = learn_decision_list(values, bad).rules
+    for rule in rules:
+        for part, (*test, low, high) in zip(rule.conditions, next_rule(remaining), strict=True):
+            assert [part.statistic, part.above] == test and low <= part.threshold < high
+        remaining = [own for own in remaining if not rule.covers(own)]
+    assert len(rules) >= 2 and next_rule(remaining) == []
+
+
 def test_covering_finds_conjunctions_and_ignores_wrong_labels():
     chance = np.random.default_rng(2)
 
