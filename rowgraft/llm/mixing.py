@@ -7,7 +7,7 @@ shuffled by itself. Every choice comes from hashes and seeds, so reruns agree ho
 partitioned. No task sees a whole source: its line is summed up in many stretches.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from math import ceil
@@ -19,15 +19,12 @@ from pyspark.sql import functions as F
 from rowgraft.errors import ConfigurationError
 from rowgraft.functions.names import Names, as_names, column
 from rowgraft.io.scratch import materialize
-from rowgraft.io.tables import literal_table
+from rowgraft.llm.source_plans import Demand, SourcePlan, Weights
 from rowgraft.llm.splitting_tree import SplittingTree
 from rowgraft.llm.tasks import ship_library
 from rowgraft.session import shuffle_partitions
 
-Source = str | None
-Weights = Mapping[Source, float]
-
-MOST_SOURCES = 100_000
+MOST_URNS = 100_000
 ADDED_COLUMNS = ("epoch", "shard", "position")
 
 
@@ -45,7 +42,7 @@ class Mixture:
 def mix_sources(
     documents: DataFrame,
     size: Column,
-    weights: Weights | Callable[[list[Source]], Weights],
+    weights: Weights | Column,
     *,
     total: float = 1.0,
     max_epochs: int = 1,
@@ -53,66 +50,44 @@ def mix_sources(
     key: Names = "doc_id",
     block_size: int = 4096,
     shard_size: int = 1 << 20,
-    most_sources: int = MOST_SOURCES,
+    most_urns: int = MOST_URNS,
     seed: int = 0,
 ) -> Mixture:
     """Draw ``total`` times the summed ``size`` of the documents, by the weights of their sources.
 
-    ``weights`` may be a function of the sources, which it gets by code point with null last. A
-    source without a weight is left out. None gives more than ``max_epochs`` times its size, and
+    ``weights`` go by name, or are an expression over each ``source``, its ``source_size`` and its
+    ``number``, which counts from 0 by code point with null last.
+
+    A source without a weight is left out. None gives more than ``max_epochs`` times its size, and
     what it falls short is shared among the others. Documents stay whole, so a source misses its
     target by at most half of one. Its documents are used equally often, give or take once.
 
     Null is a source like any other. A document whose size is null or not positive is left out. Each
     row is drawn on its own, whatever its key; but only rows that differ in key or size are sure to
-    be drawn alike in every run. Other columns are kept, unless they bear the name of a new one.
-    An empty table gives no rows. The plan has a row for each source and is broadcast, so more than
-    ``most_sources`` of them are an error.
+    be drawn alike in every run. Other columns are kept, unless they bear the name of a new one. An
+    empty table gives no rows. There may be any number of sources: up to ``most_urns`` of them are
+    broadcast, and more are joined.
     """
-    if total < 0 or min(max_epochs, block_size, shard_size) < 1:
+    if total < 0 or min(max_epochs, block_size, shard_size, most_urns) < 1:
         raise ConfigurationError("The total cannot be negative, nor epochs and sizes below 1")
-    spark = documents.sparkSession
     rows = _in_stretches(documents, size, source, as_names(key), seed)
     stretches = materialize(rows.groupBy("source", "stretch").agg(F.sum("size").alias("length")))
-    sizes = _source_sizes(stretches, most_sources)
-    chosen = weights(list(sizes)) if callable(weights) else weights
-    targets = capped_targets(sizes, chosen, Fraction(str(total)) * sum(sizes.values()), max_epochs)
-
-    quotas = [ceil(targets[name] / block_size) for name in sizes]
-    shards = max(min(ceil(sum(targets.values()) / shard_size), sum(quotas)), 1)
-    plan = literal_table(
-        spark,
-        [
-            ({"name": name}, number, sizes[name], float(targets[name]), ceil(2 * targets[name]))
-            for number, name in enumerate(sizes)
-        ],
-        "source struct<name: string>, number int, source_size long, target double, half_steps long",
-    )
+    sizes = stretches.groupBy("source").agg(F.sum("length").alias("source_size"))
+    plan = Demand(weights, Fraction(str(total)), max_epochs, block_size).plan(sizes, most_urns)
+
+    shards = max(min(ceil(plan.taken / shard_size), sum(plan.quotas)), 1)
     uses = _uses(rows, stretches, plan, max_epochs)
-    block = F.call_function("div", F.col("middle"), F.lit(2 * block_size))
-    dealt = uses.withColumn("shard", _shard(uses, SplittingTree.of(quotas, shards, seed), block))
+    tree = SplittingTree.of(plan.quotas, shards, seed)
+    block = F.expr(f"first_block + middle DIV {2 * block_size}")
+    dealt = uses.withColumn("shard", _shard(uses, tree, block))
     order = F.xxhash64("draw", "middle"), "number", "middle"
     position = F.row_number().over(Window.partitionBy("shard").orderBy(*order)) - 1
     return Mixture(
         dealt.select("row.*", "epoch", "shard", position.alias("position")),
-        plan.select(F.col("source.name").alias("source"), "source_size", "target"),
+        plan.sources.select(F.col("source.name").alias("source"), "source_size", "target"),
     )
 
 
-def capped_targets(
-    sizes: Mapping[Source, int], weights: Weights, total: Fraction, max_epochs: int
-) -> dict[Source, Fraction]:
-    """Share a total by weight, sharing anew what would take a source beyond ``max_epochs``."""
-    if not all(0 <= weight < float("inf") for weight in weights.values()):
-        raise ConfigurationError("Weights must be finite and not negative")
-    shares = {name: Fraction(weights[name]) for name in sizes if weights.get(name)}
-    targets, open_shares = dict.fromkeys(sizes, Fraction(0)), sum(shares.values())
-    for name in sorted(shares, key=lambda name: sizes[name] / shares[name]):
-        targets[name] = min(total * shares[name] / open_shares, Fraction(max_epochs * sizes[name]))
-        total, open_shares = total - targets[name], open_shares - shares[name]
-    return targets
-
-
 def _in_stretches(
     documents: DataFrame, size: Column, source: str, keys: Sequence[str], seed: int
 ) -> DataFrame:
@@ -127,24 +102,21 @@ def _in_stretches(
     ).withColumn("stretch", F.shiftright("draw", 64 - stretch_bits))
 
 
-def _source_sizes(stretches: DataFrame, most: int) -> dict[Source, int]:
-    found = stretches.groupBy("source.name").agg(F.sum("length")).take(most + 1)
-    if len(found) > most:
-        raise ConfigurationError(f"There are over {most} sources; group them or raise most_sources")
-    return dict(sorted(found, key=lambda pair: (pair[0] is None, pair[0])))
-
-
-def _uses(rows: DataFrame, stretches: DataFrame, plan: DataFrame, max_epochs: int) -> DataFrame:
+def _uses(rows: DataFrame, stretches: DataFrame, plan: SourcePlan, max_epochs: int) -> DataFrame:
     """The uses whose ``middle``, counted in half steps along the source, lies before its target."""
     before = F.sum("length").over(Window.partitionBy("source").orderBy("stretch")) - F.col("length")
     starts = stretches.select("source", "stretch", before.alias("start"))
     so_far = Window.partitionBy("source", "stretch").orderBy("draw", "size")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if not plan.may_broadcast:
+        # Joined by source alone, the documents of a hot source would all meet in one task.
+        starts = starts.join(plan.sources, "source")
+    placed = rows.join(starts, ["source", "stretch"])
+    placed = placed.withColumn("end", F.col("start") + F.sum("size").over(so_far))
+    if plan.may_broadcast:
+        placed = placed.join(F.broadcast(plan.sources), "source")
     return (
-        rows.join(starts, ["source", "stretch"])
-        .withColumn("end", F.col("start") + F.sum("size").over(so_far))
-        .join(F.broadcast(plan), "source")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
+        placed.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("middle", F.expr("2 * (epoch * source_size + end) - size"))
         .where("size > 0 AND middle < half_steps")
     )
@@ -154,7 +126,7 @@ def _shard(uses: DataFrame, tree: SplittingTree, block: Column) -> Column:
     ship_library(uses.sparkSession)
 
     @F.pandas_udf("long")
-    def shard_of(sources: pd.Series, blocks: pd.Series) -> pd.Series:
-        return pd.Series(tree.shards_of(sources.to_numpy(), blocks.to_numpy()))
+    def shard_of(urns: pd.Series, blocks: pd.Series) -> pd.Series:
+        return pd.Series(tree.shards_of(urns.to_numpy(), blocks.to_numpy()))
 
-    return shard_of("number", block)
+    return shard_of("urn", block)

@@ -5,8 +5,6 @@ The folder holds the Parquet tables ``documents``, ``labels``, ``pages``, ``embe
 every row in a form that is small and easy to compare between runs.
 """
 
-from itertools import cycle
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +25,7 @@ from rowgraft.llm.sentence_pieces import encode_texts
 from rowgraft.llm.texts import whole_text, word_count
 from rowgraft.llm.token_files import write_token_files
 from rowgraft.llm.whitening import identity_error, usable_rows, whiten
+from rowgraft.operators.joins import lookup_join
 
 # One document in seven is held out of training, by a checksum of its id.
 FOLDS, HELD_OUT_FOLD = 7, 2
@@ -87,13 +86,9 @@ def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def standard_mixture(documents: DataFrame, size: Column) -> Mixture:
     """Half as much again as the documents hold, using none of them more than twice."""
-    return mix_sources(
-        documents,
-        size,
-        lambda sources: dict(zip(sources, cycle(SOURCE_WEIGHTS))),
-        total=MIXTURE_TOTAL,
-        max_epochs=MIXTURE_EPOCHS,
-    )
+    turn = (F.col("number") % len(SOURCE_WEIGHTS)).cast("int")
+    weights = F.get(F.lit([*SOURCE_WEIGHTS]), turn)
+    return mix_sources(documents, size, weights, total=MIXTURE_TOTAL, max_epochs=MIXTURE_EPOCHS)
 
 
 def mixture_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -111,11 +106,12 @@ def mixture_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         .groupBy(*sizes.columns)
         .agg(F.sort_array(F.collect_list("shard")).alias("shards"))
     )
-    sources = mixture.sources.withColumnRenamed("source", "name")
+    # Inside a struct, null joins with null.
+    name = F.struct("source").alias("name")
+    sources = mixture.sources.select(name, "source_size", "target")
+    report = lookup_join(uses.select("*", name), sources, "name", requests=sizes.select(name))
     taken = (F.col("size") * F.size("shards")).alias("taken")
-    return uses.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).select(
-        "doc_id", "size", "source_size", "target", taken, "source", "shards"
-    )
+    return report.select("doc_id", "size", "source_size", "target", taken, "source", "shards")
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowgraft.errors import ConfigurationError
-from rowgraft.llm.mixing import capped_targets, mix_sources
+from rowgraft.llm.mixing import MOST_URNS, mix_sources
 from rowgraft.llm.queries import mixture_report
+from rowgraft.llm.source_plans import capped_targets
 from rowgraft.llm.splitting_tree import SplittingTree, draw_from_urn
 from tests.comparing import bag, session_settings
 from tests.llm.corpora import by_key, sample_rows, words_of
@@ -113,6 +114,45 @@ def test_a_mixture_meets_its_targets_and_does_not_depend_on_partitions(spark, cl
         assert sum(lengths) == pytest.approx(taken.total() / len(shards), rel=0.1)
 
 
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize(("total", "by_name"), [(1.5, False), (0.3, True), (3, False)])
+def test_sources_that_share_urns_give_the_same_documents(cluttered, total, by_name):
+    chance = random.Random(4)
+    names = [None, "", "Z", "\uffee", "\U0001f600", *(f"site {number}" for number in range(40))]
+    rows = [(key, chance.choice(names) if key % 3 else "hot", key % 31) for key in range(3000)]
+    weights = dict(zip(names, cycle([0.5, 0, 3]))) if by_name else F.col("number") % 7
+
+    def mixed(urns: int) -> tuple[dict, list]:
+        options = {"max_epochs": 2, "block_size": 20, "shard_size": 4000, "most_urns": urns}
+        given = cluttered(SCHEMA, rows)
+        mixture = mix_sources(given, F.col("words"), weights, total=total, **options)
+        uses = mixture.rows.select("doc_id", "epoch", "words", "shard").collect()
+        return {row[:2]: row.target for row in mixture.sources.collect()}, uses
+
+    (expected_sources, expected), (sources, uses) = mixed(MOST_URNS), mixed(4)
+    assert sources == pytest.approx(expected_sources, rel=1e-14)
+    assert bag([row[:2] for row in uses]) == bag([row[:2] for row in expected])
+    loads = np.bincount([row.shard for row in uses], [row.words for row in uses])
+    assert len(loads) == len({row.shard for row in expected})
+    assert loads == pytest.approx(loads.mean(), rel=0.15)
+
+
+def test_the_job_takes_more_sources_than_it_may_broadcast(spark, tmp_path):
+    count = 2 * MOST_URNS
+    columns = "id AS doc_id", "if(id % 3 = 0, NULL, string(id)) AS source", "'one two' AS text"
+    spark.range(count).selectExpr(*columns).write.parquet(str(tmp_path / "documents.parquet"))
+    report = mixture_report(spark, str(tmp_path)).toArrow().to_pydict()
+    sizes = dict.fromkeys(sorted(str(key) for key in range(count) if key % 3), 2)
+    sizes[None] = 2 * (count - len(sizes))
+    targets = reshared(sizes, dict(zip(sizes, cycle([5, 2, 1]))), 1.5 * 2 * count, 2)
+    assert sorted(report["doc_id"]) == list(range(count))
+    np.testing.assert_allclose(report["target"], [targets[name] for name in report["source"]])
+    taken = Counter()
+    for name, words in zip(report["source"], report["taken"], strict=True):
+        taken[name] += words
+    assert all(abs(taken[name] - target) <= 1 for name, target in targets.items())
+
+
 def test_repeated_rows_null_keys_a_huge_document_and_no_rows(cluttered):
     rows = [(1, "a", 5), (1, "a", 5), (None, "a", 5), (2, "a", 10**13)]
     for given in (rows, []):
