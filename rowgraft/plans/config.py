@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rowgraft.errors import ConfigurationError
 from rowgraft.functions import aggregates as agg
 from rowgraft.functions.names import Names
+from rowgraft.functions.order_statistics import commonest, median, quantile, trimmed_mean
 from rowgraft.io.batches import AppendTable
 from rowgraft.io.csv_files import read_csv
 from rowgraft.io.databases import Database, DatabaseTable
@@ -54,6 +55,7 @@ AGGREGATES = {
         agg.distinct_count,
     )
 }
+ORDER_STATISTICS = {own.__name__: own for own in (median, quantile, trimmed_mean, commonest)}
 
 
 def run_configured(spark: SparkSession, config: Settings) -> DataFrame:
@@ -192,10 +194,15 @@ class _Parts:
         return PeriodSource(name, table, _call(TimeWindow, window), made)
 
     def _window_source(
-        self, name: str, events: str, aggregates: Mapping[str, str], **window
+        self, name: str, events: str, aggregates: Mapping[str, str | list], **window
     ) -> Source:
+        made = dict(aggregates)
+        for column, given in aggregates.items():
+            if given and isinstance(given, list):
+                function = _choose(ORDER_STATISTICS, given[0], "order statistic")
+                made[column] = _call(function, {}, *given[1:])
         table = _choose(self._events, events, "event table")
-        return WindowSource(name, table, _call(TimeWindow, window), aggregates)
+        return WindowSource(name, table, _call(TimeWindow, window), made)
 
     def _hierarchy(self, on_conflict: str = "fail") -> Crosswalk:
         return self._areas().hierarchy(on_conflict)

@@ -13,6 +13,14 @@ from pyspark.sql import functions as F
 from rowgraft.functions import aggregates as agg
 from rowgraft.functions.dates import month_start, month_text, shift_days
 from rowgraft.functions.names import column
+from rowgraft.functions.numbers import parse_number
+from rowgraft.functions.order_statistics import (
+    OrderStatistic,
+    commonest,
+    median,
+    quantile,
+    trimmed_mean,
+)
 from rowgraft.loaders.police import STREET
 from rowgraft.operators.time_window import TimeWindow
 from rowgraft.plans.config import run_configured
@@ -31,14 +39,15 @@ DELAY_DAYS = 30
 LANDMARK_DELAYS = (-365, -30.7, 0, 30.7, 365)
 HIGH_SYSTOLIC = 140
 EXPOSURE_MONTHS = 12
+TRIMMED_SHARE = 0.1
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 COUNTED_COLUMNS = {"distinct_systolic": "systolic", "distinct_sites": "site_code"}
 
 _TREND = "regr_slope(systolic, unix_date(measured_on))"
 EXACT_STATISTICS = {
     "readings": "count(*)",
-    "median_systolic": "median(systolic)",
-    "commonest_systolic": "mode(systolic, true)",
+    "median_systolic": median("systolic"),
+    "commonest_systolic": commonest("systolic"),
     "slope": f"""CASE WHEN min(measured_on) = max(measured_on) THEN NULL
                       WHEN abs({_TREND}) < 1e-9 THEN 0 ELSE {_TREND} END""",
 }
@@ -216,7 +225,7 @@ def timed_period_quantiles(
 def timed_exact_statistics(
     spark: SparkSession,
     sf_dir: str,
-    aggregates: Mapping[str, Column | str] = EXACT_STATISTICS,
+    aggregates: Mapping[str, Column | str | OrderStatistic] = EXACT_STATISTICS,
     windows: Sequence[TimeWindow] = EVERY_MODE,
 ) -> DataFrame:
     """Give each record a row per time mode: the exact median, commonest value and trend.
@@ -233,6 +242,26 @@ def timed_exact_statistics(
     return _row_per_mode(data.table("cohort"), sources)
 
 
+def timed_robust_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sum up the readings in each record's period by figures that typing errors hardly move.
+
+    A stray 0 or 999 drags a mean far off. So the systolic mean leaves out a tenth of the values at
+    either end, and the weights that are plain numbers are given by their exact quartiles.
+    ``usual_site`` is where the person was measured most often. No task gathers a period, not even
+    one of the catch-all identifier.
+    """
+    data = Extract(spark, sf_dir)
+    aggregates = {
+        "readings": "count(*)",
+        "usual_site": commonest("site_code"),
+        "trimmed_systolic": trimmed_mean("systolic", TRIMMED_SHARE),
+        **{f"weight_{name}": quantile("weight_kg", share) for name, share in QUARTILES.items()},
+    }
+    typed = data.table("measurements").withColumn("weight_kg", parse_number(F.col("weight_kg")))
+    readings = Events(typed, "identifier", "measured_on")
+    return _attached(data, WindowSource("period", readings, OWN_PERIOD, aggregates))
+
+
 def readings_by_arrival(data: Extract, records: DataFrame) -> DataFrame:
     """Give records whose anchors are timestamps a row per anchored mode, with what arrived in it.
 

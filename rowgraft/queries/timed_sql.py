@@ -1,6 +1,6 @@
 """What the timed jobs return, in DuckDB SQL that simply joins every record to its events."""
 
-from rowgraft.queries.common_sql import BASELINES, PLACED_COHORT, VALID_MONTH, visits
+from rowgraft.queries.common_sql import BASELINES, PLACED_COHORT, VALID_MONTH, WEIGHT, visits
 
 _VISIT = "condition_date, amt_measures, avg_systolic"
 
@@ -89,6 +89,23 @@ EXACT_STATISTICS_BY_MODE = " UNION ALL ".join(
     for mode, condition in _QUALIFIES.items()
 )
 
+ROBUST_SUMMARY_OF_PERIOD = f"""
+    WITH paired AS (
+        SELECT record_id, m.site_code, systolic, {WEIGHT} AS weight,
+               count(m.site_code) OVER (PARTITION BY record_id, m.site_code) AS at_site,
+               row_number() OVER (PARTITION BY record_id ORDER BY systolic NULLS LAST) AS place,
+               count(systolic) OVER (PARTITION BY record_id) AS known
+        FROM cohort r
+        JOIN measurements m ON m.identifier = r.identifier AND {_QUALIFIES["between"]}),
+    summed AS (
+        SELECT record_id, count(*) AS readings,
+               first(site_code ORDER BY at_site DESC, site_code) AS usual_site,
+               avg(systolic) FILTER (place > cut AND place <= known - cut) AS trimmed_systolic,
+               quantile_cont(weight, 0.25) AS weight_p25, quantile_cont(weight, 0.5) AS weight_p50,
+               quantile_cont(weight, 0.75) AS weight_p75
+        FROM (SELECT *, known // 10 AS cut FROM paired) GROUP BY record_id)
+    SELECT record_id, summed.* EXCLUDE (record_id) FROM cohort LEFT JOIN summed USING (record_id)"""
+
 CRIME_BEFORE_INDEX_MONTH = f"""
     WITH placed AS {PLACED_COHORT},
     exposure AS (

@@ -21,7 +21,9 @@ from rowgraft.functions.names import (
     column,
     require_columns,
 )
+from rowgraft.functions.order_statistics import OrderStatistic
 from rowgraft.io.scratch import materialize_for_session
+from rowgraft.operators.group_ranks import VALUES_PER_TASK, summarize
 from rowgraft.operators.instants import attach_exact_periods, scaled_parts
 from rowgraft.operators.interval_join import Tile, interval_join
 from rowgraft.operators.kept_rows import KeptRows
@@ -211,11 +213,16 @@ class WindowSource(_TimedSource):
     Each different window is paired with its events, in tasks bounded by ``tile``. The work follows
     the number of these pairs, so prefer a :class:`PeriodSource` for aggregates that can be merged.
     Sources that are given the very same mapping of aggregates share one join.
+
+    Spark finishes an aggregate such as ``median`` in one task for each window. Those of
+    :mod:`rowgraft.functions.order_statistics` are exact too, but spread a window that has more
+    different values than ``values_per_task``.
     """
 
-    aggregates: Mapping[str, Column | str]
+    aggregates: Mapping[str, Column | str | OrderStatistic]
     _: KW_ONLY
     tile: Tile = Tile()
+    values_per_task: int = VALUES_PER_TASK
 
     def __post_init__(self):
         if self.events.received:
@@ -227,19 +234,22 @@ class WindowSource(_TimedSource):
         readable = self.events.table.withColumn(ANCHOR, anchor_values(TimeWindow(), "date"))
         self._columns, used = {}, set()
         for name, given in self.aggregates.items():
-            if not isinstance(given, Column | str):
+            if not isinstance(given, Column | str | OrderStatistic):
                 raise ConfigurationError(f"The aggregate {name!r} is neither a column nor SQL")
             try:
-                self._columns[name] = F.expr(given) if isinstance(given, str) else given
-                used.update(map(str.lower, aggregated_columns(readable, self._columns[name])))
+                own = self._columns[name] = F.expr(given) if isinstance(given, str) else given
+                tried = own.stand_in() if isinstance(own, OrderStatistic) else own
+                used.update(map(str.lower, aggregated_columns(readable, tried)))
             except AnalysisException as refusal:
                 reason = refusal.getMessage()
                 raise ConfigurationError(f"The aggregate {name!r} is unusable: {reason}") from None
         self._used = [name for name in self.events.table.columns if name.lower() in used]
+        ranked = (own.of for own in self._columns.values() if isinstance(own, OrderStatistic))
+        require_columns(self.events.table, ranked, "The event table")
 
     @property
     def family(self) -> Hashable:
-        return WindowSource, self.events, id(self.aggregates), self.tile
+        return WindowSource, self.events, id(self.aggregates), self.tile, self.values_per_task
 
     @classmethod
     def _attach(
@@ -250,9 +260,8 @@ class WindowSource(_TimedSource):
         windows = DistinctWindows(requests, events.entity, by_slot, kind)
         rows = events.dated_rows(shared._used, kind, requests)
         pairs = interval_join(windows.sides, rows, events.entity, shared.tile)
-        answer = F.struct(*(value.alias(name) for name, value in shared._columns.items()))
-        by_window = pairs.withColumn(ANCHOR, F.col(WINDOW)[ANCHOR]).groupBy(windows.keys)
-        answered = by_window.agg(answer.alias(ANSWER))
+        anchored, keys = pairs.withColumn(ANCHOR, F.col(WINDOW)[ANCHOR]), [*events.entity, WINDOW]
+        answered = summarize(anchored, keys, shared._columns, ANSWER, shared.values_per_task)
         return windows.attach(dataset, answered, dict.fromkeys(sources, F.col(ANSWER)))
 
 

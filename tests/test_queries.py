@@ -59,6 +59,7 @@ SQL_BY_JOB = {
     timed.timed_custom_aggregate: timed_sql.READINGS_IN_PERIOD,
     timed.timed_aggregate_by_mode: timed_sql.READINGS_BY_MODE,
     timed.timed_exact_statistics: timed_sql.EXACT_STATISTICS_BY_MODE,
+    timed.timed_robust_summary: timed_sql.ROBUST_SUMMARY_OF_PERIOD,
     timed.timed_known_at_anchor: timed_sql.BASELINE_AS_KNOWN,
     timed.timed_last_arrival: timed_sql.LAST_ARRIVAL,
     timed.timed_from_sql_source: timed_sql.FIRST_RAISED_PRESSURE,
@@ -107,6 +108,7 @@ JOBS_WITH_LARGE_JOINS = [
     timed.timed_known_at_anchor,
     timed.timed_area_crime_exposure,
     timed.timed_exact_statistics,
+    timed.timed_robust_summary,
     timed.timed_from_sql_source,
     reports.source_coverage_report,
     crime.repeated_crime_id_report,
