@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, StructField, StructType
 
+from rowgraft.errors import InputError
 from rowgraft.functions.keys import has_key
 from rowgraft.functions.names import (
     Names,
@@ -114,10 +115,13 @@ class KeyedRows:
 
 
 class KeyedTable(KeyedRows):
-    """One table in a folder, with its :class:`Layout` saved beside its files."""
+    """One table in a folder, with its :class:`Layout` and the number of its files saved there."""
 
-    def __init__(self, folder: Location, schema: StructType, layout: Layout):
+    def __init__(
+        self, folder: Location, schema: StructType, layout: Layout, written_files: int | None = None
+    ):
         self.folder, self.schema, self.layout = folder, schema, layout
+        self._written_files = written_files
         super().__init__([self], lambda read: read(self))
 
     @classmethod
@@ -127,7 +131,8 @@ class KeyedTable(KeyedRows):
             return None
         saved = json.loads((folder / LAYOUT_FILE).read_text())
         schema, keys = StructType.fromJson(saved.pop("schema")), tuple(saved.pop("keys"))
-        return cls(folder, schema, Layout(keys, **saved))
+        written_files = saved.pop("files", None)
+        return cls(folder, schema, Layout(keys, **saved), written_files)
 
     @classmethod
     def write(
@@ -151,6 +156,7 @@ class KeyedTable(KeyedRows):
         ).first()
         table.layout = Layout(keys, buckets, total or 0, (most or 0) <= 1)
         described = {**table.layout._asdict(), "schema": table.schema.jsonValue()}
+        described["files"] = len(table.files.inputFiles())
         (folder / LAYOUT_FILE).write_text(json.dumps(described))
         (folder / FINISHED_MARKER).write_text("")
         return table
@@ -160,6 +166,28 @@ class KeyedTable(KeyedRows):
         """A copy in the shared folder, for as long as a run remembers it."""
         return cls.write(rows, lasting_folder(rows.sparkSession) / "table", keys)
 
+    def require_intact(self) -> None:
+        """Fail if files have gone or been added, which the listing shows without opening any.
+
+        A lost bucket would leave its keys with nulls, and an added file may repeat a key.
+        """
+        if self._written_files not in (None, present := len(self.files.inputFiles())):
+            raise InputError(
+                f"The table {self.folder} was saved in {self._written_files} files, "
+                f"but now has {present}"
+            )
+
+    def files_for(self, requests: DataFrame) -> DataFrame:
+        """Some rows that include all those requested, for a table with many rows per key.
+
+        They are split over tasks by size and not by bucket, so many tasks read a catch-all key.
+        """
+        if (places := self.locate(requests)) is None:
+            return self.files
+        if None in places.values():
+            return self.files.where(_in_files_of(places))
+        return self.read_places(places)
+
     def in_buckets(self, chosen: Iterable[int] | None = None) -> DataFrame:
         """The rows of all buckets, or of the ``chosen`` ones, in one partition for each bucket."""
         if self.layout.buckets == 1:

@@ -96,10 +96,15 @@ class Store:
         return table.files if isinstance(table, KeyedTable) else table
 
     def open(self, name: str) -> KeyedTable | DataFrame:
-        """A finished table for a source or crosswalk: with its layout, if it has keys."""
+        """A finished table for a source, a crosswalk or events: with its layout, if it has keys.
+
+        Such a table is refused if it has lost or gained files since it was saved.
+        """
         self.require([name])
-        folder = self._folder(name)
-        return KeyedTable.open(folder) or read_folders([folder], self._schemas.get(name))
+        if (table := KeyedTable.open(folder := self._folder(name))) is None:
+            return read_folders([folder], self._schemas.get(name))
+        table.require_intact()
+        return table
 
     def save(
         self, name: str, rows: DataFrame, keys: Names = (), buckets: int | None = None

@@ -17,6 +17,7 @@ from rowgraft.io.csv_files import read_csv
 from rowgraft.io.databases import Database, DatabaseTable
 from rowgraft.io.editions import Editions
 from rowgraft.io.formats import Csv, FileFormat, Parquet
+from rowgraft.io.keyed_tables import KeyedTable
 from rowgraft.io.location import Location
 from rowgraft.io.scratch import materialize_for_session
 from rowgraft.io.store import Store
@@ -155,8 +156,13 @@ class _Parts:
             return StoredAreas(self._store)
         return Extract(self._spark, self._extract)
 
-    def _rows(self, rows: Settings) -> DataFrame:
-        return _rows(self._spark, rows)
+    def _rows(self, rows: Settings) -> DataFrame | KeyedTable:
+        return _call(self._stored_table, rows) if "stored" in rows else _rows(self._spark, rows)
+
+    def _stored_table(self, stored: str) -> DataFrame | KeyedTable:
+        if self._store is None:
+            raise ConfigurationError(f"The table {stored!r} needs a store or editions")
+        return self._store.open(stored)
 
     def _event_table(self, rows: Settings, **settings) -> Events:
         return _call(Events, settings, self._rows(rows))
@@ -165,9 +171,7 @@ class _Parts:
         return _call(TableSource, settings, name, keys, self._rows(rows))
 
     def _stored_source(self, name: str, keys: Names, table: str, **settings) -> Source:
-        if self._store is None:
-            raise ConfigurationError(f"The source {name!r} needs a store or editions")
-        return _call(TableSource, settings, name, keys, self._store.open(table))
+        return _call(TableSource, settings, name, keys, self._stored_table(table))
 
     def _sql_source(
         self, name: str, keys: Names, query: str, tables: Mapping[str, Settings] | None = None

@@ -3,13 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowgraft.functions import aggregates as agg
 from rowgraft.io.location import PathLike
+from rowgraft.io.scratch import materialize
+from rowgraft.io.store import Recipe, Store
 from rowgraft.io.tables import save_output
+from rowgraft.operators.checks import repeated_keys
 from rowgraft.operators.groups import linked_groups
 from rowgraft.operators.joins import distinct_keys, requested_rows
+from rowgraft.operators.time_window import TimeWindow
 from rowgraft.plans.enrichment import Enrichment, derive_keys
 from rowgraft.queries.common import headline_sources, output_folder, total_income
 from rowgraft.sources.extract import Extract, census_table_name
+from rowgraft.sources.timed import Events, PeriodSource
+
+STORED_READINGS = "raw.measurements"
 
 
 def derive_area_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -108,3 +116,28 @@ def identifier_groups(
     groups = linked_groups(links, "identifier", "registry_no")
     crosswalk = groups.withColumnRenamed("group", "group_identifier")
     return save_output(crosswalk, output_folder(spark, output, "groups") / "identifier_groups")
+
+
+def shared_registry_histories(
+    spark: SparkSession, sf_dir: str, output: PathLike | None = None
+) -> DataFrame:
+    """Show side by side the readings of all identifiers that share a registry number.
+
+    A clerk needs these to tell one person who was registered twice from a mistyped number. Such
+    people are few, so their readings are fetched from a store that holds all readings by person.
+    It is made in ``output``, unless an earlier run has left it there.
+    """
+    data = Extract(spark, sf_dir)
+    store = Store(spark, output_folder(spark, output, "histories"), resume=True)
+    store.build({STORED_READINGS: Recipe(lambda: data.table("measurements"), "identifier")})
+    links = distinct_keys(data.table("person_links"), ("registry_no", "identifier"))
+    shared = requested_rows(links, repeated_keys(links, "registry_no"), "registry_no")
+    history = {
+        "readings": agg.count(),
+        "first_on": agg.minimum("measured_on"),
+        "last_on": agg.maximum("measured_on"),
+        "avg_systolic": agg.mean("systolic"),
+    }
+    readings = Events(store.open(STORED_READINGS), "identifier", "measured_on")
+    source = PeriodSource("history", readings, TimeWindow("any"), history, prefix=False)
+    return Enrichment(source, on_missing="ignore").apply(materialize(shared))

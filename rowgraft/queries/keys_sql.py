@@ -62,3 +62,14 @@ IDENTIFIER_GROUPS = """
     SELECT identifier, min(origin) AS group_identifier,
            count(*) OVER (PARTITION BY min(origin)) AS group_size
     FROM reached GROUP BY identifier"""
+
+HISTORIES_OF_SHARED_NUMBERS = """
+    WITH links AS (
+        SELECT DISTINCT registry_no, identifier FROM person_links
+        WHERE registry_no IS NOT NULL AND identifier IS NOT NULL),
+    histories AS (
+        SELECT identifier, count(*) AS readings, min(measured_on) AS first_on,
+               max(measured_on) AS last_on, avg(systolic) AS avg_systolic
+        FROM measurements WHERE measured_on IS NOT NULL GROUP BY identifier)
+    FROM links LEFT JOIN histories USING (identifier)
+    QUALIFY count(*) OVER (PARTITION BY registry_no) > 1"""

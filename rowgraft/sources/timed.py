@@ -22,6 +22,7 @@ from rowgraft.functions.names import (
     require_columns,
 )
 from rowgraft.functions.order_statistics import OrderStatistic
+from rowgraft.io.keyed_tables import KeyedTable
 from rowgraft.io.scratch import materialize_for_session
 from rowgraft.operators.group_ranks import VALUES_PER_TASK, summarize
 from rowgraft.operators.instants import attach_exact_periods, scaled_parts
@@ -47,20 +48,29 @@ class Events:
     sees only the rows that had arrived before its own day began. With ``reuse``, the events are
     reduced once and kept in buckets by entity, and a batch reads only those of its own entities.
     Those of a catch-all entity are kept apart, where many tasks can read them.
+
+    A table that a store has laid out by the entity, or by a part of it, needs no such copy to serve
+    a small dataset. Only the pages or buckets of that dataset's entities are read.
     """
 
-    table: DataFrame
+    table: DataFrame | KeyedTable
     entity: Names
     date: str
     variables: Sequence[str] = ()
     _: KW_ONLY
     received: str | None = None
     reuse: bool = False
+    stored: KeyedTable | None = field(default=None, repr=False)
     _kept: dict[tuple, DataFrame | KeptRows] = field(default_factory=dict, init=False, repr=False)
 
     def __post_init__(self):
         self.entity = as_names(self.entity)
         self.variables = as_names(self.variables)
+        if isinstance(self.table, KeyedTable):
+            self.stored, self.table = self.table, self.table.files
+        is_by_entity = self.stored and set(self.stored.keys) <= set(self.entity)
+        if not is_by_entity or self.stored.files is not self.table:
+            self.stored = None
         needed = filter(None, [*self.entity, self.date, *self.variables, self.received])
         require_columns(self.table, needed, "The event table")
 
@@ -72,30 +82,38 @@ class Events:
     def visits(self, requests: DataFrame) -> DataFrame:
         """One row per entity and date, at least for the requested entities."""
         reduce = partial(visits_as_known, received=self.received) if self.received else visits_of
-        make = partial(reduce, self.table, self.entity, self.date, self.variables)
+        make = partial(reduce, self._rows_for(requests), self.entity, self.date, self.variables)
         return self._reduced((), make, requests)
 
     def parts(self, periods: Sequence[Period], kind: str, requests: DataFrame) -> DataFrame:
         """What the aggregates of the periods need, when compared in the SQL type ``kind``."""
         needs = [(period.window, *period.aggregates.values()) for period in periods]
+        rows = self._rows_for(requests)
         if kind == "date":
-            make = partial(daily_parts, self.table, self.entity, self.date, periods)
+            make = partial(daily_parts, rows, self.entity, self.date, periods)
         else:
             moment = column(self.date).cast(time_kind((self.table, self.date)))
-            make = partial(scaled_parts, self.table, self.entity, moment, kind, periods)
+            make = partial(scaled_parts, rows, self.entity, moment, kind, periods)
         return self._reduced((kind, *needs), make, requests)
 
     def dated_rows(self, columns: Sequence[str], kind: str, requests: DataFrame) -> DataFrame:
         """Every usable row's entity, some ``columns``, and its moment in the SQL type ``kind``."""
+        rows = self._rows_for(requests)
 
         def make() -> DataFrame:
             own_time = column(self.date).cast(time_kind((self.table, self.date)))
             names = all_quoted(dict.fromkeys([*self.entity, *columns]))
-            dated = self.table.select(*names, moment_number(own_time, kind).alias(MOMENT))
+            dated = rows.select(*names, moment_number(own_time, kind).alias(MOMENT))
             return dated.where(has_key(dated, [*self.entity, MOMENT]))
 
         return self._reduced((MOMENT, kind, *columns), make, requests)
 
+    def _rows_for(self, requests: DataFrame) -> DataFrame:
+        """What is kept for later batches must be made from all the events."""
+        if self.stored is None or self.reuse or fits_broadcast(self.table):
+            return self.table
+        return self.stored.files_for(requests)
+
     def _reduced(
         self, name: tuple, make: Callable[[], DataFrame], requests: DataFrame
     ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Stored tables: what a store knows of them, how little a few keys read, and joins in place."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -9,14 +10,18 @@ from rowgraft import (
     Crosswalk,
     Enrichment,
     Events,
+    PeriodSource,
     Store,
     StoredAreas,
     TableSource,
     TimeWindow,
     VisitSource,
+    WindowSource,
     audit_store,
+    run_configured,
 )
-from rowgraft.errors import DuplicateKeyError, InputError
+from rowgraft.errors import ConfigurationError, DuplicateKeyError, InputError
+from rowgraft.functions import aggregates as agg
 from rowgraft.io import keyed_tables
 from rowgraft.io.keyed_tables import PAGE_ROWS, Layout
 from rowgraft.io.scratch import materialize
@@ -49,6 +54,18 @@ def test_a_table_that_a_stopped_build_never_reached_is_missed(spark, tmp_path):
         reopened.require(reopened.expected())
 
 
+def test_a_table_that_has_lost_or_gained_a_file_is_refused_by_name(spark, tmp_path):
+    store = Store(spark, tmp_path / "whole")
+    store.save("own.scores", spark.range(100), "id", buckets=4)
+    one_bucket = shutil.ignore_patterns("*_00002.*")
+    shutil.copytree(tmp_path / "whole", tmp_path / "copy", ignore=one_bucket)
+    with pytest.raises(InputError, match="own/scores was saved in 4 files, but now has 3"):
+        Store(spark, tmp_path / "copy").open("own.scores")
+    spark.range(1, numPartitions=1).write.mode("append").parquet(f"{tmp_path}/whole/own/scores")
+    with pytest.raises(InputError, match="own/scores was saved in 4 files, but now has 5"):
+        store.read("own.scores")
+
+
 @pytest.mark.usefixtures("any_size")
 def test_repeats_are_recorded_and_stop_only_a_run_that_asks_for_them(spark, table, tmp_path):
     store = Store(spark, tmp_path)
@@ -136,6 +153,69 @@ def test_a_small_batch_reads_no_more_when_its_sources_grow_tenfold(
     assert large < 1.3 * small and large < 40_000
 
 
+def save_readings(store: Store, people: int) -> None:
+    """Person ``k`` has the values from ``4 * k`` on, one on each of the first four days of 1970."""
+    columns = "id DIV 4 AS k", "date_from_unix_date(int(id % 4)) AS day", "id AS v"
+    store.save("own.readings", store.spark.range(4 * people).selectExpr(*columns), "k")
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_small_dataset_reads_no_more_when_its_stored_events_grow_tenfold(spark, table, tmp_path):
+    records = table("k int, ref date", *((key, date(1970, 1, 4)) for key in (5, 5, 4321, None, -1)))
+    before = TimeWindow("before", ref_date="ref")
+
+    def rows_read(people: int) -> int:
+        save_readings(store := Store(spark, tmp_path / str(people)), people)
+        readings = Events(store.open("own.readings"), "k", "day", "v")
+        sources = [
+            VisitSource("visit", readings, before),
+            PeriodSource("period", readings, before, {"total": agg.total("v")}),
+            WindowSource("window", readings, before, {"middle": "median(v)"}),
+        ]
+        with recording(spark) as ran:
+            enriched = Enrichment(sources, on_missing="ignore", separator="_").apply(records)
+            found = bag(enriched.select("visit_avg_v", "period_total", "window_middle"))
+        assert found == bag([*[(22, 63, 21), (None, None, None)] * 2, (17_286, 51_855, 17_285)])
+        return ran.rows_read
+
+    small, large = rows_read(10_000), rows_read(100_000)
+    assert large < 1.3 * small and large < 40_000
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_stored_events_are_whole_for_any_number_of_keys_and_for_later_batches(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(keyed_tables, "MOST_SOUGHT", 2)
+    save_readings(store := Store(spark, tmp_path), 2000)
+    stored = store.open("own.readings")
+    for people in (0, 2, 3, 2000):
+        wanted = spark.range(people).toDF("k")
+        read = stored.files_for(wanted).toArrow()["v"].to_pylist()
+        assert sorted(own for own in read if own < 4 * people) == list(range(4 * people))
+        assert (len(read) < 8000) == (people < 2000)
+    source = VisitSource("last", Events(stored, "k", "day", "v"), TimeWindow("any"), prefix=False)
+    run = Enrichment(source, on_missing="ignore").for_batches()
+    for key in (1, 1999):
+        assert run.apply(spark.range(key, key + 1).toDF("k")).first().avg_v == 4 * key + 3
+
+
+def test_a_configured_run_takes_its_crosswalk_and_events_from_a_store(spark, tmp_path):
+    save_readings(store := Store(spark, tmp_path), 10)
+    store.save("own.links", spark.range(10).selectExpr("string(id) AS name", "id AS k"), "name")
+    links, readings = {"stored": "own.links"}, {"stored": "own.readings"}
+    config = {
+        "dataset": {"query": "SELECT '7' AS name"},
+        "crosswalks": [{"kind": "table", "name": "links", "rows": links, "levels": ["name", "k"]}],
+        "events": {"e": {"rows": readings, "entity": "k", "date": "day", "variables": ["v"]}},
+        "sources": [{"kind": "visit", "name": "last", "events": "e"}],
+    }
+    enriched = run_configured(spark, {**config, "store": str(tmp_path)})
+    assert bag(enriched) == bag([("7", 7, date(1970, 1, 4), 1, 31)])
+    with pytest.raises(ConfigurationError, match="'own.readings' needs a store"):
+        run_configured(spark, config)
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_kept_rows_of_a_hot_key_are_read_by_many_tasks_and_only_on_request(spark, table):
     rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 7, id) AS `a.k`", "id")

@@ -47,6 +47,7 @@ SQL_BY_JOB = {
     keys.lookup_keys: keys_sql.REQUESTED_CENSUS_ROWS,
     keys.distinct_lookup_keys: keys_sql.USABLE_POSTAL_CODES,
     keys.identifier_groups: keys_sql.IDENTIFIER_GROUPS,
+    keys.shared_registry_histories: keys_sql.HISTORIES_OF_SHARED_NUMBERS,
     timed.timed_any: timed_sql.LATEST_VISIT,
     timed.timed_before: timed_sql.LAST_VISIT_BEFORE,
     timed.timed_after: timed_sql.LAST_VISIT_AFTER_DELAY,
@@ -104,6 +105,7 @@ JOBS_WITH_LARGE_JOINS = [
     keys.derive_keys_multihop,
     keys.map_peer_identifiers,
     keys.lookup_keys,
+    keys.shared_registry_histories,
     timed.timed_first_presence,
     timed.timed_known_at_anchor,
     timed.timed_area_crime_exposure,
