@@ -8,16 +8,18 @@ A vector is *usable* unless it is null or empty, holds a null, a non-finite numb
 to square, or differs in length from most others. Rows without a usable vector are left out.
 """
 
-from typing import NamedTuple
+import json
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgraft.errors import ConfigurationError
+from rowgraft.errors import ConfigurationError, OutputError
 from rowgraft.functions.names import column
+from rowgraft.io.location import Location, PathLike
 from rowgraft.llm.block_matrices import RowBlocks
 
 WHITENED = "whitened"
@@ -46,6 +48,21 @@ class Whitening(NamedTuple):
         """Each component's share of the total variance."""
         return self.variances / self.total_variance
 
+    def save(self, spark: SparkSession, path: PathLike) -> None:
+        """Write a new JSON file, so that later jobs put their vectors in the very same space."""
+        if (file := Location(spark, path)).exists():
+            raise OutputError(f"The output {file} already exists")
+        fields = {name: np.asarray(value).tolist() for name, value in self._asdict().items()}
+        file.commit_text(json.dumps(fields))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: PathLike) -> Self:
+        """A transform as it was saved, to the last bit."""
+        saved = json.loads(Location(spark, path).require().read_text())
+        mean, variances = np.array(saved["mean"]), np.array(saved["variances"])
+        axes = np.reshape(saved["axes"], (len(mean), len(variances)))
+        return cls(mean, axes, variances, saved["total_variance"])
+
 
 class Whitened(NamedTuple):
     """Whitened rows, and the transform that was fitted to them."""

@@ -5,10 +5,10 @@ import math
 import numpy as np
 import pytest
 
-from rowgraft.errors import ConfigurationError
+from rowgraft.errors import ConfigurationError, OutputError
 from rowgraft.llm.block_matrices import BLOCKS_PER_TASK
 from rowgraft.llm.queries import whitened_components
-from rowgraft.llm.whitening import apply_whitening, identity_error, whiten
+from rowgraft.llm.whitening import Whitening, apply_whitening, identity_error, whiten
 from tests.llm.corpora import by_key, sample_rows
 from tests.recording import recording
 
@@ -61,6 +61,17 @@ def test_a_fitted_transform_serves_other_rows(table):
     assert apply_whitening(table(SCHEMA, (5, [1.0])), whitening).collect() == []
 
 
+@pytest.mark.parametrize("count", [0, 1, 30])
+def test_a_saved_transform_comes_back_to_the_last_bit(spark, table, tmp_path, count):
+    fitted = whiten(table(SCHEMA, *enumerate(correlated(count).tolist())), components=3).whitening
+    fitted.save(spark, tmp_path / "whitening.json")
+    loaded = Whitening.load(spark, tmp_path / "whitening.json")
+    for found, expected in zip(loaded, fitted, strict=True):
+        np.testing.assert_array_equal(found, expected, strict=True)
+    with pytest.raises(OutputError):
+        fitted.save(spark, tmp_path / "whitening.json")
+
+
 def test_directions_without_variance_are_left_out(table):
     on_a_line = table(SCHEMA, (1, [0.1, 0.2, 7.0]), (2, [0.3, 0.6, 7.0]))
     found = dict(whiten(on_a_line).rows.collect())
