@@ -176,7 +176,8 @@ def whitened_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     embeddings = corpus_table(spark, sf_dir, "embeddings")
     steps = F.transform("embedding", on_grid).alias("steps")
-    vectors = usable_rows(embeddings.select("vec_id", steps), "steps")
+    # Unless the grid is written, Spark works it out anew for every use in every pass.
+    vectors = usable_rows(materialize(embeddings.select("vec_id", steps)), "steps")
     count, deviation = _deviation(vectors)
     rows, whitening = whiten(
         vectors.withColumn("deviation", deviation), vector="steps", components=WHITENED_COMPONENTS

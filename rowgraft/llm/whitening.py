@@ -126,7 +126,10 @@ def _entries(vector: str) -> Column:
 
 def _is_usable(vector: str, length: int | None = None) -> Column:
     entries = _entries(vector)
-    is_sound = (F.size(entries) > 0) & F.forall(entries, lambda own: F.abs(own) <= LARGEST_ENTRY)
+    # Unlike a lambda, these are compiled. A null entry makes the first null, no entry the second.
+    all_numbers = ~F.array_contains(entries, np.nan)
+    largest = F.greatest(F.array_max(entries), -F.array_min(entries))
+    is_sound = all_numbers & (largest <= LARGEST_ENTRY)
     return is_sound if length is None else is_sound & (F.size(entries) == length)
 
 
