@@ -177,6 +177,7 @@ class _Parts:
         self, name: str, keys: Names, query: str, tables: Mapping[str, Settings] | None = None
     ) -> Source:
         named = {placeholder: self._rows(rows) for placeholder, rows in (tables or {}).items()}
+        named |= {own: rows.files for own, rows in named.items() if isinstance(rows, KeyedTable)}
         return sql_source(self._spark, name, keys, query, **named)
 
     def _database_source(self, name: str, keys: Names, rows: Settings, **settings) -> Source:

@@ -210,8 +210,10 @@ def test_a_configured_run_takes_its_crosswalk_and_events_from_a_store(spark, tmp
         "events": {"e": {"rows": readings, "entity": "k", "date": "day", "variables": ["v"]}},
         "sources": [{"kind": "visit", "name": "last", "events": "e"}],
     }
+    lowest = {"query": "SELECT k, min(v) AS low FROM {t} GROUP BY k", "tables": {"t": readings}}
+    config["sources"].append({"kind": "sql", "name": "Q", "keys": "k", **lowest})
     enriched = run_configured(spark, {**config, "store": str(tmp_path)})
-    assert bag(enriched) == bag([("7", 7, date(1970, 1, 4), 1, 31)])
+    assert bag(enriched) == bag([("7", 7, date(1970, 1, 4), 1, 31, 28)])
     with pytest.raises(ConfigurationError, match="'own.readings' needs a store"):
         run_configured(spark, config)
 
