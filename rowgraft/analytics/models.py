@@ -3,16 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgraft.functions.names import column, quoted
-from rowgraft.io.scratch import materialize
+from rowgraft.io.scratch import materialize, scratch_folder
 
 SEED = 11
 # Keeps a fit finite when features are collinear or the classes separate perfectly.
@@ -51,7 +51,9 @@ def fit_risk_model(train: DataFrame, features: Sequence[str], outcome: str) -> P
     observed = train.select(*map(column, features), column(outcome).cast("double").alias("label"))
     labelled = observed.unionByName(prior, allowMissingColumns=True)
     regression = LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-4)
-    return Pipeline(stages=[*_preparation(train, features), regression]).fit(labelled)
+    preparation = _preparation(train, features)
+    fitted = regression.fit(PipelineModel(preparation).transform(labelled))
+    return PipelineModel([*preparation, _without_summary(train.sparkSession, fitted)])
 
 
 def score_risk(model: PipelineModel, records: DataFrame) -> DataFrame:
@@ -72,6 +74,19 @@ def impute(areas: DataFrame, features: Sequence[str], published: str) -> DataFra
     return model.transform(areas).select(*map(column, areas.columns), "predicted")
 
 
+def _without_summary(
+    spark: SparkSession, fitted: LogisticRegressionModel
+) -> LogisticRegressionModel:
+    """The same model as saved and loaded again, which leaves its training summary behind.
+
+    The summary holds the session and would travel to every scoring task. Spark cannot serialize a
+    session once an ``Observation`` has been used in it, as resolving a crosswalk does.
+    """
+    place = scratch_folder(spark) / "regression"
+    fitted.save(place.path)
+    return LogisticRegressionModel.load(place.literal)
+
+
 def _preparation(train: DataFrame, features: Sequence[str]) -> list[Transformer]:
     """Stages that fill gaps with the training mean, or with 0 if a feature is never given."""
     means = train.agg(*(F.avg(column(name).cast("double")) for name in features)).first()

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from rowgraft import Extract
@@ -282,3 +283,11 @@ def test_a_risk_is_given_even_if_training_records_show_no_contrast(table, rows):
     model = models.fit_risk_model(table("x double, ill boolean", *rows), ["x"], "ill")
     risks = models.score_risk(model, table("x double", (None,), (5.0,))).collect()
     assert all(0 < row.risk < 1 for row in risks)
+
+
+def test_risks_are_scored_in_a_session_that_has_observed_a_query(spark):
+    records, seen = spark.range(40).selectExpr("double(id) AS x", "id >= 20 AS ill"), Observation()
+    records.observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 40}
+    scored = models.score_risk(models.fit_risk_model(records, ["x"], "ill"), records).collect()
+    assert len(scored) == 40 and all((row.risk > 0.5) == row.ill for row in scored)
