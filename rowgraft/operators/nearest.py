@@ -17,6 +17,8 @@ from rowgraft.functions.names import column
 from rowgraft.io.scratch import materialize
 from rowgraft.operators.combine import union_by_name
 from rowgraft.operators.joins import lookup_join
+from rowgraft.operators.sizes import tasks_for_rows
+from rowgraft.operators.skew import SALT, salt_hot_keys
 
 POSITION = ["latitude", "longitude"]
 AXES = ("x", "y", "z")
@@ -43,23 +45,25 @@ def attach_nearest(
     coded = _on_earth(points).where(column(code).isNotNull())
     known = materialize(_in_space(coded.groupBy(POSITION).agg(F.min(column(code)).alias("code"))))
     width = 2.0 * (radius_metres + TOLERANCE_METRES)
-    seekers = _in_space(_on_earth(dataset).select(POSITION).distinct())
+    seekers = _in_space(materialize(_on_earth(dataset).select(POSITION).distinct()))
     seekers = seekers.select(
         "*", F.lit(float(radius_metres)).alias("reach"), _touched_cubes(width).alias("cube")
     )
 
     found = []
     while True:
+        tasks = tasks_for_rows(dataset.sparkSession, seekers.count() + known.count())
         known = known.withColumn("cube", _cube(width))
         per_cube = known.groupBy("cube").count()
         crowded = per_cube.where(F.col("count") > points_per_cube).select("cube")
         if width < TOLERANCE_METRES or crowded.isEmpty():
-            found.append(_candidates_in_cube(seekers, known))
+            found.append(_candidates_in_cube(seekers, known, tasks))
             break
-        found.append(_candidates_in_cube(seekers, lookup_join(known, crowded, "cube", "left_anti")))
+        sparse = lookup_join(known, crowded, "cube", "left_anti")
+        found.append(_candidates_in_cube(seekers, sparse, tasks))
         known = materialize(lookup_join(known, crowded, "cube", "left_semi"))
         width /= CUTS_PER_EDGE
-        seekers = materialize(_follow_into_parts(seekers, known, width))
+        seekers = materialize(_follow_into_parts(seekers, known, width, tasks))
 
     in_reach = union_by_name(found).where(F.col("candidate.metres") <= radius_metres)
     nearest = in_reach.groupBy(POSITION).agg(F.min("candidate")["code"].alias(code))
@@ -83,18 +87,31 @@ def _touched_cubes(width: float) -> Column:
     return F.explode(F.array(*(_cube(width, shift) for shift in product((-0.5, 0.5), repeat=3))))
 
 
-def _candidates_in_cube(seekers: DataFrame, points: DataFrame) -> DataFrame:
+def _meet_in_cubes(seekers: DataFrame, contents: DataFrame, tasks: int) -> DataFrame:
+    """Pair each seeker with the few ``contents`` of its cube, in so many tasks.
+
+    Spark's estimates miss that a seeker comes once for every cube. Left to choose, it would
+    broadcast all seekers, and make all pairs in the few tasks that read the points.
+    """
+    *sides, keys = salt_hot_keys(seekers, contents, ["cube"], seekers)
+    seekers, contents = (side.repartition(tasks, *keys) for side in sides)
+    return seekers.join(contents.hint("shuffle_hash"), keys).drop(SALT)
+
+
+def _candidates_in_cube(seekers: DataFrame, points: DataFrame, tasks: int) -> DataFrame:
     """The points in reach of each seeker among those of its cube, which are known to be few."""
     packed = points.select("cube", F.struct(*POSITION, *AXES, "code").alias("point"))
     point = F.col("point")
     to_point = _length([F.col(axis) - point[axis] for axis in AXES])
     metres = great_circle_metres(*map(F.col, POSITION), point["latitude"], point["longitude"])
     candidate = F.struct(metres.alias("metres"), point["code"].alias("code"))
-    near = lookup_join(seekers, packed, "cube", "inner").where(_is_in_reach(to_point))
+    near = _meet_in_cubes(seekers, packed, tasks).where(_is_in_reach(to_point))
     return near.select(*POSITION, candidate.alias("candidate"))
 
 
-def _follow_into_parts(seekers: DataFrame, points: DataFrame, width: float) -> DataFrame:
+def _follow_into_parts(
+    seekers: DataFrame, points: DataFrame, width: float, tasks: int
+) -> DataFrame:
     """Move seekers from crowded cubes into the parts that may hold their nearest point."""
     parts = points.groupBy("cube", _cube(width).alias("part")).agg(
         F.struct(*(F.min(axis).alias(axis) for axis in AXES)).alias("low"),
@@ -108,7 +125,7 @@ def _follow_into_parts(seekers: DataFrame, points: DataFrame, width: float) -> D
     ]
     may_win = _is_in_reach(_length(gaps))
     reach = F.least("reach", F.min(to_sample).over(Window.partitionBy(POSITION)))
-    entered = lookup_join(seekers, parts, "cube", "inner").where(may_win)
+    entered = _meet_in_cubes(seekers, parts, tasks).where(may_win).repartition(tasks, *POSITION)
     followed = entered.withColumn("reach", reach).where(may_win)
     return followed.select(*POSITION, *AXES, "reach", F.col("part").alias("cube"))
 

@@ -8,6 +8,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowgraft.session import shuffle_partitions
+
 # Estimates come from compressed files, and a column with a catch-all key compresses very well.
 # Rows count as few only if they stay this many times below the broadcast threshold.
 COMPRESSION_MARGIN = 32
@@ -15,6 +17,9 @@ COMPRESSION_MARGIN = 32
 # By default Spark does not cut files into smaller parts than this, however many cores are idle.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
+# The rows for a task that holds them, or several times as many, in sorts and hash tables.
+ROWS_PER_TASK = 200_000
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark will join the table without shuffling the other side."""
@@ -37,6 +42,15 @@ def tasks_for_growth(dataset: DataFrame, added_columns: int) -> int | None:
     return tasks if tasks > 2 * max(splits, 1) else None
 
 
+def tasks_for_rows(spark: SparkSession, rows: int) -> int:
+    """The tasks for a step that keeps its rows in memory. More rows make more, not larger, tasks.
+
+    Spark would go by compressed bytes, and never beyond the session's shuffle partitions.
+    """
+    fewest = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return max(fewest, math.ceil(rows / ROWS_PER_TASK))
+
+
 def largest_split_bytes(spark: SparkSession) -> int:
     """The most bytes of a file that Spark gives to one task, where it can cut the file."""
     return spark._jconf.filesMaxPartitionBytes()

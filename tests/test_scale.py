@@ -20,7 +20,9 @@ from rowgraft import (
 )
 from rowgraft.functions import aggregates as agg
 from rowgraft.io.scratch import materialize
+from rowgraft.operators import sizes
 from rowgraft.operators.joins import Lookup, join_chain, lookup_join
+from rowgraft.operators.nearest import attach_nearest
 from rowgraft.operators.sizes import are_few, tasks_for_growth
 from rowgraft.operators.skew import salt_hot_keys
 from rowgraft.queries import enrichment as area_jobs
@@ -204,3 +206,20 @@ def test_only_a_small_dataset_is_spread_before_it_is_widened(spark):
     assert tasks_for_growth(spark.range(100_000), 10_000) == (cores if cores > 2 else None)
     assert tasks_for_growth(spark.range(100_000), 2) is None
     assert tasks_for_growth(spark.range(10**12), 10_000) is None
+
+
+def test_a_larger_map_gives_no_task_more_points_to_compare(spark, monkeypatch):
+    monkeypatch.setattr(sizes, "ROWS_PER_TASK", 2000, raising=False)
+
+    def most_pairs(places: int) -> int:
+        grid = spark.range(places, numPartitions=1).selectExpr(
+            "50 + id DIV 40 * 2e-3 AS latitude", "id % 40 * 3e-3 AS longitude", "string(id) AS lsoa"
+        )
+        beside = grid.selectExpr("latitude + 1e-4 AS latitude", "longitude", "lsoa AS own")
+        with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+            with recording(spark) as ran:
+                found = attach_nearest(beside, grid, "lsoa", 500).collect()
+        assert len(found) == places and all(row.lsoa == row.own for row in found)
+        return max(ran.rows_by_task(r"Join \[cube"))
+
+    assert most_pairs(6000) < 2 * most_pairs(1000)
