@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowgraft.io.scratch import materialize
 from rowgraft.operators.joins import lookup_join
 from rowgraft.operators.levels import at_levels, best_fit
+from rowgraft.operators.sizes import tasks_for_rows
 
 # A census header with one of these words names an average, which cannot be summed.
 AVERAGE_PATTERN = "Mean |Median "
@@ -14,6 +16,8 @@ AVERAGE_PATTERN = "Mean |Median "
 # Cells are summed this many to a row. One row per cell would make the shuffles ten times larger.
 CELLS_PER_ROW = 16
 
+_BLOCK = "_block"
+
 
 def roll_up_census(
     census_rows: DataFrame, measures: DataFrame, lookup: DataFrame, levels: Sequence[str]
@@ -22,23 +26,35 @@ def roll_up_census(
 
     ``census_rows`` has ``oa``, ``file_name`` and ``cells``; ``measures`` has the ``label`` of each
     ``file_name`` and ``cell_no``. ``reporting_areas`` counts the values behind each ``amount``.
+
+    The output areas are put in the order of the hierarchy and cut into blocks of equal size. All
+    levels are summed within each block, and then the blocks are merged. A larger census has more
+    blocks, so the sums that one task holds do not grow, even if one area covers everything.
     """
     start, offsets = F.col("start"), range(CELLS_PER_ROW)
     starts = F.sequence(F.lit(0), F.greatest(F.size("cells") - 1, F.lit(0)), F.lit(CELLS_PER_ROW))
-    placed = census_rows.join(best_fit(lookup, "oa", levels), "oa")
+    (rows,) = census_rows.agg(F.sum(F.size(starts))).first()
+    tasks = tasks_for_rows(census_rows.sparkSession, rows or 0)
+    in_order = best_fit(lookup, "oa", levels).repartitionByRange(tasks, *reversed(levels), "oa")
+    homes = materialize(in_order.withColumn(_BLOCK, F.spark_partition_id()))
+    # Sorted codes compress so well that Spark would broadcast millions of them.
+    homes = homes.repartition(tasks, "oa").hint("merge")
+    placed = census_rows.repartition(tasks, "oa").join(homes, "oa")
     totals = {
         f"{name}_{offset}": total(F.get("cells", start + offset))
         for offset in offsets
         for name, total in (("amount", F.sum), ("areas", F.count))
     }
-    finest = (
-        placed.withColumn("start", F.explode(starts))
-        .groupBy(*levels, "file_name", "start")
+    keys = ["level", "area", "file_name", "start"]
+    per_block = (
+        at_levels(placed.repartition(tasks, _BLOCK, "file_name"), levels)
+        .withColumn("start", F.explode(starts))
+        .groupBy(_BLOCK, *keys)
         .agg(*(total.alias(name) for name, total in totals.items()))
     )
     per_area = (
-        at_levels(finest, levels)
-        .groupBy("level", "area", "file_name", "start")
+        per_block.repartition(tasks, *keys)
+        .groupBy(keys)
         .agg(*(F.sum(name).alias(name) for name in totals))
     )
     cells = [
