@@ -58,6 +58,11 @@ class Part(NamedTuple):
     merge: Merge
     of_one_day: Callable[[Column], Column] = lambda merged: merged
 
+    @property
+    def goes_by_day(self) -> bool:
+        """Whether the pieces of each day must be merged before the days are."""
+        return self.of_one_day is not self._field_defaults["of_one_day"]
+
 
 @dataclass(frozen=True, eq=False)
 class Aggregate:

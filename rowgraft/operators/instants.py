@@ -1,10 +1,13 @@
 """Aggregate the events in each record's time window to the microsecond, still without pairing them.
 
-Events are aggregated at three scales: by instant, by second and by day. A window is cut into at
-most five pieces for each of its sides: whole days in the middle, whole seconds within the days of
-its two bounds, and instants within their two seconds. Each piece is a closed range in a short
-sequence, which the clock bounds however busy an entity is, and the pieces are merged again per
-window.
+Most entities have few events. Their instants and records are sorted into one sequence, along which
+all windows are running aggregates, so that a record is shuffled only once.
+
+The events of a busy entity are aggregated at three scales: by instant, by second and by day. A
+window is cut into at most five pieces for each of its sides: whole days in the middle, whole
+seconds within the days of its two bounds, and instants within their two seconds. Each piece is a
+closed range in a short sequence, which the clock bounds however busy an entity is, and the pieces
+are merged again per window. Sketches and aggregates that go by day take this way for all entities.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -16,15 +19,29 @@ from pyspark.sql import functions as F
 from rowgraft.functions.dates import floor_divide, microseconds
 from rowgraft.functions.keys import has_key
 from rowgraft.functions.names import all_quoted, column
-from rowgraft.operators.periods import Period, PeriodParts, Summary, windows_of, with_closed_range
+from rowgraft.io.scratch import materialize
+from rowgraft.operators.joins import lookup_join
+from rowgraft.operators.periods import (
+    Period,
+    PeriodParts,
+    Summary,
+    along_timeline,
+    windows_of,
+    with_closed_range,
+)
 from rowgraft.operators.range_tree import covering_nodes, range_tree
 from rowgraft.operators.timeline import MOMENT, Timeline
 from rowgraft.operators.windows import FAR, FIRST, LAST, DistinctWindows
 
 # The steps of one scale in a step of the next: microseconds in a second, and seconds in a day.
 _SPANS = (1_000_000, 86_400)
+# The scale of the instants of an entity that is not busy, which all lie in one unit.
+_UNCUT = -1
 
-_SCALE, _UNIT, _DAY, _PARTS = "_scale", "_unit", "_day", "_parts"
+# An entity with more events than this is busy.
+EVENTS_PER_SEQUENCE = 4096
+
+_SCALE, _UNIT, _DAY, _PARTS, _EVENTS = "_scale", "_unit", "_day", "_parts", "_events"
 
 
 def scaled_parts(
@@ -32,15 +49,18 @@ def scaled_parts(
 ) -> DataFrame:
     """The parts of all aggregates per entity and step of each scale, or their tree."""
     instant, parts = microseconds(moment, kind), PeriodParts(periods)
-    positions = [floor_divide(instant, prod(_SPANS[:scale])) for scale in range(len(_SPANS) + 1)]
-    steps = (
-        F.struct(F.lit(scale).alias(_SCALE), unit.alias(_UNIT), positions[scale].alias(MOMENT))
-        for scale, unit in enumerate([*positions[1:], F.lit(0)])
-    )
     usable = events.where(has_key(events, entity) & moment.isNotNull())
-    stepped = usable.select("*", F.inline(F.array(*steps)))
-    leaves = stepped.groupBy(*all_quoted(entity), _SCALE, _UNIT, MOMENT).agg(*parts.partials())
-    return range_tree(leaves, [*entity, _SCALE, _UNIT], parts) if parts.need_tree else leaves
+    if _need_pieces(parts):
+        leaves = _at_all_scales(usable, entity, instant, parts)
+        return range_tree(leaves, [*entity, _SCALE, _UNIT], parts) if parts.need_tree else leaves
+
+    counts = usable.groupBy(all_quoted(entity)).agg(F.count("*").alias(_EVENTS))
+    busy = materialize(counts.where(F.col(_EVENTS) > EVENTS_PER_SEQUENCE).drop(_EVENTS))
+    if busy.isEmpty():
+        return _uncut(usable, entity, instant, parts)
+    few, many = (lookup_join(usable, busy, entity, how) for how in ("left_anti", "left_semi"))
+    scaled = _at_all_scales(many, entity, instant, parts)
+    return scaled.unionByName(_uncut(few, entity, instant, parts))
 
 
 def attach_exact_periods(
@@ -53,12 +73,62 @@ def attach_exact_periods(
 ) -> DataFrame:
     """Add a struct column for each period, null where no event qualifies.
 
-    ``steps`` are the :func:`scaled_parts` of the same periods. Records with equal entity and
-    anchors are worked out once.
+    ``steps`` are the :func:`scaled_parts` of the same periods. A window that has to be cut into
+    pieces is worked out once for all records with equal entity and anchors.
     """
-    parts, sequence = PeriodParts(periods.values()), [*entity, _SCALE, _UNIT]
-    windows = DistinctWindows(requests, entity, windows_of(periods), kind)
-    pieces = _pieces(windows.sides, windows.keys)
+    parts = PeriodParts(periods.values())
+    if _need_pieces(parts):
+        windows = DistinctWindows(requests, entity, windows_of(periods), kind)
+        merged = _merged_pieces(windows, steps, entity, parts)
+        return windows.attach(dataset, merged, parts.results(periods))
+
+    instants = steps.where(F.col(_SCALE) == _UNCUT).drop(_SCALE, _UNIT)
+    timeline = Timeline(dataset, instants, entity, requests, counted=True)
+    answered = along_timeline(timeline, parts, periods, kind)
+    scaled = steps.where(F.col(_SCALE) != _UNCUT)
+    busy = materialize(scaled.select(all_quoted(entity)).distinct())
+    if busy.isEmpty():
+        return answered
+
+    # The records of busy entities met no event on the timeline, and so still have nulls.
+    pieced = {f"_pieced_{number}": period for number, period in enumerate(periods.values())}
+    asking = lookup_join(requests, busy, entity, "left_semi")
+    windows = DistinctWindows(asking, entity, windows_of(pieced), kind)
+    merged = _merged_pieces(windows, scaled, entity, parts)
+    both = windows.attach(answered, merged, parts.results(pieced), requests)
+    either = {own: F.coalesce(column(own), other) for own, other in zip(periods, pieced)}
+    return both.withColumns(either).drop(*pieced)
+
+
+def _need_pieces(parts: PeriodParts) -> bool:
+    """Whether some part cannot simply be carried from one instant to the next."""
+    return any(part.merge.bulky or part.goes_by_day for part in parts.all.values())
+
+
+def _uncut(
+    events: DataFrame, entity: Sequence[str], instant: Column, parts: PeriodParts
+) -> DataFrame:
+    instants = events.groupBy(*all_quoted(entity), instant.alias(MOMENT)).agg(*parts.partials())
+    return instants.withColumns({_SCALE: F.lit(_UNCUT), _UNIT: F.lit(0)})
+
+
+def _at_all_scales(
+    events: DataFrame, entity: Sequence[str], instant: Column, parts: PeriodParts
+) -> DataFrame:
+    positions = [floor_divide(instant, prod(_SPANS[:scale])) for scale in range(len(_SPANS) + 1)]
+    steps = (
+        F.struct(F.lit(scale).alias(_SCALE), unit.alias(_UNIT), positions[scale].alias(MOMENT))
+        for scale, unit in enumerate([*positions[1:], F.lit(0)])
+    )
+    stepped = events.select("*", F.inline(F.array(*steps)))
+    return stepped.groupBy(*all_quoted(entity), _SCALE, _UNIT, MOMENT).agg(*parts.partials())
+
+
+def _merged_pieces(
+    windows: DistinctWindows, steps: DataFrame, entity: Sequence[str], parts: PeriodParts
+) -> DataFrame:
+    """The parts of each window that has events, from the steps of all scales."""
+    pieces, sequence = _pieces(windows.sides, windows.keys), [*entity, _SCALE, _UNIT]
     if parts.need_tree:
         answered = covering_nodes(pieces, steps, sequence, windows.keys)
     else:
@@ -73,8 +143,7 @@ def attach_exact_periods(
         for name, part in parts.all.items()
     }
     days = answered.groupBy(*windows.keys, _DAY).agg(*parts.merged()).withColumns(within_day)
-    merged = days.groupBy(windows.keys).agg(*parts.merged())
-    return windows.attach(dataset, merged, parts.results(periods))
+    return days.groupBy(windows.keys).agg(*parts.merged())
 
 
 def _pieces(sides: DataFrame, kept: Sequence[str]) -> DataFrame:

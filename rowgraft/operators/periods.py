@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from rowgraft.functions.aggregates import Aggregate, Part, PartColumns, count
+from rowgraft.functions.dates import microseconds
 from rowgraft.functions.keys import has_key
 from rowgraft.functions.names import all_quoted, column
 from rowgraft.functions.numbers import bit_length
@@ -126,16 +127,22 @@ def attach_periods(
         merged = nodes.groupBy(windows.keys).agg(*parts.merged())
         return windows.attach(dataset, merged, parts.results(periods))
 
-    timeline = Timeline(dataset, days, entity, requests)
+    return along_timeline(Timeline(dataset, days, entity, requests), parts, periods, "date")
+
+
+def along_timeline(
+    timeline: Timeline, parts: PeriodParts, periods: Mapping[str, Period], kind: str
+) -> DataFrame:
+    """The records with their periods. By the SQL type ``kind``, moments are days or instants."""
     rows = timeline.rows
     closed = [name for name, period in periods.items() if period.window.mode == "between"]
     for name, period in periods.items():
         if name not in closed:
-            frames = _open_frames(timeline, period.window)
+            frames = _open_frames(timeline, period.window, kind)
             rows = _with_summary(rows, parts.summary(name, period), frames)
     for name in closed:
         window, summary = periods[name].window, parts.summary(name, periods[name])
-        bounds = F.unix_date(window.opens()), F.unix_date(window.closes())
+        bounds = _number(window.opens(kind), kind), _number(window.closes(kind), kind)
         rows = with_closed_range(timeline, rows, *bounds, summary, is_last=name == closed[-1])
     return timeline.records(rows, *map(column, periods))
 
@@ -192,16 +199,20 @@ def _with_summary(rows: DataFrame, summary: Summary, frames: Sequence[WindowSpec
     return rows.withColumns(running).withColumn(summary.name, summary.finish(merged)).drop(*running)
 
 
-def _open_frames(timeline: Timeline, window: TimeWindow) -> list[WindowSpec]:
+def _number(bound: Column, kind: str) -> Column:
+    return F.unix_date(bound) if kind == "date" else microseconds(bound, kind)
+
+
+def _open_frames(timeline: Timeline, window: TimeWindow, kind: str) -> list[WindowSpec]:
     """The frames of a window that runs on without end in one direction or both."""
     if window.mode == "any":
         return [timeline.whole()]
     if window.mode == "after":
-        return [timeline.beside(F.unix_date(window.opens()), later=True, inclusive=False)]
-    closes = F.when(window.is_anchored(), F.unix_date(window.closes()))
+        return [timeline.beside(_number(window.opens(kind), kind), later=True, inclusive=False)]
+    closes = F.when(window.is_anchored(), _number(window.closes(kind), kind))
     earlier = timeline.beside(closes, later=False, inclusive=False)
     if window.mode == "before":
         return [earlier]
     # The two sides of a reversed period overlap, and no day may count on both.
-    opens = F.when(window.is_anchored(), F.greatest(F.unix_date(window.opens()), closes - 1))
+    opens = F.when(window.is_anchored(), F.greatest(_number(window.opens(kind), kind), closes - 1))
     return [earlier, timeline.beside(opens, later=True, inclusive=False)]

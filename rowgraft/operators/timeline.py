@@ -4,7 +4,8 @@ Joining records to events costs records times events for each entity. Sorting bo
 sequence and carrying values along it costs their sum, and shuffles the dataset only once.
 
 No sequence grows with the data. Events arrive here reduced to days, so the calendar bounds their
-number, and an entity with very many records is split into several sequences by salting.
+number, or else in sequences known to be short. An entity with very many records is split into
+several sequences by salting.
 """
 
 from collections.abc import Sequence
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 from rowgraft.functions.names import all_quoted, column
 from rowgraft.operators.joins import narrowed
-from rowgraft.operators.sizes import are_few
-from rowgraft.operators.skew import over_all_tasks, salt_hot_keys
+from rowgraft.operators.sizes import are_few, tasks_for_rows
+from rowgraft.operators.skew import over_all_tasks, records_in_row, salt_hot_keys
 
 # The column by which an event is sorted into its sequence.
 MOMENT = "_moment"
@@ -23,10 +24,19 @@ IS_RECORD = "_is_record"
 
 
 class Timeline:
-    """``rows`` stacks the records and the events; each has nulls in the other's columns."""
+    """``rows`` stacks the records and the events; each has nulls in the other's columns.
+
+    If ``counted``, the number of tasks follows the rows, so that their sorts need not spill.
+    """
 
     def __init__(
-        self, records: DataFrame, events: DataFrame, entity: Sequence[str], requests: DataFrame
+        self,
+        records: DataFrame,
+        events: DataFrame,
+        entity: Sequence[str],
+        requests: DataFrame,
+        *,
+        counted: bool = False,
     ):
         self._record_columns = all_quoted(records.columns)
         events = narrowed(events, requests, entity)
@@ -40,7 +50,12 @@ class Timeline:
             events.withColumn(IS_RECORD, F.lit(False)), allowMissingColumns=True
         )
         sequence = [copies.get(key, key) for key in keys]
-        if not are_few(requests.select(all_quoted(entity))):
+        are_many = not are_few(requests.select(all_quoted(entity)))
+        if are_many and counted:
+            (asking,) = requests.agg(F.sum(records_in_row(requests))).first()
+            tasks = tasks_for_rows(records.sparkSession, (asking or 0) + events.count())
+            self.rows = self.rows.repartition(tasks, *map(column, sequence))
+        elif are_many:
             self.rows = over_all_tasks(self.rows, sequence)
         self._sequence = all_quoted(sequence)
 

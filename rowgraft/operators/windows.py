@@ -78,11 +78,16 @@ class DistinctWindows:
         self.sides = listed if len(windows) == 1 else materialize(listed.distinct())
 
     def attach(
-        self, dataset: DataFrame, rows: DataFrame, results: Mapping[str, Column]
+        self,
+        dataset: DataFrame,
+        rows: DataFrame,
+        results: Mapping[str, Column],
+        requests: DataFrame | None = None,
     ) -> DataFrame:
         """Give every record the named ``results`` of its windows, or null where these have no row.
 
         ``rows`` has at most one row per window. Only the results, not its columns, reach a record.
+        ``requests`` are those of the whole dataset, if the windows were made for only a part of it.
         """
         name_of = F.col(WINDOW)["name"]
         own = (F.when(name_of == name, results[name]).alias(name) for name in self._names)
@@ -96,7 +101,8 @@ class DistinctWindows:
             found = lookup_join(asked, answers, [*self._entity, WINDOW], "inner")
             sole = (F.any_value(column(name), True).alias(name) for name in self._names)
             answers = found.groupBy(all_quoted(keys)).agg(*sole)
-        requests = self._requests.withColumn(_ANCHORS, self._of_record)
+        requests = self._requests if requests is None else requests
+        requests = requests.withColumn(_ANCHORS, self._of_record)
         keyed = dataset.withColumn(_ANCHORS, self._of_record)
         return lookup_join(keyed, answers, keys, requests=requests).drop(_ANCHORS)
 

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from rowgraft import Enrichment, Events, PeriodSource, TimeWindow, VisitSource
 from rowgraft.errors import ConfigurationError, MissingKeyError
 from rowgraft.functions import aggregates as agg
+from rowgraft.operators import instants
 from rowgraft.operators.time_window import ANCHORS_BY_MODE
 from rowgraft.queries.timed import QUARTILES, timed_period_quantiles
 from tests.comparing import bag, fetch, session_settings
+from tests.recording import recording
 
 
 def window(mode: str, delay: float = 0) -> TimeWindow:
@@ -312,3 +314,38 @@ def test_arrival_times_are_refused_where_they_have_no_meaning(table):
         VisitSource("s", readings, window("after"))
     with pytest.raises(ConfigurationError):
         PeriodSource("s", readings, window("before"), {"rows": agg.count()})
+
+
+@pytest.mark.usefixtures("any_size")
+@pytest.mark.parametrize("in_batches", [False, True], ids=["once", "in batches"])
+def test_busy_and_quiet_people_equal_a_brute_force_search(table, monkeypatch, in_batches):
+    monkeypatch.setattr(instants, "EVENTS_PER_SEQUENCE", 40)
+    events, readings, records = random_case(table, "timestamp_ntz")
+    aggregates = {"rows": agg.count(), "least": agg.minimum("v"), "mean": agg.mean("v")}
+    sources = [PeriodSource(one, readings, window(one, 1), aggregates) for one in ANCHORS_BY_MODE]
+    run = Enrichment(sources, on_missing="ignore")
+    enriched = (run.for_batches() if in_batches else run).apply(records).toArrow().to_pylist()
+    assert sorted(record["number"] for record in enriched) == list(range(records.count()))
+    for record in enriched:
+        for source in sources:
+            found = qualifying(events, record, source.window)
+            known = [value for _, value in found if value is not None]
+            of_values = (of(known) if known else None for of in (min, statistics.mean))
+            assert answer(record, source) == pytest.approx([len(found) or None, *of_values])
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_times_of_day_do_not_multiply_the_rows_of_quiet_people(spark):
+    def at(second: str, name: str) -> str:
+        return f"timestamp_seconds({second}) AS {name}"
+
+    people = spark.range(3000).selectExpr("id", "id % 500 AS k")
+    readings = Events(people.selectExpr("k", at("id * 1000", "at")), "k", "at")
+    anchors = {"ref_date": "id * 999", "begin_date": "id * 500", "end_date": "id * 1000"}
+    records = people.selectExpr("id", "k", *(at(own, name) for name, own in anchors.items()))
+    counts = {"rows": agg.count()}
+    sources = [PeriodSource(mode, readings, window(mode), counts) for mode in ANCHORS_BY_MODE]
+    with recording(spark) as ran:
+        found = Enrichment(sources, on_missing="ignore", separator="_").apply(records).collect()
+    assert [row.between_rows + (row.outside_rows or 0) for row in found] == [6] * 3000
+    assert ran.shuffled_rows < 3 * (3000 + 3000)
