@@ -36,7 +36,7 @@ from rowgraft.io.location import Location, PathLike, literal_path
 from rowgraft.io.tables import literal_table
 from rowgraft.operators.combine import union_by_name
 from rowgraft.operators.ordinals import number_rows
-from rowgraft.operators.sizes import largest_split_bytes
+from rowgraft.operators.sizes import input_bytes, largest_split_bytes
 
 logger = logging.getLogger(__name__)
 
@@ -115,7 +115,11 @@ class FileListing:
         spark, alike = self.root.spark, defaultdict(list)
         split_bytes = largest_split_bytes(spark)
         if len(uris) > FEW_FILES:
-            return _grouped(self.manifest(uris, dialect), uris, split_bytes)
+            # Cutting costs several times as much as reading. It does not pay for a file within
+            # one core's share of all the bytes, as the other files keep the other cores busy.
+            manifest = self.manifest(uris, dialect)
+            share = (input_bytes(manifest) or 0) // spark.sparkContext.defaultParallelism
+            return _grouped(manifest, uris, max(split_bytes, share))
         if dialect.multiline is None:
             rows = self.manifest(uris, dialect).collect()
         else:

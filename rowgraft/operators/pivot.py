@@ -67,10 +67,11 @@ def yearly_pivot(incidents: DataFrame, key: str) -> DataFrame:
     Empty cells are 0. Incidents without a category count in the totals only.
     """
     counts = _counts_as_written(incidents)
-    cell_title = period_label(camel_label(F.col("category")), F.col("year"))
-    kinds = counts.select("category", "year").distinct().withColumn("title", cell_title)
+    title = period_label(camel_label(F.col("category")), F.col("year"))
+    # Unless these are written out, Spark moves the costly titles ahead of ``distinct``.
+    kinds = materialize(counts.select("category", "year").distinct().withColumn("title", title))
     found = occurring(kinds.select("title", "year"))
-    cells = sorted({title for title, _ in found if title is not None})
+    cells = sorted({cell for cell, _ in found if cell is not None})
     years = sorted({year for _, year in found})
     if not years:
         return counts.select(F.col("area").alias(key))

@@ -213,3 +213,17 @@ def test_a_titled_file_is_read_rightly_or_not_at_all(spark, tmp_path):
         read_titled_csv(spark, tmp_path / "unclear.csv", 1)
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         read_titled_csv(spark, tmp_path / "shifted.csv", 1).select("n").collect()
+
+
+def test_of_many_large_files_only_one_that_would_hold_up_the_others_is_cut(spark, tmp_path):
+    many = max(csv_files.FEW_FILES, 2 * spark.sparkContext.defaultParallelism)
+    rows = "".join(f'{n},"two\nlines"\n' for n in range(60))
+    files = {f"{n}.csv": f"n,note\n{rows}" for n in range(many)}
+    write_files(tmp_path, files | {"outsized.csv": f"n,note\n{rows * 2 * many}"})
+    with session_settings(spark, SMALL_SPLITS):
+        found = find_csv_files(spark, tmp_path)
+    cut = [uri for layout, uris in found.items() if layout.needs_cutting for uri in uris]
+    worth_cutting = ["outsized.csv"] if spark.sparkContext.defaultParallelism > 1 else []
+    assert [uri.rpartition("/")[2] for uri in cut] == worth_cutting
+    expected = [(str(n), "two\nlines") for n in range(60)] * 3 * many
+    assert bag(stack_csv_files(spark, found)) == bag(expected)

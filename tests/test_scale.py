@@ -20,7 +20,7 @@ from rowgraft import (
 )
 from rowgraft.functions import aggregates as agg
 from rowgraft.io.scratch import materialize
-from rowgraft.operators import sizes
+from rowgraft.operators import pivot, sizes
 from rowgraft.operators.joins import Lookup, join_chain, lookup_join
 from rowgraft.operators.nearest import attach_nearest
 from rowgraft.operators.sizes import are_few, tasks_for_growth
@@ -223,3 +223,17 @@ def test_a_larger_map_gives_no_task_more_points_to_compare(spark, monkeypatch):
         return max(ran.rows_by_task(r"Join \[cube"))
 
     assert most_pairs(6000) < 2 * most_pairs(1000)
+
+
+def test_a_pivot_makes_each_title_once_however_many_areas_there_are(spark, monkeypatch):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted_label(category: str) -> str:
+        made.add(1)
+        return category
+
+    monkeypatch.setattr(pivot, "camel_label", F.udf(counted_label))
+    kinds = "string(2016 + id % 2) AS year", "concat('Kind', id % 3) AS category"
+    wide = pivot.yearly_pivot(spark.range(3000).selectExpr("id AS area", *kinds, "id"), "lsoa")
+    assert (len(wide.collect()), len(wide.columns)) == (3000, 1 + 6 + 2)
+    assert made.value == 6
