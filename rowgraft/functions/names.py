Sum up ordinary people's windows where their readings are joined

Symptom: timed_exact_statistics shuffled 804 MB for 0.03 GB of input.
Evidence: Every window took the route meant for a catch-all identifier. Its value counts were shuffled to be merged (82 MB), sized (54 MB) and ranked (87 MB), and windows and readings were joined a second time for the plain aggregates.
Fix: Entities that fit a tile are shuffled once by entity, then paired, ranked and aggregated in that task, with more tasks for more pairs. Only busy entities take the tiled route.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2336 -> 1680 s, shuffle 9.73 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 1.05 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 604 -> 470 MB; at 6 GB of input CPU 22268 -> 18721 s, shuffle 65.51 -> 23.71 GB, spill 8.79 -> 0.00 GB, read 17.77 -> 6.26 GB, longest task 60 -> 56 s, peak JVM execution memory of a task 1577 -> 503 MB; with hot keys, at 1 GB of input CPU 2361 -> 1745 s, shuffle 9.15 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 1.04 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 604 -> 436 MB.

@@ -53,6 +53,12 @@ def aggregated_columns(table: DataFrame, aggregate: Column) -> list[str]:
     return [used.apply(place).name() for place in range(used.size())]
 
 
+def runs_python(table: DataFrame) -> bool:
+    """Whether a function written in Python takes part in making the table."""
+    pattern = table.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern.PYTHON_UDF()
+    return table._jdf.queryExecution().analyzed().containsPattern(pattern)
+
+
 def with_marks(table: DataFrame, marks: Mapping[str, dict[str, str]]) -> DataFrame:
     """Add entries to the metadata of some columns. Parquet files keep them."""
     fields = [

@@ -4,6 +4,8 @@ Spark's own ``median`` and ``mode`` hold all different values of a group in the
 Here equal values are counted first, so only the counts are sorted. Those of a crowded group are cut
 into ranges, and each range ranks its own on top of the total of the ranges before it. Given the
 ranks, every statistic is a sum or an extreme, which Spark merges from the tasks.
+
+Groups that are known to be small need none of these steps. Their rows are ranked as they are.
 """
 
 import math
@@ -13,9 +15,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from rowgraft.functions.keys import has_key
-from rowgraft.functions.names import all_quoted, column
+from rowgraft.functions.names import all_quoted, column, runs_python
 from rowgraft.functions.order_statistics import OrderStatistic, Tie
 from rowgraft.io.scratch import materialize
 from rowgraft.operators.joins import lookup_join
@@ -35,16 +38,25 @@ def summarize(
     aggregates: Mapping[str, Column | OrderStatistic],
     result: str,
     values_per_task: int = VALUES_PER_TASK,
+    *,
+    are_small: bool = False,
 ) -> DataFrame:
     """One row per group, null keys included, with all ``aggregates`` in the struct ``result``.
 
-    The rows are read once for all order statistics, and once for any ordinary aggregates.
+    The rows are read once for all order statistics, and once for any ordinary aggregates. If
+    the caller knows that all groups ``are_small`` enough to be sorted in a task, one pass serves
+    both, and rows that already lie by some of the keys are not shuffled at all.
     """
     plain = {name: own for name, own in aggregates.items() if isinstance(own, Column)}
     ordered = {name: own for name, own in aggregates.items() if name not in plain}
     by_keys = rows.groupBy(all_quoted(keys))
     if not ordered:
         return by_keys.agg(_as_struct(plain).alias(result))
+    # Spark cannot compute an aggregate written in Python together with its own.
+    if are_small and not (plain and runs_python(by_keys.agg(*plain.values()))):
+        ranked, ties = _with_ties(rows, keys, [own.of for own in ordered.values()])
+        fields = aggregates | {name: own.aggregate(ties[own.of]) for name, own in ordered.items()}
+        return ranked.groupBy(all_quoted(keys)).agg(_as_struct(fields).alias(result))
 
     # Inside a struct, null joins with null.
     group = F.struct(*map(column, keys)).alias(_GROUP)
@@ -56,6 +68,28 @@ def summarize(
     return found.select(f"{_GROUP}.*", _as_struct(fields).alias(result))
 
 
+def _with_ties(
+    rows: DataFrame, keys: Sequence[str], names: Sequence[str]
+) -> tuple[DataFrame, dict[str, Tie]]:
+    """Rank some columns within each group. The last row of a tie stands for all of its rows."""
+    ties = {}
+    for number, name in enumerate(dict.fromkeys(names)):
+        value, kind = F.when(has_key(rows, [name]), column(name)), rows.schema[name].dataType
+        if isinstance(kind, DoubleType | FloatType):
+            # This turns -0.0 into 0.0, as counting equal values does.
+            value += F.lit(0).cast(kind)
+        ordered = Window.partitionBy(all_quoted(keys)).orderBy(value.asc_nulls_last())
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        below, up_to = F.rank().over(ordered).cast("long") - 1, F.count(value).over(ordered)
+        is_last = F.row_number().over(ordered) == up_to
+        own_rows = F.when(is_last, up_to - below).otherwise(0)
+        tie = Tie(F.when(is_last, value), own_rows, below, F.count(value).over(whole))
+        slots = [f"_{field}_{number}" for field in Tie._fields]
+        rows = rows.withColumns(dict(zip(slots, tie, strict=True)))
+        ties[name] = Tie(*map(F.col, slots))
+    return rows, ties
+
+
 def _order_statistics(
     rows: DataFrame, group: Column, statistics: Mapping[str, OrderStatistic], values_per_task: int
 ) -> DataFrame:

@@ -6,22 +6,25 @@ events of those. A bucket that is still crowded, such as one day with a third of
 into tiles, in each of which some of its ranges meet some of its events. Every pair meets just once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowgraft.functions.names import all_quoted, column
 from rowgraft.io.scratch import materialize
 from rowgraft.operators.joins import lookup_join, narrowed
+from rowgraft.operators.sizes import tasks_for_rows
 from rowgraft.operators.skew import over_all_tasks
 from rowgraft.operators.timeline import MOMENT
 from rowgraft.operators.windows import FIRST, LAST
+from rowgraft.session import shuffle_partitions
 
 _SERIAL, _BUCKET, _RANGE_PART, _EVENT_PART = "_serial", "_bucket", "_range_part", "_event_part"
 _EARLIEST, _LATEST, _WIDTH = "_earliest", "_latest", "_width"
 _RANGE_PARTS, _EVENT_PARTS = "_range_parts", "_event_parts"
+_RANGES, _EVENTS, _COPY = "_ranges", "_events", "_copy"
 
 
 class Tile(NamedTuple):
@@ -32,44 +35,97 @@ class Tile(NamedTuple):
 
 
 def interval_join(
-    ranges: DataFrame, events: DataFrame, entity: Sequence[str], tile: Tile = Tile()
+    ranges: DataFrame,
+    events: DataFrame,
+    entity: Sequence[str],
+    tile: Tile = Tile(),
+    then: Callable[[DataFrame, bool], DataFrame] = lambda pairs, by_entity: pairs,
 ) -> DataFrame:
-    """A row for each range and each event of its entity with ``FIRST <= MOMENT <= LAST``.
+    """A row for each different range and each event of its entity with ``FIRST <= MOMENT <= LAST``.
 
-    The ranges must be distinct rows that are cheap to read again. The pairs come spread over all
-    tasks and are not shuffled, so an aggregate over them is first reduced where they arise.
+    The ranges must be cheap to read again. The pairs come spread over all tasks and are not
+    shuffled, so an aggregate over them is first reduced where they arise.
+
+    ``then`` is applied to the pairs of the ordinary entities and to those of the busy ones, and the
+    results are stacked. It is told ``True`` with the former. These lie by entity, each with at most
+    a tile's events, so they can be grouped and sorted within an entity without a shuffle.
     """
+    wanted = narrowed(events, ranges.select(all_quoted(entity)).distinct(), entity)
     # A written serial number deals out even identical events, and alike when a task is repeated.
-    numbered = narrowed(events, ranges, entity).withColumn(_SERIAL, F.monotonically_increasing_id())
-    left, right, keys = ranges, materialize(numbered), list(entity)
-    busy = _crowded(left, right, keys, tile).drop(_RANGE_PARTS, _EVENT_PARTS)
-    if not busy.isEmpty():
-        left, right = _in_buckets(left, right, keys, busy)
-        left, right = _in_tiles(left, right, [*keys, _BUCKET], tile)
-        keys += [_BUCKET, _RANGE_PART, _EVENT_PART]
-    pairs = over_all_tasks(left, keys).join(over_all_tasks(right, keys), keys)
-    names = dict.fromkeys([*ranges.columns, *events.columns])
-    return pairs.where(F.col(MOMENT).between(F.col(FIRST), F.col(LAST))).select(all_quoted(names))
-
-
-def _crowded(ranges: DataFrame, events: DataFrame, keys: Sequence[str], tile: Tile) -> DataFrame:
-    """The keys that overfill a tile: the parts to cut each side into, and the events' span."""
+    numbered = materialize(wanted.withColumn(_SERIAL, F.monotonically_increasing_id()))
+    sizes = materialize(_sizes(ranges, numbered, entity))
+    busy = _crowded(sizes, tile).drop(_RANGE_PARTS, _EVENT_PARTS)
+    tasks = _tasks_for_pairs(sizes.where(~_overfills(tile)))
+
+    def pairs(joined: DataFrame) -> DataFrame:
+        inside = joined.where(F.col(MOMENT).between(F.col(FIRST), F.col(LAST)))
+        return inside.select(all_quoted(dict.fromkeys([*ranges.columns, *events.columns])))
+
+    if busy.isEmpty():
+        return then(pairs(_joined_by_entity(ranges, numbered, entity, tasks)), True)
+    light = [lookup_join(rows, busy, entity, "left_anti") for rows in (ranges, numbered)]
+    heavy = [lookup_join(rows, busy, entity, "left_semi") for rows in (ranges, numbered)]
+    ordinary = then(pairs(_joined_by_entity(*light, entity, tasks)), True)
+    return ordinary.unionByName(then(pairs(_joined_in_tiles(*heavy, entity, busy, tile)), False))
+
+
+def _joined_by_entity(
+    ranges: DataFrame, events: DataFrame, entity: Sequence[str], tasks: int
+) -> DataFrame:
+    left, right = (rows.repartition(tasks, *map(column, entity)) for rows in (ranges, events))
+    # The join sorts the ranges anyway, so this drops their repeats without a hash table.
+    alike = Window.partitionBy(all_quoted(dict.fromkeys([*entity, *ranges.columns]))).orderBy(FIRST)
+    different = left.withColumn(_COPY, F.row_number().over(alike)).where(F.col(_COPY) == 1)
+    # After a broadcast of the ranges, Spark would not know that the pairs lie by their entity.
+    return different.hint("merge").join(right, list(entity))
+
+
+def _joined_in_tiles(
+    ranges: DataFrame, events: DataFrame, entity: Sequence[str], busy: DataFrame, tile: Tile
+) -> DataFrame:
+    left, right = _in_buckets(materialize(ranges.distinct()), materialize(events), entity, busy)
+    left, right = _in_tiles(left, right, [*entity, _BUCKET], tile)
+    keys = [*entity, _BUCKET, _RANGE_PART, _EVENT_PART]
+    return over_all_tasks(left, keys).join(over_all_tasks(right, keys), keys)
+
+
+def _sizes(ranges: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ranges and events of each key, and the events' span."""
     names = all_quoted(keys)
     both = events.select(*names, MOMENT).unionByName(ranges.select(names), allowMissingColumns=True)
-    sizes = both.groupBy(names).agg(
-        F.ceil(F.count_if(F.isnull(MOMENT)) / tile.ranges).alias(_RANGE_PARTS),
-        F.ceil(F.count(MOMENT) / tile.events).alias(_EVENT_PARTS),
+    return both.groupBy(names).agg(
+        F.count_if(F.isnull(MOMENT)).alias(_RANGES),
+        F.count(MOMENT).alias(_EVENTS),
         F.min(MOMENT).alias(_EARLIEST),
         F.max(MOMENT).alias(_LATEST),
     )
-    # A key with only one side counts too, so that its rows are dropped before they are shuffled.
-    return materialize(sizes.where(F.greatest(_RANGE_PARTS, _EVENT_PARTS) > 1))
+
+
+def _overfills(tile: Tile) -> Column:
+    """A key with only one side counts too, so that its rows are dropped before they are joined."""
+    return (F.col(_RANGES) > tile.ranges) | (F.col(_EVENTS) > tile.events)
+
+
+def _crowded(sizes: DataFrame, tile: Tile) -> DataFrame:
+    """The keys that overfill a tile: the parts to cut each side into, and the events' span."""
+    parts = {
+        _RANGE_PARTS: F.ceil(F.col(_RANGES) / tile.ranges),
+        _EVENT_PARTS: F.ceil(F.col(_EVENTS) / tile.events),
+    }
+    return materialize(sizes.where(_overfills(tile)).withColumns(parts).drop(_RANGES, _EVENTS))
+
+
+def _tasks_for_pairs(sizes: DataFrame) -> int:
+    """Enough tasks for each to sort both sides, and their pairs even if all rows of a key meet."""
+    spark, ranges, events = sizes.sparkSession, F.col(_RANGES), F.col(_EVENTS)
+    (rows,) = sizes.agg(F.sum(ranges + events + ranges * events)).first()
+    return max(shuffle_partitions(spark), tasks_for_rows(spark, rows or 0))
 
 
 def _in_buckets(
     ranges: DataFrame, events: DataFrame, entity: Sequence[str], busy: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each event its bucket, and copy each range to all of its own. Others share bucket 0."""
+    """Give each event its bucket, and copy each range to all of its own."""
     first, last = F.greatest(FIRST, _EARLIEST), F.least(LAST, _LATEST)
     reaching = lookup_join(ranges, busy.dropna(subset=_EARLIEST), entity, "inner")
     by_entity = reaching.where(first <= last).groupBy(*all_quoted(entity), _EARLIEST, _LATEST)
@@ -92,7 +148,7 @@ def _in_tiles(
     ranges: DataFrame, events: DataFrame, keys: Sequence[str], tile: Tile
 ) -> tuple[DataFrame, DataFrame]:
     """Put each row in one part of its own side, and copy it for every part of the other side."""
-    grids = _crowded(ranges, events, keys, tile).drop(_EARLIEST, _LATEST)
+    grids = _crowded(_sizes(ranges, events, keys), tile).drop(_EARLIEST, _LATEST)
     counts = {_RANGE_PART: _RANGE_PARTS, _EVENT_PART: _EVENT_PARTS}
     parts = {side: F.coalesce(count, F.lit(1)) for side, count in counts.items()}
 

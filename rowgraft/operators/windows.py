@@ -5,6 +5,7 @@ one closed range of them, or two for the mode ``outside``.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +44,8 @@ class DistinctWindows:
     """The different windows that some named time windows give for the ``requests``.
 
     ``sides`` has the ``keys`` of each, and the ``FIRST`` and ``LAST`` moment of each of its ranges.
-    Windows that can hold nothing, such as those with a null anchor, are left out.
+    Windows that can hold nothing, such as those with a null anchor, are left out. ``listed`` has
+    the same rows without a shuffle, but repeats a window that records with other anchors share.
     """
 
     def __init__(
@@ -74,8 +76,12 @@ class DistinctWindows:
         )
         self._asked = materialize(asked.distinct())
         listed = self._asked.select(*all_quoted(entity), F.inline(_SIDES))
-        listed = listed.where(F.col(FIRST) <= F.col(LAST))
-        self.sides = listed if len(windows) == 1 else materialize(listed.distinct())
+        self.listed = listed.where(F.col(FIRST) <= F.col(LAST))
+
+    @cached_property
+    def sides(self) -> DataFrame:
+        """Each range of each window, once."""
+        return self.listed if len(self._names) == 1 else materialize(self.listed.distinct())
 
     def attach(
         self,

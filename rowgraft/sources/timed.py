@@ -277,11 +277,16 @@ class WindowSource(_TimedSource):
         by_slot = {slot: source.window for slot, source in sources.items()}
         windows = DistinctWindows(requests, events.entity, by_slot, kind)
         rows = events.dated_rows(shared._used, kind, requests)
-        pairs = interval_join(windows.sides, rows, events.entity, shared.tile)
-        anchored, keys = pairs.withColumn(ANCHOR, F.col(WINDOW)[ANCHOR]), [*events.entity, WINDOW]
-        answered = summarize(anchored, keys, shared._columns, ANSWER, shared.values_per_task)
+        answered = interval_join(windows.listed, rows, events.entity, shared.tile, shared._answers)
         return windows.attach(dataset, answered, dict.fromkeys(sources, F.col(ANSWER)))
 
+    def _answers(self, pairs: DataFrame, by_entity: bool) -> DataFrame:
+        """One row per window. Those of ordinary entities are summed up where their pairs arise."""
+        anchored = pairs.withColumn(ANCHOR, F.col(WINDOW)[ANCHOR])
+        keys, most = [*self.events.entity, WINDOW], self.values_per_task
+        are_small = by_entity and self.tile.events <= most
+        return summarize(anchored, keys, self._columns, ANSWER, most, are_small=are_small)
+
 
 def _common_kind(dataset: DataFrame, events: Events, sources: Mapping[str, _TimedSource]) -> str:
     """The SQL type in which the events are compared with the anchors of all the sources."""

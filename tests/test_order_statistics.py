@@ -6,6 +6,7 @@ import statistics
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,10 +14,11 @@ from rowgraft import Enrichment, Events, WindowSource, run_configured
 from rowgraft.errors import ConfigurationError
 from rowgraft.functions.order_statistics import commonest, median, quantile, trimmed_mean
 from rowgraft.operators.group_ranks import VALUES_PER_TASK, summarize
+from rowgraft.operators.interval_join import Tile
 from rowgraft.operators.time_window import ANCHORS_BY_MODE
 from tests.comparing import bag, session_settings
 from tests.recording import recording
-from tests.test_timed import answer, qualifying, random_case, window
+from tests.test_timed import answer, january, qualifying, random_case, window
 
 FRACTIONS = (0, 0.1, 0.5, 0.99, 1)
 
@@ -27,11 +29,15 @@ def plain_trimmed_mean(values: list[float], share: float) -> float | None:
 
 
 @pytest.mark.parametrize(
-    ("values_per_task", "any_size"),
-    [(VALUES_PER_TASK, "small tables"), (25, "large tables")],
+    ("values_per_task", "any_size", "are_small"),
+    [
+        (VALUES_PER_TASK, "small tables", False),
+        (25, "large tables", False),
+        (VALUES_PER_TASK, "small tables", True),
+    ],
     indirect=["any_size"],
 )
-def test_statistics_equal_those_of_the_sorted_values(table, values_per_task, any_size):
+def test_statistics_equal_those_of_the_sorted_values(table, values_per_task, any_size, are_small):
     chance = random.Random(1)
     keys = chance.choices([None, "hot", *"abcdefgh"], [10, 30, *[1] * 8], k=900)
     rows = [(key, round(chance.gauss(0, 3), 1), chance.choice([None, "", *"xyé"])) for key in keys]
@@ -45,7 +51,10 @@ def test_statistics_equal_those_of_the_sorted_values(table, values_per_task, any
         "text": commonest("text"),
     }
     given = table("`the.key` string, `v.1` double, text string", *rows)
-    found = dict(summarize(given, ["the.key"], aggregates, "found", values_per_task).collect())
+    summed = summarize(
+        given, ["the.key"], aggregates, "found", values_per_task, are_small=are_small
+    )
+    found = dict(summed.collect())
     groups = defaultdict(list)
     for key, *values in rows:
         groups[key].append(values)
@@ -93,6 +102,50 @@ def test_windows_of_every_mode_equal_a_brute_force_search(table):
             assert tuple(answer(record, source)) == pytest.approx(expected)
 
 
+def test_the_pairs_of_ordinary_entities_are_summed_up_without_a_shuffle(spark):
+    events = spark.range(10_000).selectExpr(
+        "id % 100 AS k", "date_from_unix_date(int(id DIV 100)) AS day", "id DIV 100 AS v"
+    )
+    records = spark.range(1000).selectExpr(
+        "id % 100 AS k", "date_from_unix_date(int(91 + id DIV 100)) AS ref_date"
+    )
+    aggregates = {"rows": "count(*)", "middle": median("v"), "mode": commonest("v")}
+    source = WindowSource("s", Events(events, "k", "day"), window("before"), aggregates)
+    with recording(spark) as ran:
+        found = bag(Enrichment(source).apply(records).drop("k", "ref_date"))
+    assert found == bag([(rows, (rows - 1) / 2, 0) for rows in range(91, 101)] * 100)
+    assert ran.shuffled_rows < 2 * (events.count() + records.count())
+
+
+def test_odd_rows_give_the_same_whether_an_entity_is_ordinary_or_busy(table):
+    values = [-0.0, -0.0, 3.0, None, math.nan]
+    events = [(key, january(2), value) for key in (1, None) for value in values]
+    events += [(1, None, 9.0), (2, january(2), None), *[(3, january(2), 5.0)] * 2]
+    readings = Events(table("id int, day date, v double", *events), "id", "day")
+    asked = [(1, january(3)), (1, january(3)), (1, january(1)), (1, None), (None, january(3))]
+    records = table("id int, ref_date date", *asked, *((key, january(3)) for key in (2, 3, 4)))
+    aggregates = {"rows": "count(*)", "middle": median("v"), "mode": commonest("v")}
+    nothing, first = (None, None, None), (5, 0.0, 0.0)
+    expected = [*[first * 2] * 2, *[first + nothing] * 2, *[nothing * 2] * 2]
+    expected += [(1, None, None) * 2, (2, 5.0, 5.0) * 2]
+    for tile in (Tile(), Tile(ranges=2, events=2)):
+        modes = ("any", "before")
+        sources = [WindowSource(own, readings, window(own), aggregates, tile=tile) for own in modes]
+        found = Enrichment(sources, on_missing="ignore").apply(records).drop("id", "ref_date")
+        assert sorted(str(tuple(row)) for row in found.collect()) == sorted(map(str, expected))
+
+
+def test_an_aggregate_written_in_python_can_stand_beside_order_statistics(table):
+    @F.pandas_udf("double")
+    def extent(values: pd.Series) -> float:
+        return values.max() - values.min()
+
+    rows = table("k int, v int", (1, 2), (1, 3), (1, 7))
+    aggregates = {"extent": extent("v"), "middle": median("v")}
+    (found,) = summarize(rows, ["k"], aggregates, "found", are_small=True).collect()
+    assert tuple(found.found) == (5, 3)
+
+
 def test_a_configured_window_mixes_sql_with_order_statistics(spark):
     readings = {"query": "SELECT 1 AS k, DATE '2020-01-01' AS day, id AS v FROM range(11)"}
     aggregates = {"top": ["quantile", "v", 0.9], "rows": "count(*)"}
