@@ -11,7 +11,14 @@ from rowgraft.loaders.area_lookup import LOOKUP_TABLE, load_area_lookup
 from rowgraft.loaders.census import CENSUS_DICTIONARY, CENSUS_NAMESPACE, load_census
 from rowgraft.loaders.deprivation import DEPRIVATION_DICTIONARY, DEPRIVATION_TABLE, load_deprivation
 from rowgraft.loaders.income import INCOME_TABLE, load_income
-from rowgraft.loaders.police import FAMILIES, OUTCOMES, STOP_AND_SEARCH, STREET, load_police_files
+from rowgraft.loaders.police import (
+    FAMILIES,
+    OUTCOMES,
+    STOP_AND_SEARCH,
+    STREET,
+    load_police_families,
+    load_police_files,
+)
 from rowgraft.session import run_together
 
 logger = logging.getLogger(__name__)
@@ -28,13 +35,15 @@ FIXED_TABLES = (
     *(name for family in FAMILIES for name in (family.raw_table, family.yearly_table) if name),
 )
 
+POLICE_FOLDER = "crime"
+
 # Each load job, and where its input lies in the folder of downloads.
 LOAD_JOBS = {
     "income": (load_income, "income"),
     "area_lookup": (load_area_lookup, "area_lookup.csv"),
-    "crime_street": (partial(load_police_files, family=STREET), "crime"),
-    "crime_outcomes": (partial(load_police_files, family=OUTCOMES), "crime"),
-    "stop_search": (partial(load_police_files, family=STOP_AND_SEARCH), "crime"),
+    "crime_street": (partial(load_police_files, family=STREET), POLICE_FOLDER),
+    "crime_outcomes": (partial(load_police_files, family=OUTCOMES), POLICE_FOLDER),
+    "stop_search": (partial(load_police_files, family=STOP_AND_SEARCH), POLICE_FOLDER),
     "census": (load_census, "census2011"),
     "deprivation": (load_deprivation, "deprivation.csv"),
 }
@@ -54,8 +63,9 @@ def compile_sources(
         for namespace in NAMESPACES:
             store.create_namespace(namespace)
         store.expect(FIXED_TABLES)
-        loads = [partial(job, store, folder / path) for job, path in LOAD_JOBS.values()]
-        run_together(spark, loads)
+        others = [(job, path) for job, path in LOAD_JOBS.values() if path != POLICE_FOLDER]
+        jobs = [(load_police_families, POLICE_FOLDER), *others]
+        run_together(spark, [partial(job, store, folder / path) for job, path in jobs])
     else:
         logger.warning("Nothing was created. Give the argument 'all' to load every source.")
     return store.row_counts(NAMESPACES)

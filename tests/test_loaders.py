@@ -11,7 +11,13 @@ from rowgraft.io.batches import UpsertTable
 from rowgraft.io.tables import FINISHED_MARKER
 from rowgraft.loaders.area_lookup import LOOKUP_TABLE
 from rowgraft.loaders.compile_all import LOAD_JOBS, NAMESPACES
-from rowgraft.loaders.police import STREET, route_files
+from rowgraft.loaders.police import (
+    FAMILIES,
+    STREET,
+    load_police_families,
+    load_police_files,
+    route_files,
+)
 from rowgraft.loaders.refresh import YearlyTotals
 from tests.comparing import bag
 from tests.files import (
@@ -22,6 +28,7 @@ from tests.files import (
     write_files,
     written_at,
 )
+from tests.recording import recording
 
 ROW_COUNTS = [
     (*LOOKUP_TABLE.split("."), 2),
@@ -196,6 +203,30 @@ def test_a_stopped_compilation_is_completed_by_running_it_again(spark, downloads
     assert finished and written_at(root / "raw") == finished
 
 
+def test_the_police_files_are_examined_in_one_scan_for_all_families(spark, downloads, tmp_path):
+    together, apart = Store(spark, tmp_path / "together"), Store(spark, tmp_path / "apart")
+    with recording(spark) as ran:
+        load_police_families(together, downloads / "crime")
+    assert sum(node["nodeName"].startswith("Scan text") for node in ran.nodes()) == 1
+    for family in FAMILIES:
+        load_police_files(apart, downloads / "crime", family)
+    assert together.expected() == apart.expected()
+    for name in apart.expected():
+        assert together.read(name).columns == apart.read(name).columns
+        assert bag(together.read(name)) == bag(apart.read(name))
+
+    with recording(spark) as ran:
+        load_police_families(Store(spark, together.root, resume=True), tmp_path / "gone")
+    assert ran.rows_read == 0
+
+
+def test_a_family_without_files_stops_the_load_of_all_families(spark, tmp_path):
+    kept = {path: text for path, text in DOWNLOADS.items() if "stop-and-search" in path}
+    folder = write_files(tmp_path / "in", kept)
+    with pytest.raises(InputError, match="no files to read"):
+        load_police_families(Store(spark, tmp_path / "store"), folder / "crime")
+
+
 def test_files_are_routed_by_their_path_below_the_root(spark, tmp_path):
     one_row = "a\n1\n"
     names = ["street/x-outcomes.csv", "a/b/c street.csv", "Street.csv", "street.txt", "other.csv"]
