Make time ranges after the shuffles in timed_exact_statistics

Symptom: timed_exact_statistics shuffled 28.7 MB for 3.5 MB of input (40,000 records).
Evidence: Every record's ranges were built before dropping repeats (5.0 MB) and exploded before the shuffle to the events (4.0 MB).
Fix: Both shuffles now carry only the entity and its anchor dates, and the ranges are worked out afterwards. Busy entities are still cut into tiles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2336 -> 1680 s, shuffle 9.73 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 1.05 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 604 -> 470 MB; at 6 GB of input CPU 22268 -> 18721 s, shuffle 65.51 -> 23.71 GB, spill 8.79 -> 0.00 GB, read 17.77 -> 6.26 GB, longest task 60 -> 56 s, peak JVM execution memory of a task 1577 -> 503 MB; with hot keys, at 1 GB of input CPU 2361 -> 1745 s, shuffle 9.15 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 1.04 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 604 -> 436 MB.

@@ -35,21 +35,24 @@ class Tile(NamedTuple):
 
 
 def interval_join(
-    ranges: DataFrame,
+    asked: DataFrame,
     events: DataFrame,
     entity: Sequence[str],
     tile: Tile = Tile(),
     then: Callable[[DataFrame, bool], DataFrame] = lambda pairs, by_entity: pairs,
+    ranges_of: Callable[[DataFrame], DataFrame] = lambda asked: asked,
 ) -> DataFrame:
     """A row for each different range and each event of its entity with ``FIRST <= MOMENT <= LAST``.
 
-    The ranges must be cheap to read again. The pairs come spread over all tasks and are not
-    shuffled, so an aggregate over them is first reduced where they arise.
+    The ``asked`` rows must be cheap to read again. They are the ranges, unless ``ranges_of`` makes
+    some from each row; those of ordinary entities are then made after the shuffle. The pairs come
+    spread over all tasks and are not shuffled, so an aggregate is first reduced where they arise.
 
     ``then`` is applied to the pairs of the ordinary entities and to those of the busy ones, and the
     results are stacked. It is told ``True`` with the former. These lie by entity, each with at most
     a tile's events, so they can be grouped and sorted within an entity without a shuffle.
     """
+    ranges = ranges_of(asked)
     wanted = narrowed(events, ranges.select(all_quoted(entity)).distinct(), entity)
     # A written serial number deals out even identical events, and alike when a task is repeated.
     numbered = materialize(wanted.withColumn(_SERIAL, F.monotonically_increasing_id()))
@@ -62,20 +65,25 @@ def interval_join(
         return inside.select(all_quoted(dict.fromkeys([*ranges.columns, *events.columns])))
 
     if busy.isEmpty():
-        return then(pairs(_joined_by_entity(ranges, numbered, entity, tasks)), True)
-    light = [lookup_join(rows, busy, entity, "left_anti") for rows in (ranges, numbered)]
+        return then(pairs(_joined_by_entity(asked, numbered, entity, tasks, ranges_of)), True)
+    light = [lookup_join(rows, busy, entity, "left_anti") for rows in (asked, numbered)]
     heavy = [lookup_join(rows, busy, entity, "left_semi") for rows in (ranges, numbered)]
-    ordinary = then(pairs(_joined_by_entity(*light, entity, tasks)), True)
+    ordinary = then(pairs(_joined_by_entity(*light, entity, tasks, ranges_of)), True)
     return ordinary.unionByName(then(pairs(_joined_in_tiles(*heavy, entity, busy, tile)), False))
 
 
 def _joined_by_entity(
-    ranges: DataFrame, events: DataFrame, entity: Sequence[str], tasks: int
+    asked: DataFrame,
+    events: DataFrame,
+    entity: Sequence[str],
+    tasks: int,
+    ranges_of: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    left, right = (rows.repartition(tasks, *map(column, entity)) for rows in (ranges, events))
+    left, right = (rows.repartition(tasks, *map(column, entity)) for rows in (asked, events))
+    ranges = ranges_of(left)
     # The join sorts the ranges anyway, so this drops their repeats without a hash table.
     alike = Window.partitionBy(all_quoted(dict.fromkeys([*entity, *ranges.columns]))).orderBy(FIRST)
-    different = left.withColumn(_COPY, F.row_number().over(alike)).where(F.col(_COPY) == 1)
+    different = ranges.withColumn(_COPY, F.row_number().over(alike)).where(F.col(_COPY) == 1)
     # After a broadcast of the ranges, Spark would not know that the pairs lie by their entity.
     return different.hint("merge").join(right, list(entity))
 

@@ -4,8 +4,9 @@ Moments are whole numbers here: days for dates, and microseconds for timestamps.
 one closed range of them, or two for the mode ``outside``.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ FAR = 1 << 62
 FIRST, LAST = "_first", "_last"
 # Tells apart the windows of an entity: a struct of the window's ``name`` and its ``anchor`` values.
 WINDOW = "_window"
-_ANCHORS, _SIDES = "_anchors", "_sides"
+_ANCHORS = "_anchors"
 
 
 def moment_number(moment: Column, kind: str) -> Column:
@@ -44,8 +45,9 @@ class DistinctWindows:
     """The different windows that some named time windows give for the ``requests``.
 
     ``sides`` has the ``keys`` of each, and the ``FIRST`` and ``LAST`` moment of each of its ranges.
-    Windows that can hold nothing, such as those with a null anchor, are left out. ``listed`` has
-    the same rows without a shuffle, but repeats a window that records with other anchors share.
+    Windows that can hold nothing, such as those with a null anchor, are left out. ``asked`` has
+    only the different entities and anchors, from which :meth:`ranges_of` works out the rest. That
+    makes it many times cheaper to shuffle.
     """
 
     def __init__(
@@ -57,31 +59,39 @@ class DistinctWindows:
     ):
         self.keys = [*all_quoted(entity), WINDOW]
         self._requests, self._entity, self._names = requests, entity, list(windows)
-        identities = {
+        self._identities = {
             name: F.struct(F.lit(name).alias("name"), anchor_values(window, kind).alias("anchor"))
             for name, window in windows.items()
         }
+        anchors = dict.fromkeys(name for window in windows.values() for name in window.anchors)
         if len(windows) == 1:
-            (self._of_record,) = identities.values()
+            (self._of_record,) = self._identities.values()
         else:
-            anchors = dict.fromkeys(name for window in windows.values() for name in window.anchors)
             self._of_record = F.struct(F.lit(True).alias(_ANCHORS), *map(column, anchors))
-        sides = (
-            F.struct(identities[name].alias(WINDOW), first.alias(FIRST), last.alias(LAST))
+        self._ranges = [
+            (self._identities[name].alias(WINDOW), first.alias(FIRST), last.alias(LAST))
             for name, window in windows.items()
             for first, last in _sides(window, kind)
-        )
-        asked = requests.where(has_key(requests, entity)).select(
-            *all_quoted(entity), self._of_record.alias(_ANCHORS), F.array(*sides).alias(_SIDES)
-        )
-        self._asked = materialize(asked.distinct())
-        listed = self._asked.select(*all_quoted(entity), F.inline(_SIDES))
-        self.listed = listed.where(F.col(FIRST) <= F.col(LAST))
+        ]
+        # Anchors of another type, such as text, may differ and still mean the same moment.
+        kinds = {own for _, own in requests.select(all_quoted(anchors)).dtypes}
+        self._may_repeat = len(windows) > 1 or bool(kinds - {kind})
+        has_range = reduce(operator.or_, (first <= last for _, first, last in self._ranges))
+        usable = requests.where(has_key(requests, entity) & has_range)
+        asked = usable.select(all_quoted(dict.fromkeys([*entity, *anchors])))
+        self.asked = materialize(asked.distinct())
+
+    def ranges_of(self, asked: DataFrame) -> DataFrame:
+        """The ``sides`` for some rows of ``asked``, repeating a window that several rows share."""
+        ranges = F.array(*(F.struct(*fields) for fields in self._ranges))
+        listed = asked.select(*all_quoted(self._entity), F.inline(ranges))
+        return listed.where(F.col(FIRST) <= F.col(LAST))
 
     @cached_property
     def sides(self) -> DataFrame:
         """Each range of each window, once."""
-        return self.listed if len(self._names) == 1 else materialize(self.listed.distinct())
+        listed = self.ranges_of(self.asked)
+        return materialize(listed.distinct()) if self._may_repeat else listed
 
     def attach(
         self,
@@ -102,8 +112,9 @@ class DistinctWindows:
             answers = answers.withColumnRenamed(WINDOW, _ANCHORS)
         else:
             # A record's windows are gathered first, so that the dataset is shuffled only once.
-            each = F.explode(F.array_distinct(F.col(_SIDES)[WINDOW])).alias(WINDOW)
-            asked = self._asked.select(*all_quoted(keys), each)
+            each = F.explode(F.array(*self._identities.values())).alias(WINDOW)
+            anchors = self._of_record.alias(_ANCHORS)
+            asked = self.asked.select(*all_quoted(self._entity), anchors, each)
             found = lookup_join(asked, answers, [*self._entity, WINDOW], "inner")
             sole = (F.any_value(column(name), True).alias(name) for name in self._names)
             answers = found.groupBy(all_quoted(keys)).agg(*sole)

@@ -277,7 +277,9 @@ class WindowSource(_TimedSource):
         by_slot = {slot: source.window for slot, source in sources.items()}
         windows = DistinctWindows(requests, events.entity, by_slot, kind)
         rows = events.dated_rows(shared._used, kind, requests)
-        answered = interval_join(windows.listed, rows, events.entity, shared.tile, shared._answers)
+        answered = interval_join(
+            windows.asked, rows, events.entity, shared.tile, shared._answers, windows.ranges_of
+        )
         return windows.attach(dataset, answered, dict.fromkeys(sources, F.col(ANSWER)))
 
     def _answers(self, pairs: DataFrame, by_entity: bool) -> DataFrame:

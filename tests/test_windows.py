@@ -13,9 +13,9 @@ from rowgraft.functions import aggregates as agg
 from rowgraft.io.scratch import materialize
 from rowgraft.operators.interval_join import Tile, interval_join
 from rowgraft.operators.range_tree import covering_nodes, range_tree
-from rowgraft.operators.time_window import ANCHORS_BY_MODE
+from rowgraft.operators.time_window import ANCHORS_BY_MODE, TimeWindow
 from rowgraft.operators.timeline import MOMENT
-from rowgraft.operators.windows import FIRST, LAST
+from rowgraft.operators.windows import FIRST, LAST, DistinctWindows
 from tests.comparing import bag, plan_of
 from tests.recording import recording
 from tests.test_timed import answer, january, qualifying, random_case, window
@@ -59,6 +59,27 @@ def test_any_aggregate_equals_a_brute_force_search(table, kind, modes, tile, any
                 assert slope == pytest.approx(statistics.linear_regression(days, known).slope)
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_record_travels_to_its_events_once_however_many_windows_it_has(spark):
+    people = spark.range(200).selectExpr("id", "date'2020-01-05' AS day")
+    readings, aggregates = Events(materialize(people), "id", "day"), {"n": "count(*)"}
+    windows = [TimeWindow("after", ref_date="day", delay=-days) for days in range(1, 6)]
+    sources = [WindowSource(f"w{own.delay}", readings, own, aggregates) for own in windows]
+    with recording(spark) as recorded:
+        enriched = Enrichment(sources, on_missing="ignore").apply(materialize(people))
+    by_entity = [own for own in recorded.nodes() if "REPARTITION_BY_NUM" in own["simpleString"]]
+    assert by_entity and not any("Generate" in str(own["children"]) for own in by_entity)
+    assert bag(enriched.drop("id", "day")) == bag([(1,) * 5] * 200)
+
+
+def test_repeated_null_and_differently_written_anchors_give_each_range_once(table):
+    rows = [(1, "2020-01-05"), (1, "2020-01-05"), (1, "2020-1-5"), (1, None), (None, "2020-01-06")]
+    requests, after = table("id int, day string", *rows), TimeWindow("after", ref_date="day")
+    assert DistinctWindows(requests, ["id"], {"a": after}, "date").sides.count() == 1
+    both = DistinctWindows(requests, ["id"], {"a": after, "b": TimeWindow()}, "date")
+    assert bag(both.sides.select("id", "_window.name")) == bag([(1, "a"), (1, "b")])
+
+
 def test_an_aggregate_can_read_the_records_own_dates_in_every_batch(table):
     rows = [(1, january(day), day * 10) for day in (2, 9, 14, 29)]
     readings = Events(table("`the.id` int, day date, `v.1` int", *rows), "the.id", "day")
